@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.jobs.outputs import RunOutputs, until_stop
-from pricecrate.layout import MASTER, POSITIONS, SOURCE_HEADER, TERM_HEADER
+from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS, SOURCE_HEADER, TERM_HEADER
 from pricecrate.plans.master import finished, finished_rows, sheet_columns, stopped
 from pricecrate.plans.requests import in_visit_order, selected
 from pricecrate.session import staged
@@ -14,8 +14,6 @@ from pricecrate.sites import SITES, Site, per_site
 from pricecrate.sources.inputs import read_collection, read_sites, read_table
 from pricecrate.sources.table import save
 
-DOWNLOAD_SUFFIX = "_data.xlsx"
-
 
 def master_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sequence[Site] = SITES

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pricecrate.sites import AGMARKNET, BIGBASKET, DMART, HYPERPURE, JIOMART, SITES, Site
 
 MASTER = "Master"
+DOWNLOAD_SUFFIX = "_data.xlsx"
 TERM_HEADER = "Search Term"
 SOURCE_HEADER = "Source"
 
@@ -40,6 +41,7 @@ def column_names(headers: Sequence[str]) -> list[str]:
 
 
 MASTER_COLUMNS = tuple(column_names(MASTER_HEADERS))
+SHEET_HEADERS = {site.name: site_headers(site) for site in SITES} | {MASTER: MASTER_HEADERS}
 
 # The archive of earlier runs numbers and dates its rows, and calls the source ``site``.
 ARCHIVE_TEXTS = tuple("site" if name == "source" else name for name in MASTER_COLUMNS)

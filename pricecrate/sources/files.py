@@ -64,11 +64,11 @@ class Delivery:
                 return f"{self._folder.path}/files/{edition}"
         raise FileNotFoundError(f"no files have been published in {self._folder.path}")
 
-    def read(self) -> DataFrame:
-        """The current files as they lie in the folder: ``name`` and ``content``."""
+    def read(self, pattern: str = "*") -> DataFrame:
+        """The current files that match ``pattern``, as they lie in the folder: ``name`` and ``content``."""
         folder = self.current_folder()
         name = F.substr("path", F.lit(len(folder) + 2)).alias("name")
-        return scan_files(self._spark, folder).select(name, "content")
+        return scan_files(self._spark, folder, pattern).select(name, "content")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

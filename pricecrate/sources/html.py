@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 from pricecrate.markup import Selector
 
+_START_TAG = re.compile(r"""[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?""", re.ASCII)
 _MARKUP = re.compile(
-    r"""<(
+    rf"""<(
         /[^>]*+>?
       | (?i:script)(?=[\s/>]).*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
       | (?i:style)(?=[\s/>]).*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>?
+      | {_START_TAG.pattern}
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?][^>]*+>?
     )""",
@@ -33,7 +34,9 @@ _HIDING_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;|(?:amp|lt|gt|quot|nbsp)(?![\w=]))")
 _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Scripts and styles are read as one tag, so that their content makes neither elements nor text.
+_CODE = {"script", "style"}
+_VOID = _CODE | set("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an unclosed element: the names they end, and the containers they don't leave.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -94,9 +97,11 @@ class TagMemo(dict):
 
     def __missing__(self, source: str) -> Tag:
         head = _NAME.match(source)
-        name = head[2].lower() if head and source.endswith(">") else None
-        if name in (None, "script", "style"):
+        if not head or not source.endswith(">"):
             return Tag(_SKIP)
+        name = head[2].lower()
+        if name in _CODE and not head[1] and (start_tag := _START_TAG.match(source)[0]) != source:
+            return self[start_tag]
         if len(self) >= _MAX_KNOWN_TAGS:
             self.clear()
         tag = self[source] = Tag(_END, name) if head[1] else self._start_tag(name, source[head.end() :])

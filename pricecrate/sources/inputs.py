@@ -1,4 +1,8 @@
-"""The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The input tables, which lie together in one data folder.
+
+Each is a Parquet file or folder called ``<name>.parquet``, or the table ``<name>`` that an earlier
+job wrote there, such as the capture store or the merged archive.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -12,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from pricecrate.sites import SITES, Site, of_sites
 from pricecrate.sources.files import open_location, scan_files
+from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.schemas import SCHEMAS, SchemaMismatch, column_types
+from pricecrate.sources.table import Table
 
 # Tables whose rows are costly to process, with columns that spread them evenly.
 _SPREAD_BY = {
@@ -22,6 +28,7 @@ _SPREAD_BY = {
     "saved_workbooks": ["file_id"],
     "master_archive": ["run_id", "row_pos"],
 }
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MISFITS_NAMED = 5
 
 
@@ -32,17 +39,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
+    stored = Table(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.read().to(StructType.fromDDL(SCHEMAS[name]))
+    return read_delivered(spark, data_dir, name)
+
+
+def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan the plain Parquet files of an input table, even if a job has stored a table of that name."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table for costly per-row work, such as parsing.
 
-    A table too small to give half of the cores a split is repartitioned. A large one never is.
+    Files too small to give half of the cores a split are repartitioned. Large ones never are.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, *_SPREAD_BY[name]) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_small = Folder(spark, data_dir).is_smaller(f"{name}.parquet", cores * _SMALLEST_SPLIT_BYTES // 2)
+    return rows.repartition(cores, *_SPREAD_BY[name]) if is_small else rows
 
 
 def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -1,0 +1,83 @@
+"""Write what a page's stylesheets and layout do to its text into the HTML itself.
+
+This covers embedded ``<style>`` rules for ``display`` and ``visibility`` whose selectors combine a
+tag, classes and an id, and the line breaks of block elements. Linked stylesheets aren't captured.
+Rules with combinators or pseudo-classes, and those inside at-rules, are left aside.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Stands for a line break while white space is collapsed. Unicode keeps it free for such uses.
+_BREAK = chr(0xFDD0)
+_BLOCK_TAGS = "article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|section|table|tr|ul"
+
+_STYLE_SHEET = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<style\b[^>]*+>(.*?)(?:</style|\z)"
+_IGNORED_CSS = r"(?s)/\*.*?(?:\*/|\z)|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})"
+_COMPOUND_SELECTOR = r"\A(?:[.#]?[\w-]++)++\z"
+_HIDING_VALUES = {"display": "none", "visibility": "hidden"}
+
+
+def _declared(css: Column, name: str) -> Column:
+    """The last value that declarations give the property ``name``, ending in ``!`` if it is important."""
+    values = F.regexp_extract_all(F.lower(F.regexp_replace(css, r"\s+", "")), F.lit(rf"(?:\A|[{{;]){name}:([a-z-]+!?)"))
+    return F.try_element_at(values, F.lit(-1))
+
+
+def _style_rules(html: Column) -> Column:
+    """The page's rules that set display or visibility: one struct per selector, in source order."""
+    css = F.regexp_replace(F.array_join(F.regexp_extract_all(html, F.lit(_STYLE_SHEET)), "\n"), _IGNORED_CSS, "")
+    blocks = F.filter(F.split(css, r"\}"), lambda block: block.rlike(r"(?i)[{;]\s*(?:display|visibility)\s*:"))
+
+    def rules(block: Column) -> Column:
+        selectors = F.regexp_extract_all(F.substring_index(block, "{", 1), F.lit(r"[^,\s](?:[^,]*[^,\s])?"), 0)
+        return F.transform(
+            F.filter(selectors, lambda selector: selector.rlike(_COMPOUND_SELECTOR)),
+            lambda selector: F.struct(
+                F.regexp_extract_all(selector, F.lit(r"[.#]?[\w-]+"), 0).alias("parts"),
+                F.array(*(F.regexp_count(selector, F.lit(kind)) for kind in ("#", r"\.", r"\A\w"))).alias("specificity"),
+                *(_declared(block, name).alias(name) for name in _HIDING_VALUES),
+            ),
+        )
+
+    return F.flatten(F.transform(blocks, rules))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    pattern = rf"""(?i)\A(?:[^>"']|"[^"]*+"|'[^']*+')*?\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
+    return F.btrim(F.regexp_extract(tag, pattern, 1), F.lit("\"'"))
+
+
+def _is_hidden_by(rules: Column, tag: Column) -> Column:
+    """Whether the declaration that wins the cascade for a start tag hides it."""
+    classes = F.transform(F.split(_attribute(tag, "class"), r"\s+"), lambda token: F.concat(F.lit("."), token))
+    names = F.array(F.lower(F.regexp_extract(tag, r"\A<([\w-]+)", 1)), F.concat(F.lit("#"), _attribute(tag, "id")))
+
+    def hides(parts: Column, name: str) -> Column:
+        inline = _declared(_attribute(tag, "style"), name)
+        applying = F.filter(rules, lambda rule: rule[name].isNotNull() & (F.size(F.array_except(rule["parts"], parts)) == 0))
+        ranked = F.transform(applying, lambda rule, at: F.struct(rule[name].endswith("!"), rule["specificity"], at, rule[name].alias("value")))
+        winner, hiding = F.array_max(ranked)["value"], _HIDING_VALUES[name]
+        return (winner == f"{hiding}!") | ((winner == hiding) & inline.isNull())
+
+    return F.exists(F.array(F.concat(names, classes)), lambda parts: hides(parts, "display") | hides(parts, "visibility"))
+
+
+def with_styles_applied(captures: DataFrame) -> DataFrame:
+    """Rewrite ``html``: elements that a stylesheet hides get ``hidden``, and blocks get break marks."""
+    rules, html = F.col("_rules"), F.col("html")
+
+    def mark(piece: Column) -> Column:
+        marked = F.regexp_replace(piece, r"\A<[\w-]+", "$0 hidden ")
+        return F.when(_is_hidden_by(rules, piece), marked).otherwise(piece)
+
+    styled = F.when(F.size(rules) > 0, F.array_join(F.transform(F.split(html, "(?=<[a-zA-Z])"), mark), "")).otherwise(html)
+    # A mark stands inside its block, so that a hidden block makes no break.
+    opened = F.regexp_replace(styled, rf"""(?i)<(?:{_BLOCK_TAGS})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", f"$0{_BREAK}")
+    broken = F.regexp_replace(opened, rf"(?i)</(?:{_BLOCK_TAGS})\s*>", f"{_BREAK}$0")
+    return captures.withColumn("_rules", _style_rules(html)).withColumn("html", broken).drop("_rules")
+
+
+def restore_line_breaks(text: Column) -> Column:
+    """Turn the break marks in a text from a rewritten page into line breaks."""
+    return F.regexp_replace(F.btrim(text, F.lit(f" {_BREAK}")), f" ?{_BREAK}[ {_BREAK}]*", "\n")

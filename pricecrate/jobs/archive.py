@@ -12,7 +12,7 @@ from pricecrate.plans.pages import is_late, price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import markets, of_sites
-from pricecrate.sources.inputs import read_collection, read_table
+from pricecrate.sources.inputs import read_collection, read_spread, read_table
 from pricecrate.sources.table import Table, save
 
 
@@ -47,16 +47,19 @@ class LiveMaster:
     """A stored master table that follows captures arriving in any order.
 
     Every capture is parsed once. A new page or menu rebuilds only its own search, from the parsed
-    pages that are kept beside the table.
+    pages that are kept beside the table. Runs and terms are read anew from ``data_dir`` for each batch.
     """
 
-    def __init__(self, terms: DataFrame, runs: DataFrame, path: str):
-        requests = plan_requests(finished(runs), terms)
+    def __init__(self, spark: SparkSession, data_dir: str, path: str):
+        def derive(pages: DataFrame) -> DataFrame:
+            runs, terms = read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "run_terms")
+            return master_table(price_rows(pages, plan_requests(finished(runs), terms)))
+
         self._table = DerivedTable(
-            runs.sparkSession,
+            spark,
             path,
             scope=["run_id", "site", "sheet_term"],
-            derive=lambda pages: master_table(price_rows(pages, requests)),
+            derive=derive,
             result_key=lambda scopes: scopes.toDF("run_id", "source", "search_term"),
         )
 
@@ -84,9 +87,8 @@ def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_late_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master from the captures that came on time, merge the late ones, and log what changed."""
-    captures, terms, runs = read_collection(spark, data_dir)
-    out_dir = output_folder(spark, out_dir)
-    master = LiveMaster(terms, runs, f"{out_dir}/live_master")
+    captures, out_dir = read_spread(spark, data_dir, "captures"), output_folder(spark, out_dir)
+    master = LiveMaster(spark, data_dir, f"{out_dir}/live_master")
     master.merge(captures.where(~is_late()))
     old = master.read()
     rebuilt = master.merge(captures.where(is_late()))

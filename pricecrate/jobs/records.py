@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecrate.functions.styles import restore_line_breaks, with_styles_applied
 from pricecrate.markup import DetailSpec, Field, RecordSpec, Selector
 from pricecrate.operators.extraction import extract_records
 from pricecrate.plans.pages import RESULTS, SEARCH, all_cards, menus, parse_pages
 from pricecrate.plans.retail import explode_cards, with_options
-from pricecrate.sites import AGMARKNET, SITES, Site, per_site, retailers
+from pricecrate.sites import AGMARKNET, BIGBASKET, SITES, Site, per_site, retailers
 from pricecrate.sources.inputs import read_spread
 
 # The columns of the common card layout, and the value of a site that each of them shows.
@@ -74,6 +75,27 @@ def market_detail_tables(spark: SparkSession, data_dir: str, spec: DetailSpec =
     return rows.select("capture_id", "row_pos", "row.section", commodity, "row.cells").distinct()
 
 
+def stylesheet_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the fields of BigBasket's cards and Agmarknet's rows closer to how a browser displays them.
+
+    Unlike the shown text of the site tables, ``rendered_text`` also leaves out what the page's
+    embedded stylesheets hide, and keeps line breaks. ``item_pos`` counts pack labels and cells.
+    """
+    sites, record = [AGMARKNET, BIGBASKET], F.col("record")
+    pages = parse_pages(with_styles_applied(read_spread(spark, data_dir, "captures")), all_cards(sites))
+    texts = {name: record[name] if field.take == "all" else F.array(record[name]) for name, field in BIGBASKET.results.fields.items()}
+    texts |= {"commodity": F.array(record["label"]), "cells": record["cells"]}
+    by_field = F.create_map(*(each for name, values in texts.items() for each in (F.lit(name), values)))
+    return (
+        pages.select("capture_id", "site", F.posexplode("records").alias("record_pos", "record"))
+        .select("capture_id", "site", "record_pos", F.explode(by_field).alias("field", "texts"))
+        .select("capture_id", "site", "record_pos", "field", F.posexplode("texts").alias("item_pos", "rendered_text"))
+        .where(F.col("rendered_text").isNotNull())
+        .withColumn("rendered_text", restore_line_breaks(F.col("rendered_text")))
+        .distinct()
+    )
+
+
 def page_link_records(spark: SparkSession, data_dir: str, spec: RecordSpec = LINK_ITEMS) -> DataFrame:
     """Extract records from the pages of any site; by default the list items with their links."""
     pages = read_spread(spark, data_dir, "pages").select("page_id", "html")

@@ -32,12 +32,12 @@ class Field(NamedTuple):
     """A value read from the descendants of a record that match ``selector``, or else from the record itself.
 
     ``take`` picks the first match (null if there is none), all matches, or only a presence flag.
-    A match gives its ``attribute`` if one is named, and otherwise its text: ``raw`` as it stands in
-    the source, or ``shown`` without hidden parts and with white space collapsed.
+    A match gives its ``attribute`` if one is named, and otherwise a ``text``: ``raw`` as it stands in
+    the source, ``shown`` without hidden parts and with white space collapsed, or its ``tag`` name.
     """
 
     selector: Selector | None = None
-    text: Literal["raw", "shown"] = "raw"
+    text: Literal["raw", "shown", "tag"] = "raw"
     take: Literal["first", "all", "flag"] = "first"
     attribute: str | None = None
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
+def where_present(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep the rows in which the costly columns ``names`` aren't null, without computing them twice."""
+    once = compute_once(rows, {name: F.col(name) for name in names})
+    return once.where(reduce(and_, (F.col(name).isNotNull() for name in names))).select(*rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)

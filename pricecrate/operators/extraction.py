@@ -90,6 +90,8 @@ def _record(page: Page, element: int, fields: Mapping[str, Field]) -> dict:
 def _value(page: Page, element: int, field: Field) -> str | None:
     if field.attribute:
         return page.tags[element].attributes.get(field.attribute)
+    if field.text == "tag":
+        return page.tags[element].name
     return page.shown_text(element) if field.text == "shown" else page.raw_text(element)
 
 

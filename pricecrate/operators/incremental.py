@@ -32,6 +32,7 @@ class DerivedTable:
         derive: Callable[[DataFrame], DataFrame],
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
     ):
+        self.path = path
         self.result = Table(spark, path)
         self.facts = Table(spark, f"{path}_facts")
         self._scope = list(scope)

@@ -54,6 +54,13 @@ class RunOutputs:
 
         in_parallel(self._spark, write_prices, lambda: self.quarantine.replace(failed_pages(pages), run_ids))
 
+    def rerun(self, captures: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
+        """Publish ``runs`` again, and count the stored master rows of each earlier run and source."""
+        before = self.master.read().groupBy("run_id", "source").agg(F.count("*").alias("rows_before"))
+        self.publish(captures, terms, runs)
+        after = self.master.read().groupBy("run_id", "source").agg(F.count("*").alias("rows_after"))
+        return before.join(after, ["run_id", "source"], "left").fillna({"rows_after": 0})
+
     def row_counts(self) -> DataFrame:
         """How many rows are really stored for each ``run_id`` and ``output``."""
         stored = (table.read().select("run_id", F.lit(name).alias("output")) for name, table in self.tables.items())

@@ -117,4 +117,4 @@ def bigbasket_prices_with_undiscounted(
         derived={**BIGBASKET.derived, "recovered": lambda card: (~BIGBASKET.keeps(card)).cast("string")},
     )
     table = site_prices(_site_pages(spark, data_dir, lenient), read_table(spark, data_dir, "run_terms"), lenient)
-    return table.withColumn("recovered", F.col("recovered").cast("boolean"))
+    return table.select(*table.drop("recovered").columns, F.col("recovered").cast("boolean"))

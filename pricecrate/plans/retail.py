@@ -79,7 +79,7 @@ def retail_rows(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     packs = kept.select("*", F.posexplode_outer(labels.cast("array<string>")).alias("item_pos", "pack"))
 
     def cells(site: Site) -> Column:
-        menu = F.when(card["has_menu"], F.col("menu")) if "has_menu" in site.results.fields else F.col("menu")
+        menu = F.when(site.value(card, "has_menu").cast("boolean"), F.col("menu"))
         return F.array(*own_cells(site, card, {"pack": F.col("pack"), "menu": menu}))
 
     with_menus = attach_menus(packs.fillna({"item_pos": 0}), pages, sites)

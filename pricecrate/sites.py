@@ -36,7 +36,7 @@ class Site:
         card_limit: Cards read per search, counted before any is dropped; ``None`` reads all.
         max_attempts: Later attempts of a search don't count.
         drop_hidden: Whether a card that isn't displayed is dropped.
-        menu: The pack-size menu. If cards have a field ``has_menu``, only flagged ones get it.
+        menu: The pack-size menu, which counts for the cards whose value ``has_menu`` is true.
     """
 
     name: str
@@ -137,7 +137,10 @@ BIGBASKET = Site(
         "BigBasket_Pack_Size": "pack",
         "BigBasket_Dropdown_Prices": "menu",
     },
-    derived={"title": lambda card: full_title(card["brand"], card["name"])},
+    derived={
+        "title": lambda card: full_title(card["brand"], card["name"]),
+        "has_menu": lambda card: F.size(card["packs"]) > 0,
+    },
     aliases={"list_price": "original_price", "offer": "discount"},
     required=("brand", "name", "price", "original_price", "discount"),
     defaults={"pack": NOT_AVAILABLE, "menu": NOT_AVAILABLE},

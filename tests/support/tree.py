@@ -89,5 +89,7 @@ class _Builder(HTMLParser):
 def parse(html):
     builder = _Builder()
     builder.feed(html or "")
-    builder.close()
+    # A comment that is cut off ends with the page; some versions of the parser would make it text.
+    if not builder.rawdata.startswith("<!--"):
+        builder.close()
     return builder.root

@@ -1,9 +1,11 @@
 """From the sparse master's display texts to listings with numeric prices, weights and options."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.functions.amounts import amount, grams, per_kilogram
+from pricecrate.functions.amounts import WEIGHING_STEPS, amount, per_kilogram
 from pricecrate.functions.cards import LABEL_SEPARATOR, OFFER_SEPARATOR, OPTION_SEPARATOR
 from pricecrate.functions.text import clean_text
 from pricecrate.layout import column_names
@@ -54,11 +56,17 @@ def priced_listings(archive: DataFrame) -> DataFrame:
     return where_present(listings(archive), "price")
 
 
+def with_weights(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``grams`` that ``text`` names, and the ``price_per_kg`` that follows from ``price``."""
+    for step in WEIGHING_STEPS:
+        rows, text = rows.withColumn("grams", step(text)), F.col("grams")
+    return rows.withColumn("price_per_kg", per_kilogram(F.col("price"), F.col("grams")))
+
+
 def with_unit_prices(rows: DataFrame) -> DataFrame:
     """Add ``grams`` and ``price_per_kg`` to listings. Sites without a pack column name it in the title."""
     has_packs = of_sites([site for site in retailers() if site.column_of("pack")])
-    weighed = rows.withColumn("grams", grams(F.when(has_packs, F.col("pack")).otherwise(F.col("title"))))
-    return weighed.withColumn("price_per_kg", per_kilogram(F.col("price"), F.col("grams")))
+    return with_weights(rows, F.when(has_packs, F.col("pack")).otherwise(F.col("title")))
 
 
 def kilogram_listings(archive: DataFrame) -> DataFrame:
@@ -106,23 +114,20 @@ def pack_option_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         option = F.struct(position.alias("option_pos"), label.alias("label"), amount(price_text).alias("price"))
         return F.when(piece.contains(LABEL_SEPARATOR), option)
 
-    def weigh(option: Column) -> Column:
-        return option.withField("grams", grams(option["label"]))
-
-    def price(option: Column) -> Column:
-        return option.withField("price_per_kg", per_kilogram(option["price"], option["grams"]))
-
-    def rank(option: Column) -> Column:
-        return F.when(option["price_per_kg"].isNotNull(), F.struct(option["price_per_kg"], option["option_pos"].alias("at")))
+    def priced(option: Column, grams: Column) -> Column:
+        return F.struct(per_kilogram(option["price"], grams).alias("price_per_kg"), option.alias("option"), grams.alias("grams"))
 
     with_menus = read_archive(spark, data_dir).where(of_sites([site for site in retailers() if site.menu]))
-    options = F.array_compact(F.transform(F.split(clean_text(F.col("menu_text")), OPTION_SEPARATOR), split))
+    pieces = F.split(clean_text(F.col("menu_text")), OPTION_SEPARATOR)
+    weights = reduce(F.transform, WEIGHING_STEPS, F.col("options.label"))
+    cheapest = F.array_min(F.filter("options", lambda each: each["price_per_kg"].isNotNull()))
     return (
         listings(with_menus, "menu")
-        .withColumn("options", F.transform(F.transform(options, weigh), price))
-        .withColumn("best", F.array_min(F.transform("options", rank))["at"])
+        .withColumn("options", F.array_compact(F.transform(pieces, split)))
+        .withColumn("options", F.zip_with("options", weights, priced))
+        .withColumn("best", cheapest["option"]["option_pos"])
         .select("run_id", "row_pos", "site", "best", F.inline("options"))
-        .withColumn("best_value", F.col("option_pos").eqNullSafe(F.col("best")))
+        .select("*", "option.*", F.col("option.option_pos").eqNullSafe(F.col("best")).alias("best_value"))
         .select("run_id", "row_pos", "option_pos", "site", "label", "price", "grams", "price_per_kg", "best_value")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _AMOUNT = r"[0-9]++(?:,[0-9]++)*+(?:\.[0-9]++)?"
-_WEIGHT = r"(?i)(?<![0-9])(?:([0-9]++) ?x ?)?([0-9]++(?:\.[0-9]++)?) ?(?:kg|gm|g)(?![a-z])"
+_WEIGHT = r"(?i)(?<![0-9])[0-9]++(?: ?x ?[0-9]++)?(?:\.[0-9]++)? ?(?:kg|gm|g)(?![a-z])"
 MAX_GRAMS = 1_000_000
 
 
@@ -14,14 +14,24 @@ def amount(text: Column) -> Column:
     return F.nullif(F.nullif(digits, F.lit("")).try_cast("decimal(12,2)"), F.lit(0))
 
 
-def grams(text: Column) -> Column:
-    """The first weight in a text, such as ``2 x 250 g``, in whole grams; null unless it is 1 g to a tonne."""
-    weight = F.regexp_extract(text, _WEIGHT, 0)
-    count = F.coalesce(F.nullif(F.regexp_extract(weight, _WEIGHT, 1), F.lit("")), F.lit("1")).try_cast("decimal(9,0)")
-    number = F.nullif(F.regexp_extract(weight, _WEIGHT, 2), F.lit("")).try_cast("decimal(23,16)")
-    unit = F.when(weight.rlike("[kK]"), 1000).otherwise(1).cast("decimal(4,0)")
-    total = F.round(count * unit * number).try_cast("bigint")
-    return F.when(total.between(1, MAX_GRAMS), total)
+def _first_weight(text: Column) -> Column:
+    return F.lower(F.regexp_extract(text, _WEIGHT, 0))
+
+
+def _in_grams(weight: Column) -> Column:
+    count = F.when(weight.contains("x"), F.substring_index(weight, "x", 1).try_cast("decimal(9,0)")).otherwise(1)
+    number = F.btrim(F.substring_index(weight, "x", -1), F.lit(" kgm")).try_cast("decimal(22,15)")
+    unit = F.when(weight.contains("k"), 1000).otherwise(1).cast("decimal(4,0)")
+    return F.when(weight != "", (count * unit * number).try_cast("decimal(7,0)"))
+
+
+def _if_plausible(grams: Column) -> Column:
+    return F.when(grams.between(1, MAX_GRAMS), grams.cast("bigint"))
+
+
+# From a text to its first weight, such as "2 x 250 g", in whole grams; null unless it is 1 g to a
+# tonne. Each step uses its input several times, so they are applied one after another, not nested.
+WEIGHING_STEPS = (_first_weight, _in_grams, _if_plausible)
 
 
 def per_kilogram(price: Column, weight: Column) -> Column:

@@ -125,8 +125,8 @@ def learn_title_relevance(
     """
     out_dir = output_folder(spark, out_dir)
     training, later = _split_labels(spark, data_dir, "relevant", test_from)
-    model = train_relevance(training)
-    save_model(spark, model, f"{out_dir}/relevance_model")
+    save_model(spark, train_relevance(training), f"{out_dir}/relevance_model")
+    model = load_model(spark, f"{out_dir}/relevance_model")
     scored = score_relevance(model, later).select("label_id", "relevant", "score", (F.col("score") >= 0.5).alias("predicted"))
     stored = save(scored, f"{out_dir}/relevance_scores")
     save(relevance_quality(stored), f"{out_dir}/relevance_quality")

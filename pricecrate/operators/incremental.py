@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.operators.joins import lookup
@@ -41,12 +41,12 @@ class DerivedTable:
 
     def merge(self, facts: DataFrame) -> DataFrame:
         """Merge one batch of facts, and return the keys of the result that were derived again."""
-        leading, span = F.col(self._scope[0]), Observation()
-        measured = facts.observe(span, F.min(leading).alias("lowest"), F.max(leading).alias("highest"))
-        self.facts.append(measured.sortWithinPartitions(leading))
+        leading = F.col(self._scope[0])
+        batch = self.facts.append(facts.sortWithinPartitions(leading)).last_batch()
+        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+        nearby = self.facts.read().where(leading.between(F.lit(lowest), F.lit(highest)))
 
-        touched = self.facts.last_batch().select(*self._scope).distinct()
-        nearby = self.facts.read().where(leading.between(F.lit(span.get["lowest"]), F.lit(span.get["highest"])))
+        touched = batch.select(*self._scope).distinct()
         keys = self._result_key(touched)
         self.result.replace(self._derive(lookup(nearby, touched, self._scope, "left_semi")), keys)
         return keys

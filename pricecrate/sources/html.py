@@ -8,9 +8,9 @@ tag, and its content is the stretch of tags and texts up to its end. No input ma
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 from pricecrate.markup import Selector
 
@@ -52,23 +52,31 @@ _MAX_KNOWN_TAGS = 50_000
 DOCUMENT = -1
 
 
-class Tag(NamedTuple):
+@dataclass(slots=True)
+class Tag:
     """A decoded tag. ``marks`` holds the selectors it meets, leaving their ancestors aside."""
 
     role: int
     name: str = ""
-    marks: tuple = ()
+    marks: Sequence[Selector | str] = ()
     attributes: dict[str, str] | None = None
 
 
 def _decode(text: str) -> str:
-    return unescape(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return unescape(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+def _joined(texts: list[str]) -> str:
+    text = "".join(texts)
+    return "".join(map(_decode, texts)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
     found = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), double_quoted or single_quoted or bare)
+        value = double_quoted or single_quoted or bare
+        if "&" in value:
+            value = _ATTRIBUTE_ENTITY.sub(lambda entity: _decode(entity[0]), value)
         found.setdefault(name.lower(), value)
     if "class" in found:
         found["class"] = " ".join(_CLASS_TOKEN.findall(found["class"]))
@@ -94,6 +102,9 @@ class TagMemo(dict):
             while selector:
                 self.selectors.add(selector)
                 selector = selector.inside
+        telling = {"class", "hidden", "style", *(each.attribute for each in self.selectors if each.attribute)}
+        self._telling = re.compile("|".join(map(re.escape, telling)))
+        self._always_wanted = {"br", *(each.tag for each in self.selectors if each == Selector(each.tag, inside=each.inside))}
 
     def __missing__(self, source: str) -> Tag:
         head = _NAME.match(source)
@@ -108,13 +119,16 @@ class TagMemo(dict):
         return tag
 
     def _start_tag(self, name: str, rest: str) -> Tag:
+        role = _EMPTY if name in _VOID or rest.endswith("/>") else _START
+        if self._always_wanted.isdisjoint((name, None)) and not self._telling.search(rest.lower()):
+            return Tag(role, name)
         attributes = _attributes(rest)
         marks = [each for each in self.selectors if each.tag in (None, name) and _meets(each, attributes)]
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             marks.append(_HIDDEN)
         elif name == "br":
             marks.append(_BREAK)
-        return Tag(_EMPTY if name in _VOID or rest.endswith("/>") else _START, name, tuple(marks), attributes)
+        return Tag(role, name, marks, attributes)
 
 
 class Page:
@@ -130,19 +144,20 @@ class Page:
         self._shown_texts = None
 
         opened, names = [DOCUMENT], [None]
-        for at, (role, name, marks, _) in enumerate(self.tags):
+        for at, tag in enumerate(self.tags):
+            role, name = tag.role, tag.name
             if role == _END:
                 if names[-1] == name or name in names:
                     while names.pop() != name:
                         ends[opened.pop()] = at
                     ends[opened.pop()] = at
             elif role != _SKIP:
-                if name in _IMPLIED_ENDS:
+                if name in _IMPLIED_ENDS and names[-1] not in _IMPLIED_ENDS[name][1]:
                     for _ in range(_implied_ends(name, names)):
                         names.pop()
                         ends[opened.pop()] = at
                 parents[at] = opened[-1]
-                for mark in marks:
+                for mark in tag.marks:
                     marked[mark].append(at)
                 if role == _START:
                     opened.append(at)
@@ -173,7 +188,7 @@ class Page:
 
     def raw_text(self, element: int) -> str:
         """All text inside the element, stripped at both ends."""
-        return "".join(map(_decode, self._texts[element : self.ends[element]])).strip()
+        return _joined(self._texts[element : self.ends[element]]).strip()
 
     def shown_text(self, element: int) -> str:
         """The element's text without hidden parts; line breaks and runs of white space become a space."""
@@ -183,7 +198,7 @@ class Page:
                 shown[at] = " " + shown[at]
             for at in self._marked[_HIDDEN]:
                 shown[at : self.ends[at]] = [""] * (self.ends[at] - at)
-        return " ".join("".join(map(_decode, self._shown_texts[element : self.ends[element]])).split())
+        return " ".join(_joined(self._shown_texts[element : self.ends[element]]).split())
 
 
 def _implied_ends(name: str, open_names: list[str | None]) -> int:

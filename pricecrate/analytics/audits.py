@@ -10,6 +10,7 @@ from pricecrate.functions.times import utc_day
 from pricecrate.operators.columns import compute_once, where_present
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.medians import exact_median
+from pricecrate.session import staged
 from pricecrate.sites import of_sites, retailers
 
 
@@ -55,14 +56,10 @@ def off_topic_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 3, min_listings: int = 3) -> DataFrame:
     """Find prices more than ``factor`` times above or below their product's median of the quarter."""
-    rows = priced_listings(read_archive(spark, data_dir))
-    dated, group = rows.withColumn("quarter", F.trunc(utc_day(F.col("scraped_at")), "quarter")), [*PRODUCT, "quarter"]
-    medians = exact_median(dated, group, "price").where(F.col("row_count") >= min_listings)
+    quarter, group = F.trunc(utc_day(F.col("scraped_at")), "quarter").alias("quarter"), [*PRODUCT, "quarter"]
+    rows = staged(priced_listings(read_archive(spark, data_dir)).select("run_id", "row_pos", *PRODUCT, "price", quarter))
+    medians = exact_median(rows, group, "price").where(F.col("row_count") >= min_listings)
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return (
-        lookup(dated, medians, group)
-        .withColumns({"median_price": median.cast("double"), "direction": direction})
-        .where(F.col("direction").isNotNull())
-        .select("run_id", "row_pos", *PRODUCT, "price", "median_price", "direction")
-    )
+    judged = lookup(rows, medians, group, "left").withColumns({"median_price": median.cast("double"), "direction": direction})
+    return where_present(judged, "direction").drop("quarter", "median", "row_count")

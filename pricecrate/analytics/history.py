@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import PRODUCT, priced_listings, read_archive
 from pricecrate.functions.times import DAY, time_slot
 from pricecrate.operators.incremental import DerivedTable
-from pricecrate.operators.ordered import running, with_previous
+from pricecrate.operators.ordered import with_previous
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
 
@@ -18,10 +18,6 @@ def observations(priced: DataFrame) -> DataFrame:
     return priced.groupBy(*PRODUCT, "scraped_at").agg(F.min("price").alias("price"))
 
 
-def _with_previous(observed: DataFrame) -> DataFrame:
-    return with_previous(observed, PRODUCT, time_slot(F.col("scraped_at"), DAY), ["scraped_at"], ["price"])
-
-
 def _batches_of_runs(archive: DataFrame, count: int) -> Iterator[DataFrame]:
     """Deal all runs of the archive out to ``count`` batches, which interleave in time."""
     return (archive.where(F.pmod(F.xxhash64("run_id"), count) == number) for number in range(count))
@@ -30,8 +26,9 @@ def _batches_of_runs(archive: DataFrame, count: int) -> Iterator[DataFrame]:
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a product's price from one observation to the next."""
     old, new = F.col("previous.price"), F.col("price")
-    changed = _with_previous(observations(priced_listings(read_archive(spark, data_dir)))).where(new != old)
-    return changed.select(
+    observed = observations(priced_listings(read_archive(spark, data_dir)))
+    paired = with_previous(observed, PRODUCT, time_slot(F.col("scraped_at"), DAY), ["scraped_at"], ["price"])
+    return paired.where(new != old).select(
         *PRODUCT,
         F.col("scraped_at").alias("changed_at"),
         F.col("previous.scraped_at").alias("previous_at"),
@@ -76,21 +73,41 @@ def upsert_current_prices(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read()
 
 
-def periods(priced: DataFrame) -> DataFrame:
-    """The stretches of observations in which a product's price stayed the same; the last is open."""
-    seen, is_start = F.col("scraped_at"), ~F.col("price").eqNullSafe(F.col("previous.price"))
-    marked = staged(_with_previous(observations(priced)).withColumn("starts", F.when(is_start, seen)).drop("previous"))
-    dated = running(marked, PRODUCT, time_slot(seen, DAY), [seen], F.max, F.col("starts"), "started")
-    # An observation counts for its own period. One that starts a period also ends the one before.
-    own = F.struct(F.coalesce("starts", "started"), F.lit(None), "price")
-    before = F.struct(F.when(F.col("starts").isNotNull(), F.col("started")), seen, F.lit(None))
-    part = "struct<valid_from: timestamp, valid_to: timestamp, price: decimal(12,2)>"
+def _join_stretches(stretches: DataFrame, part: Column) -> DataFrame:
+    """Within each product and ``part``, merge a stretch that has no end yet with the next one of its price.
+
+    Each merged stretch but the last then ends where the following one starts.
+    """
+    in_order = Window.partitionBy(*PRODUCT, "part").orderBy("valid_from")
+    continues = (F.col("price") == F.lag("price").over(in_order)) & F.lag("valid_to").over(in_order).isNull()
+    ends_at = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
     return (
-        dated.select(*PRODUCT, F.inline(F.array(own.cast(part), before.cast(part))))
-        .where(F.col("valid_from").isNotNull())
-        .groupBy(*PRODUCT, "valid_from")
-        .agg(F.max("valid_to").alias("valid_to"), F.max("price").alias("price"), F.count("price").alias("observations"))
+        stretches.withColumn("part", part)
+        .withColumns({"starts": ~continues.eqNullSafe(True), "valid_to": ends_at})
+        .withColumn("stretch", F.count_if("starts").over(in_order))
+        .groupBy(*PRODUCT, "part", "stretch", "price")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("observations").alias("observations"),
+        )
+    )
+
+
+def periods(priced: DataFrame) -> DataFrame:
+    """The stretches of observations in which a product's price stayed the same; the last is open.
+
+    They are found day by day. Only a day's first and last stretch can reach beyond it, so only those
+    of a product then meet in one task.
+    """
+    seen = F.col("scraped_at")
+    singles = observations(priced).withColumns(
+        {"valid_from": seen, "valid_to": F.lit(None).cast("timestamp"), "observations": F.lit(1)}
     )
+    daily = _join_stretches(singles, part=time_slot(seen, DAY))
+    is_inner = (F.col("stretch") > 1) & F.col("valid_to").isNotNull()
+    whole = _join_stretches(daily, part=F.when(is_inner, F.col("part")))
+    return whole.select(*PRODUCT, "valid_from", "valid_to", "price", "observations")
 
 
 def price_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:

@@ -92,7 +92,7 @@ def price_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stored, _ = in_parallel(
         spark,
         lambda: save(table, f"{out_dir}/listings"),
-        lambda: save(where_present(judged, "reason"), f"{out_dir}/unreadable_listings"),
+        lambda: save(judged.where(F.col("reason").isNotNull()), f"{out_dir}/unreadable_listings"),
     )
     return stored
 
@@ -106,6 +106,7 @@ def pack_option_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the pack menus into one row per option, and mark each listing's cheapest per kilogram.
 
     A listing's options are priced and compared while they are still an array, so nothing is shuffled.
+    The array is unfolded with an outer generator, as a plain one makes Spark compute it in a filter too.
     """
 
     def split(piece: Column, position: Column) -> Column:
@@ -126,7 +127,8 @@ def pack_option_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("options", F.array_compact(F.transform(pieces, split)))
         .withColumn("options", F.zip_with("options", weights, priced))
         .withColumn("best", cheapest["option"]["option_pos"])
-        .select("run_id", "row_pos", "site", "best", F.inline("options"))
+        .select("run_id", "row_pos", "site", "best", F.inline_outer("options"))
+        .where(F.col("option").isNotNull())
         .select("*", "option.*", F.col("option.option_pos").eqNullSafe(F.col("best")).alias("best_value"))
         .select("run_id", "row_pos", "option_pos", "site", "label", "price", "grams", "price_per_kg", "best_value")
     )

@@ -12,7 +12,7 @@ from pricecrate.functions.times import DAY, WEEK, utc_day
 from pricecrate.layout import column_names
 from pricecrate.operators.columns import compute_once
 from pricecrate.operators.joins import as_of
-from pricecrate.session import in_parallel, output_folder
+from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import AGMARKNET, of_sites
 from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import save
@@ -91,7 +91,7 @@ def retail_markup_over_market(spark: SparkSession, data_dir: str, max_age: timed
         .groupBy(F.col("commodity").alias("term"), "scraped_at")
         .agg((exact_mean(F.col("modal_price")) / KILOGRAMS_PER_QUOTE).alias("per_kg"))
     )
-    retail = kilogram_listings(read_archive(spark, data_dir))
+    retail = staged(kilogram_listings(read_archive(spark, data_dir)).drop("title", "pack", "price", "grams"))
     return as_of(retail, market, ["term"], "scraped_at", within=max_age, block=DAY).select(
         "run_id",
         "row_pos",

@@ -102,7 +102,7 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         _ready_retail_pages(spark, data_dir)
         .select("capture_id", "site", capture_date, "found", F.array(*tallies).alias("tallies"))
         .distinct()
-        .select("site", "capture_date", "found", F.inline("tallies"))
+        .select("site", "capture_date", "found", F.inline_outer("tallies"))
         .where("applies")
         .groupBy("site", "capture_date", "field")
         .agg(F.sum("found").alias("cards"), F.sum("absent").alias("absent"), F.sum("blank").alias("blank"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecrate.plans.pages import NO_CARDS, RESULTS, SEARCH, all_cards, counted_cards, failed_pages, first_cards, parse_pages
 from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winning_pages
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import HYPERPURE, SITES, Site, retailers
+from pricecrate.sites import HYPERPURE, SITES, Site, per_site, retailers
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.inputs import read_sites, read_spread
 from pricecrate.sources.table import save
@@ -40,9 +40,9 @@ def dropped_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store the cards that the site tables drop without a trace, with the fields they lack."""
     sites = retailers(read_sites(spark, data_dir))
     pages = winning_pages(parse_pages(read_spread(spark, data_dir, "captures"), first_cards(sites)), sites)
-    cards = explode_cards(pages, "capture_id", *SEARCH)
+    cards = explode_cards(pages, "capture_id", *SEARCH).where(~per_site(sites, lambda site: site.keeps(F.col("card"))))
     judged = cards.select("capture_id", "card_pos", *SEARCH, card_faults(F.col("card"), sites).alias("faults"))
-    return save(judged.where(F.size("faults") > 0), f"{output_folder(spark, out_dir)}/dropped_cards")
+    return save(judged, f"{output_folder(spark, out_dir)}/dropped_cards")
 
 
 def _page_file_name() -> Column:

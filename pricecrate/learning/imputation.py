@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.analytics.listings import PRODUCT, listings, priced_listings, read_archive
+from pricecrate.analytics.listings import PRODUCT, listings, read_archive
 from pricecrate.functions.times import utc_day, utc_month
 from pricecrate.operators.joins import lookup
 from pricecrate.session import output_folder, staged
@@ -51,9 +51,9 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Sundays are left out of the training and estimated too; ``estimate_quality`` has their median error.
     """
-    archive, out_dir = read_archive(spark, data_dir), output_folder(spark, out_dir)
+    rows, out_dir = staged(listings(read_archive(spark, data_dir))), output_folder(spark, out_dir)
     on_sunday, price = F.dayofweek(utc_day(F.col("scraped_at"))) == _SUNDAY, F.col("price")
-    estimated = estimate_prices(priced_listings(archive).where(~on_sunday), listings(archive).where(on_sunday | price.isNull()))
+    estimated = estimate_prices(rows.where(~on_sunday & price.isNotNull()), rows.where(on_sunday | price.isNull()))
     stored = save(estimated.select("run_id", "row_pos", "site", "title", "price", "estimate"), f"{out_dir}/estimates")
     error = F.percentile_approx(F.abs(F.col("estimate") - price) / price, 0.5, _ACCURACY)
     save(stored.agg(F.count(price).alias("tested"), error.alias("median_error")), f"{out_dir}/estimate_quality")

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pricecrate.sources.table import save
 
 TEST_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 
-_HASHED_FEATURES = 2**16
+_MAX_CLUES = 2**18
 _SCORE_STEPS = 10_000
 _ANY_TITLE = ""
 
@@ -63,12 +63,12 @@ def train_relevance(labels: DataFrame) -> PipelineModel:
     is a model even if a class, or every label, is missing.
     """
     judged = labels.groupBy("site", "search_term", "title", F.col("relevant").cast("double").alias("label")).count()
-    blanks = labels.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"), F.lit(1))
+    blanks = labels.sparkSession.range(2, numPartitions=1).select(F.lit([""]), F.col("id").cast("double"), F.lit(1))
     examples = staged(_with_relevance_clues(judged).select("clues", "label", "count").union(blanks))
     penalty = 1 / examples.agg(F.sum("count")).first()[0]
     stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
-        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4),
+        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_CLUES, minDF=2, binary=True),
+        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -1,13 +1,13 @@
 """Tables of workbooks to tables of sheet rows, and back. A task holds one workbook at a time."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricecrate.sources import xlsx
@@ -115,16 +115,17 @@ def encode_workbooks(rows: DataFrame, expected: DataFrame, headers: Mapping[str,
     marked_up = rows.select(*key, "sheet_row", _row_markup(max(map(len, headers.values()))).alias("markup"))
     sheets = marked_up.unionByName(expected.withColumn("file_no", F.lit(0)), allowMissingColumns=True)
     schema = StructType([*sheets.select(*key).schema, *StructType.fromDDL("row_count bigint, content binary")])
+    arrow_schema = to_arrow_schema(schema)
     header_markup = {output: _header_markup(titles) for output, titles in headers.items()}
 
-    def encode(sheet: pa.Table) -> pa.Table:
-        markup = pc.drop_null(sheet["markup"].take(pc.sort_indices(sheet["sheet_row"])))
-        chunks = (b"".join(markup[at : at + _ROWS_PER_BATCH].to_pylist()) for at in range(0, len(markup), _ROWS_PER_BATCH))
-        content = xlsx.zip_workbook([header_markup[sheet["output"][0].as_py()], *chunks], large=markup.nbytes > 2**30)
-        names = {name: sheet[name][:1] for name in key}
-        return pa.table({**names, "row_count": [len(markup)], "content": [content]})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([batch[name].to_pylist() for name in (*key, "markup")] for batch in batches)
+        for names, lines in groupby((line for each in columns for line in zip(*each, strict=True)), lambda line: line[:-1]):
+            workbook, markup = dict(zip(key, names, strict=True)), [line[-1] for line in lines if line[-1]]
+            content = xlsx.zip_workbook([header_markup[workbook["output"]], *markup])
+            yield pa.RecordBatch.from_pylist([{**workbook, "row_count": len(markup), "content": content}], arrow_schema)
 
-    return sheets.groupBy(*key).applyInArrow(encode, schema)
+    return sheets.repartition(*key).sortWithinPartitions(*key, "sheet_row").mapInArrow(encode, schema)
 
 
 def _header_markup(titles: Sequence[str]) -> bytes:

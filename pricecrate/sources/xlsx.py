@@ -4,11 +4,12 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from lzma import LZMAError
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
+from zipfile import ZIP64_LIMIT, ZIP_DEFLATED, BadZipFile, ZipFile
 
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
@@ -41,6 +42,8 @@ _FIXED_PARTS = {
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
 }
+_ROWS_PER_WRITE = 1_000
+_BYTES_PER_READ = 4_096
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
@@ -49,15 +52,15 @@ def column_letters(index: int) -> str:
     return (column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def zip_workbook(row_markup: Iterable[bytes], large: bool = False) -> bytes:
-    """A workbook whose only sheet has the given ``<row>`` elements; ``large`` allows over 2 GB of them."""
-    content = io.BytesIO()
+def zip_workbook(row_markup: Sequence[bytes]) -> bytes:
+    """A workbook whose only sheet has the given ``<row>`` elements."""
+    content, is_huge = io.BytesIO(), sum(map(len, row_markup)) > ZIP64_LIMIT // 2
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, markup in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + markup)
-        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=large) as sheet:
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_huge) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>'.encode())
-            sheet.writelines(row_markup)
+            sheet.writelines(map(b"".join, batched(row_markup, _ROWS_PER_WRITE)))
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()
 
@@ -71,17 +74,18 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[str, str]]]:
         tab_ids = [value for name, value in first_tab.items() if name.endswith("}id")]
         sheet = [path for part_id, _, path in parts if part_id in tab_ids][0]
         string_parts = [path for _, kind, path in parts if kind == "sharedStrings" and path in archive.namelist()]
-        shared = [_rich_text(item) for path in string_parts for item in _elements(archive, path, "}si")]
+        read = _CellReader(namespace=first_tab.tag.removesuffix("sheet"))
+        shared = [read.rich_text(item) for path in string_parts for item in _children(archive, path, "{*}sst")]
 
         number = 0
-        for row in _elements(archive, sheet, "}row"):
+        for row in _children(archive, sheet, "*/{*}sheetData"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} is out of place")
             cells, letters = {}, ""
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789") or column_letters(column_index(letters) + 1)
-                if text := _cell_text(cell, shared):
+                if text := read.text(cell, shared):
                     cells[letters] = text
             yield number, cells
 
@@ -108,29 +112,41 @@ def _related(archive: ZipFile, part: str) -> list[tuple[str, str, str]]:
     ]
 
 
-def _elements(archive: ZipFile, path: str, suffix: str) -> Iterator[Element]:
-    with archive.open(path) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
-    """A string's whole text, a number's digits as stored, or a formula's stored result."""
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _rich_text(child)
-        if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-    return None
-
-
-def _rich_text(item: Element) -> str:
-    text = ""
-    for child in item:
-        if child.tag.endswith("}t"):
-            text += child.text or ""
-        elif child.tag.endswith("}r"):
-            text += child.findtext("{*}t", "")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a part, letting go of each once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser, parent = builder.start("document", {}), ElementTree.XMLParser(target=builder), None
+    with archive.open(part) as stream:
+        while data := stream.read(_BYTES_PER_READ):
+            parser.feed(data)
+            parent = document.find(parent_path) if parent is None else parent
+            if parent is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
+
+
+class _CellReader:
+    def __init__(self, namespace: str):
+        self._value, self._inline, self._text, self._run = (namespace + name for name in ("v", "is", "t", "r"))
+
+    def text(self, cell: Element, shared: list[str]) -> str | None:
+        """A string's whole text, a number's digits as stored, or a formula's stored result."""
+        kind = cell.get("t")
+        for child in cell:
+            if child.tag == self._inline:
+                return self.rich_text(child)
+            if child.tag == self._value and child.text:
+                return shared[int(child.text)] if kind == "s" else child.text
+        return None
+
+    def rich_text(self, item: Element) -> str:
+        """The plain and the formatted pieces of a string, without its phonetic hints."""
+        text = ""
+        for child in item:
+            if child.tag == self._text:
+                text += child.text or ""
+            elif child.tag == self._run:
+                text += child.findtext(self._text, "")
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text

@@ -3,55 +3,69 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.history import observations
 from pricecrate.analytics.listings import PRODUCT, priced_listings
-from pricecrate.functions.times import DAY, WEEK, micros, slot_offset, time_slot
+from pricecrate.functions.times import DAY, WEEK, slot_offset, time_slot
 from pricecrate.operators.incremental import DerivedTable
-from pricecrate.operators.ordered import running
 from pricecrate.session import output_folder
 from pricecrate.streaming.feed import Feed, consume
 
 _PRODUCT_WEEK = ("week", *PRODUCT)
 
 
-def in_affected_weeks(observed: DataFrame) -> DataFrame:
-    """File each observation under its own ``week`` and the next, so that each week can be judged alone."""
-    week = time_slot(F.col("scraped_at"), WEEK)
-    return observed.withColumn("week", F.explode(F.array(week, week + 1)))
+def record_lows(observed: DataFrame) -> DataFrame:
+    """Reduce observations to those that can matter, each filed under the ``week`` for which it does.
+
+    Only one that is cheaper than all earlier ones of its day can raise an alert or be the low of its own
+    week so far. Only one that is cheaper than all later ones of its day can be the low that reaches into
+    the next week. More rows can't give that role back to the others, so even a product that is seen
+    all the time leaves just a few rows per day.
+    """
+    day = Window.partitionBy(*PRODUCT, "day").rowsBetween(Window.unboundedPreceding, -1)
+    seen, week = F.col("scraped_at"), time_slot(F.col("scraped_at"), WEEK)
+    beats_earlier, beats_later = (
+        F.coalesce(F.col("price") < F.min("price").over(day.orderBy(order)), F.lit(True)) for order in (seen, seen.desc())
+    )
+    return (
+        observed.withColumn("day", time_slot(seen, DAY))
+        .withColumn("weeks", F.array(F.when(beats_earlier, week), F.when(beats_later, week + 1)))
+        .select(F.explode("weeks").alias("week"), *observed.columns)
+        .where(F.col("week").isNotNull())
+    )
 
 
-def price_drops(filed: DataFrame, ratio: Decimal) -> DataFrame:
+def price_drops(lows: DataFrame, ratio: Decimal) -> DataFrame:
     """The observations that cost at most ``ratio`` times the lowest price of the seven days before them.
 
     Those days are the part of the observation's own week before it, and the part of the previous
     week from the same weekday and time on. So their minimum comes from two running minima, one
     forwards and one backwards, and no observation is compared with all its neighbours.
     """
-    seen, forwards = F.col("scraped_at"), F.col("forwards")
-    is_own = F.col("week") == time_slot(seen, WEEK)
-    lowest = filed.groupBy(*_PRODUCT_WEEK, "scraped_at").agg(F.min("price").alias("price"))
-    passes = lowest.withColumn("forwards", F.explode(F.lit([True, False]))).where(is_own | ~forwards)
-
-    place = slot_offset(seen, WEEK) * F.when(forwards, 1).otherwise(-1)
-    counted = F.when(is_own == forwards, F.col("price"))
-    keys, day = [*_PRODUCT_WEEK, "forwards"], F.floor(place / micros(DAY))
-    halves = running(passes, keys, day, [place, is_own], F.min, counted, "week_low").where(is_own)
-    whole = halves.groupBy(*_PRODUCT_WEEK, "scraped_at", "price").agg(F.min("week_low").alias("week_low"))
-    return whole.where(F.col("price") <= F.col("week_low") * ratio)
+    seen, price = F.col("scraped_at"), F.col("price")
+    is_own, offset = F.col("week") == time_slot(seen, WEEK), slot_offset(seen, WEEK)
+    week = Window.partitionBy(*_PRODUCT_WEEK)
+    week_low = F.least(
+        F.min(F.when(is_own, price)).over(week.orderBy(offset).rangeBetween(Window.unboundedPreceding, -1)),
+        F.min(F.when(~is_own, price)).over(week.orderBy(offset.desc())),
+    )
+    drops = lows.withColumn("week_low", week_low).where(is_own & (price <= F.col("week_low") * ratio))
+    return drops.groupBy(*_PRODUCT_WEEK, seen).agg(F.min(price).alias("price"), F.min("week_low").alias("week_low"))
 
 
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed(), ratio: Decimal = Decimal("0.9")
 ) -> DataFrame:
     """Keep the valid alerts in ``price_drop_alerts``. Rows filed late can add, change or withdraw some."""
+    if not 0 < ratio < 1:
+        raise ValueError(f"a drop needs a ratio between 0 and 1, not {ratio}")
     path = f"{output_folder(spark, out_dir)}/price_drop_alerts"
     alerts = DerivedTable(spark, path, _PRODUCT_WEEK, partial(price_drops, ratio=ratio))
 
     def merge(archive_rows: DataFrame) -> None:
-        alerts.merge(in_affected_weeks(observations(priced_listings(archive_rows))))
+        alerts.merge(record_lows(observations(priced_listings(archive_rows))))
 
     consume(spark, data_dir, "master_archive", feed, alerts.path, merge)
     return alerts.read().drop("week")

@@ -80,9 +80,9 @@ def forecast_market_prices(
 
     ``forecast_quality`` sets the mean relative error against that of repeating the last known price.
     """
-    out_dir = output_folder(spark, out_dir)
-    recent = forecast_weeks(sound_quotes(spark, data_dir)).where(F.col("week_start") >= F.lit(test_from))
-    forecasts, actual = save(recent, f"{out_dir}/forecasts"), F.col("actual")
+    out_dir, actual = output_folder(spark, out_dir), F.col("actual")
+    wanted = actual.isNull() | (F.col("week_start") >= F.lit(test_from))
+    forecasts = save(forecast_weeks(sound_quotes(spark, data_dir)).where(wanted), f"{out_dir}/forecasts")
     errors = (F.avg(F.abs(F.col(name) - actual) / actual).alias(f"{name}_error") for name in ("forecast", "last_known"))
     save(forecasts.agg(F.count(actual).alias("tested"), *errors), f"{out_dir}/forecast_quality")
     return forecasts

@@ -30,8 +30,8 @@ def seasonal_profiles(priced: DataFrame) -> DataFrame:
 
 
 def with_clusters(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Add each profile's ``cluster``, found by k-means."""
-    if profiles.isEmpty():
+    """Add each profile's ``cluster``, found by k-means, which needs at least two different profiles."""
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=clusters, predictionCol="cluster", seed=seed, maxIter=100, tol=1e-4).fit(points)

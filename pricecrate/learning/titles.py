@@ -42,18 +42,19 @@ def _with_relevance_clues(rows: DataFrame) -> DataFrame:
     def tagged(tag: Column | str, texts: Column) -> Column:
         return F.transform(texts, lambda text: F.concat_ws(":", F.lit(tag), text))
 
-    unnamed = F.size(F.filter(term, lambda word: ~near(word, title)))
+    unnamed = F.filter(term, lambda word: ~near(word, title))
+    noun = F.try_element_at(term, F.lit(-1))
+    match = F.when(F.size(unnamed) == 0, "all").when(near(noun, title), "noun").otherwise("none")
+    others = F.filter(title, lambda word: ~near(word, term))
     clues = F.concat(
-        F.array(
-            F.format_string("unnamed:%d:%s", F.least(unnamed, F.lit(2)), near(F.try_element_at(term, F.lit(-1)), title)),
-            F.format_string("all named:%s", unnamed == 0),
-            F.col("site"),
-        ),
-        tagged("other", F.filter(title, lambda word: ~near(word, term))),
-        tagged(F.xxhash64(term), title),
+        F.array("_match", "site"),
+        tagged("unnamed", unnamed),
+        tagged("other", others),
+        tagged(F.when(F.col("_match") == "none", "instead").otherwise("besides"), others),
+        tagged(F.xxhash64(term), others),
     )
     worded = rows.withColumns({"_term_words": words(F.col("search_term")), "_title_words": product_words(F.col("title"))})
-    return worded.select(*rows.columns, clues.alias("clues"))
+    return worded.withColumn("_match", match).select(*rows.columns, clues.alias("clues"))
 
 
 def train_relevance(labels: DataFrame) -> PipelineModel:

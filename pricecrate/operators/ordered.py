@@ -80,10 +80,11 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    up_to_part = Window.partitionBy(*keys).orderBy("_part")
+    up_to_part, span = Window.partitionBy(*keys).orderBy("_part"), F.struct(*keys, "_part").alias("_span")
     shifts = (
         ranged.groupBy(*keys, "_part")
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .select(*keys, "_part", (F.sum("_rows").over(up_to_part) - 1 - F.col("_last")).alias("_shift"))
+        .select(span, (F.sum("_rows").over(up_to_part) - 1 - F.col("_last")).alias("_shift"))
     )
-    return ranged.join(shifts, [*keys, "_part"]).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    shifted = ranged.select("*", span).join(shifts, "_span", "left")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

@@ -11,7 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.sources.filesystem import Folder
+from pricecrate.sources.filesystem import Folder, literal
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -55,7 +55,7 @@ class Delivery:
         )
         schema = described.drop("content").schema
         described.mapInArrow(lambda batches: _write_files(batches, folder), schema).write.parquet(listing)
-        return self._spark.read.schema(schema).parquet(listing)
+        return self._spark.read.schema(schema).parquet(literal(listing))
 
     def current_folder(self) -> str:
         """The folder that holds the files of the current edition."""
@@ -68,7 +68,7 @@ class Delivery:
         """The current files that match ``pattern``, as they lie in the folder: ``name`` and ``content``."""
         folder = self.current_folder()
         name = F.substr("path", F.lit(len(folder) + 2)).alias("name")
-        return scan_files(self._spark, folder, pattern).select(name, "content")
+        return scan_files(self._spark, literal(folder), pattern).select(name, "content")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Escape a path, so that Spark's readers don't take any part of it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. Nothing here deletes anything."""
 

@@ -37,14 +37,15 @@ _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 # Scripts and styles are read as one tag, so that their content makes neither elements nor text.
 _CODE = {"script", "style"}
 _VOID = _CODE | set("area base br col embed hr img input link meta param source track wbr".split())
-# Start tags that end an unclosed element: the names they end, and the containers they don't leave.
-_IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "p": ({"p"}, {"div", "li", "td", "th", "button"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}),
+# Elements that may lack their end tag. The next of their kind ends them, unless it is in a nested container.
+_CONTAINERS = {
+    "li": ("ul", "ol", "menu"),
+    "p": ("div", "li", "td", "th", "button"),
+    "td": ("table",),
+    "th": ("table",),
+    "tr": ("table",),
 }
+_SAME_KIND = {"li": ("li",), "p": ("p",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _START, _END, _EMPTY, _SKIP = range(4)
 _HIDDEN, _BREAK = "hidden", "break"
 _MAX_KNOWN_TAGS = 50_000
@@ -58,6 +59,7 @@ class Tag:
 
     role: int
     name: str = ""
+    ends_unclosed: Sequence[str] = ()
     marks: Sequence[Selector | str] = ()
     attributes: dict[str, str] | None = None
 
@@ -121,14 +123,14 @@ class TagMemo(dict):
     def _start_tag(self, name: str, rest: str) -> Tag:
         role = _EMPTY if name in _VOID or rest.endswith("/>") else _START
         if self._always_wanted.isdisjoint((name, None)) and not self._telling.search(rest.lower()):
-            return Tag(role, name)
+            return Tag(role, name, _SAME_KIND.get(name, ()))
         attributes = _attributes(rest)
         marks = [each for each in self.selectors if each.tag in (None, name) and _meets(each, attributes)]
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             marks.append(_HIDDEN)
         elif name == "br":
             marks.append(_BREAK)
-        return Tag(role, name, marks, attributes)
+        return Tag(role, name, _SAME_KIND.get(name, ()), marks, attributes)
 
 
 class Page:
@@ -143,28 +145,33 @@ class Page:
         self._texts = pieces[2::2]
         self._shown_texts = None
 
-        opened, names = [DOCUMENT], [None]
+        # The open elements from the outside in, and the same per tag name, so that no tag has to search.
+        opened, by_name = [DOCUMENT], defaultdict(list)
         for at, tag in enumerate(self.tags):
-            role, name = tag.role, tag.name
+            role = tag.role
             if role == _END:
-                if names[-1] == name or name in names:
-                    while names.pop() != name:
-                        ends[opened.pop()] = at
+                if namesakes := by_name[tag.name]:
+                    if namesakes[-1] != opened[-1]:
+                        self._close_from(namesakes[-1] + 1, at, opened, by_name)
                     ends[opened.pop()] = at
+                    del namesakes[-1]
             elif role != _SKIP:
-                if name in _IMPLIED_ENDS and names[-1] not in _IMPLIED_ENDS[name][1]:
-                    for _ in range(_implied_ends(name, names)):
-                        names.pop()
-                        ends[opened.pop()] = at
+                for ended in tag.ends_unclosed:
+                    if by_name[ended] and not _is_shielded(by_name[ended][-1], _CONTAINERS[ended], by_name):
+                        self._close_from(by_name[ended][-1], at, opened, by_name)
                 parents[at] = opened[-1]
                 for mark in tag.marks:
                     marked[mark].append(at)
                 if role == _START:
                     opened.append(at)
-                    names.append(name)
+                    by_name[tag.name].append(at)
                 else:
                     ends[at] = at
 
+    def _close_from(self, element: int, end: int, opened: list[int], by_name: dict[str, list[int]]) -> None:
+        while opened[-1] >= element:
+            self.ends[by_name[self.tags[opened.pop()].name].pop()] = end
+
     def find(self, selector: Selector, within: int = DOCUMENT) -> list[int]:
         """The descendants of ``within`` that match, in page order."""
         marked = self._marked[selector]
@@ -196,17 +203,17 @@ class Page:
             self._shown_texts = shown = list(self._texts)
             for at in self._marked[_BREAK]:
                 shown[at] = " " + shown[at]
+            end = 0
             for at in self._marked[_HIDDEN]:
-                shown[at : self.ends[at]] = [""] * (self.ends[at] - at)
+                if at >= end:
+                    end = self.ends[at]
+                    shown[at:end] = [""] * (end - at)
         return " ".join(_joined(self._shown_texts[element : self.ends[element]]).split())
 
 
-def _implied_ends(name: str, open_names: list[str | None]) -> int:
-    """How many open elements a start tag ends, as a new ``li`` ends the one before it."""
-    ended, containers = _IMPLIED_ENDS[name]
-    for depth, open_name in enumerate(reversed(open_names), 1):
-        if open_name in ended:
-            return depth
-        if open_name in containers:
-            break
-    return 0
+def _is_shielded(element: int, containers: Iterable[str], by_name: dict[str, list[int]]) -> bool:
+    """Whether one of the ``containers`` is open inside the element, like a nested list in an ``li``."""
+    for name in containers:
+        if by_name.get(name) and by_name[name][-1] > element:
+            return True
+    return False

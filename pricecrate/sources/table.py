@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecrate.session import in_parallel
-from pricecrate.sources.filesystem import Folder
+from pricecrate.sources.filesystem import Folder, literal
 from pricecrate.sources.schemas import SchemaMismatch, column_types
 
 _BATCH_NAME = r"batch=(\d+)"
@@ -130,7 +130,8 @@ class Table:
 
     def _scan(self, part: str, numbers: list[int], schema: StructType) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(schema)).add("batch", "long"))
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*(self._batch_path(part, n) for n in numbers))
+        batches = (literal(self._batch_path(part, number)) for number in numbers)
+        return reader.option("basePath", f"{self.path}/{part}").parquet(*batches)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

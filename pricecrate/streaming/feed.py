@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import read_spread, read_table
 from pricecrate.sources.schemas import SCHEMAS
+from pricecrate.sources.table import Table
 
 # The column that tells when the rows of a table arrived.
 _ARRIVAL = {"captures": "delivered_at", "term_workbooks": "uploaded_at", "master_archive": "scraped_at"}
@@ -50,6 +51,8 @@ def consume(
     progress = f"{path}_progress"
     if feed.landing:
         follow(spark, table, feed, progress, merge).awaitTermination()
+        if not Table(spark, path).exists():
+            merge(spark.createDataFrame([], SCHEMAS[table]))
         return
     landing = Folder(spark, f"{path}_landing")
     delivery = _delivery_number(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)

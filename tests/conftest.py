@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pricecrate.session import SHARED_FOLDER_SETTING, build_session
+from pricecrate.session import build_session
 from tests.support import awkward
 from tests.support.model import Data
 from tests.support.tables import write_data
@@ -25,20 +25,37 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session in a time zone other than UTC, which must not change any result."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.ui.showConsoleProgress": "false",
-        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The given tables at a size that is enough to learn from."""

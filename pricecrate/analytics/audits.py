@@ -11,12 +11,12 @@ from pricecrate.operators.columns import compute_once, where_present
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.medians import exact_median
 from pricecrate.session import staged
-from pricecrate.sites import of_sites, retailers
+from pricecrate.sites import of_sites, retailers_with
 
 
 def discount_audit(spark: SparkSession, data_dir: str, tolerance: int = 1) -> DataFrame:
     """Check each advertised discount against list price minus price, in percent or rupees as advertised."""
-    archive = read_archive(spark, data_dir).where(of_sites([site for site in retailers() if site.column_of("list_price")]))
+    archive = read_archive(spark, data_dir).where(of_sites(retailers_with("list_price")))
     rows = listings(archive, "list_price", "offer").withColumn("list_price", amount(F.col("list_price_text")))
     stated, actual, saving = F.col("stated"), F.col("actual"), F.col("list_price") - F.col("price")
     kind = F.when(stated.isNull(), "none").when(F.col("offer_text").contains("%"), "percent").otherwise("rupees")
@@ -57,9 +57,11 @@ def off_topic_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 3, min_listings: int = 3) -> DataFrame:
     """Find prices more than ``factor`` times above or below their product's median of the quarter."""
     quarter, group = F.trunc(utc_day(F.col("scraped_at")), "quarter").alias("quarter"), [*PRODUCT, "quarter"]
-    rows = staged(priced_listings(read_archive(spark, data_dir)).select("run_id", "row_pos", *PRODUCT, "price", quarter))
+    priced = priced_listings(read_archive(spark, data_dir))
+    rows = staged(priced.select("run_id", "row_pos", *PRODUCT, "price", quarter))
     medians = exact_median(rows, group, "price").where(F.col("row_count") >= min_listings)
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    judged = lookup(rows, medians, group, "left").withColumns({"median_price": median.cast("double"), "direction": direction})
-    return where_present(judged, "direction").drop("quarter", "median", "row_count")
+    compared = lookup(rows, medians, group, "left").withColumn("median_price", median.cast("double"))
+    outliers = where_present(compared.withColumn("direction", direction), "direction")
+    return outliers.drop("quarter", "median", "row_count")

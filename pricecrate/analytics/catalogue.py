@@ -13,7 +13,7 @@ from pricecrate.analytics.listings import listings, read_archive
 from pricecrate.functions.text import product_words
 from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import lookup
-from pricecrate.operators.similarity import similar_arrays, similar_sets
+from pricecrate.operators.similarity import SimilarSets
 from pricecrate.session import staged
 from pricecrate.sites import retailers
 
@@ -27,64 +27,56 @@ def _digest(*texts: Column | str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", *texts)))
 
 
-def _with_word_sets(titles: DataFrame) -> DataFrame:
-    """Stage distinct ``titles`` with their words as ``members``; a title without words has no ``set_id``."""
-    worded = titles.distinct().withColumn("members", product_words(F.col("title")))
-    return staged(worded.withColumn("set_id", F.when(F.size("members") > 0, _digest("members"))))
-
+def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    joined = nodes.join(connected_components(links), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
-def _similar_word_sets(titles: DataFrame, threshold: Fraction, block: str | None = None) -> DataFrame:
-    """Similar word sets in both directions, each set with itself included."""
-    worded = titles.where(F.col("set_id").isNotNull())
-    sets = worded.select("set_id", "members").distinct()
-    blocks = block and worded.select("set_id", F.col(block).alias("block")).distinct()
-    flipped = F.struct(F.col("right").alias("left"), F.col("left").alias("right"))
-    pairs = similar_arrays(sets, threshold, blocks).select(F.inline(F.array(F.struct("left", "right"), flipped)), "similarity")
-    return pairs.union(sets.select("set_id", "set_id", F.lit(1.0)))
 
+def _with_ends(pairs: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
+    """Resolve pairs of sets into the ``value`` of their ``rows``, the smaller as ``a`` and the other as ``b``."""
+    for end in ("left", "right"):
+        pairs = lookup(pairs, rows.select("set_id", value).toDF(end, f"{end}_value"), [end])
+    return pairs.withColumns({"a": F.least("left_value", "right_value"), "b": F.greatest("left_value", "right_value")})
 
-def _matches(pairs: DataFrame, listed: DataFrame, item: str) -> DataFrame:
-    """Resolve pairs of word sets into the ``listed`` rows of two different sites under one term."""
-    left = listed.select("set_id", "term", "site", item).toDF("left", "term", "site_a", f"{item}_a")
-    right = listed.select("set_id", "term", "site", item).toDF("right", "term", "site_b", f"{item}_b")
-    later_sites = F.filter(F.lit([site.name for site in retailers()]), lambda site: site > F.col("site_a"))
-    return left.join(pairs, "left").withColumn("site_b", F.explode(later_sites)).join(right, ["right", "term", "site_b"])
 
+def _shelves(rows: DataFrame, threshold: Fraction) -> tuple[DataFrame, SimilarSets]:
+    """The distinct titles of listings per site and term, and the similarity of their shelves.
 
-def _listed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_word_sets(listings(read_archive(spark, data_dir)).select("site", "title", "term"))
+    A shelf, named by ``set_id``, holds one site's titles with the same term and the same words. Its
+    members are those words tagged with the term, so shelves of different terms share none.
+    """
+    shelved = staged(
+        rows.select("site", "title", "term")
+        .distinct()
+        .withColumn("words", product_words(F.col("title")))
+        .withColumn("set_id", _digest("site", "term", "words"))
+    )
+    members = F.transform("words", lambda word: F.concat_ws("\n", word, "term"))
+    sets = shelved.drop("title").distinct().select("set_id", F.col("site").alias("side"), members.alias("members"))
+    return shelved, SimilarSets.of_arrays(sets, threshold, sides=[site.name for site in retailers()])
 
 
-def cross_site_matches(spark: SparkSession, data_dir: str, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
-    """Pair titles of different retailers that were listed under one term and share most of their words."""
-    listed = _listed_items(spark, data_dir)
-    matches = _matches(_similar_word_sets(listed, threshold, block="term"), listed, "title")
-    return matches.select("site_a", "title_a", "site_b", "title_b", "similarity").distinct()
+def match_products(rows: DataFrame, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
+    """The pairs of listed titles from two retailers that have a term in common and similar words."""
+    shelved, similar = _shelves(rows, threshold)
+    matches = _with_ends(similar.pairs(), shelved, F.struct("site", "title")).select("a.*", "b.*", "similarity")
+    return matches.toDF("site_a", "title_a", "site_b", "title_b", "similarity").distinct()
 
 
-def product_groups(spark: SparkSession, data_dir: str, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
-    """Build a catalogue across retailers: group the titles that a chain of matches connects.
+def group_products(rows: DataFrame, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
+    """Each listed site and title with its group. Titles are linked through shelves, never pair by pair."""
+    shelved, similar = _shelves(rows, threshold)
+    titles, between_shelves = shelved.withColumn("node", _digest("site", F.lit(""), "title")), staged(similar.links())
+    matched = between_shelves.select(F.explode(F.array("left", "right")).alias("set_id")).distinct()
+    onto_shelves = lookup(titles, matched, ["set_id"], "left_semi").select("node", "set_id")
 
-    A site's titles with the same words and term match the same others. They are linked through one
-    stand-in, so the pairs of titles are never listed.
-    """
-    shelf = ["set_id", "term", "site"]
-    listed = _listed_items(spark, data_dir).withColumn("node", _digest("site", "title"))
-    stand_ins = listed.groupBy(*shelf).agg(F.min("node").alias("node"))
-    matches = _matches(_similar_word_sets(listed, threshold, block="term"), stand_ins, "node")
-    ends = (F.struct("left", "site_a", "node_a", "node_b"), F.struct("right", "site_b", "node_b", "node_a"))
-    end = "struct<set_id: binary, site: string, stand_in: binary, partner: binary>"
-    matched = staged(matches.select("term", F.inline(F.array(*(each.cast(end) for each in ends)))))
-
-    to_stand_ins = lookup(listed, matched.drop("partner").distinct(), shelf).select("node", "stand_in")
-    links = matched.where(F.col("stand_in") < F.col("partner")).select("stand_in", "partner").union(to_stand_ins)
-    items = _with_component(listed.select("site", "title", "node").distinct(), links.distinct())
+    items = _with_component(titles.select("site", "title", "node").distinct(), between_shelves.union(onto_shelves))
     groups = items.groupBy("component").agg(
         F.min(F.struct("site", "title")).alias("first"),
         F.count("*").alias("group_size"),
         F.size(F.collect_set("site")).alias("site_count"),
     )
-    return lookup(items, groups, ["component"]).select(
+    return lookup(items, groups, ["component"], "left").select(
         "site",
         "title",
         F.col("first.site").alias("group_site"),
@@ -94,38 +86,56 @@ def product_groups(spark: SparkSession, data_dir: str, threshold: Fraction = SAM
     )
 
 
-def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    joined = nodes.join(connected_components(links), "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def term_groups(
-    spark: SparkSession, data_dir: str, threshold: Fraction = SAME_MEANING, min_shared: int = 3
-) -> DataFrame:
-    """Group search terms that return mostly the same products, such as local names, plurals and typos."""
-    listed = staged(listings(read_archive(spark, data_dir)).groupBy("term", _digest("site", "title").alias("member")).count())
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2))
+def group_terms(rows: DataFrame, threshold: Fraction = SAME_MEANING, min_shared: int = 3) -> DataFrame:
+    """Each term of the listings with its group, which is named after its most listed term."""
+    listed = staged(rows.groupBy("term", _digest("site", "title").alias("member")).count())
+    halves, can_link = (F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)), F.col("size") >= min_shared
     terms = staged(
         listed.groupBy("term")
         .agg(F.sum("count").alias("listings"), F.count("*").alias("size"), _digest(*halves).alias("set_id"))
-        .withColumn("node", F.when(F.col("size") >= min_shared, F.col("set_id")).otherwise(_digest("term")))
+        .withColumn("node", F.when(can_link, F.col("set_id")).otherwise(_digest("term")))
     )
-    stand_ins = terms.where(F.col("size") >= min_shared).groupBy("set_id", "size").agg(F.min("term").alias("term"))
-    pairs = similar_sets(staged(listed.join(stand_ins, "term").select("set_id", "size", "member")), threshold)
+    stand_ins = terms.where(can_link).groupBy("set_id", "size").agg(F.min("term").alias("term"))
+    members = staged(listed.join(stand_ins, "term").select("set_id", "size", "member"))
 
-    grouped = _with_component(terms, pairs.where(F.col("shared") >= min_shared).select("left", "right"))
+    grouped = _with_component(terms, SimilarSets.of_members(members, threshold, min_shared).links())
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(-F.col("listings"), "term"))["term"].alias("group_term"), F.count("*").alias("group_size")
     )
-    return lookup(grouped, groups, ["component"]).select("term", "group_term", "group_size")
+    return lookup(grouped, groups, ["component"], "left").select("term", "group_term", "group_size")
+
+
+def cross_site_matches(spark: SparkSession, data_dir: str, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
+    """Pair titles of different retailers that were listed under one term and share most of their words."""
+    return match_products(listings(read_archive(spark, data_dir)), threshold)
+
+
+def product_groups(spark: SparkSession, data_dir: str, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
+    """Build a catalogue across retailers: group the titles that a chain of matches connects."""
+    return group_products(listings(read_archive(spark, data_dir)), threshold)
+
+
+def term_groups(
+    spark: SparkSession, data_dir: str, threshold: Fraction = SAME_MEANING, min_shared: int = 3
+) -> DataFrame:
+    """Group search terms that return mostly the same products, such as local names, plurals and typos."""
+    return group_terms(listings(read_archive(spark, data_dir)), threshold, min_shared)
 
 
 def approx_similar_titles(spark: SparkSession, data_dir: str, threshold: Fraction = NEARLY_SAME_TITLE) -> DataFrame:
     """Find nearly equal titles in the whole catalogue, to spot relisted and renamed products.
 
-    Titles are short enough for the exact join to be as cheap as hashing, so no pair is missed.
+    Titles have so few words that the exact join is affordable, so no pair is missed.
     """
-    titles = _with_word_sets(listings(read_archive(spark, data_dir)).select("title"))
-    left, right = (titles.select("set_id", "title").toDF(*names) for names in (("left", "title_a"), ("right", "title_b")))
-    pairs = _similar_word_sets(titles, threshold).join(left, "left").join(right, "right")
-    return pairs.where(F.col("title_a") < F.col("title_b")).select("title_a", "title_b", "similarity")
+    titles = staged(
+        listings(read_archive(spark, data_dir))
+        .select("title")
+        .distinct()
+        .withColumn("members", product_words(F.col("title")))
+        .withColumn("set_id", _digest("members"))
+    )
+    sets = titles.where(F.size("members") > 0).select("set_id", "members").distinct()
+    pairs = SimilarSets.of_arrays(sets, threshold).pairs().union(sets.select("set_id", "set_id", F.lit(1.0)))
+    once = (F.col("left") != F.col("right")) | (F.col("left_value") < F.col("right_value"))
+    found = _with_ends(pairs, titles, F.col("title")).where(once)
+    return found.select("a", "b", "similarity").toDF("title_a", "title_b", "similarity")

@@ -65,7 +65,9 @@ def merge_current_prices(table: Table, archive_rows: DataFrame) -> None:
     table.replace(_latest_prices(batch.unionByName(known)), batch.select(*PRODUCT))
 
 
-def upsert_current_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_current_prices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load the archive batch by batch into ``current_prices``: each product's latest and lowest price."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/current_prices")
     for batch in _batches_of_runs(read_archive(spark, data_dir), batches):

@@ -11,7 +11,7 @@ from pricecrate.functions.text import clean_text
 from pricecrate.layout import column_names
 from pricecrate.operators.columns import where_present
 from pricecrate.session import in_parallel, output_folder
-from pricecrate.sites import HYPERPURE, of_sites, per_site, retailers
+from pricecrate.sites import HYPERPURE, of_sites, per_site, retailers, retailers_with
 from pricecrate.sources.inputs import read_spread
 from pricecrate.sources.table import save
 
@@ -28,8 +28,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _own_text(name: str) -> Column:
     """The text that a row's own site stores for the value ``name``."""
-    sites = [site for site in retailers() if site.column_of(name)]
-    return per_site(sites, lambda site: F.col(site.column_of(name)))
+    return per_site(retailers_with(name), lambda site: F.col(site.column_of(name)))
 
 
 def _typed_columns() -> dict[str, Column]:
@@ -65,7 +64,7 @@ def with_weights(rows: DataFrame, text: Column) -> DataFrame:
 
 def with_unit_prices(rows: DataFrame) -> DataFrame:
     """Add ``grams`` and ``price_per_kg`` to listings. Sites without a pack column name it in the title."""
-    has_packs = of_sites([site for site in retailers() if site.column_of("pack")])
+    has_packs = of_sites(retailers_with("pack"))
     return with_weights(rows, F.when(has_packs, F.col("pack")).otherwise(F.col("title")))
 
 
@@ -116,9 +115,10 @@ def pack_option_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(piece.contains(LABEL_SEPARATOR), option)
 
     def priced(option: Column, grams: Column) -> Column:
-        return F.struct(per_kilogram(option["price"], grams).alias("price_per_kg"), option.alias("option"), grams.alias("grams"))
+        per_kg = per_kilogram(option["price"], grams)
+        return F.struct(per_kg.alias("price_per_kg"), option.alias("option"), grams.alias("grams"))
 
-    with_menus = read_archive(spark, data_dir).where(of_sites([site for site in retailers() if site.menu]))
+    with_menus = read_archive(spark, data_dir).where(of_sites(retailers_with("menu")))
     pieces = F.split(clean_text(F.col("menu_text")), OPTION_SEPARATOR)
     weights = reduce(F.transform, WEIGHING_STEPS, F.col("options.label"))
     cheapest = F.array_min(F.filter("options", lambda each: each["price_per_kg"].isNotNull()))

@@ -48,7 +48,10 @@ def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     months = (
         _cohorts(steps, F.avg("step").alias("step"))
         .groupBy("site", "month_start")
-        .agg(_products_where(continued).alias("matched"), F.zeroifnull(F.max(F.when(continued, F.col("step")))).alias("step"))
+        .agg(
+            _products_where(continued).alias("matched"),
+            F.zeroifnull(F.max(F.when(continued, F.col("step")))).alias("step"),
+        )
     )
     chained = F.sum("step").over(Window.partitionBy("site").orderBy("month_start"))
     return months.withColumns({"link": F.exp("step"), "price_index": 100 * F.exp(chained)}).drop("step")

@@ -2,8 +2,8 @@
 -- Uses: unit_prices
 WITH texts AS (
     SELECT run_id, row_pos, price_per_kg, hyperpure_supersaver_information AS text,
-        string_split(nullif(nullif(trim(regexp_replace(text, '[\s\pZ\x0b\x1c-\x1f\x85]+', ' ', 'g')), ''), 'N/A'), ' | ')
-            AS pieces
+        string_split(nullif(nullif(trim(regexp_replace(text, '[\s\pZ\x0b\x1c-\x1f\x85]+', ' ', 'g')), ''), 'N/A'),
+            ' | ') AS pieces
     FROM unit_prices JOIN master_archive USING (run_id, row_pos, site)
     WHERE site = 'Hyperpure'
 ), offers AS (

@@ -27,6 +27,7 @@ def _moment(text: str) -> datetime:
 
 _OPTIONS_BY_TYPE = {
     str: {"metavar": "TEXT"},
+    str | None: {"metavar": "TEXT"},
     int: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
     Decimal: {"type": Decimal, "metavar": "X"},
@@ -41,7 +42,8 @@ _OPTIONS_BY_TYPE = {
 
 def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job).replace("``", "'")
-    command = commands.add_parser(job.__name__, help=description.splitlines()[0].replace("%", "%%"), description=description)
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(job.__name__, help=summary, description=description)
     command.set_defaults(job=job)
     command.add_argument("--data", required=True, metavar="FOLDER", help="where the input tables lie")
     command.add_argument("--out", metavar="FOLDER", help="where to write; without it, the job is only a trial")
@@ -53,9 +55,9 @@ def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
             command.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch")
         elif name == "sites":
             command.add_argument("--renamed", type=_pairs, metavar="OLD=NEW,...", help="classes that retailers renamed")
-        elif name != "data_dir" and parameter.annotation in _OPTIONS_BY_TYPE:
-            default = parameter.default
-            usage = {"required": True} if default is parameter.empty else {"default": default, "help": "default: %(default)s"}
+        elif name not in ("data_dir", "out_dir") and parameter.annotation in _OPTIONS_BY_TYPE:
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            usage = {"required": True} if parameter.default is parameter.empty else optional
             command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS_BY_TYPE[parameter.annotation], **usage)
 
 

@@ -8,9 +8,13 @@ Rules with combinators or pseudo-classes, and those inside at-rules, are left as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecrate.functions.text import strip_text
+
 # Stands for a line break while white space is collapsed. Unicode keeps it free for such uses.
 _BREAK = chr(0xFDD0)
 _BLOCK_TAGS = "article|aside|blockquote|br|dd|div|dl|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|section|table|tr|ul"
+_BLOCK_START = rf"""(?i)<(?:{_BLOCK_TAGS})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_BLOCK_END = rf"(?i)</(?:{_BLOCK_TAGS})\s*>"
 
 _STYLE_SHEET = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<style\b[^>]*+>(.*?)(?:</style|\z)"
 _IGNORED_CSS = r"(?s)/\*.*?(?:\*/|\z)|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})"
@@ -29,22 +33,25 @@ def _style_rules(html: Column) -> Column:
     css = F.regexp_replace(F.array_join(F.regexp_extract_all(html, F.lit(_STYLE_SHEET)), "\n"), _IGNORED_CSS, "")
     blocks = F.filter(F.split(css, r"\}"), lambda block: block.rlike(r"(?i)[{;]\s*(?:display|visibility)\s*:"))
 
-    def rules(block: Column) -> Column:
-        selectors = F.regexp_extract_all(F.substring_index(block, "{", 1), F.lit(r"[^,\s](?:[^,]*[^,\s])?"), 0)
-        return F.transform(
-            F.filter(selectors, lambda selector: selector.rlike(_COMPOUND_SELECTOR)),
-            lambda selector: F.struct(
-                F.regexp_extract_all(selector, F.lit(r"[.#]?[\w-]+"), 0).alias("parts"),
-                F.array(*(F.regexp_count(selector, F.lit(kind)) for kind in ("#", r"\.", r"\A\w"))).alias("specificity"),
-                *(_declared(block, name).alias(name) for name in _HIDING_VALUES),
-            ),
+    def rule(selector: Column, block: Column) -> Column:
+        ids_classes_tags = (F.regexp_count(selector, F.lit(kind)) for kind in ("#", r"\.", r"\A\w"))
+        return F.struct(
+            F.regexp_extract_all(selector, F.lit(r"[.#]?[\w-]+"), 0).alias("parts"),
+            F.array(*ids_classes_tags).alias("specificity"),
+            *(_declared(block, name).alias(name) for name in _HIDING_VALUES),
         )
 
+    def rules(block: Column) -> Column:
+        selectors = F.transform(F.split(F.substring_index(block, "{", 1), ","), strip_text)
+        supported = F.filter(selectors, lambda selector: selector.rlike(_COMPOUND_SELECTOR))
+        return F.transform(supported, lambda selector: rule(selector, block))
+
     return F.flatten(F.transform(blocks, rules))
 
 
 def _attribute(tag: Column, name: str) -> Column:
-    pattern = rf"""(?i)\A(?:[^>"']|"[^"]*+"|'[^']*+')*?\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
+    before = rf"""(?:[^>"'\s]++|"[^"]*+"|'[^']*+'|\s(?!{name}\s*=))*+"""
+    pattern = rf"""(?i)\A{before}\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
     return F.btrim(F.regexp_extract(tag, pattern, 1), F.lit("\"'"))
 
 
@@ -54,13 +61,17 @@ def _is_hidden_by(rules: Column, tag: Column) -> Column:
     names = F.array(F.lower(F.regexp_extract(tag, r"\A<([\w-]+)", 1)), F.concat(F.lit("#"), _attribute(tag, "id")))
 
     def hides(parts: Column, name: str) -> Column:
-        inline = _declared(_attribute(tag, "style"), name)
-        applying = F.filter(rules, lambda rule: rule[name].isNotNull() & (F.size(F.array_except(rule["parts"], parts)) == 0))
-        ranked = F.transform(applying, lambda rule, at: F.struct(rule[name].endswith("!"), rule["specificity"], at, rule[name].alias("value")))
-        winner, hiding = F.array_max(ranked)["value"], _HIDING_VALUES[name]
-        return (winner == f"{hiding}!") | ((winner == hiding) & inline.isNull())
+        def weight(rule: Column, position: Column) -> Column:
+            applies = rule[name].isNotNull() & (F.size(F.array_except(rule["parts"], parts)) == 0)
+            is_important = rule[name].endswith("!")
+            return F.when(applies, F.struct(is_important, rule["specificity"], position, rule[name].alias("value")))
+
+        winner, hiding = F.array_max(F.transform(rules, weight))["value"], _HIDING_VALUES[name]
+        return (winner == f"{hiding}!") | ((winner == hiding) & _declared(_attribute(tag, "style"), name).isNull())
 
-    return F.exists(F.array(F.concat(names, classes)), lambda parts: hides(parts, "display") | hides(parts, "visibility"))
+    # An array of one element names the tag's parts, so that they aren't read anew for every rule.
+    own_parts = F.array(F.concat(names, classes))
+    return F.exists(own_parts, lambda parts: hides(parts, "display") | hides(parts, "visibility"))
 
 
 def with_styles_applied(captures: DataFrame) -> DataFrame:
@@ -71,10 +82,10 @@ def with_styles_applied(captures: DataFrame) -> DataFrame:
         marked = F.regexp_replace(piece, r"\A<[\w-]+", "$0 hidden ")
         return F.when(_is_hidden_by(rules, piece), marked).otherwise(piece)
 
-    styled = F.when(F.size(rules) > 0, F.array_join(F.transform(F.split(html, "(?=<[a-zA-Z])"), mark), "")).otherwise(html)
+    from_each_start_tag = F.split(html, "(?=<[a-zA-Z])")
+    styled = F.when(F.size(rules) > 0, F.array_join(F.transform(from_each_start_tag, mark), "")).otherwise(html)
     # A mark stands inside its block, so that a hidden block makes no break.
-    opened = F.regexp_replace(styled, rf"""(?i)<(?:{_BLOCK_TAGS})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", f"$0{_BREAK}")
-    broken = F.regexp_replace(opened, rf"(?i)</(?:{_BLOCK_TAGS})\s*>", f"{_BREAK}$0")
+    broken = F.regexp_replace(F.regexp_replace(styled, _BLOCK_START, f"$0{_BREAK}"), _BLOCK_END, f"{_BREAK}$0")
     return captures.withColumn("_rules", _style_rules(html)).withColumn("html", broken).drop("_rules")
 
 

@@ -51,8 +51,7 @@ class LiveMaster:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, path: str):
-        def derive(pages: DataFrame) -> DataFrame:
-            runs, terms = read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "run_terms")
+        def derive(pages: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
             return master_table(price_rows(pages, plan_requests(finished(runs), terms)))
 
         self._table = DerivedTable(
@@ -60,6 +59,7 @@ class LiveMaster:
             path,
             scope=["run_id", "site", "sheet_term"],
             derive=derive,
+            context=lambda: [read_table(spark, data_dir, name) for name in ("scrape_runs", "run_terms")],
             result_key=lambda scopes: scopes.toDF("run_id", "source", "search_term"),
         )
 

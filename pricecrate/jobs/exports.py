@@ -94,6 +94,8 @@ def import_saved_workbooks(spark: SparkSession, data_dir: str, out_dir: str | No
     rows = sheets.where(F.col("sheet_row") > HEADER_ROW).select("file_id", row_pos, *spread_cells(MASTER_COLUMNS))
     unreadable = sheets.where(F.col("status").isin(MISSING, UNREADABLE)).drop("sheet_row", "cells")
     table, _ = in_parallel(
-        spark, lambda: save(rows, f"{out_dir}/imported_rows"), lambda: save(unreadable, f"{out_dir}/unreadable_workbooks")
+        spark,
+        lambda: save(rows, f"{out_dir}/imported_rows"),
+        lambda: save(unreadable, f"{out_dir}/unreadable_workbooks"),
     )
     return table

@@ -20,7 +20,7 @@ from pricecrate.plans.pages import (
     parse_pages,
 )
 from pricecrate.session import staged
-from pricecrate.sites import SITES, of_sites, per_site, retailers
+from pricecrate.sites import SITES, of_sites, per_site, retailers, retailers_with
 from pricecrate.sources.inputs import read_sites, read_spread
 
 _CLASS_LISTS = PageSpec({"class_lists": Field(Selector(attribute="class"), take="all", attribute="class")})
@@ -37,7 +37,8 @@ def card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     of_winner = F.min_by(counts, F.when(is_ready(), F.struct("attempt", "capture_id")))
     searches = parse_pages(tries, first_cards(sites)).groupBy(*SEARCH).agg(of_winner.alias("counts"))
-    figures = (F.zeroifnull(F.col("counts")[name]).cast("bigint").alias(name) for name in ("found", "considered", "kept"))
+    names = ("found", "considered", "kept")
+    figures = (F.zeroifnull(F.col("counts")[name]).cast("bigint").alias(name) for name in names)
     return searches.select(*SEARCH, *figures).withColumn("dropped", F.col("considered") - F.col("kept"))
 
 
@@ -91,7 +92,7 @@ def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = [
         F.struct(
             F.lit(field).alias("field"),
-            of_sites([site for site in retailers() if site.column_of(name)]).alias("applies"),
+            of_sites(retailers_with(name)).alias("applies"),
             F.size(F.filter(_page_values(name), lambda text: text.isNull())).alias("absent"),
             F.size(F.filter(_page_values(name), lambda text: text == "")).alias("blank"),
         )

@@ -50,7 +50,8 @@ class RunOutputs:
             rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
             contents = {site.name: site_table(rows, site) for site in sites}
             contents[MASTER] = master_table(rows.join(finished(runs), "run_id", "left_semi"), sites)
-            in_parallel(self._spark, *(partial(self.tables[name].replace, contents[name], run_ids) for name in contents))
+            writes = (partial(table.replace, contents[name], run_ids) for name, table in self.tables.items())
+            in_parallel(self._spark, *writes)
 
         in_parallel(self._spark, write_prices, lambda: self.quarantine.replace(failed_pages(pages), run_ids))
 

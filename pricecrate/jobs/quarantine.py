@@ -5,7 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.plans.pages import NO_CARDS, RESULTS, SEARCH, all_cards, counted_cards, failed_pages, first_cards, parse_pages
+from pricecrate.plans.pages import (
+    NO_CARDS,
+    RESULTS,
+    SEARCH,
+    all_cards,
+    counted_cards,
+    failed_pages,
+    first_cards,
+    parse_pages,
+)
 from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winning_pages
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import HYPERPURE, SITES, Site, per_site, retailers

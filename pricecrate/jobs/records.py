@@ -83,7 +83,10 @@ def stylesheet_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sites, record = [AGMARKNET, BIGBASKET], F.col("record")
     pages = parse_pages(with_styles_applied(read_spread(spark, data_dir, "captures")), all_cards(sites))
-    texts = {name: record[name] if field.take == "all" else F.array(record[name]) for name, field in BIGBASKET.results.fields.items()}
+    texts = {
+        name: record[name] if field.take == "all" else F.array(record[name])
+        for name, field in BIGBASKET.results.fields.items()
+    }
     texts |= {"commodity": F.array(record["label"]), "cells": record["cells"]}
     by_field = F.create_map(*(each for name, values in texts.items() for each in (F.lit(name), values)))
     return (

@@ -32,7 +32,8 @@ def _judged_requests(captures: DataFrame, terms: DataFrame, runs: DataFrame, sit
 def request_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each run's searches in the order in which a collector makes them."""
     sites = read_sites(spark, data_dir)
-    requests = plan_requests(read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "run_terms"), sites)
+    runs, terms = read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "run_terms")
+    requests = plan_requests(runs, terms, sites)
     return save(in_visit_order(requests, "request_pos", sites), f"{output_folder(spark, out_dir)}/requests")
 
 
@@ -93,7 +94,8 @@ def unrequested_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, data_dir: str, site: Site = DMART) -> DataFrame:
     """Which attempt of each DMart search worked, how many failed before it, and the time they cost."""
-    tries = read_spread(spark, data_dir, "captures").where(is_allowed_attempt([site]) & F.col("search_term").isNotNull())
+    captures = read_spread(spark, data_dir, "captures")
+    tries = captures.where(is_allowed_attempt([site]) & F.col("search_term").isNotNull())
     searches = (
         parse_pages(tries, counted_cards([site]))
         .groupBy("run_id", "search_term")

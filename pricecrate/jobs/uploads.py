@@ -151,7 +151,7 @@ def upload_to_master_workbook(
 
     files = Delivery(spark, f"{out_dir}/downloads").read(f"*_{MASTER}{DOWNLOAD_SUFFIX}")
     workbook_id, part = (F.regexp_extract("name", _MASTER_FILE, group).try_cast("bigint") for group in (1, 2))
-    sheets = read_sheets(files.select(workbook_id, F.coalesce(part, F.lit(0)), "content").toDF("workbook_id", "part", "xlsx"))
+    sheets = read_sheets(files.select(workbook_id, F.zeroifnull(part), "content").toDF("workbook_id", "part", "xlsx"))
     row_pos = F.col("part") * rows_per_workbook + F.col("sheet_row") - FIRST_DATA_ROW
     data_rows = sheets.where(F.col("sheet_row") > HEADER_ROW)
     return data_rows.select("workbook_id", row_pos.alias("row_pos"), *spread_cells(MASTER_COLUMNS))

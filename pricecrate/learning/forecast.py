@@ -2,18 +2,19 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.wholesale import sound_quotes
 from pricecrate.functions.amounts import exact_mean
 from pricecrate.functions.times import utc_week
-from pricecrate.operators.joins import lookup
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import save
 
 TEST_FROM = date(2024, 10, 7)
 
+_SIGNALS = ("pull", "trend")
 _RECENT_WEEKS = 4
 _RIDGE_PENALTY = 0.25
 # Larger weekly moves of the log price are cut to this, so that a wrong quote can't steer the fit.
@@ -36,26 +37,20 @@ def _with_signals(weeks: DataFrame) -> DataFrame:
     return weeks.withColumns(signals).where(F.col("last_known").isNotNull())
 
 
-def _weekly_weights(weeks: DataFrame) -> DataFrame:
-    """Each week's ridge regression of the price move on the two signals, fitted to all earlier weeks.
+def _weekly_weights(weeks: DataFrame) -> Column:
+    """Map each week to its ridge regression of the price move on the signals, fitted to all earlier weeks.
 
-    All commodities share the weights. A fit needs only five sums, so running totals over one row per
-    week give the fits of all weeks at once.
+    All commodities share the weights. A fit needs only the sums of products, which Spark reduces to one
+    row per calendar week; adding those up one by one gives the fits of all weeks.
     """
-    pull, trend = F.col("pull"), F.col("trend")
     move = F.when(F.col("actual").isNotNull(), _clipped(F.log(F.col("actual") / F.col("last_known"))))
-    products = {"pp": pull * pull, "pt": pull * trend, "tt": trend * trend, "pm": pull * move, "tm": trend * move}
-    sums = weeks.groupBy("week_start").agg(*(F.sum(product).alias(name) for name, product in products.items()))
-
-    earlier = Window.partitionBy(F.col("week_start").isNull()).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    pp, pt, tt, pm, tm = (F.zeroifnull(F.sum(name).over(earlier)) for name in products)
-    pp, tt = pp + _RIDGE_PENALTY, tt + _RIDGE_PENALTY
-    determinant = pp * tt - pt * pt
-    return sums.select(
-        "week_start",
-        ((tt * pm - pt * tm) / determinant).alias("pull_weight"),
-        ((pp * tm - pt * pm) / determinant).alias("trend_weight"),
-    )
+    signals = [F.col(name) for name in _SIGNALS]
+    products = F.array(*(F.array(*(F.zeroifnull(F.sum(a * b)) for b in (*signals, move))) for a in signals))
+    totals, entries = _RIDGE_PENALTY * np.eye(len(signals), len(signals) + 1), []
+    for week_start, sums in sorted(weeks.groupBy("week_start").agg(products).collect()):
+        entries += [F.lit(week_start), F.lit(np.linalg.solve(totals[:, :-1], totals[:, -1]).tolist())]
+        totals += sums
+    return F.create_map(*entries).cast("map<date, array<double>>")
 
 
 def forecast_weeks(quotes: DataFrame) -> DataFrame:
@@ -68,9 +63,10 @@ def forecast_weeks(quotes: DataFrame) -> DataFrame:
     latest = weekly.agg(F.max("week_start")).first()[0]
     coming = weekly.select("commodity", F.lit(latest and latest + timedelta(weeks=1)).alias("week_start")).distinct()
     weeks = _with_signals(weekly.unionByName(coming, allowMissingColumns=True))
-    move = F.col("pull") * F.col("pull_weight") + F.col("trend") * F.col("trend_weight")
+    move = sum(F.col(name) * F.col("weights")[at] for at, name in enumerate(_SIGNALS))
     forecast = (F.col("last_known") * F.exp(_clipped(move))).alias("forecast")
-    return lookup(weeks, _weekly_weights(weeks), ["week_start"]).select(*weekly.columns, "last_known", forecast)
+    weighted = weeks.withColumn("weights", _weekly_weights(weeks)[F.col("week_start")])
+    return weighted.select(*weekly.columns, "last_known", forecast)
 
 
 def forecast_market_prices(

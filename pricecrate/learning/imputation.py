@@ -31,7 +31,8 @@ def estimate_prices(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     month = utc_month(F.col("scraped_at"))
     log_price, season = F.col("log_price"), F.zeroifnull("season")
-    cells = staged(_medians(training.withColumn("month_start", month), [*PRODUCT, *_SEASON], F.log("price"), "log_price"))
+    dated = training.withColumn("month_start", month)
+    cells = staged(_medians(dated, [*PRODUCT, *_SEASON], F.log("price"), "log_price"))
 
     levelled = lookup(cells, _medians(cells, PRODUCT, log_price, "level"), PRODUCT)
     seasons = staged(_medians(levelled, _SEASON, log_price - F.col("level"), "season"))

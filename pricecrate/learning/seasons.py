@@ -38,7 +38,9 @@ def with_clusters(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFram
     return model.transform(points).drop("features")
 
 
-def cluster_price_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def cluster_price_seasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Find the products that get dear at the same time of year. ``season_centres`` has the mean profiles."""
     clustered = with_clusters(staged(seasonal_profiles(priced_listings(read_archive(spark, data_dir)))), clusters)
     means = (F.avg(F.col("profile")[at]).alias(name) for at, name in enumerate(QUARTERS))

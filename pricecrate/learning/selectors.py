@@ -1,20 +1,23 @@
 """After a redesign, work out which new class has taken the place of each class that a selector needs."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecrate.functions.times import utc_day
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.ordered import first_per_key
-from pricecrate.plans.pages import RESULTS, parse_pages
+from pricecrate.plans.pages import RESULTS, all_cards, is_fetched, parse_pages
 from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, per_site, retailers
 from pricecrate.sources.inputs import read_spread
 
 # How much each trait of an element says about its role.
 TRAIT_WEIGHTS = {"wording": 0.35, "shape": 0.25, "stem": 0.2, "tag": 0.1, "companions": 0.1}
+MIN_SCORE = 0.6
 
 _ELEMENTS = RecordSpec(
     Selector(attribute="class"), {"tag": Field(text="tag"), "classes": Field(attribute="class"), "text": Field()}
@@ -40,7 +43,8 @@ def class_uses(captures: DataFrame, sites: Sequence[Site]) -> DataFrame:
     pages = parse_pages(captures, {(site.name, RESULTS): _ELEMENTS for site in sites})
     on_page = F.split(F.array_join(F.array_distinct("records.classes"), " "), " ")
     needed = F.array_intersect(per_site(sites, lambda site: F.lit(list(_roles(site)))), on_page)
-    elements = pages.withColumn("needed", needed).select("capture_id", "site", "captured_at", "needed", F.inline("records"))
+    page_columns = ("capture_id", "site", "captured_at", "needed")
+    elements = pages.withColumn("needed", needed).select(*page_columns, F.inline("records"))
     text_traits = {
         "wording": F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Sc}%]+", ""),
         "shape": F.regexp_replace(F.regexp_replace("text", r"[^0-9\p{Sc}%]+", "a"), r"[0-9]++(?:a[0-9]++)*+", "9"),
@@ -52,7 +56,7 @@ def class_uses(captures: DataFrame, sites: Sequence[Site]) -> DataFrame:
     }
     uses = elements.withColumns(text_traits).withColumn("token", F.explode(tokens)).withColumns(class_traits)
     hashes = (F.xxhash64(trait).alias(trait) for trait in TRAIT_WEIGHTS)
-    return uses.select("capture_id", "site", "captured_at", "needed", "token", *hashes).distinct()
+    return uses.select(*page_columns, "token", *hashes).distinct()
 
 
 def class_replacements(uses: DataFrame, sites: Sequence[Site], min_score: float) -> DataFrame:
@@ -69,7 +73,8 @@ def class_replacements(uses: DataFrame, sites: Sequence[Site], min_score: float)
         F.min("captured_at").alias("first_seen"),
     )
     together = uses.select("site", "token", F.explode("needed").alias("old_class")).distinct()
-    traits = uses.unpivot(["site", "token"], list(TRAIT_WEIGHTS), "trait", "value").groupBy("site", "token", "trait", "value").count()
+    trait_uses = uses.unpivot(["site", "token"], list(TRAIT_WEIGHTS), "trait", "value")
+    traits = trait_uses.groupBy(*trait_uses.columns).count()
 
     old_traits = traits.where(is_needed).select("site", "trait", "value", F.col("token").alias("old_class"))
     old_classes = classes.where(is_needed).select("site", "token", "first_seen").toDF("site", "old_class", "old_since")
@@ -86,12 +91,18 @@ def class_replacements(uses: DataFrame, sites: Sequence[Site], min_score: float)
     )
     best = first_per_key(candidates.withColumn("doubt", -F.col("score")), ["site", "old_class"], ["doubt", "token"])
     return first_per_key(best, ["site", "token"], ["doubt", "old_class"]).select(
-        "site", roles[F.col("old_class")].alias("role"), "old_class", F.col("token").alias("new_class"), "score", "pages", "first_seen"
+        "site",
+        roles[F.col("old_class")].alias("role"),
+        "old_class",
+        F.col("token").alias("new_class"),
+        "score",
+        "pages",
+        "first_seen",
     )
 
 
 def suggest_selector_repairs(
-    spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES, min_score: float = 0.6
+    spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Propose a ``new_class`` for each ``old_class`` that a retailer seems to have renamed.
 
@@ -99,3 +110,36 @@ def suggest_selector_repairs(
     """
     sites = retailers(sites)
     return class_replacements(staged(class_uses(read_spread(spark, data_dir, "captures"), sites)), sites, min_score)
+
+
+def trial_selector_repairs(
+    spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Try the proposed repairs before adopting them: count per site and day the complete cards that they win.
+
+    ``pages_won`` had no complete card before. ``cards_now`` and ``cards_repaired`` tell from which day
+    on the repaired selectors are the better ones.
+    """
+    # There is at most one proposal per class in the sites' selectors.
+    renamed = defaultdict(dict)
+    for repair in suggest_selector_repairs(spark, data_dir, sites, min_score).collect():
+        renamed[repair.site][repair.old_class] = repair.new_class
+    captures = read_spread(spark, data_dir, "captures").where(F.col("site").isin(*renamed) & is_fetched())
+
+    def complete_cards(rules: Sequence[Site], name: str) -> DataFrame:
+        count = per_site(rules, lambda site: F.size(F.filter("records", site.keeps))).alias(name)
+        day = utc_day(F.col("captured_at")).alias("capture_date")
+        return parse_pages(captures, all_cards(rules)).select("site", day, "capture_id", count).distinct()
+
+    repaired = [site.renamed(renamed[site.name]) for site in retailers(sites)]
+    return (
+        complete_cards(retailers(sites), "now")
+        .join(complete_cards(repaired, "repaired"), ["site", "capture_date", "capture_id"])
+        .groupBy("site", "capture_date")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_if((F.col("now") == 0) & (F.col("repaired") > 0)).alias("pages_won"),
+            F.sum("now").alias("cards_now"),
+            F.sum("repaired").alias("cards_repaired"),
+        )
+    )

@@ -4,22 +4,23 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecrate.analytics.listings import listings, read_archive
 from pricecrate.functions.text import PACK_WORDS, product_words, word_sequence, words
 from pricecrate.operators.joins import lookup
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import read_table
-from pricecrate.sources.table import save
+from pricecrate.sources.table import Table, save
 
 TEST_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 
 _MAX_CLUES = 2**18
-_SCORE_STEPS = 10_000
 _ANY_TITLE = ""
 
 
@@ -53,8 +54,11 @@ def _with_relevance_clues(rows: DataFrame) -> DataFrame:
         tagged(F.when(F.col("_match") == "none", "instead").otherwise("besides"), others),
         tagged(F.xxhash64(term), others),
     )
-    worded = rows.withColumns({"_term_words": words(F.col("search_term")), "_title_words": product_words(F.col("title"))})
-    return worded.withColumn("_match", match).select(*rows.columns, clues.alias("clues"))
+    return (
+        rows.withColumns({"_term_words": words(F.col("search_term")), "_title_words": product_words(F.col("title"))})
+        .withColumn("_match", match)
+        .select(*rows.columns, clues.alias("clues"))
+    )
 
 
 def train_relevance(labels: DataFrame) -> PipelineModel:
@@ -98,22 +102,13 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def relevance_quality(scored: DataFrame) -> DataFrame:
-    """Accuracy and area under the ROC curve of the judged rows; the curve has 10,000 steps at most."""
-    relevant, positive, negative = F.col("relevant"), F.col("positive"), F.col("negative")
-    steps = (
-        scored.where(relevant.isNotNull())
-        .groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
-        .agg(
-            F.count_if(relevant).alias("positive"),
-            F.count_if(~relevant).alias("negative"),
-            F.count_if(relevant == F.col("predicted")).alias("right"),
-        )
-    )
-    outranked = F.sum(negative).over(Window.partitionBy(F.col("step") >= 0).orderBy("step")) - negative / 2
-    return steps.withColumn("outranked", outranked).agg(
-        F.zeroifnull(F.sum(positive + negative)).alias("judged"),
-        F.try_divide(F.sum("right"), F.sum(positive + negative)).alias("accuracy"),
-        F.try_divide(F.sum(positive * F.col("outranked")), F.sum(positive).cast("double") * F.sum(negative)).alias("auc"),
+    """Accuracy and area under the ROC curve of the rows that have a label."""
+    judged = scored.where(F.col("relevant").isNotNull()).withColumn("label", F.col("relevant").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
+    return judged.agg(
+        F.count("*").alias("judged"),
+        F.avg((F.col("relevant") == F.col("predicted")).cast("int")).alias("accuracy"),
+        F.when(F.min("label") < F.max("label"), auc).alias("auc"),
     )
 
 
@@ -128,8 +123,8 @@ def learn_title_relevance(
     training, later = _split_labels(spark, data_dir, "relevant", test_from)
     save_model(spark, train_relevance(training), f"{out_dir}/relevance_model")
     model = load_model(spark, f"{out_dir}/relevance_model")
-    scored = score_relevance(model, later).select("label_id", "relevant", "score", (F.col("score") >= 0.5).alias("predicted"))
-    stored = save(scored, f"{out_dir}/relevance_scores")
+    scored = score_relevance(model, later).select("label_id", "relevant", "score")
+    stored = save(scored.withColumn("predicted", F.col("score") >= 0.5), f"{out_dir}/relevance_scores")
     save(relevance_quality(stored), f"{out_dir}/relevance_quality")
     return stored
 
@@ -137,7 +132,8 @@ def learn_title_relevance(
 def _phrases(title: Column) -> Column:
     """A title's words and pairs of neighbouring words, and one phrase that every title has."""
     in_order = F.filter(word_sequence(title), lambda word: ~word.isin(*PACK_WORDS))
-    pairs = F.zip_with(F.array_prepend(in_order, F.lit(None)), in_order, lambda first, second: F.concat(first, F.lit(" "), second))
+    predecessors = F.array_prepend(in_order, F.lit(None))
+    pairs = F.zip_with(predecessors, in_order, lambda first, second: F.concat(first, F.lit(" "), second))
     return F.array_union(F.array_append(in_order, _ANY_TITLE), F.array_compact(pairs))
 
 
@@ -164,7 +160,8 @@ def classify_titles(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``predicted``, the commodity of the most telling phrase in a row's ``title``."""
     phrases = rows.select("title").distinct().withColumn("phrase", F.explode(_phrases(F.col("title"))))
     surest = F.min(F.struct(-F.col("confidence"), "predicted"))["predicted"]
-    return lookup(rows, lookup(phrases, rules, ["phrase"]).groupBy("title").agg(surest.alias("predicted")), ["title"], "left")
+    verdicts = lookup(phrases, rules, ["phrase"]).groupBy("title").agg(surest.alias("predicted"))
+    return lookup(rows, verdicts, ["title"], "left")
 
 
 def learn_title_commodity(
@@ -179,5 +176,27 @@ def learn_title_commodity(
     rules = save(train_commodity_rules(training), f"{out_dir}/commodity_rules")
     stored = save(classify_titles(rules, later).select("label_id", "commodity", "predicted"), f"{out_dir}/commodities")
     right = (F.col("commodity") == F.col("predicted")).cast("int")
-    save(stored.agg(F.count("commodity").alias("judged"), F.avg(right).alias("accuracy")), f"{out_dir}/commodity_quality")
+    quality = stored.agg(F.count("commodity").alias("judged"), F.avg(right).alias("accuracy"))
+    save(quality, f"{out_dir}/commodity_quality")
     return stored
+
+
+def classify_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Give every site, term and title in the archive its relevance and its market commodity.
+
+    Joined to the listings, ``listing_classes`` keeps pickles and tools out of price comparisons.
+    ``models`` is a folder that the two learning jobs wrote to; without it, all labels are learned first.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if models is None:
+        labels, models = read_table(spark, data_dir, "title_labels"), out_dir
+        save_model(spark, train_relevance(labels.dropna(subset="relevant")), f"{models}/relevance_model")
+        save(train_commodity_rules(labels.dropna(subset="commodity")), f"{models}/commodity_rules")
+
+    results = listings(read_archive(spark, data_dir)).groupBy("site", F.col("term").alias("search_term"), "title")
+    scored = staged(score_relevance(load_model(spark, f"{models}/relevance_model"), results.count()))
+    classified = classify_titles(Table(spark, f"{models}/commodity_rules").read(), scored)
+    named = classified.toDF("site", "term", "title", "listings", "relevance", "commodity")
+    return save(named, f"{out_dir}/listing_classes")

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node is left out itself, like all nodes without a link.
     """
     links = links.toDF("node", "component")
-    edges = staged(links.mapInArrow(_shortcut, links.schema))
+    edges = staged(links.hint("rebalance", "component").mapInArrow(_shortcut, links.schema))
     while not _is_settled(edges):
         edges = staged(_small_star(staged(_large_star(edges))))
     return edges
@@ -49,7 +49,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and hang its other smaller neighbours there too."""
     moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return lookup(edges, _lowest_neighbours(edges), ["node"]).select(moved, "lowest").toDF("node", "component").distinct()
+    rehung = lookup(edges, _lowest_neighbours(edges), ["node"], "left").select(moved, "lowest")
+    return rehung.toDF("node", "component").distinct()
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,8 @@ class DerivedTable:
             sorted by it, and only the batch's range of it is read back.
         derive: From the facts of some scopes to their rows. It must not mind repeated facts, which
             is what makes it harmless to merge a batch again.
+        context: Reads further tables that ``derive`` takes after the facts. They have the first scope
+            column too, and are cut to the same range.
         result_key: From scopes to the columns that name them in the result, if these differ.
     """
 
@@ -29,7 +31,8 @@ class DerivedTable:
         spark: SparkSession,
         path: str,
         scope: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame],
+        derive: Callable[..., DataFrame],
+        context: Callable[[], Sequence[DataFrame]] = tuple,
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
     ):
         self.path = path
@@ -37,6 +40,7 @@ class DerivedTable:
         self.facts = Table(spark, f"{path}_facts")
         self._scope = list(scope)
         self._derive = derive
+        self._context = context
         self._result_key = result_key
 
     def merge(self, facts: DataFrame) -> DataFrame:
@@ -44,11 +48,12 @@ class DerivedTable:
         leading = F.col(self._scope[0])
         batch = self.facts.append(facts.sortWithinPartitions(leading)).last_batch()
         lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.facts.read().where(leading.between(F.lit(lowest), F.lit(highest)))
+        in_range = leading.between(F.lit(lowest), F.lit(highest))
 
         touched = batch.select(*self._scope).distinct()
+        their_facts = lookup(self.facts.read().where(in_range), touched, self._scope, "left_semi")
         keys = self._result_key(touched)
-        self.result.replace(self._derive(lookup(nearby, touched, self._scope, "left_semi")), keys)
+        self.result.replace(self._derive(their_facts, *(table.where(in_range) for table in self._context())), keys)
         return keys
 
     def read(self) -> DataFrame:

@@ -1,84 +1,143 @@
 """Exact self-joins of sets by Jaccard similarity, without comparing all pairs.
 
-Both joins use prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient Similarity
-Joins for Near Duplicate Detection", 2008). Members are ordered from rare to common, and two sets can
-only be similar if they share one of their first few. A member that is in a third of all sets comes
-last in each of them, and so makes no candidates.
+They use prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
+Near Duplicate Detection", 2008). Members are ordered from rare to common, and two sets can only be
+similar if they share one of their first few. A member that is in a third of all sets comes last in
+each of them, and so makes no candidates.
 """
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import lookup
-from pricecrate.operators.ordered import number_rows
+from pricecrate.operators.ordered import first_per_key, number_rows
 from pricecrate.session import staged
 
-# The sets that share a member are split into tasks of about this many.
+# The sets that share a member are spread over tasks, about this many to each.
 _SETS_PER_SALT = 1_000
+_MAX_SALTS = 1_000
 _HASH_BITS_PER_BLOCK = 8
-
-
-def similar_arrays(sets: DataFrame, threshold: Fraction, blocks: DataFrame | None = None) -> DataFrame:
-    """The pairs ``left``, ``right`` whose ``similarity`` reaches ``threshold``, each in one direction.
-
-    ``sets`` has a unique ``set_id`` and an array of distinct ``members``, such as a title's words. With
-    ``blocks`` (``set_id``, ``block``), only sets that have a block in common are paired.
-    """
-    members = sets.select("set_id", F.size("members").alias("size"), F.explode("members").alias("member"))
-    rare_first = Window.partitionBy("set_id").orderBy("frequency", "member")
-    ranked = _with_frequency(members).withColumn("rank", F.row_number().over(rare_first) - 1)
-
-    pairs = _candidates(ranked, threshold, blocks)
-    for side in ("left", "right"):
-        pairs = lookup(pairs, sets.select("set_id", "members").toDF(side, f"{side}_members"), [side])
-    return _verified(pairs.withColumn("shared", F.size(F.array_intersect("left_members", "right_members"))), threshold)
-
-
-def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The same for sets too large for an array, given as distinct rows of ``set_id``, ``size`` and ``member``."""
-    rarity, spread = F.floor(F.log2("frequency")).alias("rarity"), F.xxhash64("member")
-    block = F.struct(rarity, F.shiftright(spread, 64 - _HASH_BITS_PER_BLOCK))
-    ranked = number_rows(_with_frequency(members), ["set_id"], block, [rarity, spread, "member"], "rank")
-
-    of_left, of_right = (members.select("set_id", "member").toDF(side, "member") for side in ("left", "right"))
-    pairs = _candidates(ranked, threshold)
-    in_both = lookup(lookup(pairs, of_left, ["left"]), of_right, ["right", "member"], "left_semi")
-    return _verified(in_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared")), threshold)
-
-
-def _with_frequency(members: DataFrame) -> DataFrame:
-    return lookup(members, members.groupBy("member").agg(F.count("*").alias("frequency")), ["member"])
+# More sets than this around one member are a crowd, which is first linked through a few pivots.
+_CROWD = 200
+_PIVOTS = 4
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, blocks: DataFrame | None = None) -> DataFrame:
-    """Pairs of a smaller set ``left`` and a larger set ``right`` that may be similar."""
-    rest, size = F.col("rest"), F.col("size")
-    prefixes = staged(
-        ranked.withColumn("rest", size - F.col("rank")).where((F.col("frequency") > 1) & _reaches(rest, threshold, size))
-    )
-    prefixes = prefixes.withColumn("block", F.lit(0)) if blocks is None else blocks.join(prefixes, "set_id")
-
-    salts = F.ceil(F.col("frequency") / _SETS_PER_SALT)
-    entry = F.struct("size", "set_id")
-    smaller = prefixes.where(_reaches(rest, 2 * threshold / (1 + threshold), size)).select(
-        "block", "member", F.explode(F.sequence(F.lit(1), salts)).alias("salt"), entry.alias("a"), rest.alias("a_rest")
-    )
-    larger = prefixes.select(
-        "block", "member", (F.pmod(F.xxhash64("set_id"), salts) + 1).alias("salt"), entry.alias("b"), rest.alias("b_rest")
-    )
-    sizes = F.col("a.size") + F.col("b.size")
-    can_reach = _reaches(F.least("a_rest", "b_rest"), threshold / (1 + threshold), sizes)
-    pairs = smaller.join(larger, ["block", "member", "salt"]).where((F.col("a") < F.col("b")) & can_reach)
-    return pairs.select("a.set_id", "b.set_id", sizes).toDF("left", "right", "sizes").distinct()
-
-
-def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
-    similar = pairs.where(_reaches(shared, threshold, union))
-    return similar.select("left", "right", "shared", (shared / union).alias("similarity"))
+def _with_frequency(members: DataFrame) -> DataFrame:
+    return lookup(members, members.groupBy("member").agg(F.count("*").alias("frequency")), ["member"], "left")
+
+
+class SimilarSets:
+    """The sets whose similarity reaches a threshold. Build one with ``of_arrays`` or ``of_members``."""
+
+    def __init__(
+        self,
+        ranked: DataFrame,
+        threshold: Fraction,
+        count_shared: Callable[[DataFrame], DataFrame],
+        sides: Sequence[str] = (),
+    ):
+        self._threshold = threshold
+        self._count_shared = count_shared
+        self._sides = list(sides)
+        rest, size = F.col("size") - F.col("rank"), F.col("size")
+        # Of two similar sets, the smaller has their first shared member in an even shorter prefix.
+        is_early = _reaches(rest, 2 * threshold / (1 + threshold), size)
+        prefixes = ranked.where((F.col("frequency") > 1) & _reaches(rest, threshold, size)).withColumns(
+            {"side": F.col("side") if sides else F.lit(""), "rest": rest, "is_early": is_early}
+        )
+        self._prefixes = staged(prefixes.select("member", "frequency", "set_id", "side", "size", "rest", "is_early"))
+
+    @classmethod
+    def of_arrays(cls, sets: DataFrame, threshold: Fraction, sides: Sequence[str] = ()) -> Self:
+        """From a unique ``set_id`` and an array of distinct ``members``, such as the words of a title.
+
+        With ``sides``, each set has one of them as its ``side``, and sets of the same side never meet.
+        """
+        members = sets.withColumns({"size": F.size("members"), "member": F.explode("members")}).drop("members")
+        rare_first = Window.partitionBy("set_id").orderBy("frequency", "member")
+        ranked = _with_frequency(members).withColumn("rank", F.row_number().over(rare_first) - 1)
+
+        def count_shared(pairs: DataFrame) -> DataFrame:
+            for end in ("left", "right"):
+                pairs = lookup(pairs, sets.select("set_id", "members").toDF(end, f"{end}_members"), [end], "left")
+            return pairs.withColumn("shared", F.size(F.array_intersect("left_members", "right_members")))
+
+        return cls(ranked, threshold, count_shared, sides)
+
+    @classmethod
+    def of_members(cls, members: DataFrame, threshold: Fraction, min_shared: int = 1) -> Self:
+        """From distinct rows of ``set_id``, ``size`` and ``member``, for sets too large for an array."""
+        rarity, spread = F.floor(F.log2("frequency")).alias("rarity"), F.xxhash64("member")
+        block = F.struct(rarity, F.shiftright(spread, 64 - _HASH_BITS_PER_BLOCK))
+        ranked = number_rows(_with_frequency(members), ["set_id"], block, [rarity, spread, "member"], "rank")
+
+        def count_shared(pairs: DataFrame) -> DataFrame:
+            of_left, of_right = (members.select("set_id", "member").toDF(end, "member") for end in ("left", "right"))
+            in_both = lookup(lookup(pairs, of_left, ["left"]), of_right, ["right", "member"], "left_semi")
+            counted = in_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+            return counted.where(F.col("shared") >= min_shared)
+
+        return cls(ranked, threshold, count_shared)
+
+    def pairs(self) -> DataFrame:
+        """Every similar pair once: the lower id ``left``, the higher id ``right`` and their ``similarity``."""
+        return self._verified(self._candidates(self._prefixes.where("is_early"), self._prefixes))
+
+    def links(self) -> DataFrame:
+        """Enough similar pairs ``left``, ``right`` to connect exactly what all of them would connect.
+
+        A large family of similar sets has far too many pairs. So crowds are first compared with a few
+        pivots, which joins most of such a family. The exact join then only has to pair the strays: the
+        sets around a member that are outside the largest group found there.
+        """
+        prefixes = self._prefixes
+        crowds = prefixes.where("is_early").groupBy("member").count().where(F.col("count") > _CROWD)
+        if crowds.isEmpty():
+            return self.pairs().drop("similarity")
+
+        crowded = lookup(prefixes, crowds, ["member"], "left_semi").withColumn("draw", F.xxhash64("member", "set_id"))
+        lots = crowded.where("is_early").withColumn("lot", F.pmod("draw", _PIVOTS))
+        pivots = first_per_key(lots, ["member", "side", "lot"], ["draw", "set_id"])
+        through_pivots = staged(self._verified(self._candidates(pivots, crowded)).drop("similarity"))
+
+        groups = connected_components(through_pivots).toDF("set_id", "group")
+        grouped = prefixes.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+        sizes = grouped.where("is_early").groupBy("member", "group").count()
+        largest = sizes.groupBy("member").agg(F.max(F.struct("count", "group")).alias("largest"))
+        marked = staged(lookup(grouped, largest, ["member"]))
+
+        is_early, is_stray = F.col("is_early"), F.col("group") != F.col("largest.group")
+        around_largest = marked.withColumn("frequency", F.col("largest.count"))
+        of_strays = self._candidates(marked.where(is_stray & is_early), marked).union(
+            self._candidates(around_largest.where(is_stray & ~is_early), around_largest.where(~is_stray & is_early))
+        )
+        return through_pivots.union(self._verified(of_strays).drop("similarity"))
+
+    def _candidates(self, few: DataFrame, many: DataFrame) -> DataFrame:
+        """Pairs that share a member and have enough members left to be similar. ``many`` is salted."""
+        salts = F.least(F.ceil(F.col("frequency") / _SETS_PER_SALT), F.lit(_MAX_SALTS))
+        partner_sides = F.array_remove(F.lit(self._sides), F.col("side")) if self._sides else F.array("side")
+        entry = F.struct("set_id", "size", "rest")
+        copies = few.select("member", entry, F.explode(partner_sides), F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = many.select("member", entry, "side", F.pmod(F.xxhash64("set_id"), salts))
+        met = copies.toDF("member", "a", "side", "salt").join(
+            salted.toDF("member", "b", "side", "salt"), ["member", "side", "salt"]
+        )
+        ids, sizes = (F.col("a.set_id"), F.col("b.set_id")), F.col("a.size") + F.col("b.size")
+        can_reach = _reaches(F.least("a.rest", "b.rest"), self._threshold / (1 + self._threshold), sizes)
+        possible = met.where((ids[0] != ids[1]) & can_reach)
+        return possible.select(F.least(*ids), F.greatest(*ids), sizes).toDF("left", "right", "sizes")
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        shared, united = F.col("shared"), F.col("sizes") - F.col("shared")
+        similar = self._count_shared(candidates.distinct()).where(_reaches(shared, self._threshold, united))
+        return similar.select("left", "right", (shared / united).alias("similarity"))

@@ -17,6 +17,7 @@ from pricecrate.jobs.archive import append_master_rows, merge_late_captures, mer
 from pricecrate.jobs.backfill import backfill_master, restartable_master_backfill
 from pricecrate.jobs.exports import export_workbooks, import_saved_workbooks, write_site_tables
 from pricecrate.jobs.ingest import ingest_captures
+from pricecrate.jobs.maintenance import compact_table
 from pricecrate.jobs.master import master_prices, master_source_order, output_manifest, stopped_run_outputs
 from pricecrate.jobs.monitoring import card_counts, field_fill_rates, markup_class_drift, stale_result_pages
 from pricecrate.jobs.quarantine import (
@@ -60,8 +61,8 @@ from pricecrate.jobs.uploads import (
 from pricecrate.learning.forecast import forecast_market_prices
 from pricecrate.learning.imputation import estimate_missing_prices
 from pricecrate.learning.seasons import cluster_price_seasons
-from pricecrate.learning.selectors import suggest_selector_repairs
-from pricecrate.learning.titles import learn_title_commodity, learn_title_relevance
+from pricecrate.learning.selectors import suggest_selector_repairs, trial_selector_repairs
+from pricecrate.learning.titles import classify_listings, learn_title_commodity, learn_title_relevance
 from pricecrate.streaming.collectors import stream_collector_sessions, stream_menu_pairing, stream_site_failures
 from pricecrate.streaming.master import stream_master, stream_upload_requests
 from pricecrate.streaming.price_alerts import stream_price_drop_alerts
@@ -150,4 +151,7 @@ JOBS = (
     estimate_missing_prices,
     cluster_price_seasons,
     suggest_selector_repairs,
+    trial_selector_repairs,
+    classify_listings,
+    compact_table,
 )

@@ -249,6 +249,11 @@ def retailers(sites: Sequence[Site] = SITES) -> list[Site]:
     return [site for site in sites if site.is_retailer]
 
 
+def retailers_with(name: str, sites: Sequence[Site] = SITES) -> list[Site]:
+    """The retailers whose sheets have a column for the value ``name``."""
+    return [site for site in retailers(sites) if site.column_of(name)]
+
+
 def markets(sites: Sequence[Site] = SITES) -> list[Site]:
     """The wholesale sites, which are read without a term."""
     return [site for site in sites if not site.is_retailer]

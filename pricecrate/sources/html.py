@@ -104,9 +104,11 @@ class TagMemo(dict):
             while selector:
                 self.selectors.add(selector)
                 selector = selector.inside
+        # Most unique tags, such as images and links, can't match anything. Their attributes aren't decoded.
         telling = {"class", "hidden", "style", *(each.attribute for each in self.selectors if each.attribute)}
         self._telling = re.compile("|".join(map(re.escape, telling)))
-        self._always_wanted = {"br", *(each.tag for each in self.selectors if each == Selector(each.tag, inside=each.inside))}
+        by_name_alone = (each.tag for each in self.selectors if each == Selector(each.tag, inside=each.inside))
+        self._always_wanted = {"br", *by_name_alone}
 
     def __missing__(self, source: str) -> Tag:
         head = _NAME.match(source)

@@ -48,7 +48,7 @@ def read_sheets(workbooks: DataFrame, headers: Sequence[str] | None = None) -> D
             rows = ((index, *row) for index, content in files for row in _sheet_rows(content.as_py(), headers))
             for chunk in batched(rows, _ROWS_PER_BATCH):
                 indices, statuses, numbers, cells = zip(*chunk, strict=True)
-                rejected = [index if status != OK and number == HEADER_ROW else None for index, status, number, _ in chunk]
+                rejected = [at if status != OK and number == HEADER_ROW else None for at, status, number, _ in chunk]
                 columns = {
                     name: batch[name].take(pa.array(rejected if name == "xlsx" else indices, pa.int32()))
                     for name in batch.column_names
@@ -120,7 +120,8 @@ def encode_workbooks(rows: DataFrame, expected: DataFrame, headers: Mapping[str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ([batch[name].to_pylist() for name in (*key, "markup")] for batch in batches)
-        for names, lines in groupby((line for each in columns for line in zip(*each, strict=True)), lambda line: line[:-1]):
+        all_lines = (line for each in columns for line in zip(*each, strict=True))
+        for names, lines in groupby(all_lines, lambda line: line[:-1]):
             workbook, markup = dict(zip(key, names, strict=True)), [line[-1] for line in lines if line[-1]]
             content = xlsx.zip_workbook([header_markup[workbook["output"]], *markup])
             yield pa.RecordBatch.from_pylist([{**workbook, "row_count": len(markup), "content": content}], arrow_schema)

@@ -22,7 +22,7 @@ from pricecrate.plans.pages import (
     parse_pages,
 )
 from pricecrate.session import output_folder
-from pricecrate.sites import SITES, of_sites
+from pricecrate.sites import SITES, of_sites, retailers_with
 from pricecrate.streaming.feed import Feed, consume
 
 _TRY = (*SEARCH, "attempt")
@@ -58,8 +58,8 @@ def stream_site_failures(
     hour_start = F.timestamp_micros(time_slot(F.col("captured_at"), HOUR) * micros(HOUR))
 
     def merge(captures: DataFrame) -> None:
-        pages = parse_pages(captures, counted_cards(SITES))
-        hours.merge(pages.select("capture_id", "site", hour_start.alias("hour_start"), "reason", is_late().alias("late")))
+        pages = parse_pages(captures, counted_cards(SITES)).withColumns({"hour_start": hour_start, "late": is_late()})
+        hours.merge(pages.select("capture_id", "site", "hour_start", "reason", "late"))
 
     consume(spark, data_dir, "captures", feed, hours.path, merge)
     return hours.read()
@@ -132,7 +132,7 @@ def stream_menu_pairing(
     """
     table = DerivedTable(spark, f"{output_folder(spark, out_dir)}/menu_pairs", _TRY, partial(menu_pairs, within=within))
     is_page = (F.col("kind") == RESULTS) & is_fetched() & F.col("search_term").isNotNull()
-    wanted = of_sites([site for site in SITES if site.menu]) & (is_page | (F.col("kind") == OPTIONS))
+    wanted = of_sites(retailers_with("menu")) & (is_page | (F.col("kind") == OPTIONS))
 
     def merge(captures: DataFrame) -> None:
         table.merge(captures.where(wanted).select(*_TRY, "kind", "capture_id", "captured_at", "delivered_at"))

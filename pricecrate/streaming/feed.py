@@ -34,7 +34,9 @@ class Feed:
     deliveries: int = 3
 
 
-def follow(spark: SparkSession, table: str, feed: Feed, progress: str, merge: Callable[[DataFrame], object]) -> StreamingQuery:
+def follow(
+    spark: SparkSession, table: str, feed: Feed, progress: str, merge: Callable[[DataFrame], object]
+) -> StreamingQuery:
     """Start to ``merge`` each batch of landed files, continuing from the checkpoint in ``progress``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if feed.max_files:
@@ -58,7 +60,8 @@ def consume(
     delivery = _delivery_number(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)
     for number in range(feed.deliveries):
         if not landing.has(f"{number}/_SUCCESS"):
-            read_spread(spark, data_dir, table).where(delivery == number).write.parquet(f"{landing.path}/{number}", "append")
+            arriving = read_spread(spark, data_dir, table).where(delivery == number)
+            arriving.write.parquet(f"{landing.path}/{number}", "append")
         follow(spark, table, Feed(landing.path, max_files=feed.max_files), progress, merge).awaitTermination()
 
 

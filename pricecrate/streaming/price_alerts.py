@@ -27,7 +27,8 @@ def record_lows(observed: DataFrame) -> DataFrame:
     day = Window.partitionBy(*PRODUCT, "day").rowsBetween(Window.unboundedPreceding, -1)
     seen, week = F.col("scraped_at"), time_slot(F.col("scraped_at"), WEEK)
     beats_earlier, beats_later = (
-        F.coalesce(F.col("price") < F.min("price").over(day.orderBy(order)), F.lit(True)) for order in (seen, seen.desc())
+        F.coalesce(F.col("price") < F.min("price").over(day.orderBy(order)), F.lit(True))
+        for order in (seen, seen.desc())
     )
     return (
         observed.withColumn("day", time_slot(seen, DAY))

@@ -24,9 +24,43 @@ PAGE_TEXTS = [
     "x<!-- </div> --><script>'</span>'</script>y",
     None,
 ]
-TITLES = ["Onion", "Red Onion", "RED  onion", "Fresh Red Onion", "Fresh Big Red Onion", "Big Red Onion Loose", "प्याज़ लाल", "12"]
-PACKS = ["1 kg", "500 gm", "2 x 250 g", "1 pc (400-600 g)", "1 bunch", "0.0004 kg", "1001 KG", "3x1.5Kg", "5 grams", "N/A"]
-PRICES = ["₹40", "₹40", "36", "Rs. 1,240.5 - 1,300", "₹0.005", "0.004", "₹12.345", "9999999999.995", "121", "-44", "NR", "", None]
+TITLES = [
+    "Onion",
+    "Red Onion",
+    "RED  onion",
+    "Fresh Red Onion",
+    "Fresh Big Red Onion",
+    "Big Red Onion Loose",
+    "प्याज़ लाल",
+    "12",
+]
+PACKS = [
+    "1 kg",
+    "500 gm",
+    "2 x 250 g",
+    "1 pc (400-600 g)",
+    "1 bunch",
+    "0.0004 kg",
+    "1001 KG",
+    "3x1.5Kg",
+    "5 grams",
+    "N/A",
+]
+PRICES = [
+    "₹40",
+    "₹40",
+    "36",
+    "Rs. 1,240.5 - 1,300",
+    "₹0.005",
+    "0.004",
+    "₹12.345",
+    "9999999999.995",
+    "121",
+    "-44",
+    "NR",
+    "",
+    None,
+]
 OFFERS = ["10% OFF", "₹4OFF", "90 %", "No offer", "N/A", None]
 MENUS = ["500 g: ₹20, 1 kg: ₹40, 2 kg: ₹81", "a: b: 1 kg: 9,  broken, 1 pc: ₹5", "1 kg: , : ₹3", "N/A", "", None]
 TIERS = ["₹35/kg for 10 kg | ₹12/PC for 24 pcs", "Free crate | 1/2/kg for 3 for 4 | for 5/kg", "/ for x", "N/A", None]
@@ -44,7 +78,9 @@ def _page(random: Random, site: str) -> str:
 
     flag = random.random() < 0.7
     card = {
-        "Agmarknet": lambda: pages.section(*some(commodity, 4), title=random.choice(["Vegetables", "Vegetables", "Fruits"])),
+        "Agmarknet": lambda: pages.section(
+            *some(commodity, 4), title=random.choice(["Vegetables", "Vegetables", "Fruits"])
+        ),
         "BigBasket": lambda: pages.bigbasket_card(text(), text(), text(), text(), text(), some(text, 3)),
         "DMart": lambda: pages.dmart_card(text(), text(), text(), text(), menu=flag),
         "Hyperpure": lambda: pages.hyperpure_card(text(), text(), some(text, 2), tag=flag),
@@ -77,7 +113,9 @@ def _captures(random: Random) -> list[dict]:
         for site, build in (("BigBasket", pages.bigbasket_menu), ("DMart", pages.dmart_menu)):
             for term in random.choices(TERMS, k=50):
                 html = build(*(random.choices(PAGE_TEXTS, k=2) for _ in range(random.randint(0, 3))))
-                position = dict(zip(("card_pos", "pack_pos"), random.choices([0, 0, 0, 0, 1, None, -1], k=2), strict=True))
+                position = dict(
+                    zip(("card_pos", "pack_pos"), random.choices([0, 0, 0, 0, 1, None, -1], k=2), strict=True)
+                )
                 rows.append(menu(site, term, html, **position, **circumstances(run_id)))
         for area in random.choices(["Gurgaon 122001", "Pune<b hidden>122001</b>", "122<b>001</b>", None], k=run_id % 4):
             rows.append(capture("JioMart", None, pages.location(area), kind="location", **circumstances(run_id)))
@@ -92,26 +130,55 @@ def _archive(random: Random) -> list[dict]:
         day = pick([0, 1, 7, 8, 14, 30, 31, 90, 91, 182, 280, 287, 294, 366])
         moment = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day, microseconds=pick([0, 0, -1, 1]))
         for _ in range(random.randint(1, 40)):
-            site, pack, name = pick([*SITE_NAMES, *RETAILERS, "Corner Shop"]), pick(PACKS[: pick([2, 10])]), pick(TITLES)
+            site, name = pick([*SITE_NAMES, *RETAILERS, "Corner Shop"]), pick(TITLES)
+            pack = pick(PACKS[: pick([2, 10])])
             title = pick([f"{name} {pack}"] * 8 + [f"{NO_BREAK}{name}\t\x1f{pack}\r\n", "N/A", "", None])
             own = {
-                "Agmarknet": [pick(["Onion", " ONION", "Red Onion", ""]), pick(["Red", "N/A"]), "2,400.00", pick(PRICES), pick(PRICES)],
+                "Agmarknet": [
+                    pick(["Onion", " ONION", "Red Onion", ""]),
+                    pick(["Red", "N/A"]),
+                    "2,400.00",
+                    pick(PRICES),
+                    pick(PRICES),
+                ],
                 "BigBasket": [name, pick(PRICES), pick(PRICES), pick(OFFERS), pick([pack, pack, None]), pick(MENUS)],
                 "DMart": [title, pick(PRICES), pick(PRICES), pick(OFFERS), pick(MENUS)],
                 "Hyperpure": [title, pick(PRICES), "=A1 <&> \x00", pick(TIERS)],
                 "JioMart": [title, pick(OFFERS), pick(PRICES), pick(PRICES)],
             }.get(site, [])
-            rows.append(archived(site, pick(["Onion", "Onion", "Red Onion", *TERMS]), *own, run_id=run_id, scraped_at=moment))
+            rows.append(
+                archived(site, pick(["Onion", "Onion", "Red Onion", *TERMS]), *own, run_id=run_id, scraped_at=moment)
+            )
     return rows
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
-    listed = workbook(["Notes", "Vegetables", "Vegetables"], ["x", "Onion", "Leek"], [], ["y"], [None, 42], [None, "Onion"], ["", "N/A"])
-    files = [listed, listed, workbook(["Vegetables"]), workbook(["vegetables"], ["Onion"]), workbook([], ["Vegetables"])]
+    listed = workbook(
+        ["Notes", "Vegetables", "Vegetables"],
+        ["x", "Onion", "Leek"],
+        [],
+        ["y"],
+        [None, 42],
+        [None, "Onion"],
+        ["", "N/A"],
+    )
+    files = [
+        listed,
+        listed,
+        workbook(["Vegetables"]),
+        workbook(["vegetables"], ["Onion"]),
+        workbook([], ["Vegetables"]),
+    ]
     files += [listed[:200], b"Vegetables\nOnion", b"", None]
-    saved = [workbook(HEADERS, *([f"{row} {at}" for at in range(26)] for row in "ab")), workbook(["Source"]), *files[4:]]
-    saved.append(workbook(["Extra", "Source", "DMart_Price", "Source"], ["only"], [], [None, " DMart", 38.5, "no"], ["", ""]))
+    saved = [
+        workbook(HEADERS, *([f"{row} {at}" for at in range(26)] for row in "ab")),
+        workbook(["Source"]),
+        *files[4:],
+    ]
+    saved.append(
+        workbook(["Extra", "Source", "DMart_Price", "Source"], ["only"], [], [None, " DMart", 38.5, "no"], ["", ""])
+    )
     return {
         "captures": _captures(random),
         "scrape_runs": [
@@ -122,19 +189,32 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             run(5, []),
             run(6, ["DMart", "Agmarknet"], stopped_at=at(seconds=1)),
         ],
-        "run_terms": [row for run_id in (1, 2, 3, -4, 6, 99) for row in terms(*random.choices(TERMS, k=12), run_id=run_id)],
+        "run_terms": [
+            row for run_id in (1, 2, 3, -4, 6, 99) for row in terms(*random.choices(TERMS, k=12), run_id=run_id)
+        ],
         "term_workbooks": [
-            upload(number - 1, xlsx, [SITE_NAMES, ["DMart", "DMart", "x"], ["Agmarknet"], []][number % 4], uploaded_at=at(days=-number))
+            upload(
+                number - 1,
+                xlsx,
+                [SITE_NAMES, ["DMart", "DMart", "x"], ["Agmarknet"], []][number % 4],
+                uploaded_at=at(days=-number),
+            )
             for number, xlsx in enumerate([*files, listed, listed, listed])
         ],
         "saved_workbooks": [
-            {"file_id": number, "file_name": "DMart_data.xlsx", "saved_at": at(), "xlsx": xlsx} for number, xlsx in enumerate(saved)
+            {"file_id": number, "file_name": "DMart_data.xlsx", "saved_at": at(), "xlsx": xlsx}
+            for number, xlsx in enumerate(saved)
         ],
         "master_archive": _archive(random),
         "pages": [
             {"page_id": number, "html": html}
             for number, html in enumerate(
-                [None, "", "<UL><LI><A HREF='/?a=1&amp;b'>x</A> <a>y</a><li>z<ol><li><a>in</ol>out</ul>after", "<!-- <li> -->"]
+                [
+                    None,
+                    "",
+                    "<UL><LI><A HREF='/?a=1&amp;b'>x</A> <a>y</a><li>z<ol><li><a>in</ol>out</ul>after",
+                    "<!-- <li> -->",
+                ]
             )
         ],
     }

@@ -41,20 +41,31 @@ def grouped(items, key):
 def commodity_rows(root, title=None):
     found = []
     for row in root.all("tr"):
-        sections = [node.attributes["title"] for node in row.ancestors() if node.tag == "table" and "title" in node.attributes]
-        toggles = [node for cell in row.children if cell.tag == "td" for node in cell.children if node.matches("input", type="image")]
+        sections = [
+            node.attributes["title"] for node in row.ancestors() if node.tag == "table" and "title" in node.attributes
+        ]
+        toggles = [
+            node
+            for cell in row.children
+            if cell.tag == "td"
+            for node in cell.children
+            if node.matches("input", type="image")
+        ]
         if toggles and sections and title in (None, *sections):
             siblings = [node for node in row.parent.children if node.tag == "tr"]
             following = siblings[siblings.index(row) + 1 :]
             table = following[0].first("table") if following else None
             name = shown(row.all("td")[1]) if len(row.all("td")) > 1 else None
-            found.append({"section": sections[0], "name": name, "cells": table and [shown(td) for td in table.all("td")]})
+            found.append(
+                {"section": sections[0], "name": name, "cells": table and [shown(td) for td in table.all("td")]}
+            )
     return found
 
 
 def _bigbasket_card(card):
     brand, name = shown(card.first("span", markup.BB_BRAND)), shown(card.first("h3", "block"))
-    original_price, discount = shown(card.first("span", markup.BB_ORIGINAL)), shown(card.first("span", markup.BB_DISCOUNT))
+    original_price = shown(card.first("span", markup.BB_ORIGINAL))
+    discount = shown(card.first("span", markup.BB_DISCOUNT))
     return {
         "brand": brand,
         "name": name,
@@ -164,13 +175,18 @@ class Capture(SimpleNamespace):
 
         if self.site == "BigBasket":
             nodes = [
-                node for node in self.root.all("div", markup.BB_ITEM) if any(inside(li, "ul", role="listbox") for li in inside(node, "li"))
+                node
+                for node in self.root.all("div", markup.BB_ITEM)
+                if any(inside(li, "ul", role="listbox") for li in inside(node, "li"))
+            ]
+            pairs = [
+                (shown(node.first("div", "w-3/4")), shown(node.first("span", markup.BB_ITEM_PRICE))) for node in nodes
             ]
-            pairs = [(shown(node.first("div", "w-3/4")), shown(node.first("span", markup.BB_ITEM_PRICE))) for node in nodes]
             return [(*pair, all(None not in other for other in pairs)) for pair in pairs]
         nodes = [node for node in self.root.all("li") if inside(node, "ul", markup.DM_MENU)]
         pairs = [
-            (shown(node.first("span", style=markup.DM_ITEM_LABEL)), shown(node.first("span", markup.DM_ITEM_PRICE))) for node in nodes
+            (shown(node.first("span", style=markup.DM_ITEM_LABEL)), shown(node.first("span", markup.DM_ITEM_PRICE)))
+            for node in nodes
         ]
         return [(*pair, all(None not in other for other in pairs[: at + 1])) for at, pair in enumerate(pairs)]
 
@@ -182,7 +198,11 @@ class Collection:
         in_order = sorted(captures, key=lambda capture: (capture.attempt, capture.capture_id))
         self.tries = grouped(
             (capture for capture in in_order if capture.allowed),
-            lambda capture: (capture.run_id, capture.site, None if capture.site == "Agmarknet" else capture.search_term),
+            lambda capture: (
+                capture.run_id,
+                capture.site,
+                None if capture.site == "Agmarknet" else capture.search_term,
+            ),
         )
         self._menus = grouped(
             (capture for capture in in_order if capture.kind == "options" and capture.fetched),
@@ -197,7 +217,9 @@ class Collection:
         return ", ".join(f"{label}: {price}" for label, price, used in menus[0].items if used) if menus else ""
 
     def _market(self, run_id):
-        rows = [(at, row) for page in self.tries.get((run_id, "Agmarknet", None), []) for at, row in enumerate(page.cards)]
+        rows = [
+            (at, row) for page in self.tries.get((run_id, "Agmarknet", None), []) for at, row in enumerate(page.cards)
+        ]
         kept = {}
         for _, row in sorted(rows, key=lambda pair: pair[0]):
             if row["name"] is not None and row["cells"]:
@@ -216,7 +238,10 @@ class Collection:
                     menu = self._menu(page, at, item) if card["packs"] else ""
                     yield at, item, [title, price, otherwise(list_price), otherwise(offer), pack, menu or "N/A"]
             elif page.site == "DMart":
-                yield 0, 0, [*map(otherwise, (title, list_price, price, offer)), self._menu(page, 0, 0) * card["has_menu"]]
+                yield 0, 0, [
+                    *map(otherwise, (title, list_price, price, offer)),
+                    self._menu(page, 0, 0) * card["has_menu"],
+                ]
             elif page.site == "Hyperpure":
                 yield at, 0, [title, price, title.partition(",")[0], card["bulk"]]
             else:
@@ -239,7 +264,12 @@ class Collection:
 
 
 def requests_for(selected, terms):
-    return [(site, *term) for site in SITE_NAMES if site in selected for term in (terms if site in RETAILERS else [(-1, None)])]
+    return [
+        (site, *term)
+        for site in SITE_NAMES
+        if site in selected
+        for term in (terms if site in RETAILERS else [(-1, None)])
+    ]
 
 
 class Data:
@@ -270,7 +300,9 @@ class Data:
         terms = grouped(self.table("run_terms"), lambda row: row.run_id)
         runs = self.table("scrape_runs")
         for run in runs:
-            run.terms = sorted((row.term_pos, row.search_term) for row in terms[run.run_id] if row.search_term is not None)
+            run.terms = sorted(
+                (row.term_pos, row.search_term) for row in terms[run.run_id] if row.search_term is not None
+            )
             run.requests = requests_for(run.selected_sites, run.terms)
         return runs
 
@@ -293,5 +325,7 @@ class Data:
             checks = (("missing", upload.xlsx is None), ("unreadable", sheet is None), ("no_column", not columns))
             upload.status = next((status for status, applies in checks if applies), "ok")
             rows = sorted(sheet.items()) if columns else []
-            upload.terms = [(number - 2, cells[columns[0]]) for number, cells in rows if number > 1 and columns[0] in cells]
+            upload.terms = [
+                (number - 2, cells[columns[0]]) for number, cells in rows if number > 1 and columns[0] in cells
+            ]
         return uploads

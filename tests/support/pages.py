@@ -48,7 +48,10 @@ def bigbasket_card(brand="Farmly", name="Onion", price="₹40", original="₹50"
 
 
 def bigbasket_menu(*items):
-    options = (element("div", BB_ITEM, element("div", "w-3/4", label), element("span", BB_ITEM_PRICE, price)) for label, price in items)
+    options = (
+        element("div", BB_ITEM, element("div", "w-3/4", label), element("span", BB_ITEM_PRICE, price))
+        for label, price in items
+    )
     return element("ul", "listbox", *(f"<li>{option}</li>" for option in options), attribute="role")
 
 
@@ -66,7 +69,8 @@ def dmart_card(title=" Onion : 1 kg ", mrp="50", price="38", offer="<b>₹12</b>
 
 def dmart_menu(*items):
     options = (
-        element("span", DM_ITEM_LABEL, label, attribute="style") + element("span", DM_ITEM_PRICE, price) for label, price in items
+        element("span", DM_ITEM_LABEL, label, attribute="style") + element("span", DM_ITEM_PRICE, price)
+        for label, price in items
     )
     return element("ul", DM_MENU, *(f"<li>{option}" for option in options))
 
@@ -100,7 +104,8 @@ def location(text):
 def commodity(name, cells=None):
     row = '<tr><td><input type="image"></td>' + ("" if name is None else f"<td>{name}</td>") + "</tr>"
     details = "".join(f"<td>{cell}</td>" for cell in cells or ())
-    return row if cells is None else f"{row}<tr><td><table><tr><th>Variety</th></tr><tr>{details}</tr></table></td></tr>"
+    table = f"<table><tr><th>Variety</th></tr><tr>{details}</tr></table>"
+    return row if cells is None else f"{row}<tr><td>{table}</td></tr>"
 
 
 def section(*commodities, title="Vegetables"):

@@ -17,10 +17,14 @@ def workbook_from_markup(sheet_data: str, shared: str = "") -> bytes:
     """A workbook whose first tab is stored as its second sheet, behind a decoy."""
 
     def relations(*targets):
-        listed = (f'<Relationship Id="r{at}" Type="{OFFICE}/{kind}" Target="{path}"/>' for at, (kind, path) in enumerate(targets))
+        listed = (
+            f'<Relationship Id="r{at}" Type="{OFFICE}/{kind}" Target="{path}"/>'
+            for at, (kind, path) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(listed)}</Relationships>'
 
-    decoy = '<row r="1"><c r="A1" t="inlineStr"><is><t>Vegetables</t></is></c></row><row r="2"><c r="A2"><v>9</v></c></row>'
+    decoy = '<row r="1"><c r="A1" t="inlineStr"><is><t>Vegetables</t></is></c></row>'
+    decoy += '<row r="2"><c r="A2"><v>9</v></c></row>'
     parts = {
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": relations(
@@ -50,7 +54,8 @@ def workbook(*rows) -> bytes:
         return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
 
     def row(number, values):
-        return f'<row r="{number}">{"".join(cell(f"{LETTERS[at]}{number}", each) for at, each in enumerate(values))}</row>'
+        cells = "".join(cell(f"{LETTERS[at]}{number}", each) for at, each in enumerate(values))
+        return f'<row r="{number}">{cells}</row>'
 
     return workbook_from_markup("".join(row(number, values) for number, values in enumerate(rows, 1) if values))
 

@@ -47,11 +47,21 @@ def upload(workbook_id, xlsx, sites=SITE_NAMES, run_id=1, uploaded_at=START):
 
 def archived(site, term, *own, run_id=1, scraped_at=START):
     cells = master_cells(site, term, [*own, *[""] * 6])
-    return {"run_id": run_id, "row_pos": next(_serial), "scraped_at": scraped_at, **dict(zip(ARCHIVE_TEXTS, cells, strict=True))}
+    return {
+        "run_id": run_id,
+        "row_pos": next(_serial),
+        "scraped_at": scraped_at,
+        **dict(zip(ARCHIVE_TEXTS, cells, strict=True)),
+    }
 
 
 def listing(title, price, site="Hyperpure", term="Onion", **place):
-    own = {"BigBasket": (title, price), "DMart": (title, "", price), "Hyperpure": (title, price), "JioMart": (title, "", price)}
+    own = {
+        "BigBasket": (title, price),
+        "DMart": (title, "", price),
+        "Hyperpure": (title, price),
+        "JioMart": (title, "", price),
+    }
     return archived(site, term, *own[site], **place)
 
 

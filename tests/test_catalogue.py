@@ -26,7 +26,9 @@ def test_term_groups(spark, data):
     for row in listings(data):
         items[row["term"]].add((row["site"], row["title"]))
         counts[row["term"]] += 1
-    links = [(a, b) for a, b in combinations(items, 2) if len(items[a] & items[b]) >= max(3, len(items[a] | items[b]) / 2)]
+    links = [
+        (a, b) for a, b in combinations(items, 2) if len(items[a] & items[b]) >= max(3, len(items[a] | items[b]) / 2)
+    ]
     expected = [
         (term, min(group, key=lambda each: (-counts[each], each)), len(group))
         for group in groups_of(items, links)

@@ -28,10 +28,20 @@ def test_every_job_has_help(capsys):
 def test_options_get_the_types_of_the_parameters():
     assert parse("cross_site_matches --data in --threshold 2/3").threshold == Fraction(2, 3)
     assert parse("stream_collector_sessions --data in --gap 90").gap == timedelta(seconds=90)
-    assert parse("price_workbook_files --data in --workbooks a.xlsx --run-id 3 --selected-sites DMart").selected_sites == ["DMart"]
+    options = parse("price_workbook_files --data in --workbooks a.xlsx --run-id 3 --selected-sites DMart")
+    assert (options.run_id, options.selected_sites) == (3, ["DMart"])
 
 
 def test_a_job_without_output_of_its_own_is_stored_under_its_name(spark, tmp_path):
-    data = write_data(tmp_path, captures=[capture("JioMart", "Onion", pages.jiomart_card().replace(pages.JM_CARD, "tile"))])
+    data = write_data(
+        tmp_path, captures=[capture("JioMart", "Onion", pages.jiomart_card().replace(pages.JM_CARD, "tile"))]
+    )
     run(spark, parse(f"product_cards --data {data.folder} --out {tmp_path} --renamed {pages.JM_CARD}=tile"))
     assert_rows(Table(spark, tmp_path / "product_cards").read().select("title"), [("Onion 1 kg",)])
+
+
+def test_compaction_lists_the_folders_that_can_go(spark, tmp_path):
+    table = Table(spark, tmp_path / "log").append(spark.range(2)).append(spark.range(1))
+    unused = run(spark, parse(f"compact_table --data {tmp_path} --table log"))
+    assert_rows(unused, [(f"{table.path}/rows/batch={number}",) for number in (1, 2)])
+    assert_rows(table.read(), [(0,), (0,), (1,)])

@@ -72,7 +72,20 @@ def test_selector_conditions():
     assert texts(html, Selector("b", inside=Selector("li", inside=Selector(attribute="role", value="menu")))) == ["1"]
 
 
-FRAGMENTS = ["<div class=card>", "<b hidden>", "<b>", "</b>", "</div>", "<br>", "<ul>", "<li>", "</ul>", "a ", "&amp;", "<!-- <b> -->"]
+FRAGMENTS = [
+    "<div class=card>",
+    "<b hidden>",
+    "<b>",
+    "</b>",
+    "</div>",
+    "<br>",
+    "<ul>",
+    "<li>",
+    "</ul>",
+    "a ",
+    "&amp;",
+    "<!-- <b> -->",
+]
 
 
 @settings(max_examples=300, deadline=None)
@@ -84,13 +97,17 @@ def test_texts_equal_those_of_a_plain_tree(html):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, *"<>/='\"&#;!-", "<script", "</style"]) | st.text(max_size=3)).map("".join))
+@given(
+    st.lists(st.sampled_from([*FRAGMENTS, *"<>/='\"&#;!-", "<script", "</style"]) | st.text(max_size=3)).map("".join)
+)
 def test_no_text_raises(html):
     texts(html)
     texts(html, mode="shown")
 
 
-@pytest.mark.parametrize("piece", ["<div class=card>", "<b></i>", "<b hidden>", "<b><li></li>", "<a x='", "<!--", "<script>", "<"])
+@pytest.mark.parametrize(
+    "piece", ["<div class=card>", "<b></i>", "<b hidden>", "<b><li></li>", "<a x='", "<!--", "<script>", "<"]
+)
 def test_hostile_pages_take_no_quadratic_time(piece):
     started = time.process_time()
     texts(piece * 50_000 + "<u>", Selector("u"), "shown")
@@ -99,7 +116,9 @@ def test_hostile_pages_take_no_quadratic_time(piece):
 
 def test_bytes_that_are_no_utf8_do_not_fail_the_job(spark):
     damaged = spark.createDataFrame([(b"<i class=card>a\xff</i>",)], "html binary").select(F.col("html").cast("string"))
-    assert_rows(extract_records(damaged, RecordSpec(CARD, {"text": Field()})), [(0, False, "a\N{REPLACEMENT CHARACTER}")])
+    assert_rows(
+        extract_records(damaged, RecordSpec(CARD, {"text": Field()})), [(0, False, "a\N{REPLACEMENT CHARACTER}")]
+    )
 
 
 def test_layouts_must_agree_on_field_types(spark):
@@ -125,7 +144,9 @@ def test_a_new_site_is_only_data(spark, tmp_path):
         scrape_runs=[run(sites=["Corner", "JioMart"])],
         run_terms=terms("Leek"),
     )
-    master = master_prices(spark, data.folder, sites=[corner, replace(JIOMART.renamed({pages.JM_CARD: "tile"}), card_limit=2)])
+    master = master_prices(
+        spark, data.folder, sites=[corner, replace(JIOMART.renamed({pages.JM_CARD: "tile"}), card_limit=2)]
+    )
     assert_rows(
         master.select("source", "corner_title", "corner_price", "jiomart_price", "dmart_price"),
         [("Corner", "Leek", "ask", "", ""), *[("JioMart", "", "", "₹36.00", "")] * 2],
@@ -156,7 +177,14 @@ def test_stylesheets_and_blocks_shape_the_rendered_text(spark, tmp_path):
         for number, (css, name, _) in enumerate(STYLED_NAMES)
     ]
     table = pages.section(pages.commodity("Leek", ["Red<s>?</s>"]))
-    captures.append(capture("Agmarknet", None, f"{table}<style>s{{display:none}}</style><!--<style>td{{display:none}}-->", capture_id="m"))
+    captures.append(
+        capture(
+            "Agmarknet",
+            None,
+            f"{table}<style>s{{display:none}}</style><!--<style>td{{display:none}}-->",
+            capture_id="m",
+        )
+    )
     rendered = stylesheet_rendered_text(spark, write_data(tmp_path, captures=captures * 2).folder)
     assert_rows(
         rendered.where(F.col("field").isin("name", "cells")).select("capture_id", "rendered_text"),

@@ -21,7 +21,9 @@ def check(spark, configure, request):
 
     def check_pairs(function, pairs, kind="string"):
         inputs = spark.createDataFrame([(at, value) for at, (value, _) in enumerate(pairs)], f"at int, value {kind}")
-        assert_rows(inputs.select("at", function(F.col("value"))), [(at, result) for at, (_, result) in enumerate(pairs)])
+        assert_rows(
+            inputs.select("at", function(F.col("value"))), [(at, result) for at, (_, result) in enumerate(pairs)]
+        )
 
     return check_pairs
 
@@ -43,9 +45,18 @@ def test_amounts(check):
 
 
 def test_weights(check):
-    cases = {"2 x 250 g": 500, "1 pc (400-600 g)": 600, "3X1.5Kg": 4500, "500gm, 1 kg": 500, "0.5 g": 1, "1000 kg": 10**6}
+    cases = {
+        "2 x 250 g": 500,
+        "1 pc (400-600 g)": 600,
+        "3X1.5Kg": 4500,
+        "500gm, 1 kg": 500,
+        "0.5 g": 1,
+        "1000 kg": 10**6,
+    }
     cases |= {"1.5 x 200 g": 1000, "2  x 5 g": 5, "2 x 3 x 4 g": 12, "5 grams or 7 g.": 7, "1,500 g": 500}
-    cases |= dict.fromkeys(["1 bunch", "0.4 g", "0 x 5 kg", "1000.001 kg", "5  kg", "9" * 40 + " g", "9" * 40 + "x1g", None])
+    cases |= dict.fromkeys(
+        ["1 bunch", "0.4 g", "0 x 5 kg", "1000.001 kg", "5  kg", "9" * 40 + " g", "9" * 40 + "x1g", None]
+    )
     check(lambda text: reduce(lambda value, step: step(value), WEIGHING_STEPS, text), list(cases.items()))
 
 
@@ -55,7 +66,10 @@ def test_price_per_kilogram_rounds_half_up(check):
 
 
 def test_product_words(check):
-    check(product_words, [("RED onion-Red 2 x 250g", ["onion", "red"]), ("प्याज़ (Jalapeño)", ["jalapeño", "प्याज़"]), ("1 kg", [])])
+    check(
+        product_words,
+        [("RED onion-Red 2 x 250g", ["onion", "red"]), ("प्याज़ (Jalapeño)", ["jalapeño", "प्याज़"]), ("1 kg", [])],
+    )
 
 
 def test_chunks(check):
@@ -72,5 +86,8 @@ def test_calendar_is_utc_in_any_session(check):
         ],
         "timestamp",
     )
-    spans = [(sunday_night + timedelta(microseconds=n), Decimal(text)) for n, text in ((5000, "0.01"), (4999, "0"), (-5000, "-0.01"))]
+    spans = [
+        (sunday_night + timedelta(microseconds=n), Decimal(text))
+        for n, text in ((5000, "0.01"), (4999, "0"), (-5000, "-0.01"))
+    ]
     check(lambda time: seconds_between(F.lit(sunday_night), time), spans, "timestamp")

@@ -11,8 +11,9 @@ from pricecrate.jobs.quarantine import HYPERPURE_REDESIGN
 from pricecrate.learning.forecast import forecast_market_prices, forecast_weeks
 from pricecrate.learning.imputation import estimate_missing_prices
 from pricecrate.learning.seasons import cluster_price_seasons
-from pricecrate.learning.selectors import suggest_selector_repairs
+from pricecrate.learning.selectors import suggest_selector_repairs, trial_selector_repairs
 from pricecrate.learning.titles import (
+    classify_listings,
     classify_titles,
     learn_title_commodity,
     learn_title_relevance,
@@ -35,7 +36,9 @@ def stored_row(spark, path):
 
 
 def later_labels(data, column):
-    return [(label.label_id, getattr(label, column)) for label in data.table("title_labels") if label.labeled_at >= OCTOBER]
+    return [
+        (label.label_id, getattr(label, column)) for label in data.table("title_labels") if label.labeled_at >= OCTOBER
+    ]
 
 
 def test_relevance_on_later_labels(spark, sample, tmp_path):
@@ -47,8 +50,14 @@ def test_relevance_on_later_labels(spark, sample, tmp_path):
     assert auc >= 0.9
     assert stored_row(spark, tmp_path / "relevance_quality")["auc"] == pytest.approx(auc, abs=0.005)
 
-    titles = [("DMart", "Onion", "Zzz Onion 1 kg"), ("DMart", "Onion", "Zzz Onion Pickle"), ("DMart", "Onion", "Zzz Kale")]
-    new = score_relevance(load_model(spark, tmp_path / "relevance_model"), spark.createDataFrame(titles, ["site", "search_term", "title"]))
+    titles = [
+        ("DMart", "Onion", "Zzz Onion 1 kg"),
+        ("DMart", "Onion", "Zzz Onion Pickle"),
+        ("DMart", "Onion", "Zzz Kale"),
+    ]
+    new = score_relevance(
+        load_model(spark, tmp_path / "relevance_model"), spark.createDataFrame(titles, ["site", "search_term", "title"])
+    )
     assert_rows(new.where(F.col("score") >= 0.5).select("title"), [("Zzz Onion 1 kg",)])
 
 
@@ -64,8 +73,26 @@ def test_commodity_on_later_labels(spark, sample, tmp_path):
     assert (predicted["ZZZ ONION"], predicted["Onion Pickle"]) == ("Onion", "other") and predicted["123"] is not None
 
 
+def test_the_archive_is_classified(spark, sample):
+    classified = classify_listings(spark, sample.folder)
+    listed = sample.sql(f"SELECT site, term, title, count(*) FROM ({statement('price_listings')}) GROUP BY ALL")
+    assert_rows(classified.drop("relevance", "commodity"), listed.to_pylist())
+
+    onions = [row for row in records(classified) if row["term"] == "onion"]
+    for word, commodity, is_relevant in (("Onion, ", "Onion", True), ("Onion Slicer", "other", False)):
+        verdicts = {(row["commodity"], row["relevance"] >= 0.5) for row in onions if word in row["title"]}
+        assert verdicts == {(commodity, is_relevant)}
+
+
 def test_later_labels_teach_nothing(spark, tmp_path):
-    label = {"site": "DMart", "search_term": "", "title": "Onion", "relevant": True, "commodity": "Onion", "labeled_at": OCTOBER}
+    label = {
+        "site": "DMart",
+        "search_term": "",
+        "title": "Onion",
+        "relevant": True,
+        "commodity": "Onion",
+        "labeled_at": OCTOBER,
+    }
     data = write_data(tmp_path, title_labels=[label | {"label_id": number} for number in range(2)])
     assert_rows(learn_title_relevance(spark, data.folder), [(number, True, 0.5, True) for number in range(2)])
     assert_rows(learn_title_commodity(spark, data.folder), [(number, "Onion", None) for number in range(2)])
@@ -77,7 +104,9 @@ def test_forecasts(spark, data, tmp_path):
         return quote["commodity"], day - timedelta(days=day.weekday())
 
     quotes = (quote for quote in data.sql(statement("market_quotes")).to_pylist() if quote["status"] == "ok")
-    prices = {key: fmean(quote["modal_price"] for quote in own) for key, own in grouped(quotes, commodity_and_week).items()}
+    prices = {
+        key: fmean(quote["modal_price"] for quote in own) for key, own in grouped(quotes, commodity_and_week).items()
+    }
     prices |= {(commodity, max(week for _, week in prices) + timedelta(weeks=1)): None for commodity, _ in prices}
     expected, last_known = [], {}
     for (commodity, week), price in sorted(prices.items()):
@@ -92,14 +121,17 @@ def test_forecasts(spark, data, tmp_path):
     if len(tested) >= 100:
         naive, learned = (abs(tested[:, 1:] - tested[:, :1]) / tested[:, :1]).mean(axis=0)
         assert learned <= 1.05 * naive
-        assert list(stored_row(spark, tmp_path / "forecast_quality").values()) == pytest.approx([len(tested), learned, naive])
+        quality = stored_row(spark, tmp_path / "forecast_quality")
+        assert list(quality.values()) == pytest.approx([len(tested), learned, naive])
 
 
 def test_a_forecast_sees_nothing_from_its_own_week_on(spark):
     def forecasts(later_price):
         prices = [100, 104, 109, 113, 118, later_price, later_price]
         quotes = [(name, at(weeks=week), price) for name in ("leek", "kale") for week, price in enumerate(prices)]
-        weeks = forecast_weeks(spark.createDataFrame(quotes, "commodity string, scraped_at timestamp, modal_price long"))
+        weeks = forecast_weeks(
+            spark.createDataFrame(quotes, "commodity string, scraped_at timestamp, modal_price long")
+        )
         return weeks.where(F.col("week_start") == at(weeks=5).date()).select("commodity", "forecast")
 
     assert all(forecast > 118 for _, forecast in rows(forecasts(50)))
@@ -113,7 +145,10 @@ def test_price_estimates(spark, data, tmp_path):
     assert_rows(estimates.drop("estimate"), [[row[name] for name in estimates.columns[:-1]] for row in parts[False]])
     assert all(0 < row[-1] < np.inf for row in rows(estimates))
     if len(parts[True]) >= 5000:
-        usual = {site: float(median(row["price"] for row in own)) for site, own in grouped(parts[True], lambda row: row["site"]).items()}
+        usual = {
+            site: float(median(row["price"] for row in own))
+            for site, own in grouped(parts[True], lambda row: row["site"]).items()
+        }
         tested = [(float(price), estimate, usual[site]) for _, _, site, _, price, estimate in rows(estimates) if price]
         learned, naive = (median(abs(row[guess] - row[0]) / row[0] for row in tested) for guess in (1, 2))
         assert learned <= naive / 4
@@ -133,7 +168,9 @@ def test_seasonal_clusters(spark, data, tmp_path):
     for product, own in grouped(priced, lambda row: (row["site"], row["title"], row["pack"])).items():
         quarters = grouped(own, lambda row: (row["scraped_at"].month - 1) // 3)
         if len(quarters) == 4:
-            expected.append((*product, *(float(median(row["price"] for row in quarters[number])) for number in range(4))))
+            expected.append(
+                (*product, *(float(median(row["price"] for row in quarters[number])) for number in range(4)))
+            )
     clustered = cluster_price_seasons(spark, data.folder, tmp_path)
     assert_rows(clustered.drop("cluster"), expected)
 
@@ -154,7 +191,9 @@ def test_seasonal_clusters(spark, data, tmp_path):
 
 
 def test_the_renamed_classes_of_the_sample_are_found(spark, sample):
-    assert_rows(suggest_selector_repairs(spark, sample.folder).select("old_class", "new_class"), HYPERPURE_REDESIGN.items())
+    assert_rows(
+        suggest_selector_repairs(spark, sample.folder).select("old_class", "new_class"), HYPERPURE_REDESIGN.items()
+    )
 
 
 def test_successors_with_unrelated_names_are_found_by_their_content(spark, tmp_path):
@@ -164,6 +203,17 @@ def test_successors_with_unrelated_names_are_found_by_their_content(spark, tmp_p
         before, after = (pages.jiomart_card(f"{term} 1 kg", price=price) for price in ("₹36.00", "₹41.50"))
         for old, new in renamed.items():
             after = after.replace(old, new)
-        captures += [capture("JioMart", term, before), capture("JioMart", term, f'<p class="sale">Sale</p>{after}', captured_at=at(days=9))]
-    repairs = suggest_selector_repairs(spark, write_data(tmp_path, captures=captures).folder)
-    assert_rows(repairs.select("old_class", "new_class"), renamed.items())
+        captures += [
+            capture("JioMart", term, before),
+            capture("JioMart", term, f'<p class="sale">Sale</p>{after}', captured_at=at(days=9)),
+        ]
+    data = write_data(tmp_path, captures=captures + captures[:3])
+    assert_rows(suggest_selector_repairs(spark, data.folder).select("old_class", "new_class"), renamed.items())
+    days = {0: (3, 0, 3, 0), 3: (1, 0, 0, 0), 9: (3, 3, 0, 3)}
+    expected = [("JioMart", at(days=day).date(), *counts) for day, counts in days.items()]
+    assert_rows(trial_selector_repairs(spark, data.folder), expected)
+
+
+def test_nothing_is_repaired_without_a_redesign(spark, tmp_path):
+    data = write_data(tmp_path, captures=[capture("JioMart", "Leek", pages.jiomart_card())])
+    assert_rows(trial_selector_repairs(spark, data.folder), [])

@@ -15,7 +15,7 @@ from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import as_of, lookup, skip_other_runs
 from pricecrate.operators.medians import banded_median, exact_median
 from pricecrate.operators.ordered import first_per_key, number_by_range, number_rows, with_previous
-from pricecrate.operators.similarity import similar_arrays, similar_sets
+from pricecrate.operators.similarity import SimilarSets
 from tests.support.compare import assert_rows, rows
 from tests.support.graphs import groups_of
 from tests.support.model import grouped
@@ -51,7 +51,10 @@ def test_medians(series):
     expected = [(key, float(median(row[2] for row in own)), len(own)) for key, own in by_key.items()]
     assert_rows(exact_median(frame, ["key"], "value"), expected)
     for width in (1, 7):
-        assert_rows(banded_median(frame.groupBy("key", "value").count(), ["key"], "value", F.floor(F.col("value") / width)), expected)
+        assert_rows(
+            banded_median(frame.groupBy("key", "value").count(), ["key"], "value", F.floor(F.col("value") / width)),
+            expected,
+        )
 
 
 def test_as_of_join(spark):
@@ -61,7 +64,10 @@ def test_as_of_join(spark):
     within = timedelta(minutes=10)
 
     def latest(key, time):
-        return max(((when, n) for (its, when), n in events.items() if its == key and time - within <= when <= time), default=None)
+        return max(
+            ((when, n) for (its, when), n in events.items() if its == key and time - within <= when <= time),
+            default=None,
+        )
 
     joined = as_of(
         spark.createDataFrame(asked, "key string, time timestamp"),
@@ -87,24 +93,58 @@ def test_run_ids_are_broadcast_only_when_few(spark):
     assert_rows(skip_other_runs(captures, runs.limit(0)), [])
 
 
+def similar_pairs(sets, threshold):
+    pairs = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    return [(a, b, shared / united) for a, b, shared, united in pairs if shared and shared >= threshold * united]
+
+
+def as_arrays(spark, sets):
+    values = [(number, "abc"[number % 3], sorted(each)) for number, each in enumerate(sets)]
+    return spark.createDataFrame(values, "set_id int, side string, members array<int>")
+
+
+def as_members(spark, sets):
+    members = as_arrays(spark, sets).select("set_id", F.size("members"), F.explode("members"))
+    return members.toDF("set_id", "size", "member")
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 5), Fraction(3, 4)], ids=str)
 def test_similarity_joins_miss_no_pair(spark, threshold):
     random = Random(3)
-    sets = [{0, *random.sample(range(size + 5), size), *[100 + number] * (number % 3 == 0)} for number in range(150) for size in [random.choice([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 20])]]
-    expected = [
-        (a, b, len(x & y), len(x & y) / len(x | y))
-        for (a, x), (b, y) in combinations(enumerate(sets), 2)
-        if Fraction(len(x & y), len(x | y)) >= threshold
-    ]
-    arrays = spark.createDataFrame([(number, sorted(each)) for number, each in enumerate(sets)], "set_id int, members array<int>")
-    members = arrays.select("set_id", F.size("members").alias("size"), F.explode("members").alias("member"))
-    for pairs in (similar_arrays(arrays, threshold), similar_sets(members, threshold)):
-        assert_rows(pairs.select(F.least("left", "right"), F.greatest("left", "right"), "shared", "similarity"), expected)
+    sizes = random.choices([0, 1, 2, 3, 4, 5, 6, 7, 8, 12, 20], k=150)
+    sets = [{0, *random.sample(range(size + 5), size), random.choice([0, 0, -at])} for at, size in enumerate(sizes)]
+    expected = similar_pairs(sets, threshold)
+    assert_rows(SimilarSets.of_arrays(as_arrays(spark, sets), threshold).pairs(), expected)
+    assert_rows(SimilarSets.of_members(as_members(spark, sets), threshold).pairs(), expected)
+
+
+@pytest.mark.parametrize("with_sides", [False, True])
+def test_a_family_of_similar_sets_is_connected_without_listing_its_pairs(spark, with_sides):
+    random, threshold = Random(9), Fraction(3, 5)
+    family = [{1, 2, 3, -number} for number in range(1, 900)]
+    others = [{1, *random.sample(range(2, random.choice([8, 40])), random.randint(1, 5))} for _ in range(300)]
+    sets = family + others
+    if with_sides:
+        similar = SimilarSets.of_arrays(as_arrays(spark, sets), threshold, sides="abc")
+    else:
+        similar = SimilarSets.of_members(as_members(spark, sets), threshold)
+    links = rows(similar.links())
+
+    pairs = {(a, b) for a, b, _ in similar_pairs(sets, threshold) if not with_sides or a % 3 != b % 3}
+    found, expected = ({frozenset(group) for group in groups_of(range(len(sets)), each)} for each in (links, pairs))
+    assert found == expected and len(expected) > 5
+    assert set(links) <= pairs and len(links) < 15 * len(sets) < len(pairs) / 10
 
 
 def test_components_of_a_long_chain_a_hub_and_stray_links(spark):
     random = Random(4)
-    links = [*pairwise(random.sample(range(120), 120)), *((500, leaf) for leaf in range(400, 600)), (7, 7), (900, 901), (901, 900)]
+    links = [
+        *pairwise(random.sample(range(120), 120)),
+        *((500, leaf) for leaf in range(400, 600)),
+        (7, 7),
+        (900, 901),
+        (901, 900),
+    ]
     random.shuffle(links)
     groups = groups_of({node for link in links for node in link}, links)
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
@@ -115,6 +155,8 @@ def test_frequent_titles_among_far_more_titles_than_counters(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
     titles = ["hot"] * 7000 + ["just in"] * 200 + ["out"] * 99 + [f"rare {number}" for number in range(12_701)]
     Random(5).shuffle(titles)
-    found = rows(frequent_titles(spark.createDataFrame([("site", title) for title in titles], "site string, title string"), 0.01))
+    found = rows(
+        frequent_titles(spark.createDataFrame([("site", title) for title in titles], "site string, title string"), 0.01)
+    )
     assert {title for _, title, _, _ in found} == {"hot", "just in"}
     assert all(0 <= Counter(titles)[title] - estimate <= 50 and total == 20_000 for _, title, estimate, total in found)

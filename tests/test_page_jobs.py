@@ -40,7 +40,16 @@ def test_product_cards(spark, data):
 
 def test_menu_items(spark, data):
     expected = [
-        (page.capture_id, at, page.site, page.card_pos, page.pack_pos, *pair, None if None in pair else ": ".join(pair), used)
+        (
+            page.capture_id,
+            at,
+            page.site,
+            page.card_pos,
+            page.pack_pos,
+            *pair,
+            None if None in pair else ": ".join(pair),
+            used,
+        )
         for page in data.captures
         if page.kind == "options" and page.site in ("BigBasket", "DMart")
         for at, (*pair, used) in enumerate(page.items)
@@ -131,7 +140,12 @@ def test_class_drift(spark, data):
     used = (page for page in data.captures if page.is_results and page.fetched)
     for site, pages in grouped(used, lambda page: page.site).items():
         start, end = min(page.captured_at for page in pages), max(page.captured_at for page in pages)
-        uses = {(token, page.capture_id, page.captured_at) for page in pages for node in page.root.all() for token in node.classes}
+        uses = {
+            (token, page.capture_id, page.captured_at)
+            for page in pages
+            for node in page.root.all()
+            for token in node.classes
+        }
         for token, own in grouped(uses, lambda use: use[0]).items():
             first, last = min(use[2] for use in own), max(use[2] for use in own)
             expected.append((site, token, len(own), first, last, first - start > week, end - last > week))
@@ -155,7 +169,9 @@ def test_stale_pages(spark, data):
         for before, page in pairwise(sorted(searched, key=lambda page: (page.captured_at, page.capture_id))):
             old, new = ([card["title"] for card in each.cards] for each in (before, page))
             if old == new and set(new) != {None} and before.search_term != page.search_term:
-                expected.append((page.capture_id, *visit, page.search_term, before.capture_id, before.search_term, len(new)))
+                expected.append(
+                    (page.capture_id, *visit, page.search_term, before.capture_id, before.search_term, len(new))
+                )
     assert_rows(stale_result_pages(spark, data.folder), expected)
 
 

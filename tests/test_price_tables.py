@@ -83,7 +83,9 @@ def test_master_with_its_site_tables_and_quarantine(spark, data, tmp_path):
     for site in SITE_NAMES:
         expected = [row for row in site_rows(data, site) if (row["run_id"], site) in chosen]
         assert_rows(Table(spark, tmp_path / site.lower()).read(), expected)
-    failed = [(page.capture_id, page.reason) for page in data.captures if page.reason and (page.run_id, page.site) in chosen]
+    failed = [
+        (page.capture_id, page.reason) for page in data.captures if page.reason and (page.run_id, page.site) in chosen
+    ]
     assert_rows(Table(spark, tmp_path / "failed_run_pages").read().select("capture_id", "reason"), failed)
 
 

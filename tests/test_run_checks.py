@@ -70,7 +70,9 @@ def test_term_coverage(spark, data):
     for term, own in grouped(requests, lambda request: request[0]).items():
         per_site = [[answered for _, site, answered in own if site == retailer] for retailer in RETAILERS]
         answered = sum(map(sum, per_site))
-        expected.append((term, len(own), answered, *(fmean(each) if each else None for each in per_site), answered == 0))
+        expected.append(
+            (term, len(own), answered, *(fmean(each) if each else None for each in per_site), answered == 0)
+        )
     assert_rows(term_coverage(spark, data.folder), expected)
 
 

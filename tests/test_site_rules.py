@@ -40,7 +40,10 @@ CASES = {
         [market(("Onion", RED + WHITE + RED))],
         [["Onion", *RED], ["Onion", *WHITE], ["Onion", *RED]],
     ),
-    "market: only the first block of a commodity counts": ([market(("Onion", RED), ("Onion", WHITE))], [["Onion", *RED]]),
+    "market: only the first block of a commodity counts": (
+        [market(("Onion", RED), ("Onion", WHITE))],
+        [["Onion", *RED]],
+    ),
     "market: a higher place beats an earlier attempt": (
         [market(("Leek", None), ("Onion", RED)), market(("Onion", WHITE), attempt=3)],
         [["Onion", *WHITE]],
@@ -81,7 +84,10 @@ CASES = {
         [[*DMART, "500 g: ₹20"]],
     ),
     "dmart: a menu needs the card's flag": ([dmart(pages.dmart_card(menu=False)), dmart_menu(SMALL)], [[*DMART, ""]]),
-    "dmart: a single amount is no price": ([dmart(pages.dmart_card(mrp=None))], [[DMART[0], "N/A", "N/A", DMART[3], ""]]),
+    "dmart: a single amount is no price": (
+        [dmart(pages.dmart_card(mrp=None))],
+        [[DMART[0], "N/A", "N/A", DMART[3], ""]],
+    ),
     "dmart: the list price needs its exact style": (
         [dmart(pages.dmart_card(style="text-decoration: line-through"))],
         [[DMART[0], "N/A", *DMART[2:], ""]],

@@ -26,7 +26,12 @@ def frame(spark):
 def test_appending_matches_columns_by_name_and_refuses_others(spark, tmp_path, frame):
     table = Table(spark, tmp_path).append(frame(("a", 1))).append(frame(("a", 1), (None, 2)).select("value", "key"))
     one = frame(("b", 3))
-    for misfit in (one.drop("value"), one.withColumn("more", F.lit(1)), one.toDF("Key", "value"), one.withColumn("value", F.lit("3"))):
+    for misfit in (
+        one.drop("value"),
+        one.withColumn("more", F.lit(1)),
+        one.toDF("Key", "value"),
+        one.withColumn("value", F.lit("3")),
+    ):
         with pytest.raises(SchemaMismatch):
             table.append(misfit)
     assert_rows(table.read(), [("a", 1), ("a", 1), (None, 2)])
@@ -84,7 +89,9 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -98,14 +105,19 @@ def test_ingesting_twice_adds_nothing_and_the_store_feeds_other_jobs(spark, tmp_
         ingest_captures(spark, write_data(tmp_path / str(number), captures=delivered).folder, store)
 
     assert_rows(Table(spark, store / "captures").read().select(*onion), [onion, leek])
-    assert_rows(Table(spark, store / "rejected_captures").read().select(*faulty, "status"), [faulty | {"status": "no_term"}])
+    assert_rows(
+        Table(spark, store / "rejected_captures").read().select(*faulty, "status"), [faulty | {"status": "no_term"}]
+    )
     write_rows(store / "run_terms.parquet", "run_terms", terms("Leek"))
     assert_rows(hyperpure_prices(spark, store).select("hyperpure_product_title"), [("Leek",)])
 
 
 @pytest.mark.parametrize(
     "damage",
-    [lambda rows: rows.drop_columns("html"), lambda rows: rows.drop_columns("attempt").append_column("attempt", pa.array(["1"]))],
+    [
+        lambda rows: rows.drop_columns("html"),
+        lambda rows: rows.drop_columns("attempt").append_column("attempt", pa.array(["1"])),
+    ],
     ids=["missing column", "other type"],
 )
 def test_one_file_with_another_schema_is_refused(spark, tmp_path, damage):

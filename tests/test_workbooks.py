@@ -35,7 +35,9 @@ def test_kinds_of_cell(spark):
     }
     shared = "<si><t/></si><si><r><rPr><b/></rPr><t>Red </t></r><r><t>Onion</t></r><rPh><t>hint</t></rPh></si>"
     file = workbook_from_markup(HEADER + "".join(f"<row>{cell}</row>" for cell in cells), shared)
-    assert_rows(sheets(spark, file), [(0, "ok", number, text) for number, text in enumerate(["Vegetables", *cells.values()], 1)])
+    assert_rows(
+        sheets(spark, file), [(0, "ok", number, text) for number, text in enumerate(["Vegetables", *cells.values()], 1)]
+    )
 
 
 def test_a_sheet_that_breaks_halfway_gives_no_rows(spark):
@@ -58,8 +60,21 @@ def test_no_damaged_byte_fails_the_job(spark):
 
 
 def test_export_cuts_files_keeps_texts_and_replaces_an_earlier_one(spark, tmp_path):
-    titles = ["=SUM(A1)", " a\r\nb\t", "007", "N/A", "<&>]]>\"'", "_x0041_ _x005F__x0042_x0043_", "प्याज़ 🧅", "x" * 40_000, "a\x00\x0bb", None]
-    data = write_data(tmp_path / "in", master_archive=[listing(title, "1", run_id=at // 3) for at, title in enumerate(titles)][::-1])
+    titles = [
+        "=SUM(A1)",
+        " a\r\nb\t",
+        "007",
+        "N/A",
+        "<&>]]>\"'",
+        "_x0041_ _x005F__x0042_x0043_",
+        "प्याज़ 🧅",
+        "x" * 40_000,
+        "a\x00\x0bb",
+        None,
+    ]
+    data = write_data(
+        tmp_path / "in", master_archive=[listing(title, "1", run_id=at // 3) for at, title in enumerate(titles)][::-1]
+    )
     export_workbooks(spark, data.folder, tmp_path, rows_per_workbook=2)
     exported = export_workbooks(spark, data.folder, tmp_path, rows_per_workbook=4).where(F.col("output") == "Hyperpure")
     assert_rows(
@@ -69,7 +84,9 @@ def test_export_cuts_files_keeps_texts_and_replaces_an_earlier_one(spark, tmp_pa
 
     files = dict(rows(Delivery(spark, tmp_path / "workbooks").read()))
     counts = dict.fromkeys(SITE_NAMES, 1) | {"Hyperpure": 3, "Master": 3}
-    assert set(files) == {f"{output}_data_{number:05d}.xlsx" for output, count in counts.items() for number in range(count)}
+    assert set(files) == {
+        f"{output}_data_{number:05d}.xlsx" for output, count in counts.items() for number in range(count)
+    }
     assert list(first_sheet(files["DMart_data_00000.xlsx"])) == [1]
     master = first_sheet(files["Master_data_00000.xlsx"])
     assert list(master[1].values()) == HEADERS
@@ -92,7 +109,9 @@ def test_rows_beyond_one_sheet_continue_in_further_parts(spark, tmp_path):
         term_workbooks=[upload(1, workbook(["Vegetables"], ["Leek"]), ["Hyperpure", "DMart"])],
     )
     master = upload_to_master_workbook(spark, data.folder, tmp_path, rows_per_workbook=4)
-    assert_rows(master.select("row_pos", "hyperpure_product_title"), enumerate(["", *(f"Leek {number}" for number in range(5))]))
+    assert_rows(
+        master.select("row_pos", "hyperpure_product_title"), enumerate(["", *(f"Leek {number}" for number in range(5))])
+    )
     assert len(list(tmp_path.rglob("*.xlsx"))) == 5
 
 
@@ -101,7 +120,9 @@ def test_workbooks_on_disk_are_priced(spark, tmp_path):
     (tmp_path / "lists").mkdir()
     (tmp_path / "lists" / "My List.xlsx").write_bytes(workbook(["Vegetables"], ["Leek"], ["Kale"], ["Leek"]))
     (tmp_path / "lists" / "broken.xlsx").write_bytes(b"no workbook")
-    listed = price_workbook_files(spark, data.folder, tmp_path / "out", workbooks=tmp_path / "lists", run_id=3, selected_sites=["JioMart"])
+    listed = price_workbook_files(
+        spark, data.folder, tmp_path / "out", workbooks=tmp_path / "lists", run_id=3, selected_sites=["JioMart"]
+    )
     assert_rows(
         listed.select(F.substring_index("file_name", "/", -1), "output", "row_count"),
         [("My List.xlsx", "JioMart", 2), ("My List.xlsx", "Master", 2)],

@@ -1,6 +1,7 @@
 """Compare the retailers' prices per kilogram."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,5 +130,5 @@ def site_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
             cell_counts += cell_count * present
     # Of all solutions, the shortest is the one whose effects sum to zero among connected sites.
     levels = np.exp(np.linalg.pinv(equations, rtol=1e-13, hermitian=True) @ centred)
-    rows = [row for row in zip(names, cell_counts.tolist(), levels.tolist(), strict=True) if row[1]]
-    return spark.createDataFrame(rows, "site string, cell_count bigint, price_level double")
+    fitted = spark.createDataFrame(pa.table({"site": names, "cell_count": cell_counts, "price_level": levels}))
+    return fitted.where(F.col("cell_count") > 0)

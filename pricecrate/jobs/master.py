@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.jobs.outputs import RunOutputs, until_stop
-from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS, SOURCE_HEADER, TERM_HEADER
-from pricecrate.plans.master import finished, finished_rows, sheet_columns, stopped
+from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS
+from pricecrate.plans.master import finished, finished_rows, sheet_source, sheet_term, stopped
 from pricecrate.plans.requests import in_visit_order, selected
 from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, per_site
@@ -32,8 +32,7 @@ def master_prices(
 def master_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every master row in its run's sheet: by site, term, card, and pack or variety."""
     numbered = in_visit_order(staged(finished_rows(*read_collection(spark, data_dir)).drop("cells")), "row_pos")
-    source, search_term = sheet_columns([SOURCE_HEADER, TERM_HEADER])
-    return numbered.select("run_id", source, *POSITIONS, search_term, "row_pos")
+    return numbered.select("run_id", sheet_source(), *POSITIONS, sheet_term(), "row_pos")
 
 
 def site_progress(captures: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricecrate.layout import MASTER
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import skip_other_runs
-from pricecrate.plans.master import finished, master_table, price_rows, site_table
+from pricecrate.plans.master import master_table, price_rows, site_table, stopped
 from pricecrate.plans.pages import failed_pages, first_cards, menus, parse_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
@@ -44,16 +44,20 @@ class RunOutputs:
         """
         sites, run_ids = self._sites, runs.select("run_id")
         parsed = parse_pages(skip_other_runs(captures, runs), first_cards(sites) | menus(sites))
-        pages = until_stop(staged(parsed.drop("url", "delivered_at")), runs)
+        pages = staged(until_stop(parsed.drop("url", "delivered_at"), runs))
+        rows, _ = in_parallel(
+            self._spark,
+            lambda: staged(price_rows(pages, plan_requests(runs, terms, sites), sites)),
+            lambda: self.quarantine.replace(failed_pages(pages), run_ids),
+        )
 
-        def write_prices() -> None:
-            rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
-            contents = {site.name: site_table(rows, site) for site in sites}
-            contents[MASTER] = master_table(rows.join(finished(runs), "run_id", "left_semi"), sites)
-            writes = (partial(table.replace, contents[name], run_ids) for name, table in self.tables.items())
-            in_parallel(self._spark, *writes)
+        def write_master() -> None:
+            self.master.replace(master_table(rows.join(stopped(runs), "run_id", "left_anti"), sites), run_ids)
 
-        in_parallel(self._spark, write_prices, lambda: self.quarantine.replace(failed_pages(pages), run_ids))
+        def write_site(site: Site) -> None:
+            self.tables[site.name].replace(site_table(rows, site), run_ids)
+
+        in_parallel(self._spark, write_master, *(partial(write_site, site) for site in sites))
 
     def rerun(self, captures: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
         """Publish ``runs`` again, and count the stored master rows of each earlier run and source."""

@@ -10,7 +10,7 @@ from pricecrate.plans.pages import (
     RESULTS,
     SEARCH,
     all_cards,
-    counted_cards,
+    any_card,
     failed_pages,
     first_cards,
     parse_pages,
@@ -35,7 +35,7 @@ _RUNS_PER_FOLDER_BITS = 10
 
 
 def _failed(spark: SparkSession, data_dir: str, sites: Sequence[Site]) -> DataFrame:
-    return failed_pages(parse_pages(read_spread(spark, data_dir, "captures"), counted_cards(sites)))
+    return failed_pages(parse_pages(read_spread(spark, data_dir, "captures"), any_card(sites)))
 
 
 def quarantine_failed_pages(

@@ -10,7 +10,7 @@ from pricecrate.plans.pages import (
     LOCATION,
     RESULTS,
     Layouts,
-    counted_cards,
+    any_card,
     first_cards,
     is_allowed_attempt,
     is_ready,
@@ -97,7 +97,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str, site: Site = DMART) -> Da
     captures = read_spread(spark, data_dir, "captures")
     tries = captures.where(is_allowed_attempt([site]) & F.col("search_term").isNotNull())
     searches = (
-        parse_pages(tries, counted_cards([site]))
+        parse_pages(tries, any_card([site]))
         .groupBy("run_id", "search_term")
         .agg(
             F.min(F.when(is_ready(), F.struct("attempt", "capture_id", "captured_at"))).alias("winner"),

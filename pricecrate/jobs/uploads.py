@@ -5,17 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricecrate.layout import (
-    DOWNLOAD_SUFFIX,
-    MASTER,
-    MASTER_COLUMNS,
-    MASTER_HEADERS,
-    SHEET_HEADERS,
-    SOURCE_HEADER,
-    TERM_HEADER,
-)
+from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, MASTER_COLUMNS, SHEET_HEADERS
 from pricecrate.operators.joins import lookup, skip_other_runs
-from pricecrate.plans.master import price_rows, sheet_columns
+from pricecrate.operators.ordered import number_by_range
+from pricecrate.plans.master import master_columns, price_rows, sheet_source, sheet_term
 from pricecrate.plans.pages import price_pages
 from pricecrate.plans.requests import in_visit_order, plan_requests, selected
 from pricecrate.session import in_parallel, output_folder, staged
@@ -133,8 +126,8 @@ def _sheet_rows(rows: DataFrame) -> DataFrame:
         .count()
         .select("workbook_id", "site", (F.sum("count").over(earlier_sites) - F.col("count")).alias("site_start"))
     )
-    term, source = sheet_columns([TERM_HEADER, SOURCE_HEADER])
-    in_master = (F.lit(MASTER), F.col("row_pos"), F.array(*sheet_columns(MASTER_HEADERS)))
+    term, source = sheet_term(), sheet_source()
+    in_master = (F.lit(MASTER), F.col("row_pos"), F.array(*master_columns()))
     in_site = (source, F.col("row_pos") - F.col("site_start"), F.concat(F.array(term), "cells", F.array(source)))
     layout = "struct<output: string, row_pos: bigint, cells: array<string>>"
     both = F.inline(F.array(F.struct(*in_master).cast(layout), F.struct(*in_site).cast(layout)))
@@ -168,8 +161,8 @@ def price_workbook_files(
     column: str = TERM_COLUMN,
 ) -> DataFrame:
     """Price a term workbook on disk, or a folder of them, from one run's pages and list the downloads."""
-    uploads = scan_workbooks(spark, workbooks).select(
-        F.shiftrightunsigned(F.xxhash64("file_name"), 1).alias("workbook_id"),
+    uploads = number_by_range(scan_workbooks(spark, workbooks), [], ["file_name"], "workbook_id").select(
+        "workbook_id",
         F.lit(run_id).cast("bigint").alias("run_id"),
         "file_name",
         F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),

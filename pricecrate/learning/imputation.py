@@ -1,5 +1,6 @@
 """Estimate prices for listings that show none."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,16 @@ from pricecrate.sources.table import save
 
 _SEASON = ("term", "month_start")
 _SUNDAY = 1
-# Approximate medians are within a thousandth of the rows of the true ones, in bounded memory.
-_ACCURACY = 1_000
 
 
-def _medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, _ACCURACY).alias(name))
+def _median(log_value: Column) -> Column:
+    """The median of logarithms of values cut to four digits, which are few enough to count in bounded memory."""
+    unit = F.pow(10.0, F.floor(log_value / math.log(10)) - 3)
+    return F.median(F.log(F.rint(F.exp(log_value) / unit) * unit))
+
+
+def _medians(rows: DataFrame, keys: Sequence[str], log_value: Column, name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(_median(log_value).alias(name))
 
 
 def estimate_prices(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -38,13 +43,14 @@ def estimate_prices(training: DataFrame, wanted: DataFrame) -> DataFrame:
     seasons = staged(_medians(levelled, _SEASON, log_price - F.col("level"), "season"))
     levels = _medians(lookup(cells, seasons, _SEASON), PRODUCT, log_price - season, "level")
     term_levels = _medians(cells, ["site", "term"], log_price, "term_level")
-    site_levels = dict(cells.rollup("site").agg(F.percentile_approx(log_price, 0.5, _ACCURACY)).collect())
+    site_levels = dict(cells.rollup("site").agg(_median(log_price)).collect())
 
     rows = wanted.withColumn("month_start", month)
     for table, keys in ((levels, PRODUCT), (seasons, _SEASON), (term_levels, ["site", "term"])):
         rows = lookup(rows, table, keys, "left")
     site_level = per_site(retailers(), lambda site: site_levels.get(site.name, site_levels.get(None)))
-    return rows.select(*wanted.columns, F.exp(F.coalesce("level", "term_level", site_level) + season).alias("estimate"))
+    log_estimate = F.coalesce("level", "term_level", site_level) + season
+    return rows.select(*wanted.columns, F.exp(log_estimate).alias("estimate"))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,6 +62,6 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, out_dir: str | N
     on_sunday, price = F.dayofweek(utc_day(F.col("scraped_at"))) == _SUNDAY, F.col("price")
     estimated = estimate_prices(rows.where(~on_sunday & price.isNotNull()), rows.where(on_sunday | price.isNull()))
     stored = save(estimated.select("run_id", "row_pos", "site", "title", "price", "estimate"), f"{out_dir}/estimates")
-    error = F.percentile_approx(F.abs(F.col("estimate") - price) / price, 0.5, _ACCURACY)
+    error = F.percentile_approx(F.abs(F.col("estimate") - price) / price, 0.5)
     save(stored.agg(F.count(price).alias("tested"), error.alias("median_error")), f"{out_dir}/estimate_quality")
     return stored

@@ -17,7 +17,8 @@ QUARTERS = ("q1", "q2", "q3", "q4")
 def seasonal_profiles(priced: DataFrame) -> DataFrame:
     """The median price per quarter of each product that has all four, years pooled.
 
-    Its ``profile`` is their logarithms less their mean, so that the price level doesn't matter.
+    Its ``profile`` is their logarithms less their mean, so that the price level doesn't matter. It is
+    rounded, so that equal shapes at different levels are exactly equal.
     """
     dated = priced.withColumn("quarter", F.quarter(utc_day(F.col("scraped_at"))))
     per_quarter = (
@@ -26,7 +27,7 @@ def seasonal_profiles(priced: DataFrame) -> DataFrame:
     )
     products = exact_median(dated, [*PRODUCT, "quarter"], "price").groupBy(*PRODUCT).agg(*per_quarter).dropna()
     mean = sum(F.log(name) for name in QUARTERS) / len(QUARTERS)
-    return products.withColumn("profile", F.array(*(F.log(name) - mean for name in QUARTERS)))
+    return products.withColumn("profile", F.array(*(F.round(F.log(name) - mean, 10) for name in QUARTERS)))
 
 
 def with_clusters(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:

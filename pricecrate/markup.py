@@ -76,4 +76,10 @@ class DetailSpec(NamedTuple):
     toggle: Selector
 
 
-Spec = RecordSpec | PageSpec | DetailSpec
+class MarkerSpec(NamedTuple):
+    """Only tells whether a page has a matching element, which is far cheaper than reading records."""
+
+    selector: Selector
+
+
+Spec = RecordSpec | PageSpec | DetailSpec | MarkerSpec

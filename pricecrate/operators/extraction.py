@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pricecrate.markup import DetailSpec, Field, PageSpec, RecordSpec, Selector, Spec
-from pricecrate.sources.html import DOCUMENT, Page, TagMemo
+from pricecrate.markup import DetailSpec, Field, MarkerSpec, PageSpec, RecordSpec, Selector, Spec
+from pricecrate.sources.html import DOCUMENT, Page, TagMemo, has_match
 
 _FIELD_TYPES = {"first": pa.string(), "all": pa.list_(pa.string()), "flag": pa.bool_()}
 _DETAIL_TYPES = {"section": pa.string(), "label": pa.string(), "cells": pa.list_(pa.string())}
@@ -32,7 +32,7 @@ def with_records(pages: DataFrame, html: Column, layout: Column, specs: Mapping[
         memos = {name: TagMemo(_selectors(spec)) for name, spec in specs.items()}
         for names, sources in batches:
             results = [
-                _read(Page(source.decode(errors="replace"), memos[name]), specs[name]) if source else (0, [])
+                _read(source.decode(errors="replace"), specs[name], memos[name]) if source else (0, [])
                 for name, source in zip(names.to_pylist(), sources.to_pylist(), strict=True)
             ]
             yield pa.array(results, result_type)
@@ -48,25 +48,39 @@ def extract_records(pages: DataFrame, spec: Spec, html: str = "html", position:
     return parsed.select(*kept, F.posexplode("records").alias(position, "record")).select(*kept, position, "record.*")
 
 
+def _field_types(spec: Spec) -> dict[str, pa.DataType]:
+    match spec:
+        case MarkerSpec():
+            return {}
+        case DetailSpec():
+            return _DETAIL_TYPES
+    return {name: _FIELD_TYPES[field.take] for name, field in spec.fields.items()}
+
+
 def _record_type(specs: Iterable[Spec]) -> pa.StructType:
     merged = {"hidden": pa.bool_()}
     for spec in specs:
-        is_detail = isinstance(spec, DetailSpec)
-        types = _DETAIL_TYPES if is_detail else {name: _FIELD_TYPES[field.take] for name, field in spec.fields.items()}
-        for name, arrow_type in types.items():
+        for name, arrow_type in _field_types(spec).items():
             if merged.setdefault(name, arrow_type) != arrow_type:
                 raise ValueError(f"the field {name!r} has different types in different layouts")
     return pa.struct(merged)
 
 
-def _selectors(spec: Spec) -> list[Selector]:
-    if isinstance(spec, DetailSpec):
-        return [spec.section, spec.toggle, _TABLE, _ROW, _CELL]
-    of_fields = [field.selector for field in spec.fields.values()]
-    return of_fields if isinstance(spec, PageSpec) else [spec.selector, *of_fields]
+def _selectors(spec: Spec) -> list[Selector | None]:
+    match spec:
+        case MarkerSpec():
+            return [spec.selector]
+        case DetailSpec():
+            return [spec.section, spec.toggle, _TABLE, _ROW, _CELL]
+        case PageSpec():
+            return [field.selector for field in spec.fields.values()]
+    return [spec.selector, *(field.selector for field in spec.fields.values())]
 
 
-def _read(page: Page, spec: Spec) -> tuple[int, list[dict]]:
+def _read(html: str, spec: Spec, memo: TagMemo) -> tuple[int, list[dict]]:
+    if isinstance(spec, MarkerSpec):
+        return int(has_match(html, spec.selector, memo)), []
+    page = Page(html, memo)
     if isinstance(spec, RecordSpec):
         elements = page.find(spec.selector)
         return len(elements), [_record(page, element, spec.fields) for element in elements[: spec.limit]]

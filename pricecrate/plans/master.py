@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
-from pricecrate.layout import ARCHIVE_COLUMNS, POSITIONS, column_names, master_headers, site_headers
+from pricecrate.layout import ARCHIVE_COLUMNS, POSITIONS, column_names, master_headers
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.market import market_rows
@@ -18,7 +18,7 @@ from pricecrate.plans.pages import SEARCH, price_pages
 from pricecrate.plans.requests import in_visit_order, plan_requests
 from pricecrate.plans.retail import retail_rows
 from pricecrate.session import staged
-from pricecrate.sites import SITES, Site, markets, retailers
+from pricecrate.sites import SITES, Site, markets, of_sites, retailers
 
 
 def finished(runs: DataFrame) -> DataFrame:
@@ -42,30 +42,42 @@ def price_rows(pages: DataFrame, requests: DataFrame, sites: Sequence[Site] = SI
     return lookup(requests, search_rows(pages, sites), SEARCH)
 
 
-def sheet_columns(headers: Sequence[str], sites: Sequence[Site] = SITES) -> list[Column]:
-    """The columns of price rows under ``headers``; the columns of other sites hold empty texts."""
-    values = {"search_term": F.coalesce("search_term", F.lit(NOT_AVAILABLE)), "source": F.col("site")}
+def sheet_term() -> Column:
+    """The search term of a price row as sheets show it; market rows have none."""
+    return F.coalesce("search_term", F.lit(NOT_AVAILABLE)).alias("search_term")
+
+
+def sheet_source() -> Column:
+    """The site of a price row under the name that sheets use."""
+    return F.col("site").alias("source")
+
+
+def master_columns(sites: Sequence[Site] = SITES) -> list[Column]:
+    """The master sheet's columns of a price row; those of other sites hold empty texts."""
+    values = {"search_term": sheet_term(), "source": sheet_source()}
+    cells, empty = F.col("cells"), F.lit("")
     for site in sites:
+        is_own = F.col("site") == site.name
         for index, name in enumerate(column_names(site.columns)):
-            values[name] = F.when(F.col("site") == site.name, F.col("cells")[index]).otherwise("")
-    return [values.get(name, F.lit("")).alias(name) for name in column_names(headers)]
+            values[name] = F.when(is_own, cells[index]).otherwise(empty)
+    return [values.get(name, empty).alias(name) for name in column_names(master_headers(sites))]
 
 
 def site_table(rows: DataFrame, site: Site) -> DataFrame:
     """One site's price rows with only that site's columns."""
-    own = rows.where(F.col("site") == site.name)
-    return own.select("run_id", *POSITIONS, *sheet_columns(site_headers(site), [site]))
+    own_columns = (F.get("cells", index).alias(name) for index, name in enumerate(column_names(site.columns)))
+    return rows.where(of_sites([site])).select("run_id", *POSITIONS, sheet_term(), *own_columns, sheet_source())
 
 
 def master_table(rows: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Price rows of all sites in the master's columns. Nothing is matched or merged across sites."""
-    return rows.select("run_id", *POSITIONS, *sheet_columns(master_headers(sites), sites))
+    return rows.select("run_id", *POSITIONS, *master_columns(sites))
 
 
 def archive_table(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Price rows as the archive keeps them: numbered in sheet order and dated by their run's start."""
     numbered = in_visit_order(rows, "row_pos").join(runs.select("run_id", "started_at"), "run_id")
-    dated = numbered.select("run_id", "row_pos", "started_at", *sheet_columns(master_headers()))
+    dated = numbered.select("run_id", "row_pos", "started_at", *master_columns())
     return dated.toDF(*ARCHIVE_COLUMNS)
 
 

@@ -9,12 +9,13 @@ them first would shuffle all HTML to save a small share of the parsing.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import HOUR, more_than
-from pricecrate.markup import Spec
+from pricecrate.markup import MarkerSpec, Spec
 from pricecrate.operators.extraction import with_records
 from pricecrate.sites import SITES, Site, per_site
 
@@ -59,10 +60,10 @@ def first_cards(sites: Sequence[Site]) -> Layouts:
     return all_cards(sites) | limited
 
 
-def counted_cards(sites: Sequence[Site]) -> Layouts:
-    """Layouts that only count cards, which is enough to tell whether a page is ready."""
-    counted = {(site.name, RESULTS): site.results._replace(fields={}, limit=0) for site in sites if site.is_retailer}
-    return all_cards(sites) | counted
+def any_card(sites: Sequence[Site]) -> Layouts:
+    """Layouts that only look for a card, which is enough to tell whether a page is ready."""
+    markers = {(site.name, RESULTS): MarkerSpec(site.results.selector) for site in sites if site.is_retailer}
+    return all_cards(sites) | markers
 
 
 def menus(sites: Sequence[Site]) -> Layouts:
@@ -76,21 +77,18 @@ def parse_pages(captures: DataFrame, layouts: Layouts) -> DataFrame:
     Adds ``fetched``, ``found``, ``records`` and the ``reason`` why a results page isn't ready.
     Only those failed pages keep their ``html``.
     """
-    wanted = [(F.col("site") == site) & (F.col("kind") == kind) for site, kind in layouts]
+    kind, fetched = F.col("kind"), F.col("fetched")
+    sites_by_kind = {each: [site for site, its_kind in layouts if its_kind == each] for _, each in layouts}
+    wanted = reduce(or_, ((kind == each) & F.col("site").isin(sites) for each, sites in sites_by_kind.items()))
     parsed = with_records(
-        captures.where(reduce(lambda either, one: either | one, wanted, F.lit(False))),
-        html=F.when(is_fetched(), F.col("html")),
+        captures.where(wanted).withColumn("fetched", is_fetched()),
+        html=F.when(fetched, F.col("html")),
         layout=F.concat_ws("/", "site", "kind"),
-        specs={f"{site}/{kind}": spec for (site, kind), spec in layouts.items()},
-    )
-    failed = (F.col("kind") == RESULTS) & (F.col("found") == 0)
-    return parsed.withColumns(
-        {
-            "fetched": is_fetched(),
-            "reason": F.when(failed, F.when(is_fetched(), NO_CARDS).otherwise(FETCH_ERROR)),
-            "html": F.when(failed, F.col("html")),
-        }
+        specs={"/".join(layout): spec for layout, spec in layouts.items()},
     )
+    failed = (kind == RESULTS) & (F.col("found") == 0)
+    reason = F.when(fetched, NO_CARDS).otherwise(FETCH_ERROR)
+    return parsed.withColumns({"reason": F.when(failed, reason), "html": F.when(failed, F.col("html"))})
 
 
 def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

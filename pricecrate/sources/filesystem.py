@@ -15,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         location = self._path_type(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(location).toString()
@@ -25,10 +26,12 @@ class Folder:
 
     def numbers(self, subfolder: str, pattern: str) -> list[int]:
         """The sorted numbers in those names of ``subfolder`` that match ``pattern`` with its one group."""
-        location = self._at(subfolder)
-        entries = self._files.listStatus(location) if self._files.exists(location) else []
-        matches = (re.fullmatch(pattern, entry.getPath().getName()) for entry in entries)
-        return sorted(int(match[1]) for match in matches if match)
+        if not self.has(subfolder):
+            return []
+        # The listing crosses over from the JVM as one text, not entry by entry.
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._at(subfolder)))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(subfolder)}/{pattern}[,}}]", listing)))
 
     def create(self, subfolder: str) -> None:
         """Make a subfolder."""

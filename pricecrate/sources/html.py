@@ -213,6 +213,13 @@ class Page:
         return " ".join(_joined(self._shown_texts[element : self.ends[element]]).split())
 
 
+def has_match(html: str, selector: Selector, memo: TagMemo) -> bool:
+    """Whether any element matches. Unless the selector names an ancestor, nesting doesn't matter."""
+    if selector.inside:
+        return bool(Page(html, memo).find(selector))
+    return any(selector in memo[markup[1]].marks for markup in _MARKUP.finditer(html))
+
+
 def _is_shielded(element: int, containers: Iterable[str], by_name: dict[str, list[int]]) -> bool:
     """Whether one of the ``containers`` is open inside the element, like a nested list in an ``li``."""
     for name in containers:

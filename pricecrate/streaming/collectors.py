@@ -16,7 +16,7 @@ from pricecrate.plans.pages import (
     OPTIONS,
     RESULTS,
     SEARCH,
-    counted_cards,
+    any_card,
     is_fetched,
     is_late,
     parse_pages,
@@ -58,7 +58,7 @@ def stream_site_failures(
     hour_start = F.timestamp_micros(time_slot(F.col("captured_at"), HOUR) * micros(HOUR))
 
     def merge(captures: DataFrame) -> None:
-        pages = parse_pages(captures, counted_cards(SITES)).withColumns({"hour_start": hour_start, "late": is_late()})
+        pages = parse_pages(captures, any_card(SITES)).withColumns({"hour_start": hour_start, "late": is_late()})
         hours.merge(pages.select("capture_id", "site", "hour_start", "reason", "late"))
 
     consume(spark, data_dir, "captures", feed, hours.path, merge)

@@ -13,7 +13,7 @@ from pricecrate.jobs.records import product_cards, stylesheet_rendered_text
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.extraction import extract_records, with_records
 from pricecrate.sites import JIOMART, SITES, Site
-from pricecrate.sources.html import Page, TagMemo
+from pricecrate.sources.html import Page, TagMemo, has_match
 from tests.support import pages, tree
 from tests.support.compare import assert_rows
 from tests.support.tables import capture, run, terms, write_data
@@ -23,6 +23,7 @@ CARD = Selector(has_class="card")
 
 def texts(html, selector=CARD, mode="raw"):
     page = Page(html, TagMemo([selector]))
+    assert has_match(html, selector, TagMemo([selector])) == bool(page.find(selector))
     return [getattr(page, f"{mode}_text")(element) for element in page.find(selector)]
 
 

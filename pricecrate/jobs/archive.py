@@ -24,7 +24,7 @@ def _seed_and_build(spark: SparkSession, data_dir: str, table: Table) -> tuple[D
         lambda: staged(finished_rows(captures, terms, runs)),
         lambda: table.exists() or table.append(read_table(spark, data_dir, "master_archive")),
     )
-    return archive_table(rows, runs), finished(runs).select("run_id")
+    return archive_table(rows), finished(runs).select("run_id")
 
 
 def append_master_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import utc_day
+from pricecrate.layout import POSITIONS
 from pricecrate.operators.joins import skip_other_runs
-from pricecrate.plans.master import build_master, finished
+from pricecrate.plans.master import finished, finished_rows, master_columns
 from pricecrate.session import output_folder
 from pricecrate.sources.inputs import read_collection
 from pricecrate.sources.table import Table
@@ -62,8 +63,8 @@ class Backfill:
 
     def _build(self, days: list[date]) -> DataFrame:
         runs = self._runs.where(F.col("run_date").isin(*days))
-        master = build_master(skip_other_runs(self._captures, runs), self._terms, runs)
-        dated = master.join(runs.select("run_id", "run_date"), "run_id").hint("rebalance", "run_date")
+        rows = finished_rows(skip_other_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
+        dated = rows.select("run_id", *POSITIONS, *master_columns(), "run_date")
         self.master.replace(dated, runs.select("run_date").distinct())
         return runs
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricecrate.layout import MASTER
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import skip_other_runs
-from pricecrate.plans.master import master_table, price_rows, site_table, stopped
+from pricecrate.plans.master import finished, master_table, price_rows, site_table, stopped
 from pricecrate.plans.pages import failed_pages, first_cards, menus, parse_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
@@ -44,15 +44,16 @@ class RunOutputs:
         """
         sites, run_ids = self._sites, runs.select("run_id")
         parsed = parse_pages(skip_other_runs(captures, runs), first_cards(sites) | menus(sites))
-        pages = staged(until_stop(parsed.drop("url", "delivered_at"), runs))
+        # Only stopped runs have pages to cut. Without any, the pages need not be joined to their runs.
+        pages = staged((parsed if stopped(runs).isEmpty() else until_stop(parsed, runs)).drop("url", "delivered_at"))
         rows, _ = in_parallel(
             self._spark,
             lambda: staged(price_rows(pages, plan_requests(runs, terms, sites), sites)),
-            lambda: self.quarantine.replace(failed_pages(pages), run_ids),
+            lambda: self.quarantine.replace(failed_pages(until_stop(pages, runs)), run_ids),
         )
 
         def write_master() -> None:
-            self.master.replace(master_table(rows.join(stopped(runs), "run_id", "left_anti"), sites), run_ids)
+            self.master.replace(master_table(finished(rows), sites), run_ids)
 
         def write_site(site: Site) -> None:
             self.tables[site.name].replace(site_table(rows, site), run_ids)

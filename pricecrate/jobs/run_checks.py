@@ -33,7 +33,7 @@ def request_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """List each run's searches in the order in which a collector makes them."""
     sites = read_sites(spark, data_dir)
     runs, terms = read_table(spark, data_dir, "scrape_runs"), read_table(spark, data_dir, "run_terms")
-    requests = plan_requests(runs, terms, sites)
+    requests = plan_requests(runs, terms, sites).select(*_REQUEST)
     return save(in_visit_order(requests, "request_pos", sites), f"{output_folder(spark, out_dir)}/requests")
 
 
@@ -174,21 +174,13 @@ def run_report(
         .groupBy("run_id")
         .agg(F.count("*").alias("requests"), F.count("reason").alias("missing")),
         pages.dropna(subset="reason").groupBy("run_id").agg(F.count_distinct("capture_id").alias("quarantined")),
-        price_rows(pages, requests, sites).groupBy("run_id").agg(F.count("*").alias("price_rows")),
+        price_rows(pages, finished(requests), sites).groupBy("run_id").agg(F.count("*").alias("master_rows")),
         location_checks(pages, pincode).groupBy("run_id").agg(F.min_by("pincode_ok", newest_first).alias("pincode_ok")),
         run_durations(spark, data_dir),
     ]
     report = runs.select("run_id", F.col("stopped_at").isNotNull().alias("stopped"))
     for figure in figures:
         report = report.join(figure, "run_id", "left")
-    report = report.fillna(0, ["requests", "missing", "quarantined", "price_rows"]).select(
-        "run_id",
-        "stopped",
-        "requests",
-        "missing",
-        "quarantined",
-        F.when(F.col("stopped"), 0).otherwise(F.col("price_rows")).alias("master_rows"),
-        "pincode_ok",
-        "seconds",
-    )
+    counts = ["requests", "missing", "quarantined", "master_rows"]
+    report = report.fillna(0, counts).select("run_id", "stopped", *counts, "pincode_ok", "seconds")
     return save(report, f"{output_folder(spark, out_dir)}/run_report")

@@ -20,7 +20,7 @@ from pricecrate.session import staged
 
 # The sets that share a member are spread over tasks, about this many to each.
 _SETS_PER_SALT = 1_000
-_MAX_SALTS = 1_000
+_MAX_SALTS = 100
 _HASH_BITS_PER_BLOCK = 8
 # More sets than this around one member are a crowd, which is first linked through a few pivots.
 _CROWD = 200

@@ -22,7 +22,7 @@ from pricecrate.sites import SITES, Site, markets, of_sites, retailers
 
 
 def finished(runs: DataFrame) -> DataFrame:
-    """The runs that weren't stopped. Only they have a master table."""
+    """The runs that weren't stopped, or their price rows. Only they have a master table."""
     return runs.where(F.col("stopped_at").isNull())
 
 
@@ -74,10 +74,9 @@ def master_table(rows: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     return rows.select("run_id", *POSITIONS, *master_columns(sites))
 
 
-def archive_table(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def archive_table(rows: DataFrame) -> DataFrame:
     """Price rows as the archive keeps them: numbered in sheet order and dated by their run's start."""
-    numbered = in_visit_order(rows, "row_pos").join(runs.select("run_id", "started_at"), "run_id")
-    dated = numbered.select("run_id", "row_pos", "started_at", *master_columns())
+    dated = in_visit_order(rows, "row_pos").select("run_id", "row_pos", "started_at", *master_columns())
     return dated.toDF(*ARCHIVE_COLUMNS)
 
 

@@ -24,14 +24,15 @@ def plan_requests(jobs: DataFrame, terms: DataFrame, sites: Sequence[Site] = SIT
     """Every term of a job on each retailer that it selected, plus one request without term per market.
 
     A job is a run or an upload. ``jobs`` has the job's ``key``, the ``run_id`` whose pages answer
-    it, and ``selected_sites``. Blank terms are skipped; a term listed twice is requested twice.
+    it, and ``selected_sites``. Its other columns come along, which spares joining them to the far more
+    numerous price rows. Blank terms are skipped; a term listed twice is requested twice.
     """
-    ids = list(dict.fromkeys([key, "run_id"]))
+    own = [name for name in jobs.columns if name != "selected_sites"]
     listed = terms.where(F.col("search_term").isNotNull()).select(key, "term_pos", "search_term")
     searches = listed.join(jobs, key).select(
-        *ids, F.explode(selected(retailers(sites))).alias("site"), "term_pos", "search_term"
+        *own, F.explode(selected(retailers(sites))).alias("site"), "term_pos", "search_term"
     )
-    visits = jobs.select(*ids, F.explode(selected(markets(sites))).alias("site"), F.lit(NO_TERM_POS).alias("term_pos"))
+    visits = jobs.select(*own, F.explode(selected(markets(sites))).alias("site"), F.lit(NO_TERM_POS).alias("term_pos"))
     return searches.unionByName(visits, allowMissingColumns=True)
 
 

@@ -1,8 +1,8 @@
 """Build the master table for all stored runs day by day, in a job that can be stopped at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +44,18 @@ class Backfill:
 
         Args:
             days_per_step: Days that share one scan of the captures, and the most that a stop can cost.
-            stop: Asked before a step is recorded, with the number of days after that step.
+            stop: Asked before each day is recorded, with the number of days after it.
         """
         days = self.open_days()
         if not days and not self.finished_days.exists():
-            self._record(self._build([]))
+            self._build([])
+            self._record([])
         for step in batched(days, days_per_step):
-            runs = self._build(step)
-            if stop(sum(day > step[-1] for day in days)):
+            self._build(step)
+            done = list(takewhile(lambda day: not stop(len(days) - 1 - days.index(day)), step))
+            self._record(done)
+            if len(done) < len(step):
                 return False
-            self._record(runs)
         return True
 
     def summary(self) -> DataFrame:
@@ -61,15 +63,17 @@ class Backfill:
         stored = self.master.read().groupBy("run_date").agg(F.count("*").alias("row_count"))
         return self.finished_days.read().join(stored, "run_date", "left").fillna({"row_count": 0})
 
-    def _build(self, days: list[date]) -> DataFrame:
-        runs = self._runs.where(F.col("run_date").isin(*days))
+    def _runs_of(self, days: Sequence[date]) -> DataFrame:
+        return self._runs.where(F.col("run_date").isin(*days))
+
+    def _build(self, days: Sequence[date]) -> None:
+        runs = self._runs_of(days)
         rows = finished_rows(skip_other_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
         dated = rows.select("run_id", *POSITIONS, *master_columns(), "run_date")
         self.master.replace(dated, runs.select("run_date").distinct())
-        return runs
 
-    def _record(self, runs: DataFrame) -> None:
-        self.finished_days.append(runs.groupBy("run_date").agg(F.count("*").alias("run_count")))
+    def _record(self, days: Sequence[date]) -> None:
+        self.finished_days.append(self._runs_of(days).groupBy("run_date").agg(F.count("*").alias("run_count")))
 
 
 def backfill_master(
@@ -84,7 +88,7 @@ def backfill_master(
 def restartable_master_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_step: int = DAYS_PER_STEP
 ) -> DataFrame:
-    """Run the backfill with a restart: stop it with its last days half written, then start it again."""
+    """Run the backfill with a restart: stop it before its last day is recorded, then start it again."""
     out_dir = output_folder(spark, out_dir)
     Backfill(*read_collection(spark, data_dir), out_dir).run(days_per_step, stop=lambda days_left: days_left == 0)
     return backfill_master(spark, data_dir, out_dir, days_per_step)

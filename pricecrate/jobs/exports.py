@@ -75,7 +75,8 @@ def export_workbooks(
     """Export the archive as workbooks of bounded size, and return the rows read back from the files."""
     path = f"{output_folder(spark, out_dir)}/workbooks"
     export_archive(read_spread(spark, data_dir, "master_archive"), path, rows_per_workbook)
-    files = Delivery(spark, path).read().select(
+    written = Delivery(spark, path).read_latest()
+    files = written.select(
         F.regexp_extract("name", _EXPORT_FILE, 1).alias("output"),
         F.regexp_extract("name", _EXPORT_FILE, 2).cast("int").alias("file_no"),
         F.col("content").alias("xlsx"),

@@ -78,7 +78,7 @@ def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by ``save_pages`` back into a table; the keys come from the file names."""
     site, run_id, safe_id = (F.regexp_extract("name", _PAGE_FILE, group) for group in (1, 2, 3))
     spelt = F.unhex(F.translate(safe_id, "~/", "")).cast("string")
-    files = Delivery(spark, path).read().where(F.col("name").rlike(_PAGE_FILE))
+    files = Delivery(spark, path).read_latest().where(F.col("name").rlike(_PAGE_FILE))
     return files.select(
         F.when(safe_id.startswith("~"), spelt).otherwise(safe_id).alias("capture_id"),
         run_id.cast("bigint").alias("run_id"),

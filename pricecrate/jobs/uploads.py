@@ -15,7 +15,7 @@ from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, per_site
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.inputs import read_spread, read_table
-from pricecrate.sources.table import save
+from pricecrate.sources.table import Table, save
 from pricecrate.sources.workbooks import (
     FIRST_DATA_ROW,
     HEADER_ROW,
@@ -88,13 +88,15 @@ def deliver_prices(
     out_dir: str,
     column: str = TERM_COLUMN,
     rows_per_workbook: int = MAX_DATA_ROWS,
+    keep_others: bool = True,
 ) -> DataFrame:
     """Price each upload's terms from its run's pages, write its workbooks, and list them.
 
     An upload gets one workbook per selected site and a master workbook, in ``downloads``. Rows that
-    don't fit one sheet continue in further parts. Unusable uploads go to ``rejected_uploads``.
+    don't fit one sheet continue in further parts. Unusable uploads go to ``rejected_uploads``. What an
+    upload had before is replaced; the outputs of other uploads stay if ``keep_others`` is true.
     """
-    spark = uploads.sparkSession
+    spark, replaced = uploads.sparkSession, uploads.select("workbook_id") if keep_others else None
     sheets, pages = in_parallel(
         spark,
         lambda: staged(decode_uploads(uploads, column)),
@@ -105,7 +107,7 @@ def deliver_prices(
     rows, _ = in_parallel(
         spark,
         lambda: staged(price_rows(pages, requests).drop("run_id")),
-        lambda: save(rejected_uploads(sheets), f"{out_dir}/rejected_uploads"),
+        lambda: Table(spark, f"{out_dir}/rejected_uploads").replace(rejected_uploads(sheets), replaced),
     )
 
     outputs = F.explode(F.array_append(selected(SITES), MASTER)).alias("output")
@@ -114,7 +116,7 @@ def deliver_prices(
     part = F.when(F.col("file_no") > 0, F.format_string("part%d_", "file_no")).otherwise("")
     folder = F.shiftright("workbook_id", _UPLOADS_PER_FOLDER_BITS)
     name = F.format_string(f"%d/%d_%s%s{DOWNLOAD_SUFFIX}", folder, "workbook_id", part, "output")
-    return Delivery(spark, f"{out_dir}/downloads").publish(workbooks.withColumn("name", name))
+    return Delivery(spark, f"{out_dir}/downloads").publish(workbooks.withColumn("name", name), replaced)
 
 
 def _sheet_rows(rows: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def upload_to_master_workbook(
     uploads, captures = read_table(spark, data_dir, "term_workbooks"), read_spread(spark, data_dir, "captures")
     deliver_prices(uploads, captures, out_dir, rows_per_workbook=rows_per_workbook)
 
-    files = Delivery(spark, f"{out_dir}/downloads").read(f"*_{MASTER}{DOWNLOAD_SUFFIX}")
+    files = Delivery(spark, f"{out_dir}/downloads").read_latest(f"*_{MASTER}{DOWNLOAD_SUFFIX}")
     workbook_id, part = (F.regexp_extract("name", _MASTER_FILE, group).try_cast("bigint") for group in (1, 2))
     sheets = read_sheets(files.select(workbook_id, F.zeroifnull(part), "content").toDF("workbook_id", "part", "xlsx"))
     row_pos = F.col("part") * rows_per_workbook + F.col("sheet_row") - FIRST_DATA_ROW
@@ -168,6 +170,7 @@ def price_workbook_files(
         F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
         "xlsx",
     )
-    delivered = deliver_prices(uploads, read_spread(spark, data_dir, "captures"), output_folder(spark, out_dir), column)
+    captures = read_spread(spark, data_dir, "captures")
+    delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column, keep_others=False)
     named = uploads.select("workbook_id", "file_name").join(delivered, "workbook_id")
     return named.select("file_name", "output", "row_count", "location")

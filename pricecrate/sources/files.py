@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.sources.filesystem import Folder, literal
+from pricecrate.sources.table import Table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -28,45 +29,48 @@ def scan_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 
 
 class Delivery:
-    """A set of files that is replaced as a whole.
+    """Files that are published in editions, with a table that lists the current ones.
 
         files/3/       the files of the third edition
-        listing/3/     a Parquet table that lists them, written last
+        listing/       a table with one row per current file
 
-    The newest edition with a finished listing is the current one. Readers thus never see a mix of
-    old and new files, and no earlier file has to be deleted.
+    A file is listed only when its whole edition has been written. Readers thus never see a mix of old
+    and new files, and no earlier file has to be deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.listing = Table(spark, f"{self._folder.path}/listing")
 
-    def publish(self, files: DataFrame) -> DataFrame:
+    def publish(self, files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Write each row's ``content`` to the relative path ``name``, and list the files written.
 
-        The listing has the other columns of ``files``, each file's ``location`` and its ``byte_count``.
+        They take the place of all earlier files, or only of those that match a row of ``keys``. The
+        listing has the other columns of ``files``, each file's ``location`` and its ``byte_count``.
         """
         edition = max(self._folder.numbers("files", r"(\d+)"), default=0) + 1
         self._folder.create(f"files/{edition}")
-        folder, listing = f"{self._folder.path}/files/{edition}", f"{self._folder.path}/listing/{edition}"
+        folder = f"{self._folder.path}/files/{edition}"
 
         described = files.withColumns(
             {"location": F.concat(F.lit(f"{folder}/"), "name"), "byte_count": F.octet_length("content").cast("bigint")}
         )
-        schema = described.drop("content").schema
-        described.mapInArrow(lambda batches: _write_files(batches, folder), schema).write.parquet(listing)
-        return self._spark.read.schema(schema).parquet(literal(listing))
-
-    def current_folder(self) -> str:
-        """The folder that holds the files of the current edition."""
-        for edition in reversed(self._folder.numbers("listing", r"(\d+)")):
-            if self._folder.has(f"listing/{edition}/_SUCCESS"):
-                return f"{self._folder.path}/files/{edition}"
-        raise FileNotFoundError(f"no files have been published in {self._folder.path}")
-
-    def read(self, pattern: str = "*") -> DataFrame:
-        """The current files that match ``pattern``, as they lie in the folder: ``name`` and ``content``."""
-        folder = self.current_folder()
+        written = described.mapInArrow(lambda batches: _write_files(batches, folder), described.drop("content").schema)
+        self.listing.replace(written, keys)
+        self._folder.write_text(f"published/{edition}", "")
+        return self.listing.last_batch()
+
+    def latest_folder(self) -> str:
+        """The folder of the latest complete edition."""
+        editions = self._folder.numbers("published", r"(\d+)")
+        if not editions:
+            raise FileNotFoundError(f"no files have been published in {self._folder.path}")
+        return f"{self._folder.path}/files/{editions[-1]}"
+
+    def read_latest(self, pattern: str = "*") -> DataFrame:
+        """The ``name`` and ``content`` of the files in that folder that match ``pattern``."""
+        folder = self.latest_folder()
         name = F.substr("path", F.lit(len(folder) + 2)).alias("name")
         return scan_files(self._spark, literal(folder), pattern).select(name, "content")
 

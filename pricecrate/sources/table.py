@@ -72,11 +72,14 @@ class Table:
         """Add ``rows``, creating the table if needed. Columns are matched by name."""
         return self._write(rows, self._state())
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> Self:
+    def replace(self, rows: DataFrame, keys: DataFrame | None) -> Self:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``, as one step.
 
-        A key without new rows ends up with none. Doing the same twice changes nothing.
+        A key without new rows ends up with none. Doing the same twice changes nothing. Without ``keys``,
+        all stored rows are dropped.
         """
+        if keys is None:
+            return self.overwrite(rows)
         state = self._state()
         if state and state.key and set(state.key) != set(keys.columns):
             raise SchemaMismatch(f"{self.path} is replaced by {state.key}, not by {keys.columns}")

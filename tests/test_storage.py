@@ -78,7 +78,8 @@ def test_a_delivery_is_replaced_as_a_whole(spark, tmp_path):
     delivery.publish(files("a.txt"))
     with pytest.raises(Exception, match="inside its folder"):
         delivery.publish(files("c.txt", "../../../escaped.txt"))
-    assert_rows(delivery.read(), [("a.txt", b"a.txt")])
+    assert_rows(delivery.read_latest(), [("a.txt", b"a.txt")])
+    assert_rows(delivery.listing.read().select("location", "byte_count"), [(f"{delivery.latest_folder()}/a.txt", 5)])
     assert not list(tmp_path.rglob("escaped.txt"))
 
 

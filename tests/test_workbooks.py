@@ -82,7 +82,7 @@ def test_export_cuts_files_keeps_texts_and_replaces_an_earlier_one(spark, tmp_pa
         [(at // 4, at % 4 + 2, title) for at, title in enumerate([*titles[:-2], "ab", ""])],
     )
 
-    files = dict(rows(Delivery(spark, tmp_path / "workbooks").read()))
+    files = dict(rows(Delivery(spark, tmp_path / "workbooks").read_latest()))
     counts = dict.fromkeys(SITE_NAMES, 1) | {"Hyperpure": 3, "Master": 3}
     assert set(files) == {
         f"{output}_data_{number:05d}.xlsx" for output, count in counts.items() for number in range(count)
@@ -115,6 +115,18 @@ def test_rows_beyond_one_sheet_continue_in_further_parts(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.xlsx"))) == 5
 
 
+def test_an_upload_replaces_only_its_own_earlier_files(spark, tmp_path):
+    listed = workbook(["Vegetables"], ["Leek"])
+    deliveries = {
+        "first": [upload(number, listed, ["DMart"]) for number in (1, 2, 3)],
+        "second": [upload(2, listed, ["JioMart"]), upload(3, None)],
+    }
+    for name, uploads in deliveries.items():
+        upload_to_master_workbook(spark, write_data(tmp_path / name, term_workbooks=uploads).folder, tmp_path)
+    current = Delivery(spark, tmp_path / "downloads").listing.read().select("workbook_id", "output")
+    assert_rows(current, [(1, "DMart"), (1, "Master"), (2, "JioMart"), (2, "Master")])
+
+
 def test_workbooks_on_disk_are_priced(spark, tmp_path):
     data = write_data(tmp_path / "in", captures=[capture("JioMart", "Leek", pages.jiomart_card(), run_id=3)])
     (tmp_path / "lists").mkdir()

@@ -19,7 +19,9 @@ def strip_text(text: Column) -> Column:
 
 def collapse_spaces(text: Column) -> Column:
     """Turn each run of white space into one space and strip the ends, as a browser shows text."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}++", " "))
+    # Most texts are printable ASCII with single spaces, and checking that is far cheaper than rewriting them.
+    is_plain = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
+    return F.trim(F.when(is_plain, text).otherwise(F.regexp_replace(text, f"{_SPACE}++", " ")))
 
 
 def clean_text(text: Column) -> Column:

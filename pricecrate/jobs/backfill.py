@@ -88,7 +88,7 @@ def backfill_master(
 def restartable_master_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_step: int = DAYS_PER_STEP
 ) -> DataFrame:
-    """Run the backfill with a restart: stop it before its last day is recorded, then start it again."""
+    """Rehearse a restart of the backfill: stop it before its last day is recorded, then start it again."""
     out_dir = output_folder(spark, out_dir)
     Backfill(*read_collection(spark, data_dir), out_dir).run(days_per_step, stop=lambda days_left: days_left == 0)
     return backfill_master(spark, data_dir, out_dir, days_per_step)

@@ -24,6 +24,8 @@ class DerivedTable:
         context: Reads further tables that ``derive`` takes after the facts. They have the first scope
             column too, and are cut to the same range.
         result_key: From scopes to the columns that name them in the result, if these differ.
+        max_batches: Log and result are compacted when they have this many batches, so that a stream
+            that runs for months doesn't have to open ever more files.
     """
 
     def __init__(
@@ -34,6 +36,7 @@ class DerivedTable:
         derive: Callable[..., DataFrame],
         context: Callable[[], Sequence[DataFrame]] = tuple,
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
+        max_batches: int = 500,
     ):
         self.path = path
         self.result = Table(spark, path)
@@ -42,9 +45,14 @@ class DerivedTable:
         self._derive = derive
         self._context = context
         self._result_key = result_key
+        self._max_batches = max_batches
 
     def merge(self, facts: DataFrame) -> DataFrame:
         """Merge one batch of facts, and return the keys of the result that were derived again."""
+        for table in (self.facts, self.result):
+            if table.batch_count() >= self._max_batches:
+                table.compact()
+
         leading = F.col(self._scope[0])
         batch = self.facts.append(facts.sortWithinPartitions(leading)).last_batch()
         lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()

@@ -46,6 +46,13 @@ def own_cells(site: Site, card: Column, extras: Mapping[str, Column] | None = No
     ]
 
 
+def expand_packs(cards: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Repeat each card for every ``pack`` label on it. A card without labels keeps one row."""
+    labels = per_site([site for site in sites if "packs" in site.results.fields], lambda _: F.col("card.packs"))
+    packs = cards.select("*", F.posexplode_outer(labels.cast("array<string>")).alias("item_pos", "pack"))
+    return packs.fillna({"item_pos": 0})
+
+
 def with_options(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """The fetched menu pages, with their ``options`` as texts and the number of ``usable`` ones."""
     with_menu = [site for site in sites if site.menu]
@@ -68,19 +75,14 @@ def attach_menus(packs: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> D
 
 
 def retail_rows(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """One row per search, kept card and pack label. ``cells`` holds the site's own columns.
-
-    A card without pack labels gives one row. Every pack row repeats the prices on the card.
-    """
+    """One row per search, kept card and pack label. ``cells`` holds the site's own columns."""
     card = F.col("card")
     cards = explode_cards(winning_pages(pages, sites), *SEARCH, "attempt")
     kept = cards.where(per_site(sites, lambda site: site.keeps(card)))
-    labels = per_site([site for site in sites if "packs" in site.results.fields], lambda _: card["packs"])
-    packs = kept.select("*", F.posexplode_outer(labels.cast("array<string>")).alias("item_pos", "pack"))
 
     def cells(site: Site) -> Column:
         menu = F.when(site.value(card, "has_menu").cast("boolean"), F.col("menu"))
         return F.array(*own_cells(site, card, {"pack": F.col("pack"), "menu": menu}))
 
-    with_menus = attach_menus(packs.fillna({"item_pos": 0}), pages, sites)
+    with_menus = attach_menus(expand_packs(kept, sites), pages, sites)
     return with_menus.select(*SEARCH, "card_pos", "item_pos", per_site(sites, cells).alias("cells"))

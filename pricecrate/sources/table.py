@@ -58,6 +58,11 @@ class Table:
             rows = rows.join(newest, [*same_key, F.col("batch") < F.col("replaced_in")], "left_anti")
         return rows.select(*schema.names)
 
+    def batch_count(self) -> int:
+        """The number of batches that a read has to go through."""
+        state = self._state()
+        return len(state.rows) if state else 0
+
     def last_batch(self) -> DataFrame:
         """The rows of the latest write alone."""
         state = self._existing_state()

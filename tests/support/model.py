@@ -22,13 +22,35 @@ REQUIRED = {
     "Hyperpure": ["title", "price"],
     "JioMart": ["title", "price", "real_price"],
 }
-HEADERS = (
-    "Search Term,JioMart_Title,JioMart_Offer,JioMart_Price,JioMart_Real_Price,Source,DMart_Title,DMart_MRP,"
-    "DMart_Price,DMart_Offer,DMart_Dropdown_Options,BigBasket_Title,BigBasket_Price,BigBasket_Original_Price,"
-    "BigBasket_Discount,BigBasket_Pack_Size,BigBasket_Dropdown_Prices,Hyperpure_Product_Title,Hyperpure_Price,"
-    "Hyperpure_Category,Hyperpure_SUPERSAVER_Information,Agmarknet_Commodity,Agmarknet_Variety,Agmarknet_MAX,"
-    "Agmarknet_MIN,Agmarknet_Modal"
-).split(",")
+# The headers of the master sheet, in sheet order.
+HEADERS = [
+    "Search Term",
+    "JioMart_Title",
+    "JioMart_Offer",
+    "JioMart_Price",
+    "JioMart_Real_Price",
+    "Source",
+    "DMart_Title",
+    "DMart_MRP",
+    "DMart_Price",
+    "DMart_Offer",
+    "DMart_Dropdown_Options",
+    "BigBasket_Title",
+    "BigBasket_Price",
+    "BigBasket_Original_Price",
+    "BigBasket_Discount",
+    "BigBasket_Pack_Size",
+    "BigBasket_Dropdown_Prices",
+    "Hyperpure_Product_Title",
+    "Hyperpure_Price",
+    "Hyperpure_Category",
+    "Hyperpure_SUPERSAVER_Information",
+    "Agmarknet_Commodity",
+    "Agmarknet_Variety",
+    "Agmarknet_MAX",
+    "Agmarknet_MIN",
+    "Agmarknet_Modal",
+]
 
 
 def grouped(items, key):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.jobs.ingest import ingest_captures
 from pricecrate.jobs.site_prices import hyperpure_prices
+from pricecrate.operators.incremental import DerivedTable
 from pricecrate.session import shared_folder, staged
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.schemas import SchemaMismatch
@@ -69,6 +70,17 @@ def test_a_table_without_rows_keeps_its_schema(spark, tmp_path, frame):
     assert_rows(table.append(frame(("007", 1))).read(), [("007", 1)])
 
 
+def test_a_derived_table_follows_its_facts_and_compacts_itself(spark, tmp_path, frame):
+    def highest_if_odd(facts):
+        return facts.groupBy("key").agg(F.max("value").alias("value")).where(F.col("value") % 2 == 1)
+
+    table = DerivedTable(spark, str(tmp_path / "odd"), ["key"], highest_if_odd, max_batches=2)
+    for batch in ([("a", 1), ("b", 1), ("c", 1)], [("a", 3), ("c", 2)], [], [("a", 2)]):
+        table.merge(frame(*batch))
+    assert_rows(table.read(), [("a", 3), ("b", 1)])
+    assert table.facts.batch_count() == table.result.batch_count() == 2
+
+
 def test_a_delivery_is_replaced_as_a_whole(spark, tmp_path):
     def files(*names):
         return spark.createDataFrame([(name, name.encode()) for name in names], "name string, content binary")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.amounts import WEIGHING_STEPS, amount, per_kilogram
 from pricecrate.functions.cards import LABEL_SEPARATOR, OFFER_SEPARATOR, OPTION_SEPARATOR
-from pricecrate.functions.text import clean_text
+from pricecrate.functions.text import clean_text, is_blank
 from pricecrate.layout import column_names
 from pricecrate.operators.columns import where_present
 from pricecrate.session import in_parallel, output_folder
@@ -16,7 +16,6 @@ from pricecrate.sources.inputs import read_spread
 from pricecrate.sources.table import save
 
 PRODUCT = ("site", "title", "pack")
-LISTING = ("run_id", "row_pos", "scraped_at", "site", "term", "title", "pack", "price")
 
 _TIER = r"(?s)\A([^/]*)/(.*?) for (.*)\z"
 
@@ -31,22 +30,22 @@ def _own_text(name: str) -> Column:
     return per_site(retailers_with(name), lambda site: F.col(site.column_of(name)))
 
 
-def _typed_columns() -> dict[str, Column]:
-    return {
-        "term": F.lower(clean_text(F.col("search_term"))),
-        "title": clean_text(_own_text("title")),
-        "pack": F.coalesce(clean_text(_own_text("pack")), F.lit("")),
-        "price": amount(_own_text("price")),
-    }
-
-
 def listings(archive: DataFrame, *texts: str) -> DataFrame:
     """The retailers' rows that have a term and a title, cleaned and with a numeric price if they show one.
 
     Each value named in ``texts``, such as ``offer``, comes along unchanged as ``<name>_text``.
     """
-    typed = archive.where(of_sites(retailers())).withColumns(_typed_columns())
-    narrow = typed.select(*LISTING, *(_own_text(name).alias(f"{name}_text") for name in texts))
+    narrow = archive.where(of_sites(retailers())).select(
+        "run_id",
+        "row_pos",
+        "scraped_at",
+        "site",
+        F.lower(clean_text(F.col("search_term"))).alias("term"),
+        clean_text(_own_text("title")).alias("title"),
+        F.coalesce(clean_text(_own_text("pack")), F.lit("")).alias("pack"),
+        amount(_own_text("price")).alias("price"),
+        *(_own_text(name).alias(f"{name}_text") for name in texts),
+    )
     return where_present(narrow, "term", "title")
 
 
@@ -80,17 +79,20 @@ def price_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     were. Those that only lack the price are listings too.
     """
     archive, out_dir = read_archive(spark, data_dir), output_folder(spark, out_dir)
-    table = listings(archive, "list_price").select(*LISTING, amount(F.col("list_price_text")).alias("list_price"))
+    table = listings(archive, "list_price").withColumn("list_price", amount(F.col("list_price_text")))
 
-    typed = _typed_columns()
-    reason = F.coalesce(*(F.when(typed[name].isNull(), f"no_{name}") for name in ("term", "title", "price")))
+    reason = (
+        F.when(is_blank(F.col("search_term")), "no_term")
+        .when(is_blank(_own_text("title")), "no_title")
+        .when(amount(_own_text("price")).isNull(), "no_price")
+    )
     texts = [name for site in retailers() for name in column_names(site.columns)]
     judged = archive.where(of_sites(retailers())).select(
         "run_id", "row_pos", "scraped_at", "site", "search_term", *texts, reason.alias("reason")
     )
     stored, _ = in_parallel(
         spark,
-        lambda: save(table, f"{out_dir}/listings"),
+        lambda: save(table.drop("list_price_text"), f"{out_dir}/listings"),
         lambda: save(judged.where(F.col("reason").isNotNull()), f"{out_dir}/unreadable_listings"),
     )
     return stored

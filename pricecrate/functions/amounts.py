@@ -10,8 +10,8 @@ MAX_GRAMS = 1_000_000
 
 def amount(text: Column) -> Column:
     """The first number in a text as ``decimal(12,2)``; null if there is none, or it is zero or too large."""
-    digits = F.replace(F.regexp_extract(text, _AMOUNT, 0), F.lit(","))
-    return F.nullif(F.nullif(digits, F.lit("")).try_cast("decimal(12,2)"), F.lit(0))
+    digits = F.concat(F.lit("0"), F.replace(F.regexp_extract(text, _AMOUNT, 0), F.lit(",")))
+    return F.nullif(digits.try_cast("decimal(12,2)"), F.lit(0))
 
 
 def _first_weight(text: Column) -> Column:

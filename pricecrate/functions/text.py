@@ -29,6 +29,11 @@ def clean_text(text: Column) -> Column:
     return F.nullif(F.nullif(collapse_spaces(text), F.lit("")), F.lit(NOT_AVAILABLE))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``clean_text`` would give null, without the cost of cleaning."""
+    return text.isNull() | text.rlike(rf"\A{_SPACE}*+(?:{NOT_AVAILABLE}{_SPACE}*+)?\z")
+
+
 def word_sequence(text: Column) -> Column:
     """The runs of letters and combining marks in a text, in order and in lower case."""
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), lambda word: F.lower(word))

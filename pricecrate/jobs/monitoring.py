@@ -7,24 +7,20 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.times import MINUTE, WEEK, more_than, time_slot, utc_day
 from pricecrate.jobs.records import CARD_VALUES, card_value
-from pricecrate.markup import Field, PageSpec, Selector
 from pricecrate.operators.ordered import with_previous
 from pricecrate.plans.pages import (
-    RESULTS,
     SEARCH,
     all_cards,
     first_cards,
     is_allowed_attempt,
-    is_fetched,
     is_ready,
+    page_classes,
     parse_pages,
 )
 from pricecrate.session import staged
-from pricecrate.sites import SITES, of_sites, per_site, retailers, retailers_with
+from pricecrate.sites import of_sites, per_site, retailers, retailers_with
 from pricecrate.sources.inputs import read_sites, read_spread
 
-_CLASS_LISTS = PageSpec({"class_lists": Field(Selector(attribute="class"), take="all", attribute="class")})
-
 
 def card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each search the cards that were found, read within the site's limit, kept and dropped."""
@@ -48,14 +44,10 @@ def markup_class_drift(spark: SparkSession, data_dir: str, margin: timedelta = W
     A name has ``appeared`` or ``vanished`` if it is missing for more than ``margin`` at the start
     or the end of the time that the site's pages cover.
     """
-    fetched = read_spread(spark, data_dir, "captures").where(is_fetched())
-    pages = parse_pages(fetched, {(site.name, RESULTS): _CLASS_LISTS for site in SITES})
-    # The leading space gives every page the empty token, whose row then spans all pages of the site.
-    class_text = F.concat(F.lit(" "), F.concat_ws(" ", F.array_distinct(F.get("records", 0)["class_lists"])))
+    # Every page also gets the empty token, whose row then spans all pages of the site.
     tokens = staged(
-        pages.select("capture_id", "site", "captured_at", class_text.alias("classes"))
-        .distinct()
-        .select("site", "captured_at", F.explode(F.array_distinct(F.split("classes", " "))).alias("class_token"))
+        page_classes(read_spread(spark, data_dir, "captures"))
+        .withColumn("class_token", F.explode(F.array_append("classes", "")))
         .groupBy("site", "class_token")
         .agg(
             F.count("*").alias("page_count"),

@@ -2,15 +2,16 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.functions.times import utc_day
+from pricecrate.functions.times import DAY, more_than, utc_day
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.ordered import first_per_key
-from pricecrate.plans.pages import RESULTS, all_cards, is_fetched, parse_pages
+from pricecrate.plans.pages import RESULTS, all_cards, is_fetched, page_classes, parse_pages
 from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, per_site, retailers
 from pricecrate.sources.inputs import read_spread
@@ -35,81 +36,86 @@ def _roles(site: Site) -> dict[str, str]:
     }
 
 
-def class_uses(captures: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """One row per page and distinct use of a class, with hashes of the element's traits.
+def possible_successors(captures: DataFrame, sites: Sequence[Site], margin: timedelta) -> DataFrame:
+    """Pair each needed class with those that show up more than ``margin`` later and never share a page with it."""
+    roles = per_site(sites, lambda site: F.create_map(*(F.lit(text) for pair in _roles(site).items() for text in pair)))
+    needed = sorted({token for site in sites for token in _roles(site)})
+    seen_with = F.array(*(F.when(F.bool_or(F.col("has")[at]), token) for at, token in enumerate(needed)))
+    classes = staged(
+        page_classes(captures, sites)
+        .withColumn("has", F.array(*(F.array_contains("classes", token) for token in needed)))
+        .withColumn("token", F.explode_outer("classes"))
+        .groupBy("site", "token")
+        .agg(F.count("*"), F.min("captured_at"), F.array_compact(seen_with))
+        .toDF("site", "new_class", "pages", "first_seen", "seen_with")
+    )
+    with_role = classes.select("site", roles[F.col("new_class")], "new_class", "first_seen")
+    one_row_per_needed_class = with_role.toDF("site", "role", "old_class", "old_since").dropna()
+    pairs = classes.join(F.broadcast(one_row_per_needed_class), "site")
+    is_new = roles[F.col("new_class")].isNull() & more_than(margin, F.col("old_since"), F.col("first_seen"))
+    return pairs.where(is_new & ~F.array_contains("seen_with", F.col("old_class")))
 
-    ``needed`` lists the classes of the site's selectors that occur on the same page.
-    """
+
+def class_traits(captures: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """For each class ``token`` and ``trait``, how often its elements have each hashed ``value`` of that trait."""
     pages = parse_pages(captures, {(site.name, RESULTS): _ELEMENTS for site in sites})
-    on_page = F.split(F.array_join(F.array_distinct("records.classes"), " "), " ")
-    needed = F.array_intersect(per_site(sites, lambda site: F.lit(list(_roles(site)))), on_page)
-    page_columns = ("capture_id", "site", "captured_at", "needed")
-    elements = pages.withColumn("needed", needed).select(*page_columns, F.inline("records"))
     text_traits = {
         "wording": F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Sc}%]+", ""),
         "shape": F.regexp_replace(F.regexp_replace("text", r"[^0-9\p{Sc}%]+", "a"), r"[0-9]++(?:a[0-9]++)*+", "9"),
     }
     tokens = F.split("classes", " ")
-    class_traits = {
+    name_traits = {
         "stem": F.regexp_extract("token", r"\A(.*?)(?:__[^_]+|-sc-.*)?\z", 1),
         "companions": F.array_remove(tokens, F.col("token")),
     }
-    uses = elements.withColumns(text_traits).withColumn("token", F.explode(tokens)).withColumns(class_traits)
-    hashes = (F.xxhash64(trait).alias(trait) for trait in TRAIT_WEIGHTS)
-    return uses.select(*page_columns, "token", *hashes).distinct()
-
-
-def class_replacements(uses: DataFrame, sites: Sequence[Site], min_score: float) -> DataFrame:
-    """The best successor of each needed class, if it has one.
-
-    A successor shows up later and never shares a page with the old class. Its ``score`` is the
-    weighted share of its uses whose traits the old class had too.
-    """
-    roles = per_site(sites, lambda site: F.create_map(*(F.lit(text) for pair in _roles(site).items() for text in pair)))
-    is_needed = F.map_contains_key(roles, F.col("token"))
-    classes = uses.groupBy("site", "token").agg(
-        F.count("*").alias("uses"),
-        F.count_distinct("capture_id").alias("pages"),
-        F.min("captured_at").alias("first_seen"),
+    return (
+        pages.select("capture_id", "site", F.inline("records"))
+        .withColumns(text_traits)
+        .withColumn("token", F.explode(tokens))
+        .withColumns(name_traits)
+        .select("capture_id", "site", "token", *(F.xxhash64(trait).alias(trait) for trait in TRAIT_WEIGHTS))
+        .distinct()
+        .unpivot(["site", "token"], list(TRAIT_WEIGHTS), "trait", "value")
+        .groupBy("site", "token", "trait", "value")
+        .count()
     )
-    together = uses.select("site", "token", F.explode("needed").alias("old_class")).distinct()
-    trait_uses = uses.unpivot(["site", "token"], list(TRAIT_WEIGHTS), "trait", "value")
-    traits = trait_uses.groupBy(*trait_uses.columns).count()
 
-    old_traits = traits.where(is_needed).select("site", "trait", "value", F.col("token").alias("old_class"))
-    old_classes = classes.where(is_needed).select("site", "token", "first_seen").toDF("site", "old_class", "old_since")
+
+def best_successors(pairs: DataFrame, traits: DataFrame, min_score: float) -> DataFrame:
+    """Pick among possible successors. A ``score`` is the weighted share of uses with traits of the old class."""
+    of_new = traits.withColumnRenamed("token", "new_class")
+    of_old = traits.toDF("site", "old_class", "trait", "value", "old_count")
     weights = F.create_map(*(F.lit(each) for pair in TRAIT_WEIGHTS.items() for each in pair))
-    candidates = (
-        lookup(traits.where(~is_needed), old_traits, ["site", "trait", "value"])
-        .groupBy("site", "old_class", "token")
-        .agg(F.sum(F.col("count") * weights[F.col("trait")]).alias("evidence"))
-        .join(together, ["site", "token", "old_class"], "left_anti")
-        .join(classes, ["site", "token"])
-        .join(old_classes, ["site", "old_class"])
-        .withColumn("score", F.round(F.col("evidence") / F.col("uses"), 4))
-        .where((F.col("score") >= min_score) & (F.col("first_seen") > F.col("old_since")))
-    )
-    best = first_per_key(candidates.withColumn("doubt", -F.col("score")), ["site", "old_class"], ["doubt", "token"])
-    return first_per_key(best, ["site", "token"], ["doubt", "old_class"]).select(
-        "site",
-        roles[F.col("old_class")].alias("role"),
-        "old_class",
-        F.col("token").alias("new_class"),
-        "score",
-        "pages",
-        "first_seen",
+    weighted = F.col("count") * weights[F.col("trait")]
+    score = F.sum(F.when(F.col("old_count").isNotNull(), weighted)) / F.sum(weighted)
+    scored = (
+        lookup(lookup(of_new, pairs, ["site", "new_class"]), of_old, ["site", "old_class", "trait", "value"], "left")
+        .groupBy("site", "role", "old_class", "new_class", "pages", "first_seen")
+        .agg(F.round(score, 4).alias("score"))
+        .where(F.col("score") >= min_score)
+        .withColumn("doubt", -F.col("score"))
     )
+    per_old_class = first_per_key(scored, ["site", "old_class"], ["doubt", "new_class"])
+    best = first_per_key(per_old_class, ["site", "new_class"], ["doubt", "old_class"])
+    return best.select("site", "role", "old_class", "new_class", "score", "pages", "first_seen")
 
 
 def suggest_selector_repairs(
-    spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES, min_score: float = MIN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    sites: Sequence[Site] = SITES,
+    min_score: float = MIN_SCORE,
+    margin: timedelta = DAY,
 ) -> DataFrame:
     """Propose a ``new_class`` for each ``old_class`` that a retailer seems to have renamed.
 
     The pairs can be passed on as they are, to ``Site.renamed`` or to the job that reprocesses pages.
+    Texts are only compared for the sites where a cheap count of classes finds possible successors.
     """
-    sites = retailers(sites)
-    return class_replacements(staged(class_uses(read_spread(spark, data_dir, "captures"), sites)), sites, min_score)
+    captures, sites = read_spread(spark, data_dir, "captures"), retailers(sites)
+    pairs = possible_successors(captures, sites, margin)
+    changed = F.col("site").isin([row.site for row in pairs.select("site").distinct().collect()])
+    return best_successors(pairs, staged(class_traits(captures.where(changed), sites)), min_score)
 
 
 def trial_selector_repairs(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import HOUR, more_than
-from pricecrate.markup import MarkerSpec, Spec
+from pricecrate.markup import Field, MarkerSpec, PageSpec, Selector, Spec
 from pricecrate.operators.extraction import with_records
 from pricecrate.sites import SITES, Site, per_site
 
@@ -26,6 +26,8 @@ FETCH_ERROR, NO_CARDS = "fetch_error", "no_cards"
 SEARCH = ("run_id", "site", "search_term")
 PRICE_PAGE_COLUMNS = ("capture_id", *SEARCH, "kind", "attempt", "card_pos", "pack_pos", "fetched", "found", "records")
 
+_CLASS_LISTS = PageSpec({"class_lists": Field(Selector(attribute="class"), take="all", attribute="class")})
+
 type Layouts = Mapping[tuple[str, str], Spec]
 
 
@@ -97,6 +99,14 @@ def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame
     return parse_pages(usable, first_cards(sites) | menus(sites)).select(*PRICE_PAGE_COLUMNS)
 
 
+def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """Each fetched results page once, with the distinct ``classes`` of its elements."""
+    pages = parse_pages(captures.where(is_fetched()), {(site.name, RESULTS): _CLASS_LISTS for site in sites})
+    class_text = F.concat_ws(" ", F.array_distinct(F.get("records", 0)["class_lists"]))
+    once = pages.select("capture_id", "site", "captured_at", class_text.alias("classes")).distinct()
+    return once.withColumn("classes", F.array_except(F.split("classes", " "), F.lit([""])))
+
+
 def failed_pages(pages: DataFrame) -> DataFrame:
     """Each results page that isn't ready, once, with the reason and its whole HTML."""
     failed = pages.where(F.col("reason").isNotNull())

@@ -62,13 +62,12 @@ def search_outcomes(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFram
     ready = F.col("found") > 0
     commodity = per_site(markets(sites), lambda _: F.when(is_block(block), block["label"])).cast("string")
     parts = tries.groupBy("run_id", "site", F.when(~is_market, F.col("search_term")).alias("search_term"), commodity)
+    of_winner = F.min_by(per_site(sites, gives_rows), F.when(ready, F.struct(*BLOCK_ORDER)))
     judged = parts.agg(
         F.max("attempt").alias("last_attempt"),
         F.max("fetched").alias("fetched"),
         F.max(ready).alias("ready"),
-        F.coalesce(F.min_by(per_site(sites, gives_rows), F.when(ready, F.struct(*BLOCK_ORDER))), F.lit(False)).alias(
-            "answered"
-        ),
+        of_winner.eqNullSafe(True).alias("answered"),
     )
     figures = ("last_attempt", "fetched", "ready", "answered")
     return judged.groupBy(*SEARCH).agg(*(F.max(figure).alias(figure) for figure in figures))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.amounts import WEIGHING_STEPS, amount, per_kilogram
 from pricecrate.functions.cards import chunks
-from pricecrate.functions.text import clean_text, collapse_spaces, product_words, strip_text
+from pricecrate.functions.text import clean_text, collapse_spaces, is_blank, product_words, strip_text
 from pricecrate.functions.times import seconds_between, utc_day, utc_month, utc_week
 from tests.support.compare import assert_rows
 
@@ -35,6 +35,7 @@ def test_white_space_is_what_python_calls_so(check):
     check(strip_text, [(text, text.strip()) for text in texts])
     check(collapse_spaces, [(text, " ".join(text.split())) for text in texts])
     check(clean_text, [(" N/A\n", None), ("\t", None), (None, None), ("n/a", "n/a")])
+    check(is_blank, [(f"{each}N/A{each}", each in spaces) for each in spaces + others] + [("", True), (None, True)])
 
 
 def test_amounts(check):

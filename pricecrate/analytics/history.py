@@ -1,6 +1,7 @@
 """The course of each product's price. A product is a site, a title and a pack."""
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_prices(rows: DataFrame) -> DataFrame:
-    newest_then_lowest = F.struct(-F.unix_micros("last_seen"), "price")
+    # Prices are below 10^10, so one number can order by both. Unlike a struct, it needs no sort.
+    newest_then_lowest = F.col("price") - F.unix_micros("last_seen").cast("decimal(19,0)") * Decimal(10**10)
     return rows.groupBy(*PRODUCT).agg(
-        F.min(newest_then_lowest)["price"].alias("price"),
+        F.min_by("price", newest_then_lowest).alias("price"),
         F.min("lowest_price").alias("lowest_price"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
@@ -54,7 +56,7 @@ def merge_current_prices(table: Table, archive_rows: DataFrame) -> None:
     Stored and new rows combine by minimum and maximum alone, so batches may come in any order and twice.
     """
     seen = F.col("scraped_at")
-    singles = observations(priced_listings(archive_rows)).withColumns(
+    singles = priced_listings(archive_rows).withColumns(
         {"lowest_price": F.col("price"), "first_seen": seen, "last_seen": seen}
     )
     if not table.exists():

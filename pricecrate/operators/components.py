@@ -58,8 +58,10 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     smaller = {}
 
     def root(node):
+        """The smallest node that ``node`` leads to. The way there is halved for the next search."""
         while node in smaller:
-            smaller[node] = node = smaller.get(smaller[node], smaller[node])
+            smaller[node] = smaller.get(smaller[node], smaller[node])
+            node = smaller[node]
         return node
 
     def stars(schema: pa.Schema) -> pa.RecordBatch:

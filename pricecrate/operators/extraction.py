@@ -1,7 +1,7 @@
 """Turn a table of pages into a table of records.
 
 Pages go to Python once, in Arrow batches, straight from the scan. Only the extracted texts come
-back, so nothing downstream has to move HTML.
+back, so nothing downstream has to move HTML. Copies of a page within a batch are parsed only once.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -31,11 +31,12 @@ def with_records(pages: DataFrame, html: Column, layout: Column, specs: Mapping[
     def read_records(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         memos = {name: TagMemo(_selectors(spec)) for name, spec in specs.items()}
         for names, sources in batches:
-            results = [
-                _read(source.decode(errors="replace"), specs[name], memos[name]) if source else (0, [])
-                for name, source in zip(names.to_pylist(), sources.to_pylist(), strict=True)
-            ]
-            yield pa.array(results, result_type)
+            batch = list(zip(names.to_pylist(), sources.to_pylist(), strict=True))
+            once = {
+                (name, source): _read(source.decode(errors="replace"), specs[name], memos[name]) if source else (0, [])
+                for name, source in dict.fromkeys(batch)
+            }
+            yield pa.array([once[page] for page in batch], result_type)
 
     # As a generator's output the result is never copied into later filters, which would parse again.
     return pages.select("*", F.inline(F.array(read_records(layout, html.cast("binary")))))

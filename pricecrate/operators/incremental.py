@@ -59,7 +59,9 @@ class DerivedTable:
         in_range = leading.between(F.lit(lowest), F.lit(highest))
 
         touched = batch.select(*self._scope).distinct()
-        their_facts = lookup(self.facts.read().where(in_range), touched, self._scope, "left_semi")
+        their_facts = self.facts.read().where(in_range)
+        if self.facts.batch_count() > 1:
+            their_facts = lookup(their_facts, touched, self._scope, "left_semi")
         keys = self._result_key(touched)
         self.result.replace(self._derive(their_facts, *(table.where(in_range) for table in self._context())), keys)
         return keys

@@ -3,8 +3,8 @@
 A capture is *fetched* if it has HTML and no error. A results page is *ready* if it was fetched and
 shows at least one card or commodity row.
 
-Redelivered captures are parsed like any other and removed afterwards, from narrow rows. Removing
-them first would shuffle all HTML to save a small share of the parsing.
+Redelivered captures are removed after parsing, from narrow rows. Removing them first would shuffle
+all HTML to save a small share of the work.
 """
 
 from collections.abc import Mapping, Sequence

@@ -20,14 +20,6 @@ from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.schemas import SCHEMAS, SchemaMismatch, column_types
 from pricecrate.sources.table import Table
 
-# Tables whose rows are costly to process, with columns that spread them evenly.
-_SPREAD_BY = {
-    "captures": ["capture_id"],
-    "pages": ["page_id"],
-    "term_workbooks": ["workbook_id"],
-    "saved_workbooks": ["file_id"],
-    "master_archive": ["run_id", "row_pos"],
-}
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MISFITS_NAMED = 5
 
@@ -53,12 +45,14 @@ def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table for costly per-row work, such as parsing.
 
-    Files too small to give half of the cores a split are repartitioned. Large ones never are.
+    Files too small to give half of the cores a split are repartitioned, by each row's place in its
+    file, so that even copies of one row are spread. Large ones never are.
     """
-    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     is_small = Folder(spark, data_dir).is_smaller(f"{name}.parquet", cores * _SMALLEST_SPLIT_BYTES // 2)
-    return rows.repartition(cores, *_SPREAD_BY[name]) if is_small else rows
+    if not is_small or Table(spark, f"{data_dir}/{name}").exists():
+        return read_table(spark, data_dir, name)
+    return read_delivered(spark, data_dir, name).repartition(cores, "_metadata.file_name", "_metadata.row_index")
 
 
 def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricecrate.sources.filesystem import Folder
+from pricecrate.sources.filesystem import Folder, literal
 from pricecrate.sources.inputs import read_spread, read_table
 from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table
@@ -57,16 +58,16 @@ def consume(
             merge(spark.createDataFrame([], SCHEMAS[table]))
         return
     landing = Folder(spark, f"{path}_landing")
-    delivery = _delivery_number(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)
-    for number in range(feed.deliveries):
+    periods = _arrival_periods(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)
+    for number, in_period in enumerate(periods):
         if not landing.has(f"{number}/_SUCCESS"):
-            arriving = read_spread(spark, data_dir, table).where(delivery == number)
-            arriving.write.parquet(f"{landing.path}/{number}", "append")
-        follow(spark, table, Feed(landing.path, max_files=feed.max_files), progress, merge).awaitTermination()
+            read_spread(spark, data_dir, table).where(in_period).write.parquet(f"{landing.path}/{number}", "append")
+        follow(spark, table, Feed(literal(landing.path), max_files=feed.max_files), progress, merge).awaitTermination()
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Cut the time in which ``rows`` arrived into equal parts."""
+def _arrival_periods(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    """Conditions that cut the time in which ``rows`` arrived into ``count`` equal parts."""
     seconds = F.unix_seconds(arrival)
-    first, last = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
-    return F.floor((seconds - first) * deliveries / (last - first + 1))
+    start, end = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds)) + 1).first()
+    bounds = (F.timestamp_seconds(F.lit(start + (end - start) * part // count)) for part in range(count + 1))
+    return [(F.col(arrival) >= since) & (F.col(arrival) < until) for since, until in pairwise(bounds)]

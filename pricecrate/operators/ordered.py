@@ -73,7 +73,8 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Number the rows of a few very large keys from 0, when ``order`` offers no natural blocks.
 
     A range sort spreads the rows evenly. It is stored, because its boundaries come from a sample and
-    would differ in a second evaluation. Only one count per key and partition is then accumulated.
+    would differ in a second evaluation. Only one count per key and partition is then accumulated. These
+    are stored too: knowing how few they are, Spark joins them without shuffling the rows again.
     """
     ranged = staged(
         rows.repartitionByRange(*keys, *order)
@@ -81,7 +82,7 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     up_to_part, span = Window.partitionBy(*keys).orderBy("_part"), F.struct(*keys, "_part").alias("_span")
-    shifts = (
+    shifts = staged(
         ranged.groupBy(*keys, "_part")
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
         .select(span, (F.sum("_rows").over(up_to_part) - 1 - F.col("_last")).alias("_shift"))

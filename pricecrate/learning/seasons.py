@@ -17,8 +17,7 @@ QUARTERS = ("q1", "q2", "q3", "q4")
 def seasonal_profiles(priced: DataFrame) -> DataFrame:
     """The median price per quarter of each product that has all four, years pooled.
 
-    Its ``profile`` is their logarithms less their mean, so that the price level doesn't matter. It is
-    rounded, so that equal shapes at different levels are exactly equal.
+    Its ``profile`` is their logarithms less their mean, so that the price level doesn't matter.
     """
     dated = priced.withColumn("quarter", F.quarter(utc_day(F.col("scraped_at"))))
     per_quarter = (
@@ -27,14 +26,16 @@ def seasonal_profiles(priced: DataFrame) -> DataFrame:
     )
     products = exact_median(dated, [*PRODUCT, "quarter"], "price").groupBy(*PRODUCT).agg(*per_quarter).dropna()
     mean = sum(F.log(name) for name in QUARTERS) / len(QUARTERS)
-    return products.withColumn("profile", F.array(*(F.round(F.log(name) - mean, 10) for name in QUARTERS)))
+    return products.withColumn("profile", F.array(*(F.log(name) - mean for name in QUARTERS)))
 
 
 def with_clusters(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add each profile's ``cluster``, found by k-means, which needs at least two different profiles."""
-    if len(profiles.select("profile").distinct().take(2)) < 2:
+    # Equal shapes at different price levels differ in their last bits, which must not part them.
+    shape = F.transform("profile", lambda value: F.round(value, 10))
+    if len(profiles.select(shape).distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    points = profiles.withColumn("features", array_to_vector(shape))
     model = KMeans(k=clusters, predictionCol="cluster", seed=seed, maxIter=100, tol=1e-4).fit(points)
     return model.transform(points).drop("features")
 

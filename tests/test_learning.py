@@ -190,6 +190,19 @@ def test_seasonal_clusters(spark, data, tmp_path):
         assert sum(own) <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_equal_shapes_share_a_cluster_at_any_price_level(spark, tmp_path):
+    shapes = {"flat": [1, 1, 1, 1], "peak": [1, 3, 1, 1]}
+    archive = [
+        listing(f"{name} {level}", str(level * factor), scraped_at=at(days=91 * quarter))
+        for name, factors in shapes.items()
+        for level in (7, 13, 110, 999)
+        for quarter, factor in enumerate(factors)
+    ]
+    clustered = cluster_price_seasons(spark, write_data(tmp_path, master_archive=archive).folder)
+    pairs = rows(clustered.select(F.substring_index("title", " ", 1), "cluster").distinct())
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 2
+
+
 def test_the_renamed_classes_of_the_sample_are_found(spark, sample):
     assert_rows(
         suggest_selector_repairs(spark, sample.folder).select("old_class", "new_class"), HYPERPURE_REDESIGN.items()

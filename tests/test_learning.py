@@ -73,8 +73,9 @@ def test_commodity_on_later_labels(spark, sample, tmp_path):
     assert (predicted["ZZZ ONION"], predicted["Onion Pickle"]) == ("Onion", "other") and predicted["123"] is not None
 
 
-def test_the_archive_is_classified(spark, sample):
-    classified = classify_listings(spark, sample.folder)
+def test_the_archive_is_classified(spark, sample, tmp_path):
+    classified = classify_listings(spark, sample.folder, tmp_path)
+    assert_rows(classify_listings(spark, sample.folder, models=tmp_path), rows(classified))
     listed = sample.sql(f"SELECT site, term, title, count(*) FROM ({statement('price_listings')}) GROUP BY ALL")
     assert_rows(classified.drop("relevance", "commodity"), listed.to_pylist())
 

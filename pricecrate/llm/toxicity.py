@@ -30,7 +30,7 @@ _WINDOW_CODES = 32
 _COMMON_CODES, _DISTINCTIVE_CODES = 32, 4096
 
 # A term is distinctive if it is this much more frequent in its class, with this log-likelihood ratio.
-_MIN_FREQUENCY_RATIO, _MIN_EVIDENCE = 10, 8
+_MIN_FREQUENCY_RATIO, _MIN_EVIDENCE = 10, 6
 
 _CALIBRATION_FOLDS = 3
 _ORDINARY_WINDOWS_BELOW_THRESHOLD = 0.99
@@ -104,8 +104,9 @@ def _dictionaries(examples: DataFrame) -> ToxicityModel:
 
     def code_pairs(texts: pa.Array) -> list:
         codes, offsets = _codes(texts)
-        before = np.roll(codes, 1)
-        before[offsets[:-1][np.diff(offsets) > 0]] = 0
+        # Two codes back, even a stem finds another word. The first two codes of a text have none before them.
+        has_context = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets)) >= 2
+        before = np.roll(codes, 2) * has_context
         pairs = pa.StructArray.from_arrays([before.astype(np.int16), codes], ["before", "code"])
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), pairs)]
 
@@ -137,7 +138,7 @@ def _with_gains(documents: DataFrame, model: ToxicityModel, text: str) -> DataFr
         starts = [start for first, end in pairwise(offsets.tolist()) for start in range(first, end, _WINDOW_CODES)]
         cuts, content = (np.array([*starts, len(codes)]) * _CODE.itemsize).tolist(), codes.tobytes()
         # zstandard stores a window as it is unless it saves enough. A run of zeros makes sure that it does.
-        windows = [bytes(32) + content[start:end] for start, end in pairwise(cuts)]
+        windows = [content[start:end] + bytes(40) for start, end in pairwise(cuts)]
         saved = _compressed_sizes(windows, model.ordinary) - _compressed_sizes(windows, model.toxic)
         return [pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), saved)]
 
@@ -146,9 +147,11 @@ def _with_gains(documents: DataFrame, model: ToxicityModel, text: str) -> DataFr
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=16, hash_log=16, chain_log=16, min_match=7, search_log=1
+        strategy=zstandard.STRATEGY_FAST, window_log=16, hash_log=16, chain_log=16, min_match=7, search_log=1
     )
-    dictionary = zstandard.ZstdCompressionDict(b"\xff" * 8 + content, zstandard.DICT_TYPE_RAWCONTENT)
+    # zstandard tunes itself to the size of a dictionary, so both are filled up to the same one.
+    filled = content.rjust((_COMMON_CODES + _DISTINCTIVE_CODES + 1) * _CODE.itemsize, b"\xff")
+    dictionary = zstandard.ZstdCompressionDict(filled, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int32, len(windows))

@@ -66,6 +66,7 @@ class JointLikelihood:
         self._size = first.shape[1]
         self._u = first_sizes / (first_sizes + second_sizes)
         self._v = 1 - self._u
+        self._size_ratio = np.minimum(first_sizes, second_sizes) / np.maximum(first_sizes, second_sizes)
 
     def estimate(self) -> np.ndarray:
         """The similarity of greatest likelihood."""
@@ -76,7 +77,8 @@ class JointLikelihood:
     def allows(self, similarity: float, miss_probability: float) -> np.ndarray:
         """Which pairs may reach ``similarity``, by a likelihood-ratio test that errs about that rarely."""
         best = self.estimate()
-        return (best >= similarity) | (self._log(similarity) - self._log(best) >= np.log(miss_probability))
+        is_likely = (best >= similarity) | (self._log(similarity) - self._log(best) >= np.log(miss_probability))
+        return is_likely & (self._size_ratio >= similarity)
 
     def _log(self, similarity: np.ndarray | float) -> np.ndarray:
         outcomes = (

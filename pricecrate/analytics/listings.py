@@ -12,7 +12,7 @@ from pricecrate.layout import column_names
 from pricecrate.operators.columns import where_present
 from pricecrate.session import in_parallel, output_folder
 from pricecrate.sites import HYPERPURE, of_sites, per_site, retailers, retailers_with
-from pricecrate.sources.inputs import read_spread
+from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import save
 
 PRODUCT = ("site", "title", "pack")
@@ -22,7 +22,7 @@ _TIER = r"(?s)\A([^/]*)/(.*?) for (.*)\z"
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the master archive."""
-    return read_spread(spark, data_dir, "master_archive")
+    return read_table(spark, data_dir, "master_archive")
 
 
 def _own_text(name: str) -> Column:

@@ -12,7 +12,7 @@ from pricecrate.plans.pages import is_late, price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import markets, of_sites
-from pricecrate.sources.inputs import read_collection, read_spread, read_table
+from pricecrate.sources.inputs import read_collection, read_table
 from pricecrate.sources.table import Table, save
 
 
@@ -87,7 +87,7 @@ def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_late_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master from the captures that came on time, merge the late ones, and log what changed."""
-    captures, out_dir = read_spread(spark, data_dir, "captures"), output_folder(spark, out_dir)
+    captures, out_dir = read_table(spark, data_dir, "captures"), output_folder(spark, out_dir)
     master = LiveMaster(spark, data_dir, f"{out_dir}/live_master")
     master.merge(captures.where(~is_late()))
     old = master.read()

@@ -19,7 +19,7 @@ from pricecrate.operators.ordered import number_by_range
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, of_sites, per_site
 from pricecrate.sources.files import Delivery
-from pricecrate.sources.inputs import read_spread, read_table
+from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import save
 from pricecrate.sources.workbooks import (
     FIRST_DATA_ROW,
@@ -74,7 +74,7 @@ def export_workbooks(
 ) -> DataFrame:
     """Export the archive as workbooks of bounded size, and return the rows read back from the files."""
     path = f"{output_folder(spark, out_dir)}/workbooks"
-    export_archive(read_spread(spark, data_dir, "master_archive"), path, rows_per_workbook)
+    export_archive(read_table(spark, data_dir, "master_archive"), path, rows_per_workbook)
     written = Delivery(spark, path).read_latest()
     files = written.select(
         F.regexp_extract("name", _EXPORT_FILE, 1).alias("output"),
@@ -90,7 +90,7 @@ def import_saved_workbooks(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes ``imported_rows``, and ``unreadable_workbooks`` with the files that couldn't be opened.
     """
     out_dir = output_folder(spark, out_dir)
-    sheets = staged(read_sheets(read_spread(spark, data_dir, "saved_workbooks"), MASTER_HEADERS))
+    sheets = staged(read_sheets(read_table(spark, data_dir, "saved_workbooks"), MASTER_HEADERS))
     row_pos = (F.col("sheet_row") - FIRST_DATA_ROW).cast("bigint").alias("row_pos")
     rows = sheets.where(F.col("sheet_row") > HEADER_ROW).select("file_id", row_pos, *spread_cells(MASTER_COLUMNS))
     unreadable = sheets.where(F.col("status").isin(MISSING, UNREADABLE)).drop("sheet_row", "cells")

@@ -19,13 +19,13 @@ from pricecrate.plans.pages import (
 )
 from pricecrate.session import staged
 from pricecrate.sites import of_sites, per_site, retailers, retailers_with
-from pricecrate.sources.inputs import read_sites, read_spread
+from pricecrate.sources.inputs import read_sites, read_table
 
 
 def card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each search the cards that were found, read within the site's limit, kept and dropped."""
     sites = retailers(read_sites(spark, data_dir))
-    tries = read_spread(spark, data_dir, "captures").where(is_allowed_attempt(sites) & F.col("search_term").isNotNull())
+    tries = read_table(spark, data_dir, "captures").where(is_allowed_attempt(sites) & F.col("search_term").isNotNull())
     counts = F.struct(
         "found",
         F.size("records").alias("considered"),
@@ -46,7 +46,7 @@ def markup_class_drift(spark: SparkSession, data_dir: str, margin: timedelta = W
     """
     # Every page also gets the empty token, whose row then spans all pages of the site.
     tokens = staged(
-        page_classes(read_spread(spark, data_dir, "captures"))
+        page_classes(read_table(spark, data_dir, "captures"))
         .withColumn("class_token", F.explode(F.array_append("classes", "")))
         .groupBy("site", "class_token")
         .agg(
@@ -69,7 +69,7 @@ def markup_class_drift(spark: SparkSession, data_dir: str, margin: timedelta = W
 
 
 def _ready_retail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_pages(read_spread(spark, data_dir, "captures"), all_cards(retailers())).where(is_ready())
+    return parse_pages(read_table(spark, data_dir, "captures"), all_cards(retailers())).where(is_ready())
 
 
 def _page_values(name: str) -> Column:

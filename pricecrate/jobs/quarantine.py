@@ -19,7 +19,7 @@ from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winni
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import HYPERPURE, SITES, Site, per_site, retailers
 from pricecrate.sources.files import Delivery
-from pricecrate.sources.inputs import read_sites, read_spread
+from pricecrate.sources.inputs import read_sites, read_table
 from pricecrate.sources.table import save
 
 # The classes that Hyperpure renamed in its December 2024 redesign: old name to new name.
@@ -35,7 +35,7 @@ _RUNS_PER_FOLDER_BITS = 10
 
 
 def _failed(spark: SparkSession, data_dir: str, sites: Sequence[Site]) -> DataFrame:
-    return failed_pages(parse_pages(read_spread(spark, data_dir, "captures"), any_card(sites)))
+    return failed_pages(parse_pages(read_table(spark, data_dir, "captures"), any_card(sites)))
 
 
 def quarantine_failed_pages(
@@ -48,7 +48,7 @@ def quarantine_failed_pages(
 def dropped_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cards that the site tables drop without a trace, with the fields they lack."""
     sites = retailers(read_sites(spark, data_dir))
-    pages = winning_pages(parse_pages(read_spread(spark, data_dir, "captures"), first_cards(sites)), sites)
+    pages = winning_pages(parse_pages(read_table(spark, data_dir, "captures"), first_cards(sites)), sites)
     cards = explode_cards(pages, "capture_id", *SEARCH).where(~per_site(sites, lambda site: site.keeps(F.col("card"))))
     judged = cards.select("capture_id", "card_pos", *SEARCH, card_faults(F.col("card"), sites).alias("faults"))
     return save(judged, f"{output_folder(spark, out_dir)}/dropped_cards")

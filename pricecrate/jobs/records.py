@@ -11,7 +11,7 @@ from pricecrate.operators.extraction import extract_records
 from pricecrate.plans.pages import RESULTS, SEARCH, all_cards, menus, parse_pages
 from pricecrate.plans.retail import explode_cards, with_options
 from pricecrate.sites import AGMARKNET, BIGBASKET, SITES, Site, per_site, retailers
-from pricecrate.sources.inputs import read_spread
+from pricecrate.sources.inputs import read_table
 
 # The columns of the common card layout, and the value of a site that each of them shows.
 CARD_VALUES = {"title": "title", "price_text": "price", "list_price_text": "list_price", "offer_text": "offer"}
@@ -47,12 +47,12 @@ def product_cards(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SI
 
     Pass other ``sites`` to replace selectors or to add a retailer.
     """
-    return common_cards(read_spread(spark, data_dir, "captures"), sites).drop("captured_at").distinct()
+    return common_cards(read_table(spark, data_dir, "captures"), sites).drop("captured_at").distinct()
 
 
 def menu_items(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES) -> DataFrame:
     """List every item of the opened pack-size menus, and whether the site's table would use it."""
-    pages = with_options(parse_pages(read_spread(spark, data_dir, "captures"), menus(sites)), sites)
+    pages = with_options(parse_pages(read_table(spark, data_dir, "captures"), menus(sites)), sites)
     items = pages.select("*", F.posexplode(F.arrays_zip("records", "options")).alias("item_pos", "item"))
     return items.select(
         "capture_id",
@@ -69,7 +69,7 @@ def menu_items(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES
 
 def market_detail_tables(spark: SparkSession, data_dir: str, spec: DetailSpec = ALL_SECTIONS) -> DataFrame:
     """List the commodity rows of all sections of the market pages, each with its detail cells."""
-    pages = parse_pages(read_spread(spark, data_dir, "captures"), {(AGMARKNET.name, RESULTS): spec})
+    pages = parse_pages(read_table(spark, data_dir, "captures"), {(AGMARKNET.name, RESULTS): spec})
     rows = pages.select("capture_id", F.posexplode("records").alias("row_pos", "row"))
     commodity = F.col("row.label").alias("commodity")
     return rows.select("capture_id", "row_pos", "row.section", commodity, "row.cells").distinct()
@@ -82,7 +82,7 @@ def stylesheet_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
     embedded stylesheets hide, and keeps line breaks. ``item_pos`` counts pack labels and cells.
     """
     sites, record = [AGMARKNET, BIGBASKET], F.col("record")
-    pages = parse_pages(with_styles_applied(read_spread(spark, data_dir, "captures")), all_cards(sites))
+    pages = parse_pages(with_styles_applied(read_table(spark, data_dir, "captures")), all_cards(sites))
     texts = {
         name: record[name] if field.take == "all" else F.array(record[name])
         for name, field in BIGBASKET.results.fields.items()
@@ -101,5 +101,5 @@ def stylesheet_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_link_records(spark: SparkSession, data_dir: str, spec: RecordSpec = LINK_ITEMS) -> DataFrame:
     """Extract records from the pages of any site; by default the list items with their links."""
-    pages = read_spread(spark, data_dir, "pages").select("page_id", "html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "html")
     return extract_records(pages, spec, position="item_pos").drop("hidden")

@@ -19,7 +19,7 @@ from pricecrate.plans.pages import (
 from pricecrate.plans.requests import in_visit_order, plan_requests, with_outcomes
 from pricecrate.session import output_folder, staged
 from pricecrate.sites import DELIVERY_PINCODE, DMART, JIOMART, JIOMART_LOCATION, Site, of_sites, per_site, retailers
-from pricecrate.sources.inputs import read_collection, read_sites, read_spread, read_table
+from pricecrate.sources.inputs import read_collection, read_sites, read_table
 from pricecrate.sources.table import save
 
 _REQUEST = ("run_id", "site", "term_pos", "search_term")
@@ -94,7 +94,7 @@ def unrequested_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, data_dir: str, site: Site = DMART) -> DataFrame:
     """Which attempt of each DMart search worked, how many failed before it, and the time they cost."""
-    captures = read_spread(spark, data_dir, "captures")
+    captures = read_table(spark, data_dir, "captures")
     tries = captures.where(is_allowed_attempt([site]) & F.col("search_term").isNotNull())
     searches = (
         parse_pages(tries, any_card([site]))

@@ -13,7 +13,7 @@ from pricecrate.plans.pages import Layouts, failed_pages, first_cards, menus, pa
 from pricecrate.plans.requests import NO_TERM_POS
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import AGMARKNET, BIGBASKET, DELIVERY_PINCODE, DMART, HYPERPURE, JIOMART, Site
-from pricecrate.sources.inputs import read_spread, read_table
+from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
 
 UNDISCOUNTED_REQUIRED = ("brand", "name", "price")
@@ -30,7 +30,7 @@ def site_prices(pages: DataFrame, terms: DataFrame | None, site: Site) -> DataFr
 
 def _site_pages(spark: SparkSession, data_dir: str, site: Site, more: Layouts | None = None) -> DataFrame:
     layouts = first_cards([site]) | menus([site]) | (more or {})
-    return staged(parse_pages(read_spread(spark, data_dir, "captures"), layouts).drop("url", "delivered_at"))
+    return staged(parse_pages(read_table(spark, data_dir, "captures"), layouts).drop("url", "delivered_at"))
 
 
 def _store(pages: DataFrame, data_dir: str, path: str, site: Site) -> DataFrame:

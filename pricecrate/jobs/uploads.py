@@ -14,7 +14,7 @@ from pricecrate.plans.requests import in_visit_order, plan_requests, selected
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, per_site
 from pricecrate.sources.files import Delivery
-from pricecrate.sources.inputs import read_spread, read_table
+from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
 from pricecrate.sources.workbooks import (
     FIRST_DATA_ROW,
@@ -64,7 +64,7 @@ def read_term_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, column: str = TERM_COLUMN
 ) -> DataFrame:
     """Read the search terms out of every uploaded workbook into the table ``terms``."""
-    sheets = decode_uploads(read_spread(spark, data_dir, "term_workbooks").select("workbook_id", "xlsx"), column)
+    sheets = decode_uploads(read_table(spark, data_dir, "term_workbooks").select("workbook_id", "xlsx"), column)
     return save(listed_terms(sheets), f"{output_folder(spark, out_dir)}/terms")
 
 
@@ -72,7 +72,7 @@ def validate_term_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, column: str = TERM_COLUMN
 ) -> DataFrame:
     """Say of every upload whether it can be used, count its terms, and keep the ``rejected_uploads``."""
-    sheets = staged(decode_uploads(read_spread(spark, data_dir, "term_workbooks"), column))
+    sheets = staged(decode_uploads(read_table(spark, data_dir, "term_workbooks"), column))
     save(rejected_uploads(sheets), f"{output_folder(spark, out_dir)}/rejected_uploads")
     term = F.when(F.col("sheet_row") > HEADER_ROW, F.nullif(F.get("cells", 0), F.lit("")))
     is_ok = F.col("status") == OK
@@ -141,7 +141,7 @@ def upload_to_master_workbook(
 ) -> DataFrame:
     """Deliver site and master workbooks for every upload, and return the rows of the written masters."""
     out_dir = output_folder(spark, out_dir)
-    uploads, captures = read_table(spark, data_dir, "term_workbooks"), read_spread(spark, data_dir, "captures")
+    uploads, captures = read_table(spark, data_dir, "term_workbooks"), read_table(spark, data_dir, "captures")
     deliver_prices(uploads, captures, out_dir, rows_per_workbook=rows_per_workbook)
 
     files = Delivery(spark, f"{out_dir}/downloads").read_latest(f"*_{MASTER}{DOWNLOAD_SUFFIX}")
@@ -170,7 +170,7 @@ def price_workbook_files(
         F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
         "xlsx",
     )
-    captures = read_spread(spark, data_dir, "captures")
+    captures = read_table(spark, data_dir, "captures")
     delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column, keep_others=False)
     named = uploads.select("workbook_id", "file_name").join(delivered, "workbook_id")
     return named.select("file_name", "output", "row_count", "location")

@@ -14,7 +14,7 @@ from pricecrate.operators.ordered import first_per_key
 from pricecrate.plans.pages import RESULTS, all_cards, is_fetched, page_classes, parse_pages
 from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, per_site, retailers
-from pricecrate.sources.inputs import read_spread
+from pricecrate.sources.inputs import read_table
 
 # How much each trait of an element says about its role.
 TRAIT_WEIGHTS = {"wording": 0.35, "shape": 0.25, "stem": 0.2, "tag": 0.1, "companions": 0.1}
@@ -112,7 +112,7 @@ def suggest_selector_repairs(
     The pairs can be passed on as they are, to ``Site.renamed`` or to the job that reprocesses pages.
     Texts are only compared for the sites where a cheap count of classes finds possible successors.
     """
-    captures, sites = read_spread(spark, data_dir, "captures"), retailers(sites)
+    captures, sites = read_table(spark, data_dir, "captures"), retailers(sites)
     pairs = possible_successors(captures, sites, margin)
     changed = F.col("site").isin([row.site for row in pairs.select("site").distinct().collect()])
     return best_successors(pairs, staged(class_traits(captures.where(changed), sites)), min_score)
@@ -130,7 +130,7 @@ def trial_selector_repairs(
     renamed = defaultdict(dict)
     for repair in suggest_selector_repairs(spark, data_dir, sites, min_score).collect():
         renamed[repair.site][repair.old_class] = repair.new_class
-    captures = read_spread(spark, data_dir, "captures").where(F.col("site").isin(*renamed) & is_fetched())
+    captures = read_table(spark, data_dir, "captures").where(F.col("site").isin(*renamed) & is_fetched())
 
     def complete_cards(rules: Sequence[Site], name: str) -> DataFrame:
         count = per_site(rules, lambda site: F.size(F.filter("records", site.keeps))).alias(name)

@@ -26,16 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def skip_other_runs(captures: DataFrame, runs: DataFrame, max_broadcast: int = MAX_BROADCAST_RUNS) -> DataFrame:
-    """Leave out captures of other runs, as far as that is possible without shuffling their HTML.
+    """Keep the captures whose ``run_id`` occurs in ``runs``.
 
-    The range of the ids always goes to the scan. The ids themselves are broadcast only if they are
-    few, so callers must still join the parsed pages to their runs.
+    The range of the ids goes to the scan. Up to ``max_broadcast`` ids are broadcast, so that no HTML is
+    shuffled; more take an ordinary join, with the same result.
     """
-    count, lowest, highest = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    ids = runs.select("run_id").distinct()
+    count, lowest, highest = ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
     in_range = captures.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
-    if count > max_broadcast:
-        return in_range
-    return in_range.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    return in_range.join(F.broadcast(ids) if count <= max_broadcast else ids, "run_id", "left_semi")
 
 
 def as_of(

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more than opening a file, so even small files are split among the cores.
+    "spark.sql.files.openCostInBytes": "128k",
     # Unlike the default, this type has statistics, so filters on times skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Batches and steps repeat the same plans: keep their compiled code, and build them without call sites.

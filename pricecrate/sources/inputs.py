@@ -16,11 +16,9 @@ from pyspark.sql.types import StructType
 
 from pricecrate.sites import SITES, Site, of_sites
 from pricecrate.sources.files import open_location, scan_files
-from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.schemas import SCHEMAS, SchemaMismatch, column_types
 from pricecrate.sources.table import Table
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MISFITS_NAMED = 5
 
 
@@ -42,23 +40,9 @@ def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table for costly per-row work, such as parsing.
-
-    Files too small to give half of the cores a split are repartitioned, by each row's place in its
-    file, so that even copies of one row are spread. Large ones never are.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, data_dir).is_smaller(f"{name}.parquet", cores * _SMALLEST_SPLIT_BYTES // 2)
-    if not is_small or Table(spark, f"{data_dir}/{name}").exists():
-        return read_table(spark, data_dir, name)
-    return read_delivered(spark, data_dir, name).repartition(cores, "_metadata.file_name", "_metadata.row_index")
-
-
 def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What the price tables are built from: the captures, the term lists and the runs."""
-    captures = read_spread(spark, data_dir, "captures")
-    return captures, read_table(spark, data_dir, "run_terms"), read_table(spark, data_dir, "scrape_runs")
+    return tuple(read_table(spark, data_dir, name) for name in ("captures", "run_terms", "scrape_runs"))
 
 
 def read_sites(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES) -> list[Site]:

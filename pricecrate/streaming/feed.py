@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricecrate.sources.filesystem import Folder, literal
-from pricecrate.sources.inputs import read_spread, read_table
+from pricecrate.sources.inputs import read_table
 from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table
 
@@ -61,7 +61,7 @@ def consume(
     periods = _arrival_periods(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)
     for number, in_period in enumerate(periods):
         if not landing.has(f"{number}/_SUCCESS"):
-            read_spread(spark, data_dir, table).where(in_period).write.parquet(f"{landing.path}/{number}", "append")
+            read_table(spark, data_dir, table).where(in_period).write.parquet(f"{landing.path}/{number}", "append")
         follow(spark, table, Feed(literal(landing.path), max_files=feed.max_files), progress, merge).awaitTermination()
 
 

@@ -86,10 +86,10 @@ def test_lookup_matches_null_keys(spark):
     assert_rows(lookup(left, right, ["key"], "left"), [(None, 1), ("", None), ("a", 2)])
 
 
-def test_run_ids_are_broadcast_only_when_few(spark):
+def test_other_runs_are_skipped_with_and_without_a_broadcast(spark):
     captures, runs = spark.range(10).toDF("run_id"), spark.range(2, 7, 2).toDF("run_id")
     assert_rows(skip_other_runs(captures, runs), [(2,), (4,), (6,)])
-    assert_rows(skip_other_runs(captures, runs, max_broadcast=2), [(run_id,) for run_id in range(2, 7)])
+    assert_rows(skip_other_runs(captures, runs, max_broadcast=2), [(2,), (4,), (6,)])
     assert_rows(skip_other_runs(captures, runs.limit(0)), [])
 
 

@@ -1,15 +1,13 @@
 """Estimates from summaries of fixed size, which every task builds on its own rows in one pass."""
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import kilogram_listings, listings, read_archive
 from pricecrate.functions.times import utc_day
-from pricecrate.session import output_folder, staged
+from pricecrate.session import output_folder
 from pricecrate.sources.table import save
 
 # 2^14 hashes per sketch: exact up to that many products, with a standard error of 0.8% beyond.
@@ -50,29 +48,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, rank_error: float
 
 
 def frequent_titles(rows: DataFrame, share: float) -> DataFrame:
-    """The titles in at least ``share`` of a site's ``rows``, and none in less than three quarters of that.
+    """The titles in at least ``share`` of a site's ``rows``, and none in less than half of that.
 
-    Each task keeps a fixed number of counters per site (Misra and Gries, "Finding Repeated Elements",
-    1982). Their sum falls short of a title's count by at most a quarter of ``share`` of the site's rows.
+    Spark's frequent-items sketch errs by at most 3.5 rows for as many as it has counters. With these counters
+    that is a tenth of ``share``.
     """
-    counters = math.ceil(4 / share)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, totals = {}, {}
-        for batch in batches:
-            for site, titles in batch.groupby("site")["title"]:
-                counts = titles.value_counts().add(kept.get(site, 0), fill_value=0).nlargest(counters + 1)
-                kept[site] = (counts - counts.iloc[counters]).iloc[:counters] if len(counts) > counters else counts
-                totals[site] = totals.get(site, 0) + len(titles)
-        for site, counts in kept.items():
-            titles, figures = [*counts.index, None], [*counts.astype(int), totals[site]]
-            yield pd.DataFrame({"site": site, "title": titles, "listings": figures})
-
-    summaries = rows.select("site", "title").mapInPandas(summarize, "site string, title string, listings bigint")
-    merged = staged(summaries.groupBy("site", "title").agg(F.sum("listings").alias("listings")))
-    one_row_per_site = merged.where(F.col("title").isNull()).select("site", F.col("listings").alias("site_listings"))
-    counted = merged.where(F.col("title").isNotNull()).join(F.broadcast(one_row_per_site), "site")
-    return counted.where(F.col("listings") >= F.col("site_listings") * (share - 1 / counters))
+    reported, counters = math.ceil(2 / share), math.ceil(35 / share)
+    top = F.call_function("approx_top_k", F.col("title"), F.lit(reported), F.lit(counters))
+    sites = rows.groupBy("site").agg(top.alias("top"), F.count("*").alias("site_listings"))
+    counted = sites.select("site", F.inline("top").alias("title", "listings"), "site_listings")
+    return counted.where(F.col("listings") >= F.col("site_listings") * 0.75 * share)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -1,6 +1,5 @@
 """Estimate prices for listings that show none."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,22 +8,26 @@ from pyspark.sql import functions as F
 from pricecrate.analytics.listings import PRODUCT, listings, read_archive
 from pricecrate.functions.times import utc_day, utc_month
 from pricecrate.operators.joins import lookup
+from pricecrate.operators.medians import banded_median, exact_median
 from pricecrate.session import output_folder, staged
 from pricecrate.sites import per_site, retailers
 from pricecrate.sources.table import save
 
 _SEASON = ("term", "month_start")
 _SUNDAY = 1
+_BANDS_PER_LOG_UNIT = 1024
 
 
-def _median(log_value: Column) -> Column:
-    """The median of logarithms of values cut to four digits, which are few enough to count in bounded memory."""
-    unit = F.pow(10.0, F.floor(log_value / math.log(10)) - 3)
-    return F.median(F.log(F.rint(F.exp(log_value) / unit) * unit))
+def _medians(rows: DataFrame, keys: Sequence[str], log_value: Column, name: str) -> DataFrame:
+    """Exact medians within one product, which has few distinct values."""
+    return exact_median(rows.withColumn(name, log_value), keys, name).select(*keys, F.col("median").alias(name))
 
 
-def _medians(rows: DataFrame, keys: Sequence[str], log_value: Column, name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(_median(log_value).alias(name))
+def _broad_medians(rows: DataFrame, keys: Sequence[str], log_value: Column, name: str) -> DataFrame:
+    """Exact medians across products, of which a group may hold any number."""
+    counts = staged(rows.groupBy(*keys, log_value.alias(name)).count())
+    medians = banded_median(counts, keys, name, F.floor(F.col(name) * _BANDS_PER_LOG_UNIT))
+    return staged(medians.select(*keys, F.col("median").alias(name)))
 
 
 def estimate_prices(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -40,10 +43,14 @@ def estimate_prices(training: DataFrame, wanted: DataFrame) -> DataFrame:
     cells = staged(_medians(dated, [*PRODUCT, *_SEASON], F.log("price"), "log_price"))
 
     levelled = lookup(cells, _medians(cells, PRODUCT, log_price, "level"), PRODUCT)
-    seasons = staged(_medians(levelled, _SEASON, log_price - F.col("level"), "season"))
+    seasons = _broad_medians(levelled, _SEASON, log_price - F.col("level"), "season")
     levels = _medians(lookup(cells, seasons, _SEASON), PRODUCT, log_price - season, "level")
-    term_levels = _medians(cells, ["site", "term"], log_price, "term_level")
-    site_levels = dict(cells.rollup("site").agg(_median(log_price)).collect())
+    # Each cell counts for its site and term, for its site alone, and for all sites.
+    widened = cells.withColumn("depth", F.explode(F.lit([2, 1, 0]))).withColumns(
+        {name: F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(["site", "term"])}
+    )
+    term_levels = _broad_medians(widened, ["site", "term"], log_price, "term_level")
+    site_levels = dict(term_levels.where(F.col("term").isNull()).drop("term").collect())
 
     rows = wanted.withColumn("month_start", month)
     for table, keys in ((levels, PRODUCT), (seasons, _SEASON), (term_levels, ["site", "term"])):

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pricecrate.sources.table import Table, save
 
 TEST_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 
-_MAX_CLUES = 2**18
+_WEIGHTS = 2**18
 _ANY_TITLE = ""
 
 
@@ -61,18 +61,18 @@ def _with_relevance_clues(rows: DataFrame) -> DataFrame:
     )
 
 
-def train_relevance(labels: DataFrame) -> PipelineModel:
+def train_relevance(labels: DataFrame, weights: int = _WEIGHTS) -> PipelineModel:
     """Fit a logistic regression to rows of ``site``, ``search_term``, ``title`` and ``relevant``.
 
-    Equal judgements are folded into weights. One blank example of each class is added, so that there
-    is a model even if a class, or every label, is missing.
+    Every clue counts, however rare: it is hashed to one of the ``weights``. Equal judgements are folded into one
+    example with their count. A blank example of each class is added, so that there is a model even without labels.
     """
     judged = labels.groupBy("site", "search_term", "title", F.col("relevant").cast("double").alias("label")).count()
     blanks = labels.sparkSession.range(2, numPartitions=1).select(F.lit([""]), F.col("id").cast("double"), F.lit(1))
     examples = staged(_with_relevance_clues(judged).select("clues", "label", "count").union(blanks))
     penalty = 1 / examples.agg(F.sum("count")).first()[0]
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_CLUES, minDF=2, binary=True),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=weights, binary=True),
         LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(examples)

@@ -19,6 +19,7 @@ from pricecrate.learning.titles import (
     learn_title_relevance,
     load_model,
     score_relevance,
+    train_relevance,
 )
 from pricecrate.sources.table import Table
 from pricecrate.statements import statement
@@ -61,6 +62,13 @@ def test_relevance_on_later_labels(spark, sample, tmp_path):
     assert_rows(new.where(F.col("score") >= 0.5).select("title"), [("Zzz Onion 1 kg",)])
 
 
+def test_a_clue_from_a_single_title_counts(spark):
+    judged = [("DMart", "Onion", f"Onion {word}", word != "Soap") for word in ("Red", "White", "Soap")] * 50
+    labels = spark.createDataFrame(judged, ["site", "search_term", "title", "relevant"])
+    scored = score_relevance(train_relevance(labels), labels.distinct())
+    assert_rows(scored.where(F.col("score") < 0.5).select("title"), [("Onion Soap",)])
+
+
 def test_commodity_on_later_labels(spark, sample, tmp_path):
     classified = learn_title_commodity(spark, sample.folder, tmp_path)
     assert_rows(classified.select("label_id", "commodity"), later_labels(sample, "commodity"))
@@ -163,6 +171,11 @@ def test_unseen_products_and_sites_get_an_estimate_unless_nothing_is_known(spark
         assert_rows(estimate_missing_prices(spark, data.folder).select("estimate"), [(estimate,)] * 3)
 
 
+def test_an_estimate_keeps_every_digit(spark, tmp_path):
+    data = write_data(tmp_path, master_archive=[listing("Leek", "1240.57"), listing("Leek", ""), listing("Kale", "")])
+    assert_rows(estimate_missing_prices(spark, data.folder).select("estimate"), [(1240.57,)] * 2)
+
+
 def test_seasonal_clusters(spark, data, tmp_path):
     priced = (row for row in data.sql(statement("price_listings")).to_pylist() if row["price"])
     expected = []

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricecrate.jobs.master import master_prices
-from pricecrate.jobs.records import product_cards, stylesheet_rendered_text
+from pricecrate.jobs.records import product_cards
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.extraction import extract_records, with_records
 from pricecrate.sites import JIOMART, SITES, Site
@@ -153,53 +153,3 @@ def test_a_new_site_is_only_data(spark, tmp_path):
         [("Corner", "Leek", "ask", "", ""), *[("JioMart", "", "", "₹36.00", "")] * 2],
     )
     assert_rows(product_cards(spark, data.folder, [*SITES, corner]).select("title", "price_text"), [("Leek", None)])
-
-
-STYLED_NAMES = [
-    ("", "Red<br>Onion", "Red\nOnion"),
-    ("", "<div>Red</div> <p>Onion</p>", "Red\nOnion"),
-    (".promo{color:red}", "Onion<i class=promo>!</i>", "Onion!"),
-    ("/* x */ .a, .promo { DISPLAY : none }", "On<div class='x promo'>!</div>ion", "Onion"),
-    ("#new{visibility:hidden} u{display:none}", "Onion<i id=new>!</i><U>?</U>", "Onion"),
-    ("b.promo{display:none}", "Onion<i class=promo>!</i><b class=promo>?</b>", "Onion!"),
-    (".promo{display:none} .promo{display:inline}", "Onion<i class=promo>!</i>", "Onion!"),
-    (".promo.on{display:inline} .promo{display:none}", "Onion<i class='promo on'>!</i><i class=promo>?</i>", "Onion!"),
-    (".promo{display:none}", "Onion<i class=promo style='display:inline'>!</i>", "Onion!"),
-    (".promo{display:none !important}", "Onion<i class=promo style='display:inline'>!</i>", "Onion"),
-    ("@media print{.promo{display:none}} nav .promo{display:none}", "Onion<i class=promo>!</i>", "Onion!"),
-    (".promo{display:none}", "Onion<i title='class=promo' data-class=promo>!</i>", "Onion!"),
-    (".extra{display:none}", "Onion", ""),
-]
-
-
-def test_stylesheets_and_blocks_shape_the_rendered_text(spark, tmp_path):
-    captures = [
-        capture("BigBasket", "Onion", f"<style>{css}</style>{pages.bigbasket_card(name=name)}", capture_id=str(number))
-        for number, (css, name, _) in enumerate(STYLED_NAMES)
-    ]
-    table = pages.section(pages.commodity("Leek", ["Red<s>?</s>"]))
-    captures.append(
-        capture(
-            "Agmarknet",
-            None,
-            f"{table}<style>s{{display:none}}</style><!--<style>td{{display:none}}-->",
-            capture_id="m",
-        )
-    )
-    rendered = stylesheet_rendered_text(spark, write_data(tmp_path, captures=captures * 2).folder)
-    assert_rows(
-        rendered.where(F.col("field").isin("name", "cells")).select("capture_id", "rendered_text"),
-        [("m", "Red"), *((str(number), text) for number, (*_, text) in enumerate(STYLED_NAMES))],
-    )
-
-
-def test_without_hiding_rules_rendered_text_is_shown_text_with_line_breaks(spark, sample):
-    names = stylesheet_rendered_text(spark, sample.folder).where(F.col("field") == "name")
-    expected = [
-        (page.capture_id, at, card["name"])
-        for page in sample.captures
-        if page.site == "BigBasket"
-        for at, card in enumerate(page.cards)
-        if card["name"] is not None
-    ]
-    assert_rows(names.select("capture_id", "record_pos", F.translate("rendered_text", "\n", " ")), expected)

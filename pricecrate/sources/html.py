@@ -38,14 +38,19 @@ _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CODE = {"script", "style"}
 _VOID = _CODE | set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that may lack their end tag. The next of their kind ends them, unless it is in a nested container.
+# A paragraph is also ended by the start of any block.
 _CONTAINERS = {
     "li": ("ul", "ol", "menu"),
-    "p": ("div", "li", "td", "th", "button"),
+    "p": ("td", "th", "button", "object", "template"),
     "td": ("table",),
     "th": ("table",),
     "tr": ("table",),
 }
-_SAME_KIND = {"li": ("li",), "p": ("p",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+_BLOCKS = """
+    address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul
+""".split()
+_ENDS = dict.fromkeys(_BLOCKS, ("p",)) | {"li": ("li", "p"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _START, _END, _EMPTY, _SKIP = range(4)
 _HIDDEN, _BREAK = "hidden", "break"
 _MAX_KNOWN_TAGS = 50_000
@@ -85,6 +90,11 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
+def _closes_itself(source: str) -> bool:
+    """Whether a start tag ends with a slash that isn't part of an unquoted value, as it is in ``href=/veg/``."""
+    return source.endswith("/>") and all(found.end() < len(source) - 1 for found in _ATTRIBUTE.finditer(source))
+
+
 def _meets(selector: Selector, attributes: dict[str, str]) -> bool:
     return (
         (selector.has_class is None or selector.has_class in attributes.get("class", "").split(" "))
@@ -123,16 +133,16 @@ class TagMemo(dict):
         return tag
 
     def _start_tag(self, name: str, rest: str) -> Tag:
-        role = _EMPTY if name in _VOID or rest.endswith("/>") else _START
+        role = _EMPTY if name in _VOID or _closes_itself(rest) else _START
         if self._always_wanted.isdisjoint((name, None)) and not self._telling.search(rest.lower()):
-            return Tag(role, name, _SAME_KIND.get(name, ()))
+            return Tag(role, name, _ENDS.get(name, ()))
         attributes = _attributes(rest)
         marks = [each for each in self.selectors if each.tag in (None, name) and _meets(each, attributes)]
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             marks.append(_HIDDEN)
         elif name == "br":
             marks.append(_BREAK)
-        return Tag(role, name, _SAME_KIND.get(name, ()), marks, attributes)
+        return Tag(role, name, _ENDS.get(name, ()), marks, attributes)
 
 
 class Page:

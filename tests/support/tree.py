@@ -4,6 +4,7 @@ import re
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+BLOCKS = {"article", "aside", "div", "footer", "h1", "h2", "h3", "li", "main", "nav", "ol", "p", "table", "ul"}
 
 
 class Node:
@@ -72,8 +73,10 @@ class _Builder(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attributes):
-        if tag in ("li", "p"):
-            self._close(tag, ("ul", "ol") if tag == "li" else ("div",))
+        if tag == "li":
+            self._close("li", ("ul", "ol"))
+        if tag in BLOCKS:
+            self._close("p", ("button",))
         node = Node(tag, attributes, self.current)
         self.current.content.append(node)
         if tag not in VOID:

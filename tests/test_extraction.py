@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricecrate.jobs.master import master_prices
-from pricecrate.jobs.records import product_cards
+from pricecrate.jobs.records import page_link_records, product_cards
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.extraction import extract_records, with_records
 from pricecrate.sites import JIOMART, SITES, Site
@@ -32,6 +32,9 @@ def texts(html, selector=CARD, mode="raw"):
     [
         ("<DIV data-x='a > b' CLASS='x card'>a</DIV>", ["a"]),
         ("<p class=card>a<p class=card>b", ["a", "b"]),
+        ("<p class=card>a<b>b<div>c</div></p>d", ["ab"]),
+        ("<a class=card href=/veg/>a</a><a class=card href=/>b</a>", ["a", "b"]),
+        ('<path class=card d=x />a<path class=card d="x=y"/>b', ["", ""]),
         ('<i class="cards Card card-x" title="card">a</i>', []),
         ('<i class="c&#97;rd" class="other">a</i>', ["a"]),
         ('<!-- <i class="card">a</i> --><script>"<i class=card>"</script><STYLE><i class=card></STYLE >', []),
@@ -60,6 +63,7 @@ def test_raw_text(html, expected):
         ('<i class=card>a<b style="color:red; DISPLAY : None">x</b><b style="visibility:hidden!important">y</b>', "a"),
         ('<i class=card><b style="--display:none" aria-hidden="true">a</b></i>', "a"),
         ("<div hidden><p><i class=card>a</i></p></div>", ""),
+        ("<p hidden>promo<div class=card>a</div>", "a"),
     ],
 )
 def test_shown_text(html, expected):
@@ -76,6 +80,7 @@ def test_selector_conditions():
 FRAGMENTS = [
     "<div class=card>",
     "<b hidden>",
+    "<p hidden>",
     "<b>",
     "</b>",
     "</div>",
@@ -122,6 +127,11 @@ def test_bytes_that_are_no_utf8_do_not_fail_the_job(spark):
     )
 
 
+def test_a_slash_at_the_end_of_an_unquoted_address_closes_nothing(spark, tmp_path):
+    data = write_data(tmp_path, pages=[{"page_id": 1, "html": "<ul><li><a href=/veg/>Onion</a></ul>"}])
+    assert_rows(page_link_records(spark, data.folder), [(1, 0, "Onion", "/veg/", ["Onion"], True)])
+
+
 def test_layouts_must_agree_on_field_types(spark):
     specs = {take: RecordSpec(CARD, {"price": Field(take=take)}) for take in ("first", "all")}
     with pytest.raises(ValueError, match="price"):
@@ -139,7 +149,7 @@ def test_a_new_site_is_only_data(spark, tmp_path):
     data = write_data(
         tmp_path,
         captures=[
-            capture("Corner", "Leek", "<p class=card><h2>Leek</h2>"),
+            capture("Corner", "Leek", "<li class=card><h2>Leek</h2>"),
             capture("JioMart", "Leek", pages.jiomart_card().replace(pages.JM_CARD, "tile") * 3),
         ],
         scrape_runs=[run(sites=["Corner", "JioMart"])],

@@ -21,6 +21,8 @@ SAME_PRODUCT = Fraction(3, 5)
 NEARLY_SAME_TITLE = Fraction(3, 4)
 SAME_MEANING = Fraction(1, 2)
 
+_TITLES_PER_BLOCK = 200
+
 
 def _digest(*texts: Column | str) -> Column:
     """Cleaned texts hold no line break, so it can separate them."""
@@ -32,11 +34,31 @@ def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _with_ends(pairs: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
-    """Resolve pairs of sets into the ``value`` of their ``rows``, the smaller as ``a`` and the other as ``b``."""
+def _member_pairs(pairs: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
+    """Resolve pairs of sets into the ``value`` of their ``rows``: the smaller ``a``, ``b`` and ``similarity``.
+
+    A family of titles has quadratically many pairs, which no measure of input bytes foresees. So sets are cut
+    into blocks, and the pairs of blocks are dealt over all tasks before they are unfolded. Blocks with the same
+    titles, as under several terms, are unfolded once.
+    """
+    sizes = rows.groupBy("set_id").count().where(F.col("count") > _TITLES_PER_BLOCK)
+    block = F.pmod(F.xxhash64(value), F.ceil(F.col("count") / _TITLES_PER_BLOCK))
+    sized = lookup(rows, sizes, ["set_id"], "left")
+    blocks = sized.groupBy("set_id", block).agg(F.sort_array(F.collect_list(value)).alias("values"))
     for end in ("left", "right"):
-        pairs = lookup(pairs, rows.select("set_id", value).toDF(end, f"{end}_value"), [end])
-    return pairs.withColumns({"a": F.least("left_value", "right_value"), "b": F.greatest("left_value", "right_value")})
+        pairs = lookup(pairs, blocks.select("set_id", "values").toDF(end, f"{end}_values"), [end])
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = pairs.where((F.col("left") != F.col("right")) | (F.col("left_values") <= F.col("right_values")))
+    dealt = once.drop("left", "right").repartition(tasks, "left_values", "right_values").distinct()
+    ends = F.col("left"), F.col("right")
+    return (
+        dealt.withColumn("is_one_block", F.col("left_values") == F.col("right_values"))
+        .withColumn("left", F.explode("left_values"))
+        .withColumn("right", F.explode("right_values"))
+        .where(~F.col("is_one_block") | (ends[0] < ends[1]))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "similarity")
+    )
 
 
 def _shelves(rows: DataFrame, threshold: Fraction) -> tuple[DataFrame, SimilarSets]:
@@ -59,7 +81,7 @@ def _shelves(rows: DataFrame, threshold: Fraction) -> tuple[DataFrame, SimilarSe
 def match_products(rows: DataFrame, threshold: Fraction = SAME_PRODUCT) -> DataFrame:
     """The pairs of listed titles from two retailers that have a term in common and similar words."""
     shelved, similar = _shelves(rows, threshold)
-    matches = _with_ends(similar.pairs(), shelved, F.struct("site", "title")).select("a.*", "b.*", "similarity")
+    matches = _member_pairs(similar.pairs(), shelved, F.struct("site", "title")).select("a.*", "b.*", "similarity")
     return matches.toDF("site_a", "title_a", "site_b", "title_b", "similarity").distinct()
 
 
@@ -136,6 +158,4 @@ def approx_similar_titles(spark: SparkSession, data_dir: str, threshold: Fractio
     )
     sets = titles.where(F.size("members") > 0).select("set_id", "members").distinct()
     pairs = SimilarSets.of_arrays(sets, threshold).pairs().union(sets.select("set_id", "set_id", F.lit(1.0)))
-    once = (F.col("left") != F.col("right")) | (F.col("left_value") < F.col("right_value"))
-    found = _with_ends(pairs, titles, F.col("title")).where(once)
-    return found.select("a", "b", "similarity").toDF("title_a", "title_b", "similarity")
+    return _member_pairs(pairs, titles, F.col("title")).toDF("title_a", "title_b", "similarity")

@@ -13,6 +13,9 @@ from pricecrate.operators.ordered import with_previous
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
 
+# A product has one observation per run at most, so a quarter of a year of them fits a task.
+_BLOCK = 91 * DAY
+
 
 def observations(priced: DataFrame) -> DataFrame:
     """Each product's lowest price at each time at which it was seen."""
@@ -28,7 +31,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a product's price from one observation to the next."""
     old, new = F.col("previous.price"), F.col("price")
     observed = observations(priced_listings(read_archive(spark, data_dir)))
-    paired = with_previous(observed, PRODUCT, time_slot(F.col("scraped_at"), DAY), ["scraped_at"], ["price"])
+    paired = with_previous(observed, PRODUCT, time_slot(F.col("scraped_at"), _BLOCK), ["scraped_at"], ["price"])
     return paired.where(new != old).select(
         *PRODUCT,
         F.col("scraped_at").alias("changed_at"),

@@ -51,12 +51,15 @@ def search_outcomes(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFram
     commodity is, so its pages are first judged per commodity.
     """
     is_market, block = of_sites(markets(sites)), F.col("block")
+    # A retailer's cards are judged first, so that no commodity row carries its whole page along.
+    has_complete_card = per_site(retailers(sites), lambda site: F.exists("records", site.keeps)).cast("boolean")
+    results = pages.where((F.col("kind") == RESULTS) & is_allowed_attempt(sites))
     blocks = F.posexplode_outer(F.when(is_market, F.col("records"))).alias("row_pos", "block")
-    tries = pages.where((F.col("kind") == RESULTS) & is_allowed_attempt(sites)).select("*", blocks)
+    tries = results.withColumn("has_complete_card", has_complete_card).select("*", blocks)
 
     def gives_rows(site: Site) -> Column:
         if site.is_retailer:
-            return F.exists("records", site.keeps)
+            return F.col("has_complete_card")
         return is_block(block) & (F.size(block["cells"]) >= VARIETY_CELLS)
 
     ready = F.col("found") > 0

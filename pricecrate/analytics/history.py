@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import PRODUCT, priced_listings, read_archive
 from pricecrate.functions.times import DAY, time_slot
-from pricecrate.operators.incremental import DerivedTable
+from pricecrate.operators.incremental import BUCKETS, DerivedTable
 from pricecrate.operators.ordered import with_previous
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
@@ -117,12 +117,15 @@ def periods(priced: DataFrame) -> DataFrame:
     return whole.select(*PRODUCT, "valid_from", "valid_to", "price", "observations")
 
 
-def price_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def price_periods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, buckets: int = BUCKETS
+) -> DataFrame:
     """Load the archive batch by batch into the compact history ``price_periods``.
 
     A run that is filed late may split a stored period, so the observations are kept beside the table.
     """
-    history = DerivedTable(spark, f"{output_folder(spark, out_dir)}/price_periods", PRODUCT, periods)
+    path = f"{output_folder(spark, out_dir)}/price_periods"
+    history = DerivedTable(spark, path, PRODUCT, periods, bucket_by=PRODUCT, buckets=buckets)
     for batch in _batches_of_runs(read_archive(spark, data_dir), batches):
         history.merge(observations(priced_listings(batch)))
     return history.read()

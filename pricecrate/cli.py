@@ -50,9 +50,11 @@ def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "feed":
-            command.add_argument("--landing", metavar="FOLDER", help="where files arrive; without it, replay the table")
+            command.add_argument("--landing", metavar="FOLDER", help="where files arrive, if not in the input table")
             command.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
             command.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch")
+            command.add_argument("--deliveries", type=int, default=Feed.deliveries, help="parts to read the table in")
+            command.add_argument("--buckets", type=int, default=Feed.buckets, help="partitions of the log of facts")
         elif name == "sites":
             command.add_argument("--renamed", type=_pairs, metavar="OLD=NEW,...", help="classes that retailers renamed")
         elif name not in ("data_dir", "out_dir") and parameter.annotation in _OPTIONS_BY_TYPE:
@@ -75,7 +77,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if "feed" in parameters:
-        arguments["feed"] = Feed(options.landing, options.every, options.max_files)
+        arguments["feed"] = Feed(options.landing, options.every, options.max_files, options.deliveries, options.buckets)
     if "sites" in parameters and options.renamed:
         arguments["sites"] = [site.renamed(options.renamed) if site.is_retailer else site for site in SITES]
     if "out_dir" in parameters:

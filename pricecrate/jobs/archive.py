@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
 from pricecrate.layout import MASTER_COLUMNS, MASTER_KEY, POSITIONS
-from pricecrate.operators.incremental import DerivedTable
+from pricecrate.operators.incremental import BUCKETS, DerivedTable
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.master import archive_table, finished, finished_rows, master_table, price_rows
 from pricecrate.plans.pages import is_late, price_pages
@@ -50,7 +50,7 @@ class LiveMaster:
     pages that are kept beside the table. Runs and terms are read anew from ``data_dir`` for each batch.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, path: str):
+    def __init__(self, spark: SparkSession, data_dir: str, path: str, buckets: int = BUCKETS):
         def derive(pages: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
             return master_table(price_rows(pages, plan_requests(finished(runs), terms)))
 
@@ -61,12 +61,19 @@ class LiveMaster:
             derive=derive,
             context=lambda: [read_table(spark, data_dir, name) for name in ("scrape_runs", "run_terms")],
             result_key=lambda scopes: scopes.toDF("run_id", "source", "search_term"),
+            buckets=buckets,
         )
 
-    def merge(self, captures: DataFrame) -> DataFrame:
-        """Merge a batch of captures, and return the searches that were rebuilt."""
+    def merge(self, captures: DataFrame) -> None:
+        """Merge a batch of captures."""
         sheet_term = F.when(of_sites(markets()), NOT_AVAILABLE).otherwise(F.col("search_term"))
-        return self._table.merge(price_pages(captures).withColumn("sheet_term", sheet_term))
+        self._table.merge(price_pages(captures, also=[sheet_term.alias("sheet_term"), is_late().alias("late")]))
+
+    def late_changes(self) -> DataFrame:
+        """What the late captures have changed. It follows from the kept pages, however often they were merged."""
+        pages = self._table.facts.read()
+        on_time, searches = self._table.derive_around(pages.where("late"), pages.where(~F.col("late")))
+        return master_changes(on_time, lookup(self.read(), searches, searches.columns, "left_semi"))
 
     def read(self) -> DataFrame:
         """The master table as of now."""
@@ -86,11 +93,12 @@ def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_late_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the master from the captures that came on time, merge the late ones, and log what changed."""
+    """Store the master from the captures that came on time, merge the late ones, and log what changed.
+
+    Running it again, also after it was cut off, gives the same master and the same log.
+    """
     captures, out_dir = read_table(spark, data_dir, "captures"), output_folder(spark, out_dir)
     master = LiveMaster(spark, data_dir, f"{out_dir}/live_master")
     master.merge(captures.where(~is_late()))
-    old = master.read()
-    rebuilt = master.merge(captures.where(is_late()))
-    before, after = (lookup(rows, rebuilt, rebuilt.columns, "left_semi") for rows in (old, master.read()))
-    return save(master_changes(before, after), f"{out_dir}/master_changes")
+    master.merge(captures.where(is_late()))
+    return save(master.late_changes(), f"{out_dir}/master_changes")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pricecrate.operators.joins import lookup
 from pricecrate.sources.table import Table
 
+BUCKETS = 32
+
 
 class DerivedTable:
     """A result that is derived scope by scope from a growing log of narrow facts.
@@ -17,15 +19,17 @@ class DerivedTable:
     change or withdraw rows, and nothing is held in executor memory between batches.
 
     Args:
-        scope: Columns of the facts that make up a scope. The first must not be null. The log is
-            sorted by it, and only the batch's range of it is read back.
+        scope: Columns of the facts that make up a scope. The first must not be null.
         derive: From the facts of some scopes to their rows. It must not mind repeated facts, which
             is what makes it harmless to merge a batch again.
         context: Reads further tables that ``derive`` takes after the facts. They have the first scope
-            column too, and are cut to the same range.
+            column too, and are cut to the batch's range of it.
         result_key: From scopes to the columns that name them in the result, if these differ.
-        max_batches: Log and result are compacted when they have this many batches, so that a stream
-            that runs for months doesn't have to open ever more files.
+        bucket_by: The scope columns whose hash partitions the log, by default the first. A batch reads
+            back only its own buckets, and in them only its range of the first scope column.
+        buckets: The number of those partitions. It can't be changed once the log exists.
+        max_batches: The recent batches of log and result are compacted when there are this many, so that
+            a stream that runs for months doesn't have to open ever more files.
     """
 
     def __init__(
@@ -36,35 +40,42 @@ class DerivedTable:
         derive: Callable[..., DataFrame],
         context: Callable[[], Sequence[DataFrame]] = tuple,
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
-        max_batches: int = 500,
+        bucket_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
+        max_batches: int = 100,
     ):
+        # With the number in its name, the log refuses facts that were bucketed differently.
+        self._bucket = f"bucket_of_{buckets}"
+        self._bucket_value = F.pmod(F.xxhash64(*(bucket_by or scope[:1])), F.lit(buckets))
         self.path = path
         self.result = Table(spark, path)
-        self.facts = Table(spark, f"{path}_facts")
+        self.facts = Table(spark, f"{path}_facts", partition_by=[self._bucket])
         self._scope = list(scope)
         self._derive = derive
         self._context = context
         self._result_key = result_key
         self._max_batches = max_batches
 
-    def merge(self, facts: DataFrame) -> DataFrame:
-        """Merge one batch of facts, and return the keys of the result that were derived again."""
+    def merge(self, facts: DataFrame) -> None:
+        """Merge one batch of facts."""
         for table in (self.facts, self.result):
             if table.batch_count() >= self._max_batches:
-                table.compact()
+                table.compact_recent()
+
+        bucketed = facts.withColumn(self._bucket, self._bucket_value).hint("rebalance", self._bucket)
+        batch = self.facts.append(bucketed.sortWithinPartitions(self._bucket, self._scope[0])).last_batch()
+        self.result.replace(*self.derive_around(batch, self.facts.read()))
 
-        leading = F.col(self._scope[0])
-        batch = self.facts.append(facts.sortWithinPartitions(leading)).last_batch()
-        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+    def derive_around(self, touching: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Derive the scopes of some logged facts from ``facts`` of the log: their rows, and their keys."""
+        leading, bucket = F.col(self._scope[0]), F.col(self._bucket)
+        lowest, highest, buckets = touching.agg(F.min(leading), F.max(leading), F.collect_set(bucket)).first()
         in_range = leading.between(F.lit(lowest), F.lit(highest))
 
-        touched = batch.select(*self._scope).distinct()
-        their_facts = self.facts.read().where(in_range)
-        if self.facts.batch_count() > 1:
-            their_facts = lookup(their_facts, touched, self._scope, "left_semi")
-        keys = self._result_key(touched)
-        self.result.replace(self._derive(their_facts, *(table.where(in_range) for table in self._context())), keys)
-        return keys
+        touched = touching.select(*self._scope).distinct()
+        nearby = facts.where(bucket.isin(buckets) & in_range).drop(self._bucket)
+        context = (table.where(in_range) for table in self._context())
+        return self._derive(lookup(nearby, touched, self._scope, "left_semi"), *context), self._result_key(touched)
 
     def read(self) -> DataFrame:
         """The result as of now."""

@@ -93,10 +93,10 @@ def parse_pages(captures: DataFrame, layouts: Layouts) -> DataFrame:
     return parsed.withColumns({"reason": F.when(failed, reason), "html": F.when(failed, F.col("html"))})
 
 
-def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """The parsed pages that the site tables are built from, without HTML."""
+def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES, also: Sequence[Column] = ()) -> DataFrame:
+    """The parsed pages that the site tables are built from, without HTML but with the columns ``also``."""
     usable = captures.where(is_allowed_attempt(sites) & is_fetched())
-    return parse_pages(usable, first_cards(sites) | menus(sites)).select(*PRICE_PAGE_COLUMNS)
+    return parse_pages(usable, first_cards(sites) | menus(sites)).select(*PRICE_PAGE_COLUMNS, *also)
 
 
 def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

@@ -41,14 +41,9 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._at(name))
 
-    def is_smaller(self, name: str, limit: int) -> bool:
-        """Whether ``name`` exists and holds under ``limit`` bytes. The listing ends at that limit."""
-        if not self.has(name):
-            return False
-        entries = self._files.listFiles(self._at(name), True)
-        while limit > 0 and entries.hasNext():
-            limit -= entries.next().getLen()
-        return limit > 0
+    def is_file(self, name: str) -> bool:
+        """Whether ``name`` is a file rather than a folder."""
+        return self._files.getFileStatus(self._at(name)).isFile()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pricecrate.sites import SITES, Site, of_sites
 from pricecrate.sources.files import open_location, scan_files
+from pricecrate.sources.filesystem import Folder, literal
 from pricecrate.sources.schemas import SCHEMAS, SchemaMismatch, column_types
 from pricecrate.sources.table import Table
 
@@ -40,6 +42,18 @@ def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, reader: DataStreamReader) -> DataFrame:
+    """The rows of ``read_table`` as a stream of the table's files."""
+    stored, schema = Table(spark, f"{data_dir}/{name}"), StructType.fromDDL(SCHEMAS[name])
+    if stored.exists():
+        return stored.read(reader).to(schema)
+    path = table_path(data_dir, name)
+    # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        path = f"{literal(path[:-1])}[{path[-1]}]"
+    return reader.schema(schema).parquet(path)
+
+
 def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What the price tables are built from: the captures, the term lists and the runs."""
     return tuple(read_table(spark, data_dir, name) for name in ("captures", "run_terms", "scrape_runs"))

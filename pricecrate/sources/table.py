@@ -12,10 +12,12 @@ deleted, which also keeps earlier reads valid. A table takes one writer at a tim
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pricecrate.session import in_parallel
@@ -32,6 +34,10 @@ class _State:
     replaced: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    def between(self, first: int, end: int) -> "_State":
+        rows, replaced = ([number for number in part if first <= number < end] for part in (self.rows, self.replaced))
+        return _State(self.schema, rows, replaced, self.key)
+
 
 class Table:
     """A stored table that can be overwritten, appended to, or replaced key by key."""
@@ -46,17 +52,14 @@ class Table:
         """Whether any write has finished."""
         return self._state() is not None
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes don't change the returned frame."""
-        state = self._existing_state()
-        schema = StructType.fromJson(state.schema)
-        rows = self._scan("rows", state.rows, schema)
-        if state.replaced:
-            keys = self._scan("replaced", state.replaced, StructType([schema[name] for name in state.key]))
-            newest = keys.groupBy(*state.key).agg(F.max("batch").alias("replaced_in"))
-            same_key = [rows[name].eqNullSafe(newest[name]) for name in state.key]
-            rows = rows.join(newest, [*same_key, F.col("batch") < F.col("replaced_in")], "left_anti")
-        return rows.select(*schema.names)
+    def read(self, stream: DataStreamReader | None = None) -> DataFrame:
+        """The rows as of now, as a frame or as a ``stream`` of their files; later writes change neither."""
+        return self._current(self._existing_state(), stream)
+
+    def history(self) -> DataFrame:
+        """All rows that were written and not yet cleared, whether they count or not."""
+        schema = StructType.fromJson(self._existing_state().schema)
+        return self._scan("rows", self._folder.numbers("rows", _BATCH_NAME), schema).select(*schema.names)
 
     def batch_count(self) -> int:
         """The number of batches that a read has to go through."""
@@ -94,6 +97,18 @@ class Table:
         """Rewrite the table as one batch, so that reads no longer have to skip replaced rows."""
         return self.overwrite(self.read())
 
+    def compact_recent(self) -> Self:
+        """Rewrite only the latest batches as one: from the first that stands for no more writes than all after it.
+
+        Large old batches stay as they are, so a row is rewritten only logarithmically often.
+        """
+        state = self._existing_state()
+        spans = pairwise([0, *state.rows])
+        first = next((number for before, number in spans if number - before <= state.rows[-1] - number), 0)
+        older, recent = state.between(0, first), state.between(first, state.rows[-1] + 1)
+        keys = self._replaced_keys(recent).drop("batch").distinct() if older.rows and recent.replaced else None
+        return self._write(self._current(recent), older, keys)
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written batches, for the storage's retention job to clear."""
         state = self._existing_state()
@@ -136,10 +151,27 @@ class Table:
     def _batch_path(self, part: str, number: int) -> str:
         return f"{self.path}/{part}/batch={number}"
 
-    def _scan(self, part: str, numbers: list[int], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(schema)).add("batch", "long"))
-        batches = (literal(self._batch_path(part, number)) for number in numbers)
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*batches)
+    def _current(self, state: _State, stream: DataStreamReader | None = None) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        rows = self._scan("rows", state.rows, schema, stream)
+        if state.replaced:
+            newest = self._replaced_keys(state).groupBy(*state.key).agg(F.max("batch").alias("replaced_in"))
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in state.key]
+            rows = rows.join(newest, [*same_key, F.col("batch") < F.col("replaced_in")], "left_anti")
+        return rows.select(*schema.names)
+
+    def _replaced_keys(self, state: _State) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        return self._scan("replaced", state.replaced, StructType([schema[name] for name in state.key]))
+
+    def _scan(
+        self, part: str, numbers: list[int], schema: StructType, stream: DataStreamReader | None = None
+    ) -> DataFrame:
+        reader = (stream or self._spark.read).option("basePath", f"{self.path}/{part}")
+        reader = reader.schema(StructType(list(schema)).add("batch", "long"))
+        if stream:
+            return reader.parquet(f"{literal(self.path)}/{part}/batch={{{','.join(map(str, numbers))}}}")
+        return reader.parquet(*(literal(self._batch_path(part, number)) for number in numbers))
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

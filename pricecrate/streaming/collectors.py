@@ -54,7 +54,8 @@ def stream_site_failures(
 ) -> DataFrame:
     """Keep hourly failure counts per site in ``site_failures``, and flag hours that look like an outage."""
     derive = partial(hourly_failures, min_pages=min_pages, alert_share=alert_share)
-    hours = DerivedTable(spark, f"{output_folder(spark, out_dir)}/site_failures", ["hour_start", "site"], derive)
+    path = f"{output_folder(spark, out_dir)}/site_failures"
+    hours = DerivedTable(spark, path, ["hour_start", "site"], derive, buckets=feed.buckets)
     hour_start = F.timestamp_micros(time_slot(F.col("captured_at"), HOUR) * micros(HOUR))
 
     def merge(captures: DataFrame) -> None:
@@ -101,7 +102,7 @@ def stream_collector_sessions(
 ) -> DataFrame:
     """Keep each run's stretches of steady capturing in ``collector_sessions``. A late capture may join two."""
     path = f"{output_folder(spark, out_dir)}/collector_sessions"
-    table = DerivedTable(spark, path, ["run_id"], partial(sessions, gap=gap))
+    table = DerivedTable(spark, path, ["run_id"], partial(sessions, gap=gap), buckets=feed.buckets)
 
     def merge(captures: DataFrame) -> None:
         table.merge(captures.select("run_id", "capture_id", "captured_at", is_fetched().alias("fetched")))
@@ -130,7 +131,8 @@ def stream_menu_pairing(
 
     A menu without a page is an orphan until that page arrives.
     """
-    table = DerivedTable(spark, f"{output_folder(spark, out_dir)}/menu_pairs", _TRY, partial(menu_pairs, within=within))
+    path = f"{output_folder(spark, out_dir)}/menu_pairs"
+    table = DerivedTable(spark, path, _TRY, partial(menu_pairs, within=within), buckets=feed.buckets)
     is_page = (F.col("kind") == RESULTS) & is_fetched() & F.col("search_term").isNotNull()
     wanted = of_sites(retailers_with("menu")) & (is_page | (F.col("kind") == OPTIONS))
 

@@ -2,17 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from pricecrate.sources.filesystem import Folder, literal
-from pricecrate.sources.inputs import read_table
+from pricecrate.functions.times import HOUR, time_slot
+from pricecrate.operators.columns import union_all
+from pricecrate.operators.incremental import BUCKETS
+from pricecrate.sources.files import scan_files
+from pricecrate.sources.inputs import stream_table, table_path
 from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table
 
+type Merge = Callable[[DataFrame], object]
+
 # The column that tells when the rows of a table arrived.
 _ARRIVAL = {"captures": "delivered_at", "term_workbooks": "uploaded_at", "master_archive": "scraped_at"}
 
@@ -22,52 +26,72 @@ class Feed:
     """A folder in which Parquet files of an input table land.
 
     Attributes:
-        landing: That folder. If it is ``None``, the input table itself is replayed.
+        landing: That folder. If it is ``None``, the files of the input table itself are the stream.
         every: How often to look for files, such as ``"1 minute"``; the job then runs until it is
             stopped. If it is ``None``, the job takes what has landed and ends.
         max_files: The most files in one batch.
-        deliveries: In how many parts a replayed table arrives. The job is stopped after each.
+        deliveries: In how many parts the input table's files are read, by their rows' hour of arrival. The
+            job is stopped after each part and goes on from its checkpoint. Each part costs one scan.
+        buckets: Into how many parts the job's log of facts is cut. A batch reads back only those it touches.
     """
 
     landing: str | None = None
     every: str | None = None
     max_files: int | None = None
     deliveries: int = 3
+    buckets: int = BUCKETS
 
 
-def follow(
-    spark: SparkSession, table: str, feed: Feed, progress: str, merge: Callable[[DataFrame], object]
-) -> StreamingQuery:
+def follow(spark: SparkSession, table: str, feed: Feed, progress: str, merge: Merge) -> StreamingQuery:
     """Start to ``merge`` each batch of landed files, continuing from the checkpoint in ``progress``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if feed.max_files:
-        reader = reader.option("maxFilesPerTrigger", feed.max_files)
-    writer = reader.parquet(feed.landing).writeStream.option("checkpointLocation", progress)
-    writer = writer.trigger(processingTime=feed.every) if feed.every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: merge(batch)).start()
+    reader = _reader(spark, feed).schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return _start(reader.parquet(feed.landing), feed.every, progress, merge)
 
 
-def consume(
-    spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str, merge: Callable[[DataFrame], object]
-) -> None:
+def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str, merge: Merge) -> None:
     """Run a streaming job whose result lies at ``path`` until its ``feed`` of ``table`` ends."""
-    progress = f"{path}_progress"
     if feed.landing:
-        follow(spark, table, feed, progress, merge).awaitTermination()
-        if not Table(spark, path).exists():
-            merge(spark.createDataFrame([], SCHEMAS[table]))
-        return
-    landing = Folder(spark, f"{path}_landing")
-    periods = _arrival_periods(read_table(spark, data_dir, table), _ARRIVAL[table], feed.deliveries)
-    for number, in_period in enumerate(periods):
-        if not landing.has(f"{number}/_SUCCESS"):
-            read_table(spark, data_dir, table).where(in_period).write.parquet(f"{landing.path}/{number}", "append")
-        follow(spark, table, Feed(literal(landing.path), max_files=feed.max_files), progress, merge).awaitTermination()
-
-
-def _arrival_periods(rows: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions that cut the time in which ``rows`` arrived into ``count`` equal parts."""
-    seconds = F.unix_seconds(arrival)
-    start, end = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds)) + 1).first()
-    bounds = (F.timestamp_seconds(F.lit(start + (end - start) * part // count)) for part in range(count + 1))
-    return [(F.col(arrival) >= since) & (F.col(arrival) < until) for since, until in pairwise(bounds)]
+        follow(spark, table, feed, f"{path}_progress", merge).awaitTermination()
+    else:
+        _consume_table(spark, data_dir, table, feed, path, merge)
+    if not Table(spark, path).exists():
+        merge(spark.createDataFrame([], SCHEMAS[table]))
+
+
+def _consume_table(spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str, merge: Merge) -> None:
+    """Each part is one source of the stream, so the checkpoint knows which parts of which files are done."""
+    progress = f"{path}_table_progress/{feed.deliveries}-{_rewritten_files(spark, data_dir, table, path)}"
+    part_of_row = F.pmod(time_slot(F.col(_ARRIVAL[table]), HOUR), F.lit(feed.deliveries))
+
+    def source(part: int, is_due: bool) -> DataFrame:
+        reader = _reader(spark, feed).option("pathGlobFilter", "*" if is_due else "no-file-yet")
+        return stream_table(spark, data_dir, table, reader).where(part_of_row == part)
+
+    for due in range(1, feed.deliveries + 1):
+        rows = union_all(source(part, part < due) for part in range(feed.deliveries))
+        _start(rows, feed.every if due == feed.deliveries else None, progress, merge).awaitTermination()
+
+
+def _rewritten_files(spark: SparkSession, data_dir: str, table: str, path: str) -> int:
+    """How often an input file has been found changed under its old name, which a checkpoint can't notice.
+
+    Each time, a new checkpoint takes all files again. Stored tables never change a file.
+    """
+    if Table(spark, f"{data_dir}/{table}").exists():
+        return 0
+    versions = Table(spark, f"{path}_input_files")
+    files = scan_files(spark, table_path(data_dir, table)).drop("content")
+    known = versions.overwrite(files.union(versions.read()).distinct() if versions.exists() else files).read()
+    return known.agg(F.count("*") - F.count_distinct("path")).first()[0]
+
+
+def _reader(spark: SparkSession, feed: Feed) -> DataStreamReader:
+    """No file is too old: by default Spark would skip one that is a week older than the newest it has seen."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", feed.max_files) if feed.max_files else reader
+
+
+def _start(rows: DataFrame, every: str | None, progress: str, merge: Merge) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", progress)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(lambda batch, _: merge(batch)).start()

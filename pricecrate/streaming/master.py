@@ -23,7 +23,7 @@ def stream_master(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Runs and their terms must be in the data folder before their captures arrive.
     """
     path = f"{output_folder(spark, out_dir)}/live_master"
-    master = LiveMaster(spark, data_dir, path)
+    master = LiveMaster(spark, data_dir, path, feed.buckets)
     consume(spark, data_dir, "captures", feed, path, master.merge)
     return master.read()
 
@@ -42,7 +42,7 @@ def stream_upload_requests(
     Workbooks that can't be used are kept in ``rejected_arrivals``.
     """
     out_dir, sites = output_folder(spark, out_dir), read_sites(spark, data_dir)
-    queue = DerivedTable(spark, f"{out_dir}/search_queue", SEARCH, _queue)
+    queue = DerivedTable(spark, f"{out_dir}/search_queue", SEARCH, _queue, buckets=feed.buckets)
     quarantine = Table(spark, f"{out_dir}/rejected_arrivals")
 
     def merge(uploads: DataFrame) -> None:

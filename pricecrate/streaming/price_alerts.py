@@ -63,7 +63,7 @@ def stream_price_drop_alerts(
     if not 0 < ratio < 1:
         raise ValueError(f"a drop needs a ratio between 0 and 1, not {ratio}")
     path = f"{output_folder(spark, out_dir)}/price_drop_alerts"
-    alerts = DerivedTable(spark, path, _PRODUCT_WEEK, partial(price_drops, ratio=ratio))
+    alerts = DerivedTable(spark, path, _PRODUCT_WEEK, partial(price_drops, ratio=ratio), buckets=feed.buckets)
 
     def merge(archive_rows: DataFrame) -> None:
         alerts.merge(record_lows(observations(priced_listings(archive_rows))))

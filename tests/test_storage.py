@@ -81,6 +81,14 @@ def test_a_derived_table_follows_its_facts_and_compacts_itself(spark, tmp_path,
     assert table.facts.batch_count() == table.result.batch_count() == 2
 
 
+def test_compacting_recent_batches_leaves_old_ones_alone_and_keeps_what_they_replaced(spark, tmp_path, frame):
+    table = Table(spark, tmp_path).append(frame(("a", 1))).append(frame(("b", 2), ("c", 3))).compact()
+    old_files = set(table.read().inputFiles())
+    table.replace(frame(("a", 4)), frame(("a", 0)).select("key")).replace(frame(), frame(("b", 0)).select("key"))
+    assert_rows(table.compact_recent().read(), [("a", 4), ("c", 3)])
+    assert table.batch_count() == 2 and old_files < set(table.read().inputFiles())
+
+
 def test_a_delivery_is_replaced_as_a_whole(spark, tmp_path):
     def files(*names):
         return spark.createDataFrame([(name, name.encode()) for name in names], "name string, content binary")

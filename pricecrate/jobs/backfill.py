@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from itertools import batched, takewhile
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pricecrate.functions.times import utc_day
 from pricecrate.layout import POSITIONS
 from pricecrate.operators.joins import skip_other_runs
 from pricecrate.plans.master import finished, finished_rows, master_columns
-from pricecrate.session import output_folder
+from pricecrate.session import output_folder, staged
+from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import read_collection
 from pricecrate.sources.table import Table
 
@@ -19,61 +20,66 @@ DAYS_PER_STEP = 28
 
 
 class Backfill:
-    """A master table partitioned by the day on which a run started, and the record of finished days.
+    """A master table partitioned by the day on which a run started, and a mark for each finished day.
 
-    A day is recorded only after its rows are stored, and its rows always replace what the day had.
-    A stop between the two therefore costs a repetition, but neither loses nor doubles a row.
+    A day is marked only after its rows are stored, and its rows always replace what the day had.
+    A stop between the two therefore costs that day's repetition, but neither loses nor doubles a row.
     """
 
     def __init__(self, captures: DataFrame, terms: DataFrame, runs: DataFrame, out_dir: str):
+        self._spark = runs.sparkSession
         self._captures = captures
         self._terms = terms
         self._runs = finished(runs).withColumn("run_date", utc_day(F.col("started_at")))
-        self.master = Table(runs.sparkSession, f"{out_dir}/master_by_day", partition_by=["run_date"])
-        self.finished_days = Table(runs.sparkSession, f"{out_dir}/finished_days")
+        self._folder = Folder(self._spark, out_dir)
+        self.master = Table(self._spark, f"{out_dir}/master_by_day", partition_by=["run_date"])
+
+    def finished_days(self) -> list[date]:
+        """The days that are marked in the folder ``finished_days``."""
+        return [date.fromisoformat(f"{digits:08d}") for digits in self._folder.numbers("finished_days", r"(\d+)")]
 
     def open_days(self) -> list[date]:
         """The days that still have to be built. The calendar bounds their number."""
-        days = self._runs.select("run_date").distinct()
-        if self.finished_days.exists():
-            days = days.join(self.finished_days.read(), "run_date", "left_anti")
-        return sorted(row.run_date for row in days.collect())
+        days = {row.run_date for row in self._runs.select("run_date").distinct().collect()}
+        return sorted(days.difference(self.finished_days()))
 
     def run(self, days_per_step: int = DAYS_PER_STEP, stop: Callable[[int], bool] = lambda days_left: False) -> bool:
-        """Build the open days in order, and tell whether all are finished.
+        """Store and mark the open days one by one, and tell whether all are finished.
 
         Args:
-            days_per_step: Days that share one scan of the captures, and the most that a stop can cost.
-            stop: Asked before each day is recorded, with the number of days after it.
+            days_per_step: Days whose pages are parsed in one scan of the captures.
+            stop: Asked before each day is stored, with the number of days after it.
         """
         days = self.open_days()
-        if not days and not self.finished_days.exists():
-            self._build([])
-            self._record([])
+        if not days and not self.master.exists():
+            self.master.overwrite(self._rows_of([]))
         for step in batched(days, days_per_step):
-            self._build(step)
-            done = list(takewhile(lambda day: not stop(len(days) - 1 - days.index(day)), step))
-            self._record(done)
-            if len(done) < len(step):
-                return False
+            rows = self._rows_of(step)
+            for day in step:
+                if stop(len(days) - 1 - days.index(day)):
+                    return False
+                key = self._spark.range(1, numPartitions=1).select(F.lit(day).alias("run_date"))
+                self.master.replace(rows.where(F.col("run_date") == day), key)
+                self.mark_finished(day)
         return True
 
+    def mark_finished(self, day: date) -> None:
+        """Record for good that a day needs no more work."""
+        self._folder.write_text(f"finished_days/{day.isoformat().replace('-', '')}", "")
+
     def summary(self) -> DataFrame:
         """Each finished day with its number of runs and of rows that are really stored."""
+        runs = self._runs_of(self.finished_days()).groupBy("run_date").agg(F.count("*").alias("run_count"))
         stored = self.master.read().groupBy("run_date").agg(F.count("*").alias("row_count"))
-        return self.finished_days.read().join(stored, "run_date", "left").fillna({"row_count": 0})
+        return runs.join(stored, "run_date", "left").fillna({"row_count": 0})
 
     def _runs_of(self, days: Sequence[date]) -> DataFrame:
         return self._runs.where(F.col("run_date").isin(*days))
 
-    def _build(self, days: Sequence[date]) -> None:
+    def _rows_of(self, days: Sequence[date]) -> DataFrame:
         runs = self._runs_of(days)
         rows = finished_rows(skip_other_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
-        dated = rows.select("run_id", *POSITIONS, *master_columns(), "run_date")
-        self.master.replace(dated, runs.select("run_date").distinct())
-
-    def _record(self, days: Sequence[date]) -> None:
-        self.finished_days.append(self._runs_of(days).groupBy("run_date").agg(F.count("*").alias("run_count")))
+        return staged(rows.select("run_id", *POSITIONS, *master_columns(), "run_date"), partition_by=["run_date"])
 
 
 def backfill_master(
@@ -88,7 +94,7 @@ def backfill_master(
 def restartable_master_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_step: int = DAYS_PER_STEP
 ) -> DataFrame:
-    """Rehearse a restart of the backfill: stop it before its last day is recorded, then start it again."""
+    """Rehearse a restart of the backfill: stop it before its last day is stored, then start it again."""
     out_dir = output_folder(spark, out_dir)
     Backfill(*read_collection(spark, data_dir), out_dir).run(days_per_step, stop=lambda days_left: days_left == 0)
     return backfill_master(spark, data_dir, out_dir, days_per_step)

@@ -14,7 +14,7 @@ from pricecrate.plans.requests import NO_TERM_POS
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import AGMARKNET, BIGBASKET, DELIVERY_PINCODE, DMART, HYPERPURE, JIOMART, Site
 from pricecrate.sources.inputs import read_table
-from pricecrate.sources.table import Table, save
+from pricecrate.sources.table import Table
 
 UNDISCOUNTED_REQUIRED = ("brand", "name", "price")
 UNDISCOUNTED_DEFAULTS = {"original_price": NOT_AVAILABLE, "discount": NOT_AVAILABLE}
@@ -93,7 +93,7 @@ def jiomart_prices(
     table, _ = in_parallel(
         spark,
         lambda: _store(pages, data_dir, f"{out_dir}/jiomart", JIOMART),
-        lambda: save(unconfirmed, f"{out_dir}/jiomart_unconfirmed_runs"),
+        lambda: Table(spark, f"{out_dir}/jiomart_unconfirmed_runs").replace(unconfirmed, per_run.select("run_id")),
     )
     return table.drop("card_pos", "item_pos")
 

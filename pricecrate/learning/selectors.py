@@ -11,7 +11,7 @@ from pricecrate.functions.times import DAY, more_than, utc_day
 from pricecrate.markup import Field, RecordSpec, Selector
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.ordered import first_per_key
-from pricecrate.plans.pages import RESULTS, all_cards, is_fetched, page_classes, parse_pages
+from pricecrate.plans.pages import OPTIONS, RESULTS, all_cards, is_fetched, menus, page_classes, parse_pages
 from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, per_site, retailers
 from pricecrate.sources.inputs import read_table
@@ -19,46 +19,55 @@ from pricecrate.sources.inputs import read_table
 # How much each trait of an element says about its role.
 TRAIT_WEIGHTS = {"wording": 0.35, "shape": 0.25, "stem": 0.2, "tag": 0.1, "companions": 0.1}
 MIN_SCORE = 0.6
+MAX_MIXED_SHARE = 0.5
 
 _ELEMENTS = RecordSpec(
     Selector(attribute="class"), {"tag": Field(text="tag"), "classes": Field(attribute="class"), "text": Field()}
 )
 
 
-def _roles(site: Site) -> dict[str, str]:
-    """The classes that a retailer's selectors need, each with the card or field that it marks."""
-    selectors = {"card": site.results.selector} | {name: field.selector for name, field in site.results.fields.items()}
-    return {
-        token: role
-        for role, selector in selectors.items()
-        if selector
-        for token in (selector.has_class or selector.class_list or "").split()
-    }
+def _needed_classes(sites: Sequence[Site]) -> dict[tuple[str, str, str], str]:
+    """Site, kind of page and class for all that the selectors need, each with the record or field that it marks."""
+    roles = {}
+    for (site, kind), spec in (all_cards(sites) | menus(sites)).items():
+        prefix, record = ("", "card") if kind == RESULTS else ("menu_", "item")
+        selectors = {record: spec.selector} | {name: field.selector for name, field in spec.fields.items()}
+        for role, selector in selectors.items():
+            while selector:
+                tokens = (selector.has_class or selector.class_list or "").split()
+                roles |= {(site, kind, token): prefix + role for token in tokens}
+                selector = selector.inside
+    return roles
 
 
 def possible_successors(captures: DataFrame, sites: Sequence[Site], margin: timedelta) -> DataFrame:
-    """Pair each needed class with those that show up more than ``margin`` later and never share a page with it."""
-    roles = per_site(sites, lambda site: F.create_map(*(F.lit(text) for pair in _roles(site).items() for text in pair)))
-    needed = sorted({token for site in sites for token in _roles(site)})
-    seen_with = F.array(*(F.when(F.bool_or(F.col("has")[at]), token) for at, token in enumerate(needed)))
+    """Pair each needed class with those that show up more than ``margin`` later, mostly on pages without it.
+
+    Some pages have both, for example while a redesign is rolled out.
+    """
+    roles = _needed_classes(sites)
+    tokens = sorted({token for _, _, token in roles})
+    pages_with = F.array(*(F.count_if(F.col("has")[at]) for at in range(len(tokens))))
     classes = staged(
-        page_classes(captures, sites)
-        .withColumn("has", F.array(*(F.array_contains("classes", token) for token in needed)))
+        page_classes(captures, sites, [RESULTS, OPTIONS])
+        .withColumn("has", F.array(*(F.array_contains("classes", token) for token in tokens)))
         .withColumn("token", F.explode_outer("classes"))
-        .groupBy("site", "token")
-        .agg(F.count("*"), F.min("captured_at"), F.array_compact(seen_with))
-        .toDF("site", "new_class", "pages", "first_seen", "seen_with")
+        .groupBy("site", "kind", "token")
+        .agg(F.count("*"), F.min("captured_at"), F.map_from_arrays(F.lit(tokens), pages_with))
+        .toDF("site", "kind", "new_class", "pages", "first_seen", "pages_with")
     )
-    with_role = classes.select("site", roles[F.col("new_class")], "new_class", "first_seen")
-    one_row_per_needed_class = with_role.toDF("site", "role", "old_class", "old_since").dropna()
-    pairs = classes.join(F.broadcast(one_row_per_needed_class), "site")
-    is_new = roles[F.col("new_class")].isNull() & more_than(margin, F.col("old_since"), F.col("first_seen"))
-    return pairs.where(is_new & ~F.array_contains("seen_with", F.col("old_class")))
+    role_of = F.create_map(*(F.lit(text) for key, role in roles.items() for text in (" ".join(key), role)))
+    role = role_of[F.concat_ws(" ", "site", "kind", "new_class")]
+    with_role = classes.select("site", "kind", role, "new_class", "first_seen")
+    one_row_per_needed_class = with_role.toDF("site", "kind", "role", "old_class", "old_since").dropna()
+    pairs = classes.where(role.isNull()).join(F.broadcast(one_row_per_needed_class), ["site", "kind"])
+    rarely_together = F.col("pages_with")[F.col("old_class")] <= MAX_MIXED_SHARE * F.col("pages")
+    return pairs.where(more_than(margin, F.col("old_since"), F.col("first_seen")) & rarely_together).drop("pages_with")
 
 
 def class_traits(captures: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """For each class ``token`` and ``trait``, how often its elements have each hashed ``value`` of that trait."""
-    pages = parse_pages(captures, {(site.name, RESULTS): _ELEMENTS for site in sites})
+    pages = parse_pages(captures, dict.fromkeys(all_cards(sites) | menus(sites), _ELEMENTS))
     text_traits = {
         "wording": F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Sc}%]+", ""),
         "shape": F.regexp_replace(F.regexp_replace("text", r"[^0-9\p{Sc}%]+", "a"), r"[0-9]++(?:a[0-9]++)*+", "9"),

@@ -99,11 +99,12 @@ def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES, also: Sequen
     return parse_pages(usable, first_cards(sites) | menus(sites)).select(*PRICE_PAGE_COLUMNS, *also)
 
 
-def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Each fetched results page once, with the distinct ``classes`` of its elements."""
-    pages = parse_pages(captures.where(is_fetched()), {(site.name, RESULTS): _CLASS_LISTS for site in sites})
+def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES, kinds: Sequence[str] = (RESULTS,)) -> DataFrame:
+    """Each fetched page of those ``kinds`` once, with the distinct ``classes`` of its elements."""
+    layouts = {(site.name, kind): _CLASS_LISTS for site in sites for kind in kinds}
+    pages = parse_pages(captures.where(is_fetched()), layouts)
     class_text = F.concat_ws(" ", F.array_distinct(F.get("records", 0)["class_lists"]))
-    once = pages.select("capture_id", "site", "captured_at", class_text.alias("classes")).distinct()
+    once = pages.select("capture_id", "site", "kind", "captured_at", class_text.alias("classes")).distinct()
     return once.withColumn("classes", F.array_except(F.split("classes", " "), F.lit([""])))
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -56,7 +56,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else scratch_folder(spark, "output")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives lost executors, lets each reader prune columns, and
@@ -64,7 +64,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that the session can write to."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,7 +56,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._at(f"{name}.draft")
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -26,7 +26,7 @@ from pricecrate.statements import statement
 from tests.support import pages
 from tests.support.compare import assert_rows, records, rows
 from tests.support.model import grouped
-from tests.support.tables import at, capture, listing, write_data
+from tests.support.tables import at, capture, listing, menu, write_data
 
 OCTOBER = datetime(2024, 10, 1, tzinfo=UTC)
 
@@ -241,6 +241,15 @@ def test_successors_with_unrelated_names_are_found_by_their_content(spark, tmp_p
     assert_rows(trial_selector_repairs(spark, data.folder), expected)
 
 
+def test_a_renamed_menu_class_is_found_although_one_page_has_both_names(spark, tmp_path):
+    before = pages.dmart_menu(("1 kg", "₹38"))
+    after = before.replace(pages.DM_ITEM_PRICE, "x1")
+    later = [menu("DMart", "Onion", html, captured_at=at(days=9)) for html in [after] * 9 + [before + after]]
+    data = write_data(tmp_path, captures=[menu("DMart", "Onion", before), *later])
+    repairs = suggest_selector_repairs(spark, data.folder).select("role", "old_class", "new_class", "pages")
+    assert_rows(repairs, [("menu_price", pages.DM_ITEM_PRICE, "x1", 10)])
+
+
 def test_nothing_is_repaired_without_a_redesign(spark, tmp_path):
     data = write_data(tmp_path, captures=[capture("JioMart", "Leek", pages.jiomart_card())])
     assert_rows(trial_selector_repairs(spark, data.folder), [])

@@ -14,7 +14,7 @@ from pricecrate.functions.text import product_words
 from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.similarity import SimilarSets
-from pricecrate.session import staged
+from pricecrate.session import shuffle_tasks, staged
 from pricecrate.sites import retailers
 
 SAME_PRODUCT = Fraction(3, 5)
@@ -48,7 +48,7 @@ def _member_pairs(pairs: DataFrame, rows: DataFrame, value: Column) -> DataFrame
     for end in ("left", "right"):
         pairs = lookup(pairs, blocks.select("set_id", "values").toDF(end, f"{end}_values"), [end])
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     once = pairs.where((F.col("left") != F.col("right")) | (F.col("left_values") <= F.col("right_values")))
     dealt = once.drop("left", "right").repartition(tasks, "left_values", "right_values").distinct()
     ends = F.col("left"), F.col("right")

@@ -29,6 +29,7 @@ _OPTIONS_BY_TYPE = {
     str: {"metavar": "TEXT"},
     str | None: {"metavar": "TEXT"},
     int: {"type": int, "metavar": "N"},
+    int | None: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
     Decimal: {"type": Decimal, "metavar": "X"},
     Fraction: {"type": Fraction, "metavar": "A/B"},

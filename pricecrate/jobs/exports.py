@@ -15,7 +15,6 @@ from pricecrate.layout import (
     site_headers,
 )
 from pricecrate.operators.columns import union_all
-from pricecrate.operators.ordered import number_by_range
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, of_sites, per_site
 from pricecrate.sources.files import Delivery
@@ -26,16 +25,14 @@ from pricecrate.sources.workbooks import (
     HEADER_ROW,
     MISSING,
     UNREADABLE,
-    encode_workbooks,
-    paginate,
     read_sheets,
+    read_written,
     spread_cells,
+    write_workbooks,
 )
 
 ROWS_PER_WORKBOOK = 50_000
 
-_EXPORT_FILE = r"([^/]+)_data_([0-9]+)\.xlsx\z"
-
 
 def _site_sheet(site: Site) -> list[Column]:
     return [F.col("search_term"), *map(F.col, column_names(site.columns)), F.col("site").alias("source")]
@@ -58,15 +55,14 @@ def export_archive(archive: DataFrame, path: str, rows_per_workbook: int = ROWS_
     """Write the master sheet and each site's sheet as ``<output>_data_<number>.xlsx``, and list the files."""
     spark = archive.sparkSession
     site_cells = per_site(SITES, lambda site: F.array(*_site_sheet(site)))
-    in_master = F.struct(F.lit(MASTER).alias("output"), F.array(*ARCHIVE_TEXTS).alias("cells"))
-    in_site = F.struct(F.col("site").alias("output"), site_cells.alias("cells"))
-    rows = archive.select("run_id", "row_pos", F.inline(F.array(in_master, in_site))).dropna(subset="cells")
+    outputs = F.when(of_sites(SITES), F.array(F.lit(MASTER), "site")).otherwise(F.lit([MASTER]))
+    cells = F.when(F.col("output") == MASTER, F.array(*ARCHIVE_TEXTS)).otherwise(site_cells)
+    rows = archive.withColumn("output", F.explode(outputs)).select("output", "run_id", "row_pos", cells.alias("cells"))
 
-    numbered = number_by_range(rows, ["output"], ["run_id", "row_pos"], "position")
-    expected = spark.range(1).select(F.explode(F.lit(list(SHEET_HEADERS))).alias("output"))
-    workbooks = encode_workbooks(paginate(numbered, "position", rows_per_workbook), expected, SHEET_HEADERS)
+    expected = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(SHEET_HEADERS))).alias("output"))
     name = F.format_string("%s_data_%05d.xlsx", "output", "file_no")
-    return Delivery(spark, path).publish(workbooks.withColumn("name", name))
+    write = partial(write_workbooks, rows, expected, ["run_id", "row_pos"], SHEET_HEADERS, name, rows_per_workbook)
+    return Delivery(spark, path).publish(write)
 
 
 def export_workbooks(
@@ -74,14 +70,8 @@ def export_workbooks(
 ) -> DataFrame:
     """Export the archive as workbooks of bounded size, and return the rows read back from the files."""
     path = f"{output_folder(spark, out_dir)}/workbooks"
-    export_archive(read_table(spark, data_dir, "master_archive"), path, rows_per_workbook)
-    written = Delivery(spark, path).read_latest()
-    files = written.select(
-        F.regexp_extract("name", _EXPORT_FILE, 1).alias("output"),
-        F.regexp_extract("name", _EXPORT_FILE, 2).cast("int").alias("file_no"),
-        F.col("content").alias("xlsx"),
-    )
-    return read_sheets(files).where(F.col("sheet_row") > HEADER_ROW).select("output", "file_no", "sheet_row", "cells")
+    listed = export_archive(read_table(spark, data_dir, "master_archive"), path, rows_per_workbook)
+    return read_written(listed, "output", "file_no").where(F.col("sheet_row") > HEADER_ROW)
 
 
 def import_saved_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.jobs.outputs import RunOutputs, until_stop
-from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS
+from pricecrate.jobs.downloads import deliver_runs, download_name
+from pricecrate.jobs.outputs import RunOutputs, site_progress
+from pricecrate.layout import MASTER, POSITIONS
 from pricecrate.plans.master import finished, finished_rows, sheet_source, sheet_term, stopped
 from pricecrate.plans.requests import in_visit_order, selected
 from pricecrate.session import staged
-from pricecrate.sites import SITES, Site, per_site
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.inputs import read_collection, read_sites, read_table
 from pricecrate.sources.table import save
 
@@ -35,20 +36,6 @@ def master_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("run_id", sheet_source(), *POSITIONS, sheet_term(), "row_pos")
 
 
-def site_progress(captures: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """How far stopped ``runs`` got: the ``status`` of each selected site.
-
-    Sites are visited in rank order, so the last one with a capture was ``interrupted``. The others
-    with captures had ``finished``, and the rest were ``skipped``.
-    """
-    visits = until_stop(captures.select("run_id", "site", "captured_at"), runs).select("run_id", "site").distinct()
-    ranked = visits.withColumn("rank", per_site(sites, lambda site: site.rank))
-    planned = runs.select("run_id", F.explode(selected(sites)).alias("site")).join(ranked, ["run_id", "site"], "left")
-    is_last = F.col("rank") == F.max("rank").over(Window.partitionBy("run_id"))
-    status = F.when(F.col("rank").isNull(), "skipped").when(is_last, "interrupted").otherwise("finished")
-    return planned.select("run_id", "site", status.alias("status"))
-
-
 def stopped_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save what stopped runs had collected, without a master, and report each site's status and rows."""
     captures, terms, runs = read_collection(spark, data_dir)
@@ -61,23 +48,29 @@ def stopped_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def output_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the outputs of all runs, list the downloads that each should have, and flag the empty ones.
+    """Store and deliver the outputs of all runs, list the downloads that each should have, and flag the empty ones.
 
-    The stored ``manifest`` also names the table that holds each output.
+    The stored ``manifest`` also names the ``table`` that holds each output, and the ``location`` of its workbook.
     """
     captures, terms, runs = read_collection(spark, data_dir)
     sites = read_sites(spark, data_dir)
     outputs = RunOutputs(spark, out_dir, sites)
-    outputs.publish(captures, terms, runs)
+    workbooks = deliver_runs(outputs.publish(captures, terms, runs), captures, runs, sites, outputs.folder)
 
+    key = ["run_id", "output"]
     expected = runs.select("run_id", F.explode(F.array_append(selected(sites), MASTER)).alias("output"))
-    locations = F.create_map(*(F.lit(text) for name, table in outputs.tables.items() for text in (name, table.path)))
-    manifest = expected.join(outputs.row_counts(), ["run_id", "output"], "left").select(
-        "run_id",
-        "output",
-        F.concat("output", F.lit(DOWNLOAD_SUFFIX)).alias("download_name"),
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        F.col("row_count").isNull().alias("missing"),
-        locations[F.col("output")].alias("location"),
+    first_parts = workbooks.where(F.col("file_no") == 0).select(*key, "location")
+    tables = F.create_map(*(F.lit(text) for name, table in outputs.tables.items() for text in (name, table.path)))
+    manifest = (
+        expected.join(outputs.row_counts(), key, "left")
+        .join(first_parts, key, "left")
+        .select(
+            *key,
+            download_name(),
+            F.coalesce("row_count", F.lit(0)).alias("row_count"),
+            F.col("row_count").isNull().alias("missing"),
+            tables[F.col("output")].alias("table"),
+            "location",
+        )
     )
-    return save(manifest, f"{outputs.folder}/manifest").drop("location")
+    return save(manifest, f"{outputs.folder}/manifest").drop("table", "location")

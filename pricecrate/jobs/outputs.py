@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.layout import MASTER
@@ -11,9 +11,9 @@ from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import skip_other_runs
 from pricecrate.plans.master import finished, master_table, price_rows, site_table, stopped
 from pricecrate.plans.pages import failed_pages, first_cards, menus, parse_pages
-from pricecrate.plans.requests import plan_requests
+from pricecrate.plans.requests import plan_requests, selected
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import SITES, Site
+from pricecrate.sites import SITES, Site, per_site
 from pricecrate.sources.table import Table
 
 
@@ -24,6 +24,20 @@ def until_stop(captures: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.where(F.array_contains("selected_sites", F.col("site")) & in_time).select(*captures.columns)
 
 
+def site_progress(captures: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """How far stopped ``runs`` got: the ``status`` of each selected site.
+
+    Sites are visited in rank order, so the last one with a capture was ``interrupted``. The others
+    with captures had ``finished``, and the rest were ``skipped``.
+    """
+    visits = until_stop(captures.select("run_id", "site", "captured_at"), runs).select("run_id", "site").distinct()
+    ranked = visits.withColumn("rank", per_site(sites, lambda site: site.rank))
+    planned = runs.select("run_id", F.explode(selected(sites)).alias("site")).join(ranked, ["run_id", "site"], "left")
+    is_last = F.col("rank") == F.max("rank").over(Window.partitionBy("run_id"))
+    status = F.when(F.col("rank").isNull(), "skipped").when(is_last, "interrupted").otherwise("finished")
+    return planned.select("run_id", "site", status.alias("status"))
+
+
 class RunOutputs:
     """The tables in one output folder. Each is replaced run by run."""
 
@@ -36,8 +50,8 @@ class RunOutputs:
         self.tables = {site.name: Table(spark, f"{self.folder}/{site.name.lower()}") for site in sites}
         self.tables[MASTER] = self.master
 
-    def publish(self, captures: DataFrame, terms: DataFrame, runs: DataFrame) -> None:
-        """Build ``runs`` and store their outputs in place of all that they had before.
+    def publish(self, captures: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
+        """Build ``runs``, store their outputs in place of all that they had before, and return their price rows.
 
         A stopped run keeps the site rows that it had collected, but gets no master. Each page is
         parsed once for all tables. Other runs aren't touched.
@@ -59,6 +73,7 @@ class RunOutputs:
             self.tables[site.name].replace(site_table(rows, site), run_ids)
 
         in_parallel(self._spark, write_master, *(partial(write_site, site) for site in sites))
+        return rows
 
     def rerun(self, captures: DataFrame, terms: DataFrame, runs: DataFrame) -> DataFrame:
         """Publish ``runs`` again, and count the stored master rows of each earlier run and source."""

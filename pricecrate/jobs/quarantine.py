@@ -1,6 +1,7 @@
 """Failed pages and dropped cards: set them aside, hand them out for inspection, and recover them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pricecrate.plans.pages import (
 from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winning_pages
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import HYPERPURE, SITES, Site, per_site, retailers
-from pricecrate.sources.files import Delivery
+from pricecrate.sources.files import Delivery, write_files
 from pricecrate.sources.inputs import read_sites, read_table
 from pricecrate.sources.table import save
 
@@ -71,7 +72,7 @@ def save_pages(pages: DataFrame, path: str) -> DataFrame:
     files = pages.where(F.col("html") != "").select(
         _page_file_name().alias("name"), F.col("html").cast("binary").alias("content")
     )
-    return Delivery(pages.sparkSession, path).publish(files)
+    return Delivery(pages.sparkSession, path).publish(partial(write_files, files))
 
 
 def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:

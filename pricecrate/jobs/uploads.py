@@ -1,18 +1,19 @@
 """From uploaded term lists to price workbooks ready for download."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, MASTER_COLUMNS, SHEET_HEADERS
-from pricecrate.operators.joins import lookup, skip_other_runs
-from pricecrate.operators.ordered import number_by_range
-from pricecrate.plans.master import master_columns, price_rows, sheet_source, sheet_term
+from pricecrate.jobs.downloads import JOBS_PER_FOLDER_BITS, all_outputs, download_name, write_price_sheets
+from pricecrate.layout import MASTER, MASTER_COLUMNS
+from pricecrate.operators.joins import skip_other_runs
+from pricecrate.plans.master import price_rows
 from pricecrate.plans.pages import price_pages
-from pricecrate.plans.requests import in_visit_order, plan_requests, selected
+from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import SITES, per_site
+from pricecrate.sites import SITES
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
@@ -21,9 +22,9 @@ from pricecrate.sources.workbooks import (
     HEADER_ROW,
     MAX_DATA_ROWS,
     OK,
-    encode_workbooks,
-    paginate,
+    data_row_position,
     read_sheets,
+    read_written,
     scan_workbooks,
     spread_cells,
 )
@@ -31,8 +32,9 @@ from pricecrate.sources.workbooks import (
 # The header of the column that holds an upload's search terms.
 TERM_COLUMN = "Vegetables"
 
-_MASTER_FILE = rf"/(-?[0-9]+)_(?:part([0-9]+)_)?{MASTER}_"
-_UPLOADS_PER_FOLDER_BITS = 10
+NO_RUN = "no_run"
+
+_RUN_FOLDER = r"/(-?[0-9]+)/[^/]+\z"
 
 
 def decode_uploads(uploads: DataFrame, column: str = TERM_COLUMN) -> DataFrame:
@@ -88,18 +90,18 @@ def deliver_prices(
     out_dir: str,
     column: str = TERM_COLUMN,
     rows_per_workbook: int = MAX_DATA_ROWS,
-    keep_others: bool = True,
 ) -> DataFrame:
     """Price each upload's terms from its run's pages, write its workbooks, and list them.
 
     An upload gets one workbook per selected site and a master workbook, in ``downloads``. Rows that
     don't fit one sheet continue in further parts. Unusable uploads go to ``rejected_uploads``. What an
-    upload had before is replaced; the outputs of other uploads stay if ``keep_others`` is true.
+    upload had before is replaced; the outputs of other uploads stay.
     """
-    spark, replaced = uploads.sparkSession, uploads.select("workbook_id") if keep_others else None
+    spark, replaced = uploads.sparkSession, uploads.select("workbook_id")
+    status = F.when(F.col("run_id").isNull(), NO_RUN).otherwise(F.col("status"))
     sheets, pages = in_parallel(
         spark,
-        lambda: staged(decode_uploads(uploads, column)),
+        lambda: staged(decode_uploads(uploads, column).withColumn("status", status)),
         lambda: staged(price_pages(skip_other_runs(captures, uploads))),
     )
     jobs = accepted_uploads(sheets).select("workbook_id", "run_id", "selected_sites")
@@ -110,46 +112,27 @@ def deliver_prices(
         lambda: Table(spark, f"{out_dir}/rejected_uploads").replace(rejected_uploads(sheets), replaced),
     )
 
-    outputs = F.explode(F.array_append(selected(SITES), MASTER)).alias("output")
-    expected = jobs.where(F.size(selected(SITES)) > 0).select("workbook_id", outputs)
-    workbooks = encode_workbooks(paginate(_sheet_rows(rows), "row_pos", rows_per_workbook), expected, SHEET_HEADERS)
     part = F.when(F.col("file_no") > 0, F.format_string("part%d_", "file_no")).otherwise("")
-    folder = F.shiftright("workbook_id", _UPLOADS_PER_FOLDER_BITS)
-    name = F.format_string(f"%d/%d_%s%s{DOWNLOAD_SUFFIX}", folder, "workbook_id", part, "output")
-    return Delivery(spark, f"{out_dir}/downloads").publish(workbooks.withColumn("name", name), replaced)
-
-
-def _sheet_rows(rows: DataFrame) -> DataFrame:
-    """Each price row twice, in its master sheet and its site's sheet, from a single numbering."""
-    numbered = in_visit_order(rows, "row_pos", key="workbook_id")
-    earlier_sites = Window.partitionBy("workbook_id").orderBy(per_site(SITES, lambda site: site.rank))
-    site_starts = (
-        rows.groupBy("workbook_id", "site")
-        .count()
-        .select("workbook_id", "site", (F.sum("count").over(earlier_sites) - F.col("count")).alias("site_start"))
-    )
-    term, source = sheet_term(), sheet_source()
-    in_master = (F.lit(MASTER), F.col("row_pos"), F.array(*master_columns()))
-    in_site = (source, F.col("row_pos") - F.col("site_start"), F.concat(F.array(term), "cells", F.array(source)))
-    layout = "struct<output: string, row_pos: bigint, cells: array<string>>"
-    both = F.inline(F.array(F.struct(*in_master).cast(layout), F.struct(*in_site).cast(layout)))
-    return lookup(numbered, site_starts, ["workbook_id", "site"]).select("workbook_id", both)
+    folder = F.shiftright("workbook_id", JOBS_PER_FOLDER_BITS)
+    name = F.format_string("%d/%d_%s%s", folder, "workbook_id", part, download_name())
+    write = partial(write_price_sheets, rows, all_outputs(jobs, "workbook_id"), name, rows_per_workbook)
+    return Delivery(spark, f"{out_dir}/downloads").publish(write, replaced)
+
+
+def written_master_rows(listed: DataFrame, *kept: str, rows_per_workbook: int = MAX_DATA_ROWS) -> DataFrame:
+    """The data rows of the listed master workbooks, read from the files, with the listing's columns ``kept``."""
+    sheets = read_written(listed.where(F.col("output") == MASTER), *kept, "file_no")
+    data_rows = sheets.where(F.col("sheet_row") > HEADER_ROW)
+    return data_rows.select(*kept, data_row_position(rows_per_workbook), *spread_cells(MASTER_COLUMNS))
 
 
 def upload_to_master_workbook(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_workbook: int = MAX_DATA_ROWS
 ) -> DataFrame:
     """Deliver site and master workbooks for every upload, and return the rows of the written masters."""
-    out_dir = output_folder(spark, out_dir)
     uploads, captures = read_table(spark, data_dir, "term_workbooks"), read_table(spark, data_dir, "captures")
-    deliver_prices(uploads, captures, out_dir, rows_per_workbook=rows_per_workbook)
-
-    files = Delivery(spark, f"{out_dir}/downloads").read_latest(f"*_{MASTER}{DOWNLOAD_SUFFIX}")
-    workbook_id, part = (F.regexp_extract("name", _MASTER_FILE, group).try_cast("bigint") for group in (1, 2))
-    sheets = read_sheets(files.select(workbook_id, F.zeroifnull(part), "content").toDF("workbook_id", "part", "xlsx"))
-    row_pos = F.col("part") * rows_per_workbook + F.col("sheet_row") - FIRST_DATA_ROW
-    data_rows = sheets.where(F.col("sheet_row") > HEADER_ROW)
-    return data_rows.select("workbook_id", row_pos.alias("row_pos"), *spread_cells(MASTER_COLUMNS))
+    listed = deliver_prices(uploads, captures, output_folder(spark, out_dir), rows_per_workbook=rows_per_workbook)
+    return written_master_rows(listed, "workbook_id", rows_per_workbook=rows_per_workbook)
 
 
 def price_workbook_files(
@@ -158,19 +141,26 @@ def price_workbook_files(
     out_dir: str | None = None,
     *,
     workbooks: str,
-    run_id: int,
+    run_id: int | None = None,
     selected_sites: Sequence[str] = tuple(site.name for site in SITES),
     column: str = TERM_COLUMN,
 ) -> DataFrame:
-    """Price a term workbook on disk, or a folder of them, from one run's pages and list the downloads."""
-    uploads = number_by_range(scan_workbooks(spark, workbooks), [], ["file_name"], "workbook_id").select(
-        "workbook_id",
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "file_name",
-        F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
-        "xlsx",
+    """Price a term workbook on disk, or all below a folder, and list the downloads.
+
+    A file is priced from the pages of ``run_id``, or else of the run whose id is the name of the file's folder;
+    without either it is rejected. A file is known by its path: pricing it again replaces its outputs.
+    """
+    of_folder = F.regexp_extract("file_name", _RUN_FOLDER, 1).try_cast("bigint")
+    uploads = staged(
+        scan_workbooks(spark, workbooks).select(
+            F.xxhash64("file_name").alias("workbook_id"),
+            F.coalesce(F.lit(run_id), of_folder).alias("run_id"),
+            "file_name",
+            F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
+            "xlsx",
+        )
     )
     captures = read_table(spark, data_dir, "captures")
-    delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column, keep_others=False)
-    named = uploads.select("workbook_id", "file_name").join(delivered, "workbook_id")
-    return named.select("file_name", "output", "row_count", "location")
+    delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column)
+    named = uploads.select("workbook_id", "run_id", "file_name").join(delivered, "workbook_id")
+    return named.select("file_name", "run_id", "output", "file_no", "row_count", "location")

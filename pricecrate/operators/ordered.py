@@ -1,7 +1,10 @@
 """Work that depends on the order of a key's rows, without bringing a whole key into one task."""
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from pricecrate.session import staged
 Order = Sequence[Column | str]
 
 _POSITIONS_PER_BLOCK_BITS = 12
+# The first rows of this many parts make a broadcast of a few megabytes.
+MAX_BROADCAST_CUTS = 500_000
 
 
 def position_block(position: str) -> Column:
@@ -89,3 +94,45 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
     shifted = ranged.select("*", span).join(shifts, "_span", "left")
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def number_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int,
+    name: str,
+    max_broadcast: int = MAX_BROADCAST_CUTS,
+) -> DataFrame:
+    """Cut each key's rows into parts of ``size`` and add the number of the part, from 0.
+
+    ``order`` consists of whole numbers and is unique within a key. Only these columns are sorted, and only for
+    keys with several parts. The rows then find their part among the broadcast cuts, without being shuffled.
+    Beyond ``max_broadcast`` cuts they are joined to their positions instead, with the same result.
+    """
+    key, place = F.struct(*keys).alias("_key"), F.struct(*order).alias("_place")
+    long_keys = rows.groupBy(key).count().where(F.col("count") > size)
+    cut_count = long_keys.agg(F.sum(F.ceil(F.col("count") / size) - 1)).first()[0]
+    if not cut_count:
+        return rows.withColumn(name, F.lit(0))
+
+    narrow = rows.select(key, *keys, *order).join(staged(long_keys), "_key", "left_semi").drop("_key")
+    positions, position = number_by_range(narrow, keys, order, "_position"), F.col("_position")
+    if cut_count > max_broadcast:
+        parts = positions.select(key, place, F.call_function("div", position, F.lit(size)).cast("int").alias(name))
+        return rows.select("*", key, place).join(parts, ["_key", "_place"]).drop("_key", "_place")
+
+    cuts = defaultdict(list)
+    for its_key, first in sorted(positions.where((position > 0) & (position % size == 0)).select(key, place).collect()):
+        cuts[tuple(its_key)].append(tuple(first))
+    shared = rows.sparkSession.sparkContext.broadcast(dict(cuts))
+
+    def tuples(structs: pa.Array) -> Iterator[tuple]:
+        return zip(*(field.to_pylist() for field in structs.flatten()), strict=True)
+
+    @F.arrow_udf("int")
+    def part_numbers(row_keys: pa.Array, places: pa.Array) -> pa.Array:
+        their_cuts = (shared.value.get(each, ()) for each in tuples(row_keys))
+        return pa.array(map(bisect_right, their_cuts, tuples(places)), pa.int32())
+
+    return rows.withColumn(name, part_numbers(key, place))

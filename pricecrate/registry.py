@@ -15,6 +15,7 @@ from pricecrate.analytics.sketches import approx_distinct_products, approx_frequ
 from pricecrate.analytics.wholesale import market_daily_trend, market_quotes, retail_markup_over_market
 from pricecrate.jobs.archive import append_master_rows, merge_late_captures, merge_runs_into_archive
 from pricecrate.jobs.backfill import backfill_master, restartable_master_backfill
+from pricecrate.jobs.downloads import deliver_run_workbooks
 from pricecrate.jobs.exports import export_workbooks, import_saved_workbooks, write_site_tables
 from pricecrate.jobs.ingest import ingest_captures
 from pricecrate.jobs.maintenance import compact_table
@@ -71,6 +72,7 @@ JOBS = (
     master_prices,
     stopped_run_outputs,
     output_manifest,
+    deliver_run_workbooks,
     master_source_order,
     upload_to_master_workbook,
     read_term_workbooks,

@@ -68,6 +68,11 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions. Asking for it by number keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -3,18 +3,22 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pricecrate.session import shuffle_tasks
 from pricecrate.sources.filesystem import Folder, literal
 from pricecrate.sources.table import Table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_BATCH = 4 * 2**20
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
@@ -33,6 +37,7 @@ class Delivery:
 
         files/3/       the files of the third edition
         listing/       a table with one row per current file
+        superseded/    a table with the location of each replaced file, which a retention job may clear
 
     A file is listed only when its whole edition has been written. Readers thus never see a mix of old
     and new files, and no earlier file has to be deleted.
@@ -42,23 +47,21 @@ class Delivery:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.listing = Table(spark, f"{self._folder.path}/listing")
+        self.superseded = Table(spark, f"{self._folder.path}/superseded")
 
-    def publish(self, files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Write each row's ``content`` to the relative path ``name``, and list the files written.
+    def publish(self, write: Callable[[str], DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        """Have ``write`` fill the folder of a new edition, and list the files that it reports by ``name``.
 
         They take the place of all earlier files, or only of those that match a row of ``keys``. The
-        listing has the other columns of ``files``, each file's ``location`` and its ``byte_count``.
+        listing has the columns that ``write`` returns, and each file's ``location``.
         """
         edition = max(self._folder.numbers("files", r"(\d+)"), default=0) + 1
         self._folder.create(f"files/{edition}")
         folder = f"{self._folder.path}/files/{edition}"
-
-        described = files.withColumns(
-            {"location": F.concat(F.lit(f"{folder}/"), "name"), "byte_count": F.octet_length("content").cast("bigint")}
-        )
-        written = described.mapInArrow(lambda batches: _write_files(batches, folder), described.drop("content").schema)
-        self.listing.replace(written, keys)
+        self.listing.replace(write(folder).withColumn("location", F.concat(F.lit(f"{folder}/"), "name")), keys)
         self._folder.write_text(f"published/{edition}", "")
+        if edition > 1:
+            self.superseded.overwrite(self._superseded())
         return self.listing.last_batch()
 
     def latest_folder(self) -> str:
@@ -68,24 +71,80 @@ class Delivery:
             raise FileNotFoundError(f"no files have been published in {self._folder.path}")
         return f"{self._folder.path}/files/{editions[-1]}"
 
-    def read_latest(self, pattern: str = "*") -> DataFrame:
-        """The ``name`` and ``content`` of the files in that folder that match ``pattern``."""
+    def read_latest(self) -> DataFrame:
+        """The ``name`` and ``content`` of the files in that folder, which the executors list level by level."""
         folder = self.latest_folder()
-        name = F.substr("path", F.lit(len(folder) + 2)).alias("name")
-        return scan_files(self._spark, literal(folder), pattern).select(name, "content")
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Each file gets its name only when it is complete, so a lost or repeated task does no harm."""
-    filesystem, root = open_location(folder)
-    for batch in batches:
-        for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-            if any(part in ("", ".", "..") for part in name.split("/")):
-                raise ValueError(f"the file name {name!r} doesn't stay inside its folder")
-            target = f"{root}/{name}"
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-            filesystem.create_dir(posixpath.dirname(target))
-            with filesystem.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(draft, target)
-        yield batch.drop_columns("content")
+        entries = self._spark.range(1, numPartitions=1).select(F.lit(folder).alias("location"))
+        for is_last in (False, False, True):
+            entries = _dealt_out(entries.mapInArrow(partial(_list_folders, recursive=is_last), "location string"))
+        return with_contents(entries).select(F.substr("location", F.lit(len(folder) + 2)).alias("name"), "content")
+
+    def _superseded(self) -> DataFrame:
+        ever = self.listing.history().select("location")
+        return ever.join(self.listing.read(), "location", "left_anti").distinct()
+
+
+class FileWriter:
+    """Creates files below a folder. Each gets its name only when complete, so a lost task does no harm."""
+
+    def __init__(self, folder: str):
+        self._filesystem, self._root = open_location(folder)
+
+    def write(self, name: str, content: bytes | pa.Buffer) -> int:
+        """Write one file, and return its size."""
+        if any(part in ("", ".", "..") for part in name.split("/")):
+            raise ValueError(f"the file name {name!r} doesn't stay inside its folder")
+        target = f"{self._root}/{name}"
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
+        self._filesystem.create_dir(posixpath.dirname(target))
+        with self._filesystem.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._filesystem.move(draft, target)
+        return len(content)
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` to the relative path ``name``, and give its ``byte_count`` instead."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = FileWriter(folder)
+        for batch in batches:
+            named = zip(batch["name"].to_pylist(), batch["content"], strict=True)
+            sizes = pa.array([writer.write(name, content.as_buffer()) for name, content in named], pa.int64())
+            yield batch.drop_columns("content").append_column("byte_count", sizes)
+
+    return files.mapInArrow(write, StructType(list(files.drop("content").schema)).add("byte_count", "long"))
+
+
+def with_contents(listed: DataFrame, column: str = "content") -> DataFrame:
+    """Add the bytes of the file at each row's ``location``. The executors open the files; nothing is listed."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = lru_cache(open_location)
+        for batch in batches:
+            contents, size = [], 0
+            for end, location in enumerate(batch["location"].to_pylist(), 1):
+                filesystem, folder = open_folder(posixpath.dirname(location))
+                with filesystem.open_input_file(f"{folder}/{posixpath.basename(location)}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column(column, pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return _dealt_out(listed).mapInArrow(read, StructType(list(listed.schema)).add(column, "binary"))
+
+
+def _dealt_out(locations: DataFrame) -> DataFrame:
+    """A location is a few bytes but stands for a lot of work, so Spark must not size these partitions by bytes."""
+    return locations.repartition(shuffle_tasks(locations.sparkSession))
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries, or by all files below it. Unfinished files are left out."""
+    for location in (each for batch in batches for each in batch["location"].to_pylist()):
+        filesystem, path = open_location(location)
+        own = filesystem.get_file_info(path)
+        entries = [own] if own.is_file else filesystem.get_file_info(FileSelector(path, recursive=recursive))
+        wanted = (each for each in entries if (each.is_file or not recursive) and not each.base_name.startswith("."))
+        yield pa.record_batch({"location": pa.array([location + each.path[len(path) :] for each in wanted], "string")})

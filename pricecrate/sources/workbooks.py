@@ -1,17 +1,21 @@
 """Tables of workbooks to tables of sheet rows, and back. A task holds one workbook at a time."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise, starmap
+from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricecrate.operators.ordered import number_parts
+from pricecrate.session import shuffle_tasks
 from pricecrate.sources import xlsx
-from pricecrate.sources.files import scan_files
+from pricecrate.sources.files import FileWriter, scan_files, with_contents
 
 OK, MISSING, UNREADABLE, NO_COLUMN = "ok", "missing", "unreadable", "no_column"
 HEADER_ROW, FIRST_DATA_ROW = 1, 2
@@ -21,6 +25,7 @@ _SHEET_COLUMNS = "status string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 _CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
+_MAX_BYTES_PER_CELL, _MAX_BYTES_PER_BYTE = 80, 5
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -91,42 +96,85 @@ def spread_cells(names: Sequence[str]) -> list[Column]:
     return [F.col("cells")[index].alias(name) for index, name in enumerate(names)]
 
 
-def paginate(rows: DataFrame, position: str, rows_per_workbook: int) -> DataFrame:
-    """Turn a gapless ``position`` into the ``file_no`` of a workbook and the ``sheet_row`` in it."""
+def write_workbooks(
+    rows: DataFrame,
+    expected: DataFrame,
+    order: Sequence[str],
+    headers: Mapping[str, Sequence[str]],
+    name: Column,
+    rows_per_workbook: int,
+    folder: str,
+) -> DataFrame:
+    """Write sheets as workbooks in which every value is text, so none can act as a formula, and list the files.
+
+    ``expected`` names the sheets, which exist even without rows; its column ``output`` picks the ``headers``.
+    ``rows`` has the same columns, the whole numbers ``order`` and the ``cells``. A long sheet continues in further
+    files, so ``name`` must depend on ``file_no``. The listing adds ``name``, ``row_count`` and ``byte_count``.
+
+    The plain cells are shuffled once, by file. Spark then builds the markup, and Python only compresses it.
+    """
     if not 1 <= rows_per_workbook <= MAX_DATA_ROWS:
         raise ValueError(f"a workbook holds 1 to {MAX_DATA_ROWS} data rows, not {rows_per_workbook}")
-    return rows.withColumns(
+    key, width = [*expected.columns, "file_no"], max(map(len, headers.values()))
+    numbered = number_parts(rows, expected.columns, order, rows_per_workbook, "file_no")
+    placeholders = expected.withColumn("file_no", F.lit(0))
+    sheets = numbered.unionByName(placeholders, allowMissingColumns=True)
+
+    in_order = list(map(F.asc_nulls_last, order))
+    file = Window.partitionBy(*key).orderBy(*in_order)
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = F.size(F.array_remove("cells", ""))
+    max_bytes = _MAX_BYTES_PER_BYTE * F.octet_length(F.concat_ws("", "cells")) + _MAX_BYTES_PER_CELL * (filled + 1)
+    placed = sheets.repartition(shuffle_tasks(rows.sparkSession), *key).withColumns(
         {
-            "file_no": F.call_function("div", F.col(position), F.lit(rows_per_workbook)).cast("int"),
-            "sheet_row": (F.col(position) % rows_per_workbook + FIRST_DATA_ROW).cast("int"),
+            "sheet_row": F.row_number().over(file) + HEADER_ROW,
+            "row_count": F.count("cells").over(whole_file),
+            "max_bytes": F.zeroifnull(F.sum(max_bytes).over(whole_file)),
         }
     )
+    description = F.struct(*key, name.alias("name"), "row_count", "max_bytes")
+    lines = placed.sortWithinPartitions(*key, *in_order).select(
+        F.when(F.col("sheet_row") == FIRST_DATA_ROW, description).alias("file"), _row_markup(width).alias("markup")
+    )
 
-
-def encode_workbooks(rows: DataFrame, expected: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Encode paginated rows as workbooks in which every value is text, so none can act as a formula.
-
-    ``expected`` names the sheets that must exist even without rows. Its column ``output`` picks the
-    ``headers``. ``rows`` has the same columns, and ``file_no``, ``sheet_row`` and ``cells``. The result
-    has one row per workbook, with its ``row_count`` and ``content``. The markup of the rows is built
-    by Spark before they are grouped; Python only compresses it.
-    """
-    key = [*expected.columns, "file_no"]
-    marked_up = rows.select(*key, "sheet_row", _row_markup(max(map(len, headers.values()))).alias("markup"))
-    sheets = marked_up.unionByName(expected.withColumn("file_no", F.lit(0)), allowMissingColumns=True)
-    schema = StructType([*sheets.select(*key).schema, *StructType.fromDDL("row_count bigint, content binary")])
+    added = StructType.fromDDL("name string, row_count bigint, byte_count bigint")
+    schema = StructType([*sheets.select(*key).schema, *added])
     arrow_schema = to_arrow_schema(schema)
     header_markup = {output: _header_markup(titles) for output, titles in headers.items()}
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([batch[name].to_pylist() for name in (*key, "markup")] for batch in batches)
-        all_lines = (line for each in columns for line in zip(*each, strict=True))
-        for names, lines in groupby(all_lines, lambda line: line[:-1]):
-            workbook, markup = dict(zip(key, names, strict=True)), [line[-1] for line in lines if line[-1]]
-            content = xlsx.zip_workbook([header_markup[workbook["output"]], *markup])
-            yield pa.RecordBatch.from_pylist([{**workbook, "row_count": len(markup), "content": content}], arrow_schema)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = FileWriter(folder)
+
+        def written(workbook: dict, stretches: Iterator[tuple[dict, bytes]]) -> dict:
+            markup = chain([header_markup[workbook["output"]]], map(itemgetter(1), stretches))
+            content = xlsx.zip_workbook(markup, workbook["max_bytes"])
+            return workbook | {"byte_count": writer.write(workbook["name"], content)}
+
+        for files in batched(starmap(written, groupby(_stretches(batches), itemgetter(0))), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(files), arrow_schema)
+
+    return lines.mapInArrow(write, schema)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+    """The markup of consecutive rows of one file, with the description that the file's first row carries."""
+    workbook = None
+    for batch in batches:
+        firsts = pc.indices_nonzero(batch["file"].is_valid()).to_pylist()
+        for start, end in pairwise(sorted({0, *firsts, len(batch)})):
+            workbook = batch["file"][start].as_py() or workbook
+            yield workbook, b"".join(batch["markup"][start:end].drop_null().to_numpy(zero_copy_only=False))
+
+
+def read_written(listed: DataFrame, *kept: str) -> DataFrame:
+    """The ``sheet_row`` and ``cells`` of all rows of listed workbooks, with the listing's columns ``kept``."""
+    files = with_contents(listed.select(*kept, "location"), "xlsx").drop("location")
+    return read_sheets(files).select(*kept, "sheet_row", "cells")
+
 
-    return sheets.repartition(*key).sortWithinPartitions(*key, "sheet_row").mapInArrow(encode, schema)
+def data_row_position(rows_per_workbook: int) -> Column:
+    """The position from 0 that a ``sheet_row`` of the workbook ``file_no`` has in its whole sheet."""
+    return (F.col("file_no").cast("bigint") * rows_per_workbook + F.col("sheet_row") - FIRST_DATA_ROW).alias("row_pos")
 
 
 def _header_markup(titles: Sequence[str]) -> bytes:

@@ -4,8 +4,7 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator
 from lzma import LZMAError
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -42,7 +41,6 @@ _FIXED_PARTS = {
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
 }
-_ROWS_PER_WRITE = 1_000
 _BYTES_PER_READ = 4_096
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -52,15 +50,15 @@ def column_letters(index: int) -> str:
     return (column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def zip_workbook(row_markup: Sequence[bytes]) -> bytes:
-    """A workbook whose only sheet has the given ``<row>`` elements."""
-    content, is_huge = io.BytesIO(), sum(map(len, row_markup)) > ZIP64_LIMIT // 2
+def zip_workbook(row_markup: Iterable[bytes], max_bytes: int) -> bytes:
+    """A workbook whose only sheet has the given ``<row>`` elements, which are ``max_bytes`` long at most."""
+    content, is_huge = io.BytesIO(), max_bytes > 0.9 * ZIP64_LIMIT
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, markup in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + markup)
         with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=is_huge) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>'.encode())
-            sheet.writelines(map(b"".join, batched(row_markup, _ROWS_PER_WRITE)))
+            sheet.writelines(row_markup)
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()
 

@@ -14,7 +14,7 @@ from pricecrate.analytics.sketches import frequent_titles
 from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import as_of, lookup, skip_other_runs
 from pricecrate.operators.medians import banded_median, exact_median
-from pricecrate.operators.ordered import first_per_key, number_by_range, number_rows, with_previous
+from pricecrate.operators.ordered import first_per_key, number_by_range, number_parts, number_rows, with_previous
 from pricecrate.operators.similarity import SimilarSets
 from tests.support.compare import assert_rows, rows
 from tests.support.graphs import groups_of
@@ -39,6 +39,13 @@ def test_numbering(series):
     assert_rows(number_by_range(frame, ["key"], ["place"], "number"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_cutting_keys_into_parts(series, max_broadcast):
+    frame, by_key = series
+    expected = [(*row, number // 30) for own in by_key.values() for number, row in enumerate(own)]
+    assert_rows(number_parts(frame, ["key"], ["place"], 30, "part", max_broadcast), expected)
+
+
 def test_first_and_previous_rows(series):
     frame, by_key = series
     assert_rows(first_per_key(frame, ["key"], ["place"]), [own[0] for own in by_key.values()])

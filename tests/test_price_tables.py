@@ -2,17 +2,20 @@
 
 from collections import Counter
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from pricecrate.jobs import site_prices
 from pricecrate.jobs.archive import append_master_rows, merge_late_captures, merge_runs_into_archive
 from pricecrate.jobs.backfill import restartable_master_backfill
+from pricecrate.jobs.downloads import deliver_run_workbooks
 from pricecrate.jobs.master import master_prices, master_source_order, output_manifest, stopped_run_outputs
 from pricecrate.sources.table import Table
 from pricecrate.streaming.master import stream_master
 from tests.support.compare import assert_rows, records
 from tests.support.model import HEADERS, SITE_NAMES, Collection, grouped
+from tests.support.sheets import first_sheet
 
 COLUMNS = [header.lower().replace(" ", "_") for header in HEADERS]
 SOURCE = 4 + COLUMNS.index("source")
@@ -121,8 +124,36 @@ def test_manifest(spark, data, tmp_path):
         for output in [*set(SITE_NAMES) & set(run.selected_sites), "Master"]:
             expected.append((run.run_id, output, f"{output}_data.xlsx", counts[output], counts[output] == 0))
     assert_rows(output_manifest(spark, data.folder, tmp_path), expected)
-    locations = {row["location"] for row in records(Table(spark, tmp_path / "manifest").read())}
-    assert all(Table(spark, location).exists() for location in locations)
+    manifest = records(Table(spark, tmp_path / "manifest").read().where("NOT missing"))
+    assert all(Table(spark, table).exists() for table in {row["table"] for row in manifest})
+    for row in manifest:
+        assert len(first_sheet(Path(row["location"].removeprefix("file:")).read_bytes())) == 1 + row["row_count"]
+
+
+def test_every_run_gets_its_workbooks(spark, data, tmp_path):
+    sheets = {}
+    for run in data.runs:
+        counted = until_stop(data, run)
+        master = [list(row[3:]) for row in data.sheet(run, Collection(counted))]
+        visited = {page.site for page in counted} if run.stopped_at else set(run.selected_sites)
+        for site in visited.intersection(SITE_NAMES):
+            headers = ["Search Term", *(header for header in HEADERS if header.startswith(site)), "Source"]
+            cut = [[row[HEADERS.index(header)] for header in headers] for row in master]
+            sheets[run.run_id, site] = [headers, *(row for row in cut if row[-1] == site)]
+            if not run.stopped_at:
+                sheets[run.run_id, "Master"] = [HEADERS, *master]
+
+    assert_rows(
+        deliver_run_workbooks(spark, data.folder, tmp_path),
+        [(*key, f"{key[1]}_data.xlsx", *row) for key, rows in sheets.items() for row in enumerate(rows, -1)],
+    )
+    files = {(int(path.parent.name), path.name): first_sheet(path.read_bytes()) for path in tmp_path.rglob("*.xlsx")}
+    assert files == {
+        (run_id, f"{output}_data.xlsx"): {
+            number: {at: text for at, text in enumerate(row) if text} for number, row in enumerate(rows, 1)
+        }
+        for (run_id, output), rows in sheets.items()
+    }
 
 
 def test_backfill_with_a_restart(spark, data, tmp_path):

@@ -11,7 +11,7 @@ from pricecrate.jobs.ingest import ingest_captures
 from pricecrate.jobs.site_prices import hyperpure_prices
 from pricecrate.operators.incremental import DerivedTable
 from pricecrate.session import shared_folder, staged
-from pricecrate.sources.files import Delivery
+from pricecrate.sources.files import Delivery, write_files
 from pricecrate.sources.schemas import SchemaMismatch
 from pricecrate.sources.table import Table
 from tests.support import pages
@@ -91,7 +91,8 @@ def test_compacting_recent_batches_leaves_old_ones_alone_and_keeps_what_they_rep
 
 def test_a_delivery_is_replaced_as_a_whole(spark, tmp_path):
     def files(*names):
-        return spark.createDataFrame([(name, name.encode()) for name in names], "name string, content binary")
+        named = spark.createDataFrame([(name, name.encode()) for name in names], "name string, content binary")
+        return lambda folder: write_files(named, folder)
 
     delivery = Delivery(spark, tmp_path / "out")
     delivery.publish(files("a.txt", "old/b.txt"))
@@ -101,6 +102,8 @@ def test_a_delivery_is_replaced_as_a_whole(spark, tmp_path):
     assert_rows(delivery.read_latest(), [("a.txt", b"a.txt")])
     assert_rows(delivery.listing.read().select("location", "byte_count"), [(f"{delivery.latest_folder()}/a.txt", 5)])
     assert not list(tmp_path.rglob("escaped.txt"))
+    superseded = delivery.superseded.read().select(F.substring_index("location", "/files/", -1))
+    assert_rows(superseded, [("1/a.txt",), ("1/old/b.txt",)])
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):

@@ -7,15 +7,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from pricecrate.jobs.downloads import deliver_run_workbooks
 from pricecrate.jobs.exports import export_workbooks
 from pricecrate.jobs.uploads import price_workbook_files, upload_to_master_workbook
 from pricecrate.sources.files import Delivery
+from pricecrate.sources.table import Table
 from pricecrate.sources.workbooks import read_sheets
 from tests.support import pages
 from tests.support.compare import assert_rows, rows
 from tests.support.model import HEADERS, SITE_NAMES, grouped
 from tests.support.sheets import first_sheet, workbook, workbook_from_markup
-from tests.support.tables import capture, listing, upload, write_data
+from tests.support.tables import capture, listing, run, upload, write_data
 
 HEADER = '<row r="1"><c r="A1" t="inlineStr"><is><t>Vegetables</t></is></c></row>'
 
@@ -125,6 +127,21 @@ def test_an_upload_replaces_only_its_own_earlier_files(spark, tmp_path):
         upload_to_master_workbook(spark, write_data(tmp_path / name, term_workbooks=uploads).folder, tmp_path)
     current = Delivery(spark, tmp_path / "downloads").listing.read().select("workbook_id", "output")
     assert_rows(current, [(1, "DMart"), (1, "Master"), (2, "JioMart"), (2, "Master")])
+    superseded = Delivery(spark, tmp_path / "downloads").superseded.read()
+    assert_rows(
+        superseded.select(F.substring_index("location", "/files/", -1)),
+        [(f"1/0/{number}_{output}_data.xlsx",) for number in (2, 3) for output in ("DMart", "Master")],
+    )
+
+
+def test_a_rerun_replaces_all_downloads_of_its_run_and_no_others(spark, tmp_path):
+    for name, runs in (("first", [run(1, ["DMart"]), run(2, ["DMart", "JioMart"])]), ("second", [run(2, ["JioMart"])])):
+        deliver_run_workbooks(spark, write_data(tmp_path / name, scrape_runs=runs).folder, tmp_path)
+    current = Delivery(spark, tmp_path / "run_downloads").listing.read()
+    assert_rows(
+        current.select(F.substring_index("location", "/files/", -1)),
+        [(f"{path}_data.xlsx",) for path in ("1/0/1/DMart", "1/0/1/Master", "2/0/2/JioMart", "2/0/2/Master")],
+    )
 
 
 def test_workbooks_on_disk_are_priced(spark, tmp_path):
@@ -139,3 +156,14 @@ def test_workbooks_on_disk_are_priced(spark, tmp_path):
         listed.select(F.substring_index("file_name", "/", -1), "output", "row_count"),
         [("My List.xlsx", "JioMart", 2), ("My List.xlsx", "Master", 2)],
     )
+
+
+def test_the_folder_of_a_workbook_names_its_run(spark, tmp_path):
+    data = write_data(tmp_path / "in", captures=[capture("JioMart", "Leek", pages.jiomart_card(), run_id=3)])
+    for folder in ("3", "4", "drafts"):
+        (tmp_path / "lists" / folder).mkdir(parents=True)
+        (tmp_path / "lists" / folder / "list.xlsx").write_bytes(workbook(["Vegetables"], ["Leek"]))
+    listed = price_workbook_files(spark, data.folder, tmp_path / "out", workbooks=tmp_path / "lists")
+    assert_rows(listed.where("output = 'Master'").select("run_id", "row_count"), [(3, 1), (4, 0)])
+    rejected = Table(spark, tmp_path / "out" / "rejected_uploads").read()
+    assert_rows(rejected.select(F.substring_index("file_name", "/", -2), "status"), [("drafts/list.xlsx", "no_run")])

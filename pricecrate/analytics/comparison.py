@@ -1,5 +1,7 @@
 """Compare the retailers' prices per kilogram."""
 
+from datetime import datetime
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,6 +9,14 @@ from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import kilogram_listings, read_archive
 from pricecrate.functions.times import utc_day, utc_month
+from pricecrate.learning.titles import (
+    RELEVANT_FROM,
+    TEST_FROM,
+    load_model,
+    score_relevance,
+    split_labels,
+    train_relevance,
+)
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.medians import banded_median
 from pricecrate.session import output_folder, staged
@@ -15,25 +25,28 @@ from pricecrate.sources.table import save
 
 # A band of the median search spans about 3% of a price.
 _BANDS_PER_LOG_UNIT = 32
+_ITEM = ("term", "site", "title")
 
 
 def _at(site: Site, value: Column) -> Column:
     return F.when(of_sites([site]), value)
 
 
-def cheapest_site_per_term(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The comparison report: each retailer's lowest price per kilogram for a term and day, and the winner."""
-    per_kg = F.col("price_per_kg")
+def _daily_prices(archive: DataFrame) -> DataFrame:
+    """The lowest price per kilogram of each day, term, site and title. Unlike a winner, it needs no sort."""
+    listed = kilogram_listings(archive).groupBy(utc_day(F.col("scraped_at")).alias("price_date"), *_ITEM)
+    return listed.agg(F.min("price_per_kg").alias("price_per_kg"))
+
+
+def _comparison(prices: DataFrame, counts: Column, **more: Column) -> DataFrame:
+    """The retailers side by side and the winner per day and term, among the rows for which ``counts`` holds."""
+    per_kg = F.when(counts, F.col("price_per_kg"))
     lowest = {f"{site.name.lower()}_per_kg": F.min(_at(site, per_kg)) for site in retailers()}
-    days = (
-        kilogram_listings(read_archive(spark, data_dir))
-        .groupBy(utc_day(F.col("scraped_at")).alias("price_date"), "term")
-        .agg(
-            *(price.alias(name) for name, price in lowest.items()),
-            F.min(F.struct("price_per_kg", "site", "title")).alias("best"),
-        )
+    days = prices.groupBy("price_date", "term").agg(
+        *(figure.alias(name) for name, figure in (lowest | more).items()),
+        F.min(F.when(counts, F.struct("price_per_kg", "site", "title"))).alias("best"),
     )
-    report = days.select(
+    return days.select(
         "price_date",
         "term",
         *lowest,
@@ -41,10 +54,41 @@ def cheapest_site_per_term(spark: SparkSession, data_dir: str, out_dir: str | No
         F.col("best.site").alias("best_site"),
         F.col("best.title").alias("best_title"),
         F.col("best.price_per_kg").alias("best_per_kg"),
+        *more,
     )
+
+
+def cheapest_site_per_term(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The comparison report: each retailer's lowest price per kilogram for a term and day, and the winner."""
+    report = _comparison(_daily_prices(read_archive(spark, data_dir)), F.lit(True))
     return save(report, f"{output_folder(spark, out_dir)}/cheapest_sites")
 
 
+def relevant_cheapest_site_per_term(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models: str | None = None,
+    labels_before: datetime = TEST_FROM,
+) -> DataFrame:
+    """The comparison report over the produce that was really searched for, so that no pickle or tool wins.
+
+    ``rejected`` shows what was left out. ``models`` is a folder with a saved ``relevance_model``; without it,
+    one is learned from the labels given before ``labels_before``.
+    """
+    if models:
+        model = load_model(spark, f"{models}/relevance_model")
+    else:
+        model = train_relevance(split_labels(spark, data_dir, "relevant", labels_before)[0])
+    prices = staged(_daily_prices(read_archive(spark, data_dir)))
+    items = prices.select(*_ITEM).distinct().withColumn("search_term", F.col("term"))
+    verdicts = score_relevance(model, items).select(*_ITEM, (F.col("score") >= RELEVANT_FROM).alias("kept"))
+
+    left_out = F.sort_array(F.collect_list(F.when(~F.col("kept"), F.concat_ws(": ", "site", "title"))))
+    report = _comparison(lookup(prices, verdicts, _ITEM), F.col("kept"), rejected=left_out)
+    return save(report, f"{output_folder(spark, out_dir)}/relevant_cheapest_sites")
+
+
 def basket_cost_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each run's retailers by the cost of a kilogram of every term that all of them price.
 

@@ -19,12 +19,14 @@ from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
 
 TEST_FROM = datetime(2024, 10, 1, tzinfo=UTC)
+RELEVANT_FROM = 0.5
 
 _WEIGHTS = 2**18
 _ANY_TITLE = ""
 
 
-def _split_labels(spark: SparkSession, data_dir: str, target: str, test_from: datetime) -> tuple[DataFrame, DataFrame]:
+def split_labels(spark: SparkSession, data_dir: str, target: str, test_from: datetime) -> tuple[DataFrame, DataFrame]:
+    """The labels before ``test_from`` that judge ``target``, and all later ones."""
     labels, earlier = read_table(spark, data_dir, "title_labels"), F.col("labeled_at") < F.lit(test_from)
     return labels.where(earlier & F.col(target).isNotNull()), labels.where(~earlier)
 
@@ -120,11 +122,11 @@ def learn_title_relevance(
     Trains on the labels before ``test_from``. Writes ``relevance_model`` and ``relevance_quality``.
     """
     out_dir = output_folder(spark, out_dir)
-    training, later = _split_labels(spark, data_dir, "relevant", test_from)
+    training, later = split_labels(spark, data_dir, "relevant", test_from)
     save_model(spark, train_relevance(training), f"{out_dir}/relevance_model")
     model = load_model(spark, f"{out_dir}/relevance_model")
     scored = score_relevance(model, later).select("label_id", "relevant", "score")
-    stored = save(scored.withColumn("predicted", F.col("score") >= 0.5), f"{out_dir}/relevance_scores")
+    stored = save(scored.withColumn("predicted", F.col("score") >= RELEVANT_FROM), f"{out_dir}/relevance_scores")
     save(relevance_quality(stored), f"{out_dir}/relevance_quality")
     return stored
 
@@ -172,7 +174,7 @@ def learn_title_commodity(
     Trains on the labels before ``test_from``. Writes the model ``commodity_rules`` and ``commodity_quality``.
     """
     out_dir = output_folder(spark, out_dir)
-    training, later = _split_labels(spark, data_dir, "commodity", test_from)
+    training, later = split_labels(spark, data_dir, "commodity", test_from)
     rules = save(train_commodity_rules(training), f"{out_dir}/commodity_rules")
     stored = save(classify_titles(rules, later).select("label_id", "commodity", "predicted"), f"{out_dir}/commodities")
     right = (F.col("commodity") == F.col("predicted")).cast("int")

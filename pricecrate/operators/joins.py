@@ -38,13 +38,13 @@ def skip_other_runs(captures: DataFrame, runs: DataFrame, max_broadcast: int = M
 
 
 def as_of(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within: timedelta, block: timedelta
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within: timedelta | None, block: timedelta
 ) -> DataFrame:
     """Give each row the latest event of its key from ``within`` before its ``time`` up to that time.
 
-    ``events`` has one row per key and time. The new struct column ``latest`` holds the event's time
-    and other columns, and is null without a match. The distinct times of both sides are merged in
-    one ordered pass, ``block`` by ``block``, so no row is ever paired with more than one event.
+    Without ``within``, no event is too old. ``events`` has one row per key and time. The new struct column
+    ``latest`` holds the event's time and other columns, and is null without a match. The distinct times of both
+    sides are merged in one ordered pass, ``block`` by ``block``, so no row is paired with more than one event.
     """
     values = [name for name in events.columns if name not in (*keys, time)]
     timeline = events.select(*keys, time, F.struct(time, *values).alias("_event")).unionByName(
@@ -52,5 +52,6 @@ def as_of(
     )
     is_row = F.col("_event").isNull()
     merged = running(timeline, keys, time_slot(F.col(time), block), [time, is_row], F.max, F.col("_event"), "latest")
-    matches = merged.where(is_row & ~more_than(within, F.col("latest")[time], F.col(time))).drop("_event")
+    is_recent = within is None or ~more_than(within, F.col("latest")[time], F.col(time))
+    matches = merged.where(is_row & is_recent).drop("_event")
     return lookup(rows, matches, [*keys, time], "left")

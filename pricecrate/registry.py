@@ -6,6 +6,7 @@ from pricecrate.analytics.comparison import (
     basket_cost_by_site,
     cheapest_site_per_term,
     monthly_price_rollup,
+    relevant_cheapest_site_per_term,
     site_price_levels,
 )
 from pricecrate.analytics.history import price_changes, price_periods, upsert_current_prices
@@ -27,7 +28,9 @@ from pricecrate.jobs.quarantine import (
     reload_saved_error_pages,
     reprocess_renamed_markup,
 )
+from pricecrate.jobs.quotes import quote_uploads_from_archive
 from pricecrate.jobs.records import market_detail_tables, menu_items, page_link_records, product_cards
+from pricecrate.jobs.retention import expire_captures
 from pricecrate.jobs.run_checks import (
     jiomart_location_check,
     missing_requests,
@@ -78,9 +81,11 @@ JOBS = (
     read_term_workbooks,
     validate_term_workbooks,
     price_workbook_files,
+    quote_uploads_from_archive,
     backfill_master,
     restartable_master_backfill,
     ingest_captures,
+    expire_captures,
     import_saved_workbooks,
     write_site_tables,
     export_workbooks,
@@ -116,6 +121,7 @@ JOBS = (
     market_daily_trend,
     retail_markup_over_market,
     cheapest_site_per_term,
+    relevant_cheapest_site_per_term,
     basket_cost_by_site,
     monthly_price_rollup,
     site_price_levels,

@@ -1,12 +1,14 @@
 """The learned jobs: accuracy on held-out rows, no use of the future, and answers without training rows."""
 
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricecrate.analytics.comparison import relevant_cheapest_site_per_term
 from pricecrate.jobs.quarantine import HYPERPURE_REDESIGN
 from pricecrate.learning.forecast import forecast_market_prices, forecast_weeks
 from pricecrate.learning.imputation import estimate_missing_prices
@@ -93,6 +95,38 @@ def test_the_archive_is_classified(spark, sample, tmp_path):
         assert verdicts == {(commodity, is_relevant)}
 
 
+def test_a_cheaper_pickle_loses_to_fresh_produce(spark, sample, tmp_path):
+    archive = [
+        listing("Onion 1 kg", "40", site="JioMart"),
+        listing("Onion Pickle 1 kg", "30", site="DMart"),
+        listing("Onion Pickle 1 kg", "30", site="DMart", scraped_at=at(days=1)),
+    ]
+    data = write_data(tmp_path, master_archive=archive, title_labels=list(map(vars, sample.table("title_labels"))))
+    pickle = ["DMart: Onion Pickle 1 kg"]
+    assert_rows(
+        relevant_cheapest_site_per_term(spark, data.folder),
+        [
+            (date(2024, 11, 4), "onion", None, None, None, 40, 1, "JioMart", "Onion 1 kg", 40, pickle),
+            (date(2024, 11, 5), "onion", None, None, None, None, 0, None, None, None, pickle),
+        ],
+    )
+
+
+def test_the_relevant_comparison_agrees_with_later_labels(spark, sample):
+    report = records(relevant_cheapest_site_per_term(spark, sample.folder))
+    days = sample.sql(statement("cheapest_site_per_term")).to_pylist()
+    assert sorted(map(itemgetter("price_date", "term"), report)) == sorted(map(itemgetter("price_date", "term"), days))
+
+    weighed = (row for row in sample.sql(statement("unit_prices")).to_pylist() if row["price_per_kg"] is not None)
+    items = {(row["term"], f"{row['site']}: {row['title']}") for row in weighed}
+    rejected, agrees = {(row["term"], item) for row in report for item in row["rejected"]}, {True: [], False: []}
+    for label in sample.table("title_labels"):
+        item = " ".join(label.search_term.split()).lower(), f"{label.site}: {' '.join(label.title.split())}"
+        if label.labeled_at >= OCTOBER and label.relevant is not None and item in items:
+            agrees[label.relevant].append(label.relevant != (item in rejected))
+    assert rejected <= items and fmean(map(fmean, agrees.values())) >= 0.85
+
+
 def test_later_labels_teach_nothing(spark, tmp_path):
     label = {
         "site": "DMart",

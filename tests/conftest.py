@@ -11,6 +11,12 @@ from tests.support.model import Data
 from tests.support.tables import write_data
 
 
+def given_data(name: str) -> Data:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Data(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
@@ -59,7 +65,7 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The given tables at a size that is enough to learn from."""
-    return Data(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,4 +74,4 @@ def data(request, spark, tmp_path_factory):
     if request.param in ("awkward", "empty"):
         tables = awkward.tables() if request.param == "awkward" else {}
         return write_data(tmp_path_factory.mktemp(request.param), **tables)
-    return Data(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return given_data(request.param)

@@ -23,7 +23,7 @@ from pricecrate.session import staged
 
 _ID = np.dtype("<u4")
 _PIECE_MEASURES = ("start", "length", "loss_tokens", "doc_tokens")
-_SHARD_BYTES = 6 * 2**20
+_SHARD_BYTES = 4 * 2**20
 _POOL_BITS = 28
 
 
@@ -57,7 +57,8 @@ def cut_pieces(
     (little-endian unsigned 32-bit numbers). Nothing is shuffled.
     """
     encoder = per_worker(examples.sparkSession, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
-    rows = examples.select(doc_id, text, F.col(prompt) if prompt else F.lit("")).toDF("doc_id", "text", "prompt")
+    contents = map(F.make_valid_utf8, (text, prompt or F.lit("")))
+    rows = examples.select(doc_id, *contents).toDF("doc_id", "text", "prompt")
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

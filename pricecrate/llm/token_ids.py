@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
+import os
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,48 +14,70 @@ from pricecrate.llm.words import WHITE_SPACE, Words
 
 _IDS = pa.large_list(pa.uint32())
 _MAX_KNOWN_WORDS = 2**21
-_TEXTS_PER_CALL = 2048
+_PIECES_PER_TEXT = 512
+
+# The letters of Latin-1, which stay single letters when normalised, and the signs that often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SIGNS = '.,:;!?")]#*$%&'
 
 
 class Encoder:
-    """Encodes shards of texts without adding special tokens."""
+    """Encodes shards of valid UTF-8 texts without adding special tokens."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        # A task has one core; the library would otherwise start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = is_word_bpe(json.loads(definition))
+        self._by_word = is_word_bpe(spec)
+        word_end, vocabulary = spec["model"].get("end_of_word_suffix") or "", self._tokenizer.get_vocab()
+        self._end_ids = np.array([number for token, number in vocabulary.items() if token.endswith(word_end)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Word-level BPE never looks across white space; other tokenizers get whole texts."""
         if self._by_word:
             words = Words(texts, WHITE_SPACE)
-            ids, cuts = self._of_words(words.vocabulary).take(words.ids), words.offsets
+            ids, cuts = self._of_words(words.vocabulary.cast(pa.large_string())).take(words.ids), words.offsets
         else:
-            ids, cuts = self._of_texts(texts.cast(pa.large_binary()).fill_null(b"")), slice(None)
+            ids, cuts = self._of_texts(texts.fill_null("").to_pylist()), slice(None)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[cuts][1:-1])
 
-    def _of_words(self, vocabulary: pa.Array) -> pa.Array:
-        if not len(vocabulary):
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Letters followed by signs are two pieces whatever their case, so such words are looked up in two parts."""
+        if not len(words):
             return pa.array([], _IDS)
-        if len(self._words) > _MAX_KNOWN_WORDS:
+        letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(signs)), pc.binary_length(words))
+        halves = pc.if_else(is_plain, pc.ascii_lower(letters), words), pc.if_else(is_plain, signs, "")
+        parts = pc.dictionary_encode(pa.concat_arrays(halves))
+        ids = self._remembered(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _remembered(self, parts: pa.Array) -> pa.Array:
+        if len(self._known) > _MAX_KNOWN_WORDS:
             self._forget()
-        places = np.full(len(vocabulary) + 1, -1)
-        places[pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._of_texts(vocabulary.take(new))])
+        places = np.full(len(parts) + 1, -1)
+        places[pc.index_in(self._known, parts).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        is_new = places[:-1] < 0
+        is_letters = pc.match_substring_regex(parts, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_new & is_letters, self._of_pieces), (is_new & ~is_letters, self._of_texts)):
+            new = parts.filter(chosen)
+            places[:-1][chosen] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = pa.concat_arrays([self._ids, encode(new.to_numpy(zero_copy_only=False).tolist())])
         return self._ids.take(places[:-1])
 
-    def _of_texts(self, contents: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(contents), _TEXTS_PER_CALL):
-            texts = [each.decode(errors="replace") for each in contents[start : start + _TEXTS_PER_CALL].to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+    def _of_pieces(self, pieces: list[str]) -> pa.Array:
+        """Each piece has exactly one id that ends a word, so many can be encoded as one text, which is faster."""
+        ids = self._of_texts(list(map(" ".join, batched(pieces, _PIECES_PER_TEXT)))).values
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), self._end_ids)) + 1
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    def _of_texts(self, texts: list[str]) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts], _IDS)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self._known, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)

@@ -8,6 +8,7 @@ from random import Random
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ SCHEMAS = {
 }
 SYLLABLES = "ka lo mi ren tus ve da shi por an el ique zu bre".split()
 
+FRAGMENTS = [*"'srevltmdaA1!. \n\u0301\u00a0İΣß😀", "'ll", "ing", "the", "<|endoftext|>", "<|", "\u1100\u1161"]
+awkward_texts = st.one_of(st.text(max_size=40), st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+
 
 class Corpus:
     """A data folder, read without Spark."""

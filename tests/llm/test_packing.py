@@ -3,16 +3,21 @@
 import zlib
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, dot_product_packing, place_pieces
 from pricecrate.llm.queries import packing_report
 from pricecrate.llm.token_counts import tokenizer_file
-from tests.llm.corpora import documents_of, prose
+from pricecrate.llm.token_ids import Encoder
+from tests.llm.corpora import awkward_texts, documents_of, prose
 from tests.support.compare import assert_rows, rows
 
 
@@ -43,6 +48,17 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, corpus, library_i
     assert len(sizes) <= 1.01 * sum(sizes) / 4096 + 1
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer_path):
+    return Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=300)
+@given(shard=st.lists(awkward_texts | st.text(st.characters(max_codepoint=255), max_size=12), min_size=1, max_size=6))
+def test_remembered_words_give_the_ids_of_the_library(encoder, library_ids, shard):
+    assert [ids.tolist() for ids in encoder.encode(pa.array(shard))] == list(map(library_ids, shard))
+
+
 def test_instruction_data_round_trips_under_all_limits(spark, tokenizer_path, library_ids):
     random, limits = Random(1), Limits(tokens=128, segments=4, loss_tokens=48)
     # Made-up prompts and answers, some too long for a sequence and some absent or repeated.

@@ -11,12 +11,9 @@ from pricecrate.llm.licence_templates import LICENCE_NOTICES
 from pricecrate.llm.queries import token_report
 from pricecrate.llm.token_counts import count_tokens, token_counts, tokenizer_file
 from pricecrate.llm.transducer import Transducer
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import awkward_texts, documents_of
 from tests.support.compare import assert_rows
 
-FRAGMENTS = [*"'srevltmdaA1!. \n\u0301\u00a0İΣß😀", "'ll", "ing", "the", "<|endoftext|>", "<|", "\u1100\u1161"]
-texts = st.one_of(st.text(max_size=40), st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
-
 
 @pytest.fixture(scope="module")
 def transducer(tokenizer_path):
@@ -31,7 +28,7 @@ def test_the_report_equals_the_library(spark, corpus, library_ids):
 
 
 @settings(deadline=None, max_examples=300)
-@given(shard=st.lists(texts, min_size=1, max_size=6), chunk_bytes=st.sampled_from([1, 2, 7, 64]))
+@given(shard=st.lists(awkward_texts, min_size=1, max_size=6), chunk_bytes=st.sampled_from([1, 2, 7, 64]))
 def test_any_text_and_chunk_size(transducer, library_ids, shard, chunk_bytes):
     assert token_counts(transducer, pa.array(shard), chunk_bytes).tolist() == [len(library_ids(text)) for text in shard]
 

@@ -123,9 +123,9 @@ def number_parts(
         return rows.select("*", key, place).join(parts, ["_key", "_place"]).drop("_key", "_place")
 
     cuts = defaultdict(list)
-    for its_key, first in sorted(positions.where((position > 0) & (position % size == 0)).select(key, place).collect()):
+    for its_key, first in positions.where((position > 0) & (position % size == 0)).select(key, place).collect():
         cuts[tuple(its_key)].append(tuple(first))
-    shared = rows.sparkSession.sparkContext.broadcast(dict(cuts))
+    shared = rows.sparkSession.sparkContext.broadcast({its_key: sorted(own) for its_key, own in cuts.items()})
 
     def tuples(structs: pa.Array) -> Iterator[tuple]:
         return zip(*(field.to_pylist() for field in structs.flatten()), strict=True)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from pricecrate.llm.columns import array_sum, ascii_lower, or_empty, unused_name
 from pricecrate.operators.joins import lookup
-from pricecrate.session import staged
+from pricecrate.session import shuffle_tasks, staged
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WORD_BITS = 64
-_SALTS = 4096
 
 
 def keep_bitmaps(documents: DataFrame, min_chars: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -41,8 +40,8 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10, doc_id: str = "doc_i
     )
 
     # A line of every third document must not end up in one task. So a first pass finds its first document in
-    # each of many slices of the corpus, and only these meet in the second pass.
-    salted = hashes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
+    # as many slices of the corpus as there are tasks, and only these meet in the second pass.
+    salted = hashes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_tasks(documents.sparkSession))))
     within_slices = staged(_with_first_flags(salted, "high", "low", "salt").drop("salt"))
     across_slices = _with_first_flags(within_slices.where("is_first"), "high", "low")
     repeats = within_slices.unionByName(across_slices).where(~F.col("is_first"))

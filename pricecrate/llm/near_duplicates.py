@@ -25,7 +25,7 @@ from pricecrate.llm.columns import unused_name
 from pricecrate.llm.shards import shards, with_shard_results
 from pricecrate.llm.shingles import Likeness, linked_labels, shingle_sets
 from pricecrate.operators.components import connected_components
-from pricecrate.operators.joins import lookup
+from pricecrate.operators.joins import broadcast_if_few, lookup
 from pricecrate.session import staged
 
 # A member weighs its shingles plus this much, so that a block has at most about 2,000 members.
@@ -65,26 +65,23 @@ def near_duplicate_groups(
     gives an empty result.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    sketches = staged(with_sketches(texts, likeness).drop("text"))
+    sketched = with_sketches(texts, likeness).withColumn("buckets", _band_keys(likeness))
+    sketches = staged(sketched.drop("text", "registers"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    is_original = F.col("doc_id") == F.col("original")
-    classed = staged(
-        lookup(linkable, originals, ["fingerprint"]).select(
-            "doc_id", "original", "n_shingles", F.when(is_original, _band_keys(likeness)).alias("buckets")
-        )
-    )
+    copies = staged(_exact_copies(linkable))
+    originals = linkable.join(broadcast_if_few(copies), ["doc_id", "fingerprint"], "left_anti")
 
-    circles = staged(_circles(classed.where(is_original)))
-    member_texts = staged(texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi"))
-    near_links = _links(_tiles_with_hubs(circles, block_weight), member_texts, likeness)
-    components = connected_components(classed.where(~is_original).select("doc_id", "original").union(near_links))
+    circles = staged(_circles(originals))
+    texts = _texts_of(circles, texts)
+    near_links = _links(_tiles_with_hubs(circles, block_weight), texts, likeness)
+    components = connected_components(copies.select("doc_id", "original").union(near_links))
     groups = _relabelled(sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("label")), components)
 
     unsettled = circles.where(_block_count(block_weight) > 1)
     if not unsettled.isEmpty():
-        tiles = _tiles_of_outsiders(_still_linkable(unsettled, components, member_texts, likeness), block_weight)
-        groups = _relabelled(groups, connected_components(_links(tiles, member_texts, likeness)))
+        texts = _texts_of(unsettled, texts)
+        tiles = _tiles_of_outsiders(_still_linkable(unsettled, components, texts, likeness), block_weight)
+        groups = _relabelled(groups, connected_components(_links(tiles, texts, likeness)))
     kept = F.col("doc_id").eqNullSafe(F.col("label"))
     return groups.select("doc_id", "n_shingles", F.col("label").alias("component_id"), kept.alias("kept"))
 
@@ -115,6 +112,18 @@ def _band_keys(likeness: Likeness) -> Column:
     return F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands))
 
 
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """The documents that have the same shingle set as one with a smaller id, each with that ``original``."""
+    ranges = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    repeated = ranges.where(F.col("original") < F.col("last")).drop("last")
+    classed = lookup(sketches.select("doc_id", "fingerprint"), repeated, ["fingerprint"])
+    return classed.where(F.col("doc_id") != F.col("original"))
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return staged(texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi"))
+
+
 def _circles(originals: DataFrame) -> DataFrame:
     """The members of each ``hub``'s circle, with its ``size`` and ``weight``. Documents sharing a band share one."""
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -149,8 +158,7 @@ def _tiles_with_hubs(circles: DataFrame, block_weight: int) -> DataFrame:
 
 def _still_linkable(circles: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that share enough shingles with other components for a link, and whether they are ``with_hub``."""
-    members = texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi")
-    labelled = _relabelled(members.withColumn("label", F.col("doc_id")), components)
+    labelled = _relabelled(texts.withColumn("label", F.col("doc_id")), components)
 
     def sets_of(shard: pa.Array) -> list:
         return [[each.view(np.int64) for each in shingle_sets(shard, likeness.shingle_words)]]
@@ -189,7 +197,7 @@ def _tiles_of_outsiders(members: DataFrame, block_weight: int) -> DataFrame:
 
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Bring the texts of each tile together, and list the labels that turn out to be connected."""
-    filled = tiles.join(texts, "doc_id").select("hub", "tile", "block", "label", "text")
+    filled = broadcast_if_few(staged(tiles)).join(texts, "doc_id").select("hub", "tile", "block", "label", "text")
     in_order = filled.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
     return in_order.mapInArrow(partial(_compare_tiles, likeness), "label bigint, other bigint")
 
@@ -222,5 +230,5 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``label`` by the smallest one of its component."""
-    joined = lookup(rows, components.toDF("label", "smallest"), ["label"], "left")
+    joined = rows.join(broadcast_if_few(components.toDF("label", "smallest")), "label", "left")
     return joined.withColumn("label", F.coalesce("smallest", "label")).drop("smallest")

@@ -12,7 +12,7 @@ from pricecrate.operators.joins import lookup
 from pricecrate.session import shuffle_tasks, staged
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_WORD_BITS = 64
+_WORD_BITS, _ALL_ONES = 64, -1
 
 
 def keep_bitmaps(documents: DataFrame, min_chars: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -67,14 +67,17 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_i
     decisions = bitmaps.select(F.struct("doc_id", "text_hash").alias(version), F.col("bitmap").alias(bitmap))
     decided = lookup(documents.withColumn(version, of_document), decisions, [version], "left")
 
+    def stays(_: Column, line: Column) -> Column:
+        bits = F.coalesce(F.get(bitmap, (line / _WORD_BITS).cast("int")), F.lit(_ALL_ONES))
+        return F.bit_get(bits, line % _WORD_BITS) == 1
+
     is_whole = F.col(bitmap).isNull()
-    dropped = array_sum(F.transform(bitmap, lambda entry: _WORD_BITS - F.bit_count(entry.bits)))
-    shortened = F.array_join(_kept_lines(F.col(lines), F.col(bitmap)), "\n")
+    dropped = array_sum(F.transform(bitmap, lambda bits: _WORD_BITS - F.bit_count(bits)))
     return (
-        decided.withColumn(lines, F.split(or_empty(text), "\n"))
+        decided.withColumns({lines: F.split(or_empty(text), "\n"), bitmap: _decompressed(F.col(bitmap))})
         .withColumns(
             {
-                text: F.when(is_whole, F.col(text)).otherwise(shortened),
+                text: F.when(is_whole, F.col(text)).otherwise(F.array_join(F.filter(lines, stays), "\n")),
                 "n_lines": F.size(lines).cast("bigint"),
                 "n_dropped": F.when(is_whole, 0).otherwise(dropped),
             }
@@ -97,19 +100,11 @@ def _with_first_flags(hashes: DataFrame, *keys: str) -> DataFrame:
     return hashes.repartitionByRange(*keys).withColumn("is_first", F.col("doc_id").eqNullSafe(first))
 
 
-def _kept_lines(lines: Column, bitmap: Column) -> Column:
-    """Each stored word gives the untouched lines before it and those of its own that stay; the rest follows."""
-
-    def between(start: Column, end: Column) -> Column:
-        return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
-
-    def end_of(entry: Column) -> Column:
-        return F.coalesce((entry.word + 1) * _WORD_BITS, F.lit(0))
+def _decompressed(bitmap: Column) -> Column:
+    """All words up to the last stored one, so that a line finds its bit without a search."""
 
-    def up_to(entry: Column, index: Column) -> Column:
-        start = entry.word * _WORD_BITS
-        own = F.filter(between(start, end_of(entry)), lambda _, bit: F.bit_get(entry.bits, bit) == 1)
-        return F.concat(between(end_of(F.get(bitmap, index - 1)), start), own)
+    def with_full_words_before(entry: Column, index: Column) -> Column:
+        left_out = entry.word - F.coalesce(F.get(bitmap, index - 1).word + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(_ALL_ONES).cast("bigint"), left_out), entry.bits)
 
-    rest = between(end_of(F.element_at(bitmap, -1)), F.size(lines))
-    return F.concat(F.flatten(F.transform(bitmap, up_to)), rest)
+    return F.flatten(F.transform(bitmap, with_full_words_before))

@@ -12,6 +12,7 @@ from pricecrate.llm.line_dedup import drop_repeated_lines
 from pricecrate.llm.near_duplicates import drop_near_duplicates
 from pricecrate.llm.quality import judge_quality
 from pricecrate.llm.queries import packing_plan, read_corpus
+from pricecrate.operators.columns import compute_once
 from pricecrate.session import staged
 
 
@@ -21,8 +22,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds. Every row stays, even if no line of it does."""
-    shortened = _restored(drop_repeated_lines(_set_aside(docs)), docs)
+    """Remove the lines that an earlier document holds. A document that thereby loses all its words goes too."""
+    keeps_words = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    judged = compute_once(drop_repeated_lines(_set_aside(docs)), {"stays": keeps_words})
+    shortened = _restored(judged.where("stays"), docs)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pricecrate.functions.times import more_than, time_slot
 from pricecrate.operators.ordered import running
 
-# A million ids make a broadcast table of about 16 MB, and as many rows of five numbers one of about 80 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# A million numbers make a broadcast table of about 20 MB.
+MAX_BROADCAST_VALUES = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,12 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark stored rows of a small, fixed width for broadcasting, if a count shows that they are few enough."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def broadcast_if_few(stored: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Mark a stored table of numbers for broadcasting, if a count shows that it is small enough."""
+    return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_values else stored
 
 
-def skip_other_runs(captures: DataFrame, runs: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def skip_other_runs(captures: DataFrame, runs: DataFrame, max_broadcast: int = MAX_BROADCAST_VALUES) -> DataFrame:
     """Keep the captures whose ``run_id`` occurs in ``runs``.
 
     The range of the ids goes to the scan. Up to ``max_broadcast`` ids are broadcast, so that no HTML is

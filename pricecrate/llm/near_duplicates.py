@@ -28,8 +28,8 @@ from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import broadcast_if_few, lookup
 from pricecrate.session import staged
 
-# A member weighs its shingles plus this much, so that a block has at most about 2,000 members.
-_MEMBER_WEIGHT = 128
+# A member weighs its shingles plus this much, so that a block has at most about 500 members.
+_MEMBER_WEIGHT = 512
 BLOCK_WEIGHT = 2**18
 
 

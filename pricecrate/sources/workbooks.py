@@ -3,11 +3,11 @@
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, chain, groupby, pairwise, starmap
 from operator import itemgetter
-from xml.sax.saxutils import escape
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,6 @@ _SHEET_COLUMNS = "status string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 _CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
-_MAX_BYTES_PER_CELL, _MAX_BYTES_PER_BYTE = 80, 5
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -111,59 +110,56 @@ def write_workbooks(
     ``rows`` has the same columns, the whole numbers ``order`` and the ``cells``. A long sheet continues in further
     files, so ``name`` must depend on ``file_no``. The listing adds ``name``, ``row_count`` and ``byte_count``.
 
-    The plain cells are shuffled once, by file. Spark then builds the markup, and Python only compresses it.
+    The plain cells are shuffled once, by file. The task that gets a file builds its markup and writes it.
     """
     if not 1 <= rows_per_workbook <= MAX_DATA_ROWS:
         raise ValueError(f"a workbook holds 1 to {MAX_DATA_ROWS} data rows, not {rows_per_workbook}")
-    key, width = [*expected.columns, "file_no"], max(map(len, headers.values()))
+    key = [*expected.columns, "file_no"]
     numbered = number_parts(rows, expected.columns, order, rows_per_workbook, "file_no")
-    placeholders = expected.withColumn("file_no", F.lit(0))
-    sheets = numbered.unionByName(placeholders, allowMissingColumns=True)
-
-    in_order = list(map(F.asc_nulls_last, order))
-    file = Window.partitionBy(*key).orderBy(*in_order)
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = F.size(F.array_remove("cells", ""))
-    max_bytes = _MAX_BYTES_PER_BYTE * F.octet_length(F.concat_ws("", "cells")) + _MAX_BYTES_PER_CELL * (filled + 1)
-    placed = sheets.repartition(shuffle_tasks(rows.sparkSession), *key).withColumns(
-        {
-            "sheet_row": F.row_number().over(file) + HEADER_ROW,
-            "row_count": F.count("cells").over(whole_file),
-            "max_bytes": F.zeroifnull(F.sum(max_bytes).over(whole_file)),
-        }
-    )
-    description = F.struct(*key, name.alias("name"), "row_count", "max_bytes")
-    lines = placed.sortWithinPartitions(*key, *in_order).select(
-        F.when(F.col("sheet_row") == FIRST_DATA_ROW, description).alias("file"), _row_markup(width).alias("markup")
-    )
+    sheets = numbered.unionByName(expected.withColumn("file_no", F.lit(0)), allowMissingColumns=True)
+    in_order = sheets.repartition(shuffle_tasks(rows.sparkSession), *key).sortWithinPartitions(*key, *order)
 
     added = StructType.fromDDL("name string, row_count bigint, byte_count bigint")
     schema = StructType([*sheets.select(*key).schema, *added])
     arrow_schema = to_arrow_schema(schema)
-    header_markup = {output: _header_markup(titles) for output, titles in headers.items()}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = FileWriter(folder)
-
-        def written(workbook: dict, stretches: Iterator[tuple[dict, bytes]]) -> dict:
-            markup = chain([header_markup[workbook["output"]]], map(itemgetter(1), stretches))
-            content = xlsx.zip_workbook(markup, workbook["max_bytes"])
-            return workbook | {"byte_count": writer.write(workbook["name"], content)}
+        titles = _row_markup(pa.array(map(list, headers.values())), np.full(len(headers), HEADER_ROW))
+        header_markup = dict(zip(headers, titles.to_pylist(), strict=True))
+
+        def written(file: dict, stretches: Iterator[tuple[dict, pa.Array]]) -> dict:
+            # The zip format wants to know the size first. Large sheets wait for that in compressed parts.
+            parts, size, row_count = [], 0, 0
+            for _, lines in stretches:
+                markup = b"".join(lines.to_numpy(zero_copy_only=False))
+                parts.append((pa.compress(markup), len(markup)))
+                size, row_count = size + len(markup), row_count + len(lines)
+            content = xlsx.zip_workbook(chain([header_markup[file["output"]]], starmap(pa.decompress, parts)), size)
+            return file | {"row_count": row_count, "byte_count": writer.write(file["name"], content)}
 
         for files in batched(starmap(written, groupby(_stretches(batches), itemgetter(0))), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(files), arrow_schema)
 
-    return lines.mapInArrow(write, schema)
+    return in_order.select(*key, name.alias("name"), "cells").mapInArrow(write, schema)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-    """The markup of consecutive rows of one file, with the description that the file's first row carries."""
-    workbook = None
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
+    """The markup of consecutive rows of one file, after that file's key and name."""
+    last_name, next_row = None, FIRST_DATA_ROW
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["file"].is_valid()).to_pylist()
-        for start, end in pairwise(sorted({0, *firsts, len(batch)})):
-            workbook = batch["file"][start].as_py() or workbook
-            yield workbook, b"".join(batch["markup"][start:end].drop_null().to_numpy(zero_copy_only=False))
+        runs = pc.run_end_encode(batch["name"])
+        cuts, has_cells = np.append(0, runs.run_ends), batch["cells"].is_valid().to_numpy(zero_copy_only=False)
+        rows_before = np.cumsum(has_cells) - has_cells
+        numbers = FIRST_DATA_ROW + rows_before - np.repeat(rows_before[cuts[:-1]], np.diff(cuts))
+        if runs.values[0] == last_name:
+            numbers[: cuts[1]] += next_row - FIRST_DATA_ROW
+        last_name, next_row = runs.values[-1], numbers[-1] + has_cells[-1]
+
+        markup = _row_markup(batch["cells"].drop_null(), numbers[has_cells])
+        files = batch.drop_columns("cells").take(cuts[:-1]).to_pylist()
+        for file, (start, end) in zip(files, pairwise([*rows_before[cuts[:-1]], len(markup)]), strict=True):
+            yield file, markup[start:end]
 
 
 def read_written(listed: DataFrame, *kept: str) -> DataFrame:
@@ -177,25 +173,31 @@ def data_row_position(rows_per_workbook: int) -> Column:
     return (F.col("file_no").cast("bigint") * rows_per_workbook + F.col("sheet_row") - FIRST_DATA_ROW).alias("row_pos")
 
 
-def _header_markup(titles: Sequence[str]) -> bytes:
-    cells = (_CELL.format(f"{xlsx.column_letters(at)}{HEADER_ROW}", escape(title)) for at, title in enumerate(titles))
-    return f'<row r="{HEADER_ROW}">{"".join(cells)}</row>'.encode()
-
+def _row_markup(cells: pa.Array, sheet_rows: np.ndarray) -> pa.Array:
+    """The ``<row>`` element of each list of cells. Empty cells are left out."""
+    texts, sizes = cells.flatten(), cells.value_lengths().to_numpy()
+    filled = np.flatnonzero(pc.binary_length(texts).fill_null(0))
+    owners = np.repeat(np.arange(len(cells)), sizes)[filled]
+    letters = pa.array(map(xlsx.column_letters, range(sizes.max(initial=0))), pa.string())
+    numbers = pa.array(sheet_rows).cast(pa.string())
+    place = letters.take(filled - (np.cumsum(sizes) - sizes)[owners]), numbers.take(owners)
 
-def _row_markup(width: int) -> Column:
-    letters, number = F.lit([xlsx.column_letters(index) for index in range(width)]), F.col("sheet_row").cast("string")
-    before, between, after = map(F.lit, _CELL.split("{}"))
+    before, between, after = _CELL.split("{}")
+    written = pc.binary_join_element_wise(before, *place, between, _escaped(texts.take(filled)), after, "")
+    offsets = np.searchsorted(owners, np.arange(len(cells) + 1)).astype(np.int32)
+    contents = pc.binary_join(pa.ListArray.from_arrays(offsets, written), "")
+    return pc.binary_join_element_wise('<row r="', numbers, '">', contents, "</row>", "").cast(pa.binary())
 
-    def cell(text: Column, index: Column) -> Column:
-        return F.when(text != "", F.concat(before, letters[index], number, between, _escaped(text), after))
 
-    cells = F.array_join(F.transform("cells", cell), "")
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), cells, F.lit("</row>")).cast("binary")
+def _escaped(texts: pa.Array) -> pa.Array:
+    """XML escapes, and the spreadsheet's own for a text that looks like its ``_x000D_`` notation.
 
-
-def _escaped(text: Column) -> Column:
-    """XML escapes, and the spreadsheet's own for a text that looks like its ``_x000D_`` notation."""
-    safe = F.regexp_replace(F.regexp_replace(text, _FORBIDDEN_IN_XML, ""), "_(?=x[0-9a-fA-F]{4}_)", "_x005F_")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
-        safe = F.replace(safe, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(rf"[&<>\r_{_FORBIDDEN_IN_XML}]"), safe).otherwise(text)
+    Two such texts may share an underscore, so that pattern is applied twice. Each distinct text is escaped once.
+    """
+    encoded = pc.dictionary_encode(texts.cast(pa.string()))
+    safe = pc.replace_substring_regex(encoded.dictionary, _FORBIDDEN_IN_XML, "")
+    for _ in range(2):
+        safe = pc.replace_substring_regex(safe, r"_(x[0-9a-fA-F]{4}[_\x01])", "\x01\\1")
+    for character, entity in (("\x01", "_x005F_"), ("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
+        safe = pc.replace_substring(safe, character, entity)
+    return safe.take(encoded.indices)

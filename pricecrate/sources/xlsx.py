@@ -50,9 +50,9 @@ def column_letters(index: int) -> str:
     return (column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def zip_workbook(row_markup: Iterable[bytes], max_bytes: int) -> bytes:
-    """A workbook whose only sheet has the given ``<row>`` elements, which are ``max_bytes`` long at most."""
-    content, is_huge = io.BytesIO(), max_bytes > 0.9 * ZIP64_LIMIT
+def zip_workbook(row_markup: Iterable[bytes], size: int) -> bytes:
+    """A workbook whose only sheet has the given ``<row>`` elements, about ``size`` bytes in all."""
+    content, is_huge = io.BytesIO(), size > 0.9 * ZIP64_LIMIT
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, markup in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + markup)

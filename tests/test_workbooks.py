@@ -61,7 +61,8 @@ def test_no_damaged_byte_fails_the_job(spark):
     }
 
 
-def test_export_cuts_files_keeps_texts_and_replaces_an_earlier_one(spark, tmp_path):
+def test_export_cuts_files_keeps_texts_and_replaces_an_earlier_one(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     titles = [
         "=SUM(A1)",
         " a\r\nb\t",

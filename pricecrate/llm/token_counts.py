@@ -17,7 +17,7 @@ from pricecrate.llm.shards import per_worker, with_shard_results
 from pricecrate.llm.transducer import START, State, Transducer, is_word_bpe
 from pricecrate.llm.words import offsets_of
 
-type StateMap = dict[State, tuple[State, int]]
+StateMap = dict[State, tuple[State, int]]
 
 _LOOK_BACK_BYTES = 24
 

@@ -32,7 +32,7 @@ _SPECIAL_TOKEN = 0xFF
 _COUNT_BITS = 10
 _LANES = 8192
 
-type State = tuple[int, str, bytes]
+State = tuple[int, str, bytes]
 
 START: State = (_SPACE, "", b"")
 

@@ -58,11 +58,15 @@ def find_contamination(
 
 def without_spans(text: str = "text", spans: str = "spans") -> Column:
     """A text with the spans of ``find_contamination`` cut out. Null stays null."""
-    content = F.col(text).cast("binary")
     starts = F.array_prepend(F.col(spans).end_byte, 0)
-    ends = F.array_append(F.col(spans).start_byte, F.length(content))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.when(content.isNotNull(), F.array_join(parts, ""))
+    ends = F.array_append(F.col(spans).start_byte, F.octet_length(text))
+
+    def remainder(content: Column) -> Column:
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+        return F.when(content.isNotNull(), F.array_join(parts, ""))
+
+    # As the element of an array, the text is turned into bytes once and not once per span.
+    return F.transform(F.array(F.col(text).cast("binary")), remainder)[0]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:

@@ -128,7 +128,7 @@ def number_parts(
     shared = rows.sparkSession.sparkContext.broadcast({its_key: sorted(own) for its_key, own in cuts.items()})
 
     def tuples(structs: pa.Array) -> Iterator[tuple]:
-        return zip(*(field.to_pylist() for field in structs.flatten()), strict=True)
+        return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in structs.flatten()), strict=True)
 
     @F.arrow_udf("int")
     def part_numbers(row_keys: pa.Array, places: pa.Array) -> pa.Array:

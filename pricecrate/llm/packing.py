@@ -19,6 +19,7 @@ from pricecrate.llm.columns import unused_name
 from pricecrate.llm.shards import per_worker, shards
 from pricecrate.llm.token_ids import Encoder
 from pricecrate.llm.words import offsets_of
+from pricecrate.operators.joins import broadcast_if_few
 from pricecrate.session import staged
 
 _ID = np.dtype("<u4")
@@ -72,16 +73,21 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
     """Give each piece of ``cut_pieces`` a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    The pieces are dealt by hash into pools of about ``pool_size``, which are packed independently; only the last
-    sequence of a pool lacks pieces to choose from. Ties go to the smallest ``doc_id`` and ``start``. Repeated
-    rows are all placed, and spread over the pools even if they share one id. An empty table stays empty.
+    The pieces are dealt by a hash of ``doc_id`` and ``start`` into pools of about ``pool_size``, which are packed
+    independently; only the last sequence of a pool lacks pieces to choose from. Ties go to the smallest ``doc_id``
+    and ``start``, so with distinct ids the result doesn't depend on the partitioning. Repeated rows are all placed,
+    and spread over the pools even if they share one id. An empty table stays empty.
     """
-    serial, pool = unused_name(pieces, "_serial"), unused_name(pieces, "_pool")
-    # The serial numbers are stored with the rows, so a task that runs again finds the same pools.
-    stored = staged(pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id()))
-    pools = stored.count() // pool_size + 1
-    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools)))
-    schema = StructType([*stored.drop(serial).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    serial, key, repeats, pool = (unused_name(pieces, name) for name in ("_serial", "_key", "_repeats", "_pool"))
+    # Serial numbers tell repeated rows apart. They are stored, so a task that runs again finds the same pools.
+    numbered = {serial: F.monotonically_increasing_id(), key: F.xxhash64("doc_id", "start")}
+    stored = staged(pieces.drop("sequence_id", "offset").withColumns(numbered))
+    repeated = staged(stored.groupBy(key).agg(F.count("*").alias(repeats)).where(F.col(repeats) > 1))
+
+    draw = F.xxhash64(key, F.when(F.col(repeats) > 1, F.col(serial)))
+    dealt = stored.join(broadcast_if_few(repeated), key, "left")
+    dealt = dealt.withColumn(pool, F.pmod(draw, F.lit(stored.count() // pool_size + 1))).drop(key, repeats)
+    schema = StructType([*dealt.drop(serial, pool).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return dealt.groupBy(pool).applyInArrow(lambda members: _place_pool(members, limits, serial, pool), schema)
 
 

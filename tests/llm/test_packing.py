@@ -103,6 +103,12 @@ def test_copies_of_one_row_are_spread_over_the_pools(spark, tokenizer_path):
     assert sum(count for _, count in sequences) == 1000 and max(count for _, count in sequences) < 200
 
 
+def test_the_packing_does_not_depend_on_the_partitioning(spark, tokenizer_path):
+    pieces = cut_pieces(documents_of(spark, [prose(key, key % 7 * 90) for key in range(300)]), tokenizer_path, 2)
+    one, several = (place_pieces(pieces.repartition(count), pool_size=50) for count in (1, 5))
+    assert_rows(one, rows(several))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces\nand a line"
     ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 7]

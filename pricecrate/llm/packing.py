@@ -25,6 +25,8 @@ from pricecrate.session import staged
 _ID = np.dtype("<u4")
 _PIECE_MEASURES = ("start", "length", "loss_tokens", "doc_tokens")
 _POOL_BITS = 28
+# Every shard is compared with all remembered words, so larger shards than usual pay off.
+_SHARD_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def cut_pieces(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in shards(batch["text"]):
+            for shard in shards(batch["text"], _SHARD_BYTES):
                 yield _pieces(batch[shard], encoder(), end_id, limits)
 
     added = StructType.fromDDL(", ".join(f"{name} bigint" for name in _PIECE_MEASURES) + ", ids binary")

@@ -3,10 +3,14 @@
 This is vector bin packing with the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics
 for Vector Bin Packing", 2011). One sequence is open at a time. It takes, of the pieces that fit, the one whose
 demands have the largest dot product with the room that is left, both as shares of the limits.
+
+Whole pieces can't always fill a sequence: no two fit if all are just over half its length. Where examples
+may be cut, the sequences that stay too empty are therefore merged afterwards.
 """
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -71,15 +75,21 @@ def cut_pieces(
     return rows.mapInArrow(pieces_of, StructType([rows.schema["doc_id"], *added]))
 
 
-def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048, min_fill: float = 0.0
+) -> DataFrame:
     """Give each piece of ``cut_pieces`` a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     The pieces are dealt by a hash of ``doc_id`` and ``start`` into pools of about ``pool_size``, which are packed
     independently; only the last sequence of a pool lacks pieces to choose from. Ties go to the smallest ``doc_id``
     and ``start``, so with distinct ids the result doesn't depend on the partitioning. Repeated rows are all placed,
     and spread over the pools even if they share one id. An empty table stays empty.
+
+    By default no piece is cut again, which suits instruction data. Sequences that hold less than ``min_fill`` of
+    the token limit have their pieces laid end to end and cut at the limits, if that saves a sequence. Each part
+    is then a piece of its own, and keeps any extra columns.
     """
-    serial, key, repeats, pool = (unused_name(pieces, name) for name in ("_serial", "_key", "_repeats", "_pool"))
+    serial, key, repeats, pool = map(partial(unused_name, pieces), ("_serial", "_key", "_repeats", "_pool"))
     # Serial numbers tell repeated rows apart. They are stored, so a task that runs again finds the same pools.
     numbered = {serial: F.monotonically_increasing_id(), key: F.xxhash64("doc_id", "start")}
     stored = staged(pieces.drop("sequence_id", "offset").withColumns(numbered))
@@ -89,7 +99,7 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int =
     dealt = stored.join(broadcast_if_few(repeated), key, "left")
     dealt = dealt.withColumn(pool, F.pmod(draw, F.lit(stored.count() // pool_size + 1))).drop(key, repeats)
     schema = StructType([*dealt.drop(serial, pool).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.groupBy(pool).applyInArrow(lambda members: _place_pool(members, limits, serial, pool), schema)
+    return dealt.groupBy(pool).applyInArrow(lambda rows: _place_pool(rows, limits, min_fill, serial, pool), schema)
 
 
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -146,14 +156,62 @@ def _pieces(examples: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Lim
     return pa.record_batch([examples["doc_id"].take(rows), *columns, ids], ["doc_id", *_PIECE_MEASURES, "ids"])
 
 
-def _place_pool(members: pa.Table, limits: Limits, serial: str, pool: str) -> pa.Table:
+def _place_pool(members: pa.Table, limits: Limits, min_fill: float, serial: str, pool: str) -> pa.Table:
     members = members.sort_by([(name, "ascending") for name in ("doc_id", "start", serial)])
-    numbers, offsets = dot_product_packing(members["length"].to_numpy(), members["loss_tokens"].to_numpy(), limits)
-    return (
+    lengths = members["length"].to_numpy()
+    numbers, offsets = dot_product_packing(lengths, members["loss_tokens"].to_numpy(), limits)
+    placed = (
         members.append_column("sequence_id", [members[pool].to_numpy() << _POOL_BITS | numbers])
         .append_column("offset", [offsets])
         .drop_columns([serial, pool])
     )
+    is_loose = np.bincount(numbers, lengths)[numbers] < min_fill * limits.tokens
+    if not is_loose.any():
+        return placed
+    return pa.concat_tables([placed.filter(~is_loose), _merged(placed.filter(is_loose), limits)])
+
+
+def _merged(loose: pa.Table, limits: Limits) -> pa.Table:
+    """The content of some sequences in fewer of them, or as it is if cutting would save none."""
+    loose = loose.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    sequence_ids = np.unique(loose["sequence_id"].to_numpy())
+    laid = _end_to_end(loose["length"].to_pylist(), loose["loss_tokens"].to_pylist(), limits)
+    rows, skipped, lengths, loss_tokens, numbers, offsets = np.array(list(laid), np.int64).T
+    if numbers[-1] + 1 >= len(sequence_ids):
+        return loose
+
+    parts = loose.take(rows)
+    changed = {
+        "start": parts["start"].to_numpy() + skipped,
+        "length": lengths,
+        "loss_tokens": loss_tokens,
+        "sequence_id": sequence_ids[numbers],
+        "offset": offsets,
+    }
+    if "ids" in parts.column_names:
+        spans = zip(parts["ids"].to_pylist(), skipped * _ID.itemsize, lengths * _ID.itemsize, strict=True)
+        changed["ids"] = [ids[start : start + size] for ids, start, size in spans]
+    return pa.table({name: changed.get(name, parts[name]) for name in parts.column_names}, parts.schema)
+
+
+def _end_to_end(lengths: list[int], loss_tokens: list[int], limits: Limits) -> Iterator[tuple[int, ...]]:
+    """Fill sequences in order, cutting a piece wherever a limit is reached.
+
+    Gives each part's piece, that piece's tokens before it, its length, loss tokens, sequence number and offset.
+    """
+    number, (room, free_segments, loss_room) = 0, astuple(limits)
+    for piece, (length, bearing) in enumerate(zip(lengths, loss_tokens, strict=True)):
+        start = 0
+        while start < length:
+            first_loss = max(start, length - bearing)
+            stop = min(length, start + room, first_loss + loss_room)
+            if stop == start or not free_segments:
+                number, (room, free_segments, loss_room) = number + 1, astuple(limits)
+                continue
+            loss = max(stop - first_loss, 0)
+            yield piece, start, stop - start, loss, number, limits.tokens - room
+            room, free_segments, loss_room = room - (stop - start), free_segments - 1, loss_room - loss
+            start = stop
 
 
 def dot_product_packing(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:

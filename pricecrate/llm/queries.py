@@ -19,10 +19,14 @@ from pricecrate.llm.shingles import Likeness
 from pricecrate.llm.token_counts import count_tokens, tokenizer_file
 from pricecrate.llm.toxicity import score_toxicity, train_toxicity_model
 from pricecrate.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from pricecrate.operators.joins import broadcast_if_few, lookup
+from pricecrate.session import staged
 from pricecrate.sources.inputs import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+ID_BYTES = 4
+MIN_FILL = 0.95
 TOKEN_LIMIT = 2048
 TOXIC_FROM_SCORE = 0.3
 URL_RULES = (
@@ -50,10 +54,25 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids.
+
+    Pieces are placed without their ids. Only the documents that were cut to fill a sequence are tokenized again.
+    """
+    texts, path = documents.select("doc_id", "text"), tokenizer_file(TOKENIZER, tokenizer_dir)
+    whole = F.struct("doc_id", "start", "length", F.crc32("ids").alias("checksum")).alias("whole")
+    placed = staged(place_pieces(cut_pieces(texts, path, END_ID).select("*", whole).drop("ids"), min_fill=MIN_FILL))
+
+    is_part = F.col("length") < F.col("whole.length")
+    cut_texts = lookup(texts, broadcast_if_few(placed.where(is_part).select("doc_id")), ["doc_id"], "left_semi")
+    ids = cut_pieces(cut_texts, path, END_ID).select(whole, "ids").dropDuplicates(["whole"])
+    own_ids = F.substring("ids", (F.col("start") - F.col("whole.start")) * ID_BYTES + 1, F.col("length") * ID_BYTES)
+    return (
+        lookup(placed.where(is_part), ids, ["whole"])
+        .withColumn("ids_crc32", F.crc32(own_ids))
+        .drop("ids")
+        .unionByName(placed.where(~is_part).withColumn("ids_crc32", F.col("whole.checksum")))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    )
 
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

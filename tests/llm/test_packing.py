@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, dot_product_packing, place_pieces
-from pricecrate.llm.queries import packing_report
+from pricecrate.llm.queries import packing_plan, packing_report
 from pricecrate.llm.token_counts import tokenizer_file
 from pricecrate.llm.token_ids import Encoder
 from tests.llm.corpora import awkward_texts, documents_of, prose
@@ -48,6 +48,23 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, corpus, library_i
     assert len(sizes) <= 1.01 * sum(sizes) / 4096 + 1
 
 
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_it(spark, library_ids):
+    random = Random(2)
+    texts = {key: " ".join(random.choices(["red", "green", "blue"], k=2100)) for key in [None, *range(39)]}
+    ids = {key: [*library_ids(text), 2] for key, text in texts.items()}
+    sizes = sequence_sizes(packing_plan(documents_of(spark, list(texts.items()))).collect(), ids)
+    assert sorted(sizes) == [40 * 2101 - 20 * 4096, *[4096] * 20]
+
+
+def test_cut_copies_of_one_row_are_neither_lost_nor_multiplied(spark):
+    pieces = packing_plan(documents_of(spark, [(1, "red " * 2100)] * 10)).collect()
+    assert sum(piece.length for piece in pieces) == 21010 and len({piece.sequence_id for piece in pieces}) == 6
+
+
+def test_nothing_is_cut_unless_it_saves_a_sequence(spark):
+    assert_rows(packing_plan(documents_of(spark, ["red " * 2100] * 2)).select("length", "offset"), [(2101, 0)] * 2)
+
+
 @pytest.fixture(scope="module")
 def encoder(tokenizer_path):
     return Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -59,14 +76,17 @@ def test_remembered_words_give_the_ids_of_the_library(encoder, library_ids, shar
     assert [ids.tolist() for ids in encoder.encode(pa.array(shard))] == list(map(library_ids, shard))
 
 
-def test_instruction_data_round_trips_under_all_limits(spark, tokenizer_path, library_ids):
+@pytest.mark.parametrize("min_fill", [0.0, 0.8, 1.0])
+def test_instruction_data_round_trips_under_all_limits(spark, tokenizer_path, library_ids, min_fill):
     random, limits = Random(1), Limits(tokens=128, segments=4, loss_tokens=48)
     # Made-up prompts and answers, some too long for a sequence and some absent or repeated.
     sizes = [(random.choice([1, 9, 70]), random.choice([1, 5, 30])) for _ in range(200)]
     examples = [(key, prose(key, asked), prose(-key, answered)) for key, (asked, answered) in enumerate(sizes)]
     examples += [(200, None, None), (None, "no", "id"), (201, "same", "row"), (201, "same", "row")]
     frame = spark.createDataFrame(examples, "doc_id bigint, question string, text string")
-    placed = place_pieces(cut_pieces(frame, tokenizer_path, 2, limits, prompt="question"), limits, pool_size=100)
+    pieces = cut_pieces(frame, tokenizer_path, 2, limits, prompt="question")
+    placed = place_pieces(pieces, limits, pool_size=100, min_fill=min_fill)
+    assert (placed.count() > pieces.count()) == (min_fill > 0)
     starts = {(piece.sequence_id, piece.offset): piece.start for piece in placed.collect()}
 
     tokens = []

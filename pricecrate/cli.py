@@ -64,11 +64,15 @@ def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
             command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS_BY_TYPE[parameter.annotation], **usage)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="pricecrate", description="Turn captured pages into price tables.")
+def build_parser(
+    jobs: Sequence[Callable[..., DataFrame]] = JOBS,
+    name: str = "pricecrate",
+    description: str = "Turn captured pages into price tables.",
+) -> argparse.ArgumentParser:
+    """The parser for ``jobs``, by default all price jobs."""
+    parser = argparse.ArgumentParser(prog=name, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
@@ -87,8 +91,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return save(result, f"{options.out}/{options.job.__name__}") if options.out else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the command line names, and print the first rows of its result."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     with build_session() as spark:
         run(spark, options).show(options.show, truncate=100)

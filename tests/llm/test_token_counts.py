@@ -11,7 +11,7 @@ from pricecrate.llm.licence_templates import LICENCE_NOTICES
 from pricecrate.llm.queries import token_report
 from pricecrate.llm.token_counts import count_tokens, token_counts, tokenizer_file
 from pricecrate.llm.transducer import Transducer
-from tests.llm.corpora import awkward_texts, documents_of
+from tests.llm.corpora import awkward_texts, documents_of, prose
 from tests.support.compare import assert_rows
 
 
@@ -39,6 +39,13 @@ def test_words_that_span_many_chunks(transducer, library_ids):
     assert token_counts(transducer, pa.array(shard), 50).tolist() == [len(library_ids(text)) for text in shard]
 
 
+def test_a_text_of_several_shards_is_counted_whole(spark, tokenizer_path, library_ids):
+    line = prose(1, 300) + "\n"
+    repeats = 7 * 2**20 // len(line)
+    counted = count_tokens(documents_of(spark, [line * repeats, line]), tokenizer_path)
+    assert_rows(counted.select("n_tokens"), [(count * len(library_ids(line)),) for count in (repeats, 1)])
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="can be compiled"):
         count_tokens(documents_of(spark, ["text"]), tokenizer_file("byte_bpe_50k.json"))

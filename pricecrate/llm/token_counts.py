@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricecrate.llm.shards import per_worker, with_shard_results
-from pricecrate.llm.transducer import START, State, Transducer, is_word_bpe
+from pricecrate.llm.transducer import START, TEXT_END, State, Transducer, rules_for
 from pricecrate.llm.words import offsets_of
 
 StateMap = dict[State, tuple[State, int]]
@@ -35,11 +35,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
 
     No begin or end token is counted, but a special token spelled out in a text counts as one. A null, empty
     or blank text has 0 tokens. Each row is counted alone, without a shuffle, so repeated rows get equal
-    results and an empty table stays empty. Only the submitting machine needs the tokenizer file.
+    results and an empty table stays empty. Only the submitting machine needs the tokenizer file; one that can't
+    be compiled is refused there, before any task starts.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if not is_word_bpe(json.loads(definition)):
-        raise ValueError("only lower-casing byte-level BPE tokenizers with word ends can be compiled")
+    rules_for(json.loads(definition))
     transducer = per_worker(documents.sparkSession, Transducer, definition)
     return with_shard_results(
         documents, [text], "n_tokens bigint", lambda texts: [token_counts(transducer(), texts, chunk_bytes)]
@@ -47,11 +47,12 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
 
 
 def token_counts(transducer: Transducer, texts: pa.Array, chunk_bytes: int) -> np.ndarray:
-    """The counts for one shard. Spaces fill up each text's last chunk, which returns the transducer to its start."""
+    """The counts for one shard. End marks fill up each text's last chunk, and lead back to the start state."""
     contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     prepared = [transducer.rules.prepare(content.decode(errors="replace")) for content in contents]
     sizes = [len(content) // chunk_bytes + 1 for content in prepared]
-    filled = b"".join(content.ljust(size * chunk_bytes) for content, size in zip(prepared, sizes, strict=True))
+    end = bytes([TEXT_END])
+    filled = b"".join(content.ljust(size * chunk_bytes, end) for content, size in zip(prepared, sizes, strict=True))
     maps = _state_maps(transducer, np.frombuffer(filled, np.uint8).reshape(-1, chunk_bytes))
     return np.diff(np.append(0, _running_counts(maps))[offsets_of(sizes)])
 
@@ -71,10 +72,11 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> list[StateMap]:
 
 
 def _likely_entries(transducer: Transducer, chunks: np.ndarray) -> list[State]:
-    """The state after the last, cut-off word of the chunk before. Only a very long word makes that wrong."""
+    """The state that the chunk before leads to from its last space on. Only a longer piece makes that wrong."""
     tails = chunks[:-1, -_LOOK_BACK_BYTES:]
-    precedes_space = np.logical_or.accumulate(tails[:, ::-1] == ord(" "), axis=1)[:, ::-1]
-    states, _ = transducer.run([START] * len(tails), np.where(precedes_space, ord(" "), tails))
+    is_space = tails == ord(" ")
+    precedes_space = is_space.cumsum(axis=1) < is_space.sum(axis=1, keepdims=True)
+    states, _ = transducer.run([START] * len(tails), np.where(precedes_space, TEXT_END, tails))
     return [START, *states]
 
 

@@ -1,4 +1,4 @@
-"""Compile a word-level BPE tokenizer into a deterministic transducer from bytes to token counts.
+"""Compile a BPE tokenizer into a deterministic transducer from bytes to token counts.
 
 A state holds what is still undecided: the kind of piece being read, the end of that piece which later
 bytes could still merge differently, and an unfinished UTF-8 character. A transition gives the next state
@@ -10,15 +10,16 @@ list, so each transition is compiled into the table when it is first taken.
 import json
 import re
 import unicodedata
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-# The pattern that must cut the tokenizer's normalised text into pieces, and the contractions in it.
+# The pattern that cuts the normalised text of a word-level tokenizer into pieces, and the contractions in it.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _NORMALIZERS = [
@@ -28,7 +29,10 @@ _NORMALIZERS = [
 ]
 
 _SPACE, _LETTERS, _DIGIT, _SIGNS, _APOSTROPHE = range(5)
-_SPECIAL_TOKEN = 0xFF
+# Two bytes that UTF-8 lacks.
+TEXT_END, _SPECIAL_TOKEN = 0xFE, 0xFF
+# Byte-level BPE spells a space with another symbol, which leaves the space itself free as a mark.
+_SPELLED_SPACE, _HELD_BACK = "Ġ", " "
 _COUNT_BITS = 10
 _LANES = 8192
 
@@ -38,7 +42,7 @@ START: State = (_SPACE, "", b"")
 
 
 def is_word_bpe(spec: dict) -> bool:
-    """Whether a tokenizer file describes the kind that can be compiled: lower-casing byte-level BPE with word ends."""
+    """Whether a tokenizer file describes lower-casing byte-level BPE with word ends."""
     cut, *spelling = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
     options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "normalized")]
@@ -53,14 +57,28 @@ def is_word_bpe(spec: dict) -> bool:
     )
 
 
-class TokenRules:
+def is_plain_bpe(spec: dict) -> bool:
+    """Whether a tokenizer file describes byte-level BPE that keeps case and white space."""
+    cut, model = spec["pre_tokenizer"] or {}, spec["model"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        spec["normalizer"] is None
+        and (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex", True)) == ("ByteLevel", False, True)
+        and "merges" in model
+        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and not any(map(model.get, unusual))
+        and not any(token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
+        and len({token["normalized"] for token in spec["added_tokens"]}) <= 1
+    )
+
+
+class TokenRules(ABC):
     """Works out single transitions from a tokenizer's normaliser, piece pattern and merges."""
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
+    def __init__(self, spec: dict):
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         self._ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
-        self._word_end = spec["model"]["end_of_word_suffix"]
+        self._word_end = spec["model"].get("end_of_word_suffix") or ""
         tokens = (token.removesuffix(self._word_end) for token in spec["model"]["vocab"])
         self._token_starts = {token[:end] for token in tokens for end in range(1, len(token) + 1)}
 
@@ -72,18 +90,14 @@ class TokenRules:
         self._merge_open = lru_cache(2**16)(self._merge_open)
 
     def prepare(self, text: str) -> bytes:
-        """The bytes to read: composed characters in UTF-8, and a byte that UTF-8 lacks for each special token."""
-        parts = (
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
-            for part in self._specials.split(text)
-        )
-        return bytes([_SPECIAL_TOKEN]).join(part.encode() for part in parts)
+        """The bytes to read: UTF-8, with one byte for each special token."""
+        return bytes([_SPECIAL_TOKEN]).join(map(self._encode, self._specials.split(text)))
 
     def step(self, state: State, byte: int) -> tuple[State, int]:
         """The state after one more byte, and the number of tokens emitted on the way."""
         kind, pending, partial = state
-        if byte == _SPECIAL_TOKEN:
-            return START, self._finish(pending) + 1
+        if byte in (TEXT_END, _SPECIAL_TOKEN):
+            return START, self._finish(pending.replace(_HELD_BACK, "")) + (byte == _SPECIAL_TOKEN)
         partial = (partial if 0x80 <= byte < 0xC0 else b"") + bytes([byte])
         if len(partial) <= (partial[0] >= 0xC0) + (partial[0] >= 0xE0) + (partial[0] >= 0xF0):
             return (kind, pending, partial), 0
@@ -93,16 +107,16 @@ class TokenRules:
             total += emitted
         return (kind, pending, b""), total
 
+    def _encode(self, text: str) -> bytes:
+        return text.encode()
+
+    @abstractmethod
     def _spell(self, encoded: bytes) -> list[tuple[int, str]]:
-        """The kind and the BPE symbols of each character in the lower case of one, as the tokenizer sees them."""
-        spelled = []
-        for character in normalizers.Lowercase().normalize_str(encoded.decode(errors="ignore")):
-            if pieces := self._cut(character):
-                joins_letter, joins_sign = (len(self._cut(before + character)) == 1 for before in "a!")
-                spelled.append((_LETTERS if joins_letter else _SIGNS if joins_sign else _DIGIT, pieces[0][0]))
-            else:
-                spelled.append((_SPACE, ""))
-        return spelled
+        """The kind and the BPE symbols of each character that the tokenizer makes of one."""
+
+    @abstractmethod
+    def _extend(self, kind: int, pending: str, character_kind: int, symbols: str) -> tuple[int, str, int]:
+        """Go on with the piece or begin another, once it is clear that no contraction is under way."""
 
     def _read(self, kind: int, pending: str, character_kind: int, symbols: str) -> tuple[int, str, int]:
         """Follow the piece pattern over one character."""
@@ -113,14 +127,8 @@ class TokenRules:
             if symbols and any(contraction.startswith(pending + symbols) for contraction in _CONTRACTIONS):
                 return _APOSTROPHE, pending + symbols, 0
             kind, pending, emitted = (_LETTERS, pending[1:], self._finish("'")) if pending[1:] else (_SIGNS, "'", 0)
-        if kind != character_kind:
-            pending, emitted = "", emitted + self._finish(pending)
-            if symbols == "'":
-                return _APOSTROPHE, symbols, emitted
-        if character_kind in (_SPACE, _DIGIT):
-            return _SPACE, "", emitted + self._finish(symbols)
-        pending, settled = self._settle(pending + symbols)
-        return character_kind, pending, emitted + settled
+        kind, pending, settled = self._extend(kind, pending, character_kind, symbols)
+        return kind, pending, emitted + settled
 
     def _settle(self, pending: str) -> tuple[str, int]:
         """Split off the tokens that an unfinished piece begins with, however it goes on.
@@ -160,6 +168,72 @@ class TokenRules:
         return tokens
 
 
+class _WordRules(TokenRules):
+    """Characters are composed and lower-cased, white space is dropped, and every digit is a piece."""
+
+    def _encode(self, text: str) -> bytes:
+        return (text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)).encode()
+
+    def _spell(self, encoded: bytes) -> list[tuple[int, str]]:
+        spelled = []
+        for character in normalizers.Lowercase().normalize_str(encoded.decode(errors="ignore")):
+            if pieces := self._cut(character):
+                joins_letter, joins_sign = (len(self._cut(before + character)) == 1 for before in "a!")
+                spelled.append((_LETTERS if joins_letter else _SIGNS if joins_sign else _DIGIT, pieces[0][0]))
+            else:
+                spelled.append((_SPACE, ""))
+        return spelled
+
+    def _extend(self, kind: int, pending: str, character_kind: int, symbols: str) -> tuple[int, str, int]:
+        emitted = 0
+        if kind != character_kind:
+            pending, emitted = "", self._finish(pending)
+            if symbols == "'":
+                return _APOSTROPHE, symbols, emitted
+        if character_kind in (_SPACE, _DIGIT):
+            return _SPACE, "", emitted + self._finish(symbols)
+        pending, settled = self._settle(pending + symbols)
+        return character_kind, pending, emitted + settled
+
+
+class _PlainRules(TokenRules):
+    """A piece is a run of letters, digits or signs with one space before it, or a run of white space.
+
+    The last character of white space belongs to its run only if the text ends there, so it is held back.
+    """
+
+    def _spell(self, encoded: bytes) -> list[tuple[int, str]]:
+        spelled = []
+        for character in encoded.decode(errors="ignore"):
+            runs = ((_LETTERS, "a"), (_DIGIT, "1"), (_SIGNS, "!"))
+            joined = (kind for kind, before in runs if len(self._cut(before + character)) == 1)
+            spelled.append((next(joined, _SPACE), self._cut(character)[0][0]))
+        return spelled
+
+    def _extend(self, kind: int, pending: str, character_kind: int, symbols: str) -> tuple[int, str, int]:
+        run, _, held = pending.partition(_HELD_BACK)
+        if character_kind == _SPACE:
+            run, emitted = self._settle(run + held) if kind == _SPACE else ("", self._finish(run))
+            return _SPACE, run + _HELD_BACK + symbols, emitted
+        emitted = 0
+        if kind != character_kind:
+            alone, pending = ("", held) if held == _SPELLED_SPACE else (held, "")
+            emitted = self._finish(run) + self._finish(alone)
+            if pending + symbols == "'":
+                return _APOSTROPHE, symbols, emitted
+        pending, settled = self._settle(pending + symbols)
+        return character_kind, pending, emitted + settled
+
+
+def rules_for(spec: dict) -> type[TokenRules]:
+    """The kind of rules that a tokenizer file describes. Raises ``ValueError`` if it can't be compiled."""
+    if is_word_bpe(spec):
+        return _WordRules
+    if is_plain_bpe(spec):
+        return _PlainRules
+    raise ValueError("only byte-level BPE tokenizers can be compiled: plain ones, or lower-casing ones with word ends")
+
+
 class Transducer:
     """The table of compiled transitions, which starts afresh whenever it holds ``capacity`` states or rows.
 
@@ -168,7 +242,8 @@ class Transducer:
     """
 
     def __init__(self, definition: str, capacity: int = 2**19):
-        self.rules, self._capacity = TokenRules(definition), capacity
+        spec = json.loads(definition)
+        self.rules, self._capacity = rules_for(spec)(spec), capacity
         self._clear()
 
     def run(self, entries: Sequence[State], chunks: np.ndarray) -> tuple[list[State], list[int]]:

@@ -1,24 +1,39 @@
 """The transducer counts exactly what the tokenizer library gives, wherever the chunks are cut."""
 
+import json
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from pricecrate.llm.licence_templates import LICENCE_NOTICES
-from pricecrate.llm.queries import token_report
+from pricecrate.llm.queries import TOKENIZER, read_corpus, token_report
 from pricecrate.llm.token_counts import count_tokens, token_counts, tokenizer_file
 from pricecrate.llm.transducer import Transducer
 from tests.llm.corpora import awkward_texts, documents_of, prose
 from tests.support.compare import assert_rows
 
+PLAIN_TOKENIZER = "byte_bpe_50k.json"
 
-@pytest.fixture(scope="module")
-def transducer(tokenizer_path):
-    """So small that its table starts afresh many times."""
-    return Transducer(Path(tokenizer_path).read_text(encoding="utf-8"), capacity=2000)
+
+def library_counts(tokenizer, texts):
+    return [len(encoding.ids) for encoding in tokenizer.encode_batch(list(texts), add_special_tokens=False)]
+
+
+@pytest.fixture(scope="module", params=[TOKENIZER, PLAIN_TOKENIZER])
+def assert_counts(request):
+    """Compares the library with a transducer so small that its table starts afresh many times."""
+    definition = Path(tokenizer_file(request.param)).read_text(encoding="utf-8")
+    transducer, tokenizer = Transducer(definition, capacity=2000), Tokenizer.from_str(definition)
+
+    def compare(shard, chunk_bytes):
+        assert token_counts(transducer, pa.array(shard), chunk_bytes).tolist() == library_counts(tokenizer, shard)
+
+    return compare
 
 
 def test_the_report_equals_the_library(spark, corpus, library_ids):
@@ -27,16 +42,27 @@ def test_the_report_equals_the_library(spark, corpus, library_ids):
     assert_rows(token_report(spark, corpus.folder), expected)
 
 
+def test_a_tokenizer_that_keeps_white_space_equals_the_library(spark, corpus):
+    path, texts = tokenizer_file(PLAIN_TOKENIZER), corpus.texts
+    expected = zip(texts, library_counts(Tokenizer.from_file(path), texts.values()), strict=True)
+    assert_rows(count_tokens(read_corpus(spark, corpus.folder), path).select("doc_id", "n_tokens"), list(expected))
+
+
 @settings(deadline=None, max_examples=300)
 @given(shard=st.lists(awkward_texts, min_size=1, max_size=6), chunk_bytes=st.sampled_from([1, 2, 7, 64]))
-def test_any_text_and_chunk_size(transducer, library_ids, shard, chunk_bytes):
-    assert token_counts(transducer, pa.array(shard), chunk_bytes).tolist() == [len(library_ids(text)) for text in shard]
+def test_any_text_and_chunk_size(assert_counts, shard, chunk_bytes):
+    assert_counts(shard, chunk_bytes)
+
+
+def test_every_short_mix_of_spaces_contractions_and_special_tokens(assert_counts):
+    parts = [" ", "\n", "\u00a0", "'", "l", "s", "1", "!", "<|endoftext|>"]
+    assert_counts(["".join(mix) for mix in product(parts, repeat=4)], 3)
 
 
-def test_words_that_span_many_chunks(transducer, library_ids):
+def test_pieces_that_span_many_chunks(assert_counts):
     glued = "".join(filter(str.isalpha, "".join(notice.wording for notice in LICENCE_NOTICES)))
     shard = ["a" * 5001, "!" * 3003, "ha" * 2000, "😀" * 777, "-" * 999 + "x" + "." * 999, glued]
-    assert token_counts(transducer, pa.array(shard), 50).tolist() == [len(library_ids(text)) for text in shard]
+    assert_counts([*shard, " " * 999 + "x", "\n" * 1001, "\u00a0 " * 500, "0123456789" * 99], 50)
 
 
 def test_a_text_of_several_shards_is_counted_whole(spark, tokenizer_path, library_ids):
@@ -46,6 +72,9 @@ def test_a_text_of_several_shards_is_counted_whole(spark, tokenizer_path, librar
     assert_rows(counted.select("n_tokens"), [(count * len(library_ids(line)),) for count in (repeats, 1)])
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
+@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": {"type": "Whitespace"}}])
+def test_another_kind_of_tokenizer_is_refused(spark, tmp_path, change):
+    spec = json.loads(Path(tokenizer_file(PLAIN_TOKENIZER)).read_text(encoding="utf-8"))
+    (tmp_path / "other.json").write_text(json.dumps(spec | change))
     with pytest.raises(ValueError, match="can be compiled"):
-        count_tokens(documents_of(spark, ["text"]), tokenizer_file("byte_bpe_50k.json"))
+        count_tokens(documents_of(spark, ["text"]), str(tmp_path / "other.json"))

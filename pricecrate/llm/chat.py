@@ -112,6 +112,20 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescaped(F.substring(text, span.start + 1, span.length)))
 
 
+def window_examples(windows: DataFrame) -> DataFrame:
+    """One instruction example per loss span: its ``text``, and as its ``prompt`` all that its window has before it.
+
+    Both stay escaped, as a model reads them. ``doc_id`` is ``conv_id/first_turn/n`` for a window's ``n``-th span,
+    with nothing for a null ``conv_id``. A window without loss gives no example.
+    """
+    spans = windows.select("conv_id", "first_turn", "text", F.posexplode("loss_spans").alias("number", "span"))
+    return spans.select(
+        F.concat_ws("/", or_empty(F.col("conv_id").cast("string")), "first_turn", "number").alias("doc_id"),
+        F.left("text", "span.start").alias("prompt"),
+        F.substring("text", F.col("span.start") + 1, F.col("span.length")).alias("text"),
+    )
+
+
 def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Escaped turns with their ``tokens``, and the turns (``position``) and tokens (``start``) before them.
 

@@ -1,4 +1,4 @@
-"""The jobs of the command line: the reports, and two that deliver the training data itself."""
+"""The jobs of the command line: the reports, and three that deliver the training data itself."""
 
 import argparse
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecrate import cli
 from pricecrate.llm import queries
-from pricecrate.llm.chat import Budget, format_windows
+from pricecrate.llm.chat import Budget, format_windows, window_examples
 from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, place_pieces
 from pricecrate.llm.token_counts import tokenizer_file
 
@@ -38,6 +38,26 @@ def chat_windows(
     return format_windows(turns, Budget(tokens, history_turns, history_tokens))
 
 
+def instruction_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str | None = None,
+    end_id: int = queries.END_ID,
+    tokens: int = Limits.tokens,
+    segments: int = 32,
+    loss_tokens: int = 2048,
+    window_tokens: int = Budget.tokens,
+) -> DataFrame:
+    """All assistant turns after their context, packed under limits on tokens, examples and loss-bearing tokens.
+
+    Each assistant text and its end id bear loss exactly once. An example is cut only if it exceeds a limit alone.
+    """
+    limits, path = Limits(tokens, segments, loss_tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
+    examples = window_examples(chat_windows(spark, data_dir, window_tokens))
+    pieces = cut_pieces(examples, path, end_id, limits, prompt="prompt")
+    return assemble_sequences(place_pieces(pieces, limits), limits)
+
+
 JOBS = (
     queries.quality_report,
     queries.repeated_line_report,
@@ -50,6 +70,7 @@ JOBS = (
     queries.url_report,
     training_sequences,
     chat_windows,
+    instruction_sequences,
 )
 
 

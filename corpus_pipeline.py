@@ -2,18 +2,22 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the
 columns that they were given, with ``n_chars`` kept true. An empty table passes through all of them.
+
+From the command line: ``python corpus_pipeline.py prepare_corpus --help``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecrate import cli
 from pricecrate.llm.decontamination import find_contamination
 from pricecrate.llm.line_dedup import drop_repeated_lines
 from pricecrate.llm.near_duplicates import drop_near_duplicates
 from pricecrate.llm.quality import judge_quality
 from pricecrate.llm.queries import packing_plan, read_corpus
-from pricecrate.operators.columns import compute_once
-from pricecrate.session import staged
+from pricecrate.operators.columns import compute_once, union_all
+from pricecrate.session import output_folder, staged
+from pricecrate.sources.table import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +68,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_stage: str = "quality_rules"
+) -> DataFrame:
+    """Run the stages, keep each result as a table under its name, and count its rows.
+
+    After a stop, or when the benchmark has grown, name the ``first_stage`` to run again. It starts from the table
+    that the stage before it left in the same output folder.
+    """
+    names, folder = [name for name, _ in STAGES], output_folder(spark, out_dir)
+    if first_stage not in names:
+        raise ValueError(f"there is no stage {first_stage!r}; choose one of {', '.join(names)}")
+    docs, counts = read_corpus(spark, data_dir), []
+    for step, (name, stage) in enumerate(STAGES):
+        table = Table(spark, f"{folder}/{name}")
+        if step >= names.index(first_stage):
+            table.overwrite(stage(spark, docs, data_dir))
+        docs = table.read()
+        counts.append(docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), F.count("*").alias("n_rows")))
+    return union_all(counts).orderBy("step")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Number all columns but the id and the text, so that no result of an operator replaces one."""
     return docs.toDF(*(name if name in ("doc_id", "text") else f"_{place}" for place, name in enumerate(docs.columns)))
@@ -71,3 +96,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*_set_aside(docs).columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser([prepare_corpus], "corpus_pipeline.py", "Clean a corpus and plan its packing."))

@@ -1,10 +1,12 @@
 """Each stage of the pipeline does its work on what the one before kept."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricecrate.llm.queries import read_corpus
 from pricecrate.session import staged
+from pricecrate.sources.table import Table
 from tests.llm.corpora import prose, write_corpus
 from tests.llm.test_packing import sequence_sizes
 
@@ -41,3 +43,21 @@ def test_each_stage_removes_its_own_case(spark, tmp_path, library_ids):
 def test_whole_corpora_pass_through(spark, corpus):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus.folder).collect()}
     assert packed <= set(corpus.texts) and bool(packed) == bool(corpus.texts)
+
+
+def test_a_later_stage_starts_from_the_stored_result_before_it(spark, tmp_path_factory):
+    old, new, out = map(tmp_path_factory.mktemp, ("old", "new", "out"))
+    texts = [(0, "Too short"), (1, prose(1, 60)), (2, prose(2, 60))]
+    counts = corpus_pipeline.prepare_corpus(spark, write_corpus(old, documents=texts).folder, out)
+    assert [row.n_rows for row in counts.collect()] == [2, 2, 2, 2, 2]
+
+    only_benchmark = write_corpus(new, benchmark=[(1, prose(1, 60))])
+    counts = corpus_pipeline.prepare_corpus(spark, only_benchmark.folder, out, first_stage="decontamination")
+    assert [row.n_rows for row in counts.collect()] == [2, 2, 2, 1, 1]
+    assert Table(spark, out / "packing").read().first().doc_id == 2
+
+
+@pytest.mark.parametrize(("stage", "error"), [("packing", FileNotFoundError), ("sorting", ValueError)])
+def test_a_stage_that_is_unknown_or_lacks_its_input_is_refused(spark, tmp_path, stage, error):
+    with pytest.raises(error):
+        corpus_pipeline.prepare_corpus(spark, write_corpus(tmp_path).folder, tmp_path, first_stage=stage)

@@ -120,6 +120,8 @@ class Table:
         ]
 
     def _write(self, rows: DataFrame, state: _State | None, keys: DataFrame | None = None) -> Self:
+        if "batch" in map(str.lower, rows.columns):
+            raise SchemaMismatch(f"rename the column batch: {self.path} numbers its writes under that name")
         state = state or _State(rows.schema.jsonValue())
         schema = StructType.fromJson(state.schema)
         if column_types(rows.schema) != column_types(schema):

@@ -38,6 +38,13 @@ def test_appending_matches_columns_by_name_and_refuses_others(spark, tmp_path, f
     assert_rows(table.read(), [("a", 1), ("a", 1), (None, 2)])
 
 
+def test_a_column_that_would_make_the_table_unreadable_is_refused(spark, tmp_path, frame):
+    table = Table(spark, tmp_path).append(frame(("a", 1)))
+    with pytest.raises(SchemaMismatch, match="rename"):
+        table.overwrite(frame(("b", 2)).toDF("key", "Batch"))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_replacing_keys(spark, tmp_path, frame):
     table = Table(spark, tmp_path).append(frame(("a", 1), ("a", 2), ("b", 3), (None, 4), ("", 5)))
     earlier, files = table.read(), set(tmp_path.rglob("*.parquet"))

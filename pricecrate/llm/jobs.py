@@ -9,6 +9,7 @@ from pricecrate.llm import queries
 from pricecrate.llm.chat import Budget, format_windows, window_examples
 from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, place_pieces
 from pricecrate.llm.token_counts import tokenizer_file
+from pricecrate.sources.table import Table
 
 
 def training_sequences(
@@ -19,10 +20,15 @@ def training_sequences(
     tokens: int = Limits.tokens,
     segments: int = Limits.segments,
     min_fill: float = queries.MIN_FILL,
+    table: str | None = None,
 ) -> DataFrame:
-    """All documents as padded sequences of ids, with segment ids and a loss mask."""
+    """All documents as padded sequences of ids, with segment ids and a loss mask.
+
+    To pack what an earlier job kept, give its output folder as the data folder and name its ``table``.
+    """
     limits, path = Limits(tokens, segments, loss_tokens=tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
-    pieces = cut_pieces(queries.read_corpus(spark, data_dir), path, end_id, limits)
+    documents = Table(spark, f"{data_dir}/{table}").read() if table else queries.read_corpus(spark, data_dir)
+    pieces = cut_pieces(documents, path, end_id, limits)
     return assemble_sequences(place_pieces(pieces, limits, min_fill=min_fill), limits)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricecrate.llm.columns import array_sum, or_empty, unused_name
 from pricecrate.llm.fm_index import NO_SYMBOL, FMIndex
 from pricecrate.llm.shards import per_worker, with_shard_results
-from pricecrate.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, offsets_of
+from pricecrate.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, offsets_of, per_text, positions_in
 from pricecrate.session import staged
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start_byte: bigint, end_byte: bigint>>"
@@ -93,16 +93,6 @@ def _search(rows: DataFrame, text: str, items: list[tuple[str, str]], window: in
     return with_shard_results(rows, [text, "spans"], schema, lambda texts, spans: phrases().mark(texts, spans))
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions in some half-open ranges, after the number of the range that each belongs to."""
-    numbers = np.repeat(np.arange(len(starts)), ends - starts)
-    return numbers, np.arange(len(numbers)) + (starts - offsets_of(ends - starts)[:-1])[numbers]
-
-
-def _per_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(texts + 1)).astype(np.int32), values)
-
-
 class _Phrases:
     """The distinct windows of a block of items, and the items that hold each."""
 
@@ -147,15 +137,15 @@ class _Phrases:
 
         spelled = symbol_of[self._phrases]
         possible = np.flatnonzero(spelled.all(axis=1))
-        numbers, rows = _ranges(*index.search(spelled[possible]))
+        numbers, rows = positions_in(*index.search(spelled[possible]))
         return possible[numbers], index.locate(rows)
 
     def _items(self, owners: np.ndarray, phrases: np.ndarray, texts: int) -> pa.ListArray:
         """The items that hold the phrases found in each text."""
         owners, phrases = np.divmod(np.unique(owners << 32 | phrases), 2**32)
-        numbers, places = _ranges(self._holder_offsets[phrases], self._holder_offsets[phrases + 1])
+        numbers, places = positions_in(self._holder_offsets[phrases], self._holder_offsets[phrases + 1])
         owners, items = np.divmod(np.unique(owners[numbers] << 32 | self._holders[places]), 2**32)
-        return _per_text(self._item_ids.take(items), owners, texts)
+        return per_text(self._item_ids.take(items), owners, texts)
 
 
 def _spans(words: Words, is_hit: np.ndarray, text_starts: np.ndarray) -> pa.ListArray:
@@ -171,4 +161,4 @@ def _spans(words: Words, is_hit: np.ndarray, text_starts: np.ndarray) -> pa.List
         ],
         ["first_word", "n_words", "start_byte", "end_byte"],
     )
-    return _per_text(spans, owners, len(words.counts))
+    return per_text(spans, owners, len(words.counts))

@@ -12,11 +12,14 @@ from pricecrate.llm.decontamination import find_contamination
 from pricecrate.llm.licence_templates import BASE_PHRASES, TEMPLATES
 from pricecrate.llm.licences import scan_licences
 from pricecrate.llm.line_dedup import drop_repeated_lines
+from pricecrate.llm.manifest import Manifest
 from pricecrate.llm.near_duplicates import near_duplicate_groups
 from pricecrate.llm.packing import cut_pieces, place_pieces
+from pricecrate.llm.periodic_runs import find_runs
 from pricecrate.llm.quality import judge_quality
 from pricecrate.llm.shingles import Likeness
 from pricecrate.llm.token_counts import count_tokens, tokenizer_file
+from pricecrate.llm.top_k import build_index, quantised, search_index
 from pricecrate.llm.toxicity import score_toxicity, train_toxicity_model
 from pricecrate.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from pricecrate.operators.joins import broadcast_if_few, lookup
@@ -29,6 +32,8 @@ ID_BYTES = 4
 MIN_FILL = 0.95
 TOKEN_LIMIT = 2048
 TOXIC_FROM_SCORE = 0.3
+VECTOR_SCALE = 256
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -172,3 +177,40 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def neighbour_report(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each embedding whose id ``query_every`` divides, the ``k`` others with the highest inner product."""
+    embeddings, vector = read_corpus(spark, data_dir, "embeddings"), quantised("embedding", VECTOR_SCALE)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return search_index(staged(build_index(embeddings, vector)), queries, vector, k)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the words that stay."""
+    longest_first = F.transform("runs", lambda run: F.struct((-run.length).alias("order"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    kept_words = F.trim(F.regexp_replace(or_empty("collapsed"), r"\s{2,}|[\t-\r]", " "))
+    found = find_runs(documents).withColumn("longest", F.array_min(longest_first).run)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.call_function("div", 1000 * F.col("longest.length"), F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_digests`` of all documents."""
+    return run_digests(read_corpus(spark, data_dir))
+
+
+def proof_digests(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check every row of a ``copy`` against the manifest of ``documents``, with a digest in place of its proof."""
+    checked = Manifest.build(documents, MANIFEST_COLUMNS).verify(copy)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    return checked.withColumn("proof", F.sha2(siblings, 256)).withColumnRenamed("proof", "proof_sha256")

@@ -30,6 +30,17 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:size]) > 0
 
 
+def positions_in(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions in some half-open ranges, after the number of the range that each belongs to."""
+    numbers = np.repeat(np.arange(len(starts)), ends - starts)
+    return numbers, np.arange(len(numbers)) + (starts - offsets_of(ends - starts)[:-1])[numbers]
+
+
+def per_text(values: pa.Array, owners: np.ndarray, texts: int) -> pa.ListArray:
+    """One list for each of ``texts``, from values that are sorted by their ``owners``."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(texts + 1)).astype(np.int32), values)
+
+
 def hashes_of(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each binary value, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))

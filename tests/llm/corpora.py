@@ -18,6 +18,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 SYLLABLES = "ka lo mi ren tus ve da shi por an el ique zu bre".split()
 
@@ -148,7 +149,23 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (5, 1, "assistant", prose("huge", 20_000)),
         *((6, 1000 * turn, ("user", "assistant")[turn % 2], prose(turn, 60)) for turn in range(-20, 60)),
     ]
+    random = Random(7)
+    vectors = [
+        (0, [0.5, -0.25, 0.001]),
+        (50, None),
+        (100, [0.1, None, 0.3]),
+        (150, [float("nan"), 0, 0]),
+        (-50, [-0.001, -0.0, 0]),
+        (200, []),
+        (250, [3000.5, 0.1, -7, 1, 1]),
+        (300, [0, 0, 0]),
+        (1, [float("inf"), 1, 1]),
+        (2, [1, float("-inf")]),
+        *((number, [0.5, -0.25, 0.001]) for number in range(3, 12)),
+        *((number, [random.uniform(-1, 1) for _ in range(3)]) for number in range(351, 460)),
+    ]
     return {
+        "embeddings": vectors,
         "documents": [(3 * number - 9, text, None, "made-up", 0) for number, text in enumerate(texts)],
         "pages": list(enumerate(urls)),
         "benchmark": [(2, item), (10, item), (3, "One, TWO"), (4, "again"), (5, None), (6, "?!"), (7, "absent words")],

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = timedelta(minutes=1)
@@ -41,6 +41,17 @@ def utc_month(time: Column) -> Column:
     return F.trunc(utc_day(time), "month")
 
 
+def moved(time: Column, span: timedelta) -> Column:
+    """The time exactly ``span`` later; a plain sum would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
+def time_bounds(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The earliest ``start`` and the latest ``end``, as constants that a scan can skip files by; null without rows."""
+    bounds = rows.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
+    return tuple(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
+
+
 def more_than(span: timedelta, start: Column, end: Column) -> Column:
     """True if ``end`` lies more than ``span`` after ``start``."""
     return F.unix_micros(end) - F.unix_micros(start) > micros(span)

@@ -71,8 +71,7 @@ class LiveMaster:
 
     def late_changes(self) -> DataFrame:
         """What the late captures have changed. It follows from the kept pages, however often they were merged."""
-        pages = self._table.facts.read()
-        on_time, searches = self._table.derive_around(pages.where("late"), pages.where(~F.col("late")))
+        on_time, searches = self._table.derive_around(self._table.facts.read().where("late"), counting=~F.col("late"))
         return master_changes(on_time, lookup(self.read(), searches, searches.columns, "left_semi"))
 
     def read(self) -> DataFrame:

@@ -1,35 +1,88 @@
 """Keep a stored result up to date while its input arrives in batches, in any order."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.operators.joins import lookup
 from pricecrate.sources.table import Table
 
 BUCKETS = 32
+# Recent batches are compacted when a table has this many, so that a stream doesn't have to open ever more files.
+MAX_BATCHES = 100
+
+
+class Surroundings(NamedTuple):
+    """Some ``scopes``, all their logged ``facts``, and a condition that their first column is ``in_range``."""
+
+    scopes: DataFrame
+    facts: DataFrame
+    in_range: Column
+
+
+class FactLog:
+    """A growing table of narrow facts, from which those of a few scopes can be read back cheaply.
+
+    Args:
+        scope: Columns of the facts that make up a scope. The first must not be null.
+        bucket_by: The scope columns whose hash partitions the log, by default the first. A batch reads
+            back only its own buckets, and in them only its range of the first scope column.
+        buckets: The number of those partitions. It can't be changed once the log exists.
+        by_leading: Whether the first scope column, such as a month, has so few values that it partitions the log too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        scope: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        buckets: int = BUCKETS,
+        by_leading: bool = False,
+        max_batches: int = MAX_BATCHES,
+    ):
+        # With the number in its name, the log refuses facts that were bucketed differently.
+        self._bucket = f"bucket_of_{buckets}"
+        self._bucket_value = F.pmod(F.xxhash64(*(bucket_by or scope[:1])), F.lit(buckets))
+        self._partitions = [scope[0], self._bucket] if by_leading else [self._bucket]
+        self._scope = list(scope)
+        self._max_batches = max_batches
+        self.table = Table(spark, path, partition_by=self._partitions)
+
+    def append(self, facts: DataFrame) -> DataFrame:
+        """Log a batch of facts, and give them back as they are stored."""
+        if self.table.batch_count() >= self._max_batches:
+            self.table.compact_recent()
+        bucketed = facts.withColumn(self._bucket, self._bucket_value).hint("rebalance", *self._partitions)
+        return self.table.append(bucketed.sortWithinPartitions(*self._partitions, self._scope[0])).last_batch()
+
+    def around(self, touching: DataFrame) -> Surroundings:
+        """The scopes of some logged facts, with all facts that they have."""
+        leading, partitions = F.col(self._scope[0]), [F.col(name) for name in self._partitions]
+        lowest, highest, *used = touching.agg(F.min(leading), F.max(leading), *map(F.collect_set, partitions)).first()
+        in_range = leading.between(F.lit(lowest), F.lit(highest))
+
+        scopes, nearby = touching.select(*self._scope).distinct(), self.table.read().where(in_range)
+        for partition, values in zip(partitions, used, strict=True):
+            nearby = nearby.where(partition.isin(values))
+        return Surroundings(scopes, lookup(nearby.drop(self._bucket), scopes, self._scope, "left_semi"), in_range)
 
 
 class DerivedTable:
-    """A result that is derived scope by scope from a growing log of narrow facts.
+    """A result that is derived scope by scope from a ``FactLog``.
 
     A batch adds its facts to the log. The scopes that it touches are then derived again from all
     their facts, and replace their stored rows; the others aren't written. Late facts can thus add,
     change or withdraw rows, and nothing is held in executor memory between batches.
 
     Args:
-        scope: Columns of the facts that make up a scope. The first must not be null.
         derive: From the facts of some scopes to their rows. It must not mind repeated facts, which
             is what makes it harmless to merge a batch again.
         context: Reads further tables that ``derive`` takes after the facts. They have the first scope
             column too, and are cut to the batch's range of it.
         result_key: From scopes to the columns that name them in the result, if these differ.
-        bucket_by: The scope columns whose hash partitions the log, by default the first. A batch reads
-            back only its own buckets, and in them only its range of the first scope column.
-        buckets: The number of those partitions. It can't be changed once the log exists.
-        max_batches: The recent batches of log and result are compacted when there are this many, so that
-            a stream that runs for months doesn't have to open ever more files.
     """
 
     def __init__(
@@ -40,17 +93,13 @@ class DerivedTable:
         derive: Callable[..., DataFrame],
         context: Callable[[], Sequence[DataFrame]] = tuple,
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
-        bucket_by: Sequence[str] = (),
         buckets: int = BUCKETS,
-        max_batches: int = 100,
+        max_batches: int = MAX_BATCHES,
     ):
-        # With the number in its name, the log refuses facts that were bucketed differently.
-        self._bucket = f"bucket_of_{buckets}"
-        self._bucket_value = F.pmod(F.xxhash64(*(bucket_by or scope[:1])), F.lit(buckets))
+        self._log = FactLog(spark, f"{path}_facts", scope, buckets=buckets, max_batches=max_batches)
         self.path = path
         self.result = Table(spark, path)
-        self.facts = Table(spark, f"{path}_facts", partition_by=[self._bucket])
-        self._scope = list(scope)
+        self.facts = self._log.table
         self._derive = derive
         self._context = context
         self._result_key = result_key
@@ -58,24 +107,15 @@ class DerivedTable:
 
     def merge(self, facts: DataFrame) -> None:
         """Merge one batch of facts."""
-        for table in (self.facts, self.result):
-            if table.batch_count() >= self._max_batches:
-                table.compact_recent()
-
-        bucketed = facts.withColumn(self._bucket, self._bucket_value).hint("rebalance", self._bucket)
-        batch = self.facts.append(bucketed.sortWithinPartitions(self._bucket, self._scope[0])).last_batch()
-        self.result.replace(*self.derive_around(batch, self.facts.read()))
-
-    def derive_around(self, touching: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Derive the scopes of some logged facts from ``facts`` of the log: their rows, and their keys."""
-        leading, bucket = F.col(self._scope[0]), F.col(self._bucket)
-        lowest, highest, buckets = touching.agg(F.min(leading), F.max(leading), F.collect_set(bucket)).first()
-        in_range = leading.between(F.lit(lowest), F.lit(highest))
+        if self.result.batch_count() >= self._max_batches:
+            self.result.compact_recent()
+        self.result.replace(*self.derive_around(self._log.append(facts)))
 
-        touched = touching.select(*self._scope).distinct()
-        nearby = facts.where(bucket.isin(buckets) & in_range).drop(self._bucket)
+    def derive_around(self, touching: DataFrame, counting: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+        """Derive the scopes of some logged facts from those of their facts that are ``counting``: rows and keys."""
+        scopes, facts, in_range = self._log.around(touching)
         context = (table.where(in_range) for table in self._context())
-        return self._derive(lookup(nearby, touched, self._scope, "left_semi"), *context), self._result_key(touched)
+        return self._derive(facts.where(F.lit(counting)), *context), self._result_key(scopes)
 
     def read(self) -> DataFrame:
         """The result as of now."""

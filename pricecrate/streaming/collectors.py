@@ -1,12 +1,12 @@
-"""Watch the collectors at work: failing sites, stalls, and menus without a page."""
+"""Watch the collectors at work: failing sites, and menus without a page."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.functions.times import HOUR, MINUTE, micros, more_than, time_slot
+from pricecrate.functions.times import HOUR, MINUTE, micros, time_slot
 from pricecrate.operators.incremental import DerivedTable
 from pricecrate.operators.joins import as_of
 from pricecrate.operators.ordered import first_per_key
@@ -66,51 +66,6 @@ def stream_site_failures(
     return hours.read()
 
 
-def sessions(captures: DataFrame, gap: timedelta) -> DataFrame:
-    """Split each run's captures wherever more than ``gap`` lies between two of them.
-
-    Captures in one time slot as long as ``gap`` always belong together, so slots are summed up first.
-    The window then sees one row per slot, however many captures a run has.
-    """
-    slots = (
-        captures.distinct()
-        .groupBy("run_id", time_slot(F.col("captured_at"), gap).alias("slot"))
-        .agg(
-            F.min("captured_at").alias("first_at"),
-            F.max("captured_at").alias("last_at"),
-            F.count("*").alias("capture_count"),
-            F.count_if(~F.col("fetched")).alias("failed"),
-        )
-    )
-    run = Window.partitionBy("run_id").orderBy("slot")
-    return (
-        slots.withColumn("stalled", more_than(gap, F.lag("last_at").over(run), F.col("first_at")))
-        .withColumn("session", F.count_if("stalled").over(run))
-        .groupBy("run_id", "session")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            F.sum("capture_count").alias("capture_count"),
-            F.sum("failed").alias("failed"),
-        )
-        .drop("session")
-    )
-
-
-def stream_collector_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed(), gap: timedelta = MINUTE
-) -> DataFrame:
-    """Keep each run's stretches of steady capturing in ``collector_sessions``. A late capture may join two."""
-    path = f"{output_folder(spark, out_dir)}/collector_sessions"
-    table = DerivedTable(spark, path, ["run_id"], partial(sessions, gap=gap), buckets=feed.buckets)
-
-    def merge(captures: DataFrame) -> None:
-        table.merge(captures.select("run_id", "capture_id", "captured_at", is_fetched().alias("fetched")))
-
-    consume(spark, data_dir, "captures", feed, table.path, merge)
-    return table.read()
-
-
 def menu_pairs(captures: DataFrame, within: timedelta) -> DataFrame:
     """Give each menu the latest results page of its search and attempt from ``within`` before it."""
     moment = [*_TRY, "captured_at"]

@@ -1,19 +1,21 @@
 """Where the batches of a streaming job come from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from pricecrate.functions.times import HOUR, time_slot
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.incremental import BUCKETS
 from pricecrate.sources.files import scan_files
+from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import stream_table, table_path
 from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table
+from pricecrate.streaming.batch_log import BatchLog, counted
 
 type Merge = Callable[[DataFrame], object]
 
@@ -42,34 +44,58 @@ class Feed:
     buckets: int = BUCKETS
 
 
+def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader to which no file is too old: by default Spark skips one that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def follow(spark: SparkSession, table: str, feed: Feed, progress: str, merge: Merge) -> StreamingQuery:
     """Start to ``merge`` each batch of landed files, continuing from the checkpoint in ``progress``."""
-    reader = _reader(spark, feed).schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return _start(reader.parquet(feed.landing), feed.every, progress, merge)
+    return _writer(_landed(spark, table, feed), feed.every, progress, merge).start()
 
 
 def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str, merge: Merge) -> None:
-    """Run a streaming job whose result lies at ``path`` until its ``feed`` of ``table`` ends."""
+    """Run a streaming job whose result lies at ``path`` until its ``feed`` of ``table`` ends, with a ``BatchLog``."""
     if feed.landing:
-        follow(spark, table, feed, f"{path}_progress", merge).awaitTermination()
+        starts = [(_landed(spark, table, feed), feed.every, f"{path}_progress")]
     else:
-        _consume_table(spark, data_dir, table, feed, path, merge)
+        starts = _deliveries(spark, data_dir, table, feed, path)
+    with BatchLog(spark, path) as log:
+        for rows, every, progress in starts:
+            log.await_end(_writer(counted(rows, _ARRIVAL[table]), every, progress, merge).queryName(log.name).start())
     if not Table(spark, path).exists():
         merge(spark.createDataFrame([], SCHEMAS[table]))
 
 
-def _consume_table(spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str, merge: Merge) -> None:
-    """Each part is one source of the stream, so the checkpoint knows which parts of which files are done."""
-    progress = f"{path}_table_progress/{feed.deliveries}-{_rewritten_files(spark, data_dir, table, path)}"
+def _landed(spark: SparkSession, table: str, feed: Feed) -> DataFrame:
+    reader = file_reader(spark, feed.max_files).schema(SCHEMAS[table])
+    return reader.option("recursiveFileLookup", True).parquet(feed.landing)
+
+
+def _deliveries(
+    spark: SparkSession, data_dir: str, table: str, feed: Feed, path: str
+) -> Iterator[tuple[DataFrame, str | None, str]]:
+    """The stream, its interval and its checkpoint for each start that is still due.
+
+    Each part is one source, so the checkpoint knows which parts of which files are done. Spark replays an unfinished
+    batch through the sources that it is started with, and a source that isn't open would give it no rows. So a part
+    is recorded as open before it is first read, and a restart begins with exactly the sources of the last start.
+    """
+    rewrites = _rewritten_files(spark, data_dir, table, path)
+    progress = Folder(spark, f"{path}_table_progress/{feed.deliveries}-{rewrites}")
     part_of_row = F.pmod(time_slot(F.col(_ARRIVAL[table]), HOUR), F.lit(feed.deliveries))
 
-    def source(part: int, is_due: bool) -> DataFrame:
-        reader = _reader(spark, feed).option("pathGlobFilter", "*" if is_due else "no-file-yet")
+    def source(part: int, is_open: bool) -> DataFrame:
+        reader = file_reader(spark, feed.max_files).option("pathGlobFilter", "*" if is_open else "no-file-yet")
         return stream_table(spark, data_dir, table, reader).where(part_of_row == part)
 
-    for due in range(1, feed.deliveries + 1):
-        rows = union_all(source(part, part < due) for part in range(feed.deliveries))
-        _start(rows, feed.every if due == feed.deliveries else None, progress, merge).awaitTermination()
+    opened = progress.numbers("opened", r"(\d+)")
+    for newest in range(max(opened, default=0), feed.deliveries):
+        if newest not in opened:
+            progress.write_text(f"opened/{newest}", "")
+        rows = union_all(source(part, part <= newest) for part in range(feed.deliveries))
+        yield rows, feed.every if newest == feed.deliveries - 1 else None, f"{progress.path}/checkpoint"
 
 
 def _rewritten_files(spark: SparkSession, data_dir: str, table: str, path: str) -> int:
@@ -85,13 +111,7 @@ def _rewritten_files(spark: SparkSession, data_dir: str, table: str, path: str)
     return known.agg(F.count("*") - F.count_distinct("path")).first()[0]
 
 
-def _reader(spark: SparkSession, feed: Feed) -> DataStreamReader:
-    """No file is too old: by default Spark would skip one that is a week older than the newest it has seen."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", feed.max_files) if feed.max_files else reader
-
-
-def _start(rows: DataFrame, every: str | None, progress: str, merge: Merge) -> StreamingQuery:
+def _writer(rows: DataFrame, every: str | None, progress: str, merge: Merge) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: merge(batch)).start()
+    return writer.foreachBatch(lambda batch, _: merge(batch))

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import PRODUCT, priced_listings, read_archive
+from pricecrate.analytics.periods import PriceHistory
 from pricecrate.functions.times import DAY, time_slot
-from pricecrate.operators.incremental import BUCKETS, DerivedTable
+from pricecrate.operators.incremental import BUCKETS
 from pricecrate.operators.ordered import with_previous
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
@@ -80,43 +81,6 @@ def upsert_current_prices(
     return table.read()
 
 
-def _join_stretches(stretches: DataFrame, part: Column) -> DataFrame:
-    """Within each product and ``part``, merge a stretch that has no end yet with the next one of its price.
-
-    Each merged stretch but the last then ends where the following one starts.
-    """
-    in_order = Window.partitionBy(*PRODUCT, "part").orderBy("valid_from")
-    continues = (F.col("price") == F.lag("price").over(in_order)) & F.lag("valid_to").over(in_order).isNull()
-    ends_at = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
-    return (
-        stretches.withColumn("part", part)
-        .withColumns({"starts": ~continues.eqNullSafe(True), "valid_to": ends_at})
-        .withColumn("stretch", F.count_if("starts").over(in_order))
-        .groupBy(*PRODUCT, "part", "stretch", "price")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("observations").alias("observations"),
-        )
-    )
-
-
-def periods(priced: DataFrame) -> DataFrame:
-    """The stretches of observations in which a product's price stayed the same; the last is open.
-
-    They are found day by day. Only a day's first and last stretch can reach beyond it, so only those
-    of a product then meet in one task.
-    """
-    seen = F.col("scraped_at")
-    singles = observations(priced).withColumns(
-        {"valid_from": seen, "valid_to": F.lit(None).cast("timestamp"), "observations": F.lit(1)}
-    )
-    daily = _join_stretches(singles, part=time_slot(seen, DAY))
-    is_inner = (F.col("stretch") > 1) & F.col("valid_to").isNotNull()
-    whole = _join_stretches(daily, part=F.when(is_inner, F.col("part")))
-    return whole.select(*PRODUCT, "valid_from", "valid_to", "price", "observations")
-
-
 def price_periods(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, buckets: int = BUCKETS
 ) -> DataFrame:
@@ -124,8 +88,7 @@ def price_periods(
 
     A run that is filed late may split a stored period, so the observations are kept beside the table.
     """
-    path = f"{output_folder(spark, out_dir)}/price_periods"
-    history = DerivedTable(spark, path, PRODUCT, periods, bucket_by=PRODUCT, buckets=buckets)
+    history = PriceHistory(spark, f"{output_folder(spark, out_dir)}/price_periods", buckets)
     for batch in _batches_of_runs(read_archive(spark, data_dir), batches):
         history.merge(observations(priced_listings(batch)))
     return history.read()

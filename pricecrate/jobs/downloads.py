@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.jobs.outputs import site_progress, until_stop
 from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS, master_headers, site_headers
+from pricecrate.operators.ordered import position_block
 from pricecrate.plans.master import finished, master_columns, price_rows, sheet_source, sheet_term, stopped
 from pricecrate.plans.pages import price_pages
 from pricecrate.plans.requests import plan_requests, selected
@@ -49,7 +50,8 @@ def write_price_sheets(
         *expected.columns, per_site(sites, lambda site: site.rank).alias("rank"), *POSITIONS, cells.alias("cells")
     )
     headers = {site.name: site_headers(site) for site in sites} | {MASTER: master_headers(sites)}
-    return write_workbooks(sheet_rows, expected, ["rank", *POSITIONS], headers, name, rows_per_workbook, folder)
+    block, order = F.struct("rank", position_block("term_pos")), ["rank", *POSITIONS]
+    return write_workbooks(sheet_rows, expected, block, order, headers, name, rows_per_workbook, folder)
 
 
 def deliver_runs(

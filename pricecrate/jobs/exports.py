@@ -15,6 +15,7 @@ from pricecrate.layout import (
     site_headers,
 )
 from pricecrate.operators.columns import union_all
+from pricecrate.operators.ordered import position_block
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, of_sites, per_site
 from pricecrate.sources.files import Delivery
@@ -61,7 +62,8 @@ def export_archive(archive: DataFrame, path: str, rows_per_workbook: int = ROWS_
 
     expected = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(SHEET_HEADERS))).alias("output"))
     name = F.format_string("%s_data_%05d.xlsx", "output", "file_no")
-    write = partial(write_workbooks, rows, expected, ["run_id", "row_pos"], SHEET_HEADERS, name, rows_per_workbook)
+    block, order = F.struct("run_id", position_block("row_pos")), ["run_id", "row_pos"]
+    write = partial(write_workbooks, rows, expected, block, order, SHEET_HEADERS, name, rows_per_workbook)
     return Delivery(spark, path).publish(write)
 
 

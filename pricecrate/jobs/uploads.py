@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.jobs.downloads import JOBS_PER_FOLDER_BITS, all_outputs, download_name, write_price_sheets
 from pricecrate.layout import MASTER, MASTER_COLUMNS
-from pricecrate.operators.joins import skip_other_runs
+from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import price_rows
 from pricecrate.plans.pages import price_pages
 from pricecrate.plans.requests import plan_requests
@@ -21,6 +21,7 @@ from pricecrate.sources.workbooks import (
     FIRST_DATA_ROW,
     HEADER_ROW,
     MAX_DATA_ROWS,
+    MAX_WORKBOOK_BYTES,
     OK,
     data_row_position,
     read_sheets,
@@ -94,15 +95,16 @@ def deliver_prices(
     """Price each upload's terms from its run's pages, write its workbooks, and list them.
 
     An upload gets one workbook per selected site and a master workbook, in ``downloads``. Rows that
-    don't fit one sheet continue in further parts. Unusable uploads go to ``rejected_uploads``. What an
-    upload had before is replaced; the outputs of other uploads stay.
+    don't fit one sheet continue in further parts. Unusable uploads go to ``rejected_uploads``, as do those
+    that come with a ``refusal``. What an upload had before is replaced; the outputs of other uploads stay.
     """
     spark, replaced = uploads.sparkSession, uploads.select("workbook_id")
-    status = F.when(F.col("run_id").isNull(), NO_RUN).otherwise(F.col("status"))
+    refusal = F.col("refusal") if "refusal" in uploads.columns else F.lit(None)
+    status = F.coalesce(refusal, F.when(F.col("run_id").isNull(), NO_RUN), "status")
     sheets, pages = in_parallel(
         spark,
-        lambda: staged(decode_uploads(uploads, column).withColumn("status", status)),
-        lambda: staged(price_pages(skip_other_runs(captures, uploads))),
+        lambda: staged(decode_uploads(uploads, column).withColumn("status", status).drop("refusal")),
+        lambda: staged(price_pages(likely_of_runs(captures, uploads))),
     )
     jobs = accepted_uploads(sheets).select("workbook_id", "run_id", "selected_sites")
     requests = plan_requests(jobs, listed_terms(sheets), key="workbook_id")
@@ -144,20 +146,23 @@ def price_workbook_files(
     run_id: int | None = None,
     selected_sites: Sequence[str] = tuple(site.name for site in SITES),
     column: str = TERM_COLUMN,
+    max_bytes: int = MAX_WORKBOOK_BYTES,
 ) -> DataFrame:
     """Price a term workbook on disk, or all below a folder, and list the downloads.
 
     A file is priced from the pages of ``run_id``, or else of the run whose id is the name of the file's folder;
-    without either it is rejected. A file is known by its path: pricing it again replaces its outputs.
+    without either it is rejected. A file is known by its path: pricing it again replaces its outputs. Every file
+    that isn't priced, whatever its name or size, stands in ``rejected_uploads`` with its path and the reason.
     """
     of_folder = F.regexp_extract("file_name", _RUN_FOLDER, 1).try_cast("bigint")
     uploads = staged(
-        scan_workbooks(spark, workbooks).select(
+        scan_workbooks(spark, workbooks, max_bytes).select(
             F.xxhash64("file_name").alias("workbook_id"),
             F.coalesce(F.lit(run_id), of_folder).alias("run_id"),
             "file_name",
             F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
             "xlsx",
+            "refusal",
         )
     )
     captures = read_table(spark, data_dir, "captures")

@@ -1,10 +1,7 @@
 """Work that depends on the order of a key's rows, without bringing a whole key into one task."""
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +10,6 @@ from pricecrate.session import staged
 Order = Sequence[Column | str]
 
 _POSITIONS_PER_BLOCK_BITS = 12
-# The first rows of this many parts make a broadcast of a few megabytes.
-MAX_BROADCAST_CUTS = 500_000
 
 
 def position_block(position: str) -> Column:
@@ -97,42 +92,29 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def number_parts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    size: int,
-    name: str,
-    max_broadcast: int = MAX_BROADCAST_CUTS,
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], size: int, name: str
 ) -> DataFrame:
     """Cut each key's rows into parts of ``size`` and add the number of the part, from 0.
 
-    ``order`` consists of whole numbers and is unique within a key. Only these columns are sorted, and only for
-    keys with several parts. The rows then find their part among the broadcast cuts, without being shuffled.
-    Beyond ``max_broadcast`` cuts they are joined to their positions instead, with the same result.
+    ``order`` is unique within a key, and ``block`` is as in ``running``. One count per block tells the part of most
+    rows; only the blocks that a cut runs through are sorted, by their ``order`` columns alone. That gives a small
+    table of ranges for all that lies beyond a first part, in which the rows then look themselves up.
     """
-    key, place = F.struct(*keys).alias("_key"), F.struct(*order).alias("_place")
-    long_keys = rows.groupBy(key).count().where(F.col("count") > size)
-    cut_count = long_keys.agg(F.sum(F.ceil(F.col("count") / size) - 1)).first()[0]
-    if not cut_count:
-        return rows.withColumn(name, F.lit(0))
-
-    narrow = rows.select(key, *keys, *order).join(staged(long_keys), "_key", "left_semi").drop("_key")
-    positions, position = number_by_range(narrow, keys, order, "_position"), F.col("_position")
-    if cut_count > max_broadcast:
-        parts = positions.select(key, place, F.call_function("div", position, F.lit(size)).cast("int").alias(name))
-        return rows.select("*", key, place).join(parts, ["_key", "_place"]).drop("_key", "_place")
-
-    cuts = defaultdict(list)
-    for its_key, first in positions.where((position > 0) & (position % size == 0)).select(key, place).collect():
-        cuts[tuple(its_key)].append(tuple(first))
-    shared = rows.sparkSession.sparkContext.broadcast({its_key: sorted(own) for its_key, own in cuts.items()})
-
-    def tuples(structs: pa.Array) -> Iterator[tuple]:
-        return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in structs.flatten()), strict=True)
-
-    @F.arrow_udf("int")
-    def part_numbers(row_keys: pa.Array, places: pa.Array) -> pa.Array:
-        their_cuts = (shared.value.get(each, ()) for each in tuples(row_keys))
-        return pa.array(map(bisect_right, their_cuts, tuples(places)), pa.int32())
-
-    return rows.withColumn(name, part_numbers(key, place))
+    marked = rows.withColumns({"_block": F.struct(*keys, block.alias("_within")), "_place": F.struct(*order)})
+    start, end, place = F.col("_end") - F.col("count"), F.col("_end"), F.col("_place")
+    up_to_block = Window.partitionBy(*(F.col("_block")[key] for key in keys)).orderBy("_block")
+    counts = marked.groupBy("_block").count().withColumn("_end", F.sum("count").over(up_to_block))
+    blocks = staged(counts.where(end > size))
+
+    def part_at(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(size)).cast("int").alias(name)
+
+    is_cut = part_at(start) != part_at(end - 1)
+    position = start + F.row_number().over(Window.partitionBy("_block").orderBy(place)) - 1
+    pieces = marked.join(blocks.where(is_cut), "_block").select("_block", place, part_at(position))
+    bounded = pieces.groupBy("_block", name).agg(F.min(place).alias("_from"), F.max(place).alias("_to"))
+    whole = blocks.where(~is_cut).select("_block", part_at(start))
+    ranges = staged(bounded.unionByName(whole, allowMissingColumns=True).withColumnRenamed("_block", "_of"))
+
+    holds = (F.col("_block") == F.col("_of")) & (F.col("_from").isNull() | place.between(F.col("_from"), F.col("_to")))
+    return marked.join(ranges, holds, "left").select(*rows.columns, F.zeroifnull(name).alias(name))

@@ -5,10 +5,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,8 @@ from pricecrate.sources.table import Table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_BATCH = 4 * 2**20
+_ENTRIES_PER_BATCH = 10_000
+_DEALT_LEVELS = 3
 
 
 def open_location(path: str) -> tuple[FileSystem, str]:
@@ -26,10 +30,27 @@ def open_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
-def scan_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row per file below ``path``: its ``path``, ``modificationTime``, ``length`` and ``content``."""
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(path))
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark's readers see below ``path``: ``path``, ``modificationTime``, ``length``, ``content``."""
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(str(path))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``location``, ``byte_count`` and ``modified_at`` of the file at ``path``, or of every file below it.
+
+    Unlike Spark's readers, this skips neither empty files nor any names, and the driver lists nothing: the folders
+    of the upper levels are dealt out among the executors, level by level. A folder that can't be listed, or
+    anything else that is no plain file, has a row without a ``byte_count``.
+    """
+    folder = Folder(spark, path)
+    if not folder.has(""):
+        raise FileNotFoundError(f"there is no file or folder {folder.path}")
+    top = F.lit(folder.path), F.lit(None).cast("bigint"), F.lit(None).cast("timestamp"), F.lit(True)
+    entries = spark.range(1, numPartitions=1).select(*top).toDF("location", "byte_count", "modified_at", "closed")
+    for level in range(_DEALT_LEVELS + 1):
+        dealt = _dealt_out(entries) if level else entries
+        entries = dealt.mapInArrow(partial(_open_folders, recursive=level == _DEALT_LEVELS), entries.schema)
+    return entries.drop("closed")
 
 
 class Delivery:
@@ -72,12 +93,10 @@ class Delivery:
         return f"{self._folder.path}/files/{editions[-1]}"
 
     def read_latest(self) -> DataFrame:
-        """The ``name`` and ``content`` of the files in that folder, which the executors list level by level."""
+        """The ``name`` and ``content`` of the files in that folder, without the drafts that lost tasks left."""
         folder = self.latest_folder()
-        entries = self._spark.range(1, numPartitions=1).select(F.lit(folder).alias("location"))
-        for is_last in (False, False, True):
-            entries = _dealt_out(entries.mapInArrow(partial(_list_folders, recursive=is_last), "location string"))
-        return with_contents(entries).select(F.substr("location", F.lit(len(folder) + 2)).alias("name"), "content")
+        files = list_files(self._spark, folder).where(~F.substring_index("location", "/", -1).startswith("."))
+        return with_contents(files).select(F.substr("location", F.lit(len(folder) + 2)).alias("name"), "content")
 
     def _superseded(self) -> DataFrame:
         ever = self.listing.history().select("location")
@@ -116,18 +135,30 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, StructType(list(files.drop("content").schema)).add("byte_count", "long"))
 
 
-def with_contents(listed: DataFrame, column: str = "content") -> DataFrame:
-    """Add the bytes of the file at each row's ``location``. The executors open the files; nothing is listed."""
+def with_contents(listed: DataFrame, column: str = "content", may_fail: bool = False) -> DataFrame:
+    """Add the bytes of the file at each row's ``location``. The executors open the files; nothing is listed.
+
+    They are null for a null location and, if reading ``may_fail``, for a file that can't be opened.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_folder = lru_cache(open_location)
+
+        def content_at(location: str) -> bytes | None:
+            filesystem, folder = open_folder(posixpath.dirname(location))
+            try:
+                with filesystem.open_input_file(f"{folder}/{posixpath.basename(location)}") as file:
+                    return file.read()
+            except OSError:
+                if may_fail:
+                    return None
+                raise
+
         for batch in batches:
             contents, size = [], 0
             for end, location in enumerate(batch["location"].to_pylist(), 1):
-                filesystem, folder = open_folder(posixpath.dirname(location))
-                with filesystem.open_input_file(f"{folder}/{posixpath.basename(location)}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
+                contents.append(location and content_at(location))
+                size += len(contents[-1] or b"")
                 if size >= _BYTES_PER_BATCH or end == len(batch):
                     yield batch[end - len(contents) : end].append_column(column, pa.array(contents, pa.binary()))
                     contents, size = [], 0
@@ -140,11 +171,29 @@ def _dealt_out(locations: DataFrame) -> DataFrame:
     return locations.repartition(shuffle_tasks(locations.sparkSession))
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries, or by all files below it. Unfinished files are left out."""
-    for location in (each for batch in batches for each in batch["location"].to_pylist()):
-        filesystem, path = open_location(location)
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that is still closed by what it holds, or by all files below it."""
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["closed"]))
+        closed = batch["location"].filter(batch["closed"]).to_pylist()
+        found = (entry for location in closed for entry in _entries(location, recursive))
+        for entries in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
+
+
+def _entries(location: str, recursive: bool) -> Iterator[dict]:
+    filesystem, path = open_location(location)
+    try:
         own = filesystem.get_file_info(path)
-        entries = [own] if own.is_file else filesystem.get_file_info(FileSelector(path, recursive=recursive))
-        wanted = (each for each in entries if (each.is_file or not recursive) and not each.base_name.startswith("."))
-        yield pa.record_batch({"location": pa.array([location + each.path[len(path) :] for each in wanted], "string")})
+        found = [own] if own.is_file else filesystem.get_file_info(FileSelector(path))
+    except OSError:
+        found = []
+        yield {"location": location, "closed": False}
+    for entry in found:
+        below = location + entry.path[len(path) :]
+        if entry.type != FileType.Directory:
+            yield {"location": below, "byte_count": entry.size, "modified_at": entry.mtime, "closed": False}
+        elif recursive:
+            yield from _entries(below, recursive)
+        else:
+            yield {"location": below, "closed": True}

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from pricecrate.operators.ordered import number_parts
 from pricecrate.session import shuffle_tasks
 from pricecrate.sources import xlsx
-from pricecrate.sources.files import FileWriter, scan_files, with_contents
+from pricecrate.sources.files import FileWriter, list_files, with_contents
 
 OK, MISSING, UNREADABLE, NO_COLUMN = "ok", "missing", "unreadable", "no_column"
+NOT_XLSX, TOO_LARGE, INACCESSIBLE = "not_xlsx", "too_large", "inaccessible"
 HEADER_ROW, FIRST_DATA_ROW = 1, 2
 MAX_DATA_ROWS = xlsx.MAX_SHEET_ROWS - 1
+MAX_WORKBOOK_BYTES = 256 * 2**20
 
 _SHEET_COLUMNS = "status string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
@@ -27,10 +29,22 @@ _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 _CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
 
 
-def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The XLSX file at ``path``, or all below it: ``file_name``, ``modified_at`` and the bytes in ``xlsx``."""
-    files = scan_files(spark, path, "*.xlsx").select("path", "modificationTime", "content")
-    return files.toDF("file_name", "modified_at", "xlsx")
+def scan_workbooks(spark: SparkSession, path: str, max_bytes: int = MAX_WORKBOOK_BYTES) -> DataFrame:
+    """One row for the file at ``path``, or for every file below it: ``file_name``, ``modified_at`` and ``xlsx``.
+
+    A file that isn't read has a ``refusal`` instead of bytes: it is ``not_xlsx`` by its extension, in any case,
+    ``too_large`` for ``max_bytes``, or ``inaccessible``, which a folder can be as well.
+    """
+    size, refusal = F.col("byte_count"), F.col("refusal")
+    by_listing = (
+        F.when(size.isNull(), INACCESSIBLE)
+        .when(~F.lower("location").endswith(".xlsx"), NOT_XLSX)
+        .when(size > max_bytes, TOO_LARGE)
+    )
+    files = list_files(spark, path).withColumns({"file_name": F.col("location"), "refusal": by_listing})
+    wanted = files.withColumn("location", F.when(refusal.isNull(), F.col("location")))
+    by_reading = F.coalesce(refusal, F.when(F.col("xlsx").isNull(), INACCESSIBLE)).alias("refusal")
+    return with_contents(wanted, "xlsx", may_fail=True).select("file_name", "modified_at", "xlsx", by_reading)
 
 
 def read_sheets(workbooks: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
@@ -98,6 +112,7 @@ def spread_cells(names: Sequence[str]) -> list[Column]:
 def write_workbooks(
     rows: DataFrame,
     expected: DataFrame,
+    block: Column,
     order: Sequence[str],
     headers: Mapping[str, Sequence[str]],
     name: Column,
@@ -107,15 +122,16 @@ def write_workbooks(
     """Write sheets as workbooks in which every value is text, so none can act as a formula, and list the files.
 
     ``expected`` names the sheets, which exist even without rows; its column ``output`` picks the ``headers``.
-    ``rows`` has the same columns, the whole numbers ``order`` and the ``cells``. A long sheet continues in further
-    files, so ``name`` must depend on ``file_no``. The listing adds ``name``, ``row_count`` and ``byte_count``.
+    ``rows`` has the same columns, the ``cells``, and a ``block`` and ``order`` as ``number_parts`` takes them. A long
+    sheet continues in further files, so ``name`` must depend on ``file_no``. The listing adds ``name``,
+    ``row_count`` and ``byte_count``.
 
     The plain cells are shuffled once, by file. The task that gets a file builds its markup and writes it.
     """
     if not 1 <= rows_per_workbook <= MAX_DATA_ROWS:
         raise ValueError(f"a workbook holds 1 to {MAX_DATA_ROWS} data rows, not {rows_per_workbook}")
     key = [*expected.columns, "file_no"]
-    numbered = number_parts(rows, expected.columns, order, rows_per_workbook, "file_no")
+    numbered = number_parts(rows, expected.columns, block, order, rows_per_workbook, "file_no")
     sheets = numbered.unionByName(expected.withColumn("file_no", F.lit(0)), allowMissingColumns=True)
     in_order = sheets.repartition(shuffle_tasks(rows.sparkSession), *key).sortWithinPartitions(*key, *order)
 

@@ -1,5 +1,6 @@
 """XLSX files at the edges: every kind of cell, damaged files, and texts that must come back unchanged."""
 
+import os
 import re
 import zipfile
 from random import Random
@@ -12,7 +13,7 @@ from pricecrate.jobs.exports import export_workbooks
 from pricecrate.jobs.uploads import price_workbook_files, upload_to_master_workbook
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.table import Table
-from pricecrate.sources.workbooks import read_sheets
+from pricecrate.sources.workbooks import read_sheets, scan_workbooks
 from tests.support import pages
 from tests.support.compare import assert_rows, rows
 from tests.support.model import HEADERS, SITE_NAMES, grouped
@@ -168,3 +169,39 @@ def test_the_folder_of_a_workbook_names_its_run(spark, tmp_path):
     assert_rows(listed.where("output = 'Master'").select("run_id", "row_count"), [(3, 1), (4, 0)])
     rejected = Table(spark, tmp_path / "out" / "rejected_uploads").read()
     assert_rows(rejected.select(F.substring_index("file_name", "/", -2), "status"), [("drafts/list.xlsx", "no_run")])
+
+
+def test_every_file_is_priced_or_rejected_with_a_reason(spark, tmp_path):
+    sound, lists = workbook(["Vegetables"], ["Leek"]), tmp_path / "my [lists] 100%"
+    priced = ["B.XLSX", "_c.xlsx", ".d.xlsx", "_drafts/प्याज़ #1?.xlsx", "a/b/c/d/e/f=1/x: y.xlsx", "f.xlsx/in.xlsx"]
+    # Made-up faulty files.
+    rejected = {
+        "empty.xlsx": (b"", "unreadable"),
+        "~$open.xlsx": (b"lock", "unreadable"),
+        "a/fruit.xlsx": (workbook(["Fruit"]), "no_column"),
+        "a/list.csv": (b"Vegetables", "not_xlsx"),
+        "huge.xlsx": (sound * 100, "too_large"),
+    }
+    for name, (content, _) in (dict.fromkeys(priced, (sound, "ok")) | rejected).items():
+        (lists / name).parent.mkdir(parents=True, exist_ok=True)
+        (lists / name).write_bytes(content)
+    (lists / "nothing").mkdir()
+    os.mkfifo(lists / "pipe.xlsx")
+
+    data = write_data(tmp_path / "in")
+    listed = price_workbook_files(spark, data.folder, tmp_path, workbooks=lists, run_id=1, max_bytes=2 * len(sound))
+    name = F.substring_index("file_name", "100%/", -1)
+    assert_rows(listed.where("output = 'Master'").select(name), [(each,) for each in priced])
+    assert_rows(
+        Table(spark, tmp_path / "rejected_uploads").read().select(name, "status"),
+        [("pipe.xlsx", "inaccessible"), *((each, status) for each, (_, status) in rejected.items())],
+    )
+
+
+def test_workbooks_are_listed_by_the_tasks_not_beforehand(spark, tmp_path):
+    scanned = scan_workbooks(spark, tmp_path)
+    (tmp_path / "later.xlsx").write_bytes(b"late")
+    assert_rows(scanned.select("xlsx"), [(b"late",)])
+    assert_rows(scan_workbooks(spark, tmp_path / "later.xlsx").select("xlsx"), [(b"late",)])
+    with pytest.raises(FileNotFoundError):
+        scan_workbooks(spark, tmp_path / "absent")

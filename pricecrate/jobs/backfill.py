@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.times import utc_day
 from pricecrate.layout import POSITIONS
-from pricecrate.operators.joins import skip_other_runs
+from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import finished, finished_rows, master_columns
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.filesystem import Folder
@@ -78,7 +78,7 @@ class Backfill:
 
     def _rows_of(self, days: Sequence[date]) -> DataFrame:
         runs = self._runs_of(days)
-        rows = finished_rows(skip_other_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
+        rows = finished_rows(likely_of_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
         return staged(rows.select("run_id", *POSITIONS, *master_columns(), "run_date"), partition_by=["run_date"])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import seconds_between
-from pricecrate.operators.joins import lookup, skip_other_runs
+from pricecrate.operators.joins import likely_of_runs, lookup
 from pricecrate.plans.master import finished, price_rows, stopped
 from pricecrate.plans.pages import (
     LOCATION,
@@ -47,7 +47,7 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     """Queue the searches of stopped runs that have neither a ready page nor used up their attempts."""
     captures, terms, runs = read_collection(spark, data_dir)
     sites = read_sites(spark, data_dir)
-    judged = _judged_requests(skip_other_runs(captures, stopped(runs)), terms, stopped(runs), sites)
+    judged = _judged_requests(likely_of_runs(captures, stopped(runs)), terms, stopped(runs), sites)
     next_attempt = F.coalesce("last_attempt", F.lit(0)) + 1
     is_open = ~F.col("ready").eqNullSafe(True) & (next_attempt <= per_site(sites, lambda site: site.max_attempts))
     queue = staged(judged.where(is_open).select(*_REQUEST, next_attempt.alias("next_attempt")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pricecrate.operators.ordered import running
 
 # A million numbers make a broadcast table of about 20 MB.
 MAX_BROADCAST_VALUES = 1_000_000
+BLOOM_WORDS = 2**19
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,16 +32,28 @@ def broadcast_if_few(stored: DataFrame, max_values: int = MAX_BROADCAST_VALUES)
     return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_values else stored
 
 
-def skip_other_runs(captures: DataFrame, runs: DataFrame, max_broadcast: int = MAX_BROADCAST_VALUES) -> DataFrame:
-    """Keep the captures whose ``run_id`` occurs in ``runs``.
+def likely_of_runs(captures: DataFrame, runs: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Keep all captures whose ``run_id`` occurs in ``runs``, and hardly any others, without shuffling them.
 
-    The range of the ids goes to the scan. Up to ``max_broadcast`` ids are broadcast, so that no HTML is
-    shuffled; more take an ordinary join, with the same result.
+    Use it before parsing, and join the narrow results exactly. The range of the ids goes to the scan. The ids
+    themselves go into a Bloom filter, where each sets a few bits of one of at most ``words`` 64-bit words; so the
+    broadcast is bounded however many runs there are. By default one other run in thirty passes at four million runs.
     """
-    ids = runs.select("run_id").distinct()
-    count, lowest, highest = ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    draw = F.xxhash64(F.col("run_id").cast("bigint"))
+    places = (F.shiftright(draw, shift).bitwiseAND(63).cast("int") for shift in range(34, 64, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    word, mask = F.pmod(draw, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    bloom = runs.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+    lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
     in_range = captures.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(F.broadcast(ids) if count <= max_broadcast else ids, "run_id", "left_semi")
+    is_likely = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return in_range.join(F.broadcast(bloom), is_likely, "left_semi")
+
+
+def skip_other_runs(rows: DataFrame, runs: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Keep exactly the narrow rows whose ``run_id`` occurs in ``runs``. Only ``likely_of_runs`` reach the join."""
+    return lookup(likely_of_runs(rows, runs, words), runs.select("run_id").distinct(), ["run_id"], "left_semi")
 
 
 def as_of(

@@ -5,18 +5,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecrate.operators.joins import skip_other_runs
+from pricecrate.operators.joins import likely_of_runs, lookup, skip_other_runs
 from pricecrate.plans.master import master_table, price_rows
-from pricecrate.plans.pages import first_cards, menus, parse_pages
+from pricecrate.plans.pages import PRICE_PAGE_COLUMNS, first_cards, menus, parse_pages
 from pricecrate.plans.requests import plan_requests
-from pricecrate.session import output_folder, staged
+from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES
 from pricecrate.sources.inputs import read_collection
+from pricecrate.sources.ranges import RUNS_PER_RANGE, RunRangeStore
+from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table, save
 
 KEEP_FROM = datetime(2024, 12, 1, tzinfo=UTC)
 EXPIRED = "expired"
 
+_LISTED = ("delivered_at", "html_bytes")
+
 
 def run_statuses(captures: DataFrame, runs: DataFrame, keep_from: datetime) -> DataFrame:
     """The number of distinct captures of each run, and why its pages must stay, or else ``expired``."""
@@ -36,50 +40,59 @@ class CaptureStore:
     """Stored ``pages``, the ``archive`` of prices from expired runs, and the ``verdicts`` on those runs' captures.
 
     Prices are archived before the verdicts are recorded, and those before any page goes. Each step works out what
-    is left to do from the tables, so a pass can be repeated after a stop at any point. A run with verdicts is never
-    built again: its pages may be gone.
+    is left to do from narrow tables, so a pass can be repeated after a stop at any point, and opens only the
+    partitions of pages that it changes.
+
+    A verdict keeps the few texts that were parsed from its page. So a capture that arrives after its run has expired
+    still counts: once the run is old enough again, its prices are archived as if that capture had come in time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.pages = Table(spark, f"{folder}/retained_captures")
+    def __init__(self, spark: SparkSession, folder: str, runs_per_range: int = RUNS_PER_RANGE):
+        schema = f"{SCHEMAS['captures']}, html_bytes int"
+        self.pages = RunRangeStore(spark, f"{folder}/retained_captures", schema, "capture_id", _LISTED, runs_per_range)
         self.archive = Table(spark, f"{folder}/expired_master")
         self.verdicts = Table(spark, f"{folder}/expired_captures")
 
+    def known(self) -> DataFrame:
+        """The id, run and delivery time of every capture that is stored or has expired; some are listed twice."""
+        columns = ["capture_id", "run_id", "delivered_at"]
+        stored = self.pages.index.read().select(columns)
+        return stored.union(self.verdicts.read().select(columns)) if self.verdicts.exists() else stored
+
     def add(self, captures: DataFrame) -> None:
         """Store once each capture that is neither stored nor expired."""
-        if not self.pages.exists():
-            self.pages.append(captures.dropDuplicates(["capture_id"]))
-            return
-        new_ids = captures.select("capture_id")
-        for table in (self.pages, self.verdicts):
-            new_ids = new_ids.join(table.read(), "capture_id", "left_anti") if table.exists() else new_ids
-        if not (new_ids := staged(new_ids)).isEmpty():
-            self.pages.append(captures.join(new_ids, "capture_id", "left_semi").dropDuplicates(["capture_id"]))
+        if self.pages.index.exists():
+            new = staged(captures.select("capture_id", "run_id").join(self.known(), "capture_id", "left_anti"))
+            if new.isEmpty():
+                return
+            captures = likely_of_runs(captures, new).join(new, "capture_id", "left_semi")
+        self.pages.append(captures.withColumn("html_bytes", F.zeroifnull(F.octet_length("html"))))
 
     def archive_runs(self, runs: DataFrame, terms: DataFrame) -> None:
-        """Archive the master rows of those ``runs`` that have no verdicts yet, and mark all but their failed pages."""
-        if self.verdicts.exists():
-            runs = runs.join(self.verdicts.read().select("run_id").distinct(), "run_id", "left_anti")
-            if runs.isEmpty():
-                return
-        runs = staged(runs)
-        own = skip_other_runs(self.pages.read(), runs)
-        parsed = staged(parse_pages(own, first_cards(SITES) | menus(SITES)).drop("html", "url"))
-        self.archive.replace(master_table(price_rows(parsed, plan_requests(runs, terms))), runs.select("run_id"))
+        """Archive the master rows of those ``runs`` that have new pages, and mark all of these but the failed ones."""
+        pending = lookup(self.pages.index.read(), runs.select("run_id"), ["run_id"], "left_semi")
+        earlier = self.verdicts.read() if self.verdicts.exists() else None
+        pending = staged(pending.join(earlier, "capture_id", "left_anti") if earlier else pending)
+        if earlier and pending.isEmpty():
+            return
 
-        sizes = own.select("run_id", "capture_id", F.zeroifnull(F.octet_length("html")).alias("html_bytes"))
-        judged = sizes.join(parsed.select("capture_id", "reason").dropna(), "capture_id", "left")
-        self.verdicts.append(judged.withColumn("removed", F.col("reason").isNull()))
+        due = staged(runs.join(pending.select("run_id").distinct(), "run_id", "left_semi"))
+        parsed = parse_pages(likely_of_runs(self.pages.read(pending), due), first_cards(SITES) | menus(SITES))
+        read = pending.drop("part").join(parsed.select(*PRICE_PAGE_COLUMNS, "reason"), ["run_id", "capture_id"], "left")
+        judged = staged(read.withColumn("removed", F.col("reason").isNull()))
+        pages = staged(skip_other_runs(earlier, due)).unionByName(judged) if earlier else judged
+        self.archive.replace(master_table(price_rows(pages, plan_requests(due, terms))), due.select("run_id"))
+        self.verdicts.append(judged)
 
     def remove_marked(self) -> None:
-        """Rewrite the store without the marked pages, so that no file in use holds them any longer."""
-        marked, stored = self.verdicts.read().where("removed"), self.pages.read()
-        if not marked.join(stored, "capture_id", "left_semi").isEmpty():
-            self.pages.overwrite(stored.join(marked, "capture_id", "left_anti"))
+        """Write the partitions that hold marked pages anew, so that no file in use has them any longer."""
+        marked = staged(self.pages.index.read().join(self.verdicts.read().where("removed"), "capture_id", "left_semi"))
+        if not marked.isEmpty():
+            self.pages.remove(marked)
 
     def figures(self) -> DataFrame:
         """Per run: the stored captures, the bytes of HTML removed and the archived rows."""
-        stored = self.pages.read().groupBy("run_id").agg(F.count("*").alias("captures_after"))
+        stored = self.pages.index.read().groupBy("run_id").agg(F.count("*").alias("captures_after"))
         marked = self.verdicts.read().where("removed")
         removed = marked.groupBy("run_id").agg(F.sum("html_bytes").alias("removed_bytes"))
         archived = self.archive.read().groupBy("run_id").agg(F.count("*").alias("archived_rows"))
@@ -87,21 +100,29 @@ class CaptureStore:
 
 
 def expire_captures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_from: datetime = KEEP_FROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep_from: datetime = KEEP_FROM,
+    runs_per_range: int = RUNS_PER_RANGE,
 ) -> DataFrame:
     """Archive the prices of finished runs with no delivery since ``keep_from``, and remove their pages from the store.
 
-    The job keeps its own store, ``retained_captures``, and leaves the input as it is. Failed pages stay for
-    inspection, and stopped runs stay whole, as they may be resumed. Writes ``expiry_report``, and ``freed_folders``
-    with the store's folders that the storage's retention job can now clear.
+    The job keeps its own store, ``retained_captures``, and leaves the input as it is; that may hold all captures or
+    only new ones. Failed pages stay for inspection, and stopped runs stay whole, as they may be resumed. Writes
+    ``expiry_report``, and ``freed_folders`` with the store's folders that the storage's retention job can now clear.
     """
     captures, terms, runs = read_collection(spark, data_dir)
-    out_dir, statuses = output_folder(spark, out_dir), staged(run_statuses(captures, runs, keep_from))
-    store = CaptureStore(spark, out_dir)
+    out_dir = output_folder(spark, out_dir)
+    store = CaptureStore(spark, out_dir, runs_per_range)
     store.add(captures)
+    statuses = staged(run_statuses(store.known(), runs, keep_from))
     store.archive_runs(runs.join(statuses.where(F.col("status") == EXPIRED), "run_id", "left_semi"), terms)
     store.remove_marked()
 
-    freed = F.explode(F.lit(store.pages.unused_folders()).cast("array<string>")).alias("folder")
-    save(spark.range(1, numPartitions=1).select(freed), f"{out_dir}/freed_folders")
-    return save(statuses.join(store.figures(), "run_id", "left").fillna(0), f"{out_dir}/expiry_report")
+    report, _ = in_parallel(
+        spark,
+        lambda: save(statuses.join(store.figures(), "run_id", "left").fillna(0), f"{out_dir}/expiry_report"),
+        lambda: save(store.pages.freed_folders(), f"{out_dir}/freed_folders"),
+    )
+    return report

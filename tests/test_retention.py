@@ -9,7 +9,7 @@ from pricecrate.sources.table import Table
 from tests.support import pages
 from tests.support.compare import assert_rows
 from tests.support.model import grouped
-from tests.support.tables import at, capture, run, terms, write_data
+from tests.support.tables import at, capture, menu, run, terms, write_data
 
 DECEMBER = datetime(2024, 12, 1, tzinfo=UTC)
 
@@ -32,7 +32,7 @@ def test_expiry_equals_the_plain_rules(spark, data, tmp_path):
     assert_rows(store.archive.read(), archived)
 
 
-@pytest.mark.parametrize(("table", "write"), [("expired_captures", "append"), ("retained_captures", "overwrite")])
+@pytest.mark.parametrize(("table", "write"), [("expired_captures", "append"), ("retained_captures/index", "replace")])
 def test_a_pass_that_is_cut_off_or_repeated_ends_alike(spark, tmp_path, monkeypatch, table, write):
     good, failed = capture("DMart", "Onion", pages.dmart_card()), capture("JioMart", "Onion", "no cards")
     on_the_day = capture("DMart", "Onion", "", run_id=2, delivered_at=DECEMBER)
@@ -44,7 +44,7 @@ def test_a_pass_that_is_cut_off_or_repeated_ends_alike(spark, tmp_path, monkeypa
     )
     real = getattr(Table, write)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, write, lambda self, rows: 1 / 0 if self.path.endswith(table) else real(self, rows))
+        patch.setattr(Table, write, lambda self, *given: 1 / 0 if self.path.endswith(table) else real(self, *given))
         expire_captures(spark, data.folder, tmp_path)
 
     expected = [(1, "expired", 2, 1, len(good["html"].encode()), 1)]
@@ -53,3 +53,41 @@ def test_a_pass_that_is_cut_off_or_repeated_ends_alike(spark, tmp_path, monkeypa
     files = {*tmp_path.glob("expired_*/**/*"), *tmp_path.glob("retained_*/**/*")}
     assert_rows(expire_captures(spark, data.folder, tmp_path), expected)
     assert files == {*tmp_path.glob("expired_*/**/*"), *tmp_path.glob("retained_*/**/*")}
+
+
+def test_expiring_one_run_reads_and_rewrites_only_its_partition(spark, tmp_path):
+    run_ids = range(-20, 60)
+    captures = [
+        capture("DMart", "Onion", pages.dmart_card(), run_id=each, delivered_at=at(days=1 if each == 25 else 9))
+        for each in run_ids
+    ]
+    data = write_data(
+        tmp_path / "in", captures=captures, scrape_runs=list(map(run, run_ids)), run_terms=terms("Onion", run_id=25)
+    )
+    expire_captures(spark, data.folder, tmp_path, keep_from=at(), runs_per_range=10)
+
+    # Made-up damage: reading the pages of any other range would fail.
+    parts = tmp_path / "retained_captures" / "parts"
+    others = [file for file in parts.rglob("*.parquet") if file.parent.name != "part=2-1"]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    report = expire_captures(spark, data.folder, tmp_path, keep_from=at(days=2), runs_per_range=10)
+    assert_rows(report.select("run_id", "captures_after", "archived_rows"), [(n, n != 25, n == 25) for n in run_ids])
+    assert len({file.parent for file in others}) == 7
+    assert [folder.name for folder in parts.glob("edition=2/part=*")] == ["part=2-2"]
+    assert_rows(Table(spark, tmp_path / "freed_folders").read(), [(f"file:{parts}/edition=1/part=2-1",)])
+
+
+def test_a_capture_that_arrives_after_its_run_expired_still_counts(spark, tmp_path):
+    page = capture("DMart", "Onion", pages.dmart_card())
+    late = menu("DMart", "Onion", pages.dmart_menu(("1 kg", "₹38")), delivered_at=at(days=5))
+    store, static = CaptureStore(spark, tmp_path), {"scrape_runs": [run()], "run_terms": terms("Onion")}
+    for day, arrived, state, options in (
+        (1, [page], ("expired", 1, 0), ""),
+        (2, [late], ("recent", 2, 1), ""),
+        (6, [], ("expired", 2, 0), "1 kg: ₹38"),
+    ):
+        data = write_data(tmp_path / str(day), captures=arrived, **static)
+        report = expire_captures(spark, data.folder, tmp_path, keep_from=at(days=day))
+        assert_rows(report.select("status", "captures_before", "captures_after"), [state])
+        assert_rows(store.archive.read().select("dmart_price", "dmart_dropdown_options"), [("38", options)])

@@ -3,15 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecrate.descriptions import load_sites, utc_moment
 from pricecrate.registry import JOBS
 from pricecrate.session import build_session
-from pricecrate.sites import SITES
 from pricecrate.sources.table import save
 from pricecrate.streaming.feed import Feed
 
@@ -20,11 +20,6 @@ def _pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.replace(tzinfo=moment.tzinfo or UTC)
-
-
 _OPTIONS_BY_TYPE = {
     str: {"metavar": "TEXT"},
     str | None: {"metavar": "TEXT"},
@@ -34,7 +29,7 @@ _OPTIONS_BY_TYPE = {
     Decimal: {"type": Decimal, "metavar": "X"},
     Fraction: {"type": Fraction, "metavar": "A/B"},
     date: {"type": date.fromisoformat, "metavar": "DAY"},
-    datetime: {"type": _moment, "metavar": "TIME"},
+    datetime: {"type": utc_moment, "metavar": "TIME"},
     timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     Sequence[str]: {"nargs": "*", "metavar": "TEXT"},
     Mapping[str, str]: {"type": _pairs, "metavar": "KEY=VALUE,..."},
@@ -57,6 +52,7 @@ def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
             command.add_argument("--deliveries", type=int, default=Feed.deliveries, help="parts to read the table in")
             command.add_argument("--buckets", type=int, default=Feed.buckets, help="partitions of the log of facts")
         elif name == "sites":
+            command.add_argument("--sites", metavar="FILE", help="JSON descriptions of redesigns and new retailers")
             command.add_argument("--renamed", type=_pairs, metavar="OLD=NEW,...", help="classes that retailers renamed")
         elif name not in ("data_dir", "out_dir") and parameter.annotation in _OPTIONS_BY_TYPE:
             optional = {"default": parameter.default, "help": "default: %(default)s"}
@@ -83,8 +79,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if "feed" in parameters:
         arguments["feed"] = Feed(options.landing, options.every, options.max_files, options.deliveries, options.buckets)
-    if "sites" in parameters and options.renamed:
-        arguments["sites"] = [site.renamed(options.renamed) if site.is_retailer else site for site in SITES]
+    if "sites" in parameters:
+        known = parameters["sites"].default
+        described = load_sites(options.sites, known) if options.sites else known
+        arguments["sites"] = [site.renamed(options.renamed or {}) for site in described]
     if "out_dir" in parameters:
         return options.job(spark, options.data, out_dir=options.out, **arguments)
     result = options.job(spark, options.data, **arguments)

@@ -11,7 +11,7 @@ from pricecrate.layout import MASTER, POSITIONS
 from pricecrate.plans.master import finished, finished_rows, sheet_source, sheet_term, stopped
 from pricecrate.plans.requests import in_visit_order, selected
 from pricecrate.session import staged
-from pricecrate.sites import SITES, Site
+from pricecrate.sites import SITES, SITES_WITH_REDESIGNS, Site
 from pricecrate.sources.inputs import read_collection, read_sites, read_table
 from pricecrate.sources.table import save
 
@@ -30,6 +30,21 @@ def master_prices(
     return outputs.master.read()
 
 
+def master_across_redesigns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sequence[Site] = SITES_WITH_REDESIGNS
+) -> DataFrame:
+    """Build the master from pages taken before, during and after redesigns, each read with the selectors of its time.
+
+    Writes the tables of ``master_prices``. Every master row also has the ``capture_id`` and ``markup_version`` of
+    its results page. A page is quarantined with ``no_cards`` if no valid version finds any, and with ``no_version``
+    if none was valid.
+    """
+    captures, terms, runs = read_collection(spark, data_dir)
+    outputs = RunOutputs(spark, out_dir, sites, traced=True)
+    outputs.publish(captures, terms, finished(runs))
+    return outputs.master.read()
+
+
 def master_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every master row in its run's sheet: by site, term, card, and pack or variety."""
     numbered = in_visit_order(staged(finished_rows(*read_collection(spark, data_dir)).drop("cells")), "row_pos")

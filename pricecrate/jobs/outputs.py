@@ -1,16 +1,16 @@
 """The stored outputs of collection runs: one table per site, the master table and the quarantine."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricecrate.layout import MASTER
+from pricecrate.layout import MASTER, column_names, master_headers
 from pricecrate.operators.columns import union_all
-from pricecrate.operators.joins import skip_other_runs
+from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import finished, master_table, price_rows, site_table, stopped
-from pricecrate.plans.pages import failed_pages, first_cards, menus, parse_pages
+from pricecrate.plans.pages import ORIGIN, failed_pages, first_cards, menus, parse_pages
 from pricecrate.plans.requests import plan_requests, selected
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, per_site
@@ -39,11 +39,17 @@ def site_progress(captures: DataFrame, runs: DataFrame, sites: Sequence[Site] =
 
 
 class RunOutputs:
-    """The tables in one output folder. Each is replaced run by run."""
+    """The tables in one output folder. Each is replaced run by run.
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None, sites: Sequence[Site] = SITES):
+    The master gains the columns of any new site. It is ``traced`` if its rows name the page that they stem from.
+    """
+
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, sites: Sequence[Site] = SITES, traced: bool = False
+    ):
         self._spark = spark
         self._sites = sites
+        self._origin = ORIGIN if traced else ()
         self.folder = output_folder(spark, out_dir)
         self.master = Table(spark, f"{self.folder}/master")
         self.quarantine = Table(spark, f"{self.folder}/failed_run_pages")
@@ -56,10 +62,23 @@ class RunOutputs:
         A stopped run keeps the site rows that it had collected, but gets no master. Each page is
         parsed once for all tables. Other runs aren't touched.
         """
-        sites, run_ids = self._sites, runs.select("run_id")
-        parsed = parse_pages(skip_other_runs(captures, runs), first_cards(sites) | menus(sites))
+        return self.store(self.parse(captures, runs), terms, runs)
+
+    def parse(self, captures: DataFrame, runs: DataFrame) -> DataFrame:
+        """The first half of ``publish``: the parsed pages of ``runs``, and maybe of a few others."""
+        parsed = parse_pages(likely_of_runs(captures, runs), first_cards(self._sites) | menus(self._sites))
         # Only stopped runs have pages to cut. Without any, the pages need not be joined to their runs.
-        pages = staged((parsed if stopped(runs).isEmpty() else until_stop(parsed, runs)).drop("url", "delivered_at"))
+        return staged((parsed if stopped(runs).isEmpty() else until_stop(parsed, runs)).drop("url", "delivered_at"))
+
+    def store(
+        self,
+        pages: DataFrame,
+        terms: DataFrame,
+        runs: DataFrame,
+        watch_master: Callable[[DataFrame], DataFrame] = lambda master: master,
+    ) -> DataFrame:
+        """The second half. The master rows pass through ``watch_master`` on their way into the table."""
+        sites, run_ids = self._sites, runs.select("run_id")
         rows, _ = in_parallel(
             self._spark,
             lambda: staged(price_rows(pages, plan_requests(runs, terms, sites), sites)),
@@ -67,7 +86,9 @@ class RunOutputs:
         )
 
         def write_master() -> None:
-            self.master.replace(master_table(finished(rows), sites), run_ids)
+            master = watch_master(master_table(finished(rows), sites, self._origin))
+            added = dict.fromkeys(column_names(master_headers(sites)), "") | dict.fromkeys(self._origin)
+            self.master.replace(master, run_ids, new_columns=added)
 
         def write_site(site: Site) -> None:
             self.tables[site.name].replace(site_table(rows, site), run_ids)

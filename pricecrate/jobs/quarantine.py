@@ -18,18 +18,11 @@ from pricecrate.plans.pages import (
 )
 from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winning_pages
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import HYPERPURE, SITES, Site, per_site, retailers
+from pricecrate.sites import HYPERPURE, HYPERPURE_REDESIGN, SITES, Site, per_site, retailers
 from pricecrate.sources.files import Delivery, write_files
 from pricecrate.sources.inputs import read_sites, read_table
 from pricecrate.sources.table import save
 
-# The classes that Hyperpure renamed in its December 2024 redesign: old name to new name.
-HYPERPURE_REDESIGN = {
-    "CatalogCard_catalogCard__mGd27": "CatalogCard_catalogCard__r8Tq2",
-    "CatalogCard_truncate__dW5IB": "CatalogCard_truncate__k3Vn7",
-    "CatalogCard_price__Pf25D": "CatalogCard_price__z6Lc4",
-}
-
 _PLAIN_ID = r"\A[a-z0-9-]{1,100}\z"
 _PAGE_FILE = r"\A([^/]+)/(?:-?[0-9]+)/(-?[0-9]+)_(.*)\.html\z"
 _RUNS_PER_FOLDER_BITS = 10

@@ -75,6 +75,10 @@ class DetailSpec(NamedTuple):
     section: Selector
     toggle: Selector
 
+    def renamed(self, classes: Mapping[str, str]) -> "DetailSpec":
+        """The same rows after a site has renamed ``classes`` (old name to new name)."""
+        return DetailSpec(self.section.renamed(classes), self.toggle.renamed(classes))
+
 
 class MarkerSpec(NamedTuple):
     """Only tells whether a page has a matching element, which is far cheaper than reading records."""

@@ -19,23 +19,35 @@ _DETAIL_TYPES = {"section": pa.string(), "label": pa.string(), "cells": pa.list_
 _TABLE, _ROW, _CELL = Selector("table"), Selector("tr"), Selector("td")
 
 
-def with_records(pages: DataFrame, html: Column, layout: Column, specs: Mapping[str, Spec]) -> DataFrame:
-    """Read every page with the spec that its ``layout`` names, all layouts in one pass.
-
-    Adds ``found``, the number of records on the page, and ``records``, an array of structs with the
-    fields of all specs; those of other layouts are null. A page with null ``html`` has no records.
+def with_records(
+    pages: DataFrame, html: Column, layout: Column, specs: Mapping[str, Mapping[int, Spec]]
+) -> DataFrame:
+    """Read every page with the numbered specs that its ``layout`` names, all layouts in one pass.
+
+    The highest number whose spec finds a record is the page's ``markup_version``, which is null if there is none.
+    Adds that, ``found``, the number of records on the page, and ``records``, an array of structs with the fields of
+    all specs; those of other layouts are null. A page with a null ``html`` or ``layout`` has no records.
     """
-    result_type = pa.struct({"found": pa.int32(), "records": pa.list_(_record_type(specs.values()))})
+    records_type = pa.list_(_record_type(spec for versions in specs.values() for spec in versions.values()))
+    result_type = pa.struct({"markup_version": pa.int32(), "found": pa.int32(), "records": records_type})
 
     @F.arrow_udf(from_arrow_type(result_type))
     def read_records(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        memos = {name: TagMemo(_selectors(spec)) for name, spec in specs.items()}
+        readers = {
+            name: [(number, spec, TagMemo(_selectors(spec))) for number, spec in sorted(versions.items(), reverse=True)]
+            for name, versions in specs.items()
+        }
+
+        def read(name: str | None, source: bytes | None) -> tuple:
+            for number, spec, memo in readers.get(name, ()) if source else ():
+                found, records = _read(source.decode(errors="replace"), spec, memo)
+                if found:
+                    return number, found, records
+            return None, 0, []
+
         for names, sources in batches:
             batch = list(zip(names.to_pylist(), sources.to_pylist(), strict=True))
-            once = {
-                (name, source): _read(source.decode(errors="replace"), specs[name], memos[name]) if source else (0, [])
-                for name, source in dict.fromkeys(batch)
-            }
+            once = {page: read(*page) for page in dict.fromkeys(batch)}
             yield pa.array([once[page] for page in batch], result_type)
 
     # As a generator's output the result is never copied into later filters, which would parse again.
@@ -45,7 +57,7 @@ def with_records(pages: DataFrame, html: Column, layout: Column, specs: Mapping[
 def extract_records(pages: DataFrame, spec: Spec, html: str = "html", position: str = "record_pos") -> DataFrame:
     """One row per record: the page's columns except ``html``, the record's ``position`` and its fields."""
     kept = [name for name in pages.columns if name != html]
-    parsed = with_records(pages, F.col(html), F.lit("page"), {"page": spec})
+    parsed = with_records(pages, F.col(html), F.lit("page"), {"page": {1: spec}})
     return parsed.select(*kept, F.posexplode("records").alias(position, "record")).select(*kept, position, "record.*")
 
 

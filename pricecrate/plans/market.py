@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.cards import chunks
 from pricecrate.operators.ordered import first_per_key, number_rows
-from pricecrate.plans.pages import is_allowed_attempt, is_ready
+from pricecrate.plans.pages import ORIGIN, is_allowed_attempt, is_ready
 from pricecrate.sites import Site
 
 # A variety has four cells: its name and the maximum, minimum and modal price.
@@ -26,9 +26,9 @@ def is_block(row: Column) -> Column:
 def first_blocks(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """The block that counts for each run and commodity: highest on its page, then of the first attempt."""
     rows = pages.where(is_ready() & is_allowed_attempt(sites)).select(
-        "run_id", "site", "attempt", "capture_id", F.posexplode("records").alias("row_pos", "row")
+        "run_id", "site", "attempt", *ORIGIN, F.posexplode("records").alias("row_pos", "row")
     )
-    blocks = rows.where(is_block(F.col("row"))).select("run_id", "site", "row.label", "row.cells", *BLOCK_ORDER)
+    blocks = rows.where(is_block(F.col("row"))).select("*", "row.label", "row.cells").drop("row")
     return first_per_key(blocks, ["run_id", "site", "label"], BLOCK_ORDER)
 
 
@@ -43,4 +43,5 @@ def market_rows(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
         F.col("card_pos").cast("int"),
         "item_pos",
         F.concat(F.array("label"), "variety").alias("cells"),
+        *ORIGIN,
     )

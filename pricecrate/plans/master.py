@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
-from pricecrate.layout import ARCHIVE_COLUMNS, POSITIONS, column_names, master_headers
+from pricecrate.layout import POSITIONS, column_names, master_headers
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.market import market_rows
@@ -69,15 +69,16 @@ def site_table(rows: DataFrame, site: Site) -> DataFrame:
     return rows.where(of_sites([site])).select("run_id", *POSITIONS, sheet_term(), *own_columns, sheet_source())
 
 
-def master_table(rows: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Price rows of all sites in the master's columns. Nothing is matched or merged across sites."""
-    return rows.select("run_id", *POSITIONS, *master_columns(sites))
+def master_table(rows: DataFrame, sites: Sequence[Site] = SITES, also: Sequence[str] = ()) -> DataFrame:
+    """Price rows of all sites in the master's columns, and ``also`` some of their own. Nothing is merged."""
+    return rows.select("run_id", *POSITIONS, *master_columns(sites), *also)
 
 
-def archive_table(rows: DataFrame) -> DataFrame:
+def archive_table(rows: DataFrame, sites: Sequence[Site] = SITES, first_pos: Column | int = 0) -> DataFrame:
     """Price rows as the archive keeps them: numbered in sheet order and dated by their run's start."""
-    dated = in_visit_order(rows, "row_pos").select("run_id", "row_pos", "started_at", *master_columns())
-    return dated.toDF(*ARCHIVE_COLUMNS)
+    numbered = in_visit_order(rows, "row_pos", sites).withColumn("row_pos", F.col("row_pos") + first_pos)
+    dated = numbered.select("run_id", "row_pos", F.col("started_at").alias("scraped_at"), *master_columns(sites))
+    return dated.withColumnRenamed("source", "site")
 
 
 def finished_rows(captures: DataFrame, terms: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

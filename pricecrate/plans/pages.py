@@ -1,13 +1,13 @@
 """From captures to parsed pages.
 
 A capture is *fetched* if it has HTML and no error. A results page is *ready* if it was fetched and
-shows at least one card or commodity row.
+shows at least one card or commodity row, under a markup version that was valid when it was captured.
 
 Redelivered captures are removed after parsing, from narrow rows. Removing them first would shuffle
 all HTML to save a small share of the work.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 from pricecrate.functions.times import HOUR, more_than
 from pricecrate.markup import Field, MarkerSpec, PageSpec, Selector, Spec
 from pricecrate.operators.extraction import with_records
-from pricecrate.sites import SITES, Site, per_site
+from pricecrate.plans.versions import Dated, Layouts, with_layouts
+from pricecrate.sites import SITES, MarkupVersion, Site, per_site, retailers
 
 # The kinds of capture: search results, an opened pack-size menu, the page after setting the pincode.
 RESULTS, OPTIONS, LOCATION = "results", "options", "location"
-FETCH_ERROR, NO_CARDS = "fetch_error", "no_cards"
+FETCH_ERROR, NO_CARDS, NO_VERSION = "fetch_error", "no_cards", "no_version"
 
 SEARCH = ("run_id", "site", "search_term")
-PRICE_PAGE_COLUMNS = ("capture_id", *SEARCH, "kind", "attempt", "card_pos", "pack_pos", "fetched", "found", "records")
+# The results page that a price row stems from.
+ORIGIN = ("capture_id", "markup_version")
+PRICE_PAGE_COLUMNS = (*ORIGIN, *SEARCH, "kind", "attempt", "card_pos", "pack_pos", "fetched", "found", "records")
 
 _CLASS_LISTS = PageSpec({"class_lists": Field(Selector(attribute="class"), take="all", attribute="class")})
 
-type Layouts = Mapping[tuple[str, str], Spec]
-
 
 def is_fetched() -> Column:
     """Whether the collector got the page."""
@@ -53,44 +54,48 @@ def is_allowed_attempt(sites: Sequence[Site]) -> Column:
 
 def all_cards(sites: Sequence[Site]) -> Layouts:
     """Layouts that read every card of the results pages."""
-    return {(site.name, RESULTS): site.results for site in sites}
+    return _layouts(sites, RESULTS, lambda _, version: version.results)
 
 
 def first_cards(sites: Sequence[Site]) -> Layouts:
     """Layouts that read the cards up to each site's limit. Incomplete cards use up a place too."""
-    limited = {(site.name, RESULTS): site.results._replace(limit=site.card_limit) for site in sites if site.is_retailer}
+    limited = _layouts(retailers(sites), RESULTS, lambda site, version: version.results._replace(limit=site.card_limit))
     return all_cards(sites) | limited
 
 
 def any_card(sites: Sequence[Site]) -> Layouts:
     """Layouts that only look for a card, which is enough to tell whether a page is ready."""
-    markers = {(site.name, RESULTS): MarkerSpec(site.results.selector) for site in sites if site.is_retailer}
+    markers = _layouts(retailers(sites), RESULTS, lambda _, version: MarkerSpec(version.results.selector))
     return all_cards(sites) | markers
 
 
 def menus(sites: Sequence[Site]) -> Layouts:
     """Layouts that read the items of the pack-size menus."""
-    return {(site.name, OPTIONS): site.menu.items for site in sites if site.menu}
+    return _layouts([site for site in sites if site.menu], OPTIONS, lambda _, version: version.menu_items)
+
+
+def _layouts(sites: Sequence[Site], kind: str, spec_of: Callable[[Site, MarkupVersion], Spec]) -> Layouts:
+    def dated(site: Site, version: MarkupVersion) -> Dated:
+        return Dated(spec_of(site, version), version.number, version.valid_from, version.valid_to)
+
+    return {(site.name, kind): [dated(site, version) for version in site.markups] for site in sites}
 
 
 def parse_pages(captures: DataFrame, layouts: Layouts) -> DataFrame:
     """Parse the captures that have a layout for their site and kind, in a single scan.
 
-    Adds ``fetched``, ``found``, ``records`` and the ``reason`` why a results page isn't ready.
+    Adds ``fetched``, ``markup_version``, ``found``, ``records`` and the ``reason`` why a results page isn't ready.
     Only those failed pages keep their ``html``.
     """
-    kind, fetched = F.col("kind"), F.col("fetched")
+    kind, fetched, layout = F.col("kind"), F.col("fetched"), F.col("layout")
     sites_by_kind = {each: [site for site, its_kind in layouts if its_kind == each] for _, each in layouts}
     wanted = reduce(or_, ((kind == each) & F.col("site").isin(sites) for each, sites in sites_by_kind.items()))
-    parsed = with_records(
-        captures.where(wanted).withColumn("fetched", is_fetched()),
-        html=F.when(fetched, F.col("html")),
-        layout=F.concat_ws("/", "site", "kind"),
-        specs={"/".join(layout): spec for layout, spec in layouts.items()},
-    )
+    named, specs = with_layouts(captures.where(wanted).withColumn("fetched", is_fetched()), layouts)
+    parsed = with_records(named, F.when(fetched, F.col("html")), layout, specs)
+
     failed = (kind == RESULTS) & (F.col("found") == 0)
-    reason = F.when(fetched, NO_CARDS).otherwise(FETCH_ERROR)
-    return parsed.withColumns({"reason": F.when(failed, reason), "html": F.when(failed, F.col("html"))})
+    reason = F.when(~fetched, FETCH_ERROR).when(layout.isNull(), NO_VERSION).otherwise(NO_CARDS)
+    return parsed.withColumns({"reason": F.when(failed, reason), "html": F.when(failed, F.col("html"))}).drop("layout")
 
 
 def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES, also: Sequence[Column] = ()) -> DataFrame:

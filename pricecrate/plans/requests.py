@@ -13,6 +13,7 @@ from pricecrate.sites import SITES, Site, markets, of_sites, per_site, retailers
 
 # The position of the one request that a market gets in place of the terms.
 NO_TERM_POS = -1
+CARD_FIGURES = ("found", "kept", "dropped")
 
 
 def selected(sites: Sequence[Site]) -> Column:
@@ -48,31 +49,37 @@ def search_outcomes(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFram
 
     Gives ``last_attempt``, whether any attempt was ``fetched`` or ``ready``, and whether the search
     is ``answered``, that is, has price rows. A market visit has a null term. It is answered if any
-    commodity is, so its pages are first judged per commodity.
+    commodity is, so its pages are first judged per commodity. Also gives the cards that were ``found``
+    on the page that counts, and those within the limit that were ``kept`` and ``dropped``.
     """
     is_market, block = of_sites(markets(sites)), F.col("block")
     # A retailer's cards are judged first, so that no commodity row carries its whole page along.
-    has_complete_card = per_site(retailers(sites), lambda site: F.exists("records", site.keeps)).cast("boolean")
+    kept = per_site(retailers(sites), lambda site: F.size(F.filter("records", site.keeps))).cast("int")
     results = pages.where((F.col("kind") == RESULTS) & is_allowed_attempt(sites))
     blocks = F.posexplode_outer(F.when(is_market, F.col("records"))).alias("row_pos", "block")
-    tries = results.withColumn("has_complete_card", has_complete_card).select("*", blocks)
+    tries = results.withColumns({"kept": kept, "considered": F.size("records")}).select("*", blocks)
 
     def gives_rows(site: Site) -> Column:
         if site.is_retailer:
-            return F.col("has_complete_card")
+            return F.col("kept") > 0
         return is_block(block) & (F.size(block["cells"]) >= VARIETY_CELLS)
 
     ready = F.col("found") > 0
     commodity = per_site(markets(sites), lambda _: F.when(is_block(block), block["label"])).cast("string")
     parts = tries.groupBy("run_id", "site", F.when(~is_market, F.col("search_term")).alias("search_term"), commodity)
-    of_winner = F.min_by(per_site(sites, gives_rows), F.when(ready, F.struct(*BLOCK_ORDER)))
+
+    def of_winner(value: Column) -> Column:
+        return F.min_by(value, F.when(ready, F.struct(*BLOCK_ORDER)))
+
+    cards = F.struct("found", "kept", (F.col("considered") - F.col("kept")).alias("dropped"))
     judged = parts.agg(
         F.max("attempt").alias("last_attempt"),
         F.max("fetched").alias("fetched"),
         F.max(ready).alias("ready"),
-        of_winner.eqNullSafe(True).alias("answered"),
+        of_winner(per_site(sites, gives_rows)).eqNullSafe(True).alias("answered"),
+        *(of_winner(F.when(~is_market, cards))[figure].alias(figure) for figure in CARD_FIGURES),
     )
-    figures = ("last_attempt", "fetched", "ready", "answered")
+    figures = ("last_attempt", "fetched", "ready", "answered", *CARD_FIGURES)
     return judged.groupBy(*SEARCH).agg(*(F.max(figure).alias(figure) for figure in figures))
 
 
@@ -84,4 +91,5 @@ def with_outcomes(requests: DataFrame, pages: DataFrame, sites: Sequence[Site] =
         .when(~F.col("ready"), NO_CARDS)
         .when(~F.col("answered"), "incomplete")
     )
-    return lookup(requests, search_outcomes(pages, sites), SEARCH, "left").withColumn("reason", reason)
+    judged = lookup(requests, search_outcomes(pages, sites), SEARCH, "left")
+    return judged.withColumn("reason", reason).fillna(0, CARD_FIGURES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.cards import fold_options, option_label, usable_options
 from pricecrate.operators.ordered import first_per_key
-from pricecrate.plans.pages import OPTIONS, SEARCH, is_allowed_attempt, is_ready
+from pricecrate.plans.pages import OPTIONS, ORIGIN, SEARCH, is_allowed_attempt, is_ready
 from pricecrate.sites import Site, of_sites, per_site
 
 MENU_KEY = (*SEARCH, "attempt", "card_pos", "item_pos")
@@ -19,7 +19,7 @@ MENU_KEY = (*SEARCH, "attempt", "card_pos", "item_pos")
 def winning_pages(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """The page of each search: the ready one with the lowest allowed attempt, then the lowest id."""
     ready = pages.where(is_ready() & is_allowed_attempt(sites) & F.col("search_term").isNotNull())
-    return first_per_key(ready.select(*SEARCH, "attempt", "capture_id", "records"), SEARCH, ["attempt", "capture_id"])
+    return first_per_key(ready.select(*SEARCH, "attempt", *ORIGIN, "records"), SEARCH, ["attempt", "capture_id"])
 
 
 def explode_cards(pages: DataFrame, *kept: str) -> DataFrame:
@@ -77,7 +77,7 @@ def attach_menus(packs: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> D
 def retail_rows(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """One row per search, kept card and pack label. ``cells`` holds the site's own columns."""
     card = F.col("card")
-    cards = explode_cards(winning_pages(pages, sites), *SEARCH, "attempt")
+    cards = explode_cards(winning_pages(pages, sites), *SEARCH, "attempt", *ORIGIN)
     kept = cards.where(per_site(sites, lambda site: site.keeps(card)))
 
     def cells(site: Site) -> Column:
@@ -85,4 +85,4 @@ def retail_rows(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
         return F.array(*own_cells(site, card, {"pack": F.col("pack"), "menu": menu}))
 
     with_menus = attach_menus(expand_packs(kept, sites), pages, sites)
-    return with_menus.select(*SEARCH, "card_pos", "item_pos", per_site(sites, cells).alias("cells"))
+    return with_menus.select(*SEARCH, "card_pos", "item_pos", per_site(sites, cells).alias("cells"), *ORIGIN)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.sql import Column
@@ -20,6 +21,28 @@ class Menu:
     on_broken: Literal["void", "truncate"]
 
 
+@dataclass(frozen=True)
+class MarkupVersion:
+    """A site's selectors for the pages captured from ``valid_from`` up to ``valid_to``; either end may be open."""
+
+    number: int
+    results: RecordSpec | DetailSpec
+    menu_items: RecordSpec | None = None
+    valid_from: datetime | None = None
+    valid_to: datetime | None = None
+
+    def __post_init__(self):
+        if any(end and not end.tzinfo for end in (self.valid_from, self.valid_to)):
+            raise ValueError(f"the period of version {self.number} needs a time zone")
+        if self.valid_from and self.valid_to and self.valid_from >= self.valid_to:
+            raise ValueError(f"version {self.number} is never valid")
+
+    def renamed(self, classes: Mapping[str, str]) -> "MarkupVersion":
+        """The same version with other ``classes`` (old name to new name)."""
+        menu_items = self.menu_items and self.menu_items.renamed(classes)
+        return replace(self, results=self.results.renamed(classes), menu_items=menu_items)
+
+
 @dataclass(frozen=True)
 class Site:
     """Everything that differs between sites.
@@ -37,6 +60,9 @@ class Site:
         max_attempts: Later attempts of a search don't count.
         drop_hidden: Whether a card that isn't displayed is dropped.
         menu: The pack-size menu, which counts for the cards whose value ``has_menu`` is true.
+        versions: The site's selectors over time, in place of those in ``results`` and ``menu``, with the same
+            fields. Periods may overlap, as while a redesign is rolled out. A page is read wholly under the highest
+            version that is valid when it was captured and finds anything on it.
     """
 
     name: str
@@ -51,6 +77,23 @@ class Site:
     max_attempts: int = 1
     drop_hidden: bool = False
     menu: Menu | None = None
+    versions: Sequence[MarkupVersion] = ()
+
+    def __post_init__(self):
+        def shape(spec: RecordSpec | DetailSpec | None) -> object:
+            return type(spec), {name: rule.take for name, rule in getattr(spec, "fields", {}).items()}
+
+        if len({version.number for version in self.versions}) < len(self.versions):
+            raise ValueError(f"two markup versions of {self.name} have the same number")
+        own = shape(self.results), shape(self.menu and self.menu.items)
+        for version in self.versions:
+            if (shape(version.results), shape(version.menu_items)) != own:
+                raise ValueError(f"version {version.number} doesn't have the fields of {self.name}")
+
+    @property
+    def markups(self) -> Sequence[MarkupVersion]:
+        """The ``versions``, or else the site's own selectors as a version 1 that is always valid."""
+        return self.versions or [MarkupVersion(1, self.results, self.menu and self.menu.items)]
 
     @property
     def is_retailer(self) -> bool:
@@ -77,9 +120,18 @@ class Site:
         return next((header.lower() for header, value in self.columns.items() if value == name), None)
 
     def renamed(self, classes: Mapping[str, str]) -> "Site":
-        """A retailer after it has renamed ``classes`` (old name to new name)."""
+        """The site with other ``classes`` (old name to new name) on all its pages."""
         menu = self.menu and replace(self.menu, items=self.menu.items.renamed(classes))
-        return replace(self, results=self.results.renamed(classes), menu=menu)
+        versions = tuple(version.renamed(classes) for version in self.versions)
+        return replace(self, results=self.results.renamed(classes), menu=menu, versions=versions)
+
+    def redesigned(
+        self, classes: Mapping[str, str], valid_from: datetime | None = None, valid_to: datetime | None = None
+    ) -> "Site":
+        """The site with one more version, which renames ``classes`` of its latest one. Earlier ones stay valid."""
+        latest = max(self.markups, key=lambda version: version.number)
+        added = replace(latest.renamed(classes), number=latest.number + 1, valid_from=valid_from, valid_to=valid_to)
+        return replace(self, versions=(*self.markups, added))
 
 
 # Below: the class names and styles that each site's pages use, and the headers of its sheet.
@@ -243,6 +295,20 @@ DELIVERY_PINCODE = "122001"
 
 SITES = (AGMARKNET, BIGBASKET, DMART, HYPERPURE, JIOMART)
 
+# The classes that Hyperpure renamed in its December 2024 redesign: old name to new name.
+HYPERPURE_REDESIGN = {
+    "CatalogCard_catalogCard__mGd27": "CatalogCard_catalogCard__r8Tq2",
+    "CatalogCard_truncate__dW5IB": "CatalogCard_truncate__k3Vn7",
+    "CatalogCard_price__Pf25D": "CatalogCard_price__z6Lc4",
+}
+SITES_WITH_REDESIGNS = (
+    AGMARKNET,
+    BIGBASKET,
+    DMART,
+    HYPERPURE.redesigned(HYPERPURE_REDESIGN, valid_from=datetime(2024, 12, 15, tzinfo=UTC)),
+    JIOMART,
+)
+
 
 def retailers(sites: Sequence[Site] = SITES) -> list[Site]:
     """The sites that are searched by term."""

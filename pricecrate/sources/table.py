@@ -10,7 +10,7 @@ deleted, which also keeps earlier reads valid. A table takes one writer at a tim
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import pairwise
 from typing import Self
@@ -33,10 +33,12 @@ class _State:
     rows: list[int] = field(default_factory=list)
     replaced: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    # For each column that was added later: the first batch that has it, and the value of rows without it.
+    added: dict[str, tuple[int, object]] = field(default_factory=dict)
 
     def between(self, first: int, end: int) -> "_State":
         rows, replaced = ([number for number in part if first <= number < end] for part in (self.rows, self.replaced))
-        return _State(self.schema, rows, replaced, self.key)
+        return _State(self.schema, rows, replaced, self.key, self.added)
 
 
 class Table:
@@ -58,8 +60,8 @@ class Table:
 
     def history(self) -> DataFrame:
         """All rows that were written and not yet cleared, whether they count or not."""
-        schema = StructType.fromJson(self._existing_state().schema)
-        return self._scan("rows", self._folder.numbers("rows", _BATCH_NAME), schema).select(*schema.names)
+        state = self._existing_state()
+        return self._current(_State(state.schema, self._folder.numbers("rows", _BATCH_NAME), added=state.added))
 
     def batch_count(self) -> int:
         """The number of batches that a read has to go through."""
@@ -76,26 +78,30 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, None)
 
-    def append(self, rows: DataFrame) -> Self:
-        """Add ``rows``, creating the table if needed. Columns are matched by name."""
-        return self._write(rows, self._state())
+    def append(self, rows: DataFrame, new_columns: Mapping[str, object] | None = None) -> Self:
+        """Add ``rows``, creating the table if needed. Columns are matched by name, and never change their type.
+
+        The table gains those of ``new_columns`` that it lacks, each with the value that it has in all earlier rows
+        and in later batches that come without it. No stored row is rewritten for that.
+        """
+        return self._write(rows, self._widened(rows, new_columns or {}))
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None) -> Self:
-        """Drop the stored rows that match a row of ``keys`` and add ``rows``, as one step.
+    def replace(self, rows: DataFrame, keys: DataFrame | None, new_columns: Mapping[str, object] | None = None) -> Self:
+        """Drop the stored rows that match a row of ``keys`` and ``append`` the new ``rows``, as one step.
 
         A key without new rows ends up with none. Doing the same twice changes nothing. Without ``keys``,
         all stored rows are dropped.
         """
         if keys is None:
             return self.overwrite(rows)
-        state = self._state()
+        state = self._widened(rows, new_columns or {})
         if state and state.key and set(state.key) != set(keys.columns):
             raise SchemaMismatch(f"{self.path} is replaced by {state.key}, not by {keys.columns}")
         return self._write(rows, state, keys if state else None)
 
     def compact(self) -> Self:
         """Rewrite the table as one batch, so that reads no longer have to skip replaced rows."""
-        return self.overwrite(self.read())
+        return self._write(self.read(), self._existing_state().between(0, 0))
 
     def compact_recent(self) -> Self:
         """Rewrite only the latest batches as one: from the first that stands for no more writes than all after it.
@@ -124,6 +130,9 @@ class Table:
             raise SchemaMismatch(f"rename the column batch: {self.path} numbers its writes under that name")
         state = state or _State(rows.schema.jsonValue())
         schema = StructType.fromJson(state.schema)
+        for name, (_, value) in state.added.items():
+            if name.lower() not in map(str.lower, rows.columns):
+                rows = rows.withColumn(name, F.lit(value).cast(schema[name].dataType))
         if column_types(rows.schema) != column_types(schema):
             raise SchemaMismatch(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
 
@@ -144,6 +153,15 @@ class Table:
         numbers = self._folder.numbers("state", r"(\d+)\.json")
         return _State(**json.loads(self._folder.read_text(f"state/{numbers[-1]}.json"))) if numbers else None
 
+    def _widened(self, rows: DataFrame, new_columns: Mapping[str, object]) -> _State | None:
+        if state := self._state():
+            schema = StructType.fromJson(state.schema)
+            for name in [name for name in new_columns if name not in schema.names]:
+                schema.add(rows.schema[name])
+                state.added[name] = state.rows[-1] + 1, new_columns[name]
+            state.schema = schema.jsonValue()
+        return state
+
     def _existing_state(self) -> _State:
         state = self._state()
         if state is None:
@@ -160,6 +178,9 @@ class Table:
             newest = self._replaced_keys(state).groupBy(*state.key).agg(F.max("batch").alias("replaced_in"))
             same_key = [rows[name].eqNullSafe(newest[name]) for name in state.key]
             rows = rows.join(newest, [*same_key, F.col("batch") < F.col("replaced_in")], "left_anti")
+        for name, (since, value) in state.added.items():
+            before = F.when(F.col("batch") < since, F.lit(value).cast(schema[name].dataType))
+            rows = rows.withColumn(name, before.otherwise(F.col(name)))
         return rows.select(*schema.names)
 
     def _replaced_keys(self, state: _State) -> DataFrame:

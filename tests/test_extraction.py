@@ -135,7 +135,7 @@ def test_a_slash_at_the_end_of_an_unquoted_address_closes_nothing(spark, tmp_pat
 def test_layouts_must_agree_on_field_types(spark):
     specs = {take: RecordSpec(CARD, {"price": Field(take=take)}) for take in ("first", "all")}
     with pytest.raises(ValueError, match="price"):
-        with_records(spark.range(1), F.lit(""), F.lit("all"), specs)
+        with_records(spark.range(1), F.lit(""), F.lit("all"), {name: {1: spec} for name, spec in specs.items()})
 
 
 def test_a_new_site_is_only_data(spark, tmp_path):

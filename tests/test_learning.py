@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.comparison import relevant_cheapest_site_per_term
-from pricecrate.jobs.quarantine import HYPERPURE_REDESIGN
 from pricecrate.learning.forecast import forecast_market_prices, forecast_weeks
 from pricecrate.learning.imputation import estimate_missing_prices
 from pricecrate.learning.seasons import cluster_price_seasons
@@ -23,6 +22,7 @@ from pricecrate.learning.titles import (
     score_relevance,
     train_relevance,
 )
+from pricecrate.sites import HYPERPURE_REDESIGN
 from pricecrate.sources.table import Table
 from pricecrate.statements import statement
 from tests.support import pages

@@ -38,6 +38,24 @@ def test_appending_matches_columns_by_name_and_refuses_others(spark, tmp_path, f
     assert_rows(table.read(), [("a", 1), ("a", 1), (None, 2)])
 
 
+def test_a_table_gains_columns_only_when_asked_and_keeps_its_files(spark, tmp_path, frame):
+    table = Table(spark, tmp_path).append(frame(("a", None)))
+    files, wider = set(table.read().inputFiles()), frame(("b", 2), (None, 3)).withColumn("note", F.upper("key"))
+    for misfit, new in ((wider, {}), (wider.withColumn("value", F.lit("2")), {"note": ""})):
+        with pytest.raises(SchemaMismatch):
+            table.append(misfit, new)
+    assert table.read().columns == ["key", "value"]
+
+    table.append(wider, {"note": ""}).append(frame(("c", 4)))
+    with pytest.raises(SchemaMismatch):
+        table.append(wider.withColumn("note", F.lit(1)), {"note": 0})
+    expected = [("a", None, ""), ("b", 2, "B"), (None, 3, None), ("c", 4, "")]
+    assert_rows(table.read(), expected)
+    assert files < set(table.read().inputFiles())
+    assert_rows(table.compact_recent().read(), expected)
+    assert_rows(table.compact().append(frame(("d", 5))).read(), [*expected, ("d", 5, "")])
+
+
 def test_a_column_that_would_make_the_table_unreadable_is_refused(spark, tmp_path, frame):
     table = Table(spark, tmp_path).append(frame(("a", 1)))
     with pytest.raises(SchemaMismatch, match="rename"):

@@ -1,11 +1,15 @@
 """Exact medians from counted values. A group's rows are never gathered, only its distinct values."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecrate.functions.times import DAY, moved, time_slot
 from pricecrate.operators.joins import lookup
+from pricecrate.operators.ordered import running
+from pricecrate.session import staged
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -13,6 +17,33 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return _mean_of_middle(_middle(rows.groupBy(*keys, value).count(), keys, value), keys, value)
 
 
+def counted_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same from values that come with a ``count``. A negative one takes that many away again."""
+    net = counts.groupBy(*keys, value).agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+    return _mean_of_middle(_middle(net, keys, value), keys, value)
+
+
+def trailing_counts(
+    asked: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
+) -> DataFrame:
+    """For each ``asked`` row, the ``count`` of every value that its key's events had in the ``span`` before it.
+
+    That span includes its start but not the asked ``time``. ``events`` come with a ``count`` too. Each enters its
+    value's running total at its time and leaves it one span later, and the asked rows read off that total. So a row
+    is paired only with the distinct values of its key, never with events, however many fall into its span.
+    """
+    series, at, change = [*keys, value], F.col(time), F.col("_change")
+    enters, leaves = (at, F.col("count")), (moved(at, span), -F.col("count"))
+    moves = (F.struct(when.alias(time), count.alias("_change")) for when, count in (enters, leaves))
+    changes = events.select(*series, F.inline(F.array(*moves)))
+
+    slot = time_slot(at, span).alias("_slot")
+    probes = lookup(asked.select("*", slot), changes.select(*series, slot).distinct(), [*keys, "_slot"])
+    timeline = staged(probes.drop("_slot").unionByName(changes, allowMissingColumns=True))
+    totals = running(timeline, series, time_slot(at, DAY), [at, change.isNotNull()], F.sum, change, "count")
+    return totals.where(change.isNull() & (F.col("count") > 0)).drop("_change")
+
+
 def banded_median(counts: DataFrame, keys: Sequence[str], value: str, band: Column) -> DataFrame:
     """The same for groups with very many distinct values, each with its ``count``.
 

@@ -14,14 +14,23 @@ from pricecrate.analytics.listings import bulk_offer_tiers, pack_option_prices,
 from pricecrate.analytics.monthly import assortment_changes, monthly_price_index
 from pricecrate.analytics.sketches import approx_distinct_products, approx_frequent_products, approx_price_quantiles
 from pricecrate.analytics.wholesale import market_daily_trend, market_quotes, retail_markup_over_market
+from pricecrate.jobs.account import master_job_account
 from pricecrate.jobs.archive import append_master_rows, merge_late_captures, merge_runs_into_archive
 from pricecrate.jobs.backfill import backfill_master, restartable_master_backfill
 from pricecrate.jobs.downloads import deliver_run_workbooks
 from pricecrate.jobs.exports import export_workbooks, import_saved_workbooks, write_site_tables
 from pricecrate.jobs.ingest import ingest_captures
 from pricecrate.jobs.maintenance import compact_table
-from pricecrate.jobs.master import master_prices, master_source_order, output_manifest, stopped_run_outputs
+from pricecrate.jobs.master import (
+    master_across_redesigns,
+    master_prices,
+    master_source_order,
+    output_manifest,
+    stopped_run_outputs,
+)
 from pricecrate.jobs.monitoring import card_counts, field_fill_rates, markup_class_drift, stale_result_pages
+from pricecrate.jobs.onboarding import add_site_to_archive
+from pricecrate.jobs.publishing import publish_checked_runs
 from pricecrate.jobs.quarantine import (
     dropped_cards,
     quarantine_failed_pages,
@@ -61,9 +70,10 @@ from pricecrate.learning.imputation import estimate_missing_prices
 from pricecrate.learning.seasons import cluster_price_seasons
 from pricecrate.learning.selectors import suggest_selector_repairs, trial_selector_repairs
 from pricecrate.learning.titles import classify_listings, learn_title_commodity, learn_title_relevance
-from pricecrate.streaming.collectors import stream_collector_sessions, stream_menu_pairing, stream_site_failures
+from pricecrate.streaming.collectors import stream_menu_pairing, stream_site_failures
 from pricecrate.streaming.master import stream_master, stream_upload_requests
 from pricecrate.streaming.price_alerts import stream_price_drop_alerts
+from pricecrate.streaming.sessions import stream_collector_sessions
 
 JOBS = (
     agmarknet_prices,
@@ -73,6 +83,9 @@ JOBS = (
     jiomart_prices,
     bigbasket_prices_with_undiscounted,
     master_prices,
+    master_across_redesigns,
+    master_job_account,
+    publish_checked_runs,
     stopped_run_outputs,
     output_manifest,
     deliver_run_workbooks,
@@ -91,6 +104,7 @@ JOBS = (
     export_workbooks,
     append_master_rows,
     merge_runs_into_archive,
+    add_site_to_archive,
     merge_late_captures,
     request_plan,
     resume_stopped_runs,

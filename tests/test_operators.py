@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pricecrate.analytics.sketches import frequent_titles
 from pricecrate.operators.components import connected_components
-from pricecrate.operators.joins import as_of, lookup, skip_other_runs
-from pricecrate.operators.medians import banded_median, exact_median
+from pricecrate.operators.joins import as_of, likely_of_runs, lookup, skip_other_runs
+from pricecrate.operators.medians import banded_median, counted_median, exact_median, trailing_counts
 from pricecrate.operators.ordered import first_per_key, number_by_range, number_parts, number_rows, with_previous
 from pricecrate.operators.similarity import SimilarSets
 from tests.support.compare import assert_rows, rows
@@ -39,11 +39,29 @@ def test_numbering(series):
     assert_rows(number_by_range(frame, ["key"], ["place"], "number"), expected)
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_cutting_keys_into_parts(series, max_broadcast):
+@pytest.mark.parametrize("size", [1, 7, 30, 100, 1000])
+def test_cutting_short_and_long_keys_into_parts(series, configure, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1 if size in (7, 100) else "10m"})
     frame, by_key = series
-    expected = [(*row, number // 30) for own in by_key.values() for number, row in enumerate(own)]
-    assert_rows(number_parts(frame, ["key"], ["place"], 30, "part", max_broadcast), expected)
+    expected = [(*row, number // size) for own in by_key.values() for number, row in enumerate(own)]
+    assert_rows(number_parts(frame, ["key"], F.shiftright("place", 6), ["place"], size, "part"), expected)
+
+
+def test_medians_of_trailing_spans(spark):
+    random, span = Random(5), timedelta(days=3)
+    asked = {(random.choice(KEYS), at(hours=12 * random.randrange(40))) for _ in range(80)}
+    events = [(random.choice(KEYS), at(hours=12 * random.randrange(40)), random.randrange(9), 2) for _ in range(300)]
+    counts = trailing_counts(
+        spark.createDataFrame(list(asked), "key string, time timestamp"),
+        spark.createDataFrame(events, "key string, time timestamp, value long, count long"),
+        ["key"],
+        "time",
+        "value",
+        span,
+    )
+    seen = {ask: [e[2] for e in events if e[0] == ask[0] and ask[1] - span <= e[1] < ask[1]] * 2 for ask in asked}
+    expected = [(*ask, float(median(values)), len(values)) for ask, values in seen.items() if values]
+    assert_rows(counted_median(counts, ["key", "time"], "value"), expected)
 
 
 def test_first_and_previous_rows(series):
@@ -96,10 +114,16 @@ def test_lookup_matches_null_keys(spark):
 def test_other_runs_are_skipped_with_and_without_a_broadcast(spark):
     captures, runs = spark.range(10).toDF("run_id"), spark.range(2, 7, 2).toDF("run_id")
     assert_rows(skip_other_runs(captures, runs), [(2,), (4,), (6,)])
-    assert_rows(skip_other_runs(captures, runs, max_broadcast=2), [(2,), (4,), (6,)])
+    assert_rows(skip_other_runs(captures, runs, words=1), [(2,), (4,), (6,)])
     assert_rows(skip_other_runs(captures, runs.limit(0)), [])
 
 
+def test_a_full_bloom_filter_lets_others_pass_but_the_join_does_not(spark):
+    captures, runs = spark.range(1000).toDF("run_id"), spark.range(0, 1000, 2).selectExpr("int(id) AS run_id")
+    assert likely_of_runs(captures, runs, words=2).count() > 900
+    assert_rows(skip_other_runs(captures, runs, words=2), rows(runs))
+
+
 def similar_pairs(sets, threshold):
     pairs = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
     return [(a, b, shared / united) for a, b, shared, united in pairs if shared and shared >= threshold * united]

@@ -2,49 +2,64 @@
 
 One zstandard dictionary is trained on toxic texts and one on ordinary texts. Every window of a text is
 compressed with both; its gain is the number of bytes that the toxic dictionary saves. Held-out examples
-calibrate the gain at which a window is flagged, and how a text's gains turn into a probability.
+calibrate the gain at which a window is flagged, and how a text's flagged windows turn into a probability.
 
-Toxic texts differ from ordinary ones in a few words. Chance matches of syllables would drown these, so
-the compressor is given one 8-byte code per word and word stem: a term matches whole or not at all. For
-the same reason the dictionaries are trained against each other, and not to cover their own texts best.
+Most of a toxic text is ordinary. Dictionaries that cover their own texts best therefore differ mainly by chance, and
+that drowns the few words that matter. So the two are trained against each other: each is made of the excerpts of its
+texts in which every possible match is much more frequent than in the other class.
 """
 
+import re
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecrate.llm.columns import array_sum
+from pricecrate.llm.columns import ascii_lower
 from pricecrate.llm.shards import with_shard_results
-from pricecrate.llm.words import ASCII_NON_ALPHANUMERIC, Words, hashes_of, offsets_of
-from pricecrate.session import staged
+from pricecrate.llm.words import ASCII_NON_ALPHANUMERIC, offsets_of
+from pricecrate.session import in_parallel, staged
 
-_STEM_BYTES = 5
-_CODE = np.dtype("<i8")
-_WINDOW_CODES = 32
-_COMMON_CODES, _DISTINCTIVE_CODES = 32, 4096
+MATCH_BYTES = 6
+# From 64 bytes on, zstandard would also code single letters by their frequency, which blurs the gains.
+WINDOW_BYTES = 62
 
-# A term is distinctive if it is this much more frequent in its class, with this log-likelihood ratio.
-_MIN_FREQUENCY_RATIO, _MIN_EVIDENCE = 10, 6
+_SIGNS_TO_SPACES = bytes.maketrans(ASCII_NON_ALPHANUMERIC, b" " * len(ASCII_NON_ALPHANUMERIC))
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# No UTF-8 text has this byte, so no match runs across it.
+_GAP = b"\xff"
+# zstandard stores a window as it is unless it saves enough. A run of zeros after it makes sure that it does.
+_SURE_SAVING = bytes(40)
+
+# A match is telling if it is this much more frequent in its class, with this log-likelihood ratio.
+_MIN_FREQUENCY_RATIO, _MIN_EVIDENCE = 10, 8
 
 _CALIBRATION_FOLDS = 3
-_ORDINARY_WINDOWS_BELOW_THRESHOLD = 0.99
+_ORDINARY_WINDOWS_BELOW_THRESHOLD = 0.98
+# Log-likelihood ratios beyond about this much are damped, because the windows of a text aren't independent.
+_TRUSTED_EVIDENCE = 4
 _RIDGE = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two raw zstandard dictionaries, the gain that a flagged window exceeds, and the weights of the log-odds."""
+    """Two raw zstandard dictionaries and their calibration.
+
+    Attributes:
+        window_threshold: The gain that a flagged window exceeds.
+        flag_rates: The share of flagged windows in ordinary and in toxic texts.
+        weights: The constant and the slope that turn a text's evidence into log-odds.
+    """
 
     toxic: bytes
     ordinary: bytes
     window_threshold: int = 0
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
+    flag_rates: tuple[float, float] = (0.5, 0.5)
+    weights: tuple[float, float] = (0.0, 0.0)
 
 
 def train_toxicity_model(
@@ -53,8 +68,9 @@ def train_toxicity_model(
     """Learn from the whole texts of at most ``max_examples`` labelled ids of each class, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows with a null there are left out, and an id with both
-    labels is toxic. A third of the examples only calibrates. Scores reflect the share of toxic ids among all
-    labels; without any, every score is 0.5.
+    labels is toxic. A third of the examples calibrates dictionaries from the others; the final ones learn from all,
+    and have no limit but the examples. Scores reflect the share of toxic ids among all labels; without any, every
+    score is 0.5.
     """
     judged = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     judged = judged.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -67,106 +83,117 @@ def train_toxicity_model(
     chosen = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
     examples = staged(chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    model = _dictionaries(examples.where(~calibrates))
-    return _calibrated(model, examples.where(calibrates), totals)
+    calibrates, spark = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0, documents.sparkSession
+    words = staged(_word_uses(examples, calibrates))
+    calibrated, final = in_parallel(
+        spark,
+        lambda: _calibrated(_dictionaries(words, "training_uses"), examples.where(calibrates), totals),
+        lambda: _dictionaries(words, "uses"),
+    )
+    return replace(calibrated, toxic=final.toxic, ordinary=final.ordinary)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add the ``window_gains`` of each whole text, ``n_flagged`` windows, and the probability ``score``.
 
-    A null or wordless text has no windows, and scores like any text without a gain. Each row is scored alone,
-    without a shuffle, so repeated rows get equal results and an empty table stays empty.
+    The score weighs the flagged windows against the number that each class would have at that length. So a text
+    doesn't turn toxic by being long, and one rude line in a book shows in the gains but not in the score. A task
+    needs a few times the memory of its longest text.
+
+    A null or empty text has no windows, and gets the score of no evidence. Each row is scored alone, without a
+    shuffle, so repeated rows get equal results and an empty table stays empty.
     """
     measured = _with_flags(_with_gains(documents, model, text), model)
-    log_odds = sum(weight * feature for weight, feature in zip(model.weights, _features(), strict=True))
-    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    constant, slope = model.weights
+    return measured.withColumn("score", 1 / (1 + F.exp(-constant - slope * _evidence(model))))
 
 
-def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code of each word, followed by that of its stem if it is longer; and the offsets of the texts."""
-    words = Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
-    stems = pc.dictionary_encode(pc.binary_slice(words.vocabulary, 0, _STEM_BYTES))
-    stem_codes = ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]
-    has_stem = words.ends - words.starts > _STEM_BYTES
-    places = offsets_of(1 + has_stem)
-    codes = np.empty(places[-1], np.uint64)
-    codes[places[1:] - 1] = stem_codes[words.ids]
-    codes[places[:-1]] = hashes_of(words.vocabulary)[words.ids]
-    return codes.astype(_CODE), places[words.offsets]
+def compressors(model: ToxicityModel) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
+    """The ordinary and the toxic compressor. zstandard tunes itself to a dictionary's size, so both get the same."""
+    size_bits = max(len(model.ordinary), len(model.toxic), 2**14).bit_length()
+    table_bits = dict.fromkeys(("window_log", "hash_log", "chain_log"), size_bits + 2)
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, min_match=MATCH_BYTES, search_log=1, **table_bits
+    )
 
+    def compressor(content: bytes) -> zstandard.ZstdCompressor:
+        dictionary = zstandard.ZstdCompressionDict(content.center(2**size_bits, _GAP), zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+    return compressor(model.ordinary), compressor(model.toxic)
+
+
+def _word_uses(examples: DataFrame, calibrates: Column) -> DataFrame:
+    """How often each class uses each ``word``: once for each distinct word before it, so copies add next to nothing."""
+    listed = examples.select("toxic", ~calibrates, F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0))
+    pairs = listed.toDF("toxic", "trains", "word").withColumn("before", F.array_prepend("word", ""))
+    return (
+        pairs.select("toxic", "trains", F.inline_outer(F.arrays_zip("word", "before")))
+        .dropna()
+        .groupBy("toxic", "word", F.hash("before"))
+        .agg(F.bool_or("trains").alias("trains"))
+        .groupBy("toxic", F.format_string(" %s ", "word").cast("binary").alias("word"))
+        .agg(F.count("*").alias("uses"), F.count_if("trains").alias("training_uses"))
+    )
 
-def _dictionaries(examples: DataFrame) -> ToxicityModel:
-    """Each dictionary holds the terms that set its class apart, and then the most common ones of both.
 
-    A term counts once for each distinct term before it, so copies of a text add next to nothing.
-    """
+def _dictionaries(words: DataFrame, uses: str) -> ToxicityModel:
+    """Each dictionary holds the longest excerpts of its class's words in which every match is telling."""
+    used, is_toxic = words.where(F.col(uses) > 0), F.col("toxic")
+    sums = F.zeroifnull(F.sum(F.when(is_toxic, F.col(uses)))).alias("rude"), F.zeroifnull(F.sum(uses)).alias("both")
+    toxic_uses, all_uses = used.agg(*sums).first()
+    places = F.array_repeat(F.lit(0), F.length("word") - MATCH_BYTES + 1)
+    matches = F.array_distinct(F.transform(places, lambda _, at: F.substring("word", at + 1, MATCH_BYTES)))
+    counts = used.select("toxic", uses, F.explode(matches).alias("match")).groupBy("match").agg(*sums)
 
-    def code_pairs(texts: pa.Array) -> list:
-        codes, offsets = _codes(texts)
-        # Two codes back, even a stem finds another word. The first two codes of a text have none before them.
-        has_context = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets)) >= 2
-        before = np.roll(codes, 2) * has_context
-        pairs = pa.StructArray.from_arrays([before.astype(np.int16), codes], ["before", "code"])
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), pairs)]
+    def tells(own: Column, share: float) -> Column:
+        both, other = F.col("both"), F.col("both") - own
+        evidence = own * F.log(own / (both * share)) + F.zeroifnull(other * F.log(other / (both * (1 - share))))
+        return (own / share >= _MIN_FREQUENCY_RATIO * other / (1 - share)) & (evidence >= _MIN_EVIDENCE)
 
-    schema = "pairs array<struct<before: smallint, code: bigint>>"
-    uses = with_shard_results(examples, ["text"], schema, code_pairs).select("toxic", F.inline("pairs")).distinct()
-    counts = staged(uses.groupBy("code").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("both")))
-    toxic_uses, all_uses = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("both"))).first()
+    toxic_share, rude = (toxic_uses + 1) / (all_uses + 2), F.col("rude")
+    told = F.when(tells(rude, toxic_share), True).when(tells(F.col("both") - rude, 1 - toxic_share), False)
+    telling = {bytes(match): label for match, label in counts.select("match", told.alias("label")).dropna().collect()}
 
-    def best(merit: Column, limit: int) -> bytes:
-        ranked = counts.where(merit.isNotNull()).orderBy(merit.desc(), "code").select("code").take(limit)
-        return np.array([row.code for row in reversed(ranked)], _CODE).tobytes()
+    def excerpts_of(word: bytes, label: bool) -> list[bytes]:
+        marks = bytes(telling.get(word[at : at + MATCH_BYTES]) == label for at in range(len(word) - MATCH_BYTES + 1))
+        return [word[run.start() : run.end() + MATCH_BYTES - 1] for run in re.finditer(b"\x01+", marks)]
 
-    def distinctive(own: Column, share: float) -> bytes:
-        both, other = F.col("both"), F.col("both") - own
-        evidence = own * F.log(own / (both * share)) + F.zeroifnull(other * F.log(other / (both * (1 - share))))
-        stands_out = (own / share >= _MIN_FREQUENCY_RATIO * other / (1 - share)) & (evidence >= _MIN_EVIDENCE)
-        return best(F.when(stands_out, evidence), _DISTINCTIVE_CODES)
+    def cut(*columns: pa.Array) -> list:
+        return [list(map(excerpts_of, *(column.to_pylist() for column in columns)))]
 
-    toxic_share, common = (toxic_uses + 1) / (all_uses + 2), best(F.col("both"), _COMMON_CODES)
-    return ToxicityModel(
-        toxic=distinctive(F.col("toxic"), toxic_share) + common,
-        ordinary=distinctive(F.col("both") - F.col("toxic"), 1 - toxic_share) + common,
-    )
+    found = with_shard_results(used, ["word", "toxic"], "excerpts array<binary>", cut)
+    excerpts = sorted(found.select("toxic", F.explode("excerpts")).distinct().collect())
+    return ToxicityModel(*(_GAP.join(text for label, text in excerpts if label == own) for own in (True, False)))
 
 
 def _with_gains(documents: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    """Texts are read with A to Z in lower case and spaces for signs. Windows overlap, so that no match is cut."""
+
     def gains(texts: pa.Array) -> list:
-        codes, offsets = _codes(texts)
-        starts = [start for first, end in pairwise(offsets.tolist()) for start in range(first, end, _WINDOW_CODES)]
-        cuts, content = (np.array([*starts, len(codes)]) * _CODE.itemsize).tolist(), codes.tobytes()
-        # zstandard stores a window as it is unless it saves enough. A run of zeros makes sure that it does.
-        windows = [content[start:end] + bytes(40) for start, end in pairwise(cuts)]
-        saved = _compressed_sizes(windows, model.ordinary) - _compressed_sizes(windows, model.toxic)
-        return [pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), saved)]
+        windows, counts = [], []
+        for content in texts.cast(pa.large_binary()).fill_null(b"").to_pylist():
+            plain = b" %s " % content.lower().translate(_SIGNS_TO_SPACES)
+            starts = range(0, len(plain) - MATCH_BYTES + 1, WINDOW_BYTES - MATCH_BYTES + 1)
+            windows += [plain[start : start + WINDOW_BYTES] + _SURE_SAVING for start in starts]
+            counts.append(len(starts))
+        ordinary, toxic = (np.fromiter(map(len, map(each.compress, windows)), np.int32) for each in compressors(model))
+        return [pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ordinary - toxic)]
 
     return with_shard_results(documents, [text], "window_gains array<int>", gains)
 
 
-def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, window_log=16, hash_log=16, chain_log=16, min_match=7, search_log=1
-    )
-    # zstandard tunes itself to the size of a dictionary, so both are filled up to the same one.
-    filled = content.rjust((_COMMON_CODES + _DISTINCTIVE_CODES + 1) * _CODE.itemsize, b"\xff")
-    dictionary = zstandard.ZstdCompressionDict(filled, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int32, len(windows))
-
-
 def _with_flags(measured: DataFrame, model: ToxicityModel) -> DataFrame:
     flagged = F.filter("window_gains", lambda gain: gain > model.window_threshold)
     return measured.withColumn("n_flagged", F.size(flagged))
 
 
-def _features() -> list[Column]:
-    """A constant, the gain per window, and the share and the number of flagged windows."""
-    windows = F.size("window_gains") + 1
-    mean_gain = array_sum(F.col("window_gains")) / windows
-    return [F.lit(1.0), F.asinh(mean_gain), F.sqrt(F.col("n_flagged") / windows), F.log1p("n_flagged")]
+def _evidence(model: ToxicityModel) -> Column:
+    """The damped log-likelihood ratio of a text's flagged and unflagged windows."""
+    (ordinary, toxic), flagged = model.flag_rates, F.col("n_flagged")
+    ratio = flagged * log(toxic / ordinary) + (F.size("window_gains") - flagged) * log((1 - toxic) / (1 - ordinary))
+    return F.asinh(ratio / _TRUSTED_EVIDENCE)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, totals: dict[bool, int]) -> ToxicityModel:
@@ -175,13 +202,19 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, totals: dict[bool, in
     threshold = ordinary_gains.agg(F.percentile("gain", _ORDINARY_WINDOWS_BELOW_THRESHOLD)).first()[0]
     model = replace(model, window_threshold=max(int(threshold or 0), 0))
 
-    rows = sorted(_with_flags(measured, model).select("toxic", *_features()).collect())
+    flagged = _with_flags(measured, model)
+    rate = (F.sum("n_flagged") + 0.5) / (F.sum(F.size("window_gains")) + 1)
+    rates = dict(flagged.groupBy("toxic").agg(rate).collect())
+    if len(rates) == 2 and rates[False] < rates[True]:
+        model = replace(model, flag_rates=(rates[False], rates[True]))
+
     # One example of each class without any evidence keeps the fit defined when a class is missing.
-    table = np.array([*rows, *((label, 1, 0, 0, 0) for label in (False, True) if all(row[0] != label for row in rows))])
-    is_toxic = table[:, 0] == 1
-    share = (totals[True] + 0.5) / (sum(totals.values()) + 1)
-    weights = len(table) * np.where(is_toxic, share / is_toxic.sum(), (1 - share) / (~is_toxic).sum())
-    return replace(model, weights=tuple(_logistic_fit(table[:, 1:], is_toxic, weights).tolist()))
+    missing = [(label, 0.0) for label in (False, True) if label not in rates]
+    labels, evidence = np.array([*sorted(flagged.select("toxic", _evidence(model)).collect()), *missing]).T
+    is_toxic, share = labels == 1, (totals[True] + 0.5) / (sum(totals.values()) + 1)
+    weights = len(labels) * np.where(is_toxic, share / is_toxic.sum(), (1 - share) / (~is_toxic).sum())
+    constant, slope = _logistic_fit(np.column_stack([np.ones(len(labels)), evidence]), is_toxic, weights).tolist()
+    return replace(model, weights=(constant, max(slope, 0.0)))
 
 
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:

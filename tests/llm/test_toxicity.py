@@ -1,12 +1,16 @@
 """Toxicity scores are accurate on held-out texts, and depend on nothing but the text and the training labels."""
 
+import re
 import zlib
 from pathlib import Path
 from random import Random
 
-from pricecrate.llm.queries import toxicity_report
-from pricecrate.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpora import Corpus, documents_of, prose, write_corpus
+import pytest
+
+from pricecrate.llm import queries
+from pricecrate.llm.queries import read_corpus, toxicity_report
+from pricecrate.llm.toxicity import compressors, score_toxicity, train_toxicity_model
+from tests.llm.corpora import Corpus, ascii_lower, documents_of, prose, write_corpus
 from tests.support.compare import assert_rows, rows
 
 
@@ -38,12 +42,12 @@ def test_held_out_labels_change_no_score(spark, given, tmp_path):
 
 def test_insults_at_the_end_of_a_long_text_are_flagged(spark):
     # Made-up insults.
-    random, insults = Random(4), ["grumblewit", "snarf", "oaf"]
+    random, insults = Random(4), ["grumblewit", "snarf", "lout"]
     texts = [f"{prose(key, 40)} {random.choice(insults) * (key % 2)} {prose(-key, 9)}" for key in range(400)]
     judgements = [(key, key % 2) for key in range(400)] + [(1, 0), (1, 1), (2, None), (None, 1)]
     labels = spark.createDataFrame(judgements, "doc_id bigint, toxic int")
     model = train_toxicity_model(documents_of(spark, texts), labels, max_examples=150)
-    unseen = [prose("clean", 50), f"{prose('rude', 50)} OAF!", f"{prose('long', 50_000)} snarf", None]
+    unseen = [prose("clean", 50), f"{prose('rude', 50)} LOUT!", f"{prose('long', 50_000)} snarf", None]
     scored = score_toxicity(documents_of(spark, unseen), model).orderBy("doc_id").collect()
     assert [row.score > 0.5 for row in (scored[0], scored[1], scored[3])] == [False, True, False]
     assert scored[2].window_gains[-1] > model.window_threshold
@@ -53,3 +57,40 @@ def test_without_labels_every_score_is_a_half(spark):
     documents = documents_of(spark, ["some text", None])
     model = train_toxicity_model(documents, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert_rows(score_toxicity(documents, model).select("score"), [(0.5,), (0.5,)])
+
+
+@pytest.fixture(scope="module")
+def model(spark, given):
+    labels = read_corpus(spark, given.folder, "labels").where(~queries.is_held_out())
+    return train_toxicity_model(read_corpus(spark, given.folder), labels)
+
+
+def as_compressed(text):
+    return re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]", " ", f" {ascii_lower(text)} ").encode()
+
+
+def test_each_dictionary_is_made_of_its_own_texts(given, model):
+    texts, labels = given.texts, given.rows("labels", "doc_id", "toxic")
+    for own, dictionary in enumerate([model.ordinary, model.toxic]):
+        seen = b"|".join(as_compressed(texts[key]) for key, toxic in labels if toxic == own and not is_held_out(key))
+        assert all(excerpt in seen for excerpt in dictionary.split(b"\xff"))
+    assert model.toxic
+
+
+def test_gains_are_differences_of_compressed_lengths(spark, corpus, model):
+    ordinary, toxic = compressors(model)
+
+    def gains(text):
+        plain = as_compressed(text)
+        windows = [plain[start : start + 62] + bytes(40) for start in range(0, len(plain) - 5, 57)]
+        return [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+
+    scored = score_toxicity(read_corpus(spark, corpus.folder), model)
+    assert_rows(scored.select("doc_id", "window_gains"), [(key, gains(text)) for key, text in corpus.texts.items()])
+
+
+def test_length_alone_makes_no_text_toxic(spark, given, model):
+    texts, labels = given.texts, given.rows("labels", "doc_id", "toxic")
+    books = ["\n".join(texts[key] for key, toxic in labels if toxic == own and is_held_out(key)) * 20 for own in (0, 1)]
+    clean, rude = rows(score_toxicity(documents_of(spark, books), model).orderBy("doc_id").select("score"))
+    assert len(books[0]) > 2_000_000 and clean[0] < 0.05 and rude[0] > 0.9

@@ -85,10 +85,11 @@ def train_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Learn from ``url`` and ``verdict``, with contexts of up to ``order`` characters. Null verdicts are left out.
 
     URLs that differ only in scheme, case or digits count once, so that no single address can dominate.
-    A fifth of them is held out to calibrate. Both verdicts are taken to be equally likely beforehand.
+    Of each verdict about a fifth, and at least one, is held out to calibrate; a verdict's only URL does both.
+    Both verdicts are taken to be equally likely beforehand.
     """
     shapes = staged(examples.dropna(subset="verdict").select(_shape("url").alias("shape"), "verdict").distinct())
-    is_held_out = F.pmod(F.xxhash64("shape"), F.lit(_CALIBRATION_FOLDS)) == 0
+    is_held_out, calibrates = _calibration_fold(shapes)
     grams = shapes.where(~is_held_out).select("verdict", F.explode(_grams(order)).alias("gram"))
     successors = (
         grams.groupBy("gram")
@@ -103,7 +104,7 @@ def train_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
         return F.struct(F.sum(verdict).alias("total"), F.map_from_entries(seen).alias("counts")).alias(verdict)
 
     model = UrlModel(staged(successors.groupBy("context").agg(statistics(ALLOW), statistics(BLOCK))), order)
-    return _calibrated(model, _log_ratios(shapes.where(is_held_out), model))
+    return _calibrated(model, _log_ratios(shapes.where(calibrates), model))
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
@@ -122,6 +123,17 @@ def _shape(url: str) -> Column:
     return F.translate(F.regexp_replace(printable, "^[a-z]+://", ""), "123456789", "0" * 9)
 
 
+def _calibration_fold(shapes: DataFrame) -> tuple[Column, Column]:
+    """Which shapes are held out, and which calibrate: those at the low end of their own verdict's range of hashes."""
+    draw, is_held_out, calibrates = F.pmod(F.xxhash64("shape"), F.lit(2**30)), F.lit(False), F.lit(False)
+    ranges = shapes.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("verdict").agg(F.min(draw), F.max(draw))
+    for verdict, lowest, highest in ranges.collect():
+        is_own, end = F.col("verdict") == verdict, lowest + (highest - lowest) // _CALIBRATION_FOLDS
+        is_held_out |= is_own & (draw < end)
+        calibrates |= is_own & (draw <= end)
+    return is_held_out, calibrates
+
+
 def _key(shape: Column) -> Column:
     return F.unhex(F.md5(shape))
 

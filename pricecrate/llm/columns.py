@@ -1,5 +1,6 @@
 """Column helpers that several operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,11 @@ def unpacked(rows: DataFrame, struct: str) -> DataFrame:
     return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used: as the element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

@@ -1,26 +1,33 @@
 """Find passages of benchmark items in training texts.
 
-Each task builds an FM-index of every shard that it scans, and searches all benchmark phrases in it. The
-corpus is never shuffled; the benchmark is sent to the tasks, in blocks of bounded size.
+Each task builds one FM-index of every shard that it scans, and searches all benchmark phrases in it. The corpus is
+neither shuffled nor copied. The benchmark is cut into words once and stored in the shared folder, in blocks of bounded
+size, which the tasks read past each index one at a time.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecrate.llm.columns import array_sum, or_empty, unused_name
+from pricecrate.llm.columns import array_sum, once, or_empty
 from pricecrate.llm.fm_index import NO_SYMBOL, FMIndex
-from pricecrate.llm.shards import per_worker, with_shard_results
+from pricecrate.llm.shards import SHARD_BYTES, shards, with_shard_results
 from pricecrate.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, offsets_of, per_text, positions_in
-from pricecrate.session import staged
+from pricecrate.session import scratch_folder
+from pricecrate.sources.files import open_location
+from pricecrate.sources.filesystem import Folder
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start_byte: bigint, end_byte: bigint>>"
+_BLOCK = "item_ids array<string>, word_counts array<bigint>, vocabulary array<binary>, word_ids binary"
+_WORD_ID = np.dtype("<i4")
 _TEXT_END, _FIRST_WORD = 1, 2
-_BYTES_PER_ITEM = 16
 
 
 def find_contamination(
@@ -29,7 +36,7 @@ def find_contamination(
     window: int = 13,
     min_hit_percent: int = 5,
     text: str = "text",
-    block_bytes: int = 8 * 2**20,
+    block_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Mark every word of a text that lies in an occurrence of ``window`` consecutive words of an item.
 
@@ -41,14 +48,12 @@ def find_contamination(
     and ``contaminated``: at least one word and ``min_hit_percent`` of all words are marked.
 
     A null or empty text has no words and is clean, as is every text if the benchmark is empty. Repeated rows
-    get equal results. The corpus is read once for every ``block_bytes`` of benchmark.
+    get equal results. A task needs up to 30 times the memory of its longest text, or of ``block_bytes`` of the
+    benchmark, on which no result depends.
     """
-    earlier = unused_name(documents, "_earlier_items")
-    found = documents.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        so_far = staged(found) if number else found
-        searched = _search(so_far.withColumnRenamed("item_ids", earlier), text, items, window)
-        found = searched.withColumn("item_ids", F.sort_array(F.array_union(earlier, "item_ids"))).drop(earlier)
+    mark = partial(_mark, _stored_blocks(benchmark, block_bytes), window)
+    found = with_shard_results(documents, [text], f"spans {_SPANS}, n_words bigint, item_ids array<string>", mark)
+    found = found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
 
     hits = F.col("n_hit")
     return found.withColumn("n_hit", array_sum(F.col("spans.n_words"))).withColumn(
@@ -65,87 +70,93 @@ def without_spans(text: str = "text", spans: str = "spans") -> Column:
         parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
         return F.when(content.isNotNull(), F.array_join(parts, ""))
 
-    # As the element of an array, the text is turned into bytes once and not once per span.
-    return F.transform(F.array(F.col(text).cast("binary")), remainder)[0]
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """Fetch the items in one or more blocks, each measured first: at most ``block_bytes``, or a single item."""
-    items = benchmark.select(or_empty(F.col("item_id").cast("string")), or_empty("text")).toDF("item_id", "text")
-    size = F.octet_length("item_id") + F.octet_length("text") + _BYTES_PER_ITEM
-    content_hash = F.xxhash64("item_id", "text")
-
-    def halves(block: DataFrame, bit: int) -> Iterator[list[tuple[str, str]]]:
-        total, is_mixed = block.agg(F.sum(size), F.min(content_hash) != F.max(content_hash)).first()
-        if is_mixed and total > block_bytes:
-            for value in (0, 1):
-                yield from halves(block.where(F.bit_get(content_hash, F.lit(bit)) == value), bit + 1)
-        elif total or not bit:
-            yield sorted(map(tuple, block.collect() if is_mixed else block.take(1)))
-
-    return halves(items, 0)
-
-
-def _search(rows: DataFrame, text: str, items: list[tuple[str, str]], window: int) -> DataFrame:
-    """Widen ``spans`` by the occurrences of one block of items, and list those items."""
-    phrases = per_worker(rows.sparkSession, _Phrases, items, window)
-    schema = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
-    return with_shard_results(rows, [text, "spans"], schema, lambda texts, spans: phrases().mark(texts, spans))
-
-
-class _Phrases:
-    """The distinct windows of a block of items, and the items that hold each."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = Words(pa.array([text for _, text in items], pa.string()), ASCII_NON_ALPHANUMERIC, lower=True)
-        self._vocabulary = words.vocabulary
-
-        starts = words.window_starts(window)
-        windows = np.full((len(starts), window), NO_SYMBOL, np.int32)
-        for step in range(window):
-            inside = words.remaining[starts] > step
-            windows[inside, step] = words.ids[starts[inside] + step]
-        self._phrases, phrase_of, holders = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-        self._lengths = np.count_nonzero(self._phrases != NO_SYMBOL, axis=1)
-        self._holders, self._holder_offsets = words.owners[starts[np.argsort(phrase_of)]], offsets_of(holders)
-
-    def mark(self, texts: pa.Array, earlier_spans: pa.Array) -> tuple:
-        """For each text of a shard: its number of words, its spans merged with the earlier ones, and its items."""
-        words = Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
-        # An end mark follows each text, so that neither a phrase nor a merged span runs into the next one.
-        symbols = np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _TEXT_END)
-        text_starts = offsets_of(words.counts + 1)
-        phrases, starts = self._occurrences(FMIndex(symbols), words.vocabulary)
-
-        earlier = earlier_spans.flatten()
-        earlier_starts = np.repeat(text_starts[:-1], earlier_spans.value_lengths()) + earlier.field("first_word")
-        is_hit = covered(
-            np.append(starts, earlier_starts),
-            np.append(starts + self._lengths[phrases], earlier_starts + earlier.field("n_words")),
-            len(symbols),
-        )
-        owners = np.searchsorted(text_starts, starts, "right") - 1
-        return words.counts, _spans(words, is_hit, text_starts), self._items(owners, phrases, len(texts))
-
-    def _occurrences(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The phrase and the position of every occurrence in an indexed shard."""
-        known = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).to_numpy()
-        shared = np.flatnonzero(known >= 0)
+    return once(F.col(text).cast("binary"), remainder)
+
+
+def _stored_blocks(benchmark: DataFrame, block_bytes: int) -> str:
+    """A new folder with one file for each block of items, whose words are numbered within that block."""
+
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in (batch[shard] for batch in batches for shard in shards(batch["text"], block_bytes)):
+            words = Words(items["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+            lists = items["item_id"], pa.array(words.counts), words.vocabulary.cast(pa.binary())
+            columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
+            word_ids = pa.array([words.ids.astype(_WORD_ID).tobytes()])
+            yield pa.record_batch([*columns, word_ids], ["item_ids", "word_counts", "vocabulary", "word_ids"])
+
+    items = benchmark.select(or_empty(F.col("item_id").cast("string")), "text").toDF("item_id", "text")
+    folder = Folder(benchmark.sparkSession, scratch_folder(benchmark.sparkSession, "benchmark")).path
+    items.hint("rebalance").mapInArrow(blocks_of, _BLOCK).write.option("maxRecordsPerFile", 1).parquet(folder)
+    return folder
+
+
+def _read_blocks(folder: str) -> Iterator["_Items"]:
+    filesystem, path = open_location(folder)
+    for file in filesystem.get_file_info(FileSelector(path)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=filesystem) as stored:
+                yield from map(_Items, stored.iter_batches(1, use_threads=False))
+
+
+def _mark(folder: str, window: int, texts: pa.Array) -> tuple:
+    """For each text of a shard: its merged spans, its number of words, and the items found in it."""
+    words = Words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
+    # An end mark follows each text, so that neither a phrase nor a merged span runs into the next one.
+    symbols = np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _TEXT_END)
+    index, text_starts = FMIndex(symbols), offsets_of(words.counts + 1)
+
+    is_hit, owners, item_ids = np.zeros(len(symbols), bool), [np.empty(0, np.int64)], [pa.array([], pa.string())]
+    for items in _read_blocks(folder):
+        holders, (first_rows, end_rows, lengths) = items.search(index, words.vocabulary, window)
+        # Equal phrases have equal rows in the index, and are located only once.
+        _, examples, phrase_of = np.unique(first_rows << 32 | lengths, return_index=True, return_inverse=True)
+        phrases, rows = positions_in(first_rows[examples], end_rows[examples])
+        starts = index.locate(rows)
+        is_hit |= covered(starts, starts + lengths[examples][phrases], len(symbols))
+
+        phrases, in_texts = _distinct_pairs(phrases, np.searchsorted(text_starts, starts, "right") - 1)
+        held, holders = _distinct_pairs(phrase_of, holders)
+        numbers, places = positions_in(np.searchsorted(held, phrases), np.searchsorted(held, phrases, "right"))
+        in_texts, found = _distinct_pairs(in_texts[numbers], holders[places])
+        owners.append(in_texts)
+        item_ids.append(items.item_ids.take(found))
+
+    order = np.argsort(owners := np.concatenate(owners))
+    listed = per_text(pa.concat_arrays(item_ids).take(order), owners[order], len(texts))
+    return _spans(words, is_hit, text_starts), words.counts, listed
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(first << 32 | second), 2**32)
+
+
+class _Items:
+    """One stored block of benchmark items."""
+
+    def __init__(self, block: pa.RecordBatch):
+        self.item_ids, counts, self._vocabulary = (block.column(number).flatten() for number in range(3))
+        self._offsets = offsets_of(counts.to_numpy())
+        self._word_ids = np.frombuffer(block["word_ids"][0].as_buffer(), _WORD_ID)
+
+    def search(self, index: FMIndex, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each window that occurs in an indexed shard: its item, and its first row, end row and length."""
+        known = pc.index_in(vocabulary, self._vocabulary.cast(vocabulary.type)).fill_null(-1).to_numpy()
         symbol_of = np.zeros(len(self._vocabulary) + 1, np.int32)
-        symbol_of[known[shared]], symbol_of[NO_SYMBOL] = shared + _FIRST_WORD, NO_SYMBOL
-
-        spelled = symbol_of[self._phrases]
-        possible = np.flatnonzero(spelled.all(axis=1))
-        numbers, rows = positions_in(*index.search(spelled[possible]))
-        return possible[numbers], index.locate(rows)
-
-    def _items(self, owners: np.ndarray, phrases: np.ndarray, texts: int) -> pa.ListArray:
-        """The items that hold the phrases found in each text."""
-        owners, phrases = np.divmod(np.unique(owners << 32 | phrases), 2**32)
-        numbers, places = positions_in(self._holder_offsets[phrases], self._holder_offsets[phrases + 1])
-        owners, items = np.divmod(np.unique(owners[numbers] << 32 | self._holders[places]), 2**32)
-        return per_text(self._item_ids.take(items), owners, texts)
+        symbol_of[known] = np.arange(len(known)) + _FIRST_WORD
+        spelled = symbol_of[self._word_ids]
+
+        firsts, ends = self._offsets[:-1], self._offsets[1:]
+        widths = np.minimum(ends - firsts, window)
+        holders, starts = positions_in(firsts, ends - widths + (widths > 0))
+        unknown = offsets_of(spelled == 0)
+        is_possible = unknown[starts] == unknown[starts + widths[holders]]
+        holders, starts = holders[is_possible], starts[is_possible]
+
+        steps, lengths = np.arange(window), widths[holders]
+        phrases = np.where(steps < lengths[:, None], spelled.take(starts[:, None] + steps, mode="clip"), NO_SYMBOL)
+        ranges = np.stack([*index.search(phrases), lengths])
+        occurs = ranges[0] < ranges[1]
+        return holders[occurs], ranges[:, occurs]
 
 
 def _spans(words: Words, is_hit: np.ndarray, text_starts: np.ndarray) -> pa.ListArray:

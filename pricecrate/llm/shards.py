@@ -18,14 +18,18 @@ SHARD_BYTES = 2 * 2**20
 
 
 def shards(texts: pa.Array, shard_bytes: int = SHARD_BYTES) -> Iterator[slice]:
-    """Cut a batch into stretches of whole texts. Each exceeds ``shard_bytes`` by less than its last text.
+    """Cut a batch into stretches of whole texts. Each exceeds ``shard_bytes`` by less than its last text."""
+    return stretches(pc.binary_length(texts).fill_null(0).to_numpy(), shard_bytes)
+
+
+def stretches(sizes: np.ndarray, shard_bytes: int) -> Iterator[slice]:
+    """The same for rows of any kind, by their ``sizes``.
 
     Workers are reused, and their allocators would keep the most that any shard needed. So Arrow's spare memory is
     handed back after each shard, and that of numpy and other libraries after the batch.
     """
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     numbers = (np.cumsum(sizes) - sizes) // shard_bytes
-    cuts = [0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]
+    cuts = [0, *np.flatnonzero(np.diff(numbers)) + 1, len(sizes)]
     for start, end in pairwise(cuts):
         yield slice(start, end)
         pa.default_memory_pool().release_unused()

@@ -1,5 +1,7 @@
 """The FM-index finds what a plain search finds, and contaminated passages are marked and removed."""
 
+from collections import defaultdict
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from pricecrate.llm.decontamination import find_contamination, without_spans
 from pricecrate.llm.fm_index import NO_SYMBOL, FMIndex, suffix_array
 from pricecrate.llm.queries import contamination_report
 from pricecrate.llm.statements import CONTAMINATION
-from tests.llm.corpora import documents_of, prose
+from tests.llm.corpora import digest, documents_of, plain_words, prose
 from tests.support.compare import assert_rows
 
 sequences = st.lists(st.integers(1, 5), min_size=1, max_size=300)
@@ -60,3 +62,29 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     documents = documents_of(spark, [f"{item}{' filler' * count}" for count in (247, 248)])
     found = find_contamination(documents, items_of(spark, [item]))
     assert_rows(found.select("n_words", "n_hit", "contaminated"), [(260, 13, True), (261, 13, False)])
+
+
+def test_the_report_equals_a_plain_search(spark, corpus):
+    holders, expected = defaultdict(set), []
+    for item_id, text in corpus.rows("benchmark", "item_id", "text"):
+        words = plain_words(text)
+        for start in range(max(len(words) - 12, bool(words))):
+            holders[tuple(words[start : start + 13])].add(str(item_id))
+    widths = set(map(len, holders))
+    for doc_id, text in corpus.texts.items():
+        words, hit, items = plain_words(text), set(), set()
+        for start, end in ((start, start + width) for width in widths for start in range(len(words) - width + 1)):
+            if found := holders.get(tuple(words[start:end])):
+                hit.update(range(start, end))
+                items |= found
+        is_contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        expected.append((doc_id, len(words), len(hit), len(items), digest(",".join(sorted(items))), is_contaminated))
+    assert_rows(contamination_report(spark, corpus.folder), expected)
+
+
+def test_many_blocks_of_items_take_one_pass_over_the_corpus(spark):
+    shared = prose("instruction", 13)
+    items = items_of(spark, [f"{shared} {prose(number, 20)}" for number in range(300)])
+    found = find_contamination(documents_of(spark, [prose(7, 20), shared, "none"]), items, block_bytes=2000)
+    assert_rows(found.selectExpr("doc_id", "n_hit", "size(item_ids)"), [(0, 20, 1), (1, 13, 300), (2, 0, 0)])
+    assert not found.inputFiles() and found._jdf.queryExecution().executedPlan().toString().count("ArrowEval") == 1

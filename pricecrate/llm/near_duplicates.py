@@ -4,10 +4,12 @@ Candidate pairs never become rows, and no bucket is cut short:
 
 1. Documents with equal sets are linked at once, and only one of them goes on.
 2. Every band bucket elects the member that collides most as its hub. The buckets of one hub are a circle.
+   Circles that mostly hold the same members, as those of one page template do, are merged.
 3. Circles are cut into blocks of bounded weight. Each block is compared within itself and with the hub.
    That settles all small circles, and connects a family of near copies of any size in linear time.
 4. What is left are the members of large circles that aren't connected to the hub. Most share too few
-   shingles with other components to have any further link. The rest meet every other block of their circle.
+   shingles with other components to have any further link. The rest are reduced to their differences from
+   what most of the circle has, which makes their blocks far larger, and meet every other block of it.
 """
 
 from collections.abc import Iterator
@@ -23,13 +25,15 @@ from pyspark.sql import functions as F
 from pricecrate.llm import setsketch
 from pricecrate.llm.columns import unused_name
 from pricecrate.llm.shards import shards, with_shard_results
-from pricecrate.llm.shingles import Likeness, linked_labels, shingle_sets
+from pricecrate.llm.shingles import Likeness, linked_by_differences, linked_labels, shingle_sets
 from pricecrate.operators.components import connected_components
 from pricecrate.operators.joins import broadcast_if_few, lookup
-from pricecrate.session import staged
+from pricecrate.session import shuffle_tasks, staged
 
 # A member weighs its shingles plus this much, so that a block has at most about 500 members.
 _MEMBER_WEIGHT = 512
+# The same where only its differences are compared, which is far cheaper for a pair.
+_DIFFERING_MEMBER_WEIGHT = 32
 BLOCK_WEIGHT = 2**18
 
 
@@ -62,7 +66,7 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and is a group of its own. Rows with the same id are one document,
     which has the links of all their texts. A row without an id joins no group and is kept. An empty table
-    gives an empty result.
+    gives an empty result. A task needs up to 30 times the memory of its longest text.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sketched = with_sketches(texts, likeness).withColumn("buckets", _band_keys(likeness))
@@ -71,17 +75,21 @@ def near_duplicate_groups(
     copies = staged(_exact_copies(linkable))
     originals = linkable.join(broadcast_if_few(copies), ["doc_id", "fingerprint"], "left_anti")
 
-    circles = staged(_circles(originals))
+    circles, is_large = staged(_circles(originals)), _block_count(block_weight) > 1
+    has_large = not circles.where(is_large).isEmpty()
+    circles = staged(_merged(circles, block_weight)) if has_large else circles
     texts = _texts_of(circles, texts)
     near_links = _links(_tiles_with_hubs(circles, block_weight), texts, likeness)
     components = connected_components(copies.select("doc_id", "original").union(near_links))
     groups = _relabelled(sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("label")), components)
 
-    unsettled = circles.where(_block_count(block_weight) > 1)
-    if not unsettled.isEmpty():
-        texts = _texts_of(unsettled, texts)
-        tiles = _tiles_of_outsiders(_still_linkable(unsettled, components, texts, likeness), block_weight)
-        groups = _relabelled(groups, connected_components(_links(tiles, texts, likeness)))
+    if has_large:
+        unsettled = circles.where(is_large)
+        sets = _shingle_sets(_texts_of(unsettled, texts), components, likeness)
+        members = _still_linkable(unsettled, components, sets, likeness)
+        if not members.isEmpty():
+            tiles = _tiles_of_outsiders(_with_differences(members, sets), block_weight)
+            groups = _relabelled(groups, connected_components(_exact_links(tiles, likeness)))
     kept = F.col("doc_id").eqNullSafe(F.col("label"))
     return groups.select("doc_id", "n_shingles", F.col("label").alias("component_id"), kept.alias("kept"))
 
@@ -94,16 +102,17 @@ def drop_near_duplicates(
     That is the row with the smallest id; if the id is repeated, the one whose text sorts last. Rows without
     an id all stay.
     """
-    copies = near_duplicate_groups(documents, likeness, doc_id, text).where(~F.col("kept"))
-    has_id, place = F.col(doc_id).isNotNull(), unused_name(documents, "_place")
-    return (
-        documents.where(has_id)
-        .withColumn(place, F.row_number().over(Window.partitionBy(doc_id).orderBy(F.desc(text))))
-        .where(F.col(place) == 1)
-        .drop(place)
-        .join(copies.select(F.col("doc_id").alias(place)).distinct(), F.col(doc_id) == F.col(place), "left_anti")
-        .unionByName(documents.where(~has_id))
-    )
+    groups = near_duplicate_groups(documents, likeness, doc_id, text).where(F.col("doc_id").isNotNull())
+    fates = groups.groupBy("doc_id", "kept").count()
+    exceptions, other = staged(fates.where(~F.col("kept") | (F.col("count") > 1))), unused_name(documents, "_other")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return documents.join(broadcast_if_few(ids.select("doc_id").toDF(other)), F.col(doc_id) == F.col(other), how)
+
+    # Only the texts of repeated ids are sorted.
+    place = F.row_number().over(Window.partitionBy(doc_id).orderBy(F.desc(text)))
+    chosen = joined(exceptions.where("kept"), "left_semi").withColumn(other, place).where(F.col(other) == 1)
+    return joined(exceptions, "left_anti").union(chosen.drop(other))
 
 
 def _band_keys(likeness: Likeness) -> Column:
@@ -134,12 +143,32 @@ def _circles(originals: DataFrame) -> DataFrame:
     # One number to maximise keeps this a hash aggregate; the hash in its lower half only breaks ties.
     merit = F.shiftleft("collisions", 20) + F.pmod(F.xxhash64("doc_id"), F.lit(2**20))
     hubs = colliding.groupBy("bucket").agg(F.max_by("doc_id", merit).alias("hub"))
-    members = staged(lookup(colliding, hubs, ["bucket"]).select("hub", "doc_id", "n_shingles").distinct())
-    return lookup(members, members.groupBy("hub").agg(*_totals()), ["hub"])
+    return _with_totals(lookup(colliding, hubs, ["bucket"]))
+
+
+def _with_totals(members: DataFrame) -> DataFrame:
+    once = staged(members.select("hub", "doc_id", "n_shingles").distinct())
+    return lookup(once, once.groupBy("hub").agg(*_totals()), ["hub"])
+
 
+def _totals(weight: Column | None = None) -> tuple[Column, Column]:
+    weight = F.col("n_shingles") + _MEMBER_WEIGHT if weight is None else weight
+    return F.count("*").alias("size"), F.sum(weight).alias("weight")
 
-def _totals() -> tuple[Column, Column]:
-    return F.count("*").alias("size"), F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
+
+def _merged(circles: DataFrame, block_weight: int) -> DataFrame:
+    """Merge the circles that touch the same heaviest one, wherever comparing their union is about as cheap.
+
+    That is so if they share most of their members, whose texts would otherwise be sent to each of them.
+    """
+    cost = F.col("weight").cast("double") * F.greatest("weight", F.lit(block_weight))
+    heaviest = circles.withColumn("heaviest", F.max(F.struct("weight", "hub")).over(Window.partitionBy("doc_id")))
+    leaders = staged(heaviest.groupBy("hub").agg(F.max("heaviest").hub.alias("leader"), F.max(cost).alias("cost")))
+    united = lookup(circles, leaders, ["hub"]).select("leader", "doc_id", "n_shingles").distinct()
+    apart = leaders.groupBy("leader").agg(F.sum("cost").alias("cost_apart"))
+    paying = united.groupBy("leader").agg(*_totals()).join(apart, "leader").where(cost <= 2 * F.col("cost_apart"))
+    led = lookup(circles, lookup(leaders, paying, ["leader"], "left_semi"), ["hub"], "left")
+    return _with_totals(led.withColumn("hub", F.coalesce("leader", "hub")))
 
 
 def _block_count(block_weight: int) -> Column:
@@ -151,53 +180,83 @@ def _tiles_with_hubs(circles: DataFrame, block_weight: int) -> DataFrame:
     blocks = _block_count(block_weight)
     own = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
     tiles = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
-    return circles.select(
-        "hub", F.explode(tiles).alias("tile"), F.lit(0).alias("block"), "doc_id", F.col("doc_id").alias("label")
-    )
+    return circles.select("hub", F.explode(tiles).alias("tile"), "doc_id")
 
 
-def _still_linkable(circles: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that share enough shingles with other components for a link, and whether they are ``with_hub``."""
+def _shingle_sets(texts: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``shingles`` and the ``label`` so far of each text, with a ``set_id`` that tells those of one id apart."""
     labelled = _relabelled(texts.withColumn("label", F.col("doc_id")), components)
 
     def sets_of(shard: pa.Array) -> list:
         return [[each.view(np.int64) for each in shingle_sets(shard, likeness.shingle_words)]]
 
-    sets = staged(with_shard_results(labelled, ["text"], "shingles array<bigint>", sets_of).drop("text"))
-    shingles = sets.withColumn("n_shingles", F.size("shingles")).select(
-        "doc_id", "label", "n_shingles", F.explode("shingles").alias("shingle")
-    )
+    sets = with_shard_results(labelled, ["text"], "shingles array<bigint>", sets_of).drop("text")
+    return staged(sets.withColumns({"set_id": F.monotonically_increasing_id(), "n_shingles": F.size("shingles")}))
+
+
+def _still_linkable(circles: DataFrame, components: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that share enough shingles with other components for a link, and whether they are ``with_hub``.
+
+    A circle in which all of them are with the hub is left out.
+    """
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_spread")).where("is_spread")
     hopeful = (
         lookup(shingles, spread, ["shingle"], "left_semi")
-        .groupBy("doc_id", "label", "n_shingles")
+        .groupBy("doc_id", "set_id", "label", "n_shingles")
         .count()
         .where(100 * F.col("count") >= likeness.min_percent * F.col("n_shingles"))
     )
     hub_labels = _relabelled(circles.select("hub", "doc_id", F.col("hub").alias("label")), components)
     remaining = hub_labels.withColumnRenamed("label", "hub_label").join(hopeful, "doc_id")
-    with_hub = F.col("label") == F.col("hub_label")
-    return staged(remaining.select("hub", "doc_id", "n_shingles", "label", with_hub.alias("with_hub")))
+    members = staged(remaining.select("hub", "set_id", (F.col("label") == F.col("hub_label")).alias("with_hub")))
+    return lookup(members, members.where(~F.col("with_hub")).select("hub").distinct(), ["hub"], "left_semi")
+
+
+def _with_differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give each member its ``differences``: the shingles that only it has, or only more than half of its circle."""
+    filled = lookup(members, sets, ["set_id"])
+    counts = filled.select("hub", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").count()
+    sized = lookup(counts, members.groupBy("hub").agg(F.count("*").alias("size")), ["hub"])
+    # These are fewer than twice the shingles of an average member.
+    cores = sized.where(2 * F.col("count") > F.col("size")).groupBy("hub").agg(F.collect_list("shingle").alias("core"))
+    core = F.coalesce("core", F.array())
+    differences = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
+    reduced = lookup(filled, cores, ["hub"], "left").withColumn("differences", differences)
+    return staged(reduced.drop("shingles", "core"))
 
 
 def _tiles_of_outsiders(members: DataFrame, block_weight: int) -> DataFrame:
     """One tile for each pair of blocks of a circle, except where both hold members of the hub's component."""
-    sides = members.groupBy("hub", "with_hub").agg(*_totals()).withColumn("blocks", _block_count(block_weight))
+    totals = _totals(F.size("differences") + _DIFFERING_MEMBER_WEIGHT)
+    sides = members.groupBy("hub", "with_hub").agg(*totals).withColumn("blocks", _block_count(block_weight))
     layouts = sides.groupBy("hub").agg(
         F.sum(F.when(~F.col("with_hub"), F.col("blocks"))).alias("outer"), F.sum("blocks").alias("total")
     )
-    outer, total, block, spread = F.col("outer"), F.col("total"), F.col("block"), F.xxhash64("doc_id")
-    placed = lookup(members, layouts.where(outer > 0), ["hub"]).withColumn(
+    outer, total, block, spread = F.col("outer"), F.col("total"), F.col("block"), F.xxhash64("set_id")
+    placed = lookup(members, layouts, ["hub"]).withColumn(
         "block", F.when(F.col("with_hub"), outer + F.pmod(spread, total - outer)).otherwise(F.pmod(spread, outer))
     )
     partners = F.sequence(F.lit(0), F.when(F.col("with_hub"), outer).otherwise(total) - 1)
     tiles = F.transform(partners, lambda partner: F.least(block, partner) * total + F.greatest(block, partner))
-    return placed.select("hub", F.explode(tiles).alias("tile"), "block", "doc_id", "label")
+    return placed.select("hub", F.explode(tiles).alias("tile"), "block", "label", "n_shingles", "differences")
+
+
+def _exact_links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the members of each tile. It stands for far more work than bytes, so Spark must not merge their tasks."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        columns = (tile[name].to_numpy() for name in ("n_shingles", "label", "block"))
+        links = linked_by_differences(tile["differences"].combine_chunks(), *columns, likeness)
+        return pa.table(list(links.T), ["label", "other"])
+
+    dealt = tiles.repartition(4 * shuffle_tasks(tiles.sparkSession), "hub", "tile")
+    return dealt.groupBy("hub", "tile").applyInArrow(compare, "label bigint, other bigint")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Bring the texts of each tile together, and list the labels that turn out to be connected."""
-    filled = broadcast_if_few(staged(tiles)).join(texts, "doc_id").select("hub", "tile", "block", "label", "text")
+    """Bring the texts of each tile together, and list the ids that turn out to be connected."""
+    filled = broadcast_if_few(staged(tiles)).join(texts, "doc_id")
     in_order = filled.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
     return in_order.mapInArrow(partial(_compare_tiles, likeness), "label bigint, other bigint")
 
@@ -208,7 +267,7 @@ def _compare_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Ite
         for texts in rows["text"].chunks:
             sets += shingle_sets(texts, likeness.shingle_words)
             registers.append(setsketch.sketch(sets[-len(texts) :], likeness.registers))
-        columns = sets, np.concatenate(registers), rows["label"].to_numpy(), rows["block"].to_numpy()
+        columns = sets, np.concatenate(registers), rows["doc_id"].to_numpy()
         links = [linked_labels(*(column[start:end] for column in columns), likeness) for start, end in pairwise(cuts)]
         yield pa.record_batch(list(np.concatenate(links).T), ["label", "other"])
 

@@ -1,17 +1,20 @@
 """Shingle sets, and the comparison of the bounded number of texts in one tile."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from pricecrate.llm import setsketch
-from pricecrate.llm.words import GOLDEN, WHITE_SPACE, Words
+from pricecrate.llm.words import GOLDEN, WHITE_SPACE, Words, offsets_of, positions_in
 
 _MAX_PAIRS_AT_ONCE = 4096
-_BITSET_WORDS_AT_ONCE = 2**20
+_BITSET_WORDS_AT_ONCE = _COUNTS_AT_ONCE = 2**20
+# A product of matrices counts one value for this many pairs in the time that it takes to look up one.
+_PAIRS_PER_LOOKUP = 400
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,16 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def linked_labels(
-    sets: Sequence[np.ndarray], registers: np.ndarray, labels: np.ndarray, blocks: np.ndarray, likeness: Likeness
+    sets: Sequence[np.ndarray], registers: np.ndarray, labels: np.ndarray, likeness: Likeness
 ) -> np.ndarray:
     """Pairs of labels that say which members of a tile near copies connect; fewer pairs than members.
 
-    Members with the same label are known to be connected. If they come from two blocks, only pairs across
-    these count. A pair must share a band, pass the joint estimate, and then the comparison of the full sets.
+    Members with the same label are known to be connected. A pair must share a band, pass the joint estimate,
+    and then the comparison of the full sets.
     """
     names, roots = np.unique(labels, return_inverse=True)
     sizes = np.array([len(members) for members in sets])
     open_pairs = np.triu(_share_a_band(registers, likeness), 1) & (roots[:, None] != roots)
-    if blocks.min() != blocks.max():
-        open_pairs &= blocks[:, None] != blocks
     candidates, bitsets = np.flatnonzero(open_pairs), None
 
     while len(candidates):
@@ -74,6 +75,53 @@ def linked_labels(
     return np.column_stack([labels, names[roots]])[labels != names[roots]]
 
 
+def linked_by_differences(
+    differences: pa.ListArray, sizes: np.ndarray, labels: np.ndarray, blocks: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """The same, exactly, for sets of known ``sizes`` that are given by their differences from one common set.
+
+    Two sets differ in just those shingles that only one of their differences holds. If the members come from two
+    blocks, only pairs across these count.
+    """
+    names, roots = np.unique(labels, return_inverse=True)
+    counts, percent = differences.value_lengths().to_numpy().astype(np.int64), likeness.min_percent
+    # A pair is linked if the shingles that both differences hold make up for what both members fall short by.
+    shortfalls = (100 + percent) * counts - (100 - percent) * sizes.astype(np.int64)
+    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    for rows, common in _common_counts(differences.take(left), differences.take(right)):
+        own, others = shortfalls[left[rows]], shortfalls[right]
+        least = ((own + others.min()) // (200 + 2 * percent)).astype(common.dtype)
+        first, second = np.nonzero(common >= least[:, None])
+        is_link = (200 + 2 * percent) * common[first, second].astype(np.int64) >= own[first] + others[second]
+        roots = _united(roots, left[rows][first[is_link]], right[second[is_link]])
+    return np.column_stack([labels, names[roots]])[labels != names[roots]]
+
+
+def _common_counts(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For one stretch of the ``left`` sets after another, how many values each shares with each ``right`` set.
+
+    Values that many pairs share are counted by a product of matrices, and the others through the sets that have them.
+    """
+    values = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
+    kinds = np.split(values.indices.to_numpy(), [len(left.flatten())])
+    owners = [np.repeat(np.arange(len(side)), side.value_lengths()) for side in (left, right)]
+    holders = [np.bincount(own, minlength=len(values.dictionary)) for own in kinds]
+    is_dense = holders[0] * holders[1] > max(len(left) * len(right) // _PAIRS_PER_LOOKUP, len(left) + len(right))
+    dense = [np.zeros((len(side), np.count_nonzero(is_dense)), np.float32) for side in (left, right)]
+    for matrix, own, kind in zip(dense, owners, kinds, strict=True):
+        matrix[own[is_dense[kind]], (np.cumsum(is_dense) - 1)[kind[is_dense[kind]]]] = 1
+
+    by_kind, offsets = owners[1][np.argsort(kinds[1])], offsets_of(holders[1])
+    rare_owners, rare = owners[0][~is_dense[kinds[0]]], kinds[0][~is_dense[kinds[0]]]
+    work = offsets_of(len(right) + np.bincount(rare_owners, holders[1][rare], len(left)).astype(np.int64))
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(work[:-1] // _COUNTS_AT_ONCE)) + 1, len(left)]):
+        own = slice(*np.searchsorted(rare_owners, [start, end]))
+        numbers, places = positions_in(offsets[rare[own]], offsets[rare[own] + 1])
+        common = (dense[0][start:end] @ dense[1].T).astype(np.int32)
+        np.add.at(common.reshape(-1), (rare_owners[own][numbers] - start) * len(right) + by_kind[places], np.int32(1))
+        yield slice(start, end), common
+
+
 def _share_a_band(registers: np.ndarray, likeness: Likeness) -> np.ndarray:
     bands = registers[:, : likeness.bands * likeness.band_width].reshape(len(registers), likeness.bands, -1)
     keys = bands @ np.cumprod(np.full(likeness.band_width, GOLDEN))

@@ -4,12 +4,13 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricecrate.llm import setsketch
 from pricecrate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pricecrate.llm.queries import near_duplicate_report
-from pricecrate.llm.shingles import Likeness
+from pricecrate.llm.shingles import Likeness, linked_by_differences
 from tests.llm.corpora import ascii_lower, documents_of, prose, spaced_words
 from tests.support.compare import assert_rows
 
@@ -53,6 +54,31 @@ def test_large_families_chains_and_shared_passages(spark, block_weight):
     assert_rows(groups, plain_groups(dict(enumerate(texts)), 5))
 
 
+@pytest.mark.parametrize("block_weight", [8000, 2**18])
+def test_pages_of_one_template_that_mostly_just_miss_the_limit(spark, block_weight):
+    random, template = Random(5), prose("template", 200).split()
+    texts = [
+        " ".join(f"value{random.randrange(8)}" if place % 20 == 10 else word for place, word in enumerate(template))
+        for _ in range(700)
+    ]
+    expected = plain_groups(dict(enumerate(texts)), 4)
+    assert 20 < sum(kept for *_, kept in expected) < 600
+    assert_rows(near_duplicate_groups(documents_of(spark, texts), Likeness(4), block_weight=block_weight), expected)
+
+
+@pytest.mark.parametrize("universe", [24, 60, 2000])
+def test_differences_from_a_core_decide_every_pair_exactly(monkeypatch, universe):
+    monkeypatch.setattr("pricecrate.llm.shingles._COUNTS_AT_ONCE", 500)
+    random, core, links = Random(universe), set(range(16)), set()
+    monkeypatch.setattr("pricecrate.llm.shingles._united", lambda roots, *ends: links.update(zip(*ends)) or roots)
+    differences = [random.sample(range(universe), random.randrange(7)) for _ in range(120)]
+    sets = [core.symmetric_difference(own) for own in differences]
+    sizes, labels = np.array(list(map(len, sets))), np.arange(120)
+    linked_by_differences(pa.array(differences), sizes, labels, labels % 2, Likeness())
+    across = [(a, b) for a in range(0, 120, 2) for b in range(1, 120, 2)]
+    assert links == {(a, b) for a, b in across if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+
+
 def test_the_limit_is_inclusive(spark):
     groups = near_duplicate_groups(documents_of(spark, ["a b c d", "a b c d e", "p q r", "p q r s"]), Likeness(1))
     assert_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2), (3, 3)])

@@ -5,7 +5,6 @@ looks like one of these marks, with or without backslashes after its ``<``, gets
 So the marks never occur in content, other text is untouched, and reading takes that backslash away again.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,6 @@ from pricecrate.session import staged
 TURN, TEXT, END = "<turn>", "<text>", "</turn>\n"
 
 _MARK_REST = r"(?=\\*+(?:/?turn|text)>)"
-_MARK_TOKENS = 3
 _LAST_TURN = 2**63 - 1
 
 
@@ -32,11 +30,6 @@ class Budget:
     history_tokens: int = 256
 
 
-def estimated_tokens(content: Column) -> Column:
-    """One token for every three bytes, which few tokenizers exceed on prose."""
-    return F.ceil(F.octet_length(content) / 3)
-
-
 def escaped(content: Column) -> Column:
     """A role or text as it stands between the marks."""
     return F.regexp_replace(content, f"<{_MARK_REST}", r"<\\")
@@ -47,9 +40,12 @@ def unescaped(content: Column) -> Column:
     return F.regexp_replace(content, rf"<\\{_MARK_REST}", "<")
 
 
-def format_windows(
-    turns: DataFrame, budget: Budget = Budget(), count_tokens: Callable[[Column], Column] = estimated_tokens
-) -> DataFrame:
+def written_turn() -> Column:
+    """A row's ``role`` and ``text`` as they stand in a window, with their marks."""
+    return F.concat(F.lit(TURN), escaped(or_empty("role")), F.lit(TEXT), escaped(or_empty("text")), F.lit(END))
+
+
+def format_windows(turns: DataFrame, budget: Budget = Budget(), turn_tokens: Column | None = None) -> DataFrame:
     """Cut each conversation of ``conv_id``, ``turn``, ``role`` and ``text`` between turns, and write the windows.
 
     Every turn is new in exactly one window. Before its new turns a window repeats the opening system turn,
@@ -57,11 +53,15 @@ def format_windows(
     ``conv_id``, ``first_turn`` (the number of turns before its new ones), ``n_repeated``, ``n_tokens``,
     ``over_budget``, ``text`` and ``loss_spans`` (``start`` from 0 and ``length``, in code points).
 
+    ``turn_tokens`` gives the tokens of each ``written_turn``; count them with ``count_tokens`` to fill the windows
+    exactly. Without a count a turn is charged its bytes. A byte-level tokenizer needs no more, but prose then fills
+    only about a third of the budget.
+
     No turn is ever shortened: one that doesn't fit beside the system turn gets a window that is ``over_budget``.
     A null role or text is empty. A null turn number comes last, equal ones are ordered by role and text, and
     repeated rows are repeated turns. Rows without ``conv_id`` are one conversation. No rows give no windows.
     """
-    ordered = staged(_with_prefix_sums(turns, count_tokens))
+    ordered = staged(_with_prefix_sums(turns, F.coalesce(F.lit(turn_tokens), F.octet_length(written_turn()))))
     is_opening = (F.col("position") == 0) & (F.col("role") == "system")
     openings = ordered.where(is_opening).select("conv_id", F.col("tokens").alias("system_tokens"))
     spans = _spans(lookup(ordered.drop("role", "text"), openings, ["conv_id"], "left"), budget)
@@ -113,29 +113,28 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
 
 
 def window_examples(windows: DataFrame) -> DataFrame:
-    """One instruction example per loss span: its ``text``, and as its ``prompt`` all that its window has before it.
+    """One instruction example per window, as ``texts`` that are context and target by turns, from context on.
 
-    Both stay escaped, as a model reads them. ``doc_id`` is ``conv_id/first_turn/n`` for a window's ``n``-th span,
-    with nothing for a null ``conv_id``. A window without loss gives no example.
+    They stay escaped, as a model reads them. A target is a new assistant text with the mark that ends it, so that a
+    model learns to stop. ``doc_id`` is ``conv_id/first_turn``, with nothing for a null ``conv_id``.
     """
-    spans = windows.select("conv_id", "first_turn", "text", F.posexplode("loss_spans").alias("number", "span"))
-    return spans.select(
-        F.concat_ws("/", or_empty(F.col("conv_id").cast("string")), "first_turn", "number").alias("doc_id"),
-        F.left("text", "span.start").alias("prompt"),
-        F.substring("text", F.col("span.start") + 1, F.col("span.length")).alias("text"),
+    edges = F.flatten(F.transform("loss_spans", lambda span: F.array(span.start, span.start + span.length + len(END))))
+    starts = F.filter(F.array_prepend(edges, 0), lambda start: start < F.length("text"))
+    ends = F.array_union(edges, F.array(F.length("text")))
+    return windows.select(
+        F.concat_ws("/", or_empty(F.col("conv_id").cast("string")), "first_turn").alias("doc_id"),
+        F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start)).alias("texts"),
     )
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
     """Escaped turns with their ``tokens``, and the turns (``position``) and tokens (``start``) before them.
 
     Sums run within blocks of turn numbers. Only the blocks' totals meet, so no conversation has to fit a task.
     """
-    plain = turns.select("conv_id", F.coalesce("turn", F.lit(_LAST_TURN)), or_empty("role"), or_empty("text"))
-    role, text = escaped(F.col("role")), escaped(F.col("text"))
-    counted = plain.toDF("conv_id", "turn", "role", "text").withColumns(
-        {"block": position_block("turn"), "tokens": count_tokens(role) + count_tokens(text) + _MARK_TOKENS}
-    )
+    turn, role, text = F.coalesce("turn", F.lit(_LAST_TURN)), escaped(F.col("role")), escaped(F.col("text"))
+    plain = turns.select("conv_id", turn, or_empty("role"), or_empty("text"), F.greatest(tokens, F.lit(1)).cast("long"))
+    counted = plain.toDF("conv_id", "turn", "role", "text", "tokens").withColumn("block", position_block("turn"))
 
     def before(value: Column | str, window: Window) -> Column:
         return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -1,14 +1,19 @@
-"""The jobs of the command line: the reports, and three that deliver the training data itself."""
+"""The jobs of the command line: the reports, and those that deliver the training data itself or vouch for it."""
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricecrate import cli
 from pricecrate.llm import queries
-from pricecrate.llm.chat import Budget, format_windows, window_examples
-from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, place_pieces
-from pricecrate.llm.token_counts import tokenizer_file
+from pricecrate.llm.bin_packing import Limits
+from pricecrate.llm.chat import Budget, format_windows, window_examples, written_turn
+from pricecrate.llm.manifest import Manifest
+from pricecrate.llm.packing import assemble_sequences, cut_pieces, part, place_pieces
+from pricecrate.llm.periodic_runs import find_runs
+from pricecrate.llm.token_counts import count_tokens, tokenizer_file
+from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
 
 
@@ -18,7 +23,7 @@ def training_sequences(
     tokenizer: str | None = None,
     end_id: int = queries.END_ID,
     tokens: int = Limits.tokens,
-    segments: int = Limits.segments,
+    segments: int | None = None,
     min_fill: float = queries.MIN_FILL,
     table: str | None = None,
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def training_sequences(
 
     To pack what an earlier job kept, give its output folder as the data folder and name its ``table``.
     """
-    limits, path = Limits(tokens, segments, loss_tokens=tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
+    limits, path = Limits(tokens, segments or tokens, tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
     documents = Table(spark, f"{data_dir}/{table}").read() if table else queries.read_corpus(spark, data_dir)
     pieces = cut_pieces(documents, path, end_id, limits)
     return assemble_sequences(place_pieces(pieces, limits, min_fill=min_fill), limits)
@@ -38,30 +43,67 @@ def chat_windows(
     tokens: int = Budget.tokens,
     history_turns: int = Budget.history_turns,
     history_tokens: int = Budget.history_tokens,
+    tokenizer: str | None = None,
 ) -> DataFrame:
-    """All conversations as formatted windows, with the spans that bear loss."""
-    turns = queries.read_corpus(spark, data_dir, "conversations")
-    return format_windows(turns, Budget(tokens, history_turns, history_tokens))
+    """All conversations as formatted windows, budgeted in the tokenizer's own tokens, with the spans that bear loss."""
+    turns = queries.read_corpus(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    path = tokenizer or tokenizer_file(queries.TOKENIZER)
+    counted = staged(count_tokens(turns.withColumn("written", written_turn()), path, "written").drop("written"))
+    return format_windows(counted, Budget(tokens, history_turns, history_tokens), F.col("n_tokens"))
 
 
-def instruction_sequences(
+def packed_instructions(
     spark: SparkSession,
     data_dir: str,
     tokenizer: str | None = None,
     end_id: int = queries.END_ID,
     tokens: int = Limits.tokens,
-    segments: int = 32,
-    loss_tokens: int = 2048,
+    segments: int = 12,
+    loss_tokens: int = 2560,
     window_tokens: int = Budget.tokens,
 ) -> DataFrame:
-    """All assistant turns after their context, packed under limits on tokens, examples and loss-bearing tokens.
+    """All conversations as padded sequences, under limits on tokens, examples and loss-bearing tokens.
 
-    Each assistant text and its end id bear loss exactly once. An example is cut only if it exceeds a limit alone.
+    Each of the ``chat_windows`` is one example, in which all its new assistant turns bear loss; so each does exactly
+    once. An example is cut only if it exceeds a limit alone. ``n_tokens``, ``n_segments`` and ``n_loss_tokens`` say
+    how much of each limit a sequence uses.
     """
     limits, path = Limits(tokens, segments, loss_tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
-    examples = window_examples(chat_windows(spark, data_dir, window_tokens))
-    pieces = cut_pieces(examples, path, end_id, limits, prompt="prompt")
-    return assemble_sequences(place_pieces(pieces, limits), limits)
+    examples = window_examples(chat_windows(spark, data_dir, window_tokens, tokenizer=path))
+    parts = F.transform("texts", lambda text, place: part(text, bears_loss=place % 2 == 1))
+    pieces = cut_pieces(examples, path, end_id, limits, parts=parts)
+    return assemble_sequences(place_pieces(pieces, limits), limits).withColumns(
+        {
+            "n_tokens": F.size(F.array_remove("segment_ids", 0)),
+            "n_segments": F.size("doc_ids"),
+            "n_loss_tokens": F.size(F.array_remove("loss_mask", False)),
+        }
+    )
+
+
+def collapse_loops(spark: SparkSession, data_dir: str, min_words: int = 12) -> DataFrame:
+    """All documents, with each periodic run of ``min_words`` or more cut back to its first period."""
+    documents = queries.read_corpus(spark, data_dir)
+    found = find_runs(documents.select(F.struct("*").alias("row"), "text"), min_words)
+    collapsed = F.col("row").withField("text", F.col("collapsed"))
+    if "n_chars" in documents.columns:
+        collapsed = collapsed.withField("n_chars", F.length("collapsed").cast("bigint"))
+    return found.select(collapsed.alias("row")).select("row.*")
+
+
+def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, fanout: int = 2) -> DataFrame:
+    """Store the Merkle manifest of the documents in the new folder ``manifest``, and give each language's subroot."""
+    manifest = Manifest.build(queries.read_corpus(spark, data_dir), queries.MANIFEST_COLUMNS, fanout=fanout)
+    manifest.write(f"{output_folder(spark, out_dir)}/manifest")
+    return manifest.top.leaves.select("key", "digest", F.lit(manifest.root())).toDF("lang", "subroot", "root")
+
+
+def verify_corpus(spark: SparkSession, data_dir: str, *, manifest: str) -> DataFrame:
+    """List the documents that are ``changed``, ``unknown`` or ``missing``, compared with a stored ``manifest``."""
+    stored, documents = Manifest.read(spark, manifest), queries.read_corpus(spark, data_dir)
+    finding = F.when(F.col("leaf").isNull(), "unknown").otherwise("changed").alias("finding")
+    failed = stored.verify(documents).where(~F.col("verified")).select(stored.key, finding)
+    return failed.union(stored.missing(documents).select(stored.key, F.lit("missing")))
 
 
 JOBS = (
@@ -74,9 +116,14 @@ JOBS = (
     queries.licence_report,
     queries.toxicity_report,
     queries.url_report,
+    queries.neighbour_report,
+    queries.periodic_run_report,
     training_sequences,
     chat_windows,
-    instruction_sequences,
+    packed_instructions,
+    collapse_loops,
+    write_manifest,
+    verify_corpus,
 )
 
 

@@ -1,49 +1,38 @@
 """Pack examples into training sequences under simultaneous limits on tokens, segments and loss-bearing tokens.
 
-This is vector bin packing with the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, "Heuristics
-for Vector Bin Packing", 2011). One sequence is open at a time. It takes, of the pieces that fit, the one whose
-demands have the largest dot product with the room that is left, both as shares of the limits.
-
-Whole pieces can't always fill a sequence: no two fit if all are just over half its length. Where examples
-may be cut, the sequences that stay too empty are therefore merged afterwards.
+Examples are tokenized where they are scanned, dealt into pools of bounded size, and packed pool by pool with
+``dot_product_packing``.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecrate.llm.columns import unused_name
-from pricecrate.llm.shards import per_worker, shards
+from pricecrate.llm.bin_packing import Limits, Piece, dot_product_packing
+from pricecrate.llm.columns import array_sum, or_empty, unused_name
+from pricecrate.llm.shards import per_worker, stretches
 from pricecrate.llm.token_ids import Encoder
 from pricecrate.llm.words import offsets_of
 from pricecrate.operators.joins import broadcast_if_few
 from pricecrate.session import staged
 
 _ID = np.dtype("<u4")
-_PIECE_MEASURES = ("start", "length", "loss_tokens", "doc_tokens")
+_PIECE_COLUMNS = "start bigint, length bigint, loss_tokens bigint, loss_spans array<array<bigint>>"
 _POOL_BITS = 28
+_SEQUENCES_PER_FILLED_POOL = 128
 # Every shard is compared with all remembered words, so larger shards than usual pay off.
 _SHARD_BYTES = 4 * 2**20
 
 
-@dataclass(frozen=True)
-class Limits:
-    """The most that one sequence may hold."""
-
-    tokens: int = 4096
-    segments: int = 128
-    loss_tokens: int = 4096
-
-    def __post_init__(self):
-        if min(astuple(self)) < 1:
-            raise ValueError(f"every limit must be at least 1: {self}")
+def part(text: Column | str, bears_loss: Column | bool) -> Column:
+    """One of the texts that an example consists of. A null text is empty."""
+    return F.struct(F.make_valid_utf8(or_empty(text)).alias("text"), F.lit(bears_loss).alias("bears_loss"))
 
 
 def cut_pieces(
@@ -54,25 +43,31 @@ def cut_pieces(
     doc_id: str = "doc_id",
     text: str = "text",
     prompt: str | None = None,
+    parts: Column | None = None,
 ) -> DataFrame:
     """Tokenize each example, and cut it only where it would exceed a limit on its own.
 
-    An example is the ids of its ``prompt``, which bear no loss, then those of its ``text`` and ``end_id``. A null
-    prompt or text is empty, so every row gives a piece, whatever its id. A piece has ``doc_id``, ``start`` (the
-    example's ids before it), ``length``, ``loss_tokens`` (always its last ones), ``doc_tokens`` and ``ids``
-    (little-endian unsigned 32-bit numbers). Nothing is shuffled.
+    An example is the ids of its ``prompt``, which bear no loss, then those of its ``text`` and ``end_id``. In place
+    of prompt and text it may be any array of ``parts``; the end id then bears loss if the last part does. Every row
+    gives a piece, whatever its id or texts, and a task needs up to 30 times the memory of its longest example.
+
+    A piece has ``doc_id``, ``start`` (the example's ids before it), ``length``, ``loss_tokens``, their ``loss_spans``
+    (pairs of start and end within the example), ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
+    Nothing is shuffled.
     """
     encoder = per_worker(examples.sparkSession, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
-    contents = map(F.make_valid_utf8, (text, prompt or F.lit("")))
-    rows = examples.select(doc_id, *contents).toDF("doc_id", "text", "prompt")
+    if parts is None:
+        parts = F.array(part(prompt, False), part(text, True)) if prompt else F.array(part(text, True))
+    rows = examples.select(doc_id, F.coalesce(parts, F.array())).toDF("doc_id", "parts")
+    sized = rows.withColumn("n_bytes", array_sum(F.transform("parts", lambda each: F.octet_length(each.text))))
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in shards(batch["text"], _SHARD_BYTES):
+            for shard in stretches(batch["n_bytes"].to_numpy(), _SHARD_BYTES):
                 yield _pieces(batch[shard], encoder(), end_id, limits)
 
-    added = StructType.fromDDL(", ".join(f"{name} bigint" for name in _PIECE_MEASURES) + ", ids binary")
-    return rows.mapInArrow(pieces_of, StructType([rows.schema["doc_id"], *added]))
+    added = StructType.fromDDL(f"{_PIECE_COLUMNS}, doc_tokens bigint, ids binary")
+    return sized.mapInArrow(pieces_of, StructType([rows.schema["doc_id"], *added]))
 
 
 def place_pieces(
@@ -81,13 +76,13 @@ def place_pieces(
     """Give each piece of ``cut_pieces`` a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     The pieces are dealt by a hash of ``doc_id`` and ``start`` into pools of about ``pool_size``, which are packed
-    independently; only the last sequence of a pool lacks pieces to choose from. Ties go to the smallest ``doc_id``
+    independently; only the last sequence of a pool lacks pieces to choose from. A pool is ordered by ``doc_id``
     and ``start``, so with distinct ids the result doesn't depend on the partitioning. Repeated rows are all placed,
     and spread over the pools even if they share one id. An empty table stays empty.
 
-    By default no piece is cut again, which suits instruction data. Sequences that hold less than ``min_fill`` of
-    the token limit have their pieces laid end to end and cut at the limits, if that saves a sequence. Each part
-    is then a piece of its own, and keeps any extra columns.
+    By default no piece is cut again, which suits instruction data. With ``min_fill``, a piece is cut wherever a
+    sequence would otherwise hold less than that share of its tokens. Each part is then a piece of its own, and keeps
+    any extra columns. Pools of short pieces then grow to about a hundred sequences, so that the last matters little.
     """
     serial, key, repeats, pool = map(partial(unused_name, pieces), ("_serial", "_key", "_repeats", "_pool"))
     # Serial numbers tell repeated rows apart. They are stored, so a task that runs again finds the same pools.
@@ -95,9 +90,13 @@ def place_pieces(
     stored = staged(pieces.drop("sequence_id", "offset").withColumns(numbered))
     repeated = staged(stored.groupBy(key).agg(F.count("*").alias(repeats)).where(F.col(repeats) > 1))
 
+    count, tokens = stored.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    pools = count // pool_size + 1
+    if min_fill:
+        pools = min(pools, tokens // (_SEQUENCES_PER_FILLED_POOL * limits.tokens) + 1)
     draw = F.xxhash64(key, F.when(F.col(repeats) > 1, F.col(serial)))
     dealt = stored.join(broadcast_if_few(repeated), key, "left")
-    dealt = dealt.withColumn(pool, F.pmod(draw, F.lit(stored.count() // pool_size + 1))).drop(key, repeats)
+    dealt = dealt.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(key, repeats)
     schema = StructType([*dealt.drop(serial, pool).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return dealt.groupBy(pool).applyInArrow(lambda rows: _place_pool(rows, limits, min_fill, serial, pool), schema)
 
@@ -107,126 +106,81 @@ def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int
 
     Segments count from 1. Padding has segment 0 and bears no loss.
     """
-    members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "loss_tokens", "ids")))
-
-    def ids_of(piece, _):
-        def number(index):
-            digits = [F.substring(piece.ids, index * _ID.itemsize - byte, F.lit(1)) for byte in range(_ID.itemsize)]
-            return F.conv(F.hex(F.concat(*digits)), 16, 10).cast("int")
-
-        return F.transform(F.sequence(F.lit(1), piece.length), number)
-
-    def segments_of(piece, index):
-        return F.array_repeat(index + 1, piece.length.cast("int"))
-
-    def mask_of(piece, _):
-        return F.transform(F.sequence(piece.length, F.lit(1)), lambda from_end: from_end <= piece.loss_tokens)
+    members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "loss_spans", "ids")))
+    gathered = placed.groupBy("sequence_id").agg(members.alias("members"))
+    named = gathered.select("sequence_id", F.col("members.doc_id").alias("doc_ids"), "members")
 
-    def padded(per_piece, padding):
-        values = F.concat(F.flatten(F.transform("members", per_piece)), F.array_repeat(F.lit(padding), limits.tokens))
-        return F.slice(values, 1, limits.tokens)
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in stretches(np.full(len(batch), limits.tokens * _ID.itemsize), _SHARD_BYTES):
+                yield _filled(batch[shard], limits.tokens, pad_id)
 
-    return (
-        placed.groupBy("sequence_id")
-        .agg(members.alias("members"))
-        .select(
-            "sequence_id",
-            F.col("members.doc_id").alias("doc_ids"),
-            padded(ids_of, pad_id).alias("input_ids"),
-            padded(segments_of, 0).alias("segment_ids"),
-            padded(mask_of, False).alias("loss_mask"),
-        )
-    )
+    added = StructType.fromDDL("input_ids array<int>, segment_ids array<int>, loss_mask array<boolean>")
+    return named.mapInArrow(fill, StructType([*named.drop("members").schema, *added]))
 
 
 def _pieces(examples: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Limits) -> pa.RecordBatch:
-    prompts, texts = encoder.encode(examples["prompt"]), encoder.encode(examples["text"])
-    parts, measures, end = [], [], np.array([end_id], _ID)
-    for row, (prompt, text) in enumerate(zip(prompts, texts, strict=True)):
-        parts += prompt, text, end
-        start, total = 0, len(prompt) + len(text) + 1
-        while start < total:
-            first_loss = max(start, len(prompt))
-            stop = min(total, start + limits.tokens, first_loss + limits.loss_tokens)
-            measures.append((row, start, stop - start, max(stop - first_loss, 0), total))
-            start = stop
-    rows, *columns = np.array(measures, np.int64).T
-    buffers = map(pa.py_buffer, (offsets_of(columns[1]) * _ID.itemsize, np.concatenate(parts, dtype=_ID)))
-    ids = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *buffers]).cast(pa.binary())
-    return pa.record_batch([examples["doc_id"].take(rows), *columns, ids], ["doc_id", *_PIECE_MEASURES, "ids"])
+    parts = examples["parts"].flatten()
+    encoded = zip(encoder.encode(parts.field("text")) if len(parts) else (), parts.field("bears_loss").to_pylist())
+    chunks, pieces, totals, end = [], [], [], np.array([end_id], _ID)
+    for row, count in enumerate(examples["parts"].value_lengths().to_pylist()):
+        own, spans, total = [next(encoded) for _ in range(count)], [], 0
+        for ids, bears_loss in [*own, (end, own and own[-1][1])]:
+            if bears_loss and len(ids):
+                spans.append((spans.pop()[0] if spans and spans[-1][1] == total else total, total + len(ids)))
+            chunks.append(ids)
+            total += len(ids)
+        rest = Piece(row, 0, total, spans)
+        while rest.length:
+            head, rest = rest.split(limits.tokens, limits.loss_tokens)
+            pieces.append(head)
+            totals.append(total)
+
+    columns = _piece_columns(pieces)
+    buffers = map(pa.py_buffer, (offsets_of(columns["length"]) * _ID.itemsize, np.concatenate(chunks, dtype=_ID)))
+    ids = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, *buffers]).cast(pa.binary())
+    doc_ids = examples["doc_id"].take([piece.row for piece in pieces])
+    return pa.record_batch({"doc_id": doc_ids, **columns, "doc_tokens": totals, "ids": ids})
+
+
+def _piece_columns(pieces: Sequence[Piece]) -> dict:
+    return {
+        "start": [piece.start for piece in pieces],
+        "length": [piece.length for piece in pieces],
+        "loss_tokens": [piece.loss_tokens for piece in pieces],
+        "loss_spans": pa.array([piece.loss_spans for piece in pieces], pa.list_(pa.list_(pa.int64()))),
+    }
 
 
 def _place_pool(members: pa.Table, limits: Limits, min_fill: float, serial: str, pool: str) -> pa.Table:
     members = members.sort_by([(name, "ascending") for name in ("doc_id", "start", serial)])
-    lengths = members["length"].to_numpy()
-    numbers, offsets = dot_product_packing(lengths, members["loss_tokens"].to_numpy(), limits)
-    placed = (
-        members.append_column("sequence_id", [members[pool].to_numpy() << _POOL_BITS | numbers])
-        .append_column("offset", [offsets])
-        .drop_columns([serial, pool])
-    )
-    is_loose = np.bincount(numbers, lengths)[numbers] < min_fill * limits.tokens
-    if not is_loose.any():
-        return placed
-    return pa.concat_tables([placed.filter(~is_loose), _merged(placed.filter(is_loose), limits)])
-
-
-def _merged(loose: pa.Table, limits: Limits) -> pa.Table:
-    """The content of some sequences in fewer of them, or as it is if cutting would save none."""
-    loose = loose.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-    sequence_ids = np.unique(loose["sequence_id"].to_numpy())
-    laid = _end_to_end(loose["length"].to_pylist(), loose["loss_tokens"].to_pylist(), limits)
-    rows, skipped, lengths, loss_tokens, numbers, offsets = np.array(list(laid), np.int64).T
-    if numbers[-1] + 1 >= len(sequence_ids):
-        return loose
-
-    parts = loose.take(rows)
-    changed = {
-        "start": parts["start"].to_numpy() + skipped,
-        "length": lengths,
-        "loss_tokens": loss_tokens,
-        "sequence_id": sequence_ids[numbers],
-        "offset": offsets,
-    }
-    if "ids" in parts.column_names:
-        spans = zip(parts["ids"].to_pylist(), skipped * _ID.itemsize, lengths * _ID.itemsize, strict=True)
-        changed["ids"] = [ids[start : start + size] for ids, start, size in spans]
-    return pa.table({name: changed.get(name, parts[name]) for name in parts.column_names}, parts.schema)
-
-
-def _end_to_end(lengths: list[int], loss_tokens: list[int], limits: Limits) -> Iterator[tuple[int, ...]]:
-    """Fill sequences in order, cutting a piece wherever a limit is reached.
-
-    Gives each part's piece, that piece's tokens before it, its length, loss tokens, sequence number and offset.
-    """
-    number, (room, free_segments, loss_room) = 0, astuple(limits)
-    for piece, (length, bearing) in enumerate(zip(lengths, loss_tokens, strict=True)):
-        start = 0
-        while start < length:
-            first_loss = max(start, length - bearing)
-            stop = min(length, start + room, first_loss + loss_room)
-            if stop == start or not free_segments:
-                number, (room, free_segments, loss_room) = number + 1, astuple(limits)
-                continue
-            loss = max(stop - first_loss, 0)
-            yield piece, start, stop - start, loss, number, limits.tokens - room
-            room, free_segments, loss_room = room - (stop - start), free_segments - 1, loss_room - loss
-            start = stop
-
-
-def dot_product_packing(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence number and the offset of each piece of one pool."""
-    capacity = np.array(astuple(limits), float)
-    demands = np.array([lengths, np.ones(len(lengths)), loss_tokens], float)
-    if (demands.T > capacity).any():
-        raise ValueError(f"a piece exceeds {limits}; cut the pieces with the same limits")
-    numbers, offsets = np.zeros((2, len(lengths)), np.int64)
-    waiting, number, room = np.ones(len(lengths), bool), 0, capacity
-    for _ in lengths:
-        fitting = waiting & (demands[0] <= room[0]) & (demands[2] <= room[2])
-        if not (room[1] and fitting.any()):
-            fitting, number, room = waiting, number + 1, capacity
-        best = ((room / capacity**2) @ demands * fitting).argmax()
-        numbers[best], offsets[best], waiting[best] = number, capacity[0] - room[0], False
-        room = room - demands[:, best]
-    return numbers, offsets
+    measures = zip(*(members[name].to_pylist() for name in ("start", "length", "loss_spans")), strict=True)
+    whole = [Piece(row, start, start + length, spans) for row, (start, length, spans) in enumerate(measures)]
+    pieces, numbers, offsets = zip(*dot_product_packing(whole, limits, min_fill), strict=True)
+
+    placed = members.take([piece.row for piece in pieces])
+    columns = {name: placed[name] for name in placed.column_names if name not in (serial, pool)}
+    columns |= _piece_columns(pieces)
+    if "ids" in columns and len(pieces) > len(whole):
+        columns["ids"] = [
+            ids[(piece.start - whole[piece.row].start) * _ID.itemsize :][: piece.length * _ID.itemsize]
+            for ids, piece in zip(placed["ids"].to_pylist(), pieces, strict=True)
+        ]
+    return pa.table(columns | {"sequence_id": placed[pool].to_numpy() << _POOL_BITS | numbers, "offset": offsets})
+
+
+def _filled(sequences: pa.RecordBatch, tokens: int, pad_id: int) -> pa.RecordBatch:
+    input_ids = np.full((len(sequences), tokens), pad_id, np.int32)
+    segment_ids, loss_mask = np.zeros_like(input_ids), np.zeros_like(input_ids, bool)
+    for row, members in enumerate(sequences["members"].to_pylist()):
+        for segment, piece in enumerate(members, 1):
+            ids, shift = np.frombuffer(piece["ids"], _ID), piece["offset"] - piece["start"]
+            place = row, slice(piece["offset"], piece["offset"] + len(ids))
+            input_ids[place], segment_ids[place] = ids, segment
+            for first, end in piece["loss_spans"]:
+                loss_mask[row, first + shift : end + shift] = True
+
+    filled, offsets = sequences.drop_columns("members"), np.arange(len(sequences) + 1, dtype=np.int32) * tokens
+    for name, values in (("input_ids", input_ids), ("segment_ids", segment_ids), ("loss_mask", loss_mask)):
+        filled = filled.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
+    return filled

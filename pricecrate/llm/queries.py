@@ -29,7 +29,7 @@ from pricecrate.sources.inputs import table_path
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 ID_BYTES = 4
-MIN_FILL = 0.95
+MIN_FILL = 0.99
 TOKEN_LIMIT = 2048
 TOXIC_FROM_SCORE = 0.3
 VECTOR_SCALE = 256

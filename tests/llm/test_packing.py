@@ -3,6 +3,7 @@
 import zlib
 from collections import defaultdict
 from itertools import accumulate
+from operator import le, sub
 from pathlib import Path
 from random import Random
 
@@ -13,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pricecrate.llm.packing import Limits, assemble_sequences, cut_pieces, dot_product_packing, place_pieces
+from pricecrate.llm.bin_packing import Limits, Piece, dot_product_packing
+from pricecrate.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from pricecrate.llm.queries import packing_plan, packing_report
 from pricecrate.llm.token_counts import tokenizer_file
 from pricecrate.llm.token_ids import Encoder
@@ -107,14 +109,48 @@ def test_instruction_data_round_trips_under_all_limits(spark, tokenizer_path, li
     assert sorted(tokens, key=str) == sorted(expected, key=str)
 
 
+def packed(demands, limits, min_fill=0.0):
+    pieces = [Piece(row, 0, length, [(length - loss, length)]) for row, (length, loss) in enumerate(demands)]
+    return [(piece.row, piece.length, *place) for piece, *place in dot_product_packing(pieces, limits, min_fill)]
+
+
 def test_the_dot_product_pairs_pieces_with_opposite_demands():
-    numbers, offsets = dot_product_packing(np.array([7, 7, 3, 3]), np.array([1, 1, 3, 3]), Limits(10, 5, 4))
-    assert (numbers.tolist(), offsets.tolist()) == ([0, 1, 0, 1], [3, 3, 0, 0])
+    placed = packed([(7, 1), (7, 1), (3, 3), (3, 3)], Limits(10, 5, 4))
+    assert sorted(placed) == [(0, 7, 0, 3), (1, 7, 1, 3), (2, 3, 0, 0), (3, 3, 1, 0)]
+
+
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(0, 24)), max_size=40))
+def test_every_step_takes_a_fitting_piece_with_the_largest_dot_product(sizes):
+    limits = 64, 4, 32
+    waiting = {row: (prompt + loss, 1, loss) for row, (prompt, loss) in enumerate(sizes)}
+
+    def merits(room):
+        fitting = {row: own for row, own in waiting.items() if all(map(le, own, room))}
+        return {row: np.dot(own, room / np.square(limits)) for row, own in fitting.items()}
+
+    room, open_number = limits, 0
+    for row, _, number, offset in packed([own[::2] for own in waiting.values()], Limits(*limits)):
+        if number != open_number:
+            assert number == open_number + 1 and not merits(room)
+            room, open_number = limits, number
+        assert merits(room)[row] == max(merits(room).values()) and offset == limits[0] - room[0]
+        room = tuple(map(sub, room, waiting.pop(row)))
+    assert not waiting
+
+
+def test_the_rest_of_a_cut_piece_competes_like_any_other():
+    placed = packed([(6, 6), (6, 6), (7, 7), (9, 9)], Limits(10, 10, 10), min_fill=0.9)
+    assert placed == [(3, 9, 0, 0), (2, 7, 1, 0), (0, 3, 1, 7), (1, 6, 2, 0), (0, 3, 2, 6)]
+
+
+def test_very_short_documents_fill_their_sequences(spark):
+    plan = packing_plan(documents_of(spark, ["red " * 8] * 4000))
+    assert_rows(plan.selectExpr("count(DISTINCT sequence_id)", "sum(length)", "count(*)"), [(9, 36_000, 4000)])
 
 
 def test_a_piece_beyond_a_limit_is_refused():
     with pytest.raises(ValueError, match="exceeds"):
-        dot_product_packing(np.array([5]), np.array([5]), Limits(10, 5, 4))
+        packed([(5, 5)], Limits(10, 5, 4))
 
 
 def test_copies_of_one_row_are_spread_over_the_pools(spark, tokenizer_path):

@@ -44,7 +44,8 @@ def scan_licences(
     of overlapping notices only the best fitting is. The score is the best coverage of any template, from 0 to 1.
 
     A null or empty text has no words, no findings and the score 0. Each row is scanned alone, without a shuffle,
-    so repeated rows get equal results and an empty table stays empty.
+    so repeated rows get equal results and an empty table stays empty. A task needs up to 30 times the memory of
+    its longest text.
     """
     scanner = per_worker(documents.sparkSession, _Scanner, list(map(tuple, templates)), min_match, max_gap)
     scanned = with_shard_results(documents, [text], _RESULTS, lambda texts: scanner().scan(texts))

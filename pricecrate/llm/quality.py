@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecrate.llm.columns import array_sum, once, or_empty
 from pricecrate.llm.shards import with_shard_results
 from pricecrate.llm.words import GOLDEN, WHITE_SPACE, Words, covered, sums_between
 
@@ -71,7 +72,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), te
     ``chunk_ratios``. ``base_failed`` marks texts with too few words or too many repeated ones.
 
     A null or empty text has all counts 0 and no ratio, and is rejected as ``too_short``. Each row is judged
-    alone, without a shuffle, so repeated rows get equal results and an empty table stays empty.
+    alone, without a shuffle, so repeated rows get equal results and an empty table stays empty. A task needs up to
+    30 times the memory of its longest text.
     """
     measured = with_shard_results(documents, [text], _MEASURES, partial(_measure, rules))
     is_short = F.col("n_words") < rules.min_words
@@ -91,6 +93,35 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), te
     )
 
 
+def fails_base_rules(text: Column, rules: QualityRules = QualityRules()) -> Column:
+    """``base_failed`` as an expression, for texts that a job without Python on the executors has shortened."""
+    width = rules.repeat_window
+
+    def n_covered(starts: Column) -> Column:
+        return array_sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))))
+
+    def n_repeat_words(windows: Column) -> Column:
+        def has_twin(window: Column, at: Column) -> Column:
+            return window["hash"].isin(F.get(windows, at - 1)["hash"], F.get(windows, at + 1)["hash"])
+
+        return once(F.sort_array(F.filter(windows, has_twin)["start"]), n_covered)
+
+    def fails(words: Column) -> Column:
+        def repeats(hashes: Column) -> Column:
+            windows = F.sort_array(F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))))
+            limit = rules.max_repeat_percent * F.size(words).cast("bigint")
+            n_copies = F.size(hashes) - F.size(F.array_distinct(hashes))
+            # Few texts have enough copies of windows to need the exact count.
+            return (200 * width * n_copies.cast("bigint") > limit) & (100 * once(windows, n_repeat_words) > limit)
+
+        starts = F.array_repeat(F.lit(0), F.size(words) - width + 1)
+        hashes = F.transform(starts, lambda _, at: F.xxhash64(F.slice(words, at + 1, width)))
+        return (F.size(words) < rules.min_words) | once(hashes, repeats)
+
+    spelled = F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
+    return once(F.transform(spelled, lambda word: F.xxhash64(word)), fails)
+
+
 def _band(bands: Sequence[Band], size: Column) -> Column:
     """The ``lowest`` and ``highest`` ratio allowed at ``size`` bytes; null below the first band."""
     limits = F.lit(None).cast("struct<lowest: double, highest: double>")

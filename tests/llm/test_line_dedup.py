@@ -3,7 +3,7 @@
 from pricecrate.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from pricecrate.llm.queries import repeated_line_report
 from pricecrate.llm.statements import REPEATED_LINES
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import ascii_lower, digest, documents_of
 from tests.support.compare import assert_rows
 
 
@@ -35,3 +35,12 @@ def test_a_line_of_every_document_stays_once(spark):
     documents = documents_of(spark, [f"a line in all of them\nown line {number}" for number in range(20_000)])
     shortened = drop_repeated_lines(documents.repartition(7))
     assert_rows(shortened.groupBy("n_dropped").agg({"doc_id": "max"}), [(0, 0), (1, 19_999)])
+
+
+def test_the_report_equals_a_plain_pass(spark, corpus):
+    first_holder, expected = {}, []
+    for doc_id, text in sorted(corpus.texts.items()):
+        keyed = [(ascii_lower(line.strip(" \t\n\x0b\x0c\r")), line) for line in text.split("\n")]
+        kept = [line for key, line in keyed if len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id]
+        expected.append((doc_id, len(keyed), len(keyed) - len(kept), digest("\n".join(kept))))
+    assert_rows(repeated_line_report(spark, corpus.folder), expected)

@@ -22,6 +22,8 @@ def test_each_stage_removes_its_own_case(spark, tmp_path, library_ids):
         5: f"{prose(5, 900)} {item}",
         6: None,
         7: f"{footer}\n\n{story}\n",
+        8: f"{story}\nOf.",
+        9: f"{story}\n{'on and ' * 20}",
     }
     corpus = write_corpus(tmp_path, documents=[*texts.items(), (1, texts[1])], benchmark=[(1, item)])
     extras = dict.fromkeys(["kept", "n_words", "n_lines", "spans", "contaminated", "label", "_3", "a.b"], F.lit("mine"))
@@ -32,7 +34,7 @@ def test_each_stage_removes_its_own_case(spark, tmp_path, library_ids):
         docs = staged(stage(spark, docs, corpus.folder))
         assert docs.dtypes == columns
         survivors.append(sorted(row.doc_id for row in docs.collect()))
-    assert survivors == [[1, 1, 2, 3, 4, 5, 7], [1, 1, 2, 3, 4, 5], [1, 2, 4, 5], [1, 2, 5]]
+    assert survivors == [[1, 1, 2, 3, 4, 5, 7, 8, 9], [1, 1, 2, 3, 4, 5], [1, 2, 4, 5], [1, 2, 5]]
 
     final = {1: texts[1], 2: prose(2, 60), 5: texts[5]}
     assert sorted(docs.collect()) == [(key, text, None, None, len(text), *["mine"] * 8) for key, text in final.items()]

@@ -4,7 +4,10 @@ from base64 import b64encode
 from collections import Counter
 from random import Random
 
-from pricecrate.llm.quality import judge_quality
+import zstandard
+from pyspark.sql import functions as F
+
+from pricecrate.llm.quality import PROSE_BANDS, fails_base_rules, judge_quality
 from pricecrate.llm.queries import quality_report
 from tests.llm.corpora import documents_of, prose, spaced_words
 from tests.support.compare import assert_rows, rows
@@ -46,3 +49,25 @@ def test_the_bands_reject_what_word_counts_let_through(spark):
         f"{prose(5, 10)} " * 3: "repeated_words",
     }
     assert_rows(judge_quality(documents_of(spark, cases)).select("text", "rejection"), cases.items())
+
+
+def test_verdicts_equal_plain_compression(spark, corpus):
+    compress = zstandard.ZstdCompressor(3, write_content_size=False).compress
+
+    def is_prose(content):
+        bands = [band for band in PROSE_BANDS if band.from_bytes <= len(content)]
+        return not bands or bands[-1].lowest <= len(compress(content)) / len(content) <= bands[-1].highest
+
+    def is_kept(content):
+        starts = {min(start, len(content) - 1024) for start in range(0, len(content), 1024) if len(content) >= 1024}
+        return is_prose(content) and 2 * sum(is_prose(content[start : start + 1024]) for start in starts) >= len(starts)
+
+    expected = [(key, not plain_measures(text)[-1] and is_kept(text.encode())) for key, text in corpus.texts.items()]
+    assert_rows(quality_report(spark, corpus.folder).select("doc_id", "kept"), expected)
+
+
+def test_the_base_rules_as_an_expression(spark, corpus):
+    near_the_limit = [f"{prose(1, 9)} {prose(2, filler)} {prose(1, 9)}" for filler in range(1, 50)]
+    texts = [*corpus.texts.values(), *near_the_limit, *(f"{'ha ' * 12}{prose(3, n)}" for n in range(40)), None]
+    judged = documents_of(spark, texts).select("doc_id", fails_base_rules(F.col("text")))
+    assert_rows(judged, [(key, plain_measures(text or "")[-1]) for key, text in enumerate(texts)])

@@ -1,7 +1,8 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to clean ones and their places in training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the
-columns that they were given, with ``n_chars`` kept true. An empty table passes through all of them.
+columns that they were given, with ``n_chars`` kept true. An empty table passes through all of them, and texts are
+read whole, however long. The last stage gives checksums in place of ids; ``training_sequences`` writes the ids.
 
 From the command line: ``python corpus_pipeline.py prepare_corpus --help``.
 """
@@ -13,7 +14,7 @@ from pricecrate import cli
 from pricecrate.llm.decontamination import find_contamination
 from pricecrate.llm.line_dedup import drop_repeated_lines
 from pricecrate.llm.near_duplicates import drop_near_duplicates
-from pricecrate.llm.quality import judge_quality
+from pricecrate.llm.quality import fails_base_rules, judge_quality
 from pricecrate.llm.queries import packing_plan, read_corpus
 from pricecrate.operators.columns import compute_once, union_all
 from pricecrate.session import output_folder, staged
@@ -21,14 +22,20 @@ from pricecrate.sources.table import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which includes null and empty texts."""
+    """Drop the documents that the quality rules reject, which includes null and empty texts.
+
+    Repeated rows are judged alike.
+    """
     return _restored(judge_quality(_set_aside(docs)).where("kept"), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds. A document that thereby loses all its words goes too."""
-    keeps_words = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
-    judged = compute_once(drop_repeated_lines(_set_aside(docs)), {"stays": keeps_words})
+    """Remove the lines that an earlier document holds. If the rest is too short or repetitive, that goes too.
+
+    Documents that lose no line all stay, null and empty ones too. Rows with the same id take no line from each other.
+    """
+    is_worth_keeping = (F.col("n_dropped") == 0) | ~fails_base_rules(F.col("text"))
+    judged = compute_once(drop_repeated_lines(_set_aside(docs)), {"stays": is_worth_keeping})
     shortened = _restored(judged.where("stays"), docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -36,18 +43,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their shingles of five words, keep the first. Wordless ones all stay."""
+    """Of documents that share 80% of their shingles of five words, keep the first.
+
+    A wordless text is like no other. Of the rows with one id only one stays, even if their texts differ.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more stems from the benchmark. All others stay unchanged."""
+    """Drop the documents of which a twentieth or more stems from the benchmark. All others stay unchanged.
+
+    Null and empty texts are clean, and repeated rows are judged alike.
+    """
     found = find_contamination(_set_aside(docs), read_corpus(spark, sf_dir, "benchmark"))
     return _restored(found.where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 4,096; one row per piece. A null or empty text is just its end id."""
+    """Place every token in a sequence of 4,096; one row per piece.
+
+    A null or empty text is just its end id, and repeated rows are each placed.
+    """
     return packing_plan(docs)
 
 
@@ -74,7 +90,7 @@ def prepare_corpus(
     """Run the stages, keep each result as a table under its name, and count its rows.
 
     After a stop, or when the benchmark has grown, name the ``first_stage`` to run again. It starts from the table
-    that the stage before it left in the same output folder.
+    that the stage before it left in the same output folder. Stored tables refuse a column named ``batch``.
     """
     names, folder = [name for name, _ in STAGES], output_folder(spark, out_dir)
     if first_stage not in names:

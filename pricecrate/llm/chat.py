@@ -113,14 +113,13 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
 
 
 def window_examples(windows: DataFrame) -> DataFrame:
-    """One instruction example per window, as ``texts`` that are context and target by turns, from context on.
+    """One instruction example per window, as ``texts`` with a target at every odd place and context around each.
 
     They stay escaped, as a model reads them. A target is a new assistant text with the mark that ends it, so that a
     model learns to stop. ``doc_id`` is ``conv_id/first_turn``, with nothing for a null ``conv_id``.
     """
     edges = F.flatten(F.transform("loss_spans", lambda span: F.array(span.start, span.start + span.length + len(END))))
-    starts = F.filter(F.array_prepend(edges, 0), lambda start: start < F.length("text"))
-    ends = F.array_union(edges, F.array(F.length("text")))
+    starts, ends = F.array_prepend(edges, 0), F.array_append(edges, F.length("text"))
     return windows.select(
         F.concat_ws("/", or_empty(F.col("conv_id").cast("string")), "first_turn").alias("doc_id"),
         F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start)).alias("texts"),

@@ -95,30 +95,30 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss-bearing text that can be read back from the windows.
 
-    A SHA-256 can't be computed in parts, so unlike the formatting this holds each conversation in one row.
+    A SHA-256 can't be computed in parts, so unlike the formatting this holds the text of each digest in one row.
     """
-    written = read_turns(F.col("text"))
-    windows = format_windows(turns).select(
-        "conv_id",
-        "first_turn",
-        F.filter(written, lambda _, index: index >= F.col("n_repeated")).alias("turns"),
-        read_targets(F.col("text"), F.col("loss_spans")).alias("targets"),
-        F.length("text").alias("chars"),
+    new = F.filter(read_turns(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
+    lines = F.transform(new, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    readings = F.posexplode(F.array(lines, read_targets(F.col("text"), F.col("loss_spans")))).alias("kind", "texts")
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", F.array_join("texts", "").alias("read"))))
+    digests = (
+        format_windows(turns)
+        .select("conv_id", "first_turn", F.length("text").alias("chars"), readings)
+        .groupBy("conv_id", "kind")
+        .agg(F.array_join(in_order.read, "").alias("read"), F.sum(F.size("texts")).alias("count"), F.sum("chars"))
+        .select("conv_id", "kind", "count", F.sha2("read", 256), F.length("read").cast("bigint"), "sum(chars)")
+        .toDF("conv_id", "kind", "count", "digest", "length", "chars")
     )
-    conversations = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_turn", "turns", "targets"))).alias("windows"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    read, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.targets"), "")
-    lines = F.transform(read, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return conversations.select(
-        "conv_id",
-        F.size(read).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").cast("bigint").alias("n_windows"),
+
+    def of_kind(kind: int, figure: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(figure)))
+
+    return digests.groupBy("conv_id").agg(
+        of_kind(0, "count").alias("n_turns"),
+        of_kind(0, "digest").alias("turns_sha256"),
+        of_kind(1, "length").alias("loss_chars"),
+        of_kind(1, "digest").alias("loss_sha256"),
+        of_kind(0, "chars").alias("formatted_chars"),
     )
 
 

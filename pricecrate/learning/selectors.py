@@ -29,7 +29,8 @@ _ELEMENTS = RecordSpec(
 def _needed_classes(sites: Sequence[Site]) -> dict[tuple[str, str, str], str]:
     """Site, kind of page and class for all that the selectors need, each with the record or field that it marks."""
     roles = {}
-    for (site, kind), spec in (all_cards(sites) | menus(sites)).items():
+    for (site, kind), versions in (all_cards(sites) | menus(sites)).items():
+        spec = max(versions, key=lambda version: version.number).spec
         prefix, record = ("", "card") if kind == RESULTS else ("menu_", "item")
         selectors = {record: spec.selector} | {name: field.selector for name, field in spec.fields.items()}
         for role, selector in selectors.items():

@@ -76,7 +76,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table."""
-        return self._write(rows, None)
+        return self._write(rows, _State(rows.schema.jsonValue()))
 
     def append(self, rows: DataFrame, new_columns: Mapping[str, object] | None = None) -> Self:
         """Add ``rows``, creating the table if needed. Columns are matched by name, and never change their type.
@@ -95,9 +95,9 @@ class Table:
         if keys is None:
             return self.overwrite(rows)
         state = self._widened(rows, new_columns or {})
-        if state and state.key and set(state.key) != set(keys.columns):
+        if state.key and set(state.key) != set(keys.columns):
             raise SchemaMismatch(f"{self.path} is replaced by {state.key}, not by {keys.columns}")
-        return self._write(rows, state, keys if state else None)
+        return self._write(rows, state, keys if state.rows else None)
 
     def compact(self) -> Self:
         """Rewrite the table as one batch, so that reads no longer have to skip replaced rows."""
@@ -125,10 +125,9 @@ class Table:
             if number not in used and number < state.rows[-1]
         ]
 
-    def _write(self, rows: DataFrame, state: _State | None, keys: DataFrame | None = None) -> Self:
+    def _write(self, rows: DataFrame, state: _State, keys: DataFrame | None = None) -> Self:
         if "batch" in map(str.lower, rows.columns):
             raise SchemaMismatch(f"rename the column batch: {self.path} numbers its writes under that name")
-        state = state or _State(rows.schema.jsonValue())
         schema = StructType.fromJson(state.schema)
         for name, (_, value) in state.added.items():
             if name.lower() not in map(str.lower, rows.columns):
@@ -153,13 +152,15 @@ class Table:
         numbers = self._folder.numbers("state", r"(\d+)\.json")
         return _State(**json.loads(self._folder.read_text(f"state/{numbers[-1]}.json"))) if numbers else None
 
-    def _widened(self, rows: DataFrame, new_columns: Mapping[str, object]) -> _State | None:
-        if state := self._state():
-            schema = StructType.fromJson(state.schema)
-            for name in [name for name in new_columns if name not in schema.names]:
+    def _widened(self, rows: DataFrame, new_columns: Mapping[str, object]) -> _State:
+        state = self._state() or _State(rows.schema.jsonValue())
+        schema = StructType.fromJson(state.schema)
+        for name, value in new_columns.items():
+            if name not in schema.names:
                 schema.add(rows.schema[name])
-                state.added[name] = state.rows[-1] + 1, new_columns[name]
-            state.schema = schema.jsonValue()
+                state.added[name] = state.rows[-1] + 1, value
+            state.added.setdefault(name, (0, value))
+        state.schema = schema.jsonValue()
         return state
 
     def _existing_state(self) -> _State:

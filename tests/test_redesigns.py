@@ -185,3 +185,5 @@ def test_the_command_line_adds_a_described_site_to_a_stored_master(spark, tmp_pa
         (2, "DMart", ""),
         (8, "DMart", ""),
     ]
+    without_it = master_prices(spark, corner_data.folder, tmp_path)
+    assert_rows(without_it.select("run_id", "cornershop_price"), [(2, ""), (8, "")])

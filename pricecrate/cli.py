@@ -49,7 +49,7 @@ def _add_job(commands: argparse.Action, job: Callable[..., DataFrame]) -> None:
             command.add_argument("--landing", metavar="FOLDER", help="where files arrive, if not in the input table")
             command.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
             command.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch")
-            command.add_argument("--deliveries", type=int, default=Feed.deliveries, help="parts to read the table in")
+            command.add_argument("--deliveries", type=int, default=1, help="parts to read the table in, one scan each")
             command.add_argument("--buckets", type=int, default=Feed.buckets, help="partitions of the log of facts")
         elif name == "sites":
             command.add_argument("--sites", metavar="FILE", help="JSON descriptions of redesigns and new retailers")

@@ -2,7 +2,7 @@
 
 Captures may be days late and archive rows weeks, and each must still count, so there is no
 watermark. Each job logs narrow facts and derives again only the part of its result that a batch
-touches. Its state thus lies in tables rather than in executors, and a replayed batch does no harm.
+touches. A job may be cut off at any moment: the unfinished batch is replayed, which does no harm.
 
 Every job takes a ``Feed``. Without one, it follows the files of its input table.
 """

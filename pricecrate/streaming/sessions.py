@@ -108,12 +108,15 @@ def stream_collector_sessions(
     log.create("")
     once = file_reader(spark).schema(_LOGGED).parquet(literal(log.path)).dropDuplicates(["capture_id"])
     writer = once.writeStream.option("checkpointLocation", f"{path}_state").foreachBatch(table.merge)
-    folding = writer.trigger(processingTime="250 milliseconds").start()
+    folding = writer.trigger(processingTime=feed.every or "250 milliseconds").start()
 
     def log_and_fold(captures: DataFrame) -> None:
         logged = captures.select("run_id", "capture_id", "captured_at", is_fetched().alias("fetched"))
         logged.hint("rebalance").write.parquet(log.path, "append")
-        folding.processAllAvailable()
+        if failure := folding.exception():
+            raise failure
+        if not feed.every:
+            folding.processAllAvailable()
 
     try:
         consume(spark, data_dir, "captures", feed, path, log_and_fold)

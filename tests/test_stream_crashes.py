@@ -1,5 +1,7 @@
 """Streams that are cut off within a batch, and the sessions that follow from Spark's state store."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -88,3 +90,22 @@ def test_a_new_capture_reads_no_earlier_one_and_rewrites_only_its_neighbours(spa
     assert stream_collector_sessions(spark, tmp_path, tmp_path, feed).count() == 99
     written = Table(spark, tmp_path / "collector_sessions").last_batch()
     assert_rows(written.drop("changed_in"), [(1, at(minutes=40), at(minutes=42), 3, 1)])
+
+
+def test_a_running_stream_keeps_its_sessions_current_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    feed, stored = Feed(str(tmp_path / "landing"), "200 milliseconds"), Table(spark, tmp_path / "collector_sessions")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_collector_sessions, spark, tmp_path, tmp_path, feed)
+        try:
+            for count in (1, 2):
+                write_rows(tmp_path / f"{count}.parquet", "captures", [capture("DMart", "", "")])
+                (tmp_path / "landing" / f"{count}.parquet").hardlink_to(tmp_path / f"{count}.parquet")
+                deadline = time.monotonic() + 90
+                while not (stored.exists() and rows(stored.read().select("capture_count")) == [(count,)]):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_rows(running.result().select("capture_count"), [(2,)])

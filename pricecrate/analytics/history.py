@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import PRODUCT, priced_listings, read_archive
-from pricecrate.analytics.periods import PriceHistory
+from pricecrate.analytics.periods import BUCKETS_PER_BLOCK, PriceHistory
 from pricecrate.functions.times import DAY, time_slot
-from pricecrate.operators.incremental import BUCKETS
 from pricecrate.operators.ordered import with_previous
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
@@ -82,7 +81,7 @@ def upsert_current_prices(
 
 
 def price_periods(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, buckets: int = BUCKETS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2, buckets: int = BUCKETS_PER_BLOCK
 ) -> DataFrame:
     """Load the archive batch by batch into the compact history ``price_periods``.
 

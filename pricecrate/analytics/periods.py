@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from pricecrate.analytics.listings import PRODUCT
 from pricecrate.functions.times import WEEK, micros, time_slot
-from pricecrate.operators.incremental import BUCKETS, MAX_BATCHES, FactLog
+from pricecrate.operators.incremental import MAX_BATCHES, FactLog
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.ordered import first_per_key
 from pricecrate.session import staged
 from pricecrate.sources.table import Table
 
 BLOCK = 4 * WEEK
+BUCKETS_PER_BLOCK = 2
 
 _PERIOD_COLUMNS = (*PRODUCT, "valid_from", "valid_to", "price", "observations")
 
@@ -24,7 +25,7 @@ _PERIOD_COLUMNS = (*PRODUCT, "valid_from", "valid_to", "price", "observations")
 class PriceHistory:
     """Stored periods that follow observations arriving in any order. Merging a batch again changes nothing."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS_PER_BLOCK):
         self._periods = Table(spark, path)
         self._log = FactLog(spark, f"{path}_facts", ["block", *PRODUCT], PRODUCT, buckets, by_leading=True)
 

@@ -15,6 +15,7 @@ Candidate pairs never become rows, and no bucket is cut short:
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -227,9 +228,14 @@ def _with_differences(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _tiles_of_outsiders(members: DataFrame, block_weight: int) -> DataFrame:
-    """One tile for each pair of blocks of a circle, except where both hold members of the hub's component."""
-    totals = _totals(F.size("differences") + _DIFFERING_MEMBER_WEIGHT)
-    sides = members.groupBy("hub", "with_hub").agg(*totals).withColumn("blocks", _block_count(block_weight))
+    """One tile for each pair of blocks of a circle, except where both hold members of the hub's component.
+
+    Blocks grow beyond about 500 members only once their circle has a tile for every task.
+    """
+    totals, tasks = _totals(F.size("differences") + _DIFFERING_MEMBER_WEIGHT), shuffle_tasks(members.sparkSession)
+    to_spread = F.least(F.ceil(F.col("size") * _MEMBER_WEIGHT / block_weight), F.lit(isqrt(2 * tasks)), "size")
+    blocks = F.greatest(_block_count(block_weight), to_spread)
+    sides = members.groupBy("hub", "with_hub").agg(*totals).withColumn("blocks", blocks)
     layouts = sides.groupBy("hub").agg(
         F.sum(F.when(~F.col("with_hub"), F.col("blocks"))).alias("outer"), F.sum("blocks").alias("total")
     )

@@ -44,7 +44,8 @@ def _describe(texts: pa.Array, min_words: int) -> tuple:
     owners = np.searchsorted(offsets_of(words.counts + 1), places, "right") - 1
     starts = places - owners
     is_dropped = covered(starts + periods, starts + lengths, len(words))
-    listed = pa.StructArray.from_arrays([starts - words.offsets[owners], lengths, periods], ["start", "length", "period"])
+    own_starts = starts - words.offsets[owners]
+    listed = pa.StructArray.from_arrays([own_starts, lengths, periods], ["start", "length", "period"])
     collapsed = [None] * len(texts)
     for number in np.unique(owners):
         collapsed[number] = _without(words, number, is_dropped)

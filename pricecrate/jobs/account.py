@@ -12,7 +12,7 @@ from pricecrate.layout import MASTER
 from pricecrate.plans.master import finished
 from pricecrate.plans.requests import CARD_FIGURES, plan_requests, with_outcomes
 from pricecrate.session import in_parallel
-from pricecrate.sites import Site
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.inputs import read_collection, read_sites
 from pricecrate.sources.table import Table, save
 
@@ -45,7 +45,9 @@ class SiteTally:
         return {name: sums[f"{site.name} {name}"] or 0 for name in self._figures}
 
 
-def master_job_account(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def master_job_account(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sequence[Site] = SITES
+) -> DataFrame:
     """Build the master table, and say per site what was requested, missed, found, kept, dropped and written.
 
     Writes the tables of ``master_prices``, the ``request_ledger`` with the fate and the cards of every request, and
@@ -54,7 +56,7 @@ def master_job_account(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     started = time.monotonic()
     captures, terms, runs = read_collection(spark, data_dir)
-    sites, runs = read_sites(spark, data_dir), finished(runs)
+    sites, runs = read_sites(spark, data_dir, sites), finished(runs)
     outputs = RunOutputs(spark, out_dir, sites)
     pages = outputs.parse(captures, runs)
 

@@ -1,5 +1,7 @@
 """Keep stored master rows current: append new runs, replace repeated ones, and merge late pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pricecrate.plans.master import archive_table, finished, finished_rows, mast
 from pricecrate.plans.pages import is_late, price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import markets, of_sites
+from pricecrate.sites import SITES, Site, markets, of_sites
 from pricecrate.sources.inputs import read_collection, read_table
 from pricecrate.sources.table import Table, save
 
@@ -50,10 +52,13 @@ class LiveMaster:
     pages that are kept beside the table. Runs and terms are read anew from ``data_dir`` for each batch.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, path: str, buckets: int = BUCKETS):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, path: str, buckets: int = BUCKETS, sites: Sequence[Site] = SITES
+    ):
         def derive(pages: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
-            return master_table(price_rows(pages, plan_requests(finished(runs), terms)))
+            return master_table(price_rows(pages, plan_requests(finished(runs), terms, sites), sites), sites)
 
+        self._sites = sites
         self._table = DerivedTable(
             spark,
             path,
@@ -66,8 +71,9 @@ class LiveMaster:
 
     def merge(self, captures: DataFrame) -> None:
         """Merge a batch of captures."""
-        sheet_term = F.when(of_sites(markets()), NOT_AVAILABLE).otherwise(F.col("search_term"))
-        self._table.merge(price_pages(captures, also=[sheet_term.alias("sheet_term"), is_late().alias("late")]))
+        sheet_term = F.when(of_sites(markets(self._sites)), NOT_AVAILABLE).otherwise(F.col("search_term"))
+        also = [sheet_term.alias("sheet_term"), is_late().alias("late")]
+        self._table.merge(price_pages(captures, self._sites, also))
 
     def late_changes(self) -> DataFrame:
         """What the late captures have changed. It follows from the kept pages, however often they were merged."""

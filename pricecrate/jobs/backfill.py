@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import utc_day
-from pricecrate.layout import POSITIONS
 from pricecrate.operators.joins import likely_of_runs
-from pricecrate.plans.master import finished, finished_rows, master_columns
+from pricecrate.plans.master import finished, finished_rows, master_table
 from pricecrate.session import output_folder, staged
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import read_collection
 from pricecrate.sources.table import Table
@@ -26,10 +26,13 @@ class Backfill:
     A stop between the two therefore costs that day's repetition, but neither loses nor doubles a row.
     """
 
-    def __init__(self, captures: DataFrame, terms: DataFrame, runs: DataFrame, out_dir: str):
+    def __init__(
+        self, captures: DataFrame, terms: DataFrame, runs: DataFrame, out_dir: str, sites: Sequence[Site] = SITES
+    ):
         self._spark = runs.sparkSession
         self._captures = captures
         self._terms = terms
+        self._sites = sites
         self._runs = finished(runs).withColumn("run_date", utc_day(F.col("started_at")))
         self._folder = Folder(self._spark, out_dir)
         self.master = Table(self._spark, f"{out_dir}/master_by_day", partition_by=["run_date"])
@@ -78,15 +81,19 @@ class Backfill:
 
     def _rows_of(self, days: Sequence[date]) -> DataFrame:
         runs = self._runs_of(days)
-        rows = finished_rows(likely_of_runs(self._captures, runs), self._terms, runs).hint("rebalance", "run_date")
-        return staged(rows.select("run_id", *POSITIONS, *master_columns(), "run_date"), partition_by=["run_date"])
+        rows = finished_rows(likely_of_runs(self._captures, runs), self._terms, runs, self._sites)
+        return staged(master_table(rows.hint("rebalance", "run_date"), self._sites, ["run_date"]), ["run_date"])
 
 
 def backfill_master(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_step: int = DAYS_PER_STEP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days_per_step: int = DAYS_PER_STEP,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Build the days that ``out_dir`` doesn't have yet, and report runs and stored rows per day."""
-    backfill = Backfill(*read_collection(spark, data_dir), output_folder(spark, out_dir))
+    backfill = Backfill(*read_collection(spark, data_dir), output_folder(spark, out_dir), sites)
     backfill.run(days_per_step)
     return backfill.summary()
 

@@ -76,7 +76,11 @@ def deliver_runs(
 
 
 def deliver_run_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_workbook: int = MAX_DATA_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_workbook: int = MAX_DATA_ROWS,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Give every run a workbook per visited site and, unless it was stopped, the master workbook.
 
@@ -84,7 +88,7 @@ def deliver_run_workbooks(
     header at ``row_pos`` -1.
     """
     captures, terms, runs = read_collection(spark, data_dir)
-    sites = read_sites(spark, data_dir)
+    sites = read_sites(spark, data_dir, sites)
     pages = staged(until_stop(price_pages(captures, sites, also=[F.col("captured_at")]), runs))
     rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
     listed = deliver_runs(rows, captures, runs, sites, output_folder(spark, out_dir), rows_per_workbook)

@@ -9,7 +9,7 @@ from pricecrate.layout import column_names
 from pricecrate.operators.joins import likely_of_runs, lookup
 from pricecrate.plans.master import archive_table, finished, finished_rows, site_table
 from pricecrate.session import output_folder, staged
-from pricecrate.sites import SITES, Site, of_sites
+from pricecrate.sites import SITES, Site, added_sites, of_sites
 from pricecrate.sources.inputs import read_collection, read_table
 from pricecrate.sources.table import Table
 
@@ -46,7 +46,7 @@ def add_site_to_archive(
 
     These are all ``sites`` but the five built-in ones. Each also gets a table of its own. Returns the whole archive.
     """
-    new_sites = [site for site in sites if site.name not in {known.name for known in SITES}]
+    new_sites = added_sites(sites)
     if not new_sites:
         raise ValueError("describe at least one new site")
     out_dir = output_folder(spark, out_dir)

@@ -15,7 +15,7 @@ from pricecrate.plans.master import finished, master_columns, master_table, pric
 from pricecrate.plans.pages import price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import Site
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.inputs import read_collection, read_sites
 from pricecrate.sources.table import Table
 
@@ -97,6 +97,7 @@ def publish_checked_runs(
     max_implausible: Fraction = Fraction(1, 10),
     factor: Fraction = Fraction(3),
     history: timedelta = 30 * DAY,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Build the finished runs, publish their sound site tables, hold back the others, and report on each.
 
@@ -106,7 +107,7 @@ def publish_checked_runs(
     rerun, also with other limits, replaces its runs in all three and touches no others.
     """
     captures, terms, runs = read_collection(spark, data_dir)
-    sites, runs, out_dir = read_sites(spark, data_dir), finished(runs), output_folder(spark, out_dir)
+    sites, runs, out_dir = read_sites(spark, data_dir, sites), finished(runs), output_folder(spark, out_dir)
     requests, run_ids = plan_requests(runs, terms, sites), runs.select("run_id")
     rows = staged(price_rows(staged(price_pages(likely_of_runs(captures, runs), sites)), requests, sites))
 

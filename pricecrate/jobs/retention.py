@@ -1,5 +1,6 @@
 """Keep the capture store from growing forever: archive the prices of old runs, then let their pages go."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pricecrate.plans.master import master_table, price_rows
 from pricecrate.plans.pages import PRICE_PAGE_COLUMNS, first_cards, menus, parse_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import SITES
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.inputs import read_collection
 from pricecrate.sources.ranges import RUNS_PER_RANGE, RunRangeStore
 from pricecrate.sources.schemas import SCHEMAS
@@ -68,7 +69,7 @@ class CaptureStore:
             captures = likely_of_runs(captures, new).join(new, "capture_id", "left_semi")
         self.pages.append(captures.withColumn("html_bytes", F.zeroifnull(F.octet_length("html"))))
 
-    def archive_runs(self, runs: DataFrame, terms: DataFrame) -> None:
+    def archive_runs(self, runs: DataFrame, terms: DataFrame, sites: Sequence[Site] = SITES) -> None:
         """Archive the master rows of those ``runs`` that have new pages, and mark all of these but the failed ones."""
         pending = lookup(self.pages.index.read(), runs.select("run_id"), ["run_id"], "left_semi")
         earlier = self.verdicts.read() if self.verdicts.exists() else None
@@ -77,11 +78,12 @@ class CaptureStore:
             return
 
         due = staged(runs.join(pending.select("run_id").distinct(), "run_id", "left_semi"))
-        parsed = parse_pages(likely_of_runs(self.pages.read(pending), due), first_cards(SITES) | menus(SITES))
+        parsed = parse_pages(likely_of_runs(self.pages.read(pending), due), first_cards(sites) | menus(sites))
         read = pending.drop("part").join(parsed.select(*PRICE_PAGE_COLUMNS, "reason"), ["run_id", "capture_id"], "left")
         judged = staged(read.withColumn("removed", F.col("reason").isNull()))
         pages = staged(skip_other_runs(earlier, due)).unionByName(judged) if earlier else judged
-        self.archive.replace(master_table(price_rows(pages, plan_requests(due, terms))), due.select("run_id"))
+        rows = price_rows(pages, plan_requests(due, terms, sites), sites)
+        self.archive.replace(master_table(rows, sites), due.select("run_id"))
         self.verdicts.append(judged)
 
     def remove_marked(self) -> None:
@@ -105,6 +107,7 @@ def expire_captures(
     out_dir: str | None = None,
     keep_from: datetime = KEEP_FROM,
     runs_per_range: int = RUNS_PER_RANGE,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Archive the prices of finished runs with no delivery since ``keep_from``, and remove their pages from the store.
 
@@ -117,7 +120,7 @@ def expire_captures(
     store = CaptureStore(spark, out_dir, runs_per_range)
     store.add(captures)
     statuses = staged(run_statuses(store.known(), runs, keep_from))
-    store.archive_runs(runs.join(statuses.where(F.col("status") == EXPIRED), "run_id", "left_semi"), terms)
+    store.archive_runs(runs.join(statuses.where(F.col("status") == EXPIRED), "run_id", "left_semi"), terms, sites)
     store.remove_marked()
 
     report, _ = in_parallel(

@@ -1,5 +1,7 @@
 """Bookkeeping of collection runs: what was planned, what was captured and what is missing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,17 @@ from pricecrate.plans.pages import (
 )
 from pricecrate.plans.requests import in_visit_order, plan_requests, with_outcomes
 from pricecrate.session import output_folder, staged
-from pricecrate.sites import DELIVERY_PINCODE, DMART, JIOMART, JIOMART_LOCATION, Site, of_sites, per_site, retailers
+from pricecrate.sites import (
+    DELIVERY_PINCODE,
+    DMART,
+    JIOMART,
+    JIOMART_LOCATION,
+    SITES,
+    Site,
+    of_sites,
+    per_site,
+    retailers,
+)
 from pricecrate.sources.inputs import read_collection, read_sites, read_table
 from pricecrate.sources.table import save
 
@@ -37,9 +49,9 @@ def request_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return save(in_visit_order(requests, "request_pos", sites), f"{output_folder(spark, out_dir)}/requests")
 
 
-def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_requests(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES) -> DataFrame:
     """Name each planned search that has no price row, and the step at which it failed."""
-    judged = _judged_requests(*read_collection(spark, data_dir), read_sites(spark, data_dir))
+    judged = _judged_requests(*read_collection(spark, data_dir), read_sites(spark, data_dir, sites))
     return judged.where(F.col("reason").isNotNull()).select(*_REQUEST, "reason")
 
 

@@ -13,7 +13,7 @@ from pricecrate.plans.master import price_rows
 from pricecrate.plans.pages import price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import SITES
+from pricecrate.sites import SITES, Site
 from pricecrate.sources.files import Delivery
 from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
@@ -91,6 +91,7 @@ def deliver_prices(
     out_dir: str,
     column: str = TERM_COLUMN,
     rows_per_workbook: int = MAX_DATA_ROWS,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Price each upload's terms from its run's pages, write its workbooks, and list them.
 
@@ -104,20 +105,21 @@ def deliver_prices(
     sheets, pages = in_parallel(
         spark,
         lambda: staged(decode_uploads(uploads, column).withColumn("status", status).drop("refusal")),
-        lambda: staged(price_pages(likely_of_runs(captures, uploads))),
+        lambda: staged(price_pages(likely_of_runs(captures, uploads), sites)),
     )
     jobs = accepted_uploads(sheets).select("workbook_id", "run_id", "selected_sites")
-    requests = plan_requests(jobs, listed_terms(sheets), key="workbook_id")
+    requests = plan_requests(jobs, listed_terms(sheets), sites, key="workbook_id")
     rows, _ = in_parallel(
         spark,
-        lambda: staged(price_rows(pages, requests).drop("run_id")),
+        lambda: staged(price_rows(pages, requests, sites).drop("run_id")),
         lambda: Table(spark, f"{out_dir}/rejected_uploads").replace(rejected_uploads(sheets), replaced),
     )
 
     part = F.when(F.col("file_no") > 0, F.format_string("part%d_", "file_no")).otherwise("")
     folder = F.shiftright("workbook_id", JOBS_PER_FOLDER_BITS)
     name = F.format_string("%d/%d_%s%s", folder, "workbook_id", part, download_name())
-    write = partial(write_price_sheets, rows, all_outputs(jobs, "workbook_id"), name, rows_per_workbook)
+    expected = all_outputs(jobs, "workbook_id", sites)
+    write = partial(write_price_sheets, rows, expected, name, rows_per_workbook, sites=sites)
     return Delivery(spark, f"{out_dir}/downloads").publish(write, replaced)
 
 
@@ -129,11 +131,15 @@ def written_master_rows(listed: DataFrame, *kept: str, rows_per_workbook: int =
 
 
 def upload_to_master_workbook(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_workbook: int = MAX_DATA_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_workbook: int = MAX_DATA_ROWS,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Deliver site and master workbooks for every upload, and return the rows of the written masters."""
     uploads, captures = read_table(spark, data_dir, "term_workbooks"), read_table(spark, data_dir, "captures")
-    listed = deliver_prices(uploads, captures, output_folder(spark, out_dir), rows_per_workbook=rows_per_workbook)
+    listed = deliver_prices(uploads, captures, output_folder(spark, out_dir), TERM_COLUMN, rows_per_workbook, sites)
     return written_master_rows(listed, "workbook_id", rows_per_workbook=rows_per_workbook)
 
 
@@ -147,6 +153,7 @@ def price_workbook_files(
     selected_sites: Sequence[str] = tuple(site.name for site in SITES),
     column: str = TERM_COLUMN,
     max_bytes: int = MAX_WORKBOOK_BYTES,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Price a term workbook on disk, or all below a folder, and list the downloads.
 
@@ -166,6 +173,6 @@ def price_workbook_files(
         )
     )
     captures = read_table(spark, data_dir, "captures")
-    delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column)
+    delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column, sites=sites)
     named = uploads.select("workbook_id", "run_id", "file_name").join(delivered, "workbook_id")
     return named.select("file_name", "run_id", "output", "file_no", "row_count", "location")

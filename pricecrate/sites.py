@@ -1,6 +1,6 @@
 """The five price sites as data: their markup, their rules and their output columns."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Literal
@@ -310,6 +310,11 @@ SITES_WITH_REDESIGNS = (
 )
 
 
+def added_sites(sites: Iterable[Site]) -> list[Site]:
+    """The sites that aren't among the built-in ones."""
+    return [site for site in sites if site.name not in {known.name for known in SITES}]
+
+
 def retailers(sites: Sequence[Site] = SITES) -> list[Site]:
     """The sites that are searched by term."""
     return [site for site in sites if site.is_retailer]

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pricecrate.sites import SITES, Site, of_sites
+from pricecrate.sites import SITES, Site, added_sites, of_sites
 from pricecrate.sources.files import open_location, scan_files
 from pricecrate.sources.filesystem import Folder, literal
 from pricecrate.sources.schemas import SCHEMAS, SchemaMismatch, column_types
@@ -60,13 +60,14 @@ def read_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def read_sites(spark: SparkSession, data_dir: str, sites: Sequence[Site] = SITES) -> list[Site]:
-    """The ``sites`` that the table of sites lists, with its ranks, card limits and attempts."""
+    """The ``sites`` that the table of sites lists, with its ranks, limits and attempts; then any that users added."""
     known = {site.name: site for site in sites}
     rows = read_table(spark, data_dir, "sites").where(of_sites(sites)).orderBy("site_rank").take(len(known))
-    return [
-        replace(known[row.site], rank=row.site_rank, card_limit=row.card_limit, max_attempts=row.max_attempts)
+    listed = [
+        replace(known.pop(row.site), rank=row.site_rank, card_limit=row.card_limit, max_attempts=row.max_attempts)
         for row in rows
     ]
+    return listed + added_sites(known.values())
 
 
 def require_schema(spark: SparkSession, data_dir: str, name: str) -> None:

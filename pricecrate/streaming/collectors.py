@@ -1,5 +1,6 @@
 """Watch the collectors at work: failing sites, and menus without a page."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -22,7 +23,7 @@ from pricecrate.plans.pages import (
     parse_pages,
 )
 from pricecrate.session import output_folder
-from pricecrate.sites import SITES, of_sites, retailers_with
+from pricecrate.sites import SITES, Site, of_sites, retailers_with
 from pricecrate.streaming.feed import Feed, consume
 
 _TRY = (*SEARCH, "attempt")
@@ -51,6 +52,7 @@ def stream_site_failures(
     feed: Feed = Feed(),
     min_pages: int = 5,
     alert_share: float = 0.5,
+    sites: Sequence[Site] = SITES,
 ) -> DataFrame:
     """Keep hourly failure counts per site in ``site_failures``, and flag hours that look like an outage."""
     derive = partial(hourly_failures, min_pages=min_pages, alert_share=alert_share)
@@ -59,7 +61,7 @@ def stream_site_failures(
     hour_start = F.timestamp_micros(time_slot(F.col("captured_at"), HOUR) * micros(HOUR))
 
     def merge(captures: DataFrame) -> None:
-        pages = parse_pages(captures, any_card(SITES)).withColumns({"hour_start": hour_start, "late": is_late()})
+        pages = parse_pages(captures, any_card(sites)).withColumns({"hour_start": hour_start, "late": is_late()})
         hours.merge(pages.select("capture_id", "site", "hour_start", "reason", "late"))
 
     consume(spark, data_dir, "captures", feed, hours.path, merge)

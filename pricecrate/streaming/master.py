@@ -1,5 +1,7 @@
 """The master table and the search queue, kept up to date while captures and uploads arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,23 @@ from pricecrate.operators.incremental import DerivedTable
 from pricecrate.plans.pages import SEARCH
 from pricecrate.plans.requests import selected
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import markets, retailers
+from pricecrate.sites import SITES, Site, markets, retailers
 from pricecrate.sources.inputs import read_sites
 from pricecrate.sources.table import Table
 from pricecrate.streaming.feed import Feed, consume
 
 
-def stream_master(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_master(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed(), sites: Sequence[Site] = SITES
+) -> DataFrame:
     """Keep ``live_master`` equal to the master table of all captures that have arrived so far.
 
     A menu, a retry or a market snapshot may come long before or after the pages it belongs to.
-    Runs and their terms must be in the data folder before their captures arrive.
+    Runs and their terms must be in the data folder before their captures arrive. A markup version may be added
+    between two starts; it applies to the captures that arrive from then on.
     """
     path = f"{output_folder(spark, out_dir)}/live_master"
-    master = LiveMaster(spark, data_dir, path, feed.buckets)
+    master = LiveMaster(spark, data_dir, path, feed.buckets, sites)
     consume(spark, data_dir, "captures", feed, path, master.merge)
     return master.read()
 

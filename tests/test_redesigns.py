@@ -16,7 +16,8 @@ from pricecrate.sources.table import Table
 from tests.support import pages
 from tests.support.compare import assert_rows, records, rows
 from tests.support.model import Capture, Collection
-from tests.support.tables import at, capture, listing, menu, run, terms, write_data
+from tests.support.sheets import workbook
+from tests.support.tables import at, capture, listing, menu, run, terms, upload, write_data
 
 # A made-up retailer.
 CORNER_SHOP = {
@@ -116,6 +117,35 @@ def test_periods_that_overlap_end_and_leave_gaps(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "figure", "expected"),
+    [
+        ("stream_master", "count_if(hyperpure_price != '' OR cornershop_price != '')", 3),
+        ("stream_site_failures", "sum(page_count - no_cards)", 2),
+        ("backfill_master", "sum(row_count)", 3),
+        ("deliver_run_workbooks", "count_if(output = 'Master' AND size(cells) = 29)", 4),
+        ("upload_to_master_workbook", "count(*)", 3),
+        ("publish_checked_runs", "sum(published_rows)", 3),
+        ("master_job_account", "max(rows_written)", 3),
+        ("missing_requests", "count(*)", 0),
+        ("expire_captures --keep-from 2025-06-01", "sum(archived_rows)", 3),
+    ],
+)
+def test_other_jobs_take_redesigns_and_new_sites_too(spark, tmp_path, job, figure, expected):
+    html, selected = pages.hyperpure_card().replace(pages.HP_CARD, "tile"), ["Hyperpure", "CornerShop"]
+    data = write_data(
+        tmp_path / "in",
+        captures=[capture("Hyperpure", "Onion", html), capture("CornerShop", "Onion", CORNER_PAGE)],
+        scrape_runs=[run(1, selected)],
+        run_terms=terms("Onion"),
+        term_workbooks=[upload(1, workbook(["Vegetables"], ["Onion"]), selected)],
+    )
+    redesign = {"number": 2, "valid_from": "2024-11-01", "renamed": {pages.HP_CARD: "tile"}}
+    (tmp_path / "sites.json").write_text(json.dumps([{"name": "Hyperpure", "versions": [redesign]}, CORNER_SHOP]))
+    line = f"{job} --data {data.folder} --sites {tmp_path}/sites.json"
+    assert_rows(run_command(spark, build_parser().parse_args(line.split())).selectExpr(figure), [(expected,)])
+
+
 @pytest.mark.parametrize(
     ("description", "complaint"),
     [

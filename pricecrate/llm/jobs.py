@@ -10,7 +10,7 @@ from pricecrate.llm import queries
 from pricecrate.llm.bin_packing import Limits
 from pricecrate.llm.chat import Budget, format_windows, window_examples, written_turn
 from pricecrate.llm.manifest import Manifest
-from pricecrate.llm.packing import assemble_sequences, cut_pieces, part, place_pieces
+from pricecrate.llm.packing import cut_pieces, packed_sequences, part
 from pricecrate.llm.periodic_runs import find_runs
 from pricecrate.llm.token_counts import count_tokens, tokenizer_file
 from pricecrate.session import output_folder, staged
@@ -34,7 +34,7 @@ def training_sequences(
     limits, path = Limits(tokens, segments or tokens, tokens), tokenizer or tokenizer_file(queries.TOKENIZER)
     documents = Table(spark, f"{data_dir}/{table}").read() if table else queries.read_corpus(spark, data_dir)
     pieces = cut_pieces(documents, path, end_id, limits)
-    return assemble_sequences(place_pieces(pieces, limits, min_fill=min_fill), limits)
+    return packed_sequences(pieces, limits, min_fill=min_fill)
 
 
 def chat_windows(
@@ -72,7 +72,7 @@ def packed_instructions(
     examples = window_examples(chat_windows(spark, data_dir, window_tokens, tokenizer=path))
     parts = F.transform("texts", lambda text, place: part(text, bears_loss=place % 2 == 1))
     pieces = cut_pieces(examples, path, end_id, limits, parts=parts)
-    return assemble_sequences(place_pieces(pieces, limits), limits).withColumns(
+    return packed_sequences(pieces, limits).withColumns(
         {
             "n_tokens": F.size(F.array_remove("segment_ids", 0)),
             "n_segments": F.size("doc_ids"),

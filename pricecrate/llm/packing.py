@@ -24,6 +24,7 @@ from pricecrate.session import staged
 
 _ID = np.dtype("<u4")
 _PIECE_COLUMNS = "start bigint, length bigint, loss_tokens bigint, loss_spans array<array<bigint>>"
+_MEMBER_COLUMNS = ["offset", "doc_id", "start", "loss_spans", "ids"]
 _POOL_BITS = 28
 _SEQUENCES_PER_FILLED_POOL = 128
 # Every shard is compared with all remembered words, so larger shards than usual pay off.
@@ -84,6 +85,40 @@ def place_pieces(
     sequence would otherwise hold less than that share of its tokens. Each part is then a piece of its own, and keeps
     any extra columns. Pools of short pieces then grow to about a hundred sequences, so that the last matters little.
     """
+    dealt, serial, pool = _dealt(pieces, limits, pool_size, min_fill)
+    schema = StructType([*dealt.drop(serial, pool).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return dealt.groupBy(pool).applyInArrow(lambda rows: _place_pool(rows, limits, min_fill, serial, pool), schema)
+
+
+def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
+    """One row per ``sequence_id``: its ``doc_ids``, and the padded ``input_ids``, ``segment_ids`` and ``loss_mask``.
+
+    Segments count from 1. Padding has segment 0 and bears no loss.
+    """
+    members = F.sort_array(F.collect_list(F.struct(*_MEMBER_COLUMNS)))
+    return _padded(placed.groupBy("sequence_id").agg(members.alias("members")), limits, pad_id)
+
+
+def packed_sequences(
+    pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048, min_fill: float = 0.0, pad_id: int = 0
+) -> DataFrame:
+    """``place_pieces`` and ``assemble_sequences`` in one step, which shuffles the ids once in place of twice."""
+    dealt, serial, pool = _dealt(pieces, limits, pool_size, min_fill)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        placed = _place_pool(rows, limits, min_fill, serial, pool)
+        sequence_ids, firsts = np.unique(placed["sequence_id"].to_numpy(), return_index=True)
+        members = placed.select(_MEMBER_COLUMNS).to_struct_array().combine_chunks()
+        offsets = np.append(firsts, len(placed)).astype(np.int32)
+        return pa.table({"sequence_id": sequence_ids, "members": pa.ListArray.from_arrays(offsets, members)})
+
+    described = dealt.withColumn("offset", F.col("start")).select(pool, F.array(F.struct(*_MEMBER_COLUMNS)))
+    schema = described.toDF("sequence_id", "members").schema.toNullable()
+    return _padded(dealt.groupBy(pool).applyInArrow(gather, schema), limits, pad_id)
+
+
+def _dealt(pieces: DataFrame, limits: Limits, pool_size: int, min_fill: float) -> tuple[DataFrame, str, str]:
+    """The pieces with a serial number and a pool, and the names of these two columns."""
     serial, key, repeats, pool = map(partial(unused_name, pieces), ("_serial", "_key", "_repeats", "_pool"))
     # Serial numbers tell repeated rows apart. They are stored, so a task that runs again finds the same pools.
     numbered = {serial: F.monotonically_increasing_id(), key: F.xxhash64("doc_id", "start")}
@@ -96,18 +131,10 @@ def place_pieces(
         pools = min(pools, tokens // (_SEQUENCES_PER_FILLED_POOL * limits.tokens) + 1)
     draw = F.xxhash64(key, F.when(F.col(repeats) > 1, F.col(serial)))
     dealt = stored.join(broadcast_if_few(repeated), key, "left")
-    dealt = dealt.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(key, repeats)
-    schema = StructType([*dealt.drop(serial, pool).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return dealt.groupBy(pool).applyInArrow(lambda rows: _place_pool(rows, limits, min_fill, serial, pool), schema)
+    return dealt.withColumn(pool, F.pmod(draw, F.lit(pools))).drop(key, repeats), serial, pool
 
 
-def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``doc_ids``, and the padded ``input_ids``, ``segment_ids`` and ``loss_mask``.
-
-    Segments count from 1. Padding has segment 0 and bears no loss.
-    """
-    members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "loss_spans", "ids")))
-    gathered = placed.groupBy("sequence_id").agg(members.alias("members"))
+def _padded(gathered: DataFrame, limits: Limits, pad_id: int) -> DataFrame:
     named = gathered.select("sequence_id", F.col("members.doc_id").alias("doc_ids"), "members")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricecrate.llm.bin_packing import Limits, Piece, dot_product_packing
-from pricecrate.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from pricecrate.llm.packing import assemble_sequences, cut_pieces, packed_sequences, place_pieces
 from pricecrate.llm.queries import packing_plan, packing_report
 from pricecrate.llm.token_counts import tokenizer_file
 from pricecrate.llm.token_ids import Encoder
@@ -91,8 +91,9 @@ def test_instruction_data_round_trips_under_all_limits(spark, tokenizer_path, li
     assert (placed.count() > pieces.count()) == (min_fill > 0)
     starts = {(piece.sequence_id, piece.offset): piece.start for piece in placed.collect()}
 
-    tokens = []
-    for sequence in assemble_sequences(placed, limits, pad_id=-1).collect():
+    tokens, sequences = [], assemble_sequences(placed, limits, pad_id=-1).collect()
+    assert_rows(packed_sequences(pieces, limits, 100, min_fill, pad_id=-1), sequences)
+    for sequence in sequences:
         assert len(sequence.input_ids) == 128 and len(sequence.doc_ids) <= 4 and sum(sequence.loss_mask) <= 48
         for place, (token, segment, bears_loss) in enumerate(zip(*sequence[2:], strict=True)):
             if segment:

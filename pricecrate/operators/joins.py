@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import more_than, time_slot
@@ -32,23 +32,39 @@ def broadcast_if_few(stored: DataFrame, max_values: int = MAX_BROADCAST_VALUES)
     return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_values else stored
 
 
-def likely_of_runs(captures: DataFrame, runs: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
-    """Keep all captures whose ``run_id`` occurs in ``runs``, and hardly any others, without shuffling them.
+def split_by_hashes(
+    rows: DataFrame, draw: Column, hashes: DataFrame, words: int = BLOOM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose 64-bit hash ``draw`` is likely in the one column of ``hashes``, and the rest.
 
-    Use it before parsing, and join the narrow results exactly. The range of the ids goes to the scan. The ids
-    themselves go into a Bloom filter, where each sets a few bits of one of at most ``words`` 64-bit words; so the
-    broadcast is bounded however many runs there are. By default one other run in thirty passes at four million runs.
+    No row of the rest is among them. The hashes go into a Bloom filter, where each sets a few bits of one of at most
+    ``words`` 64-bit words; so the broadcast is bounded however many there are. At eight hashes to a word, one other
+    row in thirty seems likely.
     """
-    draw = F.xxhash64(F.col("run_id").cast("bigint"))
+    word, mask = _bloom_bits(F.col("draw"), words)
+    bloom = F.broadcast(hashes.toDF("draw").groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    word, mask = _bloom_bits(draw, words)
+    is_likely = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(mask) == mask)
+    return rows.join(bloom, is_likely, "left_semi"), rows.join(bloom, is_likely, "left_anti")
+
+
+def _bloom_bits(draw: Column, words: int) -> tuple[Column, Column]:
     places = (F.shiftright(draw, shift).bitwiseAND(63).cast("int") for shift in range(34, 64, 6))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    word, mask = F.pmod(draw, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-    bloom = runs.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.pmod(draw, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
 
+def likely_of_runs(captures: DataFrame, runs: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Keep all captures whose ``run_id`` occurs in ``runs``, and hardly any others, without shuffling them.
+
+    Use it before parsing, and join the narrow results exactly. The range of the ids goes to the scan, and the ids
+    themselves to ``split_by_hashes``. By default one other run in thirty passes at four million runs.
+    """
+    draw = F.xxhash64(F.col("run_id").cast("bigint"))
     lowest, highest = runs.agg(F.min("run_id"), F.max("run_id")).first()
     in_range = captures.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
-    is_likely = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return in_range.join(F.broadcast(bloom), is_likely, "left_semi")
+    likely, _ = split_by_hashes(in_range, draw, runs.select(draw), words)
+    return likely
 
 
 def skip_other_runs(rows: DataFrame, runs: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:

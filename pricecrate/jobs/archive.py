@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
@@ -10,7 +10,7 @@ from pricecrate.layout import MASTER_COLUMNS, MASTER_KEY, POSITIONS
 from pricecrate.operators.incremental import BUCKETS, DerivedTable
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.master import archive_table, finished, finished_rows, master_table, price_rows
-from pricecrate.plans.pages import is_late, price_pages
+from pricecrate.plans.pages import ORIGIN, SEARCH, is_late, price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, markets, of_sites
@@ -50,15 +50,29 @@ class LiveMaster:
 
     Every capture is parsed once. A new page or menu rebuilds only its own search, from the parsed
     pages that are kept beside the table. Runs and terms are read anew from ``data_dir`` for each batch.
+    A results page without cards keeps its HTML there, since other selectors may still find some.
+
+    Args:
+        reading: The number of the selectors in ``sites``. Of a page that was read with several, the highest counts.
+        traced: Whether each row also has the ``capture_id`` and ``markup_version`` of its results page.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, path: str, buckets: int = BUCKETS, sites: Sequence[Site] = SITES
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        path: str,
+        buckets: int = BUCKETS,
+        sites: Sequence[Site] = SITES,
+        reading: int = 1,
+        traced: bool = False,
     ):
         def derive(pages: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
-            return master_table(price_rows(pages, plan_requests(finished(runs), terms, sites), sites), sites)
+            rows = price_rows(self._as_last_read(pages), plan_requests(finished(runs), terms, sites), sites)
+            return master_table(rows, sites, ORIGIN if traced else ())
 
         self._sites = sites
+        self._reading = reading
         self._table = DerivedTable(
             spark,
             path,
@@ -68,22 +82,69 @@ class LiveMaster:
             result_key=lambda scopes: scopes.toDF("run_id", "source", "search_term"),
             buckets=buckets,
         )
+        self.rereads = Table(spark, f"{path}_rereads")
 
     def merge(self, captures: DataFrame) -> None:
         """Merge a batch of captures."""
         sheet_term = F.when(of_sites(markets(self._sites)), NOT_AVAILABLE).otherwise(F.col("search_term"))
-        also = [sheet_term.alias("sheet_term"), is_late().alias("late")]
+        kept = map(F.col, ("captured_at", "delivered_at", "reason", "html"))
+        also = [sheet_term.alias("sheet_term"), F.lit(self._reading).alias("reading"), *kept]
         self._table.merge(price_pages(captures, self._sites, also))
 
+    def reread(self, captures: DataFrame, is_outdated: Column) -> None:
+        """Read the outdated pages again: from ``captures``, or from their kept HTML if they are no longer there.
+
+        ``rereads`` gets a line per reading, site and kind. It counts the ``pages``, those that were ``recovered`` or
+        ``broken`` because they now have records or none, and those that are ``gone`` and so stay as they were read.
+        """
+        facts = self._table.facts
+        if not facts.exists():
+            return
+        present, failed = captures.where(is_outdated), facts.read().where(is_outdated & F.col("reason").isNotNull())
+        kept = failed.select(*(name for name in failed.columns if name in present.columns))
+        only_kept = kept.join(present, "capture_id", "left_anti").dropDuplicates(["capture_id"])
+        self.merge(present.unionByName(only_kept, allowMissingColumns=True))
+
+        report = _reread_counts(facts.read().where(is_outdated), self._reading)
+        self.rereads.replace(report, captures.sparkSession.range(1).select(F.lit(self._reading).alias("reading")))
+
+    def failed_pages(self) -> DataFrame:
+        """Each fetched results page on which the latest selectors found no card, with the reason and its HTML."""
+        pages = self._table.facts.read()
+        latest = pages.groupBy("capture_id").agg(F.max("reading").alias("reading"))
+        failed = pages.where(F.col("reason").isNotNull()).join(latest, latest.columns, "left_semi")
+        return failed.select("capture_id", *SEARCH, "attempt", "reason", "html").dropDuplicates(["capture_id"])
+
     def late_changes(self) -> DataFrame:
         """What the late captures have changed. It follows from the kept pages, however often they were merged."""
-        on_time, searches = self._table.derive_around(self._table.facts.read().where("late"), counting=~F.col("late"))
+        on_time, searches = self._table.derive_around(self._table.facts.read().where(is_late()), counting=~is_late())
         return master_changes(on_time, lookup(self.read(), searches, searches.columns, "left_semi"))
 
     def read(self) -> DataFrame:
         """The master table as of now."""
         return self._table.read()
 
+    def _as_last_read(self, pages: DataFrame) -> DataFrame:
+        if self._reading == 1:
+            return pages
+        latest = F.max("reading").over(Window.partitionBy("site", "kind", "capture_id"))
+        return pages.withColumn("latest", latest).where(F.col("reading") == F.col("latest"))
+
+
+def _reread_counts(pages: DataFrame, reading: int) -> DataFrame:
+    is_new, before, after = F.col("reading") == reading, F.col("before"), F.col("after")
+    compared = pages.groupBy("site", "kind", "capture_id").agg(
+        F.max_by("found", F.when(~is_new, F.col("reading"))).alias("before"),
+        F.max(F.when(is_new, F.col("found"))).alias("after"),
+    )
+    known = compared.where(before.isNotNull())
+    return known.groupBy(F.lit(reading).alias("reading"), "site", "kind").agg(
+        F.count("*").alias("pages"),
+        F.count_if((before == 0) & (after > 0)).alias("recovered"),
+        F.count_if((before > 0) & (after == 0)).alias("broken"),
+        F.count_if(after.isNull()).alias("gone"),
+    )
+
 
 def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that differ between two master tables: new values, or the old ones for a ``delete``."""

@@ -74,6 +74,11 @@ def menus(sites: Sequence[Site]) -> Layouts:
     return _layouts([site for site in sites if site.menu], OPTIONS, lambda _, version: version.menu_items)
 
 
+def price_layouts(sites: Sequence[Site]) -> Layouts:
+    """Layouts that read all that the site tables are built from."""
+    return first_cards(sites) | menus(sites)
+
+
 def _layouts(sites: Sequence[Site], kind: str, spec_of: Callable[[Site, MarkupVersion], Spec]) -> Layouts:
     def dated(site: Site, version: MarkupVersion) -> Dated:
         return Dated(spec_of(site, version), version.number, version.valid_from, version.valid_to)
@@ -101,7 +106,7 @@ def parse_pages(captures: DataFrame, layouts: Layouts) -> DataFrame:
 def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES, also: Sequence[Column] = ()) -> DataFrame:
     """The parsed pages that the site tables are built from, without HTML but with the columns ``also``."""
     usable = captures.where(is_allowed_attempt(sites) & is_fetched())
-    return parse_pages(usable, first_cards(sites) | menus(sites)).select(*PRICE_PAGE_COLUMNS, *also)
+    return parse_pages(usable, price_layouts(sites)).select(*PRICE_PAGE_COLUMNS, *also)
 
 
 def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES, kinds: Sequence[str] = (RESULTS,)) -> DataFrame:

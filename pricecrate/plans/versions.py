@@ -4,13 +4,16 @@ The versions of a site may overlap. Their starts and ends cut time into stretche
 that are valid throughout. An interval join thus gives a page exactly one stretch, and never copies its HTML.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from hashlib import sha256
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import micros
@@ -38,10 +41,19 @@ class Dated(NamedTuple):
 type Layouts = Mapping[tuple[str, str], Spec | list[Dated]]
 
 
+class Stretch(NamedTuple):
+    """The captures of one site and kind between two times in microseconds, and a digest of how they are read."""
+
+    site: str
+    kind: str
+    start: int
+    end: int
+    digest: str = ""
+
+
 def with_layouts(captures: DataFrame, layouts: Layouts) -> tuple[DataFrame, dict[str, dict[int, Spec]]]:
     """Add the name of each capture's ``layout``, null if no version was valid; and give each name's numbered specs."""
-    dated = {"/".join(key): given if isinstance(given, list) else [Dated(given)] for key, given in layouts.items()}
-    stretches = [(page, *stretch) for page, versions in dated.items() for stretch in _stretches(versions)]
+    stretches = [("/".join(key), *stretch) for key, given in layouts.items() for stretch in _stretches(given)]
     page_type = F.concat_ws("/", "site", "kind")
     if all((start, end) == _ALWAYS for _, start, end, _ in stretches):
         return captures.withColumn("layout", page_type), {page: specs for page, _, _, specs in stretches}
@@ -54,7 +66,42 @@ def with_layouts(captures: DataFrame, layouts: Layouts) -> tuple[DataFrame, dict
     return named, {f"{page}/{start}": specs for page, start, _, specs in stretches}
 
 
-def _stretches(versions: Sequence[Dated]) -> Iterator[tuple[int, int, dict[int, Spec]]]:
+def fingerprint(layouts: Layouts) -> list[Stretch]:
+    """How ``layouts`` read the pages of each time, in a form that can be stored and compared."""
+    return sorted(
+        Stretch(*key, start, end, sha256(repr(sorted(specs.items())).encode()).hexdigest())
+        for key, given in layouts.items()
+        for start, end, specs in _stretches(given)
+    )
+
+
+def differences(old: Sequence[Stretch], new: Sequence[Stretch]) -> Iterator[Stretch]:
+    """The stretches whose pages two fingerprints don't read alike."""
+    for page in {each[:2] for each in (*old, *new)}:
+        sides = [[each for each in side if each[:2] == page] for side in (old, new)]
+        bounds = {bound for side in sides for each in side for bound in (each.start, each.end)}
+        for start, end in pairwise(sorted(bounds)):
+            before, after = ([each.digest for each in side if each.start <= start < each.end] for side in sides)
+            if before != after:
+                yield Stretch(*page, start, end)
+
+
+def is_within(stretches: Collection[Stretch]) -> Column:
+    """Whether a capture lies in one of the ``stretches``, as a condition that reaches the scan."""
+
+    def holds(stretch: Stretch) -> Column:
+        inside = (F.col("site") == stretch.site) & (F.col("kind") == stretch.kind)
+        if stretch.start not in _ALWAYS:
+            inside &= F.col("captured_at") >= F.timestamp_micros(F.lit(stretch.start))
+        if stretch.end not in _ALWAYS:
+            inside &= F.col("captured_at") < F.timestamp_micros(F.lit(stretch.end))
+        return inside
+
+    return reduce(or_, map(holds, sorted(stretches)), F.lit(False))
+
+
+def _stretches(given: Spec | list[Dated]) -> Iterator[tuple[int, int, dict[int, Spec]]]:
+    versions = given if isinstance(given, list) else [Dated(given)]
     for start, end in pairwise(sorted({bound for version in versions for bound in version.period()})):
         specs = {version.number: version.spec for version in versions if start in range(*version.period())}
         if specs:

@@ -12,7 +12,7 @@ from pricecrate.operators.columns import union_all
 from pricecrate.operators.incremental import BUCKETS
 from pricecrate.sources.files import scan_files
 from pricecrate.sources.filesystem import Folder
-from pricecrate.sources.inputs import stream_table, table_path
+from pricecrate.sources.inputs import read_table, stream_table, table_path
 from pricecrate.sources.schemas import SCHEMAS
 from pricecrate.sources.table import Table
 from pricecrate.streaming.batch_log import BatchLog, counted
@@ -68,6 +68,13 @@ def consume(spark: SparkSession, data_dir: str, table: str, feed: Feed, path: st
         merge(spark.createDataFrame([], SCHEMAS[table]))
 
 
+def arrived(spark: SparkSession, data_dir: str, table: str, feed: Feed) -> DataFrame:
+    """All rows that lie in the ``feed`` now, whether a stream has taken them or not."""
+    if feed.landing:
+        return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(feed.landing)
+    return read_table(spark, data_dir, table)
+
+
 def _landed(spark: SparkSession, table: str, feed: Feed) -> DataFrame:
     reader = file_reader(spark, feed.max_files).schema(SCHEMAS[table])
     return reader.option("recursiveFileLookup", True).parquet(feed.landing)

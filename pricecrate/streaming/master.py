@@ -9,13 +9,15 @@ from pricecrate.functions.text import NOT_AVAILABLE
 from pricecrate.jobs.archive import LiveMaster
 from pricecrate.jobs.uploads import accepted_uploads, decode_uploads, listed_terms, rejected_uploads
 from pricecrate.operators.incremental import DerivedTable
-from pricecrate.plans.pages import SEARCH
+from pricecrate.plans.pages import SEARCH, price_layouts
 from pricecrate.plans.requests import selected
+from pricecrate.plans.versions import is_within
 from pricecrate.session import in_parallel, output_folder, staged
-from pricecrate.sites import SITES, Site, markets, retailers
+from pricecrate.sites import SITES, SITES_WITH_REDESIGNS, Site, markets, retailers
 from pricecrate.sources.inputs import read_sites
 from pricecrate.sources.table import Table
-from pricecrate.streaming.feed import Feed, consume
+from pricecrate.streaming.feed import Feed, arrived, consume
+from pricecrate.streaming.readings import Reading
 
 
 def stream_master(
@@ -24,11 +26,37 @@ def stream_master(
     """Keep ``live_master`` equal to the master table of all captures that have arrived so far.
 
     A menu, a retry or a market snapshot may come long before or after the pages it belongs to.
-    Runs and their terms must be in the data folder before their captures arrive. A markup version may be added
-    between two starts; it applies to the captures that arrive from then on.
+    Runs and their terms must be in the data folder before their captures arrive.
+
+    Markup versions may be added, changed or withdrawn between two starts. The job then first reads again the pages of
+    the sites and periods that differ, and counts them in ``live_master_rereads``. Pages without cards are kept for
+    that, so they are recovered even after their files have left the feed. The sites and their other rules must stay.
     """
-    path = f"{output_folder(spark, out_dir)}/live_master"
-    master = LiveMaster(spark, data_dir, path, feed.buckets, sites)
+    return _follow_master(spark, data_dir, f"{output_folder(spark, out_dir)}/live_master", feed, sites, traced=False)
+
+
+def stream_master_across_redesigns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = Feed(),
+    sites: Sequence[Site] = SITES_WITH_REDESIGNS,
+) -> DataFrame:
+    """Keep ``traced_master`` equal to ``master_across_redesigns``, also when a redesign is described only afterwards.
+
+    It works like ``stream_master``, and each row also has the ``capture_id`` and ``markup_version`` of its page.
+    """
+    return _follow_master(spark, data_dir, f"{output_folder(spark, out_dir)}/traced_master", feed, sites, traced=True)
+
+
+def _follow_master(
+    spark: SparkSession, data_dir: str, path: str, feed: Feed, sites: Sequence[Site], traced: bool
+) -> DataFrame:
+    reading = Reading(spark, f"{path}_readings", price_layouts(sites))
+    master = LiveMaster(spark, data_dir, path, feed.buckets, sites, reading.number, traced)
+    if outdated := reading.outdated():
+        master.reread(arrived(spark, data_dir, "captures", feed), is_within(outdated))
+        reading.complete()
     consume(spark, data_dir, "captures", feed, path, master.merge)
     return master.read()
 

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecrate.llm.columns import array_sum, ascii_lower, or_empty, unused_name
-from pricecrate.operators.joins import lookup
+from pricecrate.operators.joins import lookup, split_by_hashes
 from pricecrate.session import shuffle_tasks, staged
 
+# At eight documents to a word, the Bloom filter of this many has two million words.
+MAX_FILTERED_DOCUMENTS = 2**24
+
+_DOCUMENTS_PER_WORD = 8
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WORD_BITS, _ALL_ONES = 64, -1
 
@@ -56,16 +60,34 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10, doc_id: str = "doc_i
     )
 
 
-def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def apply_bitmaps(
+    documents: DataFrame,
+    bitmaps: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_filtered: int = MAX_FILTERED_DOCUMENTS,
+) -> DataFrame:
     """Remove from each text the lines that its bitmap drops, and add ``n_lines`` (before) and ``n_dropped``.
 
     All rows stay, repeated ones too. A null or empty text is one empty line and remains as it is; a text
     that loses all lines becomes empty. A bitmap applies only to the very text that it was made for.
+
+    ``bitmaps`` is a stored result of ``keep_bitmaps``. Up to ``max_filtered`` of them, a Bloom filter lets the texts
+    without one bypass the shuffle, at the price of a second scan. Beyond that, all are joined, with the same result.
     """
     version, bitmap, lines = (unused_name(documents, name) for name in ("_version", "_bitmap", "_lines"))
     of_document = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
     decisions = bitmaps.select(F.struct("doc_id", "text_hash").alias(version), F.col("bitmap").alias(bitmap))
-    decided = lookup(documents.withColumn(version, of_document), decisions, [version], "left")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn(version, of_document), decisions, [version], "left").drop(version)
+
+    if (count := bitmaps.count()) <= max_filtered:
+        hashes = bitmaps.select(F.xxhash64(F.col("doc_id").try_cast(documents.select(doc_id).schema[0].dataType)))
+        likely, whole = split_by_hashes(documents, F.xxhash64(doc_id), hashes, count // _DOCUMENTS_PER_WORD + 1)
+        decided = joined(likely).union(whole.withColumn(bitmap, F.lit(None)))
+    else:
+        decided = joined(documents)
 
     def stays(_: Column, line: Column) -> Column:
         bits = F.coalesce(F.get(bitmap, (line / _WORD_BITS).cast("int")), F.lit(_ALL_ONES))
@@ -90,7 +112,7 @@ def drop_repeated_lines(
     documents: DataFrame, min_chars: int = 10, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``keep_bitmaps`` and ``apply_bitmaps`` in one step. An empty table stays empty."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_chars, doc_id, text), doc_id, text)
+    return apply_bitmaps(documents, staged(keep_bitmaps(documents, min_chars, doc_id, text)), doc_id, text)
 
 
 def _with_first_flags(hashes: DataFrame, *keys: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Repeated lines stay only in the first document that holds them."""
 
-from pricecrate.llm.line_dedup import drop_repeated_lines, keep_bitmaps
+import pytest
+from pyspark.sql import functions as F
+
+from pricecrate.llm import line_dedup
+from pricecrate.llm.line_dedup import apply_bitmaps, drop_repeated_lines, keep_bitmaps
 from pricecrate.llm.queries import repeated_line_report
 from pricecrate.llm.statements import REPEATED_LINES
+from pricecrate.session import staged
 from tests.llm.corpora import ascii_lower, digest, documents_of
 from tests.support.compare import assert_rows
 
@@ -37,6 +42,20 @@ def test_a_line_of_every_document_stays_once(spark):
     assert_rows(shortened.groupBy("n_dropped").agg({"doc_id": "max"}), [(0, 0), (1, 19_999)])
 
 
+@pytest.mark.parametrize(("max_filtered", "shuffled"), [(199, range(199, 330)), (198, [2000])])
+def test_texts_without_a_bitmap_bypass_the_join_up_to_a_limit(spark, monkeypatch, max_filtered, shuffled):
+    texts = [f"own line {number}" + "\na shared line" * (number % 10 == 0) for number in range(2000)]
+    documents, joined, lookup = documents_of(spark, texts), [], line_dedup.lookup
+    monkeypatch.setattr(line_dedup, "lookup", lambda rows, *given: joined.append(rows.count()) or lookup(rows, *given))
+
+    # Stored bitmaps also fit a copy whose ids have another type, and whose columns are named like the filter's.
+    copy = documents.withColumns({"doc_id": F.col("doc_id").cast("int"), "_word": F.lit(1), "_bits": F.lit(2)})
+    shortened = apply_bitmaps(copy, staged(keep_bitmaps(documents)), max_filtered=max_filtered)
+    expected = [(0, texts[0], 1, 2), *((number, f"own line {number}", 1, 2) for number in range(1, 2000))]
+    assert_rows(shortened.select(copy.columns), expected)
+    assert len(joined) == 1 and joined[0] in shuffled
+
+
 def test_the_report_equals_a_plain_pass(spark, corpus):
     first_holder, expected = {}, []
     for doc_id, text in sorted(corpus.texts.items()):

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
-from pricecrate.layout import MASTER_COLUMNS, MASTER_KEY, POSITIONS
+from pricecrate.layout import MASTER_COLUMNS, MASTER_KEY, POSITIONS, added_columns
 from pricecrate.operators.incremental import BUCKETS, DerivedTable
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.master import archive_table, finished, finished_rows, master_table, price_rows
-from pricecrate.plans.pages import ORIGIN, SEARCH, is_late, price_pages
+from pricecrate.plans.pages import ORIGIN, SEARCH, as_last_read, is_allowed_attempt, is_late, price_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, markets, of_sites
@@ -68,9 +68,10 @@ class LiveMaster:
         traced: bool = False,
     ):
         def derive(pages: DataFrame, runs: DataFrame, terms: DataFrame) -> DataFrame:
-            rows = price_rows(self._as_last_read(pages), plan_requests(finished(runs), terms, sites), sites)
-            return master_table(rows, sites, ORIGIN if traced else ())
+            rows = price_rows(as_last_read(pages, reading), plan_requests(finished(runs), terms, sites), sites)
+            return master_table(rows, sites, self._origin)
 
+        self._origin = ORIGIN if traced else ()
         self._sites = sites
         self._reading = reading
         self._table = DerivedTable(
@@ -81,6 +82,7 @@ class LiveMaster:
             context=lambda: [read_table(spark, data_dir, name) for name in ("scrape_runs", "run_terms")],
             result_key=lambda scopes: scopes.toDF("run_id", "source", "search_term"),
             buckets=buckets,
+            new_columns=added_columns(sites),
         )
         self.rereads = Table(spark, f"{path}_rereads")
 
@@ -105,9 +107,14 @@ class LiveMaster:
         only_kept = kept.join(present, "capture_id", "left_anti").dropDuplicates(["capture_id"])
         self.merge(present.unionByName(only_kept, allowMissingColumns=True))
 
-        report = _reread_counts(facts.read().where(is_outdated), self._reading)
+        report = _reread_counts(facts.read().where(is_outdated & is_allowed_attempt(self._sites)), self._reading)
         self.rereads.replace(report, captures.sparkSession.range(1).select(F.lit(self._reading).alias("reading")))
 
+    def rebuild(self, site_names: Sequence[str]) -> None:
+        """Apply the present rules to all kept pages of some sites, without parsing. A site that is gone has no rows."""
+        if self._table.facts.exists():
+            self._table.refresh(self._table.facts.read().where(F.col("site").isin(*site_names)))
+
     def failed_pages(self) -> DataFrame:
         """Each fetched results page on which the latest selectors found no card, with the reason and its HTML."""
         pages = self._table.facts.read()
@@ -121,14 +128,9 @@ class LiveMaster:
         return master_changes(on_time, lookup(self.read(), searches, searches.columns, "left_semi"))
 
     def read(self) -> DataFrame:
-        """The master table as of now."""
-        return self._table.read()
-
-    def _as_last_read(self, pages: DataFrame) -> DataFrame:
-        if self._reading == 1:
-            return pages
-        latest = F.max("reading").over(Window.partitionBy("site", "kind", "capture_id"))
-        return pages.withColumn("latest", latest).where(F.col("reading") == F.col("latest"))
+        """The master table as of now, without the columns of sites that have been given up."""
+        columns = *POSITIONS, *MASTER_COLUMNS, *added_columns(self._sites), *self._origin
+        return self._table.read().select("run_id", *columns)
 
 
 def _reread_counts(pages: DataFrame, reading: int) -> DataFrame:

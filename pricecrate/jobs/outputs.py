@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricecrate.layout import MASTER, MASTER_HEADERS, column_names, master_headers
+from pricecrate.layout import MASTER, added_columns
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import finished, master_table, price_rows, site_table, stopped
@@ -87,8 +87,7 @@ class RunOutputs:
 
         def write_master() -> None:
             master = watch_master(master_table(finished(rows), sites, self._origin))
-            added = dict.fromkeys(column_names(master_headers(sites)[len(MASTER_HEADERS) :]), "")
-            self.master.replace(master, run_ids, new_columns=added | dict.fromkeys(self._origin))
+            self.master.replace(master, run_ids, new_columns=added_columns(sites) | dict.fromkeys(self._origin))
 
         def write_site(site: Site) -> None:
             self.tables[site.name].replace(site_table(rows, site), run_ids)

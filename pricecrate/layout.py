@@ -40,6 +40,11 @@ def column_names(headers: Sequence[str]) -> list[str]:
     return [header.lower().replace(" ", "_") for header in headers]
 
 
+def added_columns(sites: Sequence[Site]) -> dict[str, str]:
+    """The master columns of the sites that users have added, with the text that they hold in other sites' rows."""
+    return dict.fromkeys(column_names(master_headers(sites)[len(MASTER_HEADERS) :]), "")
+
+
 MASTER_COLUMNS = tuple(column_names(MASTER_HEADERS))
 SHEET_HEADERS = {site.name: site_headers(site) for site in SITES} | {MASTER: MASTER_HEADERS}
 

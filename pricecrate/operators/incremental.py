@@ -1,6 +1,6 @@
 """Keep a stored result up to date while its input arrives in batches, in any order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,9 +55,13 @@ class FactLog:
         """Log a batch of facts, and give them back as they are stored."""
         if self.table.batch_count() >= self._max_batches:
             self.table.compact_recent()
-        bucketed = facts.withColumn(self._bucket, self._bucket_value).hint("rebalance", *self._partitions)
+        bucketed = self.bucketed(facts).hint("rebalance", *self._partitions)
         return self.table.append(bucketed.sortWithinPartitions(*self._partitions, self._scope[0])).last_batch()
 
+    def bucketed(self, scopes: DataFrame) -> DataFrame:
+        """Add the bucket, so that ``around`` takes these scopes like logged facts."""
+        return scopes.withColumn(self._bucket, self._bucket_value)
+
     def around(self, touching: DataFrame) -> Surroundings:
         """The scopes of some logged facts, with all facts that they have."""
         leading, partitions = F.col(self._scope[0]), [F.col(name) for name in self._partitions]
@@ -83,6 +87,7 @@ class DerivedTable:
         context: Reads further tables that ``derive`` takes after the facts. They have the first scope
             column too, and are cut to the batch's range of it.
         result_key: From scopes to the columns that name them in the result, if these differ.
+        new_columns: Columns that the stored result may lack so far, with their value in its earlier rows.
     """
 
     def __init__(
@@ -95,6 +100,7 @@ class DerivedTable:
         result_key: Callable[[DataFrame], DataFrame] = lambda scopes: scopes,
         buckets: int = BUCKETS,
         max_batches: int = MAX_BATCHES,
+        new_columns: Mapping[str, object] | None = None,
     ):
         self._log = FactLog(spark, f"{path}_facts", scope, buckets=buckets, max_batches=max_batches)
         self.path = path
@@ -104,12 +110,17 @@ class DerivedTable:
         self._context = context
         self._result_key = result_key
         self._max_batches = max_batches
+        self._new_columns = new_columns
 
     def merge(self, facts: DataFrame) -> None:
         """Merge one batch of facts."""
+        self.refresh(self._log.append(facts))
+
+    def refresh(self, touching: DataFrame) -> None:
+        """Derive the scopes of some logged facts again, and store their rows."""
         if self.result.batch_count() >= self._max_batches:
             self.result.compact_recent()
-        self.result.replace(*self.derive_around(self._log.append(facts)))
+        self.result.replace(*self.derive_around(touching), self._new_columns)
 
     def derive_around(self, touching: DataFrame, counting: Column | bool = True) -> tuple[DataFrame, DataFrame]:
         """Derive the scopes of some logged facts from those of their facts that are ``counting``: rows and keys."""

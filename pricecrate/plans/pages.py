@@ -11,14 +11,14 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import HOUR, more_than
 from pricecrate.markup import Field, MarkerSpec, PageSpec, Selector, Spec
 from pricecrate.operators.extraction import with_records
 from pricecrate.plans.versions import Dated, Layouts, with_layouts
-from pricecrate.sites import SITES, MarkupVersion, Site, per_site, retailers
+from pricecrate.sites import SITES, MarkupVersion, Site, of_sites, per_site, retailers
 
 # The kinds of capture: search results, an opened pack-size menu, the page after setting the pincode.
 RESULTS, OPTIONS, LOCATION = "results", "options", "location"
@@ -92,10 +92,17 @@ def parse_pages(captures: DataFrame, layouts: Layouts) -> DataFrame:
     Adds ``fetched``, ``markup_version``, ``found``, ``records`` and the ``reason`` why a results page isn't ready.
     Only those failed pages keep their ``html``.
     """
+    return _parsed(captures.where(_has_layout(layouts)), layouts)
+
+
+def _has_layout(layouts: Layouts) -> Column:
+    sites_by_kind = {kind: [site for site, its_kind in layouts if its_kind == kind] for _, kind in layouts}
+    return reduce(or_, ((F.col("kind") == kind) & F.col("site").isin(sites) for kind, sites in sites_by_kind.items()))
+
+
+def _parsed(captures: DataFrame, layouts: Layouts) -> DataFrame:
     kind, fetched, layout = F.col("kind"), F.col("fetched"), F.col("layout")
-    sites_by_kind = {each: [site for site, its_kind in layouts if its_kind == each] for _, each in layouts}
-    wanted = reduce(or_, ((kind == each) & F.col("site").isin(sites) for each, sites in sites_by_kind.items()))
-    named, specs = with_layouts(captures.where(wanted).withColumn("fetched", is_fetched()), layouts)
+    named, specs = with_layouts(captures.withColumn("fetched", is_fetched()), layouts)
     parsed = with_records(named, F.when(fetched, F.col("html")), layout, specs)
 
     failed = (kind == RESULTS) & (F.col("found") == 0)
@@ -109,6 +116,25 @@ def price_pages(captures: DataFrame, sites: Sequence[Site] = SITES, also: Sequen
     return parse_pages(usable, price_layouts(sites)).select(*PRICE_PAGE_COLUMNS, *also)
 
 
+def visited_pages(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """The ``price_pages`` with their ``captured_at``, and from the same scan all other captures of the ``sites``.
+
+    Those only show that a site was visited. They aren't parsed, and count as not fetched.
+    """
+    layouts = price_layouts(sites)
+    html = F.when(is_allowed_attempt(sites) & _has_layout(layouts), F.col("html"))
+    parsed = _parsed(captures.where(of_sites(sites)).withColumn("html", html), layouts)
+    return parsed.select(*PRICE_PAGE_COLUMNS, "captured_at")
+
+
+def as_last_read(pages: DataFrame, readings: int) -> DataFrame:
+    """Of parsed pages whose ``reading`` is numbered from 1 to ``readings``, each capture's latest."""
+    if readings == 1:
+        return pages
+    latest = F.max("reading").over(Window.partitionBy("site", "kind", "capture_id"))
+    return pages.withColumn("latest", latest).where(F.col("reading") == F.col("latest")).drop("latest")
+
+
 def page_classes(captures: DataFrame, sites: Sequence[Site] = SITES, kinds: Sequence[str] = (RESULTS,)) -> DataFrame:
     """Each fetched page of those ``kinds`` once, with the distinct ``classes`` of its elements."""
     layouts = {(site.name, kind): _CLASS_LISTS for site in sites for kind in kinds}

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pricecrate.layout import ARCHIVE_TEXTS
 
@@ -35,3 +36,28 @@ class SchemaMismatch(ValueError):
 def column_types(schema: StructType) -> list[tuple[str, str]]:
     """Names and types in a form that compares equal regardless of column order and nullability."""
     return sorted((column.name, column.dataType.simpleString()) for column in schema)
+
+
+def with_record_fields(schema: StructType, other: StructType) -> StructType:
+    """``schema``, where each list of records also has the fields that it only has in ``other``."""
+    own, theirs = _record_types(schema), _record_types(other)
+    gained = {name: [field for field in theirs.get(name, ()) if field.name not in own[name].names] for name in own}
+    return _with_records(schema, {name: StructType([*own[name], *fields]) for name, fields in gained.items() if fields})
+
+
+def as_records_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with their lists of records laid out as in ``schema``, where that only adds null fields or moves any."""
+    own, wanted = _record_types(rows.schema), _record_types(schema)
+    differing = [name for name in own if name in wanted and own[name].names != wanted[name].names]
+    fitting = [name for name in differing if set(column_types(own[name])) <= set(column_types(wanted[name]))]
+    return rows.to(_with_records(rows.schema, {name: wanted[name] for name in fitting})) if fitting else rows
+
+
+def _record_types(schema: StructType) -> dict[str, StructType]:
+    elements = {column.name: getattr(column.dataType, "elementType", None) for column in schema}
+    return {name: element for name, element in elements.items() if isinstance(element, StructType)}
+
+
+def _with_records(schema: StructType, records: dict[str, StructType]) -> StructType:
+    lists = {name: StructField(name, ArrayType(record.toNullable())) for name, record in records.items()}
+    return StructType([lists.get(column.name, column) for column in schema])

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from pricecrate.session import in_parallel
 from pricecrate.sources.filesystem import Folder, literal
-from pricecrate.sources.schemas import SchemaMismatch, column_types
+from pricecrate.sources.schemas import SchemaMismatch, as_records_of, column_types, with_record_fields
 
 _BATCH_NAME = r"batch=(\d+)"
 
@@ -82,7 +82,8 @@ class Table:
         """Add ``rows``, creating the table if needed. Columns are matched by name, and never change their type.
 
         The table gains those of ``new_columns`` that it lacks, each with the value that it has in all earlier rows
-        and in later batches that come without it. No stored row is rewritten for that.
+        and in later batches that come without it. A list of records gains new fields too, which are null wherever
+        they are lacking. No stored row is rewritten for either.
         """
         return self._write(rows, self._widened(rows, new_columns or {}))
 
@@ -132,6 +133,7 @@ class Table:
         for name, (_, value) in state.added.items():
             if name.lower() not in map(str.lower, rows.columns):
                 rows = rows.withColumn(name, F.lit(value).cast(schema[name].dataType))
+        rows = as_records_of(rows, schema)
         if column_types(rows.schema) != column_types(schema):
             raise SchemaMismatch(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
 
@@ -154,7 +156,7 @@ class Table:
 
     def _widened(self, rows: DataFrame, new_columns: Mapping[str, object]) -> _State:
         state = self._state() or _State(rows.schema.jsonValue())
-        schema = StructType.fromJson(state.schema)
+        schema = with_record_fields(StructType.fromJson(state.schema), rows.schema)
         for name, value in new_columns.items():
             if name not in schema.names:
                 schema.add(rows.schema[name])

@@ -9,7 +9,7 @@ from pricecrate.functions.text import NOT_AVAILABLE
 from pricecrate.jobs.archive import LiveMaster
 from pricecrate.jobs.uploads import accepted_uploads, decode_uploads, listed_terms, rejected_uploads
 from pricecrate.operators.incremental import DerivedTable
-from pricecrate.plans.pages import SEARCH, price_layouts
+from pricecrate.plans.pages import SEARCH
 from pricecrate.plans.requests import selected
 from pricecrate.plans.versions import is_within
 from pricecrate.session import in_parallel, output_folder, staged
@@ -30,7 +30,10 @@ def stream_master(
 
     Markup versions may be added, changed or withdrawn between two starts. The job then first reads again the pages of
     the sites and periods that differ, and counts them in ``live_master_rereads``. Pages without cards are kept for
-    that, so they are recovered even after their files have left the feed. The sites and their other rules must stay.
+    that, so they are recovered even after their files have left the feed.
+
+    Retailers may be added or given up too, and their rules changed. A new one gets its columns, and rows from all its
+    pages that are still in the feed. Other required fields or defaults are applied to the kept pages, without parsing.
     """
     return _follow_master(spark, data_dir, f"{output_folder(spark, out_dir)}/live_master", feed, sites, traced=False)
 
@@ -52,11 +55,13 @@ def stream_master_across_redesigns(
 def _follow_master(
     spark: SparkSession, data_dir: str, path: str, feed: Feed, sites: Sequence[Site], traced: bool
 ) -> DataFrame:
-    reading = Reading(spark, f"{path}_readings", price_layouts(sites))
+    reading = Reading(spark, f"{path}_readings", sites)
     master = LiveMaster(spark, data_dir, path, feed.buckets, sites, reading.number, traced)
     if outdated := reading.outdated():
         master.reread(arrived(spark, data_dir, "captures", feed), is_within(outdated))
-        reading.complete()
+    if changed := reading.sites_with_other_rules():
+        master.rebuild(changed)
+    reading.complete()
     consume(spark, data_dir, "captures", feed, path, master.merge)
     return master.read()
 

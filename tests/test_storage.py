@@ -175,3 +175,13 @@ def test_one_file_with_another_schema_is_refused(spark, tmp_path, damage):
     with pytest.raises(SchemaMismatch, match="odd.parquet"):
         ingest_captures(spark, tmp_path, tmp_path / "store")
     assert not (tmp_path / "store").exists()
+
+
+def test_records_gain_fields_but_keep_their_types(spark, tmp_path):
+    def listed(fields, *values):
+        return spark.createDataFrame([([values],)], f"records array<struct<{fields}>>")
+
+    table = Table(spark, tmp_path).append(listed("a: int", 1)).append(listed("b: string, a: int", "x", 2))
+    assert_rows(table.append(listed("b: string", "y")).read(), [([(1, None)],), ([(2, "x")],), ([(None, "y")],)])
+    with pytest.raises(SchemaMismatch):
+        table.append(listed("b: boolean", True))

@@ -1,14 +1,15 @@
-"""A live master whose selectors change between two starts ends as if it had always had the new ones."""
+"""A live master whose sites, selectors or rules change between two starts ends as if it had always had these."""
 
 import pytest
 
 from pricecrate.descriptions import described_sites
 from pricecrate.jobs.archive import LiveMaster
 from pricecrate.jobs.master import master_across_redesigns
+from pricecrate.plans.master import build_master
 from pricecrate.plans.pages import price_layouts
 from pricecrate.plans.versions import differences, fingerprint, is_within
 from pricecrate.sites import SITES
-from pricecrate.sources.inputs import read_table
+from pricecrate.sources.inputs import read_collection, read_table
 from pricecrate.sources.table import Table
 from pricecrate.streaming.feed import Feed
 from pricecrate.streaming.master import stream_master, stream_master_across_redesigns
@@ -109,3 +110,51 @@ def test_a_moved_date_outdates_only_the_days_between_and_reaches_the_scan(spark,
     read_table(spark, sample.folder, "captures").where(is_within([outdated])).explain("formatted")
     pushed = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
     assert "EqualTo(site,JioMart)" in pushed and "LessThan(captured_at" in pushed
+
+
+def shop(name, *fields, **rules):
+    """A made-up retailer, whose fields are found by classes of their names."""
+    return {"name": name, "card": {"tag": "li"}, "fields": {field: {"has_class": field} for field in fields}} | rules
+
+
+def test_retailers_come_change_and_go_between_starts(spark, tmp_path):
+    card = '<li><b class="title">Onion</b><b class="farm">Nashik</b><b class="grade">A</b></li>'
+    captures = [capture("JioMart", "Onion", OLD), capture("Stall", "Onion", card * 2), capture("Cart", "Onion", card)]
+    data = write_data(
+        tmp_path / "in",
+        captures=[*captures, capture("Stall", "Leek", card, attempt=2)],
+        scrape_runs=[run(1, ["JioMart", "Stall", "Cart"])],
+        run_terms=terms("Onion", "Leek"),
+    )
+    for descriptions, row_count in (
+        ([], 1),
+        ([shop("Stall", "title", "farm")], 3),
+        ([shop("Cart", "grade"), shop("Stall", "title", "farm", max_attempts=2)], 5),
+        ([shop("Stall", "title", card_limit=1)], 2),
+    ):
+        sites = described_sites(descriptions)
+        streamed = stream_master(spark, data.folder, tmp_path, Feed(deliveries=1), sites)
+        built = build_master(*read_collection(spark, data.folder), sites)
+        assert (streamed.columns, streamed.count()) == (built.columns, row_count)
+        assert_rows(streamed, rows(built))
+    assert Table(spark, tmp_path / "live_master_rereads").read().where("gone > 0").isEmpty()
+
+
+def test_other_rules_need_no_page_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    cards = '<li><b class="title">Plain</b></li><li><b class="offer">Nameless</b></li>'
+    data = write_data(tmp_path / "in", scrape_runs=[run(1, ["Stall"])], run_terms=terms("Onion"))
+    write_rows(tmp_path / "landing" / "1.parquet", "captures", [capture("Stall", "Onion", cards)])
+
+    def start(**rules):
+        sites = described_sites([shop("Stall", "title", "offer", **rules)])
+        master = stream_master(spark, data.folder, tmp_path, Feed(str(tmp_path / "landing")), sites)
+        return master.select("stall_title", "stall_offer")
+
+    assert_rows(start(), [("Plain", ""), ("", "Nameless")])
+    # Made-up damage: reading the page again would fail.
+    (tmp_path / "landing" / "1.parquet").write_bytes(b"unreadable")
+    strict = {"required": ["title"], "defaults": {"offer": "None"}}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_write", lambda *_: 1 / 0)
+        start(**strict)
+    assert_rows(start(**strict), [("Plain", "None")])

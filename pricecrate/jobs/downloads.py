@@ -40,10 +40,11 @@ def write_price_sheets(
     folder: str,
     sites: Sequence[Site] = SITES,
     has_master: Column | bool = True,
+    has_own: Column | bool = True,
 ) -> DataFrame:
-    """Write each price row to its site's sheet and, if it ``has_master``, to the master sheet of its job."""
+    """Write each price row to its site's sheet if it ``has_own``, and to its job's master if it ``has_master``."""
     term, source = sheet_term(), sheet_source()
-    outputs = F.when(F.lit(has_master), F.array("site", F.lit(MASTER))).otherwise(F.array("site"))
+    outputs = F.concat(_only_if(has_own, F.col("site")), _only_if(has_master, F.lit(MASTER)))
     site_cells = F.concat(F.array(term), "cells", F.array(source))
     cells = F.when(F.col("output") == MASTER, F.array(*master_columns(sites))).otherwise(site_cells)
     sheet_rows = rows.withColumn("output", F.explode(outputs)).select(
@@ -54,6 +55,30 @@ def write_price_sheets(
     return write_workbooks(sheet_rows, expected, block, order, headers, name, rows_per_workbook, folder)
 
 
+def _only_if(condition: Column | bool, value: Column) -> Column:
+    return F.array_repeat(value, F.when(F.lit(condition), 1).otherwise(0))
+
+
+def run_outputs(captures: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """Each ``output`` that ``runs`` are due. A stopped run gets none for a skipped site, and no master."""
+    visited = site_progress(captures, stopped(runs), sites).where(F.col("status") != "skipped")
+    return all_outputs(finished(runs), "run_id", sites).union(visited.select("run_id", "site"))
+
+
+def run_file_name() -> Column:
+    """Where the workbook ``file_no`` of a run's ``output`` lies in its edition."""
+    part = F.when(F.col("file_no") > 0, F.format_string("part%d/", "file_no")).otherwise("")
+    return F.format_string("%d/%d/%s%s", F.shiftright("run_id", JOBS_PER_FOLDER_BITS), "run_id", part, download_name())
+
+
+def delivered_rows(listed: DataFrame, rows_per_workbook: int = MAX_DATA_ROWS) -> DataFrame:
+    """The rows of the listed workbooks of runs, read back from the files, with the header at ``row_pos`` -1."""
+    is_header = F.col("sheet_row") == HEADER_ROW
+    written = read_written(listed, "run_id", "output", "file_no").where(~is_header | (F.col("file_no") == 0))
+    row_pos = F.when(is_header, -1).otherwise(data_row_position(rows_per_workbook))
+    return written.select("run_id", "output", download_name(), row_pos.alias("row_pos"), "cells")
+
+
 def deliver_runs(
     rows: DataFrame,
     captures: DataFrame,
@@ -66,11 +91,7 @@ def deliver_runs(
 
     They replace all earlier workbooks of these runs. A stopped run gets none for a skipped site, and no master.
     """
-    visited = site_progress(captures, stopped(runs), sites).where(F.col("status") != "skipped")
-    expected = all_outputs(finished(runs), "run_id", sites).union(visited.select("run_id", "site"))
-    part = F.when(F.col("file_no") > 0, F.format_string("part%d/", "file_no")).otherwise("")
-    name = F.format_string("%d/%d/%s%s", F.shiftright("run_id", JOBS_PER_FOLDER_BITS), "run_id", part, download_name())
-    has_master = F.col("stopped_at").isNull()
+    expected, name, has_master = run_outputs(captures, runs, sites), run_file_name(), F.col("stopped_at").isNull()
     write = partial(write_price_sheets, rows, expected, name, rows_per_workbook, sites=sites, has_master=has_master)
     return Delivery(rows.sparkSession, f"{out_dir}/run_downloads").publish(write, runs.select("run_id"))
 
@@ -92,8 +113,4 @@ def deliver_run_workbooks(
     pages = staged(until_stop(price_pages(captures, sites, also=[F.col("captured_at")]), runs))
     rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
     listed = deliver_runs(rows, captures, runs, sites, output_folder(spark, out_dir), rows_per_workbook)
-
-    is_header = F.col("sheet_row") == HEADER_ROW
-    written = read_written(listed, "run_id", "output", "file_no").where(~is_header | (F.col("file_no") == 0))
-    row_pos = F.when(is_header, -1).otherwise(data_row_position(rows_per_workbook))
-    return written.select("run_id", "output", download_name(), row_pos.alias("row_pos"), "cells")
+    return delivered_rows(listed, rows_per_workbook)

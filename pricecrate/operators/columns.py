@@ -27,3 +27,8 @@ def where_present(rows: DataFrame, *names: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+
+
+def checksum(*columns: Column | str) -> Column:
+    """An aggregate that tells whether a group still has the same rows, in whatever order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28)"))

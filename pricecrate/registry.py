@@ -71,6 +71,7 @@ from pricecrate.learning.seasons import cluster_price_seasons
 from pricecrate.learning.selectors import suggest_selector_repairs, trial_selector_repairs
 from pricecrate.learning.titles import classify_listings, learn_title_commodity, learn_title_relevance
 from pricecrate.streaming.collectors import stream_menu_pairing, stream_site_failures
+from pricecrate.streaming.downloads import stream_run_workbooks
 from pricecrate.streaming.master import stream_master, stream_master_across_redesigns, stream_upload_requests
 from pricecrate.streaming.price_alerts import stream_price_drop_alerts
 from pricecrate.streaming.sessions import stream_collector_sessions
@@ -156,6 +157,7 @@ JOBS = (
     approx_frequent_products,
     stream_master,
     stream_master_across_redesigns,
+    stream_run_workbooks,
     stream_upload_requests,
     stream_site_failures,
     stream_collector_sessions,

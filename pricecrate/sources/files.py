@@ -70,19 +70,22 @@ class Delivery:
         self.listing = Table(spark, f"{self._folder.path}/listing")
         self.superseded = Table(spark, f"{self._folder.path}/superseded")
 
-    def publish(self, write: Callable[[str], DataFrame], keys: DataFrame | None = None) -> DataFrame:
+    def publish(
+        self, write: Callable[[str], DataFrame], keys: DataFrame | None = None, list_superseded: bool = True
+    ) -> DataFrame:
         """Have ``write`` fill the folder of a new edition, and list the files that it reports by ``name``.
 
         They take the place of all earlier files, or only of those that match a row of ``keys``. The
-        listing has the columns that ``write`` returns, and each file's ``location``.
+        listing has the columns that ``write`` returns, and each file's ``location``. A job with many small
+        editions should ``list_superseded`` only now and then, since that reads the listing's whole history.
         """
         edition = max(self._folder.numbers("files", r"(\d+)"), default=0) + 1
         self._folder.create(f"files/{edition}")
         folder = f"{self._folder.path}/files/{edition}"
         self.listing.replace(write(folder).withColumn("location", F.concat(F.lit(f"{folder}/"), "name")), keys)
         self._folder.write_text(f"published/{edition}", "")
-        if edition > 1:
-            self.superseded.overwrite(self._superseded())
+        if edition > 1 and list_superseded:
+            self.list_superseded()
         return self.listing.last_batch()
 
     def latest_folder(self) -> str:
@@ -98,9 +101,10 @@ class Delivery:
         files = list_files(self._spark, folder).where(~F.substring_index("location", "/", -1).startswith("."))
         return with_contents(files).select(F.substr("location", F.lit(len(folder) + 2)).alias("name"), "content")
 
-    def _superseded(self) -> DataFrame:
+    def list_superseded(self) -> None:
+        """Bring the table ``superseded`` up to date."""
         ever = self.listing.history().select("location")
-        return ever.join(self.listing.read(), "location", "left_anti").distinct()
+        self.superseded.overwrite(ever.join(self.listing.read(), "location", "left_anti").distinct())
 
 
 class FileWriter:

@@ -13,6 +13,7 @@ from pricecrate.llm.manifest import Manifest
 from pricecrate.llm.packing import cut_pieces, packed_sequences, part
 from pricecrate.llm.periodic_runs import find_runs
 from pricecrate.llm.token_counts import count_tokens, tokenizer_file
+from pricecrate.llm.top_k import build_index, further_segments, indexed_ids, quantised, search_index
 from pricecrate.session import output_folder, staged
 from pricecrate.sources.table import Table
 
@@ -91,19 +92,61 @@ def collapse_loops(spark: SparkSession, data_dir: str, min_words: int = 12) -> D
     return found.select(collapsed.alias("row")).select("row.*")
 
 
+def index_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the embeddings with new ids to the table ``vector_index``, and count its vectors.
+
+    No stored segment is rewritten, and running it again adds nothing twice.
+    """
+    index = Table(spark, f"{output_folder(spark, out_dir)}/vector_index")
+    rows, vector = queries.read_corpus(spark, data_dir, "embeddings"), quantised("embedding", queries.VECTOR_SCALE)
+    index.append(further_segments(index.read(), rows, vector) if index.exists() else build_index(rows, vector))
+    return indexed_ids(index.read()).agg(F.count("*").alias("n_vectors"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, *, index: str, k: int = 5) -> DataFrame:
+    """For each embedding, the ``k`` vectors of a stored ``index`` with the highest inner product, of whatever id."""
+    rows, vector = queries.read_corpus(spark, data_dir, "embeddings"), quantised("embedding", queries.VECTOR_SCALE)
+    return search_index(Table(spark, index).read(), rows, vector, k, skip_own=False)
+
+
 def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, fanout: int = 2) -> DataFrame:
     """Store the Merkle manifest of the documents in the new folder ``manifest``, and give each language's subroot."""
     manifest = Manifest.build(queries.read_corpus(spark, data_dir), queries.MANIFEST_COLUMNS, fanout=fanout)
-    manifest.write(f"{output_folder(spark, out_dir)}/manifest")
+    return _stored_subroots(manifest, output_folder(spark, out_dir))
+
+
+def update_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, manifest: str, withdrawn: str | None = None
+) -> DataFrame:
+    """Store the manifest of the next release from the last ``manifest``, without reading the documents that stay.
+
+    The data folder holds only new and changed documents. ``withdrawn`` names a table there with each ``doc_id`` to go.
+    """
+    gone = queries.read_corpus(spark, data_dir, withdrawn) if withdrawn else None
+    updated = Manifest.read(spark, manifest).updated(queries.read_corpus(spark, data_dir), gone)
+    return _stored_subroots(updated, output_folder(spark, out_dir))
+
+
+def _stored_subroots(manifest: Manifest, folder: str) -> DataFrame:
+    manifest.write(f"{folder}/manifest")
     return manifest.top.leaves.select("key", "digest", F.lit(manifest.root())).toDF("lang", "subroot", "root")
 
 
-def verify_corpus(spark: SparkSession, data_dir: str, *, manifest: str) -> DataFrame:
-    """List the documents that are ``changed``, ``unknown`` or ``missing``, compared with a stored ``manifest``."""
-    stored, documents = Manifest.read(spark, manifest), queries.read_corpus(spark, data_dir)
-    finding = F.when(F.col("leaf").isNull(), "unknown").otherwise("changed").alias("finding")
-    failed = stored.verify(documents).where(~F.col("verified")).select(stored.key, finding)
-    return failed.union(stored.missing(documents).select(stored.key, F.lit("missing")))
+def verify_corpus(spark: SparkSession, data_dir: str, *, manifest: str, root: str | None = None) -> DataFrame:
+    """List the documents that are changed, unknown, missing or repeated, compared with a stored ``manifest``.
+
+    Give the published ``root`` unless you trust that folder: a manifest whose leaves don't lead to it is refused.
+    """
+    stored = Manifest.read(spark, manifest)
+    root = stored.root() if root is None else root.lower()
+    if not stored.leads_to(root):
+        raise ValueError(f"the leaves of {manifest} don't lead to the root {root}")
+    return stored.differences(queries.read_corpus(spark, data_dir)).drop("n_rows")
+
+
+def compare_releases(spark: SparkSession, data_dir: str, *, manifest: str) -> DataFrame:
+    """List what differs between an earlier ``manifest`` and that in the data folder, without reading a document."""
+    return Manifest.read(spark, manifest).changes_to(Manifest.read(spark, f"{data_dir}/manifest"))
 
 
 JOBS = (
@@ -122,8 +165,12 @@ JOBS = (
     chat_windows,
     packed_instructions,
     collapse_loops,
+    index_embeddings,
+    search_embeddings,
     write_manifest,
+    update_manifest,
     verify_corpus,
+    compare_releases,
 )
 
 

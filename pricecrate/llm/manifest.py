@@ -19,6 +19,7 @@ from pricecrate.session import staged
 from pricecrate.sources.filesystem import Folder, literal
 
 _PROOF_COLUMNS = ("leaf", "subroot", "root", "proof")
+_LEAF_COLUMNS = ("tree", "key", "digest")
 _DESCRIPTION = "manifest.json"
 
 
@@ -48,7 +49,11 @@ class Manifest:
         rows are repeated leaves. Null and empty values differ; a text of any length is hashed whole. Other columns
         play no part. An empty table has no leaves and no root.
         """
-        digests = staged(rows.select(group, key, leaf_digest(columns)).toDF("tree", "key", "digest"))
+        digests = staged(rows.select(group, key, leaf_digest(columns)).toDF(*_LEAF_COLUMNS))
+        return cls._grown(digests, columns, key, fanout)
+
+    @classmethod
+    def _grown(cls, digests: DataFrame, columns: Sequence[str], key: str, fanout: int) -> Self:
         groups = Forest.grow(_ranked(digests), fanout)
         subroots = groups.roots().select(F.lit(0), "tree", "digest").toDF("tree", "key", "digest")
         return cls(groups, Forest.grow(_ranked(subroots), fanout), columns, key)
@@ -79,6 +84,42 @@ class Manifest:
         """The digest to publish."""
         return self.top.roots().agg(F.max("digest")).first()[0]
 
+    def leads_to(self, root: str | None) -> bool:
+        """Whether the leaves give this ``root`` when the trees are built anew. No stored node is trusted for that."""
+        leaves = self.groups.leaves.select(*_LEAF_COLUMNS)
+        return self._grown(leaves, self.columns, self.key, self.top.fanout).root() == root
+
+    def updated(self, rows: DataFrame, withdrawn: DataFrame | None = None, group: str = "lang") -> Self:
+        """The manifest after ``rows`` have replaced all rows with their keys, and the keys of ``withdrawn`` have gone.
+
+        It equals one that is built from the whole new data, but only ``rows`` are read and hashed. A null key is a
+        key like any other, and one that is both withdrawn and among ``rows`` stays. ``group`` must be as before.
+        """
+        added = staged(rows.select(group, self.key, leaf_digest(self.columns)).toDF(*_LEAF_COLUMNS))
+        keys = added.select("key") if withdrawn is None else added.select("key").union(withdrawn.select(self.key))
+        staying = lookup(self.groups.leaves, keys.distinct(), ["key"], "left_anti").select(*_LEAF_COLUMNS)
+        return self._grown(staged(staying.union(added)), self.columns, self.key, self.top.fanout)
+
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """How ``rows`` differ from the data, by key: the ``finding``, and the ``n_rows`` that it is true of.
+
+        Rows are ``changed``, ``unknown``, ``missing``, or ``repeated`` more often than in the data. So there is no
+        finding only if both have the same rows equally often. A null key is a key like any other.
+        """
+        claims = rows.select(self.key, leaf_digest(self.columns)).toDF("key", "digest")
+        return self._findings(self.groups.leaves, claims)
+
+    def changes_to(self, later: Self) -> DataFrame:
+        """The ``differences`` of the data of a ``later`` manifest. Groups with equal subroots aren't compared."""
+        if (list(self.columns), self.key) != (list(later.columns), later.key):
+            raise ValueError("manifests can be compared only if they have the same columns and key")
+
+        def in_other_groups(own: Self, other: Self) -> DataFrame:
+            subroots = lookup(own.top.leaves, other.top.leaves, ["key", "digest"], "left_anti")
+            return lookup(own.groups.leaves, subroots.select(F.col("key").alias("tree")), ["tree"], "left_semi")
+
+        return self._findings(in_other_groups(self, later), in_other_groups(later, self))
+
     def proofs(self) -> DataFrame:
         """For every row: its key, ``leaf``, ``subroot``, ``root``, and the ``proof`` that ``fold_proof`` takes."""
         proven = self._with_proofs(self.groups.leaves.withColumnRenamed("digest", "leaf"))
@@ -108,6 +149,20 @@ class Manifest:
         absent = lookup(self.groups.leaves, rows.select(F.col(self.key).alias("key")), ["key"], "left_anti")
         return absent.select("key", "digest").toDF(self.key, "leaf")
 
+    def _findings(self, expected: DataFrame, found: DataFrame) -> DataFrame:
+        sides = expected.select("key", "digest", F.lit(-1).alias("sign")).union(found.select("key", "digest", F.lit(1)))
+        net, is_known = F.col("net"), F.col("is_known")
+        balances = sides.groupBy("key", "digest").agg(F.sum("sign").alias("net"), (F.min("sign") < 0).alias("is_known"))
+        totals = {"missing": F.when(net < 0, -net), "unknown": F.when(~is_known, net)}
+        totals["repeated"] = F.when(is_known & (net > 0), net)
+        sums = (F.zeroifnull(F.sum(count)).alias(name) for name, count in totals.items())
+        by_key = balances.where(net != 0).groupBy("key").agg(*sums)
+
+        changed = F.least("missing", "unknown")
+        counts = F.array(changed, F.col("missing") - changed, F.col("unknown") - changed, "repeated")
+        findings = by_key.select("key", F.explode(F.map_from_arrays(F.lit(["changed", *totals]), counts)))
+        return findings.where(F.col("value") > 0).toDF(self.key, "finding", "n_rows")
+
     def _with_proofs(self, places: DataFrame) -> DataFrame:
         crown = self.top.roots().toDF("tree", "root").withColumn("proof", F.array())
         subroots = self.top.with_proofs(self.top.leaves, crown).select("key", "digest", "root", "proof")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.llm.bit_slices import Matches, Segment
 from pricecrate.operators.columns import where_present
+from pricecrate.operators.joins import lookup
 from pricecrate.session import shuffle_tasks, staged
 
 SEGMENT_CELLS = 2**19
@@ -54,6 +55,21 @@ def build_index(
     return segments.withColumn("origin", F.spark_partition_id())
 
 
+def indexed_ids(index: DataFrame) -> DataFrame:
+    """The ``vec_id`` of every row of an index. No slice is read."""
+    return index.select("ids").mapInArrow(_ids, "vec_id bigint")
+
+
+def further_segments(index: DataFrame, rows: DataFrame, vector: Column | str, vec_id: str = "vec_id") -> DataFrame:
+    """What to append to a stored ``index`` for those ``rows`` whose ids it lacks; the others keep their old vectors.
+
+    The segments take their turns after the stored ones, so that many small additions don't all go to one task.
+    """
+    vectors = rows.select(F.col(vec_id).cast("bigint"), vector).toDF("vec_id", "vector")
+    added = build_index(lookup(vectors, indexed_ids(index).distinct(), ["vec_id"], "left_anti"), "vector")
+    return added.withColumn("origin", F.col("origin") + index.count())
+
+
 def search_index(
     index: DataFrame,
     queries: DataFrame,
@@ -107,6 +123,11 @@ def _share_count(segments: DataFrame, task_bytes: int, wanted: int) -> int:
     return max(min(max(ceil(size / task_bytes), wanted), count), 1)
 
 
+def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packed in (packed for batch in batches for packed in batch["ids"]):
+        yield pa.record_batch([np.frombuffer(packed.as_py(), "<i8")], ["vec_id"])
+
+
 def _segments(max_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for serial, rows in enumerate(_bounded(batches, max_cells)):
         lengths = rows["vector"].value_lengths().to_numpy()

@@ -1,5 +1,7 @@
 """The manifest against Merkle trees built from plain lists."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,36 @@ def test_a_stored_manifest_tells_changed_unknown_and_missing_rows(spark, tmp_pat
         manifest.write(tmp_path / "a [manifest]")
 
 
+def test_an_updated_manifest_equals_a_new_one_and_tells_what_changed(spark):
+    def frame(rows):
+        clashing = dict.fromkeys(["tree", "key", "digest", "sign", "net", "finding"], F.lit("mine"))
+        return spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
+
+    def row(doc_id, text, lang="en"):
+        return doc_id, None, lang, None, text
+
+    staying = [row(1, "a", "de"), row(2, None, None), row(3, "long " * 10**5)]
+    before = [*staying, row(4, "b"), row(4, "b"), row(5, ""), row(None, "c"), row(6, "d", "fr"), row(7, "e")]
+    delta = [row(4, "b"), row(5, ""), row(5, ""), row(5, ""), row(None, "C"), row(7, "e", None), row(0, "f", "it")]
+    old = Manifest.build(frame(before), MANIFEST_COLUMNS, fanout=3)
+    new = old.updated(frame(delta), withdrawn=frame([row(6, None), row(7, None), row(99, None)]))
+    assert_rows(new.proofs(), plain_proofs(staying + delta, fanout=3))
+
+    expected = [(4, "missing", 1), (5, "repeated", 2), (None, "changed", 1), (7, "changed", 1)]
+    expected += [(6, "missing", 1), (0, "unknown", 1)]
+    assert_rows(old.changes_to(new), expected)
+    assert_rows(old.differences(frame(staying + delta)), expected)
+    assert new.differences(frame(staying + delta)).isEmpty()
+    assert old.updated(frame([]), frame(before)).root() is None
+
+
+def test_leaves_that_were_edited_no_longer_lead_to_the_root(spark):
+    manifest = Manifest.build(spark.createDataFrame([(n, "s", "en", 1, "a") for n in range(5)], SCHEMA), ["doc_id"])
+    # Made-up tampering: a row is struck from the manifest, to hide that a copy lacks it.
+    edited = replace(manifest, groups=replace(manifest.groups, leaves=manifest.groups.leaves.where("key < 4")))
+    assert edited.root() == manifest.root() and not edited.leads_to(manifest.root())
+
+
 def test_no_text_is_shuffled(spark, given):
     documents = read_corpus(spark, given.folder)
     plan = proof_digests(documents, documents)._jdf.queryExecution()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pricecrate.llm import bit_slices
 from pricecrate.llm.bit_slices import Segment
 from pricecrate.llm.queries import neighbour_report
-from pricecrate.llm.top_k import build_index, quantised, search_index
+from pricecrate.llm.top_k import build_index, further_segments, quantised, search_index
 from pricecrate.session import staged
-from pricecrate.sources.table import save
+from pricecrate.sources.table import Table, save
 from tests.support.compare import assert_rows
 
 
@@ -84,6 +84,15 @@ def test_repeated_null_and_very_long_rows_beside_clashing_columns(spark, skip_ow
     assert_rows(search_index(index, frame, "slices", 9, "ids", skip_own), plain_search(rows, rows, 9, skip_own))
 
 
+def test_an_index_that_grows_in_steps_finds_the_same_rows(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).integers(-9, 9, (60, 4)).tolist()))
+    index = Table(spark, tmp_path).append(build_index(vectors_of(spark, []), "vector"))
+    for step in (rows[:20], rows[10:45], [], [*rows, (None, [9] * 4)]):
+        index.append(further_segments(index.read(), vectors_of(spark, step).coalesce(1), "vector"))
+    assert_rows(index.read().select("origin"), [(0,), (1,), (2,)])
+    assert_rows(search_index(index.read(), vectors_of(spark, rows), "vector", 4), plain_search(rows, rows, 4))
+
+
 def test_quantising_rounds_down_and_refuses_what_can_not_be_scored(spark):
     vectors = [[-0.001, 0.999, 1.0], [], [1e7], [1e30], [math.inf], [math.nan], [None], None]
     frame = spark.createDataFrame(enumerate(vectors), "id int, vector array<double>")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.jobs.downloads import JOBS_PER_FOLDER_BITS, all_outputs, download_name, write_price_sheets
@@ -34,6 +34,7 @@ from pricecrate.sources.workbooks import (
 TERM_COLUMN = "Vegetables"
 
 NO_RUN = "no_run"
+SITE_NAMES = tuple(site.name for site in SITES)
 
 _RUN_FOLDER = r"/(-?[0-9]+)/[^/]+\z"
 
@@ -143,6 +144,23 @@ def upload_to_master_workbook(
     return written_master_rows(listed, "workbook_id", rows_per_workbook=rows_per_workbook)
 
 
+def run_of_file(run_id: int | None) -> Column:
+    """The run whose pages answer a file: ``run_id``, or else the number that its folder is named by, if any."""
+    return F.coalesce(F.lit(run_id), F.regexp_extract("file_name", _RUN_FOLDER, 1).try_cast("bigint"))
+
+
+def file_uploads(files: DataFrame, run_id: int | None, selected_sites: Sequence[str]) -> DataFrame:
+    """Scanned workbook files as uploads, each known by a hash of its path."""
+    return files.select(
+        F.xxhash64("file_name").alias("workbook_id"),
+        run_of_file(run_id).alias("run_id"),
+        "file_name",
+        F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
+        "xlsx",
+        "refusal",
+    )
+
+
 def price_workbook_files(
     spark: SparkSession,
     data_dir: str,
@@ -150,7 +168,7 @@ def price_workbook_files(
     *,
     workbooks: str,
     run_id: int | None = None,
-    selected_sites: Sequence[str] = tuple(site.name for site in SITES),
+    selected_sites: Sequence[str] = SITE_NAMES,
     column: str = TERM_COLUMN,
     max_bytes: int = MAX_WORKBOOK_BYTES,
     sites: Sequence[Site] = SITES,
@@ -161,17 +179,7 @@ def price_workbook_files(
     without either it is rejected. A file is known by its path: pricing it again replaces its outputs. Every file
     that isn't priced, whatever its name or size, stands in ``rejected_uploads`` with its path and the reason.
     """
-    of_folder = F.regexp_extract("file_name", _RUN_FOLDER, 1).try_cast("bigint")
-    uploads = staged(
-        scan_workbooks(spark, workbooks, max_bytes).select(
-            F.xxhash64("file_name").alias("workbook_id"),
-            F.coalesce(F.lit(run_id), of_folder).alias("run_id"),
-            "file_name",
-            F.lit(list(selected_sites)).cast("array<string>").alias("selected_sites"),
-            "xlsx",
-            "refusal",
-        )
-    )
+    uploads = staged(file_uploads(scan_workbooks(spark, workbooks, max_bytes), run_id, selected_sites))
     captures = read_table(spark, data_dir, "captures")
     delivered = deliver_prices(uploads, captures, output_folder(spark, out_dir), column, sites=sites)
     named = uploads.select("workbook_id", "run_id", "file_name").join(delivered, "workbook_id")

@@ -7,6 +7,7 @@ Redelivered captures are removed after parsing, from narrow rows. Removing them
 all HTML to save a small share of the work.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from pricecrate.functions.times import HOUR, more_than
 from pricecrate.markup import Field, MarkerSpec, PageSpec, Selector, Spec
 from pricecrate.operators.extraction import with_records
-from pricecrate.plans.versions import Dated, Layouts, with_layouts
+from pricecrate.plans.versions import Dated, Layouts, Stretch, fingerprint, with_layouts
 from pricecrate.sites import SITES, MarkupVersion, Site, of_sites, per_site, retailers
 
 # The kinds of capture: search results, an opened pack-size menu, the page after setting the pincode.
 RESULTS, OPTIONS, LOCATION = "results", "options", "location"
 FETCH_ERROR, NO_CARDS, NO_VERSION = "fetch_error", "no_cards", "no_version"
+# In a fingerprint, this stands in place of a kind for what turns a site's parsed pages into rows.
+RULES = "rules"
 
 SEARCH = ("run_id", "site", "search_term")
 # The results page that a price row stems from.
@@ -79,6 +82,18 @@ def price_layouts(sites: Sequence[Site]) -> Layouts:
     return first_cards(sites) | menus(sites)
 
 
+def site_fingerprint(site: Site) -> list[Stretch]:
+    """How a site's pages are parsed at each time, and by which rules they become rows, in a form that can be compared.
+
+    Later attempts aren't even parsed, so their number counts for both. Derived values are known only by name.
+    """
+    pages = fingerprint(price_layouts([site]))
+    values = list(site.columns.items()), sorted(site.derived), sorted(site.aliases.items())
+    cards = sorted(site.required), sorted(site.defaults.items()), site.drop_hidden, site.menu and site.menu.on_broken
+    rules = Stretch(site.name, RULES, 0, 1, json.dumps([values, cards, site.max_attempts]))
+    return [rules, *(stretch._replace(digest=f"{stretch.digest}/{site.max_attempts}") for stretch in pages)]
+
+
 def _layouts(sites: Sequence[Site], kind: str, spec_of: Callable[[Site, MarkupVersion], Spec]) -> Layouts:
     def dated(site: Site, version: MarkupVersion) -> Dated:
         return Dated(spec_of(site, version), version.number, version.valid_from, version.valid_to)

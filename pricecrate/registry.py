@@ -19,6 +19,7 @@ from pricecrate.jobs.archive import append_master_rows, merge_late_captures, mer
 from pricecrate.jobs.backfill import backfill_master, restartable_master_backfill
 from pricecrate.jobs.downloads import deliver_run_workbooks
 from pricecrate.jobs.exports import export_workbooks, import_saved_workbooks, write_site_tables
+from pricecrate.jobs.inbox import sweep_workbook_inbox
 from pricecrate.jobs.ingest import ingest_captures
 from pricecrate.jobs.maintenance import compact_table
 from pricecrate.jobs.master import (
@@ -95,6 +96,7 @@ JOBS = (
     read_term_workbooks,
     validate_term_workbooks,
     price_workbook_files,
+    sweep_workbook_inbox,
     quote_uploads_from_archive,
     backfill_master,
     restartable_master_backfill,

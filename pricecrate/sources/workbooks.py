@@ -35,13 +35,18 @@ def scan_workbooks(spark: SparkSession, path: str, max_bytes: int = MAX_WORKBOOK
     A file that isn't read has a ``refusal`` instead of bytes: it is ``not_xlsx`` by its extension, in any case,
     ``too_large`` for ``max_bytes``, or ``inaccessible``, which a folder can be as well.
     """
+    return open_workbooks(list_files(spark, path), max_bytes)
+
+
+def open_workbooks(listed: DataFrame, max_bytes: int = MAX_WORKBOOK_BYTES) -> DataFrame:
+    """``scan_workbooks`` for some rows of ``list_files``."""
     size, refusal = F.col("byte_count"), F.col("refusal")
     by_listing = (
         F.when(size.isNull(), INACCESSIBLE)
         .when(~F.lower("location").endswith(".xlsx"), NOT_XLSX)
         .when(size > max_bytes, TOO_LARGE)
     )
-    files = list_files(spark, path).withColumns({"file_name": F.col("location"), "refusal": by_listing})
+    files = listed.withColumns({"file_name": F.col("location"), "refusal": by_listing})
     wanted = files.withColumn("location", F.when(refusal.isNull(), F.col("location")))
     by_reading = F.coalesce(refusal, F.when(F.col("xlsx").isNull(), INACCESSIBLE)).alias("refusal")
     return with_contents(wanted, "xlsx", may_fail=True).select("file_name", "modified_at", "xlsx", by_reading)

@@ -11,21 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from pricecrate.plans.pages import price_layouts
-from pricecrate.plans.versions import Stretch, differences, fingerprint
+from pricecrate.plans.pages import RULES, site_fingerprint
+from pricecrate.plans.versions import Stretch, differences
 from pricecrate.sites import Site
 from pricecrate.sources.filesystem import Folder
 
-# In a fingerprint, this stands in place of a kind of page for what turns a site's parsed pages into rows.
-_RULES = "rules"
-
 
 class Reading:
     """The reading with ``sites``: the latest one in the folder ``path``, or a new one if that differs."""
 
     def __init__(self, spark: SparkSession, path: str, sites: Sequence[Site]):
         self._folder = Folder(spark, path)
-        self._fingerprint = sorted(stretch for site in sites for stretch in _site_fingerprint(site))
+        self._fingerprint = sorted(stretch for site in sites for stretch in site_fingerprint(site))
         self.number = max(self._folder.numbers("begun", r"(\d+)\.json"), default=0)
         if not self.number or self._stored(self.number) != self._fingerprint:
             self.number += 1
@@ -33,11 +30,11 @@ class Reading:
 
     def outdated(self) -> set[Stretch]:
         """Where pages may have been read otherwise: by the last complete reading, or by one that was cut off since."""
-        return {stretch for stretch in self._differences() if stretch.kind != _RULES}
+        return {stretch for stretch in self._differences() if stretch.kind != RULES}
 
     def sites_with_other_rules(self) -> list[str]:
         """The sites whose parsed pages may have been turned into other rows, among them new and dropped ones."""
-        return sorted({stretch.site for stretch in self._differences() if stretch.kind == _RULES})
+        return sorted({stretch.site for stretch in self._differences() if stretch.kind == RULES})
 
     def complete(self) -> None:
         """Record that nothing is left to catch up with."""
@@ -51,12 +48,3 @@ class Reading:
 
     def _stored(self, number: int) -> list[Stretch]:
         return [Stretch(*values) for values in json.loads(self._folder.read_text(f"begun/{number}.json"))]
-
-
-def _site_fingerprint(site: Site) -> list[Stretch]:
-    """Pages of later attempts aren't parsed, so their number counts twice. Derived values are known only by name."""
-    pages = fingerprint(price_layouts([site]))
-    values = list(site.columns.items()), sorted(site.derived), sorted(site.aliases.items())
-    cards = sorted(site.required), sorted(site.defaults.items()), site.drop_hidden, site.menu and site.menu.on_broken
-    rules = Stretch(site.name, _RULES, 0, 1, json.dumps([values, cards, site.max_attempts]))
-    return [rules, *(stretch._replace(digest=f"{stretch.digest}/{site.max_attempts}") for stretch in pages)]

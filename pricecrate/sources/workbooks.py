@@ -26,7 +26,6 @@ MAX_WORKBOOK_BYTES = 256 * 2**20
 _SHEET_COLUMNS = "status string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
-_CELL = '<c r="{}" t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
 
 
 def scan_workbooks(spark: SparkSession, path: str, max_bytes: int = MAX_WORKBOOK_BYTES) -> DataFrame:
@@ -84,10 +83,12 @@ def read_sheets(workbooks: DataFrame, headers: Sequence[str] | None = None) -> D
     return workbooks.mapInArrow(decode, schema)
 
 
-def _sheet_rows(content: bytes | None, headers: Sequence[str] | None) -> list[tuple[str, int, list[str] | None]]:
+def _sheet_rows(content: bytes | None, headers: Sequence[str] | None) -> list[tuple[str, int, Sequence[str] | None]]:
     """The rows of one file. They are held back until its end, as a damaged file must give none."""
     if content is None:
         return [(MISSING, HEADER_ROW, None)]
+    if headers is None and (table := xlsx.plain_table(content)):
+        return [(OK, number, cells) for number, cells in enumerate(table, HEADER_ROW)]
     try:
         titles, rows = {}, []
         columns = _wanted_columns(titles, headers)
@@ -151,12 +152,15 @@ def write_workbooks(
 
         def written(file: dict, stretches: Iterator[tuple[dict, pa.Array]]) -> dict:
             # The zip format wants to know the size first. Large sheets wait for that in compressed parts.
-            parts, size, row_count = [], 0, 0
+            plain, parts, size, row_count = [header_markup[file["output"]]], [], 0, 0
             for _, lines in stretches:
                 markup = b"".join(lines.to_numpy(zero_copy_only=False))
-                parts.append((pa.compress(markup), len(markup)))
                 size, row_count = size + len(markup), row_count + len(lines)
-            content = xlsx.zip_workbook(chain([header_markup[file["output"]]], starmap(pa.decompress, parts)), size)
+                if size < xlsx.MAX_PLAIN_BYTES:
+                    plain.append(markup)
+                else:
+                    parts.append((pa.compress(markup), len(markup)))
+            content = xlsx.zip_workbook(chain(plain, starmap(pa.decompress, parts)), size)
             return file | {"row_count": row_count, "byte_count": writer.write(file["name"], content)}
 
         for files in batched(starmap(written, groupby(_stretches(batches), itemgetter(0))), _ROWS_PER_BATCH):
@@ -203,7 +207,7 @@ def _row_markup(cells: pa.Array, sheet_rows: np.ndarray) -> pa.Array:
     numbers = pa.array(sheet_rows).cast(pa.string())
     place = letters.take(filled - (np.cumsum(sizes) - sizes)[owners]), numbers.take(owners)
 
-    before, between, after = _CELL.split("{}")
+    before, between, after = xlsx.TEXT_CELL.split("{}")
     written = pc.binary_join_element_wise(before, *place, between, _escaped(texts.take(filled)), after, "")
     offsets = np.searchsorted(owners, np.arange(len(cells) + 1)).astype(np.int32)
     contents = pc.binary_join(pa.ListArray.from_arrays(offsets, written), "")

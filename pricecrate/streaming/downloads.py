@@ -26,6 +26,7 @@ from pricecrate.streaming.feed import Feed, arrived, consume
 from pricecrate.streaming.readings import Reading
 
 _SHEET = ["run_id", "output"]
+_ROW = ["run_id", "site", *POSITIONS, "search_term", "cells"]
 
 
 def sheet_digests(rows: DataFrame, outputs: DataFrame, sites: Sequence[Site], rows_per_workbook: int) -> DataFrame:
@@ -100,8 +101,9 @@ class LiveDownloads:
             return lookup(table.where(in_range), run_ids, ["run_id"], "left_semi")
 
         runs, terms = (staged(of_these_runs(self._read(name))) for name in ("scrape_runs", "run_terms"))
-        pages = staged(until_stop(as_last_read(logged, self._reading), runs))
-        rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
+        # The log already holds these pages, and each of their uses picks others from it, so they aren't staged.
+        pages = until_stop(as_last_read(logged, self._reading), runs)
+        rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites).select(_ROW))
         wanted = sheet_digests(rows, run_outputs(pages, runs, sites), sites, self._rows_per_workbook)
         listed = of_these_runs(self.files.listing.read()) if self.files.listing.exists() else wanted.limit(0)
         changed = staged(_differing(wanted, listed.select(wanted.columns).distinct(), _SHEET))

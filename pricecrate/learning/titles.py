@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricecrate.analytics.listings import listings, read_archive
 from pricecrate.functions.text import PACK_WORDS, product_words, word_sequence, words
 from pricecrate.operators.joins import lookup
-from pricecrate.session import output_folder, staged
+from pricecrate.session import output_folder, scratch_folder, staged
 from pricecrate.sources.filesystem import Folder
 from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table, save
@@ -77,7 +77,10 @@ def train_relevance(labels: DataFrame, weights: int = _WEIGHTS) -> PipelineModel
         HashingTF(inputCol="clues", outputCol="features", numFeatures=weights, binary=True),
         LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-3),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    # A freshly fitted model refers to its session, which can't be sent to tasks once it has observed any metric.
+    path = scratch_folder(labels.sparkSession, "model")
+    Pipeline(stages=stages).fit(examples).save(path)
+    return PipelineModel.load(path)
 
 
 def score_relevance(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pricecrate.jobs.outputs import site_progress, until_stop
 from pricecrate.layout import DOWNLOAD_SUFFIX, MASTER, POSITIONS, master_headers, site_headers
 from pricecrate.operators.ordered import position_block
 from pricecrate.plans.master import finished, master_columns, price_rows, sheet_source, sheet_term, stopped
-from pricecrate.plans.pages import price_pages
+from pricecrate.plans.pages import price_pages, staged_pages
 from pricecrate.plans.requests import plan_requests, selected
 from pricecrate.session import output_folder, staged
 from pricecrate.sites import SITES, Site, per_site
@@ -110,7 +110,7 @@ def deliver_run_workbooks(
     """
     captures, terms, runs = read_collection(spark, data_dir)
     sites = read_sites(spark, data_dir, sites)
-    pages = staged(until_stop(price_pages(captures, sites, also=[F.col("captured_at")]), runs))
+    pages = staged_pages(until_stop(price_pages(captures, sites, also=[F.col("captured_at")]), runs))
     rows = staged(price_rows(pages, plan_requests(runs, terms, sites), sites))
     listed = deliver_runs(rows, captures, runs, sites, output_folder(spark, out_dir), rows_per_workbook)
     return delivered_rows(listed, rows_per_workbook)

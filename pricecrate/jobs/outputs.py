@@ -10,7 +10,7 @@ from pricecrate.layout import MASTER, added_columns
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import finished, master_table, price_rows, site_table, stopped
-from pricecrate.plans.pages import ORIGIN, failed_pages, first_cards, menus, parse_pages
+from pricecrate.plans.pages import ORIGIN, failed_pages, first_cards, menus, parse_pages, staged_pages
 from pricecrate.plans.requests import plan_requests, selected
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site, per_site
@@ -68,7 +68,8 @@ class RunOutputs:
         """The first half of ``publish``: the parsed pages of ``runs``, and maybe of a few others."""
         parsed = parse_pages(likely_of_runs(captures, runs), first_cards(self._sites) | menus(self._sites))
         # Only stopped runs have pages to cut. Without any, the pages need not be joined to their runs.
-        return staged((parsed if stopped(runs).isEmpty() else until_stop(parsed, runs)).drop("url", "delivered_at"))
+        pages = parsed if stopped(runs).isEmpty() else until_stop(parsed, runs)
+        return staged_pages(pages.drop("url", "delivered_at"))
 
     def store(
         self,

@@ -12,7 +12,7 @@ from pricecrate.functions.times import DAY, moved, time_bounds
 from pricecrate.operators.joins import likely_of_runs, lookup
 from pricecrate.operators.medians import counted_median, trailing_counts
 from pricecrate.plans.master import finished, master_columns, master_table, price_rows
-from pricecrate.plans.pages import price_pages
+from pricecrate.plans.pages import price_pages, staged_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site
@@ -109,7 +109,7 @@ def publish_checked_runs(
     captures, terms, runs = read_collection(spark, data_dir)
     sites, runs, out_dir = read_sites(spark, data_dir, sites), finished(runs), output_folder(spark, out_dir)
     requests, run_ids = plan_requests(runs, terms, sites), runs.select("run_id")
-    rows = staged(price_rows(staged(price_pages(likely_of_runs(captures, runs), sites)), requests, sites))
+    rows = staged(price_rows(staged_pages(price_pages(likely_of_runs(captures, runs), sites)), requests, sites))
 
     by_plan, by_price = in_parallel(
         spark,

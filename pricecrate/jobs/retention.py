@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.operators.joins import likely_of_runs, lookup, skip_other_runs
 from pricecrate.plans.master import master_table, price_rows
-from pricecrate.plans.pages import PRICE_PAGE_COLUMNS, first_cards, menus, parse_pages
+from pricecrate.plans.pages import PRICE_PAGE_COLUMNS, first_cards, menus, parse_pages, staged_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site
@@ -80,7 +80,7 @@ class CaptureStore:
         due = staged(runs.join(pending.select("run_id").distinct(), "run_id", "left_semi"))
         parsed = parse_pages(likely_of_runs(self.pages.read(pending), due), first_cards(sites) | menus(sites))
         read = pending.drop("part").join(parsed.select(*PRICE_PAGE_COLUMNS, "reason"), ["run_id", "capture_id"], "left")
-        judged = staged(read.withColumn("removed", F.col("reason").isNull()))
+        judged = staged_pages(read.withColumn("removed", F.col("reason").isNull()))
         pages = staged(skip_other_runs(earlier, due)).unionByName(judged) if earlier else judged
         rows = price_rows(pages, plan_requests(due, terms, sites), sites)
         self.archive.replace(master_table(rows, sites), due.select("run_id"))

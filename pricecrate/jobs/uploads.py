@@ -10,7 +10,7 @@ from pricecrate.jobs.downloads import JOBS_PER_FOLDER_BITS, all_outputs, downloa
 from pricecrate.layout import MASTER, MASTER_COLUMNS
 from pricecrate.operators.joins import likely_of_runs
 from pricecrate.plans.master import price_rows
-from pricecrate.plans.pages import price_pages
+from pricecrate.plans.pages import price_pages, staged_pages
 from pricecrate.plans.requests import plan_requests
 from pricecrate.session import in_parallel, output_folder, staged
 from pricecrate.sites import SITES, Site
@@ -106,7 +106,7 @@ def deliver_prices(
     sheets, pages = in_parallel(
         spark,
         lambda: staged(decode_uploads(uploads, column).withColumn("status", status).drop("refusal")),
-        lambda: staged(price_pages(likely_of_runs(captures, uploads), sites)),
+        lambda: staged_pages(price_pages(likely_of_runs(captures, uploads), sites)),
     )
     jobs = accepted_uploads(sheets).select("workbook_id", "run_id", "selected_sites")
     requests = plan_requests(jobs, listed_terms(sheets), sites, key="workbook_id")

@@ -14,10 +14,9 @@ from pricecrate.layout import POSITIONS, column_names, master_headers
 from pricecrate.operators.columns import union_all
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.market import market_rows
-from pricecrate.plans.pages import SEARCH, price_pages
+from pricecrate.plans.pages import SEARCH, price_pages, staged_pages
 from pricecrate.plans.requests import in_visit_order, plan_requests
 from pricecrate.plans.retail import retail_rows
-from pricecrate.session import staged
 from pricecrate.sites import SITES, Site, markets, of_sites, retailers
 
 
@@ -83,7 +82,7 @@ def archive_table(rows: DataFrame, sites: Sequence[Site] = SITES, first_pos: Col
 
 def finished_rows(captures: DataFrame, terms: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """The price rows of the finished runs. The pages are parsed right away, once, into a staged table."""
-    return price_rows(staged(price_pages(captures, sites)), plan_requests(finished(runs), terms, sites), sites)
+    return price_rows(staged_pages(price_pages(captures, sites)), plan_requests(finished(runs), terms, sites), sites)
 
 
 def build_master(captures: DataFrame, terms: DataFrame, runs: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.times import HOUR, more_than
 from pricecrate.markup import Field, MarkerSpec, PageSpec, Selector, Spec
-from pricecrate.operators.extraction import with_records
+from pricecrate.operators.extraction import small_batches, with_records
 from pricecrate.plans.versions import Dated, Layouts, Stretch, fingerprint, with_layouts
+from pricecrate.session import staged
 from pricecrate.sites import SITES, MarkupVersion, Site, of_sites, per_site, retailers
 
 # The kinds of capture: search results, an opened pack-size menu, the page after setting the pincode.
@@ -142,6 +143,12 @@ def visited_pages(captures: DataFrame, sites: Sequence[Site] = SITES) -> DataFra
     return parsed.select(*PRICE_PAGE_COLUMNS, "captured_at")
 
 
+def staged_pages(pages: DataFrame) -> DataFrame:
+    """Run the parse that ``pages`` stem from right away, in ``small_batches``, into a staged table."""
+    with small_batches(pages.sparkSession):
+        return staged(pages)
+
+
 def as_last_read(pages: DataFrame, readings: int) -> DataFrame:
     """Of parsed pages whose ``reading`` is numbered from 1 to ``readings``, each capture's latest."""
     if readings == 1:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecrate.functions.text import NOT_AVAILABLE
 from pricecrate.layout import MASTER_COLUMNS, MASTER_KEY, POSITIONS, added_columns
+from pricecrate.operators.extraction import small_batches
 from pricecrate.operators.incremental import BUCKETS, DerivedTable
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.master import archive_table, finished, finished_rows, master_table, price_rows
@@ -91,7 +92,8 @@ class LiveMaster:
         sheet_term = F.when(of_sites(markets(self._sites)), NOT_AVAILABLE).otherwise(F.col("search_term"))
         kept = map(F.col, ("captured_at", "delivered_at", "reason", "html"))
         also = [sheet_term.alias("sheet_term"), F.lit(self._reading).alias("reading"), *kept]
-        self._table.merge(price_pages(captures, self._sites, also))
+        with small_batches(captures.sparkSession):
+            self._table.merge(price_pages(captures, self._sites, also))
 
     def reread(self, captures: DataFrame, is_outdated: Column) -> None:
         """Read the outdated pages again: from ``captures``, or from their kept HTML if they are no longer there.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecrate.functions.times import HOUR, MINUTE, micros, time_slot
+from pricecrate.operators.extraction import small_batches
 from pricecrate.operators.incremental import DerivedTable
 from pricecrate.operators.joins import as_of
 from pricecrate.operators.ordered import first_per_key
@@ -62,7 +63,8 @@ def stream_site_failures(
 
     def merge(captures: DataFrame) -> None:
         pages = parse_pages(captures, any_card(sites)).withColumns({"hour_start": hour_start, "late": is_late()})
-        hours.merge(pages.select("capture_id", "site", "hour_start", "reason", "late"))
+        with small_batches(captures.sparkSession):
+            hours.merge(pages.select("capture_id", "site", "hour_start", "reason", "late"))
 
     consume(spark, data_dir, "captures", feed, hours.path, merge)
     return hours.read()

@@ -10,6 +10,7 @@ from pricecrate.jobs.downloads import delivered_rows, run_file_name, run_outputs
 from pricecrate.jobs.outputs import until_stop
 from pricecrate.layout import MASTER, POSITIONS, master_headers, site_headers
 from pricecrate.operators.columns import checksum
+from pricecrate.operators.extraction import small_batches
 from pricecrate.operators.incremental import BUCKETS, MAX_BATCHES, FactLog
 from pricecrate.operators.joins import lookup
 from pricecrate.plans.master import price_rows
@@ -73,7 +74,9 @@ class LiveDownloads:
     def merge(self, captures: DataFrame) -> None:
         """Merge a batch of captures."""
         pages = visited_pages(captures, self._sites).withColumn("reading", F.lit(self._reading))
-        self._deliver(self._log.append(pages))
+        with small_batches(captures.sparkSession):
+            logged = self._log.append(pages)
+        self._deliver(logged)
 
     def catch_up(self) -> None:
         """Deliver the runs that have changed without a capture: new, stopped or removed ones, or with other terms."""

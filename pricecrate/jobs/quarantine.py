@@ -15,9 +15,10 @@ from pricecrate.plans.pages import (
     failed_pages,
     first_cards,
     parse_pages,
+    staged_pages,
 )
 from pricecrate.plans.retail import card_faults, explode_cards, own_cells, winning_pages
-from pricecrate.session import in_parallel, output_folder, staged
+from pricecrate.session import in_parallel, output_folder
 from pricecrate.sites import HYPERPURE, HYPERPURE_REDESIGN, SITES, Site, per_site, retailers
 from pricecrate.sources.files import Delivery, write_files
 from pricecrate.sources.inputs import read_sites, read_table
@@ -92,7 +93,7 @@ def reload_saved_error_pages(spark: SparkSession, data_dir: str, out_dir: str |
 def recover_pages(quarantined: DataFrame, site: Site) -> tuple[DataFrame, DataFrame]:
     """Read a site's quarantined pages with its repaired markup: the cards won, and the pages still failing."""
     retried = quarantined.where(F.col("reason") == NO_CARDS).withColumn("kind", F.lit(RESULTS))
-    pages = staged(parse_pages(retried, all_cards([site])))
+    pages = staged_pages(parse_pages(retried, all_cards([site])))
     cards = explode_cards(pages, "capture_id", "run_id", "search_term").where(site.keeps(F.col("card")))
     recovered = cards.select("capture_id", "card_pos", "run_id", "search_term", *own_cells(site, F.col("card")))
     return recovered, failed_pages(pages)

@@ -17,6 +17,7 @@ from pricecrate.plans.pages import (
     is_allowed_attempt,
     is_ready,
     parse_pages,
+    staged_pages,
 )
 from pricecrate.plans.requests import in_visit_order, plan_requests, with_outcomes
 from pricecrate.session import output_folder, staged
@@ -177,7 +178,7 @@ def run_report(
     """Sum up each run on one line: requests, misses, failed pages, master rows, location and duration."""
     captures, terms, runs = read_collection(spark, data_dir)
     sites = read_sites(spark, data_dir)
-    pages = staged(parse_pages(captures, first_cards(sites) | location_layout()).drop("html", "url", "error"))
+    pages = staged_pages(parse_pages(captures, first_cards(sites) | location_layout()).drop("html", "url", "error"))
     requests = plan_requests(runs, terms, sites)
     newest_first = F.struct(-F.unix_micros("captured_at"), "capture_id")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pricecrate.functions.text import NOT_AVAILABLE
 from pricecrate.jobs.run_checks import location_checks, location_layout
 from pricecrate.plans.master import price_rows, search_rows, site_table
-from pricecrate.plans.pages import Layouts, failed_pages, first_cards, menus, parse_pages
+from pricecrate.plans.pages import Layouts, failed_pages, first_cards, menus, parse_pages, staged_pages
 from pricecrate.plans.requests import NO_TERM_POS
-from pricecrate.session import in_parallel, output_folder, staged
+from pricecrate.session import in_parallel, output_folder
 from pricecrate.sites import AGMARKNET, BIGBASKET, DELIVERY_PINCODE, DMART, HYPERPURE, JIOMART, Site
 from pricecrate.sources.inputs import read_table
 from pricecrate.sources.table import Table
@@ -30,7 +30,7 @@ def site_prices(pages: DataFrame, terms: DataFrame | None, site: Site) -> DataFr
 
 def _site_pages(spark: SparkSession, data_dir: str, site: Site, more: Layouts | None = None) -> DataFrame:
     layouts = first_cards([site]) | menus([site]) | (more or {})
-    return staged(parse_pages(read_table(spark, data_dir, "captures"), layouts).drop("url", "delivered_at"))
+    return staged_pages(parse_pages(read_table(spark, data_dir, "captures"), layouts).drop("url", "delivered_at"))
 
 
 def _store(pages: DataFrame, data_dir: str, path: str, site: Site) -> DataFrame:

@@ -32,9 +32,9 @@ class PriceHistory:
     def merge(self, observed: DataFrame) -> None:
         """Merge observations: a product's ``price`` at the time ``scraped_at``. At equal times the lowest counts."""
         batch = self._log.append(observed.withColumn("block", _block("scraped_at")))
-        touched, facts, _ = self._log.around(batch)
-        logged = facts.groupBy(*PRODUCT, F.col("scraped_at").alias("valid_from"))
-        singles = logged.agg(F.lit(None).cast("timestamp"), F.min("price"), F.lit(1)).toDF(*_PERIOD_COLUMNS)
+        touched, facts, _ = self._log.around_last_batch()
+        singles = facts.select(*PRODUCT, "scraped_at", F.lit(None).cast("timestamp"), "price", F.lit(1))
+        singles = singles.toDF(*_PERIOD_COLUMNS)
         if not self._periods.exists():
             self._periods.append(periods(singles))
             return
@@ -65,9 +65,11 @@ class PriceHistory:
 def periods(stretches: DataFrame) -> DataFrame:
     """Join each product's consecutive stretches of one price into periods, with their ``pieces`` block by block.
 
-    Only a block's first and last stretch can reach beyond it, so only those of a product meet in one task.
+    Of stretches that start at the same time, the cheapest counts. Only a block's first and last stretch can reach
+    beyond it, so only those of a product meet in one task.
     """
-    pieces = _join_stretches(stretches, part=_block("valid_from")).drop("pieces")
+    cheapest = _cheapest_per_start(stretches.withColumn("part", _block("valid_from")))
+    pieces = _join_stretches(cheapest, part=F.col("part")).drop("pieces")
     is_inner = (F.col("stretch") > 1) & F.col("valid_to").isNotNull()
     return _join_stretches(pieces, part=F.when(is_inner, F.col("part"))).select(*_PERIOD_COLUMNS, "pieces")
 
@@ -89,6 +91,13 @@ def _pieces(stored: DataFrame) -> DataFrame:
     )
 
 
+def _cheapest_per_start(stretches: DataFrame) -> DataFrame:
+    """One stretch per product and start. Unlike a grouping, this shares its shuffle and sort with the joining."""
+    in_order = Window.partitionBy(*PRODUCT, "part").orderBy("valid_from", F.asc_nulls_last("price"))
+    is_repeat = F.lag("valid_from").over(in_order).eqNullSafe(F.col("valid_from"))
+    return stretches.withColumn("repeat", is_repeat).where(~F.col("repeat")).drop("repeat")
+
+
 def _join_stretches(stretches: DataFrame, part: Column) -> DataFrame:
     """Within each product and ``part``, merge a stretch that has no end yet with the next one of its price.
 

@@ -34,6 +34,9 @@ from pricecrate.sources.workbooks import (
 
 ROWS_PER_WORKBOOK = 50_000
 
+# A run is usually far shorter than a workbook, so 256 consecutive run ids look up their files together.
+_RUNS_PER_BUNDLE_BITS = 8
+
 
 def _site_sheet(site: Site) -> list[Column]:
     return [F.col("search_term"), *map(F.col, column_names(site.columns)), F.col("site").alias("source")]
@@ -63,8 +66,9 @@ def export_archive(archive: DataFrame, path: str, rows_per_workbook: int = ROWS_
     expected = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(SHEET_HEADERS))).alias("output"))
     name = F.format_string("%s_data_%05d.xlsx", "output", "file_no")
     block, order = F.struct("run_id", position_block("row_pos")), ["run_id", "row_pos"]
+    bundle = F.struct(F.shiftright("run_id", _RUNS_PER_BUNDLE_BITS), position_block("row_pos"))
     write = partial(write_workbooks, rows, expected, block, order, SHEET_HEADERS, name, rows_per_workbook)
-    return Delivery(spark, path).publish(write)
+    return Delivery(spark, path).publish(partial(write, bundle=bundle))
 
 
 def export_workbooks(

@@ -33,11 +33,13 @@ def usual_prices(fresh: DataFrame, archive: DataFrame, history: timedelta) -> Da
     recent = priced_listings(archive.where(F.col("scraped_at").between(moved(first, -history), last)))
     seen = staged(recent.groupBy("run_id", *PRODUCT, "scraped_at", "price").count())
 
-    asked = fresh.select("run_id", *PRODUCT, "scraped_at").distinct()
-    own_run = lookup(seen.withColumnRenamed("scraped_at", "seen_at"), asked, ["run_id", *PRODUCT])
+    # A site table's listings share their time. What it takes away from products that it lacks gives no median.
+    starts = staged(fresh.select(*_SITE_TABLE, "scraped_at").distinct())
+    own_run = lookup(seen.withColumnRenamed("scraped_at", "seen_at"), starts, _SITE_TABLE)
     seen_at, started = F.col("seen_at"), F.col("scraped_at")
     stale = own_run.where((seen_at >= moved(started, -history)) & (seen_at < started))
 
+    asked = fresh.select("run_id", *PRODUCT, "scraped_at").distinct()
     counts = trailing_counts(asked, seen, PRODUCT, "scraped_at", "price", history)
     of_others = counts.unionByName(stale.drop("seen_at").withColumn("count", -F.col("count")))
     return counted_median(of_others, ["run_id", *PRODUCT], "price").drop("row_count")

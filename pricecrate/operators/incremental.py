@@ -48,6 +48,7 @@ class FactLog:
         self._bucket_value = F.pmod(F.xxhash64(*(bucket_by or scope[:1])), F.lit(buckets))
         self._partitions = [scope[0], self._bucket] if by_leading else [self._bucket]
         self._scope = list(scope)
+        self._order = self._scope[1:] if by_leading else self._scope[:1]
         self._max_batches = max_batches
         self.table = Table(spark, path, partition_by=self._partitions)
 
@@ -56,23 +57,31 @@ class FactLog:
         if self.table.batch_count() >= self._max_batches:
             self.table.compact_recent()
         bucketed = self.bucketed(facts).hint("rebalance", *self._partitions)
-        return self.table.append(bucketed.sortWithinPartitions(*self._partitions, self._scope[0])).last_batch()
+        return self.table.append(bucketed.sortWithinPartitions(*self._partitions, *self._order)).last_batch()
 
     def bucketed(self, scopes: DataFrame) -> DataFrame:
         """Add the bucket, so that ``around`` takes these scopes like logged facts."""
         return scopes.withColumn(self._bucket, self._bucket_value)
 
-    def around(self, touching: DataFrame) -> Surroundings:
-        """The scopes of some logged facts, with all facts that they have."""
+    def around(self, touching: DataFrame, among: DataFrame | None = None) -> Surroundings:
+        """The scopes of some logged facts, with all facts that they have in the log, or ``among`` a part of it."""
         leading, partitions = F.col(self._scope[0]), [F.col(name) for name in self._partitions]
         lowest, highest, *used = touching.agg(F.min(leading), F.max(leading), *map(F.collect_set, partitions)).first()
         in_range = leading.between(F.lit(lowest), F.lit(highest))
 
-        scopes, nearby = touching.select(*self._scope).distinct(), self.table.read().where(in_range)
+        logged = self.table.read() if among is None else among
+        scopes, nearby = touching.select(*self._scope).distinct(), logged.where(in_range)
         for partition, values in zip(partitions, used, strict=True):
             nearby = nearby.where(partition.isin(values))
         return Surroundings(scopes, lookup(nearby.drop(self._bucket), scopes, self._scope, "left_semi"), in_range)
 
+    def around_last_batch(self) -> Surroundings:
+        """``around`` the latest batch. Its own facts all lie in its scopes, so only earlier ones are looked up."""
+        batch = self.table.last_batch()
+        earlier = self.table.before_last_batch() if self.table.batch_count() > 1 else batch.limit(0)
+        scopes, facts, in_range = self.around(batch, earlier)
+        return Surroundings(scopes, batch.where(in_range).drop(self._bucket).unionByName(facts), in_range)
+
 
 class DerivedTable:
     """A result that is derived scope by scope from a ``FactLog``.

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecrate.functions.times import DAY, moved, time_slot
+from pricecrate.functions.times import moved, time_slot
 from pricecrate.operators.joins import lookup
 from pricecrate.operators.ordered import running
 from pricecrate.session import staged
@@ -18,8 +18,15 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def counted_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The same from values that come with a ``count``. A negative one takes that many away again."""
-    net = counts.groupBy(*keys, value).agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+    """The same from values that come with a ``count``. A negative one takes that many away again.
+
+    A value is expected in few rows, so these are summed in the window that ranks them, without a shuffle of their own.
+    """
+    group = Window.partitionBy(*keys).orderBy(value)
+    total = F.sum("count").over(group.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(group) == F.rank().over(group)
+    summed = counts.select(*keys, value, total.alias("count"), is_first.alias("_first"))
+    net = summed.where(F.col("_first") & (F.col("count") > 0)).drop("_first")
     return _mean_of_middle(_middle(net, keys, value), keys, value)
 
 
@@ -28,19 +35,24 @@ def trailing_counts(
 ) -> DataFrame:
     """For each ``asked`` row, the ``count`` of every value that its key's events had in the ``span`` before it.
 
-    That span includes its start but not the asked ``time``. ``events`` come with a ``count`` too. Each enters its
-    value's running total at its time and leaves it one span later, and the asked rows read off that total. So a row
-    is paired only with the distinct values of its key, never with events, however many fall into its span.
+    That span includes its start but not the asked ``time``. ``events`` come with a positive ``count``. Each enters
+    its value's running total at its time and leaves it one span later, and the asked rows read off that total. So a
+    row is paired only with the distinct values in its span, never with events, however many fall into it.
     """
     series, at, change = [*keys, value], F.col(time), F.col("_change")
     enters, leaves = (at, F.col("count")), (moved(at, span), -F.col("count"))
     moves = (F.struct(when.alias(time), count.alias("_change")) for when, count in (enters, leaves))
     changes = events.select(*series, F.inline(F.array(*moves)))
 
-    slot = time_slot(at, span).alias("_slot")
-    probes = lookup(asked.select("*", slot), changes.select(*series, slot).distinct(), [*keys, "_slot"])
-    timeline = staged(probes.drop("_slot").unionByName(changes, allowMissingColumns=True))
-    totals = running(timeline, series, time_slot(at, DAY), [at, change.isNotNull()], F.sum, change, "count")
+    # A slot is one span long: what enters in it stays to its end, and what leaves in it was there from its start.
+    slot = time_slot(at, span)
+    stays = changes.groupBy(*series, slot.alias("_slot")).agg(
+        F.min(F.when(change > 0, at)).alias("_enters"), F.max(F.when(change < 0, at)).alias("_leaves")
+    )
+    paired = lookup(asked.withColumn("_slot", slot), stays, [*keys, "_slot"])
+    probes = paired.where((at > F.col("_enters")) | (at <= F.col("_leaves"))).select(*asked.columns, value)
+    timeline = staged(probes.unionByName(changes, allowMissingColumns=True))
+    totals = running(timeline, series, slot, [at, change.isNotNull()], F.sum, change, "count")
     return totals.where(change.isNull() & (F.col("count") > 0)).drop("_change")
 
 

@@ -92,29 +92,45 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def number_parts(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], size: int, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+    size: int,
+    name: str,
+    bundle: Column | None = None,
 ) -> DataFrame:
     """Cut each key's rows into parts of ``size`` and add the number of the part, from 0.
 
     ``order`` is unique within a key, and ``block`` is as in ``running``. One count per block tells the part of most
     rows; only the blocks that a cut runs through are sorted, by their ``order`` columns alone. That gives a small
     table of ranges for all that lies beyond a first part, in which the rows then look themselves up.
+
+    Where blocks are short, ``bundle`` keeps that table small. It has one value for a bounded number of whole blocks,
+    and those of them that lie in the same part share a range.
     """
-    marked = rows.withColumns({"_block": F.struct(*keys, block.alias("_within")), "_place": F.struct(*order)})
+    units = {"_block": block, "_bundle": block if bundle is None else bundle}
+    marked = rows.withColumns({unit: F.struct(*keys, value.alias("_within")) for unit, value in units.items()})
+    marked = marked.withColumn("_place", F.struct(*order))
     start, end, place = F.col("_end") - F.col("count"), F.col("_end"), F.col("_place")
     up_to_block = Window.partitionBy(*(F.col("_block")[key] for key in keys)).orderBy("_block")
-    counts = marked.groupBy("_block").count().withColumn("_end", F.sum("count").over(up_to_block))
+    counts = marked.groupBy("_bundle", "_block").count().withColumn("_end", F.sum("count").over(up_to_block))
     blocks = staged(counts.where(end > size))
 
     def part_at(position: Column) -> Column:
         return F.call_function("div", position, F.lit(size)).cast("int").alias(name)
 
     is_cut = part_at(start) != part_at(end - 1)
+    # Stored apart, the cut blocks show how few they are, so Spark needn't shuffle all rows to find theirs.
+    cut = staged(blocks.where(is_cut))
     position = start + F.row_number().over(Window.partitionBy("_block").orderBy(place)) - 1
-    pieces = marked.join(blocks.where(is_cut), "_block").select("_block", place, part_at(position))
-    bounded = pieces.groupBy("_block", name).agg(F.min(place).alias("_from"), F.max(place).alias("_to"))
-    whole = blocks.where(~is_cut).select("_block", part_at(start))
-    ranges = staged(bounded.unionByName(whole, allowMissingColumns=True).withColumnRenamed("_block", "_of"))
-
-    holds = (F.col("_block") == F.col("_of")) & (F.col("_from").isNull() | place.between(F.col("_from"), F.col("_to")))
+    pieces = marked.drop("_bundle").join(cut, "_block").select("_bundle", "_block", place, part_at(position))
+    bounded = pieces.groupBy("_bundle", "_block", name).agg(F.min(place).alias("_from"), F.max(place).alias("_to"))
+    bounded = bounded.withColumn("_last", F.col("_block")).withColumnRenamed("_block", "_first")
+    whole = blocks.where(~is_cut).groupBy("_bundle", part_at(start))
+    spans = whole.agg(F.min("_block").alias("_first"), F.max("_block").alias("_last"))
+    ranges = staged(bounded.unionByName(spans, allowMissingColumns=True).withColumnRenamed("_bundle", "_of"))
+
+    in_blocks = (F.col("_bundle") == F.col("_of")) & F.col("_block").between(F.col("_first"), F.col("_last"))
+    holds = in_blocks & (F.col("_from").isNull() | place.between(F.col("_from"), F.col("_to")))
     return marked.join(ranges, holds, "left").select(*rows.columns, F.zeroifnull(name).alias(name))

@@ -74,6 +74,11 @@ class Table:
         schema = StructType.fromJson(state.schema)
         return self._scan("rows", state.rows[-1:], schema).select(*schema.names)
 
+    def before_last_batch(self) -> DataFrame:
+        """The rows that the batches before the latest one add up to. There must be such a batch."""
+        state = self._existing_state()
+        return self._current(state.between(0, state.rows[-1]))
+
     def overwrite(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table."""
         return self._write(rows, _State(rows.schema.jsonValue()))

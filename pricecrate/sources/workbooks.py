@@ -26,6 +26,8 @@ MAX_WORKBOOK_BYTES = 256 * 2**20
 _SHEET_COLUMNS = "status string, sheet_row int, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+# XML forbids both, so no workbook shows either and one can stand in for the other.
+_CELL_SEPARATOR, _STAND_IN = "\x1f", "\x1e"
 
 
 def scan_workbooks(spark: SparkSession, path: str, max_bytes: int = MAX_WORKBOOK_BYTES) -> DataFrame:
@@ -124,20 +126,23 @@ def write_workbooks(
     name: Column,
     rows_per_workbook: int,
     folder: str,
+    bundle: Column | None = None,
 ) -> DataFrame:
     """Write sheets as workbooks in which every value is text, so none can act as a formula, and list the files.
 
     ``expected`` names the sheets, which exist even without rows; its column ``output`` picks the ``headers``.
-    ``rows`` has the same columns, the ``cells``, and a ``block`` and ``order`` as ``number_parts`` takes them. A long
-    sheet continues in further files, so ``name`` must depend on ``file_no``. The listing adds ``name``,
+    ``rows`` has the same columns, the ``cells``, and a ``block``, ``order`` and ``bundle`` as ``number_parts`` takes
+    them. A long sheet continues in further files, so ``name`` must depend on ``file_no``. The listing adds ``name``,
     ``row_count`` and ``byte_count``.
 
-    The plain cells are shuffled once, by file. The task that gets a file builds its markup and writes it.
+    The cells are shuffled once, by file, as one line of text per row. The task that gets a file builds its markup
+    and writes it.
     """
     if not 1 <= rows_per_workbook <= MAX_DATA_ROWS:
         raise ValueError(f"a workbook holds 1 to {MAX_DATA_ROWS} data rows, not {rows_per_workbook}")
     key = [*expected.columns, "file_no"]
-    numbered = number_parts(rows, expected.columns, block, order, rows_per_workbook, "file_no")
+    joined = rows.withColumn("cells", _as_line("cells"))
+    numbered = number_parts(joined, expected.columns, block, order, rows_per_workbook, "file_no", bundle)
     sheets = numbered.unionByName(expected.withColumn("file_no", F.lit(0)), allowMissingColumns=True)
     in_order = sheets.repartition(shuffle_tasks(rows.sparkSession), *key).sortWithinPartitions(*key, *order)
 
@@ -169,6 +174,12 @@ def write_workbooks(
     return in_order.select(*key, name.alias("name"), "cells").mapInArrow(write, schema)
 
 
+def _as_line(cells: str) -> Column:
+    """A row's cells as one text. In an array each takes eight bytes and padding besides its text, even if empty."""
+    separable = F.transform(cells, lambda cell: F.replace(cell, F.lit(_CELL_SEPARATOR), F.lit(_STAND_IN)))
+    return F.array_join(separable, _CELL_SEPARATOR, null_replacement="")
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
     """The markup of consecutive rows of one file, after that file's key and name."""
     last_name, next_row = None, FIRST_DATA_ROW
@@ -181,7 +192,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Arr
             numbers[: cuts[1]] += next_row - FIRST_DATA_ROW
         last_name, next_row = runs.values[-1], numbers[-1] + has_cells[-1]
 
-        markup = _row_markup(batch["cells"].drop_null(), numbers[has_cells])
+        markup = _row_markup(pc.split_pattern(batch["cells"].drop_null(), _CELL_SEPARATOR), numbers[has_cells])
         files = batch.drop_columns("cells").take(cuts[:-1]).to_pylist()
         for file, (start, end) in zip(files, pairwise([*rows_before[cuts[:-1]], len(markup)]), strict=True):
             yield file, markup[start:end]

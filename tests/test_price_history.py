@@ -4,7 +4,8 @@ from decimal import Decimal
 from random import Random
 
 from pricecrate.analytics.history import price_periods
-from pricecrate.analytics.periods import PriceHistory
+from pricecrate.analytics.periods import PriceHistory, periods
+from pricecrate.operators.incremental import FactLog
 from pricecrate.sources.table import Table
 from pricecrate.statements import statement
 from tests.support.compare import assert_rows
@@ -47,3 +48,30 @@ def test_a_batch_reads_only_its_own_weeks_and_writes_only_the_periods_next_to_th
     written = Table(spark, tmp_path / "periods").last_batch().select("valid_from", "valid_to", "price", "observations")
     assert_rows(written, [(at(days=start), at(days=end), *rest) for start, end, *rest in around] * 50)
     assert len(others) > 40 and history.read().count() == 8 * 50
+
+
+def test_repeated_times_are_settled_without_a_shuffle_of_their_own(spark, capsys):
+    given = [("DMart", "Onion", "", at(days=day), None, price, 1) for day, price in [(0, 9), (0, 7), (0, None), (1, 7)]]
+    times = "valid_from timestamp, valid_to timestamp"
+    schema = f"site string, title string, pack string, {times}, price long, observations long"
+    found = periods(spark.createDataFrame(given, schema))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert_rows(found.select("valid_from", "price", "observations"), [(at(), 7, 2)])
+
+
+def test_a_first_batch_is_not_looked_up_in_itself(spark, tmp_path, capsys):
+    log = FactLog(spark, f"{tmp_path}/log", ["id"], buckets=2)
+    log.append(spark.range(5))
+    log.around_last_batch().facts.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_null_products_and_times_and_a_batch_that_comes_twice(spark, tmp_path):
+    history = PriceHistory(spark, f"{tmp_path}/periods")
+    first, late = [(at(), 9), (at(), 9), (at(days=2), 9), (None, 1)], [(at(days=1), 8), (at(days=2), 8), (None, 2)]
+    schema = "site string, title string, pack string, scraped_at timestamp, price decimal"
+    for batch in (first, late, late):
+        history.merge(spark.createDataFrame([("DMart", None, None, time, Decimal(n)) for time, n in batch], schema))
+    expected = [(at(), at(days=1), 9, 1), (at(days=1), None, 8, 2)]
+    assert_rows(history.read(), [("DMart", None, None, *period) for period in expected])

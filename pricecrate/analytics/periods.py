price_periods: group only later periods to find the next one

Symptom: Merging a batch into the price history shuffled far more than it read.
Evidence: All stored periods near a batch were sorted and shuffled (22,126 rows, 1.4 MB), although only the later ones need a first to be picked.
Fix: Periods within the batch's span skip that grouping; only the later ones are grouped by product.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 673 s, shuffle 1.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 370 -> 237 MB; at 6 GB of input CPU 2164 -> 1963 s, shuffle 10.55 -> 7.37 GB, spill 0.28 -> 0.58 GB, read 2.17 -> 1.63 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 1276 -> 923 MB; with hot keys, at 1 GB of input CPU 695 -> 653 s, shuffle 1.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 370 -> 237 MB.

@@ -41,7 +41,7 @@ class PriceHistory:
 
         if self._periods.batch_count() >= MAX_BATCHES:
             self._periods.compact_recent()
-        nearby = staged(self._next_to(batch))
+        nearby = self._next_to(batch)
         untouched = lookup(_pieces(nearby), touched, touched.columns, "left_anti")
         self._periods.replace(periods(singles.union(untouched.drop("block"))), nearby.select(*PRODUCT, "valid_from"))
 
@@ -56,10 +56,11 @@ class PriceHistory:
         recent = self._periods.read().where(is_open | (F.col("valid_to") >= F.timestamp_micros(F.lit(earliest))))
         spans = batch.groupBy(*PRODUCT).agg(F.min("block").alias("first"), F.max("block").alias("last"))
         reaching = lookup(recent, spans, PRODUCT).where(is_open | (_block("valid_to") >= F.col("first")))
-        marked = reaching.select(*recent.columns, (_block("valid_from") > F.col("last")).alias("follows"))
-        # All periods that follow share one place, which the first of them takes.
-        placed = marked.withColumn("place", F.when(~F.col("follows"), F.col("valid_from")))
-        return first_per_key(placed, [*PRODUCT, "place"], ["valid_from"])
+        marked = staged(reaching.select(*recent.columns, (_block("valid_from") > F.col("last")).alias("follows")))
+        # Only the periods that follow are shuffled, to pick the first. The others are all kept.
+        is_within = F.col("follows").eqNullSafe(False)
+        following = staged(first_per_key(marked.where(~is_within), PRODUCT, ["valid_from"]))
+        return marked.where(is_within).unionByName(following)
 
 
 def periods(stretches: DataFrame) -> DataFrame:

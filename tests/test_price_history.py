@@ -6,6 +6,7 @@ from random import Random
 from pricecrate.analytics.history import price_periods
 from pricecrate.analytics.periods import PriceHistory, periods
 from pricecrate.operators.incremental import FactLog
+from pricecrate.operators.ordered import first_per_key
 from pricecrate.sources.table import Table
 from pricecrate.statements import statement
 from tests.support.compare import assert_rows
@@ -75,3 +76,31 @@ def test_null_products_and_times_and_a_batch_that_comes_twice(spark, tmp_path):
         history.merge(spark.createDataFrame([("DMart", None, None, time, Decimal(n)) for time, n in batch], schema))
     expected = [(at(), at(days=1), 9, 1), (at(days=1), None, 8, 2)]
     assert_rows(history.read(), [("DMart", None, None, *period) for period in expected])
+
+
+def test_only_later_periods_are_grouped_to_find_the_next_one(spark, tmp_path, monkeypatch):
+    grouped = []
+
+    def recording(rows, *arguments):
+        grouped.append(rows)
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr("pricecrate.analytics.periods.first_per_key", recording)
+    # Made-up prices, with a null title, a repeated row and a product whose only late time is null.
+    first = [("", at(), 5), *((None, at(days=day), n) for day, n in [(0, 1), (2, 2), (100, 3), (200, 4)])]
+    late = [("", None, 6), (None, at(days=1), 2), (None, at(days=1), 2)]
+    history = PriceHistory(spark, f"{tmp_path}/periods")
+    schema = "site string, title string, pack string, scraped_at timestamp, price decimal"
+    for batch in (first, late):
+        rows = [("DMart", title, None, time, Decimal(n)) for title, time, n in batch]
+        history.merge(spark.createDataFrame(rows, schema))
+
+    expected = [
+        ("", at(), None, 5, 1),
+        (None, at(), at(days=1), 1, 1),
+        (None, at(days=1), at(days=100), 2, 2),
+        (None, at(days=100), at(days=200), 3, 1),
+        (None, at(days=200), None, 4, 1),
+    ]
+    assert_rows(history.read().drop("site", "pack"), expected)
+    assert_rows(grouped[0].where("title IS NULL").select("valid_from"), [(at(days=100),), (at(days=200),)])
